@@ -1,7 +1,8 @@
 """Strict JSON reading: a field that is missing or of the wrong type is null.
 
-``from_json`` would turn numbers into strings, accept an object for an array and ignore text after
-the document. So documents are parsed to ``variant``, and fields are taken by declared type.
+Given a plain schema, ``from_json`` turns numbers into strings, accepts an object for an array and
+ignores text after the document. So documents are parsed to ``variant``, and fields are then taken
+by their declared type.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 TEXT_OR_NUMBER = "text or number"
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of the JSON document"
 
 
@@ -23,7 +25,7 @@ def parse_document(text: Column | str) -> Column:
     that value took up all of it.
     """
     listed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    attempt = F.array(F.try_parse_json(listed).try_cast("array<variant>"))
+    attempt = F.array(F.from_json(listed, "array<variant>", _STANDARD_JSON))
 
     def is_complete(values: Column) -> Column:
         return (F.size(values) == 2) & (F.get(values, 1).try_cast("string") == _END_MARK)

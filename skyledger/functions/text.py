@@ -60,4 +60,8 @@ def shown(value: Column | str) -> Column:
 
 def message(template: str, *values: Column | str) -> Column:
     """Fill the ``%s`` places of ``template``, showing missing values as ``N/A``."""
-    return F.format_string(template, *map(shown, values))
+    opening, *following = template.split("%s")
+    parts = [F.lit(opening)]
+    for value, text in zip(values, following, strict=True):
+        parts += [shown(value), F.lit(text)]
+    return F.concat(*parts)

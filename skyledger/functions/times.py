@@ -109,14 +109,20 @@ def at_time(date: Column, time_of_day: Column) -> Column:
     return F.concat(date.cast("string"), F.lit(" "), time_of_day).try_cast("timestamp_ntz")
 
 
+def parse_clock(text: Column, pattern: str) -> Column:
+    """Text as a wall clock; null if it does not fit ``pattern`` or is impossible."""
+    return utc_clock(F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X")))
+
+
 def format_clock(clock: Column, pattern: str) -> Column:
     """A wall clock as text.
 
-    ``date_format`` would pass it through the session zone and so shift the times that this zone
-    skips in spring. The CSV formatter takes a wall clock as it is.
+    ``date_format`` passes it through the session zone, and so shifts the times that this zone
+    skips in spring. Outside UTC the slower CSV formatter stands in, which takes it as it is.
     """
-    text = F.to_csv(F.struct(clock.alias("clock")), {"timestampNTZFormat": pattern})
-    return F.when(clock.isNotNull(), text)
+    as_csv = F.to_csv(F.struct(clock.alias("clock")), {"timestampNTZFormat": pattern})
+    in_utc = F.current_timezone().isin("UTC", "Etc/UTC")
+    return F.when(in_utc, F.date_format(clock, pattern)).when(clock.isNotNull(), as_csv)
 
 
 def iso_text(instant: Column | str) -> Column:

@@ -32,7 +32,9 @@ def sync_climate_reports(
     inputs = Inputs(spark, data_dir)
     pages = climate.read_pages(spread(inputs.pages("CLI"), "page_id"), inputs.table("stations"))
     pages = materialized(pages, "climate-pages")
-    unreadable = pages.where("NOT is_readable").select("page_id", "station_id", "fetched_at", "report_text")
+    unreadable = pages.where("NOT is_readable").select(
+        "page_id", "station_id", "fetched_at", "report_text"
+    )
     replace_table(unreadable, f"{output_dir}/errors/unreadable_climate_pages")
     replace_table(climate.failed_runs(pages), f"{output_dir}/errors/failed_climate_runs")
 
@@ -44,11 +46,15 @@ def sync_climate_reports(
     return replace_table(climate.daily_outcomes(pages, store.read()), f"{output_dir}/climate_runs")
 
 
-def climate_report_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def climate_report_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fill the climate table with the canonical report of each station and day."""
     return sync_climate_reports(spark, data_dir, output_dir, mode="backfill")
 
 
-def climate_report_daily_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def climate_report_daily_sync(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """For each daily fetch, store yesterday's best report unless that date is stored already."""
     return sync_climate_reports(spark, data_dir, output_dir, mode="daily")

@@ -20,13 +20,22 @@ class Medallion:
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str | None = None, database: str | None = None, table_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        output_dir: str | None = None,
+        database: str | None = None,
+        table_format: str = "parquet",
     ):
         self.spark = spark
         self.root = paths.qualified(spark, output_dir or run_folder(spark, "departures"))
-        self.database = database or f"departures_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self.database = (
+            database or f"departures_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        )
         self.table_format = table_format
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :root", {"name": self.database, "root": self.root})
+        spark.sql(
+            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :root",
+            {"name": self.database, "root": self.root},
+        )
 
     def table(self, layer: str) -> DataFrame:
         """The ``bronze``, ``silver`` or ``gold`` table, read through the catalog."""
@@ -61,7 +70,9 @@ class Medallion:
         rows.write.saveAsTable(name, self.table_format, mode="overwrite", path=path)
 
 
-def _loaded(spark: SparkSession, data_dir: str, output_dir: str | None, database: str | None) -> Medallion:
+def _loaded(
+    spark: SparkSession, data_dir: str, output_dir: str | None, database: str | None
+) -> Medallion:
     layers = Medallion(spark, output_dir, database)
     layers.load_bronze(Inputs(spark, data_dir).table("departure_pages"))
     return layers

@@ -22,14 +22,19 @@ _VERDICT = ["reply_id", "bulletin_path", "reject_reason"]
 
 def _ask_hosted_model(model: HostedModel, briefed: DataFrame, output_dir: str) -> DataFrame:
     inputs = forecasts.model_inputs(briefed).where("reject_reason IS NULL")
-    asked = with_replies(inputs.selectExpr("bulletin_path", "today AS issue_date", "model_input"), model.ask)
+    asked = with_replies(
+        inputs.selectExpr("bulletin_path", "today AS issue_date", "model_input"), model.ask
+    )
     asked = materialized(asked.drop("model_input"), "model-answers")
     replace_table(asked.where("error IS NOT NULL"), f"{output_dir}/errors/model_requests")
     return asked.where("error IS NULL")
 
 
 def bulletin_model_forecasts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: HostedModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: HostedModel | None = None,
 ) -> DataFrame:
     """Get each bulletin's target date, expected high, reasoning and probability per contract.
 
@@ -45,7 +50,11 @@ def bulletin_model_forecasts(
     store = DayTable(spark, f"{output_dir}/forecast_replies.parquet", schema, day="issue_date")
     answered = store.read().where(F.col("model_name") == name)
     waiting = briefed_bulletins(spark, data_dir).join(answered, "bulletin_path", "left_anti")
-    replies = _ask_hosted_model(model, waiting, output_dir) if model else forecasts.market_baseline_replies(waiting)
+    replies = (
+        _ask_hosted_model(model, waiting, output_dir)
+        if model
+        else forecasts.market_baseline_replies(waiting)
+    )
     origin = {
         "reply_id": F.xxhash64("bulletin_path", F.lit(name)),
         "replied_at": F.current_timestamp(),
@@ -69,7 +78,9 @@ def _quarantine_replies(checked: DataFrame, output_dir: str) -> None:
     replace_table(rejected, f"{output_dir}/quarantine/replies")
 
 
-def validate_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_forecasts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check every model reply against its bulletin's contracts, and quarantine those that fail."""
     output_dir = output_dir or run_folder(spark, "forecast-checks")
     replies = Inputs(spark, data_dir).table("forecast_replies")
@@ -80,7 +91,10 @@ def validate_forecasts(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def bulletin_recommendations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stored_after: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stored_after: datetime | None = None,
 ) -> DataFrame:
     """Turn bulletins and the model's replies into validated, priced forecasts with audit records.
 
@@ -90,7 +104,9 @@ def bulletin_recommendations(
     """
     output_dir = output_dir or run_folder(spark, "recommendations")
     briefed = materialized(briefed_bulletins(spark, data_dir, stored_after), "briefed-bulletins")
-    rejected = briefed.where("reject_reason IS NOT NULL").select("bulletin_path", "stored_at", "reject_reason")
+    rejected = briefed.where("reject_reason IS NOT NULL").select(
+        "bulletin_path", "stored_at", "reject_reason"
+    )
     replace_table(rejected, f"{output_dir}/quarantine/bulletins")
 
     replies = Inputs(spark, data_dir).table("forecast_replies")
@@ -100,6 +116,8 @@ def bulletin_recommendations(
     _quarantine_replies(checked, output_dir)
 
     records = forecasts.audit_records(forecasts.priced_replies(checked), F.current_timestamp())
-    store = DayTable(spark, f"{output_dir}/recommendations", records.schema, day="target_event_date")
+    store = DayTable(
+        spark, f"{output_dir}/recommendations", records.schema, day="target_event_date"
+    )
     store.upsert(records, keys=["bulletin_path"])
     return store.read().select(*forecasts.SUMMARY_COLUMNS)

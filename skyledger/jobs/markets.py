@@ -27,7 +27,18 @@ def event_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
     fetches = events.with_is_latest(events.dated_fetches(fetched, CONTRACT_FIELDS))
     documents = events.documents(events.fill_from_history(fetches, history))
     return replace_table(documents, f"{output_dir}/event_documents").select(
-        "fetch_id", "fetched_at", "series_ticker", "event_ticker", "title", "event_date", "market_source", "market_count", "all_markets_finalized", "winning_market_ticker", "winning_market_subtitle", "is_latest"
+        "fetch_id",
+        "fetched_at",
+        "series_ticker",
+        "event_ticker",
+        "title",
+        "event_date",
+        "market_source",
+        "market_count",
+        "all_markets_finalized",
+        "winning_market_ticker",
+        "winning_market_subtitle",
+        "is_latest",
     )
 
 
@@ -46,14 +57,27 @@ def market_event_sync(
         fetched = fetched.where(F.col("fetched_at") <= now)
     replace_table(events.undated_fetches(fetched), f"{output_dir}/errors/undated_events")
 
-    documents = events.documents(events.fill_from_history(events.dated_fetches(fetched, CONTRACT_FIELDS), history))
+    documents = events.documents(
+        events.fill_from_history(events.dated_fetches(fetched, CONTRACT_FIELDS), history)
+    )
     schema = documents.withColumn("times_written", F.lit(0)).schema
-    store = DayTable(spark, f"{output_dir}/events", schema, day="event_date", order=["series_ticker"])
-    statuses = events.fill_from_history(events.dated_fetches(fetched, events.SETTLEMENT_FIELDS), history)
+    store = DayTable(
+        spark, f"{output_dir}/events", schema, day="event_date", order=["series_ticker"]
+    )
+    statuses = events.fill_from_history(
+        events.dated_fetches(fetched, events.SETTLEMENT_FIELDS), history
+    )
     changes = events.sync_changes(events.with_settlement(statuses), store.read())
     store.upsert(documents.join(changes, "fetch_id"), keys=["series_ticker"])
     return events.with_frontier(store.read()).select(
-        *events.EVENT, "fetch_id", "event_ticker", "market_count", "all_markets_finalized", "winning_market_ticker", "times_written", "in_frontier"
+        *events.EVENT,
+        "fetch_id",
+        "event_ticker",
+        "market_count",
+        "all_markets_finalized",
+        "winning_market_ticker",
+        "times_written",
+        "in_frontier",
     )
 
 

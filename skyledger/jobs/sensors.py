@@ -42,7 +42,8 @@ def sensor_snapshot_ingest(
     readings, stations = inputs.tables("sensor_readings", "stations")
     if published_after:
         readings = readings.where(F.col("published_at") > published_after)
-    merged = snapshots.merge_days(sensors.minutes(readings, stations), _stored_files(inputs, output_dir))
+    minutes = materialized(sensors.minutes(readings, stations), "sensor-minutes")
+    merged = snapshots.merge_days(minutes, _stored_files(inputs, output_dir))
     merged = materialized(merged, "merged-sensor-days")
     written_at = current_time(now, readings, "published_at")
     write_objects(snapshots.render_snapshots(merged, stations, written_at), output_dir)
@@ -69,7 +70,9 @@ def finalize_sensor_days(
     return finals
 
 
-def scan_sensor_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_sensor_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The typed lines of all sensor snapshots; CSV paths without a date are reported as errors."""
     output_dir = output_dir or run_folder(spark, "sensor-snapshot-scan")
     objects = Inputs(spark, data_dir).lake("sensor")
@@ -79,13 +82,17 @@ def scan_sensor_snapshots(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def latest_listed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The newest two sensor files to fetch per directory listing; listings with none are reported."""
+def latest_listed_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The newest two sensor files to fetch per listing; listings with none are reported."""
     output_dir = output_dir or run_folder(spark, "sensor-listings")
     inputs = Inputs(spark, data_dir)
     picks = sensors.newest_available_files(inputs.pages("INDEX"), inputs.table("sensor_readings"))
     picks = replace_table(picks, f"{output_dir}/listed_files")
-    replace_table(picks.where("size(files) = 0").drop("files"), f"{output_dir}/errors/empty_listings")
+    replace_table(
+        picks.where("size(files) = 0").drop("files"), f"{output_dir}/errors/empty_listings"
+    )
     return picks.select("page_id", "source_key", F.inline("files")).select(
         "page_id", "file_name", "source_key", "listed_rank"
     )

@@ -27,7 +27,9 @@ def market_weather_lookup(
     market fetch.
     """
     output_dir = output_dir or run_folder(spark, "market-weather-lookup")
-    lookup = rise.market_lookup(current_day_contracts(spark, data_dir, now), blended_rise_model(spark, data_dir))
+    lookup = rise.market_lookup(
+        current_day_contracts(spark, data_dir, now), blended_rise_model(spark, data_dir)
+    )
     store = DayTable(
         spark,
         f"{output_dir}/{LOOKUP_FOLDER}",
@@ -46,9 +48,13 @@ def read_lookup(spark: SparkSession, output_dir: str, lookup_key: str) -> DataFr
     return stored.where(F.col("event_date") == date.fromisoformat(key.stem))
 
 
-def scan_observation_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_observation_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bootstrap and incremental observation files as one table; unreadable ones are quarantined."""
     output_dir = output_dir or run_folder(spark, "observation-files")
     routed = weather_files.route_files(Inputs(spark, data_dir).lake("metar"))
-    replace_table(weather_files.unreadable_files(routed), f"{output_dir}/quarantine/observation_files")
+    replace_table(
+        weather_files.unreadable_files(routed), f"{output_dir}/quarantine/observation_files"
+    )
     return weather_files.observation_records(routed).drop("modified_at")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
-from skyledger.learning.training import FIRST_PREDICTED_DATE, predict_probability, ridge_classifier
+from skyledger.learning.training import FIRST_PREDICTED_DATE, fit_classifier, predict_probability
 from skyledger.operators.flights import FLIGHT, LATE_MINUTES
 from skyledger.plans.flights import current_flights
 from skyledger.session import materialized
@@ -40,12 +40,14 @@ def predict_delays(flights: DataFrame, first_predicted: date) -> DataFrame:
     return predict_probability(
         hasher.transform(materialized(examples, "delay-examples")),
         label="late",
-        train=lambda training, rows: ridge_classifier("late", rows, prior_rows=5).fit(training),
+        train=lambda training, rows: fit_classifier(training, "late", rows, prior_rows=5),
         fallback=F.lit(0.5),
         output="late_probability",
     ).select(*FLIGHT, "late", "late_probability")
 
 
-def learned_departure_delay(spark: SparkSession, data_dir: str, first_predicted: date = FIRST_PREDICTED_DATE) -> DataFrame:
+def learned_departure_delay(
+    spark: SparkSession, data_dir: str, first_predicted: date = FIRST_PREDICTED_DATE
+) -> DataFrame:
     """Which flights are likely to leave at least 15 minutes late, to guide standby choices."""
     return predict_delays(current_flights(spark, data_dir), first_predicted)

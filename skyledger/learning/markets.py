@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
-from skyledger.learning.training import FIRST_PREDICTED_DATE, predict_probability, ridge_classifier
+from skyledger.learning.training import FIRST_PREDICTED_DATE, fit_classifier, predict_probability
 from skyledger.operators import candles
 from skyledger.operators.events import covers
 from skyledger.operators.ordering import join_recent
@@ -32,7 +32,9 @@ def _pool_adjacent_violators(levels: pa.Table) -> pa.Table:
         width = 1
         while pools and pools[-1][0] * examples > wins * pools[-1][1]:
             earlier_wins, earlier_examples, earlier_width = pools.pop()
-            wins, examples, width = wins + earlier_wins, examples + earlier_examples, width + earlier_width
+            wins, examples, width = (
+                wins + earlier_wins, examples + earlier_examples, width + earlier_width
+            )
         pools.append((wins, examples, width))
     rates = [wins / examples for wins, examples, width in pools for _ in range(width)]
     return levels.append_column("calibrated_probability", pa.array(rates, pa.float64()))
@@ -47,7 +49,7 @@ def calibrate_prices(prices: DataFrame) -> DataFrame:
     levels = prices.groupBy("strike_type", "mid_cents").agg(
         F.count("*").alias("examples"), F.count_if("won").alias("wins")
     )
-    schema = "strike_type string, mid_cents double, examples bigint, wins bigint, calibrated_probability double"
+    schema = f"{levels.schema.toDDL()}, calibrated_probability double"
     return levels.groupBy("strike_type").applyInArrow(_pool_adjacent_violators, schema)
 
 
@@ -87,7 +89,7 @@ def predict_wins(prices: DataFrame, progression: DataFrame, first_predicted: dat
     return predict_probability(
         assembler.transform(materialized(examples, "win-examples")),
         label="won",
-        train=lambda training, rows: ridge_classifier("won", rows, prior_rows=10).fit(training),
+        train=lambda training, rows: fit_classifier(training, "won", rows, prior_rows=10),
         fallback=F.col("mid_cents") / 100,
         output="win_probability",
     ).select(*result, "win_probability")
@@ -102,6 +104,10 @@ def learned_price_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrate_prices(_settled_prices(spark, data_dir))
 
 
-def learned_contract_win(spark: SparkSession, data_dir: str, first_predicted: date = FIRST_PREDICTED_DATE) -> DataFrame:
+def learned_contract_win(
+    spark: SparkSession, data_dir: str, first_predicted: date = FIRST_PREDICTED_DATE
+) -> DataFrame:
     """Each contract's chance of winning by the hour, learned from its price and the weather."""
-    return predict_wins(_settled_prices(spark, data_dir), rise_samples(spark, data_dir), first_predicted)
+    return predict_wins(
+        _settled_prices(spark, data_dir), rise_samples(spark, data_dir), first_predicted
+    )

@@ -6,11 +6,13 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.session import run_folder
+
 # Models learn from the days before this one and predict the rest, unless told otherwise.
 FIRST_PREDICTED_DATE = date(2026, 11, 1)
 
@@ -22,9 +24,20 @@ def repeatable(prediction: Column) -> Column:
     return F.round(prediction, 6)
 
 
-def ridge_classifier(label: str, rows: int, prior_rows: float) -> LogisticRegression:
-    """Logistic regression whose penalty weighs as much as ``prior_rows`` examples, at any size."""
-    return LogisticRegression(labelCol=label, regParam=prior_rows / rows, standardization=False, tol=1e-5)
+def fit_classifier(
+    training: DataFrame, label: str, rows: int, prior_rows: float
+) -> LogisticRegressionModel:
+    """Logistic regression whose penalty weighs as much as ``prior_rows`` examples, at any size.
+
+    The model is saved to the shared folder and loaded again. That sheds its training summary,
+    which holds on to the session and would otherwise be sent along with every scoring task.
+    """
+    estimator = LogisticRegression(
+        labelCol=label, regParam=prior_rows / rows, standardization=False, tol=1e-5
+    )
+    path = run_folder(training.sparkSession, f"{label}-model")
+    estimator.fit(training).save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def predict_probability(

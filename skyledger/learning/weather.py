@@ -8,13 +8,24 @@ from datetime import date
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct, HashingTF, Interaction, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import (
+    ElementwiseProduct,
+    HashingTF,
+    Interaction,
+    RegexTokenizer,
+    VectorAssembler,
+)
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.learning.training import FIRST_PREDICTED_DATE, predict_probability, repeatable, ridge_classifier
+from skyledger.learning.training import (
+    FIRST_PREDICTED_DATE,
+    fit_classifier,
+    predict_probability,
+    repeatable,
+)
 from skyledger.operators import bulletins
 from skyledger.operators.observations import STATION_DAY
 from skyledger.operators.ordering import so_far
@@ -24,6 +35,7 @@ from skyledger.session import materialized
 
 HOURS_PER_BLOCK = 3
 _BLOCKS = [f"block_{number}" for number in range(24 // HOURS_PER_BLOCK)]
+_HOUR_AS_CATEGORY = {"ml_attr": {"type": "nominal", "num_vals": 24}}
 _DAYS_PER_PARTITION = 250_000
 _WORD_BUCKETS = 2**15
 
@@ -62,17 +74,22 @@ def predict_remaining_rise(progression: DataFrame, first_predicted: date) -> Dat
             VectorAssembler(inputCols=features, outputCol="conditions"),
             Interaction(inputCols=["hour_local", "conditions"], outputCol="features"),
         ]
-    ).transform(examples.withMetadata("hour_local", {"ml_attr": {"type": "nominal", "num_vals": 24}}))
+    ).transform(examples.withMetadata("hour_local", _HOUR_AS_CATEGORY))
     regression = GeneralizedLinearRegression(labelCol="actual_rise_f", regParam=0.1 / rows)
     prediction = repeatable(F.greatest(F.nanvl("prediction", F.lit(0.0)), F.lit(0.0)))
     model = regression.fit(per_hour.where(is_training))
-    return model.transform(per_hour.where(~is_training)).select(*result, prediction.alias("predicted_rise_f"))
+    return model.transform(per_hour.where(~is_training)).select(
+        *result, prediction.alias("predicted_rise_f")
+    )
 
 
 def day_profiles(cleaned: DataFrame) -> DataFrame:
     """The days observed in all three-hour blocks, as block means relative to their own mean."""
     block_no = F.floor(F.hour("obs_local") / HOURS_PER_BLOCK)
-    means = [F.avg(F.when(block_no == no, F.col("temp_c"))).alias(name) for no, name in enumerate(_BLOCKS)]
+    means = [
+        F.avg(F.when(block_no == no, F.col("temp_c"))).alias(name)
+        for no, name in enumerate(_BLOCKS)
+    ]
     level = F.expr(f"({' + '.join(_BLOCKS)}) / {len(_BLOCKS)}")
     return (
         cleaned.groupBy(*STATION_DAY)
@@ -101,7 +118,10 @@ def cluster_days(profiles: DataFrame, regimes: int = 4, seed: int = 1) -> DataFr
     model = KMeans(k=regimes, seed=seed).fit(assemble(laid_out.sortWithinPartitions(*STATION_DAY)))
     grouped = model.transform(assemble(profiles))
     swings = grouped.groupBy("prediction").agg(F.avg("swing_c").alias("swing")).take(regimes)
-    ranked = [row["prediction"] for row in sorted(swings, key=lambda row: (row["swing"], row["prediction"]))]
+    ranked = [
+        row["prediction"]
+        for row in sorted(swings, key=lambda row: (row["swing"], row["prediction"]))
+    ]
     regime = F.array_position(F.lit(ranked), F.col("prediction")) - 1
     return grouped.select(*STATION_DAY, "swing_c", regime.cast("int").alias("regime"))
 
@@ -113,15 +133,19 @@ def _train_on_words(training: DataFrame, rows: int) -> PipelineModel:
     """
     bayes = NaiveBayes(featuresCol="words", labelCol="warmer", modelType="bernoulli").fit(training)
     otherwise, if_warmer = bayes.theta.toArray()
-    scale = ElementwiseProduct(scalingVec=Vectors.dense(if_warmer - otherwise), inputCol="words", outputCol="features")
-    classifier = ridge_classifier("warmer", rows, prior_rows=10).fit(scale.transform(training))
+    scale = ElementwiseProduct(
+        scalingVec=Vectors.dense(if_warmer - otherwise), inputCol="words", outputCol="features"
+    )
+    classifier = fit_classifier(scale.transform(training), "warmer", rows, prior_rows=10)
     return PipelineModel([scale, classifier])
 
 
 def predict_warming(texts: DataFrame, ranges: DataFrame, first_predicted: date) -> DataFrame:
     """From a bulletin's ``filtered_text`` alone, the chance that the next day's high is greater."""
     today = ranges.selectExpr("station_id", "local_date AS issue_date", "high_f")
-    tomorrow = ranges.selectExpr("station_id", "local_date - 1 AS issue_date", "high_f AS next_high_f")
+    tomorrow = ranges.selectExpr(
+        "station_id", "local_date - 1 AS issue_date", "high_f AS next_high_f"
+    )
     day = ["station_id", "issue_date"]
     examples = texts.join(today.join(tomorrow, day), day).select(
         "bulletin_path",
@@ -131,15 +155,21 @@ def predict_warming(texts: DataFrame, ranges: DataFrame, first_predicted: date)
     )
     worded = PipelineModel(
         [
-            RegexTokenizer(inputCol="filtered_text", outputCol="tokens", pattern=r"\p{L}+", gaps=False),
+            RegexTokenizer(
+                inputCol="filtered_text", outputCol="tokens", pattern=r"\p{L}+", gaps=False
+            ),
             HashingTF(inputCol="tokens", outputCol="words", numFeatures=_WORD_BUCKETS, binary=True),
         ]
     ).transform(materialized(examples, "warming-examples"))
-    predicted = predict_probability(worded, "warmer", _train_on_words, F.lit(0.5), "warmer_probability")
+    predicted = predict_probability(
+        worded, "warmer", _train_on_words, F.lit(0.5), "warmer_probability"
+    )
     return predicted.select("bulletin_path", "warmer", "warmer_probability")
 
 
-def learned_remaining_rise(spark: SparkSession, data_dir: str, first_predicted: date = FIRST_PREDICTED_DATE) -> DataFrame:
+def learned_remaining_rise(
+    spark: SparkSession, data_dir: str, first_predicted: date = FIRST_PREDICTED_DATE
+) -> DataFrame:
     """The day's remaining rise, learned from the temperature, dew point and wind so far."""
     return predict_remaining_rise(rise_samples(spark, data_dir), first_predicted)
 
@@ -149,7 +179,9 @@ def learned_day_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_days(day_profiles(clean_observations(spark, data_dir)))
 
 
-def learned_bulletin_warming(spark: SparkSession, data_dir: str, first_predicted: date = FIRST_PREDICTED_DATE) -> DataFrame:
+def learned_bulletin_warming(
+    spark: SparkSession, data_dir: str, first_predicted: date = FIRST_PREDICTED_DATE
+) -> DataFrame:
     """Whether tomorrow will be warmer than today, learned from the wording of bulletins."""
     texts = (
         bulletins.with_short_term(stored_bulletins(spark, data_dir))

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames, free of paths and clocks."""
+"""Transformations from DataFrames to DataFrames. None of them knows a path or reads the clock."""

@@ -68,7 +68,9 @@ def spike_alerts(
         snapshots.withColumn("alerted_high", F.max(F.when(exceeds, high)).over(earlier(day)))
         .withColumn("reason", raise_reason)
         .withColumn("last_raise", F.max(raised).over(so_far(day)))
-        .withColumn("reason", F.coalesce("reason", F.when(confirms & ~confirmed_before, "high_tied_again")))
+        .withColumn(
+            "reason", F.coalesce("reason", F.when(confirms & ~confirmed_before, "high_tied_again"))
+        )
         .where("is_new AND reason IS NOT NULL")
         .withColumn("difference_f", high - F.col("official_high_f"))
         .select(

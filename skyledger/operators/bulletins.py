@@ -54,7 +54,9 @@ def _lines_until(start: str) -> str:
 
 
 # A product runs from a header like "FXUS66 KQAB 011720" up to the web site's footer.
-_PRODUCT = "(?md)" + _line_of(r"FXUS\d\d", "K[A-Z]{3}", r"\d{6}") + _lines_until(r"Visit us at www\.")
+_PRODUCT = (
+    "(?md)" + _line_of(r"FXUS\d\d", "K[A-Z]{3}", r"\d{6}") + _lines_until(r"Visit us at www\.")
+)
 # An issue time like "420 PM PDT Mon Mar 23 2026".
 _ISSUE_LINE = "(?imd)" + _line_of(
     r"\d{1,4}", "[AP]M", "[A-Z]{2,4}", "[A-Z]{3}", "[A-Z]{3}", r"\d{1,2}", r"\d{4}"
@@ -78,7 +80,9 @@ def clean_pages(pages: DataFrame, stations: DataFrame) -> DataFrame:
         pages.withColumn("text", once(strip(F.regexp_replace(product, r"\n{4,}", "\n\n\n"))))
         .join(offices, "source_key", "left")
         .withColumn("reject_reason", reason)
-        .withColumn("bulletin_text", F.when(F.col("reject_reason").isNull(), F.concat(text, F.lit("\n"))))
+        .withColumn(
+            "bulletin_text", F.when(F.col("reject_reason").isNull(), F.concat(text, F.lit("\n")))
+        )
         .drop("html", "text", "office")
     )
 
@@ -102,7 +106,9 @@ def with_issue_time(rows: DataFrame, text: str) -> DataFrame:
 def timed_pages(pages: DataFrame, stations: DataFrame) -> DataFrame:
     """Cleaned pages with ``issued_at``; one without a readable issue time is rejected too."""
     timed = with_issue_time(clean_pages(pages, stations), "bulletin_text")
-    return timed.withColumn("reject_reason", F.coalesce("reject_reason", "time_error")).drop("time_error")
+    return timed.withColumn("reject_reason", F.coalesce("reject_reason", "time_error")).drop(
+        "time_error"
+    )
 
 
 def detect_changes(pages: DataFrame, last_issues: DataFrame) -> DataFrame:
@@ -112,7 +118,9 @@ def detect_changes(pages: DataFrame, last_issues: DataFrame) -> DataFrame:
     correction under the same time is ``unchanged``. ``last_issues`` stands for earlier pages.
     """
     linked = with_previous(
-        pages.where("reject_reason IS NULL").select("source_key", "fetched_at", "page_id", "issued_at"),
+        pages.where("reject_reason IS NULL").select(
+            "source_key", "fetched_at", "page_id", "issued_at"
+        ),
         keys=["source_key"],
         order=["fetched_at", "page_id"],
         slice_no=times.time_slice("fetched_at", times.DAY),
@@ -124,7 +132,9 @@ def detect_changes(pages: DataFrame, last_issues: DataFrame) -> DataFrame:
         "page_id",
         "if(issued_at <=> coalesce(previous.issued_at, carried), 'unchanged', 'stored') AS status",
     )
-    name = times.format_clock(times.utc_clock("issued_at"), "yyyy-MM-dd/yyyy-MM-dd'T'HH-mm-ss'Z.txt'")
+    name = times.format_clock(
+        times.utc_clock("issued_at"), "yyyy-MM-dd/yyyy-MM-dd'T'HH-mm-ss'Z.txt'"
+    )
     key = F.concat_ws("/", F.lit("raw/bulletin"), "source_key", name)
     is_stored = F.col("status") == "stored"
     return pages.join(verdicts, "page_id", "left").withColumns(
@@ -138,13 +148,19 @@ def detect_changes(pages: DataFrame, last_issues: DataFrame) -> DataFrame:
 
 def advance_last_issues(last_issues: DataFrame, pages: DataFrame) -> DataFrame:
     """The issue time of each station's last accepted page."""
-    accepted = pages.where("reject_reason IS NULL").unionByName(last_issues, allowMissingColumns=True)
-    return latest_per_key(accepted, ["source_key"], ["fetched_at", "page_id"]).select(*last_issues.columns)
+    accepted = pages.where("reject_reason IS NULL").unionByName(
+        last_issues, allowMissingColumns=True
+    )
+    return latest_per_key(accepted, ["source_key"], ["fetched_at", "page_id"]).select(
+        *last_issues.columns
+    )
 
 
 def texts_to_store(changes: DataFrame) -> DataFrame:
     """The objects that stored pages become; of two pages with one key, the later wins."""
-    stored = latest_per_key(changes.where("status = 'stored'"), ["stored_key"], ["fetched_at", "page_id"])
+    stored = latest_per_key(
+        changes.where("status = 'stored'"), ["stored_key"], ["fetched_at", "page_id"]
+    )
     return stored.selectExpr("stored_key AS file_path", "stored_text AS body")
 
 
@@ -161,7 +177,7 @@ def bulletin_files(lake: DataFrame) -> DataFrame:
 
 
 def timed_bulletins(files: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add ``issued_at``, its local ``issue_date``, a ``reject_reason`` and the station's columns."""
+    """Add ``issued_at``, the local ``issue_date``, ``reject_reason`` and the station's columns."""
     return (
         with_issue_time(files, "body")
         .withColumnRenamed("time_error", "reject_reason")
@@ -183,7 +199,9 @@ def sections(files: DataFrame, names: Sequence[str] = (SHORT_TERM, AVIATION)) ->
     return files.select("bulletin_path", F.explode(texts).alias("section_name", "section_text"))
 
 
-def with_short_term(bulletins: DataFrame, keywords: Sequence[str] = TEMPERATURE_KEYWORDS) -> DataFrame:
+def with_short_term(
+    bulletins: DataFrame, keywords: Sequence[str] = TEMPERATURE_KEYWORDS
+) -> DataFrame:
     """Add ``short_term_text``, and ``short_term_filtered`` with the count of ``matched_lines``.
 
     A line matches if it contains a keyword or the row's ``city`` or ``alias`` in any case. If
@@ -193,7 +211,9 @@ def with_short_term(bulletins: DataFrame, keywords: Sequence[str] = TEMPERATURE_
 
     def matches(_: Column, pos: Column) -> Column:
         line = F.col("upper_lines")[pos]
-        return line.rlike(any_keyword) | line.contains(F.upper("city")) | line.contains(F.col("alias"))
+        return (
+            line.rlike(any_keyword) | line.contains(F.upper("city")) | line.contains(F.col("alias"))
+        )
 
     text = F.col("short_term_text")
     return (
@@ -203,7 +223,9 @@ def with_short_term(bulletins: DataFrame, keywords: Sequence[str] = TEMPERATURE_
         .withColumns(
             {
                 "matched_lines": F.size("relevant"),
-                "short_term_filtered": F.when(F.size("relevant") > 0, join_lines("relevant")).otherwise(text),
+                "short_term_filtered": F.when(
+                    F.size("relevant") > 0, join_lines("relevant")
+                ).otherwise(text),
             }
         )
         .drop("upper_lines", "relevant")

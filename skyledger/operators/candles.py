@@ -77,8 +77,12 @@ def contracts_due(catalog: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def event_day_bars(contracts: DataFrame, candles: DataFrame) -> DataFrame:
     """The newest pull of each bar within its contract's event day, with that ``event_date``."""
-    bounds = with_day_bounds(contracts).select("market_ticker", "event_date", "day_start_ts", "day_end_ts")
-    inside = candles.join(bounds, "market_ticker").where("bar_ts BETWEEN day_start_ts AND day_end_ts")
+    bounds = with_day_bounds(contracts).select(
+        "market_ticker", "event_date", "day_start_ts", "day_end_ts"
+    )
+    inside = candles.join(bounds, "market_ticker").where(
+        "bar_ts BETWEEN day_start_ts AND day_end_ts"
+    )
     return latest_pulls(inside.drop("day_start_ts", "day_end_ts"))
 
 
@@ -90,7 +94,9 @@ def manifest_rows(contracts: DataFrame, bars: DataFrame) -> DataFrame:
         F.max("bar_ts").alias("last_bar_ts"),
         F.sum("volume").alias("volume"),
     )
-    key = F.format_string("%s/%s/%s.json", "series_ticker", F.col("event_date").cast("string"), "suffix")
+    key = F.format_string(
+        "%s/%s/%s.json", "series_ticker", F.col("event_date").cast("string"), "suffix"
+    )
     return (
         with_day_bounds(contracts)
         .join(stored, ["event_date", "market_ticker"], "left")
@@ -105,7 +111,8 @@ def hourly_bars(bars: DataFrame) -> DataFrame:
     def time_if_given(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.col("bar_ts"))
 
-    return bars.groupBy("market_ticker", bar_hour().alias("hour_ts"), bar_date().alias("bar_date")).agg(
+    hour = [bar_hour().alias("hour_ts"), bar_date().alias("bar_date")]
+    return bars.groupBy("market_ticker", *hour).agg(
         F.count("*").alias("bars"),
         F.min_by("open_cents", time_if_given("open_cents")).alias("open_cents"),
         F.max("high_cents").alias("high_cents"),
@@ -126,7 +133,9 @@ def hourly_prices(catalog: DataFrame, bars: DataFrame) -> DataFrame:
     contracts = with_day_bounds(catalog).withColumn(
         "hours", divide_up(F.col("day_end_ts") - F.col("day_start_ts"), times.HOUR)
     )
-    first_hour = F.greatest(divide_up(F.col("bar_ts") - F.col("day_start_ts"), times.HOUR), F.lit(0))
+    first_hour = F.greatest(
+        divide_up(F.col("bar_ts") - F.col("day_start_ts"), times.HOUR), F.lit(0)
+    )
     changes = (
         quotes(bars)
         .join(contracts, "market_ticker")
@@ -166,7 +175,7 @@ def settled_prices(catalog: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def watched_events(staged: DataFrame, stations: DataFrame) -> DataFrame:
-    """Give observations the ``ticker_prefix``, like ``SERIES-26NOV01-``, of their day's contracts."""
+    """Give observations their day's ``ticker_prefix``, like ``SERIES-26NOV01-``."""
     day = F.upper(F.date_format("local_date", "-yyMMMdd-"))
     return staged.join(stations.select("station_id", "series_ticker"), "station_id").select(
         "file_path",
@@ -195,5 +204,14 @@ def quotes_after(watched: DataFrame, bars: DataFrame, within_seconds: int = 900)
         watched.withColumn("slice_no", F.explode(F.array(landed_slice, landed_slice + 1)))
         .join(keyed_bars, ["ticker_prefix", "slice_no"])
         .where((bar_at > landed_at) & (bar_at <= landed_at + times.seconds(within_seconds)))
-        .select("file_path", "rec_no", *BAR, "station_id", "temp_c", times.seconds_between(landed_at, bar_at).alias("seconds_after"), "yes_bid_cents", "yes_ask_cents")
+        .select(
+            "file_path",
+            "rec_no",
+            *BAR,
+            "station_id",
+            "temp_c",
+            times.seconds_between(landed_at, bar_at).alias("seconds_after"),
+            "yes_bid_cents",
+            "yes_ask_cents",
+        )
     )

@@ -26,7 +26,18 @@ WEATHER = "WEATHER CONDITIONS"
 HUMIDITY = "RELATIVE HUMIDITY (PERCENT)"
 NORMALS = "NORMALS"
 SUN = "SUNRISE AND SUNSET"
-SECTIONS = (TEMPERATURE, PRECIPITATION, SNOWFALL, DEGREE_DAYS, WIND, SKY_COVER, WEATHER, HUMIDITY, NORMALS, SUN)
+SECTIONS = (
+    TEMPERATURE,
+    PRECIPITATION,
+    SNOWFALL,
+    DEGREE_DAYS,
+    WIND,
+    SKY_COVER,
+    WEATHER,
+    HUMIDITY,
+    NORMALS,
+    SUN,
+)
 
 PRELIMINARY_NOTE = "VALID TODAY AS OF 0500 PM LOCAL TIME"
 
@@ -73,7 +84,9 @@ def read_pages(pages: DataFrame, stations: DataFrame) -> DataFrame:
         report_bodies(listed)
         .withColumns({"summary_words": words(_SUMMARY_DATE), "issue_words": words(_ISSUE_TIME)})
         .withColumn("summary_date", once(summary_date))
-        .withColumn("issued_local", once(times.at_time(issue_date, times.clock_24h(digits, half_day))))
+        .withColumn(
+            "issued_local", once(times.at_time(issue_date, times.clock_24h(digits, half_day)))
+        )
         .withColumns(
             {
                 "issued_at": times.to_instant(F.col("issued_local"), F.col("tz")),
@@ -180,7 +193,9 @@ def _yesterday() -> Column:
 def daily_picks(report_versions: DataFrame) -> DataFrame:
     """What daily runs store: yesterday's best version, from the first run that found one."""
     candidates = report_versions.where(F.col("summary_date") == _yesterday())
-    return first_per_key(candidates, REPORT, ["fetched_at", F.desc("issued_at"), "version_no", "page_id"])
+    return first_per_key(
+        candidates, REPORT, ["fetched_at", F.desc("issued_at"), "version_no", "page_id"]
+    )
 
 
 def daily_outcomes(pages_read: DataFrame, stored: DataFrame) -> DataFrame:
@@ -205,7 +220,13 @@ def daily_outcomes(pages_read: DataFrame, stored: DataFrame) -> DataFrame:
     return (
         runs.join(reports, ["station_id", "target_date"], "left")
         .withColumn("report", F.when(F.expr("found OR written_at <= fetched_at"), F.col("report")))
-        .select("station_id", "fetched_at", "target_date", status.otherwise("skipped").alias("status"), "report.*")
+        .select(
+            "station_id",
+            "fetched_at",
+            "target_date",
+            status.otherwise("skipped").alias("status"),
+            "report.*",
+        )
     )
 
 
@@ -219,7 +240,10 @@ def failed_runs(pages_read: DataFrame) -> DataFrame:
 
 # The typed parts of a full document: each one's section, and the labels that fill its fields.
 DOCUMENT_PARTS = {
-    "temperature": (TEMPERATURE, {"maximum": "MAXIMUM", "minimum": "MINIMUM", "average": "AVERAGE"}),
+    "temperature": (
+        TEMPERATURE,
+        {"maximum": "MAXIMUM", "minimum": "MINIMUM", "average": "AVERAGE"},
+    ),
     "precipitation": (PRECIPITATION, {"day": "YESTERDAY|TODAY", "month_to_date": "MONTH TO DATE"}),
     "snowfall": (SNOWFALL, {"day": "YESTERDAY|TODAY", "month_to_date": "MONTH TO DATE"}),
     "degree_days": (DEGREE_DAYS, {"heating": "HEATING", "cooling": "COOLING"}),
@@ -232,13 +256,15 @@ DOCUMENT_PARTS = {
 
 
 def full_documents(reports: DataFrame) -> DataFrame:
-    """Each report as a nested document; a measurement is its ``value``, ``code`` and ``clock_time``."""
+    """Each report as a nested document of measurements: ``value``, ``code`` and ``clock_time``."""
 
     def entries(section: str) -> Column:
         return F.col("entries")[SECTIONS.index(section)]
 
     def part(section: str, fields: dict[str, str]) -> Column:
-        found = {name: _labelled(entries(section), *labels.split("|")) for name, labels in fields.items()}
+        found = {
+            name: _labelled(entries(section), *labels.split("|")) for name, labels in fields.items()
+        }
         return F.struct(*[entry.dropFields("label").alias(name) for name, entry in found.items()])
 
     all_entries = F.transform(F.array(*map(section_text, SECTIONS)), _entries)

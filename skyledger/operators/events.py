@@ -42,7 +42,7 @@ _DATE_SUFFIX = r"-(\d\d)([A-Z]{3})(\d\d)"
 
 
 def ticker_date(event_ticker: Column | str) -> Column:
-    """The date in a ticker that ends like ``-26JAN31``; null if there is none or it is impossible."""
+    """The date in a ticker that ends like ``-26JAN31``; null if absent or impossible."""
     year, month, day = (F.regexp_extract(event_ticker, rf"{_DATE_SUFFIX}\z", i) for i in (1, 2, 3))
     return calendar_date(F.concat(F.lit("20"), year), month, day, MONTH_CODES)
 
@@ -69,7 +69,9 @@ def dated_fetches(events: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
         events.withColumns(
             {
                 "market_source": F.when(nested, "nested").when(beside, "payload"),
-                "markets": F.when(nested, contracts("markets")).when(beside, contracts("payload_markets")),
+                "markets": F.when(nested, contracts("markets")).when(
+                    beside, contracts("payload_markets")
+                ),
             }
         )
         .drop("payload_markets")
@@ -167,7 +169,9 @@ def _bracket(contract: Column) -> Column:
     kind, floor, cap = (contract[name] for name in STRIKE_FIELDS)
 
     def bounds(low: Column | None, high: Column | None) -> Column:
-        return F.struct(F.lit(low).try_cast("int").alias("low_f"), F.lit(high).try_cast("int").alias("high_f"))
+        return F.struct(
+            F.lit(low).try_cast("int").alias("low_f"), F.lit(high).try_cast("int").alias("high_f")
+        )
 
     has_floor, has_cap = floor.isNotNull(), cap.isNotNull()
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
@@ -115,7 +115,14 @@ def sightings(pages: DataFrame) -> DataFrame:
 
 def current_status(flight_sightings: DataFrame) -> DataFrame:
     """Each flight's newest sighting, whole, with the number of sightings. Works on streams too."""
-    status = ["flight_status", "airline_name", "arr_iata", "dep_delay", "dep_actual_utc", "file_path"]
+    status = [
+        "flight_status",
+        "airline_name",
+        "arr_iata",
+        "dep_delay",
+        "dep_actual_utc",
+        "file_path",
+    ]
     newest = F.max_by(F.struct(*status), F.struct("loaded_at", "file_path", "flight_pos"))
     return (
         flight_sightings.where("has_key")

@@ -82,7 +82,9 @@ def candidate_events(bulletins: DataFrame, events: DataFrame, history: DataFrame
     wanted = bulletins.where("issue_date IS NOT NULL").select(
         "bulletin_path", "series_ticker", "stored_at", F.explode(dates).alias("event_date")
     )
-    known = join_latest(wanted, fetches, market_events.EVENT, "stored_at", ["fetched_at", "fetch_id"])
+    known = join_latest(
+        wanted, fetches, market_events.EVENT, "stored_at", ["fetched_at", "fetch_id"]
+    )
     priced = market_events.fill_from_history(fetches, history).select(
         "fetch_id", "event_ticker", F.transform("markets", _priced).alias("contracts")
     )
@@ -177,7 +179,9 @@ def market_baseline_replies(briefed: DataFrame) -> DataFrame:
     ]
     reply = F.struct(*[value.alias(name) for name, value in zip(REPLY_KEYS, members)])
     return (
-        briefed.withColumn("event", once(first_where("candidates", lambda event: F.size(event["contracts"]) > 0)))
+        briefed.withColumn(
+            "event", once(first_where("candidates", lambda event: F.size(event["contracts"]) > 0))
+        )
         .where("reject_reason IS NULL AND event IS NOT NULL")
         .withColumn("weights", once(F.transform(contracts, weight)))
         .withColumn("reply_text", F.to_json(reply))
@@ -231,7 +235,9 @@ def _reject_reason() -> Column:
 
     def entry_fault(entry: Column) -> Column:
         agrees = F.coalesce(entry["percent"] == entry["cents"], F.lit(False))
-        return F.when(lacks(offered, entry["ticker"]), "unknown_ticker").when(~agrees, "value_mismatch")
+        return F.when(lacks(offered, entry["ticker"]), "unknown_ticker").when(
+            ~agrees, "value_mismatch"
+        )
 
     has_keys = F.expr(
         "target_text IS NOT NULL AND estimated_max_temp_f IS NOT NULL AND has_range"
@@ -262,7 +268,7 @@ def _warnings() -> Column:
 
 
 def check_replies(replies: DataFrame, briefed: DataFrame) -> DataFrame:
-    """Each reply with its bulletin's columns, its ``target`` event, ``reject_reason``, ``warnings``."""
+    """Each reply with its bulletin, ``target`` event, ``reject_reason`` and ``warnings``."""
     inputs = briefed.where("reject_reason IS NULL").drop("reject_reason")
     target = first_where(
         "candidates", lambda event: event["event_date"].cast("string") == F.col("target_text")
@@ -285,7 +291,15 @@ def priced_replies(checked: DataFrame) -> DataFrame:
 
     def sortable(entry: Column, pos: Column) -> Column:
         contract = F.col("answered")[pos]
-        quoted = ["label", "floor_strike", "cap_strike", "bid_cents", "ask_cents", "last_cents", "mid_cents"]
+        quoted = [
+            "label",
+            "floor_strike",
+            "cap_strike",
+            "bid_cents",
+            "ask_cents",
+            "last_cents",
+            "mid_cents",
+        ]
         market = F.struct(
             pos.alias("entry_pos"),
             entry["ticker"].alias("market_ticker"),
@@ -312,7 +326,12 @@ def audit_records(priced: DataFrame, run_time: Column) -> DataFrame:
     """The latest accepted forecast per bulletin and target date, with all that it was made from."""
 
     def line(market: Column) -> Column:
-        return message("%s: AI %s¢ | Mkt %s¢", market["label"], market["yes_fair_value_cents"], market["mid_cents"])
+        return message(
+            "%s: AI %s¢ | Mkt %s¢",
+            market["label"],
+            market["yes_fair_value_cents"],
+            market["mid_cents"],
+        )
 
     return (
         latest_per_key(priced, RECOMMENDATION, ["replied_at", "reply_id"])
@@ -399,7 +418,9 @@ def skill_scores(records: DataFrame, reports: DataFrame, catalog: DataFrame) ->
             F.count("*").alias("forecasts"),
             F.count("max_temp_f").alias("verified"),
             F.avg(F.expr("abs(estimated_max_temp_f - max_temp_f)")).alias("mean_abs_error_f"),
-            F.count_if(F.expr("max_temp_f BETWEEN range_low_f AND range_high_f")).alias("range_hits"),
+            F.count_if(F.expr("max_temp_f BETWEEN range_low_f AND range_high_f")).alias(
+                "range_hits"
+            ),
             F.count("model").alias("scored"),
             F.avg("model").alias("model_brier"),
             F.avg("market").alias("market_brier"),

@@ -32,7 +32,8 @@ def classify(samples: DataFrame, threshold: float = WARNING_PERCENT) -> DataFram
             "issues": F.coalesce(null_if_empty(issues), F.lit("none")),
         }
     ).withColumn(
-        "message", message(_HEARTBEAT, "host", "status", times.iso_text("sampled_at"), *METRICS, "issues")
+        "message",
+        message(_HEARTBEAT, "host", "status", times.iso_text("sampled_at"), *METRICS, "issues"),
     )
 
 
@@ -53,7 +54,9 @@ def _join_stretches(stretches: DataFrame, scope: list[str], max_gap: int) -> Dat
                 "is_last": F.lead("started_at").over(in_order).isNull(),
             }
         )
-        .withColumn("stretch_no", F.count_if(~F.coalesce(continues, F.lit(False))).over(so_far(in_order)))
+        .withColumn(
+            "stretch_no", F.count_if(~F.coalesce(continues, F.lit(False))).over(so_far(in_order))
+        )
         .groupBy(*scope, "stretch_no", "warns")
         .agg(
             F.min("started_at").alias("started_at"),
@@ -127,9 +130,11 @@ def last_beats(samples: DataFrame) -> DataFrame:
 
 
 def open_silences(newest_beats: DataFrame, max_gap: int = MAX_SILENCE) -> DataFrame:
-    """The hosts among :func:`last_beats` that are silent by the clock of the fleet's newest beat."""
+    """The hosts among :func:`last_beats` that are silent as of the fleet's newest beat."""
     now = newest_beats.select(F.max("sampled_at")).scalar()
-    gaps = newest_beats.selectExpr("host", "sampled_at AS last_seen", "CAST(NULL AS timestamp) AS resumed_at")
+    gaps = newest_beats.selectExpr(
+        "host", "sampled_at AS last_seen", "CAST(NULL AS timestamp) AS resumed_at"
+    )
     return _longer_than(gaps, now, max_gap)
 
 

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators import rise
 from skyledger.operators.candles import STATION_EVENT
-from skyledger.operators.ordering import latest_per_key
+from skyledger.operators.observations import STATION_DAY
 
 # Tasks get the functions below with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,69 +24,102 @@ _MAX_NEWTON_STEPS = 200
 _erfc = np.vectorize(math.erfc, otypes=[float])
 
 
-def _count_earlier_rises(history: pa.Table, questions: pa.Table) -> pa.Table:
-    """Add the ``samples`` before each question's day, and the ``wins`` within its range of rises.
+def _per_list(lists: pa.Array, *names: str) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each list of structs, its named fields as numpy arrays."""
+    ends = np.cumsum(lists.value_lengths().to_numpy())[:-1]
+    items = lists.flatten()
+    return zip(*[np.split(items.field(name).to_numpy(), ends) for name in names])
 
-    A summed-area table over days and distinct rises answers each question with two look-ups.
-    """
-    days, day_pos = np.unique(history["day_no"].to_numpy(), return_inverse=True)
-    rises, rise_pos = np.unique(history["rise"].to_numpy(), return_inverse=True)
-    below = np.zeros((len(days) + 1, len(rises) + 1), dtype=np.int64)
-    below[day_pos + 1, rise_pos + 1] = history["times"].to_numpy()
-    below = below.cumsum(axis=0).cumsum(axis=1)
 
-    day = np.searchsorted(days, questions["day_no"].to_numpy())
-    start = np.searchsorted(rises, questions["rise_from"].to_numpy())
-    stop = np.searchsorted(rises, questions["rise_below"].to_numpy())
-    answers = {name: questions[name] for name in ("market_ticker", "obs_time", *rise.STATION_HOUR, "running_max")}
-    wins = np.maximum(below[day, stop] - below[day, start], 0)
-    return pa.table({**answers, "samples": below[day, -1], "wins": wins})
+def _count_earlier_rises(histories: pa.Array, questions: pa.Array) -> pa.Array:
+    """For each question, the samples before its day and the wins among them.
+
+    A summed-area table over a cell's days and distinct rises answers one with three look-ups.
+    """
+    samples, wins = [], []
+    for (seen_on, seen, times), (asked_on, rise_from, rise_below) in zip(
+        _per_list(histories, "day_no", "rise", "times"),
+        _per_list(questions, "day_no", "rise_from", "rise_below"),
+    ):
+        days, rises = np.unique(seen_on), np.unique(seen)
+        below = np.zeros((len(days) + 1, len(rises) + 1), dtype=np.int64)
+        below[days.searchsorted(seen_on) + 1, rises.searchsorted(seen) + 1] = times
+        below = below.cumsum(axis=0).cumsum(axis=1)
+        day = days.searchsorted(asked_on)
+        samples.append(below[day, -1])
+        wins.append(
+            below[day, rises.searchsorted(rise_below)] - below[day, rises.searchsorted(rise_from)]
+        )
+    counts = [np.concatenate(samples), np.concatenate(wins).clip(min=0)]
+    offsets = np.cumsum([0, *map(len, samples)], dtype=np.int32)
+    return pa.ListArray.from_arrays(
+        offsets, pa.StructArray.from_arrays(counts, ["samples", "wins"])
+    )
 
 
 def win_probabilities(
     progression: DataFrame, catalog: DataFrame, settings: rise.RiseSettings = rise.DEFAULTS
 ) -> DataFrame:
-    """Each contract's chance at the last observation of every hour of its day.
+    """Each contract's chance at the last observation of every hour of its day, and its outcome.
 
-    It is the share of the rises from that hour and bucket, on earlier days only, that would end
-    the day inside the bracket. A task is handed one station, hour and bucket at a time, already
-    reduced to counts per day, so what it holds is bound by the calendar.
+    The chance is the share of the rises from that hour and bucket, on earlier days only, that
+    would end the day inside the bracket. Days are never paired up: each station, hour and bucket
+    is reduced to counts per day, which the calendar bounds, and summed up once.
     """
-    states = latest_per_key(progression, ["station_id", "local_date", "hour_local"], ["obs_ts"])
-    contracts = catalog.where("has_bracket").withColumnRenamed("event_date", "local_date")
+    state = F.col("state")
     day_no = F.unix_date("local_date").alias("day_no")
 
     def rise_to_round_to(degrees_f: Column) -> Column:
-        return degrees_f * 100 - 50 - F.col("running_max")
-
-    low, high = F.col("low_f").cast("bigint"), F.col("high_f").cast("bigint")
-    questions = states.join(contracts, ["station_id", "local_date"]).select(
-        *rise.MODEL_CELL,
-        day_no,
-        "market_ticker",
-        F.unix_seconds("obs_ts").alias("obs_time"),
-        "running_max",
-        F.coalesce(rise_to_round_to(low), F.lit(-_NO_BOUND)).alias("rise_from"),
-        F.coalesce(rise_to_round_to(high + 1), F.lit(_NO_BOUND)).alias("rise_below"),
+        return degrees_f.cast("bigint") * 100 - 50 - state["running_max"]
+
+    def question(bracket: Column) -> Column:
+        return F.struct(
+            day_no,
+            F.coalesce(rise_to_round_to(bracket["low_f"]), F.lit(-_NO_BOUND)).alias("rise_from"),
+            F.coalesce(rise_to_round_to(bracket["high_f"]) + 100, F.lit(_NO_BOUND)).alias(
+                "rise_below"
+            ),
+            F.struct(bracket.alias("bracket"), state).alias("about"),
+        )
+
+    brackets = (
+        catalog.where("has_bracket")
+        .groupBy("station_id", F.col("event_date").alias("local_date"))
+        .agg(F.collect_list(F.struct("market_ticker", "low_f", "high_f", "won")).alias("brackets"))
     )
-    cell = [F.col(name).alias(name) for name in rise.MODEL_CELL]
-    history = rise.daily_counts(progression).select(*cell, day_no, "rise", "times")
-    schema = """
-        market_ticker string, obs_time bigint, station_id string, hour_local int,
-        running_max bigint, samples bigint, wins bigint"""
+    last_of_hour = F.max("obs_ts").over(Window.partitionBy(*STATION_DAY, "hour_local"))
+    cells = (
+        rise.daily_counts(progression)
+        .withColumn(
+            "state", F.when(F.col("obs_ts") == last_of_hour, F.struct("obs_ts", "running_max"))
+        )
+        .join(brackets, STATION_DAY, "left")
+        .groupBy(*rise.MODEL_CELL)
+        .agg(
+            F.collect_list(F.struct(day_no, "rise", "times")).alias("history"),
+            F.flatten(
+                F.collect_list(F.when(state.isNotNull(), F.transform("brackets", question)))
+            ).alias("questions"),
+        )
+        .where("size(questions) > 0")
+    )
+    count = F.arrow_udf(_count_earlier_rises, "array<struct<samples bigint, wins bigint>>")
+    ranges = F.transform("questions", lambda asked: asked.dropFields("about"))
     return (
-        history.groupBy(*rise.MODEL_CELL)
-        .cogroup(questions.groupBy(*rise.MODEL_CELL))
-        .applyInArrow(_count_earlier_rises, schema)
-        .where(F.col("samples") >= settings.min_bucket_samples)
+        cells.withColumn("counts", count("history", ranges))
         .select(
-            "market_ticker",
-            F.timestamp_seconds("obs_time").alias("obs_ts"),
             *rise.STATION_HOUR,
-            (F.col("running_max") / 100).alias("running_max_f"),
-            "samples",
-            "wins",
-            (F.col("wins") / F.col("samples")).alias("probability"),
+            F.inline(F.arrays_zip(F.col("questions.about").alias("about"), "counts")),
+        )
+        .where(F.col("counts.samples") >= settings.min_bucket_samples)
+        .selectExpr(
+            "about.bracket.market_ticker",
+            "about.state.obs_ts",
+            *rise.STATION_HOUR,
+            "about.state.running_max / 100 AS running_max_f",
+            "counts.*",
+            "counts.wins / counts.samples AS probability",
+            "about.bracket.won",
         )
     )
 
@@ -105,7 +139,9 @@ class _BracketLikelihood:
         return np.bincount(self.event, self.weight * per_bracket)
 
     def _scores(self, slope: np.ndarray, shift: np.ndarray) -> tuple[np.ndarray, ...]:
-        z_low, z_high = (slope[self.event] * edge - shift[self.event] for edge in (self.low, self.high))
+        z_low, z_high = (
+            slope[self.event] * edge - shift[self.event] for edge in (self.low, self.high)
+        )
         # Measuring from the nearer tail keeps a far bracket's small mass accurate.
         side = np.where(z_low > 0, 1.0, -1.0)
         mass = side * (_erfc(side * z_low / math.sqrt(2)) - _erfc(side * z_high / math.sqrt(2))) / 2
@@ -117,9 +153,13 @@ class _BracketLikelihood:
 
         def across(edge_power: int, z_power: int) -> np.ndarray:
             def term(edge: np.ndarray, z: np.ndarray) -> np.ndarray:
-                return np.where(np.isinf(edge), 0.0, edge**edge_power * z**z_power * np.exp(-z * z / 2))
+                return np.where(
+                    np.isinf(edge), 0.0, edge**edge_power * z**z_power * np.exp(-z * z / 2)
+                )
 
-            return (term(self.high, z_high) - term(self.low, z_low)) / (mass * math.sqrt(2 * math.pi))
+            return (
+                (term(self.high, z_high) - term(self.low, z_low)) / (mass * math.sqrt(2 * math.pi))
+            )
 
         by_slope, by_shift = across(1, 0), -across(0, 0)
         g1, g2 = self.mean(by_slope), self.mean(by_shift)
@@ -150,9 +190,13 @@ def _fit_normals(ladders: pa.Array) -> pa.Array:
             trial_value, trial_step = likelihood.value_and_step(*trial)
             better = (trial[0] > 0) & (trial_value >= value - 1e-13)
             point, step = np.where(better, trial, point), np.where(better, trial_step, step)
-            value, damping = np.where(better, trial_value, value), np.where(better, 1.0, damping / 2)
+            value, damping = (
+                np.where(better, trial_value, value), np.where(better, 1.0, damping / 2)
+            )
     slope, shift = point
-    return pa.StructArray.from_arrays([centre + shift / slope, 1 / slope], ["implied_mean_f", "implied_sd_f"])
+    return pa.StructArray.from_arrays(
+        [centre + shift / slope, 1 / slope], ["implied_mean_f", "implied_sd_f"]
+    )
 
 
 def implied_temperatures(prices: DataFrame, min_brackets: int = 3) -> DataFrame:

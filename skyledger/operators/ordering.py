@@ -83,7 +83,9 @@ def with_running(
     sliced = rows.withColumn("_slice", slice_no)
     in_slice = so_far(Window.partitionBy(*keys, "_slice").orderBy(*order))
     earlier_slices = earlier(Window.partitionBy(*keys).orderBy("_slice"))
-    carried = F.struct(*[fn(name).over(earlier_slices).alias(name) for name, (fn, _) in totals.items()])
+    carried = F.struct(
+        *[fn(name).over(earlier_slices).alias(name) for name, (fn, _) in totals.items()]
+    )
     carried_in = (
         sliced.groupBy(*keys, "_slice")
         .agg(*[fn(value).alias(name) for name, (fn, value) in totals.items()])

@@ -33,7 +33,8 @@ class Product:
     def kept_type(self) -> str:
         """The type of the ``kept`` column of :func:`group_by_poll`."""
         record = ddl(self.fields).replace(documents.TEXT_OR_NUMBER, "string")
-        return f"array<struct<record_ts timestamp, record_pos int, record_id string, record struct<{record}>>>"
+        entry = f"record_ts timestamp, record_pos int, record_id string, record struct<{record}>"
+        return f"array<struct<{entry}>>"
 
 
 METAR = Product("metar", METAR_FIELDS, time_field="reportTime", text_field="rawOb")
@@ -46,13 +47,22 @@ def of_product(polls: DataFrame, product: Product) -> DataFrame:
 
 
 def parse_responses(polls: DataFrame, product: Product) -> DataFrame:
-    """The product's polls with their ``records``; null unless the body is an array of objects."""
+    """The product's polls with typed ``records``, or else the ``body`` that could not be read.
+
+    Only a JSON array of objects can be read.
+    """
     elements = documents.as_objects(documents.parse_document("body"), product.fields)
-    all_objects = F.forall("records", lambda record: record.isNotNull())
+    is_readable = F.coalesce(
+        F.forall("elements", lambda element: element.isNotNull()), F.lit(False)
+    )
+    records = F.transform(
+        "elements", lambda element: F.struct(*documents.typed_fields(element, product.fields))
+    )
     return (
         of_product(polls, product)
-        .withColumn("records", once(elements))
-        .withColumn("records", F.when(all_objects, F.col("records")))
+        .withColumn("elements", once(elements))
+        .withColumn("records", once(F.when(is_readable, records)))
+        .select(*_POLL, "records", F.when(~is_readable, F.col("body")).alias("body"))
     )
 
 
@@ -61,7 +71,9 @@ def unreadable_responses(responses: DataFrame) -> DataFrame:
     return responses.where("records IS NULL").select(*_POLL, "body")
 
 
-def new_records(responses: DataFrame, product: Product, marks: DataFrame | None = None) -> DataFrame:
+def new_records(
+    responses: DataFrame, product: Product, marks: DataFrame | None = None
+) -> DataFrame:
     """The records to store: each identity once, unless it is behind its station's mark.
 
     The mark is the greatest report time of the station's earlier polls. A record at the mark
@@ -75,13 +87,8 @@ def new_records(responses: DataFrame, product: Product, marks: DataFrame | None
     record = F.col("record")
     sightings = (
         responses.select(*_POLL, F.posexplode("records").alias("record_pos", "record"))
-        .withColumn("record", once(F.struct(*documents.typed_fields(record, product.fields))))
-        .withColumns(
-            {
-                "record_id": F.concat_ws("|", *[F.coalesce(record[p], F.lit("")) for p in parts]),
-                "record_ts": from_iso(record[product.time_field]),
-            }
-        )
+        .withColumn("record_id", F.array_join(F.array(*[record[part] for part in parts]), "|", ""))
+        .withColumn("record_ts", from_iso(record[product.time_field]))
     )
     if marks is not None:
         sightings = sightings.unionByName(marks, allowMissingColumns=True)

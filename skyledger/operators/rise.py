@@ -46,7 +46,7 @@ DEFAULTS = RiseSettings()
 
 
 def progression(cleaned: DataFrame, settings: RiseSettings = DEFAULTS) -> DataFrame:
-    """Add ``hour_local``, ``bucket_id`` and, in hundredths, ``running_max``, ``final_max``, ``rise``.
+    """Add ``hour_local``, ``running_max``, ``final_max``, ``rise`` and ``bucket_id``.
 
     An unfinished day's maximum counts as final. A window holds one station-day of clean
     observations, so at most one row per second.
@@ -72,13 +72,27 @@ def progression(cleaned: DataFrame, settings: RiseSettings = DEFAULTS) -> DataFr
     )
 
 
+def daily_counts(samples: DataFrame) -> DataFrame:
+    """How many ``times`` each rise occurred per model cell and date, and its last observation.
+
+    This needs no shuffle after :func:`progression`, and leaves a cell with a few rows per day
+    however often its station reports.
+    """
+    return samples.groupBy(*MODEL_CELL, "local_date", "rise").agg(
+        F.count("*").alias("times"),
+        F.max("obs_ts").alias("obs_ts"),
+        F.max("running_max").alias("running_max"),
+    )
+
+
 def _summary(rise: Column) -> Column:
     """Count, mean and interpolated quartiles of the non-null rises, rounded to hundredths."""
-    samples = F.count(rise)
-    quartiles = F.percentile(rise, list(QUARTILES.values()))
+    samples = F.sum(F.when(rise.isNotNull(), F.col("times")).otherwise(0))
+    quartiles = F.percentile(rise, list(QUARTILES.values()), F.col("times"))
+    mean = divide_half_away(F.sum(rise * F.col("times")), samples)
     return F.struct(
         samples.alias("samples"),
-        F.when(samples > 0, divide_half_away(F.sum(rise), samples)).alias("avg_remaining"),
+        F.when(samples > 0, mean).alias("avg_remaining"),
         *[F.floor(quartiles[i] + 0.5).alias(name) for i, name in enumerate(QUARTILES)],
     )
 
@@ -97,7 +111,9 @@ def hour_summaries(
     per_bucket = [_summary(F.when(F.col("bucket_id") == bucket, rise)) for bucket in bucket_ids]
     enough = F.col("recent.samples") >= settings.min_recent_samples
     return (
-        samples.join(newest_dates, "station_id")
+        daily_counts(samples)
+        .join(newest_dates, "station_id")
+        .repartition(*STATION_HOUR)
         .groupBy(*STATION_HOUR)
         .agg(
             _summary(rise).alias("overall"),
@@ -204,11 +220,6 @@ def sketched_model(
     )
 
 
-def daily_counts(samples: DataFrame) -> DataFrame:
-    """How often each rise occurred per model cell and date; its size is bound by the calendar."""
-    return samples.groupBy(*MODEL_CELL, "local_date", "rise").agg(F.count("*").alias("times"))
-
-
 def backtest(samples: DataFrame, settings: RiseSettings = DEFAULTS) -> DataFrame:
     """Per station and day, how the real rises fell against the quartiles of the days before.
 
@@ -238,6 +249,8 @@ def backtest(samples: DataFrame, settings: RiseSettings = DEFAULTS) -> DataFrame
             count(rise < p25).alias("below"),
             count(rise.between(p25, p75)).alias("inside"),
             count(rise > p75).alias("above"),
-            F.try_divide(F.sum(F.abs(rise - median) * times), scored * 100).alias("mean_abs_error_f"),
+            F.try_divide(F.sum(F.abs(rise - median) * times), scored * 100).alias(
+                "mean_abs_error_f"
+            ),
         )
     )

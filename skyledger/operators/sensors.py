@@ -10,6 +10,7 @@ from skyledger.functions.numbers import finite, sensor_degrees_f
 from skyledger.functions.text import strip
 from skyledger.operators.observations import STATION_DAY
 from skyledger.operators.ordering import with_previous
+from skyledger.session import materialized
 
 STATION_MINUTE = ["station_id", "minute_ts"]
 REVISION_ORDER = ["published_at", "source_file", "rec_no"]
@@ -30,99 +31,117 @@ def _decoded() -> Column:
 
 def _declared_rule() -> Column:
     units = F.col("units")
-    return F.when(units.rlike(r"(?i)kelvin|\A\s*k\s*\z"), "kelvin").when(
-        units.rlike(r"(?i)celsius|\A\s*(?:deg)?c\s*\z"), "celsius"
-    )
+    is_kelvin = (units == "k") | units.contains("kelvin")
+    is_celsius = units.isin("c", "degc") | units.contains("celsius")
+    return F.when(is_kelvin, "kelvin").when(is_celsius, "celsius")
+
+
+def _with_plain_units(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("units", F.lower(strip("units")))
 
 
-def _median_above(size: Column, threshold: int) -> Column:
-    """Whether the exact median exceeds ``threshold``, as an aggregate of constant size.
+def _median_above(threshold: int) -> Column:
+    """Whether a file's exact median exceeds ``threshold``, from its tallies.
 
     It does if most values do. If exactly half do, the middle two are the threshold's neighbours.
     """
-    above = size > threshold
-    majority = 2 * F.count_if(above) - F.count(size)
-    middle = (F.max(F.when(~above, size)) + F.min(F.when(above, size))) / 2
+    above, records = F.col("least") > threshold, F.bit_count("records")
+    majority = F.sum(F.when(above, records).when(~above, -records))
+    middle = (F.max(F.when(~above, F.col("greatest"))) + F.min(F.when(above, F.col("least")))) / 2
     return (majority > 0) | ((majority == 0) & (middle > threshold))
 
 
 def guess_units(readings: DataFrame) -> DataFrame:
-    """The ``guessed_rule`` of each file that has records without clear units, from all its values."""
-    unclear = readings.where(_declared_rule().isNull()).select("source_file").distinct()
-    size = F.col("size")
+    """The ``guessed_rule`` of each file that has records without clear units, from all its values.
+
+    No file is sorted to find its median. Values are tallied by their side of the two thresholds,
+    with one bit per record number so that copies count once, and only the tallies are shuffled.
+    """
+    size = F.abs(_decoded())
     rule = (
-        F.when(_median_above(size, KELVIN_ABOVE), "kelvin")
-        .when(_median_above(size, TENTHS_ABOVE), "tenths")
+        F.when(_median_above(KELVIN_ABOVE), "kelvin")
+        .when(_median_above(TENTHS_ABOVE), "tenths")
         .otherwise("celsius")
     )
     return (
-        readings.join(unclear, "source_file", "left_semi")
-        .select("source_file", "rec_no", F.abs(_decoded()).alias("size"))
-        .distinct()
+        readings.groupBy(
+            "source_file",
+            "units",
+            F.shiftright("rec_no", 6),
+            size > KELVIN_ABOVE,
+            size > TENTHS_ABOVE,
+        )
+        .agg(
+            F.bit_or(F.expr("shiftleft(1L, rec_no & 63)")).alias("records"),
+            F.min(size).alias("least"),
+            F.max(size).alias("greatest"),
+        )
+        .transform(_with_plain_units)
         .groupBy("source_file")
-        .agg(rule.alias("guessed_rule"))
+        .agg(rule.alias("guessed_rule"), F.bool_or(_declared_rule().isNull()).alias("is_needed"))
+        .where("is_needed")
+        .drop("is_needed")
     )
 
 
-def _in_celsius(records: DataFrame, guesses: DataFrame) -> DataFrame:
-    """Convert ``records``; one that was delivered twice counts once."""
-    value, rule = F.col("value"), F.col("unit_rule")
+def _in_celsius(records: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add ``unit_rule`` and ``temp_c`` to ``records``, which are some or all of ``readings``.
+
+    The guesses are written out first. Spark then knows their size, and spares the records a
+    shuffle by file whenever the guesses are small enough to broadcast.
+    """
+    guesses = materialized(guess_units(readings), "unit-guesses")
+    value, rule = _decoded(), F.col("unit_rule")
     celsius = F.when(rule == "kelvin", value - 273.15).when(rule == "tenths", value / 10)
     return (
-        records.select(
-            *REVISION_ORDER,
-            "station_id",
-            "observation_time",
-            "units",
-            _decoded().alias("value"),
-        )
-        .distinct()
+        _with_plain_units(records)
         .join(guesses, "source_file", "left")
         .withColumn("unit_rule", F.coalesce(_declared_rule(), "guessed_rule"))
         .withColumn("temp_c", celsius.otherwise(value))
-        .drop("units", "value", "guessed_rule")
     )
 
 
 def normalize_units(readings: DataFrame) -> DataFrame:
-    """Every record with the ``unit_rule`` that applies to it and its ``temp_c``."""
-    return _in_celsius(readings, guess_units(readings))
+    """Every record once, with the ``unit_rule`` that applies to it and its ``temp_c``."""
+    columns = ["source_file", "rec_no", "station_id", "observation_time", "unit_rule", "temp_c"]
+    return _in_celsius(readings, readings).select(*columns).distinct()
 
 
 def latest_revisions(versions: DataFrame) -> DataFrame:
     """Each minute's last published version, even one without a temperature; ``versions`` add up."""
+    minute = [*STATION_MINUTE, "local_date", "tz"]
     winner = F.max(F.struct(*REVISION_ORDER, "temp_f"))
     return (
-        versions.groupBy(*STATION_MINUTE, "tz")
+        versions.groupBy(*minute)
         .agg(winner.alias("winner"), F.sum("versions").alias("versions"))
-        .select(*STATION_MINUTE, "tz", "winner.*", "versions")
-        .withColumn("local_date", times.local_date("minute_ts", F.col("tz")))
+        .select(*minute, "winner.*", "versions")
     )
 
 
 def minutes(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """One whole-degree reading per listed station and minute, under its id or its alias.
+    """One whole-degree reading per listed station and minute, sent under its id or its alias.
 
-    Most records belong to other stations. They are dropped before any shuffle, except where
-    their values are needed to guess a file's units.
+    Most records belong to other stations, and are dropped before copies are removed.
     """
-    names = stations.select("station_id", "tz", F.explode(F.array("station_id", "alias")).alias("name"))
+    names = stations.select(
+        "station_id", "tz", F.explode(F.array("station_id", "alias")).alias("name")
+    )
     tracked = (
         readings.where("observation_time IS NOT NULL")
         .withColumn("name", F.upper(strip("station_id")))
         .drop("station_id")
-        .join(names.drop("tz"), "name")
+        .join(names, "name")
     )
-    minute = F.expr("observation_time - pmod(observation_time, 60)")
+    minute = F.timestamp_seconds(F.expr("observation_time - pmod(observation_time, 60)"))
+    temp_f = sensor_degrees_f(F.col("temp_c"))
     return latest_revisions(
-        _in_celsius(tracked, guess_units(readings))
-        .join(stations.select("station_id", "tz"), "station_id")
+        _in_celsius(tracked, readings)
+        .select(
+            *REVISION_ORDER, "station_id", "tz", minute.alias("minute_ts"), temp_f.alias("temp_f")
+        )
+        .distinct()
         .withColumns(
-            {
-                "minute_ts": F.timestamp_seconds(minute),
-                "temp_f": sensor_degrees_f(F.col("temp_c")),
-                "versions": F.lit(1),
-            }
+            {"local_date": times.local_date("minute_ts", F.col("tz")), "versions": F.lit(1)}
         )
     )
 
@@ -159,7 +178,9 @@ def outages(sensor_minutes: DataFrame, longer_than_minutes: int = 30) -> DataFra
         slice_no=times.time_slice("minute_ts", times.DAY),
         columns=["minute_ts", "temp_f"],
     )
-    gap = times.time_slice("minute_ts", times.MINUTE) - times.time_slice("previous.minute_ts", times.MINUTE)
+    gap = times.time_slice("minute_ts", times.MINUTE) - times.time_slice(
+        "previous.minute_ts", times.MINUTE
+    )
     return linked.select(
         "station_id",
         F.col("previous.minute_ts").alias("last_seen"),

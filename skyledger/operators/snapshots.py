@@ -10,17 +10,24 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import times
 from skyledger.functions.arrays import last_element, once
-from skyledger.functions.text import null_if_empty, path_segment, strip, unix_line_ends
+from skyledger.functions.text import (
+    BLANK,
+    extract,
+    null_if_empty,
+    path_segment,
+    strip,
+    unix_line_ends,
+)
 from skyledger.operators.ordering import latest_per_key
 from skyledger.operators.sensors import STATION_MINUTE, valid_text
 
 STATION_DAY = ["station_id", "day"]
 HEADER = "valid,temp_f"
 FINAL_NAME = "final.csv"
-LINE_SCHEMA = "struct<valid: string, temp_f: int>"
 
-_WHOLE_DEGREES = r"\A[^,]*+,\s*+(-?\d++)(?:\.\d++)?\s*+(?:,|\z)"
-_VALID = r"\A(\d\d?)/(\d\d?)/(\d{4}) (\d\d?):(\d\d?)\z"
+# A second field of decimal text: its whole degrees, and all that may follow them in the field.
+_DEGREES = rf"{BLANK}*+-?\d++"
+_REST_OF_FIELD = rf"(?:\.\d++)?{BLANK}*+(?=[,\n]|\z)"
 
 
 def _csv_files(lake: DataFrame) -> DataFrame:
@@ -32,7 +39,7 @@ def _csv_files(lake: DataFrame) -> DataFrame:
 
 
 def sensor_files(lake: DataFrame) -> DataFrame:
-    """The snapshots and finals among lake objects, with ``station_id``, ``day`` and ``is_final``."""
+    """The lake's snapshots and finals, with ``station_id``, ``day`` and ``is_final``."""
     return (
         _csv_files(lake)
         .where("day IS NOT NULL")
@@ -48,19 +55,21 @@ def undated_files(lake: DataFrame) -> DataFrame:
 
 
 def _lines() -> Column:
-    """The non-empty lines after the header, as an array of :data:`LINE_SCHEMA`."""
+    """The non-empty lines after the header."""
+    lines = F.split(unix_line_ends("body"), "\n")
+    return F.filter(lines, lambda line, pos: (pos > 0) & (line != ""))
 
-    def parse(line: Column) -> Column:
-        valid = null_if_empty(strip(F.substring_index(line, ",", 1)))
-        return F.struct(valid, F.regexp_extract(line, _WHOLE_DEGREES, 1)).try_cast(LINE_SCHEMA)
 
-    lines = F.split(unix_line_ends("body"), "\n")
-    return F.transform(F.filter(lines, lambda line, pos: (pos > 0) & (line != "")), parse)
+def _valid(line: Column) -> Column:
+    return strip(F.substring_index(line, ",", 1))
 
 
 def _valid_local(valid: Column) -> Column:
-    as_iso = F.regexp_replace(valid, _VALID, "$3-$1-$2 $4:$5")
-    return F.when(valid.rlike(_VALID), as_iso.try_cast("timestamp_ntz"))
+    return times.parse_clock(valid, "M/d/yyyy H:m")
+
+
+def _temp_f(line: Column) -> Column:
+    return extract(line, rf"\A[^,]*+,({_DEGREES}){_REST_OF_FIELD}").try_cast("int")
 
 
 def snapshot_lines(files: DataFrame) -> DataFrame:
@@ -68,32 +77,37 @@ def snapshot_lines(files: DataFrame) -> DataFrame:
 
     Bad lines stay, with nulls. A fractional temperature is truncated.
     """
-    kept = [name for name in files.columns if name != "body"]
-    return files.select(*kept, F.posexplode(_lines()).alias("line_pos", "line")).select(
-        *kept,
-        "line_pos",
-        "line.valid",
-        _valid_local(F.col("line.valid")).alias("valid_local"),
-        "line.temp_f",
+    line = F.col("line")
+    return (
+        files.select("*", F.posexplode(_lines()).alias("line_pos", "line"))
+        .withColumn("valid", null_if_empty(_valid(line)))
+        .withColumn("valid_local", once(_valid_local(F.col("valid"))))
+        .withColumn("temp_f", _temp_f(line))
+        .drop("body", "line")
     )
 
 
 def peaks(files: DataFrame) -> DataFrame:
-    """Each file's high, how often and at which times it occurs, and the lines scanned."""
-    peak_times, high = F.col("peak_times"), F.col("high_f")
+    """Each file's high, how often and at which times it occurs, and the lines scanned.
+
+    One pattern picks out the lines that have both a time and a temperature, cut after the degrees.
+    """
+    reading = rf"\n{BLANK}*+([^,\n]++,{_DEGREES}){_REST_OF_FIELD}"
+    temps = F.transform("readings", lambda text: F.substring_index(text, ",", -1).try_cast("int"))
+    at_high = F.filter("readings", lambda _, pos: F.col("temps")[pos] == F.col("high_f"))
     return (
-        files.withColumn("lines", once(_lines()))
-        .withColumn("timed", once(F.filter("lines", lambda line: line["valid"].isNotNull())))
-        .withColumn("high_f", once(F.array_max("timed.temp_f")))
-        .withColumn("peak_times", F.filter("timed", lambda line: line["temp_f"] == high)["valid"])
+        files.withColumn("readings", once(F.regexp_extract_all("body", F.lit(reading))))
+        .withColumn("temps", once(temps))
+        .withColumn("high_f", once(F.array_max("temps")))
+        .withColumn("peak_times", once(F.transform(at_high, _valid)))
         .select(
             "file_path",
             *STATION_DAY,
             "high_f",
-            F.size(peak_times).alias("occurrences"),
-            null_if_empty(F.array_join(peak_times, ", ")).alias("occurrence_times"),
-            last_element(peak_times).alias("latest_high_time"),
-            F.size("lines").alias("row_count"),
+            F.size("peak_times").alias("occurrences"),
+            null_if_empty(F.array_join("peak_times", ", ")).alias("occurrence_times"),
+            last_element("peak_times").alias("latest_high_time"),
+            F.size(_lines()).alias("row_count"),
             "modified_at",
         )
     )
@@ -108,8 +122,8 @@ def trends(files: DataFrame, last_lines: int = 12) -> DataFrame:
     """From each day's newest snapshot: the latest reading, the high and the last few readings."""
 
     def reading(line: Column, pos: Column) -> Column:
-        clock = _valid_local(line["valid"]).alias("clock")
-        return F.struct(clock, pos.alias("pos"), line["temp_f"].alias("temp_f"))
+        clock = _valid_local(_valid(line)).alias("clock")
+        return F.struct(clock, pos.alias("pos"), _temp_f(line).alias("temp_f"))
 
     def is_usable(entry: Column) -> Column:
         return entry["clock"].isNotNull() & entry["temp_f"].isNotNull()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
@@ -18,7 +18,7 @@ MAX_CONNECTION = 240 * times.MINUTE
 
 
 def timetable(silver: DataFrame) -> DataFrame:
-    """The real departures: codeshares and repeated sightings count once, cancelled ones not at all."""
+    """The real departures: codeshares and repeats count once, cancelled flights not at all."""
     return (
         silver.dropna(subset=DEPARTURE)
         .groupBy(*DEPARTURE)
@@ -27,14 +27,20 @@ def timetable(silver: DataFrame) -> DataFrame:
             F.count_if(F.col("flight_status") == "cancelled").alias("cancellations"),
         )
         .where("cancellations = 0")
-        .select(*DEPARTURE, "arrives_at", times.local_date("dep_scheduled_utc", "UTC").alias("travel_date"))
+        .select(
+            *DEPARTURE,
+            "arrives_at",
+            times.local_date("dep_scheduled_utc", "UTC").alias("travel_date"),
+        )
     )
 
 
 def route_options(departures: DataFrame) -> DataFrame:
     """Rank each airport's routes by their number of departures per day; ties share a rank."""
     route_day = ["dep_iata", "arr_iata", "travel_date"]
-    previous = F.lag("dep_scheduled_utc").over(Window.partitionBy(*route_day).orderBy("dep_scheduled_utc"))
+    previous = F.lag("dep_scheduled_utc").over(
+        Window.partitionBy(*route_day).orderBy("dep_scheduled_utc")
+    )
     by_options = Window.partitionBy("dep_iata", "travel_date").orderBy(F.desc("flight_options"))
     return (
         departures.withColumn("previous", previous)
@@ -43,7 +49,9 @@ def route_options(departures: DataFrame) -> DataFrame:
             F.count("*").alias("flight_options"),
             F.min("dep_scheduled_utc").alias("first_departure"),
             F.max("dep_scheduled_utc").alias("last_departure"),
-            F.max(times.seconds_between("previous", "dep_scheduled_utc")).alias("longest_wait_seconds"),
+            F.max(times.seconds_between("previous", "dep_scheduled_utc")).alias(
+                "longest_wait_seconds"
+            ),
         )
         .withColumn("route_rank", F.rank().over(by_options))
     )
@@ -67,7 +75,9 @@ def onward_options(
     def mark(at: Column, change: int) -> Column:
         return F.struct(at.alias("at"), F.lit(change).alias("change"))
 
-    slices = F.sequence(times.time_slice(reached_from, slice_length), times.time_slice(leaves_at, slice_length))
+    slices = F.sequence(
+        times.time_slice(reached_from, slice_length), times.time_slice(leaves_at, slice_length)
+    )
     marks = departures.withColumn("slice_no", F.explode(slices)).select(
         F.col("dep_iata").alias("airport"),
         F.col("arr_iata").alias("partner"),
@@ -124,11 +134,10 @@ def _extend_journeys(
     """
     for legs in count(1):
         longer = fly_on(journeys.where(F.col("legs") == legs - 1)).withColumn("legs", F.lit(legs))
-        progress = Observation()
-        best = first_per_key(journeys.unionByName(longer), keys, order)
-        best = best.observe(progress, F.count_if(F.col("legs") == legs).alias("improved"))
-        journeys = materialized(best, "journeys")
-        if not progress.get["improved"]:
+        journeys = materialized(
+            first_per_key(journeys.unionByName(longer), keys, order), "journeys"
+        )
+        if journeys.where(F.col("legs") == legs).isEmpty():
             return journeys
 
 
@@ -161,17 +170,26 @@ def earliest_arrivals(departures: DataFrame, min_wait: int = MIN_CONNECTION) ->
     def fly_on(journeys: DataFrame) -> DataFrame:
         ready_at = F.col("earliest_arrival") + times.seconds(min_wait)
         return (
-            usable.join(journeys.withColumnRenamed("airport", "dep_iata"), ["travel_date", "dep_iata"])
+            usable.join(
+                journeys.withColumnRenamed("airport", "dep_iata"), ["travel_date", "dep_iata"]
+            )
             .where((F.col("legs") == 0) | (F.col("dep_scheduled_utc") >= ready_at))
             .selectExpr("travel_date", "arr_iata AS airport", "arrives_at AS earliest_arrival")
         )
 
     start = (
         usable.where(F.col("dep_iata") == home)
-        .selectExpr("travel_date", "dep_iata AS airport", "CAST(NULL AS timestamp) AS earliest_arrival", "0 AS legs")
+        .selectExpr(
+            "travel_date",
+            "dep_iata AS airport",
+            "CAST(NULL AS timestamp) AS earliest_arrival",
+            "0 AS legs",
+        )
         .distinct()
     )
-    reached = _extend_journeys(start, fly_on, ["travel_date", "airport"], ["earliest_arrival", "legs"])
+    reached = _extend_journeys(
+        start, fly_on, ["travel_date", "airport"], ["earliest_arrival", "legs"]
+    )
     return reached.where("legs > 0").select(
         "travel_date", "airport", home.alias("home_iata"), "earliest_arrival", "legs"
     )

@@ -20,7 +20,9 @@ def reconcile_highs(ranges: DataFrame, sensor_minutes: DataFrame, reports: DataF
         ranges.selectExpr(*day, "high_f AS report_high_f")
         .unionByName(sensor_minutes.selectExpr(*day, "temp_f AS sensor_high_f"), True)
         .unionByName(
-            reports.selectExpr("station_id", "summary_date AS local_date", "max_temp_f AS climate_high_f"),
+            reports.selectExpr(
+                "station_id", "summary_date AS local_date", "max_temp_f AS climate_high_f"
+            ),
             True,
         )
     )
@@ -70,7 +72,6 @@ def audit_settlements(catalog: DataFrame, reports: DataFrame) -> DataFrame:
 def mispricings(
     probabilities: DataFrame,
     bars: DataFrame,
-    catalog: DataFrame,
     min_edge_cents: int = 10,
     max_quote_age: int = times.HOUR,
 ) -> DataFrame:
@@ -91,18 +92,14 @@ def mispricings(
     yes_edge, no_edge = fair - ask * samples, bid * samples - fair
     edge, buys_yes = F.greatest(yes_edge, no_edge), yes_edge >= no_edge
     cost = F.when(buys_yes, ask).otherwise(100 - bid)
-    return (
-        quoted.where(edge >= min_edge_cents * samples)
-        .join(catalog.select("market_ticker", "won"), "market_ticker")
-        .select(
-            "market_ticker",
-            "obs_ts",
-            F.unix_seconds("match.quoted_at").alias("bar_ts"),
-            F.when(buys_yes, "yes").otherwise("no").alias("side"),
-            cost.alias("cost_cents"),
-            (edge / samples).alias("edge_cents"),
-            ((F.col("won") == buys_yes).cast("int") * 100 - cost).alias("profit_cents"),
-        )
+    return quoted.where(edge >= min_edge_cents * samples).select(
+        "market_ticker",
+        "obs_ts",
+        F.unix_seconds("match.quoted_at").alias("bar_ts"),
+        F.when(buys_yes, "yes").otherwise("no").alias("side"),
+        cost.alias("cost_cents"),
+        (edge / samples).alias("edge_cents"),
+        ((F.col("won") == buys_yes).cast("int") * 100 - cost).alias("profit_cents"),
     )
 
 
@@ -111,7 +108,11 @@ def bracket_decay(catalog: DataFrame, bars: DataFrame, worthless_cents: int = 5)
     winners = (
         catalog.where("won")
         .groupBy(*STATION_EVENT)
-        .agg(F.count("*").alias("winners"), F.max("low_f").alias("won_low"), F.max("high_f").alias("won_high"))
+        .agg(
+            F.count("*").alias("winners"),
+            F.max("low_f").alias("won_low"),
+            F.max("high_f").alias("won_high"),
+        )
         .where("winners = 1")
     )
     asks = bars.where("yes_ask_cents IS NOT NULL")
@@ -123,7 +124,10 @@ def bracket_decay(catalog: DataFrame, bars: DataFrame, worthless_cents: int = 5)
     decays = (
         asks.join(last_valued, "market_ticker")
         .groupBy("market_ticker")
-        .agg(F.max("yes_ask_cents").alias("peak_ask_cents"), F.min(F.when(after, bar_ts)).alias("worthless_ts"))
+        .agg(
+            F.max("yes_ask_cents").alias("peak_ask_cents"),
+            F.min(F.when(after, bar_ts)).alias("worthless_ts"),
+        )
     )
     side = F.when(F.expr("high_f < won_low"), "below").when(F.expr("low_f > won_high"), "above")
     return (
@@ -149,7 +153,14 @@ def alert_reactions(
     A day raises at most two alerts per whole degree, which bounds how often a bar is repeated.
     """
     named = (
-        alerts.selectExpr("file_path", "station_id", "day AS event_date", "reason", "sensor_high_f", "unix_seconds(alerted_at) AS alert_ts")
+        alerts.selectExpr(
+            "file_path",
+            "station_id",
+            "day AS event_date",
+            "reason",
+            "sensor_high_f",
+            "unix_seconds(alerted_at) AS alert_ts",
+        )
         .join(catalog, STATION_EVENT)
         .where(covers(F.col("sensor_high_f")))
     )

@@ -1 +1 @@
-"""Read-only queries: each takes a session and a data folder and returns a lazy DataFrame."""
+"""Read-only queries: each takes a session and a data folder, and returns a DataFrame."""

@@ -19,7 +19,9 @@ def _timetable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight as it was last seen."""
-    return flights.current_status(flights.sightings(Inputs(spark, data_dir).table("departure_pages")))
+    return flights.current_status(
+        flights.sightings(Inputs(spark, data_dir).table("departure_pages"))
+    )
 
 
 def departure_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,9 @@ def approx_departure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_by_flight_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departure delays by the flight category observed at the airport just before."""
     return flights.delays_by_category(
-        current_flights(spark, data_dir), clean_observations(spark, data_dir), Inputs(spark, data_dir).table("stations")
+        current_flights(spark, data_dir),
+        clean_observations(spark, data_dir),
+        Inputs(spark, data_dir).table("stations"),
     )
 
 
@@ -50,10 +54,10 @@ def standby_onward_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standby_fewest_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest flights from the busiest airport to every other. The search runs at once."""
+    """The fewest flights from the busiest airport to every other."""
     return standby.fewest_legs(_timetable(spark, data_dir))
 
 
 def standby_earliest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's earliest arrival at every airport from the busiest one. The search runs at once."""
+    """Each day's earliest arrival at every airport from the busiest one."""
     return standby.earliest_arrivals(_timetable(spark, data_dir))

@@ -17,7 +17,9 @@ def _candidates(inputs: Inputs, bulletins: DataFrame) -> DataFrame:
     return forecasts.candidate_events(bulletins, *inputs.tables("market_events", "market_history"))
 
 
-def briefed_bulletins(spark: SparkSession, data_dir: str, stored_after: datetime | None = None) -> DataFrame:
+def briefed_bulletins(
+    spark: SparkSession, data_dir: str, stored_after: datetime | None = None
+) -> DataFrame:
     """Stored bulletins with their filtered sections and candidate events."""
     bulletins = stored_bulletins(spark, data_dir)
     if stored_after:
@@ -27,7 +29,9 @@ def briefed_bulletins(spark: SparkSession, data_dir: str, stored_after: datetime
 
 def _priced_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     replies = Inputs(spark, data_dir).table("forecast_replies")
-    return forecasts.priced_replies(forecasts.check_replies(replies, briefed_bulletins(spark, data_dir)))
+    return forecasts.priced_replies(
+        forecasts.check_replies(replies, briefed_bulletins(spark, data_dir))
+    )
 
 
 def _recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +58,12 @@ def price_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _priced_replies(spark, data_dir)
         .select("reply_id", "target_event_date", markets)
-        .withColumns({"entry_pos": F.col("market.entry_pos"), "market": F.col("market").dropFields("entry_pos")})
+        .withColumns(
+            {
+                "entry_pos": F.col("market.entry_pos"),
+                "market": F.col("market").dropFields("entry_pos"),
+            }
+        )
         .select("reply_id", "entry_pos", "target_event_date", "market.*", "display_pos")
     )
 
@@ -67,5 +76,7 @@ def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_skill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts' skill against official highs and market prices, by model and lead time."""
     return forecasts.skill_scores(
-        _recommendations(spark, data_dir), official_reports(spark, data_dir), station_contracts(spark, data_dir)
+        _recommendations(spark, data_dir),
+        official_reports(spark, data_dir),
+        station_contracts(spark, data_dir),
     )

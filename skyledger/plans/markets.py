@@ -13,7 +13,9 @@ from skyledger.sources.tables import Inputs, current_time
 
 def station_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contract catalog with all the columns that operators need."""
-    return events.catalog(*Inputs(spark, data_dir).tables("market_events", "market_history", "stations"))
+    return events.catalog(
+        *Inputs(spark, data_dir).tables("market_events", "market_history", "stations")
+    )
 
 
 def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +37,26 @@ def contract_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     fetched, history = Inputs(spark, data_dir).tables("market_events", "market_history")
     fetches = events.with_is_latest(events.dated_fetches(fetched, events.PRICE_FIELDS))
     return events.contract_rows(events.fill_from_history(fetches, history)).select(
-        "fetch_id", "contract_pos", *events.EVENT, "is_latest", "market_ticker", *events.prices(F.col("contract"))
+        "fetch_id",
+        "contract_pos",
+        *events.EVENT,
+        "is_latest",
+        "market_ticker",
+        *events.prices(F.col("contract")),
     )
 
 
-def current_day_contracts(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+def current_day_contracts(
+    spark: SparkSession, data_dir: str, now: datetime | None = None
+) -> DataFrame:
     """The contracts of each station's event for today; ``now`` defaults to the newest fetch."""
-    fetched, history, stations = Inputs(spark, data_dir).tables("market_events", "market_history", "stations")
+    fetched, history, stations = Inputs(spark, data_dir).tables(
+        "market_events", "market_history", "stations"
+    )
     fetches = events.dated_fetches(fetched, [*events.SETTLEMENT_FIELDS, *events.STRIKE_FIELDS])
     today = events.todays_fetches(fetches, stations, current_time(now, fetched, "fetched_at"))
-    return events.contract_rows(events.with_settlement(events.fill_from_history(today, history))).selectExpr(
+    settled = events.with_settlement(events.fill_from_history(today, history))
+    return events.contract_rows(settled).selectExpr(
         "station_id",
         "contract_pos",
         "event_date",
@@ -61,7 +73,15 @@ def current_day_contracts(spark: SparkSession, data_dir: str, now: datetime | No
 def hourly_price_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market's implied distribution over brackets at every hour of each event day."""
     return candles.with_implied_probability(_hourly_prices(spark, data_dir)).select(
-        "market_ticker", "hour_ts", "station_id", "event_date", "hour_local", "mid_cents", "quote_age_seconds", "total_mid_cents", "implied_probability"
+        "market_ticker",
+        "hour_ts",
+        "station_id",
+        "event_date",
+        "hour_local",
+        "mid_cents",
+        "quote_age_seconds",
+        "total_mid_cents",
+        "implied_probability",
     )
 
 

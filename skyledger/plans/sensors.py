@@ -20,15 +20,19 @@ def tracked_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_sensor_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor record in Celsius, with the units guessed where its file does not say."""
-    return sensors.normalize_units(Inputs(spark, data_dir).table("sensor_readings")).select(
-        "source_file", "rec_no", "station_id", "observation_time", "unit_rule", "temp_c"
-    )
+    return sensors.normalize_units(Inputs(spark, data_dir).table("sensor_readings"))
 
 
 def sensor_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole-°F reading per tracked station and minute, from overlapping and revised files."""
     return tracked_minutes(spark, data_dir).select(
-        "station_id", "minute_ts", "local_date", sensors.valid_text().alias("valid"), "temp_f", "source_file", "versions"
+        "station_id",
+        "minute_ts",
+        "local_date",
+        sensors.valid_text().alias("valid"),
+        "temp_f",
+        "source_file",
+        "versions",
     )
 
 

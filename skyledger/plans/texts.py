@@ -83,7 +83,15 @@ def climate_report_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 def climate_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable report version: the day it covers, its issue time and how final it is."""
     return _report_versions(spark, data_dir).select(
-        "page_id", "station_id", "fetched_at", "version_no", "summary_date", "issued_local", "issued_at", "is_preliminary", "is_finalized"
+        "page_id",
+        "station_id",
+        "fetched_at",
+        "version_no",
+        "summary_date",
+        "issued_local",
+        "issued_at",
+        "is_preliminary",
+        "is_finalized",
     )
 
 

@@ -13,31 +13,39 @@ from skyledger.sources.tables import Inputs, spread
 
 
 def _first_sightings(inputs: Inputs) -> DataFrame:
-    return observations.first_sightings(observations.stage(*inputs.tables("observations", "stations")))
+    return observations.first_sightings(
+        observations.stage(*inputs.tables("observations", "stations"))
+    )
+
+
+def _win_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return odds.win_probabilities(rise_samples(spark, data_dir), station_contracts(spark, data_dir))
 
 
 def daily_high_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's high in the hourly reports, the sensor and the official climate report."""
     return trading.reconcile_highs(
-        daily_temperature_range(spark, data_dir), tracked_minutes(spark, data_dir), official_reports(spark, data_dir)
+        daily_temperature_range(spark, data_dir),
+        tracked_minutes(spark, data_dir),
+        official_reports(spark, data_dir),
     )
 
 
 def settlement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each event's winning contract covers the official high."""
-    return trading.audit_settlements(station_contracts(spark, data_dir), official_reports(spark, data_dir))
+    return trading.audit_settlements(
+        station_contracts(spark, data_dir), official_reports(spark, data_dir)
+    )
 
 
 def contract_win_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's chance of winning through its day, from the rises of earlier days only."""
-    return odds.win_probabilities(rise_samples(spark, data_dir), station_contracts(spark, data_dir))
+    return _win_probabilities(spark, data_dir).drop("won")
 
 
 def mispricing_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brackets that the market mispriced against the model, and what trading them earned."""
-    catalog = station_contracts(spark, data_dir)
-    probabilities = odds.win_probabilities(rise_samples(spark, data_dir), catalog)
-    return trading.mispricings(probabilities, latest_bars(spark, data_dir), catalog)
+    return trading.mispricings(_win_probabilities(spark, data_dir), latest_bars(spark, data_dir))
 
 
 def bracket_decay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,17 +58,23 @@ def spike_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     peaks = snapshots.peaks(snapshots.sensor_files(spread(inputs.lake("sensor"), "file_path")))
     raised = alerts.spike_alerts(peaks, _first_sightings(inputs))
-    return trading.alert_reactions(raised, station_contracts(spark, data_dir), latest_bars(spark, data_dir))
+    return trading.alert_reactions(
+        raised, station_contracts(spark, data_dir), latest_bars(spark, data_dir)
+    )
 
 
 def dead_bracket_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brackets that observations had ruled out, and how long the market kept bidding."""
     return trading.dead_brackets(
-        station_contracts(spark, data_dir), _first_sightings(Inputs(spark, data_dir)), latest_bars(spark, data_dir)
+        station_contracts(spark, data_dir),
+        _first_sightings(Inputs(spark, data_dir)),
+        latest_bars(spark, data_dir),
     )
 
 
 def offshore_flow_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether middle and tail brackets are priced fairly under offshore and onshore flow."""
-    prices = candles.settled_prices(station_contracts(spark, data_dir), latest_bars(spark, data_dir))
+    prices = candles.settled_prices(
+        station_contracts(spark, data_dir), latest_bars(spark, data_dir)
+    )
     return trading.flow_bias(prices, bulletins.flow_named(stored_bulletins(spark, data_dir)))

@@ -25,7 +25,15 @@ def _hour_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each listed station's observations, in local time."""
     return observations.clean(*_sources(spark, data_dir)).select(
-        "station_id", "obs_ts", "obs_local", "local_date", "temp_c", "dewp_c", "flt_cat", "raw_ob", "file_path"
+        "station_id",
+        "obs_ts",
+        "obs_local",
+        "local_date",
+        "temp_c",
+        "dewp_c",
+        "flt_cat",
+        "raw_ob",
+        "file_path",
     )
 
 

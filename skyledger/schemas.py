@@ -16,7 +16,7 @@ def _strings(names: str) -> dict[str, str]:
     return dict.fromkeys(names.split(), "string")
 
 
-# Members of an airport observation (METAR) and an airport forecast (TAF), as the service sends them.
+# The JSON members of an airport observation (METAR) and of an airport forecast (TAF).
 METAR_FIELDS = {
     "icaoId": "string",
     "obsTime": "bigint",

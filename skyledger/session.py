@@ -58,19 +58,11 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into the shared folder, so that they outlive any executor."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
-
-
 def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder as Parquet and read them back.
 
-    Unlike a checkpoint, the result has size statistics and lets each reader prune columns.
+    This cuts the lineage in a way that outlives any executor. The result also has a known size,
+    and lets each of its readers prune columns.
     """
     path = run_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)

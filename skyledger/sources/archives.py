@@ -20,6 +20,7 @@ from skyledger.schemas import TABLES
 # Tasks get the functions below with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ROWS_PER_BATCH = 10_000
 _RECORD = pa.schema(
     {
         "source_file": pa.string(),
@@ -88,7 +89,11 @@ class _Header:
         for name in self._names():
             dtype = np.dtype(_TYPES[self._number()])
             data = self._take(self._number() * dtype.itemsize)
-            found[name] = data.rstrip(b"\0").decode() if dtype.kind == "S" else np.frombuffer(data, dtype)[0].item()
+            found[name] = (
+                data.rstrip(b"\0").decode()
+                if dtype.kind == "S"
+                else np.frombuffer(data, dtype)[0].item()
+            )
         return found
 
 
@@ -101,8 +106,12 @@ def _column(content: bytes, header: _Header, name: str) -> pa.Array:
         return pa.nulls(0)
     values = np.ndarray(header.records, dtype, content, variable.start, header.record_size)
     if is_text:
-        return pa.array(np.char.decode(values, "utf-8", "replace"), mask=values == b"")
-    fills = [variable.attributes[key] for key in ("_FillValue", "missing_value") if key in variable.attributes]
+        return pa.array(values, pa.binary(), mask=values == b"")
+    fills = [
+        variable.attributes[key]
+        for key in ("_FillValue", "missing_value")
+        if key in variable.attributes
+    ]
     return pa.array(values.astype(float), mask=np.isin(values, fills))
 
 
@@ -125,19 +134,33 @@ def _as_records(values: dict) -> pa.RecordBatch:
     columns = []
     for field in _RECORD:
         value = values.get(field.name)
-        column = value if isinstance(value, pa.Array) else pa.repeat(value, rows)
-        columns.append(column.cast(field.type, safe=False))
+        if isinstance(value, pa.Array):
+            columns.append(value.cast(field.type, safe=pa.types.is_string(field.type)))
+        else:
+            columns.append(pa.repeat(pa.scalar(value, field.type), rows))
     return pa.record_batch(columns, _RECORD)
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for name, published_at, content in zip(*batch.columns):
-            origin = {"source_file": name, "published_at": published_at}
+        for archive in batch.to_pylist():
             try:
-                yield _as_records({**origin, **_decode(content.as_py())})
+                yield _as_records({**archive, **_decode(archive["content"])})
             except (OSError, EOFError, zlib.error, LookupError, TypeError, ValueError) as error:
-                yield _as_records({**origin, "error": f"{type(error).__name__}: {error}"})
+                yield _as_records({**archive, "error": f"{type(error).__name__}: {error}"})
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small archives are handed back together, since every batch has a fixed cost."""
+    waiting, rows = [], 0
+    for records in _decode_each(batches):
+        waiting.append(records)
+        rows += len(records)
+        if rows >= _ROWS_PER_BATCH:
+            yield pa.concat_batches(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def decode_archives(archives: DataFrame) -> DataFrame:
@@ -147,4 +170,6 @@ def decode_archives(archives: DataFrame) -> DataFrame:
     read gives a single row with an ``error``, and does not stop the others.
     """
     schema = f"{TABLES['sensor_readings']}, error string"
-    return archives.select("source_file", "published_at", "content").mapInArrow(_decode_batches, schema)
+    return archives.select("source_file", "published_at", "content").mapInArrow(
+        _decode_batches, schema
+    )

@@ -48,7 +48,9 @@ class HostedModel:
             try:
                 return self._post(prompt)
             except OSError as error:
-                if isinstance(error, urllib.error.HTTPError) and error.code < 500 and error.code != 429:
+                if isinstance(
+                    error, urllib.error.HTTPError
+                ) and error.code < 500 and error.code != 429:
                     raise
                 time.sleep(self.first_pause_seconds * 2**attempt)
         return self._post(prompt)
@@ -88,4 +90,6 @@ def with_replies(inputs: DataFrame, ask: Ask, concurrency: int = 16) -> DataFram
     result before using it.
     """
     schema = f"{inputs.schema.toDDL()}, reply_text string, error string"
-    return inputs.repartition(concurrency, "model_input").mapInArrow(partial(_answer_all, ask), schema)
+    return inputs.repartition(concurrency, "model_input").mapInArrow(
+        partial(_answer_all, ask), schema
+    )

@@ -49,7 +49,9 @@ def read_objects(spark: SparkSession, root: str, folder: str, streaming: bool =
     newest. A batch read therefore adds them from a listing; a stream does not see them.
     """
     files = read_files(spark, root, folder, streaming)
-    objects = files.withColumn("body", F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
+    objects = files.withColumn(
+        "body", F.make_valid_utf8(F.col("content").cast("string"))
+    ).drop("content")
     return objects if streaming else objects.unionByName(_empty_objects(spark, root, folder))
 
 

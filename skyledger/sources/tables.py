@@ -51,10 +51,16 @@ class Inputs:
         if self._is_packed("lake_files"):
             tests = [F.col("file_path").startswith(folder) for folder in folders or [""]]
             return self.table("lake_files").where(reduce(lambda a, b: a | b, tests))
-        present = [f for f in folders or ["raw/"] if paths.exists(self.spark, f"{self.data_dir}/{f}")]
+        present = [
+            f for f in folders or ["raw/"] if paths.exists(self.spark, f"{self.data_dir}/{f}")
+        ]
         if not present:
-            raise FileNotFoundError(f"{self.data_dir} has no lake_files table and none of {folders}")
-        trees = [objects.read_objects(self.spark, self.data_dir, f, self.streaming) for f in present]
+            raise FileNotFoundError(
+                f"{self.data_dir} has no lake_files table and none of {folders}"
+            )
+        trees = [
+            objects.read_objects(self.spark, self.data_dir, f, self.streaming) for f in present
+        ]
         return reduce(DataFrame.unionByName, trees)
 
     def pages(self, product: str) -> DataFrame:
@@ -63,9 +69,13 @@ class Inputs:
 
     def sensor_archives(self) -> DataFrame:
         """The records in ``raw/sensor_archives/<feed>/*.gz``, and a row per unreadable archive."""
-        files = objects.read_files(self.spark, f"{self.data_dir}/raw/sensor_archives", "", self.streaming)
+        files = objects.read_files(
+            self.spark, f"{self.data_dir}/raw/sensor_archives", "", self.streaming
+        )
         names = {"file_path": "source_file", "modified_at": "published_at"}
-        return archives.decode_archives(files.where("endswith(file_path, '.gz')").withColumnsRenamed(names))
+        return archives.decode_archives(
+            files.where("endswith(file_path, '.gz')").withColumnsRenamed(names)
+        )
 
     def _reader(self):
         return self.spark.readStream if self.streaming else self.spark.read
@@ -92,7 +102,9 @@ class Inputs:
 
     def _landed_events(self) -> DataFrame:
         """A stored event document counts as one fetch, made when it was collected."""
-        events = self._json_documents("markets", f"{TABLES['market_events']}, collected_at_utc timestamp")
+        events = self._json_documents(
+            "markets", f"{TABLES['market_events']}, collected_at_utc timestamp"
+        )
         return events.withColumns(
             {
                 "fetch_id": F.coalesce("fetch_id", F.xxhash64("file_path")),

@@ -19,7 +19,9 @@ from skyledger.streaming.runner import StreamJob, interleave, part_of
 HOURLY_SCHEMA = """
     market_ticker string, hour_ts timestamp, bars bigint, open_cents int, high_cents int,
     low_cents int, close_cents int, volume bigint, open_interest bigint, bar_date date"""
-QUOTE_SCHEMA = "market_ticker string, bar_ts bigint, yes_bid_cents int, yes_ask_cents int, utc_date date"
+QUOTE_SCHEMA = (
+    "market_ticker string, bar_ts bigint, yes_bid_cents int, yes_ask_cents int, utc_date date"
+)
 WATCHED_SCHEMA = """
     file_path string, rec_no int, station_id string, temp_c double, landed_at timestamp,
     ticker_prefix string, utc_date date"""
@@ -33,12 +35,17 @@ def stream_hourly_candles(
 ) -> DataFrame:
     """Roll one-minute bars into hourly bars as pulls arrive in any order, applying revisions."""
     job = StreamJob(spark, "hourly_candles", data_dir, output_dir, every)
-    pulls = job.log("pulls", f"{TABLES['candles']}, hour_ts timestamp, bar_date date", day="bar_date")
+    pulls = job.log(
+        "pulls", f"{TABLES['candles']}, hour_ts timestamp, bar_date date", day="bar_date"
+    )
     hours = DayTable(spark, f"{job.root}/hours", HOURLY_SCHEMA, day="bar_date")
     contract_hour = ["market_ticker", "hour_ts"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pulls.append(batch.withColumns({"hour_ts": candles.bar_hour(), "bar_date": candles.bar_date()}), batch_id)
+        pulls.append(
+            batch.withColumns({"hour_ts": candles.bar_hour(), "bar_date": candles.bar_date()}),
+            batch_id,
+        )
         bars = candles.latest_pulls(pulls.history_of(batch_id, contract_hour))
         hours.upsert(candles.hourly_bars(bars), keys=contract_hour)
 
@@ -48,7 +55,9 @@ def stream_hourly_candles(
 
 def _dates_around(rows: DataFrame) -> DataFrame:
     """The dates of ``rows`` and those next to them, since a pair can straddle midnight."""
-    return rows.select(F.explode(F.expr("array(utc_date - 1, utc_date, utc_date + 1)")).alias("utc_date"))
+    return rows.select(
+        F.explode(F.expr("array(utc_date - 1, utc_date, utc_date + 1)")).alias("utc_date")
+    )
 
 
 def stream_observation_quotes(
@@ -65,20 +74,32 @@ def stream_observation_quotes(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stations = job.stations()
-        arrived = candles.watched_events(observations.stage(part_of(batch, "observation"), stations), stations)
-        watched.append(arrived.withColumn("utc_date", times.local_date("landed_at", "UTC")), batch_id)
+        arrived = candles.watched_events(
+            observations.stage(part_of(batch, "observation"), stations), stations
+        )
+        watched.append(
+            arrived.withColumn("utc_date", times.local_date("landed_at", "UTC")), batch_id
+        )
         pulled = part_of(batch, "bar").withColumn("utc_date", candles.bar_date())
         unseen = pulled.join(quotes.before(batch_id, pulled), candles.BAR, "left_anti")
         quotes.append(candles.first_pulls(unseen), batch_id)
 
         new_watched, new_quotes = watched.read(batch_id), quotes.read(batch_id)
-        of_new = candles.quotes_after(new_watched, quotes.through(batch_id, _dates_around(new_watched)))
-        of_old = candles.quotes_after(watched.before(batch_id, _dates_around(new_quotes)), new_quotes)
+        of_new = candles.quotes_after(
+            new_watched, quotes.through(batch_id, _dates_around(new_watched))
+        )
+        of_old = candles.quotes_after(
+            watched.before(batch_id, _dates_around(new_quotes)), new_quotes
+        )
         pairs.append(of_new.unionByName(of_old), batch_id)
 
     arrivals = interleave(
-        observation=job.arriving.table("observations").select("file_path", "rec_no", "icao_id", "obs_time", "temp_c", "landed_at"),
-        bar=job.arriving.table("candles").select(*candles.BAR, "fetched_at", "yes_bid_cents", "yes_ask_cents"),
+        observation=job.arriving.table("observations").select(
+            "file_path", "rec_no", "icao_id", "obs_time", "temp_c", "landed_at"
+        ),
+        bar=job.arriving.table("candles").select(
+            *candles.BAR, "fetched_at", "yes_bid_cents", "yes_ask_cents"
+        ),
     )
     job.for_each_batch(arrivals, handle)
     return pairs.read()

@@ -23,7 +23,14 @@ class StreamJob:
     ``every``, it keeps running instead.
     """
 
-    def __init__(self, spark: SparkSession, name: str, data_dir: str, output_dir: str | None, every: str | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        data_dir: str,
+        output_dir: str | None,
+        every: str | None,
+    ):
         self.spark = spark
         self.root = f"{output_dir}/{name}" if output_dir else run_folder(spark, name)
         self.arriving = Inputs(spark, data_dir, streaming=True)

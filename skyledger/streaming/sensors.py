@@ -45,7 +45,9 @@ def spike_alerts(
 
     arrivals = interleave(
         snapshot=snapshots.sensor_files(job.arriving.lake("sensor")),
-        observation=job.arriving.table("observations").select("icao_id", "obs_time", "temp_c", "landed_at"),
+        observation=job.arriving.table("observations").select(
+            "icao_id", "obs_time", "temp_c", "landed_at"
+        ),
     )
     job.for_each_batch(arrivals, handle)
     return raised.read()
@@ -65,8 +67,8 @@ def stream_sensor_day_highs(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         minutes.append(sensors.minutes(batch, job.stations()), batch_id)
-        current = sensors.latest_revisions(minutes.history_of(batch_id, STATION_DAY))
-        highs.upsert(sensors.day_highs(current), keys=["station_id"])
+        touched_days = minutes.history_of(batch_id, STATION_DAY).repartition(*STATION_DAY)
+        highs.upsert(sensors.day_highs(sensors.latest_revisions(touched_days)), keys=["station_id"])
 
     job.for_each_batch(job.arriving.table("sensor_readings"), handle)
     return highs.read()

@@ -5,8 +5,12 @@ WITH forecasts AS (
         if(json_type(r, '$.issueTime') = 'VARCHAR', nullif(r ->> '$.issueTime', ''), NULL) AS issue,
         if(regexp_full_match(issue, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)'),
             try_cast(issue AS TIMESTAMPTZ), NULL) AS issued,
-        to_timestamp(try_cast((r -> '$.validTimeFrom')::VARCHAR AS BIGINT)) AS starts,
-        to_timestamp(try_cast((r -> '$.validTimeTo')::VARCHAR AS BIGINT)) AS ends,
+        to_timestamp(
+            if(json_type(r, '$.validTimeFrom') LIKE '%BIGINT', r ->> '$.validTimeFrom', NULL)::BIGINT
+        ) AS starts,
+        to_timestamp(
+            if(json_type(r, '$.validTimeTo') LIKE '%BIGINT', r ->> '$.validTimeTo', NULL)::BIGINT
+        ) AS ends,
         if(json_type(r, '$.rawTAF') = 'VARCHAR', r ->> '$.rawTAF', 'N/A') AS raw_taf
     FROM (SELECT *, unnest(records) AS r, generate_subscripts(records, 1) AS n FROM weather_documents)
     WHERE product = 'taf'

@@ -36,9 +36,10 @@ def _ingest_polls(job: StreamJob, product: polls.Product) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         known = marks.before(batch_id)
-        responses = polls.parse_responses(spread(batch, "poll_id"), product)
-        unreadable.append(polls.unreadable_responses(responses), batch_id)
-        accepted.append(polls.group_by_poll(polls.new_records(responses, product, known)), batch_id)
+        with cached(polls.parse_responses(spread(batch, "poll_id"), product)) as responses:
+            unreadable.append(polls.unreadable_responses(responses), batch_id)
+            records = polls.new_records(responses, product, known)
+            accepted.append(polls.group_by_poll(records), batch_id)
         kept = accepted.read(batch_id)
         envelopes.append(polls.envelopes(kept, product), batch_id)
         marks.save(polls.advance_marks(known, polls.ungroup(kept)), batch_id)
@@ -53,7 +54,14 @@ def metar_incremental_ingest(
     """Ingest overlapping observation polls, storing only new or corrected reports."""
     job = StreamJob(spark, "metar_ingest", data_dir, output_dir, every)
     return polls.observation_columns(_ingest_polls(job, polls.METAR)).select(
-        "station_id", "record_id", "poll_id", "polled_at", "report_ts", "obs_time", "temp_c", "new_record_count"
+        "station_id",
+        "record_id",
+        "poll_id",
+        "polled_at",
+        "report_ts",
+        "obs_time",
+        "temp_c",
+        "new_record_count",
     )
 
 
@@ -63,7 +71,14 @@ def taf_incremental_ingest(
     """Ingest repeated airport-forecast polls, storing only new, amended or corrected forecasts."""
     job = StreamJob(spark, "taf_ingest", data_dir, output_dir, every)
     return polls.forecast_columns(_ingest_polls(job, polls.TAF)).select(
-        "station_id", "record_id", "poll_id", "polled_at", "issued_at", "valid_from", "valid_to", "new_record_count"
+        "station_id",
+        "record_id",
+        "poll_id",
+        "polled_at",
+        "issued_at",
+        "valid_from",
+        "valid_to",
+        "new_record_count",
     )
 
 
