@@ -8,23 +8,28 @@ given as UTC clock times, and columns of free wording or run times are left out.
 from __future__ import annotations
 
 import re
+from functools import cache
 from importlib import resources
 
 _PACKAGES = ("plans", "jobs", "streaming", "learning")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def _read(name: str) -> str:
-    for package in _PACKAGES:
-        file = resources.files("skyledger").joinpath(package, "sql", f"{name}.sql")
-        if file.is_file():
-            return file.read_text(encoding="utf-8")
-    raise KeyError(f"No SQL definition of {name}")
+@cache
+def _texts() -> dict[str, str]:
+    folders = [resources.files("skyledger").joinpath(package, "sql") for package in _PACKAGES]
+    files = [file for folder in folders for file in folder.iterdir() if file.name.endswith(".sql")]
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
+
+
+def is_defined(name: str) -> bool:
+    """Whether there is an SQL definition of ``name``."""
+    return name in _texts()
 
 
 def _gather(name: str, found: dict[str, str]) -> dict[str, str]:
     if name not in found:
-        text = _read(name)
+        text = _texts()[name]
         for line in _USES.findall(text):
             for used in line.split(", "):
                 _gather(used, found)

@@ -14,7 +14,7 @@ _PRE_ELEMENT = r"(?is)<pre\b[^>]*>(.*?)</pre\s*>"
 # Entities, decoded in this order. With ``&amp;`` early, ``&amp;lt;`` becomes ``<``.
 _BULLETIN_ENTITIES = {"&nbsp;": " ", "&amp;": "&", "&lt;": "<", "&gt;": ">"}
 # With ``&amp;`` last, each entity is decoded exactly once.
-_REPORT_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&nbsp;": " ", "&amp;": "&"}
+_REPORT_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&nbsp;": "\xa0", "&amp;": "&"}
 
 
 def without_code(html: Column | str, leaving: str = "") -> Column:

@@ -4,24 +4,40 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
-from skyledger.learning.training import FIRST_PREDICTED_DATE, fit_classifier, predict_probability
+from skyledger.learning.training import FIRST_PREDICTED_DATE, predict_probability
 from skyledger.operators.flights import FLIGHT, LATE_MINUTES
 from skyledger.plans.flights import current_flights
 from skyledger.session import materialized
 
-_FEATURE_BUCKETS = 2**15
+_FACTORS = ["airline", "dep_iata", "arr_iata", "hour"]
+_PRIOR_FLIGHTS = 30
 
 
-def predict_delays(flights: DataFrame, first_predicted: date) -> DataFrame:
-    """The chance of a late departure from the airline, both airports and the time of day.
+def _with_late_rates(examples: DataFrame) -> DataFrame:
+    """Add per factor how many more of ten training flights with that value were late than usual.
 
-    Names are hashed, so there is no index to build and unseen ones need no special care.
+    A value with few flights is pulled toward 0, which is also what a null or unseen one gets.
     """
+    training, late = examples.where("is_training"), F.col("late").cast("int")
+    usual = training.agg(F.zeroifnull(F.avg(late))).first()[0]
+    excess = 10 * (F.sum(late) - F.count("*") * usual) / (F.count("*") + _PRIOR_FLIGHTS)
+    by_value = training.unpivot("late", _FACTORS, "factor", "value").groupBy("factor", "value")
+    rates = materialized(by_value.agg(excess.alias("excess")), "late-rates")
+    for factor in _FACTORS:
+        own = rates.where(F.col("factor") == factor).selectExpr(
+            f"value AS {factor}", f"excess AS {factor}_excess"
+        )
+        examples = examples.join(own, factor, "left").fillna(0.0, f"{factor}_excess")
+    return examples
+
+
+def predict_delays(flights: DataFrame, first_predicted: date) -> DataFrame:
+    """The chance of a late departure from the airline, both airports and the time of day."""
     clock = times.utc_clock("dep_scheduled_utc")
     examples = flights.where("dep_delay IS NOT NULL").select(
         *FLIGHT,
@@ -29,18 +45,14 @@ def predict_delays(flights: DataFrame, first_predicted: date) -> DataFrame:
         (clock.cast("date") < first_predicted).alias("is_training"),
         F.lower("airline_name").alias("airline"),
         "arr_iata",
+        F.hour(clock).cast("string").alias("hour"),
         (F.hour(clock) / 6).alias("time_of_day"),
-        F.floor(F.hour(clock) / 3).cast("string").alias("part_of_day"),
-    )
-    hasher = FeatureHasher(
-        inputCols=["airline", "dep_iata", "arr_iata", "time_of_day", "part_of_day"],
-        outputCol="features",
-        numFeatures=_FEATURE_BUCKETS,
     )
+    features = ["time_of_day", *[f"{factor}_excess" for factor in _FACTORS]]
     return predict_probability(
-        hasher.transform(materialized(examples, "delay-examples")),
+        _with_late_rates(materialized(examples, "delay-examples")),
         label="late",
-        train=lambda training, rows: fit_classifier(training, "late", rows, prior_rows=5),
+        featurizer=lambda _: VectorAssembler(inputCols=features, outputCol="features"),
         fallback=F.lit(0.5),
         output="late_probability",
     ).select(*FLIGHT, "late", "late_probability")

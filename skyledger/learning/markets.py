@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
-from skyledger.learning.training import FIRST_PREDICTED_DATE, fit_classifier, predict_probability
+from skyledger.learning.training import FIRST_PREDICTED_DATE, predict_probability
 from skyledger.operators import candles
 from skyledger.operators.events import covers
 from skyledger.operators.ordering import join_recent
@@ -85,11 +85,10 @@ def predict_wins(prices: DataFrame, progression: DataFrame, first_predicted: dat
         (F.col("event_date") < first_predicted).alias("is_training"),
         *[F.zeroifnull(value).alias(name) for name, value in features.items()],
     )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return predict_probability(
-        assembler.transform(materialized(examples, "win-examples")),
+        materialized(examples, "win-examples"),
         label="won",
-        train=lambda training, rows: fit_classifier(training, "won", rows, prior_rows=10),
+        featurizer=lambda _: VectorAssembler(inputCols=list(features), outputCol="features"),
         fallback=F.col("mid_cents") / 100,
         output="win_probability",
     ).select(*result, "win_probability")

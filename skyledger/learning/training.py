@@ -6,17 +6,17 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import run_folder
+from skyledger.session import cached
 
 # Models learn from the days before this one and predict the rest, unless told otherwise.
 FIRST_PREDICTED_DATE = date(2026, 11, 1)
 
-Trainer = Callable[[DataFrame, int], Transformer]
+# The ridge penalty weighs as much as this many examples, so it fades as the data grows.
+_PRIOR_ROWS = 20
 
 
 def repeatable(prediction: Column) -> Column:
@@ -24,33 +24,31 @@ def repeatable(prediction: Column) -> Column:
     return F.round(prediction, 6)
 
 
-def fit_classifier(
-    training: DataFrame, label: str, rows: int, prior_rows: float
-) -> LogisticRegressionModel:
-    """Logistic regression whose penalty weighs as much as ``prior_rows`` examples, at any size.
-
-    The model is saved to the shared folder and loaded again. That sheds its training summary,
-    which holds on to the session and would otherwise be sent along with every scoring task.
-    """
-    estimator = LogisticRegression(
-        labelCol=label, regParam=prior_rows / rows, standardization=False, tol=1e-5
-    )
-    path = run_folder(training.sparkSession, f"{label}-model")
-    estimator.fit(training).save(path)
-    return LogisticRegressionModel.load(path)
-
-
 def predict_probability(
-    examples: DataFrame, label: str, train: Trainer, fallback: Column, output: str
+    examples: DataFrame,
+    label: str,
+    featurizer: Callable[[DataFrame], Transformer],
+    fallback: Column,
+    output: str,
 ) -> DataFrame:
     """Fit on the ``is_training`` examples, and add to the others the chance that ``label`` holds.
 
-    ``train`` gets the training rows, with the label as a number, and their count. Unless both
-    labels occur among them there is nothing to learn, and ``fallback`` is the prediction.
+    ``featurizer`` is given the training rows and returns what adds ``features`` to any row. Unless
+    both labels occur in training there is nothing to learn, and ``fallback`` is the prediction.
+
+    The logistic regression is fitted by Newton steps. That takes a handful of passes over the
+    data, and ends at the same coefficients however the data is partitioned.
     """
-    training, later = examples.where("is_training"), examples.where("NOT is_training")
+    training = examples.where("is_training").withColumn("label", F.col(label).cast("double"))
+    later = examples.where("NOT is_training")
     rows, positives = training.agg(F.count("*"), F.count_if(label)).first()
     if not 0 < positives < rows:
         return later.withColumn(output, fallback)
-    model = train(training.withColumn(label, F.col(label).cast("double")), rows)
-    return model.transform(later).withColumn(output, repeatable(vector_to_array("probability")[1]))
+
+    featurize = featurizer(training).transform
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=_PRIOR_ROWS / rows, tol=1e-3
+    )
+    with cached(featurize(training).select("features", "label")) as vectors:
+        model = regression.fit(vectors)
+    return model.transform(featurize(later)).withColumn(output, repeatable(F.col("prediction")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
@@ -14,18 +15,14 @@ from pyspark.ml.feature import (
     Interaction,
     RegexTokenizer,
     VectorAssembler,
+    VectorSlicer,
 )
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.learning.training import (
-    FIRST_PREDICTED_DATE,
-    fit_classifier,
-    predict_probability,
-    repeatable,
-)
+from skyledger.learning.training import FIRST_PREDICTED_DATE, predict_probability, repeatable
 from skyledger.operators import bulletins
 from skyledger.operators.observations import STATION_DAY
 from skyledger.operators.ordering import so_far
@@ -38,6 +35,7 @@ _BLOCKS = [f"block_{number}" for number in range(24 // HOURS_PER_BLOCK)]
 _HOUR_AS_CATEGORY = {"ml_attr": {"type": "nominal", "num_vals": 24}}
 _DAYS_PER_PARTITION = 250_000
 _WORD_BUCKETS = 2**15
+_WORDS_KEPT = 50
 
 
 def _conditions(progression: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -126,18 +124,25 @@ def cluster_days(profiles: DataFrame, regimes: int = 4, seed: int = 1) -> DataFr
     return grouped.select(*STATION_DAY, "swing_c", regime.cast("int").alias("regime"))
 
 
-def _train_on_words(training: DataFrame, rows: int) -> PipelineModel:
-    """Logistic regression on words scaled by their naive Bayes log ratios (Wang and Manning, 2012).
+def _telling_words(training: DataFrame) -> PipelineModel:
+    """Keep the words that tell most, scaled by their naive Bayes log ratios.
 
-    The scaling lets the few telling words stand out even in a small sample.
+    Under a ridge penalty this scaling lets a few strong words stand out even in a small sample
+    (Wang and Manning, 2012).
     """
-    bayes = NaiveBayes(featuresCol="words", labelCol="warmer", modelType="bernoulli").fit(training)
+    bayes = NaiveBayes(featuresCol="words", modelType="bernoulli").fit(training)
     otherwise, if_warmer = bayes.theta.toArray()
-    scale = ElementwiseProduct(
-        scalingVec=Vectors.dense(if_warmer - otherwise), inputCol="words", outputCol="features"
+    ratios = if_warmer - otherwise
+    divergence = (np.exp(if_warmer) - np.exp(otherwise)) * ratios
+    kept = sorted(np.argsort(-divergence, kind="stable")[:_WORDS_KEPT].tolist())
+    return PipelineModel(
+        [
+            VectorSlicer(inputCol="words", outputCol="kept", indices=kept),
+            ElementwiseProduct(
+                scalingVec=Vectors.dense(ratios[kept]), inputCol="kept", outputCol="features"
+            ),
+        ]
     )
-    classifier = fit_classifier(scale.transform(training), "warmer", rows, prior_rows=10)
-    return PipelineModel([scale, classifier])
 
 
 def predict_warming(texts: DataFrame, ranges: DataFrame, first_predicted: date) -> DataFrame:
@@ -162,7 +167,7 @@ def predict_warming(texts: DataFrame, ranges: DataFrame, first_predicted: date)
         ]
     ).transform(materialized(examples, "warming-examples"))
     predicted = predict_probability(
-        worded, "warmer", _train_on_words, F.lit(0.5), "warmer_probability"
+        worded, "warmer", _telling_words, F.lit(0.5), "warmer_probability"
     )
     return predicted.select("bulletin_path", "warmer", "warmer_probability")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,28 @@ _AIRPORT_IN_NAME = r"(?:\A|/)([^/]*?)_departures_[^/]*\.json\z"
 _STAMP_IN_NAME = r"_(\d{8}_\d{6})\.json\z"
 _END_FIELDS = ["airport", "timezone", "iata", "icao", "terminal", "gate", "delay"]
 _END_TIMES = ["scheduled", "estimated", "actual"]
-_OTHER_FIELDS = {
-    "airline": ["name", "iata", "icao"],
-    "flight": ["number", "iata", "icao"],
-    "aircraft": ["registration", "iata", "icao", "icao24"],
+
+
+def _named(prefix: str, part: str, fields: list[str], suffix: str = "") -> dict[str, str]:
+    return {f"{prefix}_{field}{suffix}": f"{part}.{field}" for field in fields}
+
+
+# Each silver column, and the field of a listed flight that it comes from.
+SILVER_COLUMNS = {
+    "flight_date": "flight_date",
+    "flight_status": "flight_status",
+    **_named("dep", "departure", _END_FIELDS),
+    **_named("dep", "departure", _END_TIMES, "_utc"),
+    **_named("arr", "arrival", _END_FIELDS),
+    **_named("arr", "arrival", _END_TIMES, "_utc"),
+    **_named("airline", "airline", ["name", "iata", "icao"]),
+    **_named("flight", "flight", ["number", "iata", "icao"]),
+    **_named("aircraft", "aircraft", ["registration", "iata", "icao", "icao24"]),
 }
+# Those that the operators on flights use.
+ANALYSIS_COLUMNS = """
+    flight_status dep_iata dep_delay dep_scheduled_utc dep_actual_utc arr_iata arr_scheduled_utc
+    airline_name flight_icao aircraft_icao24""".split()
 
 
 def bronze(pages: DataFrame) -> DataFrame:
@@ -41,23 +60,22 @@ def bronze(pages: DataFrame) -> DataFrame:
     )
 
 
-def flatten(pages: DataFrame, *page_columns: str) -> DataFrame:
-    """One typed row per listed flight. Codeshares and repeated sightings all stay.
+def flatten(
+    pages: DataFrame, columns: Iterable[str] = SILVER_COLUMNS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One typed row per listed flight, with the page columns ``keep``. Nothing is merged.
 
-    Times are read with the offset they are written with, although they show the airport's clock.
+    Spark cannot prune the fields of an exploded array, so only ``columns`` are put into it. Times
+    are read with the offset that they are written with, although they show the airport's clock.
     """
-    columns = ["listed.flight_date", "listed.flight_status"]
-    time_columns = []
-    for prefix, end in (("dep", "departure"), ("arr", "arrival")):
-        columns += [f"listed.{end}.{name} AS {prefix}_{name}" for name in _END_FIELDS]
-        columns += [f"listed.{end}.{name} AS {prefix}_{name}_utc" for name in _END_TIMES]
-        time_columns += [f"{prefix}_{name}_utc" for name in _END_TIMES]
-    for part, names in _OTHER_FIELDS.items():
-        columns += [f"listed.{part}.{name} AS {part}_{name}" for name in names]
+    fields = {name: F.col(f"data.{SILVER_COLUMNS[name]}").alias(name) for name in columns}
+    listed = F.posexplode(F.arrays_zip(*fields.values())).alias("flight_pos", "listed")
     return (
-        pages.select("file_path", *page_columns, F.posexplode("data").alias("flight_pos", "listed"))
-        .selectExpr("file_path", "flight_pos", *columns, *page_columns)
-        .withColumns({name: times.from_iso(F.col(name)) for name in time_columns})
+        pages.select("file_path", *keep, listed)
+        .select("file_path", "flight_pos", "listed.*", *keep)
+        .withColumns(
+            {name: times.from_iso(F.col(name)) for name in fields if name.endswith("_utc")}
+        )
     )
 
 
@@ -110,7 +128,7 @@ def airline_profiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def sightings(pages: DataFrame) -> DataFrame:
     """Flattened flights with their page's ``loaded_at``, and whether each ``has_key``."""
     has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FLIGHT))
-    return flatten(bronze(pages), "loaded_at").withColumn("has_key", has_key)
+    return flatten(bronze(pages), ANALYSIS_COLUMNS, ["loaded_at"]).withColumn("has_key", has_key)
 
 
 def current_status(flight_sightings: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from skyledger.sources.tables import Inputs
 
 
 def _listed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flights.flatten(Inputs(spark, data_dir).table("departure_pages"))
+    pages = Inputs(spark, data_dir).table("departure_pages")
+    return flights.flatten(pages, flights.ANALYSIS_COLUMNS)
 
 
 def _timetable(spark: SparkSession, data_dir: str) -> DataFrame:

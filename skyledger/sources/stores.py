@@ -11,6 +11,11 @@ from pyspark.sql.types import StructType
 from skyledger.sources import paths
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. Unlike ``createDataFrame([])``, the optimizer drops joins with it."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace what the previous run wrote, such as its quarantine, and return the new table."""
     rows.write.mode("overwrite").parquet(path)
@@ -41,9 +46,7 @@ class _Store:
         return rows.selectExpr(*self.schema.names)
 
     def _no_rows(self) -> DataFrame:
-        """Unlike ``createDataFrame([])``, this lets the optimizer drop joins and unions with it."""
-        row = F.lit(None).cast(self.schema).alias("row")
-        return self.spark.range(1).select(row).select("row.*").limit(0)
+        return no_rows(self.spark, self.schema)
 
 
 class Table(_Store):

@@ -11,11 +11,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions.text import replace_all
 from skyledger.operators import weather_files
 from skyledger.schemas import DEPARTURE_PAGE, TABLES
 from skyledger.sources import archives, objects, paths
+from skyledger.sources.stores import no_rows
 
 
 class Inputs:
@@ -27,11 +29,12 @@ class Inputs:
         self.streaming = streaming
 
     def table(self, name: str) -> DataFrame:
-        """The table ``name``; four of them are made from landed files if need be."""
+        """The table ``name``; some are made from landed files if there is no such table."""
         landed = {
             "observations": self._landed_observations,
             "sensor_readings": self._landed_sensor_readings,
             "market_events": self._landed_events,
+            "market_history": self._no_history,
             "departure_pages": self._landed_departure_pages,
         }
         if name in landed and not self._is_packed(name):
@@ -112,6 +115,10 @@ class Inputs:
             }
         ).drop("file_path", "modified_at", "collected_at_utc")
 
+    def _no_history(self) -> DataFrame:
+        """The contract archive is only a fallback, so a data folder may do without it."""
+        return no_rows(self.spark, StructType.fromDDL(TABLES["market_history"]))
+
     def _landed_departure_pages(self) -> DataFrame:
         return self._json_documents("departures", DEPARTURE_PAGE).drop("modified_at")
 
