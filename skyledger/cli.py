@@ -26,6 +26,7 @@ _OPTIONS = {
     "output_dir": (str, "folder of the job's tables and checkpoints; reuse it to resume"),
     "now": (_instant, "the current time, in ISO form (UTC unless it has an offset)"),
     "every": (str, "keep running, with a batch per interval such as '5 minutes'"),
+    "forget_after": (str, "stop tracking flights this much older than the newest"),
     "mode": (str, "'backfill' or 'daily'"),
     "database": (str, "catalog database of the departure tables"),
     "station_id": (str, "answer for this station only"),

@@ -24,6 +24,7 @@ Lookup: %s
 _BRIEF_VALUES = """
     station_id obs_time_utc obs_time_et obs_time_pt temp_c temp_f dewp_c dewp_f wdir wspd flt_cat
     market_date high_c high_f low_c low_f matched_count lookup_key raw_ob""".split()
+_PAYLOAD_FIELDS = "obs_ts temp_c dewp_c wdir wspd flt_cat raw_ob max_c min_c".split()
 
 
 def _timed(observations: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def briefs(arrivals: DataFrame, earlier_briefs: DataFrame | None = None) -> Data
     """A brief per :func:`localize` row, with its day's range as known when it landed.
 
     ``earlier_briefs`` holds the briefs published before these arrivals; each day's range goes on
-    from them. ``analysis_payload`` is the brief as JSON, for whatever acts on the day's lookup.
+    from them. ``analysis_payload`` holds the unrounded values, for whatever acts on the lookup.
     """
     day = ["station_id", "market_date"]
     temp = F.col("temp_c")
@@ -121,8 +122,8 @@ def briefs(arrivals: DataFrame, earlier_briefs: DataFrame | None = None) -> Data
     )
     if earlier_briefs is not None:
         carried = earlier_briefs.groupBy(*day).agg(
-            F.max("max_c").alias("_max_c"),
-            F.min("min_c").alias("_min_c"),
+            F.max("analysis_payload.max_c").alias("_max_c"),
+            F.min("analysis_payload.min_c").alias("_min_c"),
             F.max("matched_count").alias("_count"),
         )
         ranges = ranges.join(carried, day, "left").withColumns(
@@ -148,9 +149,7 @@ def briefs(arrivals: DataFrame, earlier_briefs: DataFrame | None = None) -> Data
         *shown,
         "matched_count",
         message(_BRIEF, *_BRIEF_VALUES).alias("message"),
-        F.to_json(F.struct("file_path", "obs_time", *_BRIEF_VALUES)).alias("analysis_payload"),
-        "max_c",
-        "min_c",
+        F.struct(*_PAYLOAD_FIELDS).alias("analysis_payload"),
     )
 
 

@@ -94,7 +94,7 @@ def with_running(
     combine = {F.max: F.greatest, F.min: F.least, F.sum: lambda a, b: F.coalesce(a + b, a, b)}
     return (
         sliced.withColumns({name: fn(value).over(in_slice) for name, (fn, value) in totals.items()})
-        .join(carried_in, [*keys, "_slice"])
+        .join(carried_in, [*keys, "_slice"], "left")
         .withColumns(
             {
                 name: combine[fn](F.col(name), F.col("_carried")[name])

@@ -254,3 +254,32 @@ def backtest(samples: DataFrame, settings: RiseSettings = DEFAULTS) -> DataFrame
             ),
         )
     )
+
+
+def warming_by_clearing_hour(
+    samples: DataFrame, from_hour: int = 6, to_hour: int = 17
+) -> DataFrame:
+    """How much days that begin under low cloud warm up, by the hour in which the cloud clears.
+
+    Such a day's first report with a flight category, between the two hours, is below VFR. It
+    clears with its first VFR report in those hours, if any. Its warming runs from that first
+    report's temperature to the day's high.
+    """
+    warming = F.col("final_max") - hundredths_f(nano_degrees(F.col("temp_c")))
+    is_clear = F.col("flt_cat") == "VFR"
+    return (
+        samples.where(F.col("hour_local").between(from_hour, to_hour) & is_clear.isNotNull())
+        .groupBy(*STATION_DAY)
+        .agg(
+            F.min_by(is_clear, "obs_ts").alias("begins_clear"),
+            F.min_by(warming, "obs_ts").alias("warming"),
+            F.min(F.when(is_clear, F.col("hour_local"))).alias("clearing_hour"),
+        )
+        .where("NOT begins_clear")
+        .groupBy("station_id", "clearing_hour")
+        .agg(
+            F.count("*").alias("days"),
+            (F.avg("warming") / 100).alias("avg_warming_f"),
+            (F.max("warming") / 100).alias("max_warming_f"),
+        )
+    )

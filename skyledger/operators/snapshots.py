@@ -194,6 +194,7 @@ def render_snapshots(merged: DataFrame, stations: DataFrame, now: Column) -> Dat
 
 def finals(files: DataFrame, stations: DataFrame, now: Column) -> DataFrame:
     """For each day that is over at ``now``, the snapshot to promote to its final file."""
+    final_path = _day_path("day", F.lit(FINAL_NAME))
     snapshot = F.when(~F.col("is_final"), F.struct("file_path", "body"))
     today = stations.select("station_id", times.local_date(now, F.col("tz")).alias("today"))
     return (
@@ -203,13 +204,13 @@ def finals(files: DataFrame, stations: DataFrame, now: Column) -> DataFrame:
         .agg(
             F.max(snapshot).alias("promoted"),
             F.count_if(~F.col("is_final")).cast("int").alias("superseded_count"),
-            F.bool_or("is_final").alias("replaced_final"),
+            F.bool_or(F.col("file_path") == final_path).alias("replaced_final"),
         )
         .where("superseded_count > 0")
         .select(
             *STATION_DAY,
             F.col("promoted.file_path").alias("promoted_path"),
-            _day_path("day", F.lit(FINAL_NAME)).alias("final_path"),
+            final_path.alias("final_path"),
             F.col("promoted.body").alias("final_body"),
             "superseded_count",
             "replaced_final",

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
 from skyledger.operators import candles
 from skyledger.operators.candles import STATION_EVENT
 from skyledger.operators.events import covers
-from skyledger.operators.ordering import join_recent
+from skyledger.operators.ordering import join_recent, so_far
 
 
 def reconcile_highs(ranges: DataFrame, sensor_minutes: DataFrame, reports: DataFrame) -> DataFrame:
@@ -103,6 +103,29 @@ def mispricings(
     )
 
 
+def daily_results(signals: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What one contract bought at each of the :func:`mispricings` earned, per station and day.
+
+    Only settled contracts count. The running total and its drawdown from the best total so far
+    are windows over one row per day.
+    """
+    days_so_far = so_far(Window.partitionBy("station_id").orderBy("event_date"))
+    total = F.col("total_profit_cents")
+    return (
+        signals.where("profit_cents IS NOT NULL")
+        .join(catalog.select("market_ticker", *STATION_EVENT), "market_ticker")
+        .groupBy(*STATION_EVENT)
+        .agg(
+            F.count("*").alias("trades"),
+            F.count_if(F.col("profit_cents") > 0).alias("winning_trades"),
+            F.sum("cost_cents").alias("staked_cents"),
+            F.sum("profit_cents").alias("profit_cents"),
+        )
+        .withColumn("total_profit_cents", F.sum("profit_cents").over(days_so_far))
+        .withColumn("drawdown_cents", F.greatest(F.max(total).over(days_so_far), F.lit(0)) - total)
+    )
+
+
 def bracket_decay(catalog: DataFrame, bars: DataFrame, worthless_cents: int = 5) -> DataFrame:
     """For each loser of an event with one winner: its side, and when its ask fell for good."""
     winners = (
@@ -145,6 +168,15 @@ def bracket_decay(catalog: DataFrame, bars: DataFrame, worthless_cents: int = 5)
     )
 
 
+def _at_least_one_bar(catalog: DataFrame, bars: DataFrame) -> DataFrame:
+    """The bars, and an empty one per contract.
+
+    An inner join with these loses no contract, and unlike an outer join it lets Spark split the
+    bars of a very busy contract over several tasks.
+    """
+    return bars.unionByName(catalog.select("market_ticker"), allowMissingColumns=True)
+
+
 def alert_reactions(
     alerts: DataFrame, catalog: DataFrame, bars: DataFrame, horizon: int = times.HOUR
 ) -> DataFrame:
@@ -172,7 +204,7 @@ def alert_reactions(
 
     before, after = last_mid(bar_ts <= alert_ts), last_mid(in_reaction)
     return (
-        named.join(bars, "market_ticker", "left")
+        named.join(_at_least_one_bar(catalog, bars), "market_ticker")
         .groupBy("file_path", "market_ticker", "reason")
         .agg(
             before.alias("mid_before"),
@@ -194,7 +226,7 @@ def dead_brackets(catalog: DataFrame, sightings: DataFrame, bars: DataFrame) ->
     )
     stale = F.expr("bar_ts > unix_seconds(dead_at) AND yes_bid_cents > 0")
     return (
-        dead.join(bars, "market_ticker", "left")
+        dead.join(_at_least_one_bar(catalog, bars), "market_ticker")
         .groupBy(*contract, "dead_at")
         .agg(
             F.count_if(stale).alias("stale_bars"),

@@ -48,6 +48,12 @@ def mispricing_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.mispricings(_win_probabilities(spark, data_dir), latest_bars(spark, data_dir))
 
 
+def daily_trading_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stake, profit and drawdown per station and day of trading every mispricing."""
+    signals = mispricing_backtest(spark, data_dir)
+    return trading.daily_results(signals, station_contracts(spark, data_dir))
+
+
 def bracket_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast the losing brackets below and above each winner became worthless."""
     return trading.bracket_decay(station_contracts(spark, data_dir), latest_bars(spark, data_dir))

@@ -92,3 +92,8 @@ def approx_rise_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def rise_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each day's real rise fell inside the quartiles known the day before."""
     return rise.backtest(rise_samples(spark, data_dir))
+
+
+def cloud_clearing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much mornings under fog or low cloud go on to warm, by the hour in which they clear."""
+    return rise.warming_by_clearing_hour(rise_samples(spark, data_dir))

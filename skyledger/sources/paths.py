@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob ``pattern``."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(hadoop_path))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its scheme, such as ``file:`` or ``hdfs:``."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,14 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _days_in(rows: DataFrame, day: str) -> list[date]:
+    """The partitions that ``rows`` belong to. The calendar bounds their number."""
+    return [row[day] for row in rows.select(day).distinct().collect()]
+
+
 def on_days_of(stored: DataFrame, rows: DataFrame, day: str) -> DataFrame:
-    """Prune ``stored`` to the dates that occur in ``rows``. The calendar bounds their number."""
-    days = [row[day] for row in rows.select(day).distinct().collect()]
-    return stored.where(F.col(day).isin(days))
+    """Prune ``stored`` to the dates that occur in ``rows``."""
+    return stored.where(F.col(day).isin(_days_in(rows, day)))
 
 
 def _overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -150,13 +155,18 @@ class BatchLog(_Store):
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of one batch, or of all."""
-        return self._where("true" if batch_id is None else f"batch_id = {batch_id}")
+        if batch_id is None:
+            return self._conform(self._scan_matching(""))
+        any_day = f"{self.day}=*/" if self.day else ""
+        return self._conform(self._scan_matching(f"{any_day}batch_id={batch_id}"))
 
     def before(self, batch_id: int, days_of: DataFrame) -> DataFrame:
         """What earlier batches stored for the days that occur in ``days_of``."""
         if batch_id == 0:
             return self._no_rows()
-        return on_days_of(self._where(f"batch_id < {batch_id}"), days_of, self.day)
+        days = ",".join(map(str, _days_in(days_of, self.day)))
+        stored = self._scan_matching(f"{self.day}={{{days}}}")
+        return self._conform(stored.where(F.col("batch_id") < batch_id))
 
     def through(self, batch_id: int, days_of: DataFrame) -> DataFrame:
         """Like :meth:`before`, together with all that this batch stored."""
@@ -167,11 +177,16 @@ class BatchLog(_Store):
         new = self.read(batch_id)
         return new.unionByName(self.before(batch_id, new).join(new, list(keys), "left_semi"))
 
-    def _where(self, condition: str) -> DataFrame:
-        if not paths.exists(self.spark, self.path):
-            return self._no_rows()
+    def _scan_matching(self, pattern: str) -> DataFrame:
+        """Only the matching folders are listed, so a batch's cost does not grow with the log."""
         schema = StructType(list(self.schema)).add("batch_id", "long")
-        return self._conform(self.spark.read.schema(schema).parquet(self.path).where(condition))
+        if not paths.any_match(self.spark, f"{self.path}/{pattern}"):
+            return no_rows(self.spark, schema)
+        return (
+            self.spark.read.schema(schema)
+            .option("basePath", self.path)
+            .parquet(f"{self.path}/{pattern}")
+        )
 
 
 class CarriedState(_Store):

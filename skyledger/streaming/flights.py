@@ -6,27 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions import times
 from skyledger.operators import flights
+from skyledger.session import cached
 from skyledger.sources.stores import DayTable
 from skyledger.streaming.runner import StreamJob
 
 
 def flight_status_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep each flight's newest sighting as overlapping pages arrive in any order.
 
     A streaming aggregation holds the newest sighting and the count per flight, and each batch
     upserts the flights that changed. Rows without a full key are quarantined.
+
+    By default a page may be any amount late. ``forget_after``, such as ``30 days``, sets a
+    watermark that bounds the state: flights scheduled that long before the newest stay as stored.
     """
     job = StreamJob(spark, "flight_status", data_dir, output_dir, every)
     sightings = flights.sightings(job.arriving.table("departure_pages"))
-    changes = flights.current_status(sightings).withColumn(
+    tracked = (
+        sightings.withWatermark("dep_scheduled_utc", forget_after) if forget_after else sightings
+    )
+    changes = flights.current_status(tracked).withColumn(
         "scheduled_date", times.local_date("dep_scheduled_utc", "UTC")
     )
     current = DayTable(spark, f"{job.root}/flights", changes.schema, day="scheduled_date")
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        current.upsert(changed, keys=flights.FLIGHT)
+    def upsert(batch: DataFrame, _: int) -> None:
+        # Stateful streams run without adaptive execution, so the days are laid out by range.
+        with cached(batch) as changed:
+            by_day = changed.repartitionByRange("dep_scheduled_utc", "flight_icao")
+            current.upsert(by_day, keys=flights.FLIGHT)
 
     job.run(
         flights=changes.writeStream.outputMode("update").foreachBatch(upsert),

@@ -20,7 +20,9 @@ BRIEF_SCHEMA = """
     file_path string, rec_no int, station_id string, market_date date, lookup_key string,
     obs_time_utc string, obs_time_et string, obs_time_pt string, temp_f int, dewp_f int,
     high_c int, low_c int, high_f int, low_f int, matched_count bigint, message string,
-    analysis_payload string, max_c double, min_c double"""
+    analysis_payload struct<
+        obs_ts timestamp, temp_c double, dewp_c double, wdir string, wspd int, flt_cat string,
+        raw_ob string, max_c double, min_c double>"""
 
 
 def _ingest_polls(job: StreamJob, product: polls.Product) -> DataFrame:
@@ -131,4 +133,4 @@ def observation_briefs(
         briefs.append(observations.briefs(arrivals, briefs.before(batch_id, days)), batch_id)
 
     job.for_each_batch(job.arriving.table("observations"), handle)
-    return briefs.read().drop("analysis_payload", "max_c", "min_c")
+    return briefs.read().drop("analysis_payload")
