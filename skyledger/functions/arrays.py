@@ -13,6 +13,11 @@ def length(items: Column | str) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))
 
 
+def total(numbers: Column | str) -> Column:
+    """The sum of an array of integers."""
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda so_far, number: so_far + number)
+
+
 def first_where(items: Column | str, condition: Callable[[Column], Column]) -> Column:
     """The first element that meets ``condition``, or null."""
     return F.get(F.filter(items, condition), 0)

@@ -62,5 +62,5 @@ def round_half_even(value: Column) -> Column:
 
 def dollars_to_cents(dollars: Column) -> Column:
     """Decimal text as whole cents, halves to even; null for any other text."""
-    amount = F.regexp_extract(dollars, rf"\A\s*({DECIMAL_TEXT})\s*\z", 1)
+    amount = F.when(dollars.rlike(rf"\A\s*{DECIMAL_TEXT}\s*\z"), dollars)
     return (F.bround(amount.try_cast("decimal(38,28)"), 2) * 100).try_cast("int")

@@ -10,6 +10,20 @@ BLANK = r"[ \t\r\x0B\f]"
 NOT_AVAILABLE = "N/A"
 
 
+def line_of(*words: str) -> str:
+    """A pattern for a line that holds only these words, with any spacing. Needs flags ``md``."""
+    spaced = f"{BLANK}++".join(words)
+    return f"^{BLANK}*+{spaced}{BLANK}*+$"
+
+
+def lines_until(start: str) -> str:
+    """A pattern for all further lines up to one that begins with ``start``. Needs flag ``d``.
+
+    It never backtracks, so a text of any length is matched in one pass and with no deep stack.
+    """
+    return rf"(?:\n(?!{BLANK}*+{start}).*+)*+"
+
+
 def strip(text: Column | str) -> Column:
     """Remove white space at both ends; Spark's ``trim`` would leave tabs and line ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))

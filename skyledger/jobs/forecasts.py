@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import forecasts
+from skyledger.operators import briefings, forecasts, replies
 from skyledger.plans.forecasts import briefed_bulletins
 from skyledger.schemas import TABLES
 from skyledger.session import materialized, run_folder
@@ -21,11 +21,9 @@ _VERDICT = ["reply_id", "bulletin_path", "reject_reason"]
 
 
 def _ask_hosted_model(model: HostedModel, briefed: DataFrame, output_dir: str) -> DataFrame:
-    inputs = forecasts.model_inputs(briefed).where("reject_reason IS NULL")
-    asked = with_replies(
-        inputs.selectExpr("bulletin_path", "today AS issue_date", "model_input"), model.ask
-    )
-    asked = materialized(asked.drop("model_input"), "model-answers")
+    inputs = briefings.model_inputs(briefed).where("reject_reason IS NULL")
+    prompts = inputs.selectExpr("bulletin_path", "today AS issue_date", "model_input")
+    asked = materialized(with_replies(prompts, model.ask).drop("model_input"), "model-answers")
     replace_table(asked.where("error IS NOT NULL"), f"{output_dir}/errors/model_requests")
     return asked.where("error IS NULL")
 
@@ -50,18 +48,17 @@ def bulletin_model_forecasts(
     store = DayTable(spark, f"{output_dir}/forecast_replies.parquet", schema, day="issue_date")
     answered = store.read().where(F.col("model_name") == name)
     waiting = briefed_bulletins(spark, data_dir).join(answered, "bulletin_path", "left_anti")
-    replies = (
-        _ask_hosted_model(model, waiting, output_dir)
-        if model
-        else forecasts.market_baseline_replies(waiting)
-    )
+    if model:
+        answers = _ask_hosted_model(model, waiting, output_dir)
+    else:
+        answers = replies.market_baseline_replies(waiting)
     origin = {
         "reply_id": F.xxhash64("bulletin_path", F.lit(name)),
         "replied_at": F.current_timestamp(),
         "model_name": F.lit(name),
     }
-    store.insert_if_absent(replies.withColumns(origin), keys=["bulletin_path", "model_name"])
-    return forecasts.parse_replies(store.read()).selectExpr(
+    store.insert_if_absent(answers.withColumns(origin), keys=["bulletin_path", "model_name"])
+    return replies.parse_replies(store.read()).selectExpr(
         "bulletin_path",
         "model_name",
         "try_cast(target_text AS date) AS target_event_date",
@@ -83,8 +80,8 @@ def validate_forecasts(
 ) -> DataFrame:
     """Check every model reply against its bulletin's contracts, and quarantine those that fail."""
     output_dir = output_dir or run_folder(spark, "forecast-checks")
-    replies = Inputs(spark, data_dir).table("forecast_replies")
-    checked = forecasts.check_replies(replies, briefed_bulletins(spark, data_dir))
+    answers = Inputs(spark, data_dir).table("forecast_replies")
+    checked = replies.check_replies(answers, briefed_bulletins(spark, data_dir))
     verdicts = materialized(checked.select(*_VERDICT, "warnings", "reply_text"), "reply-verdicts")
     _quarantine_replies(verdicts, output_dir)
     return verdicts.drop("reply_text")
@@ -109,15 +106,14 @@ def bulletin_recommendations(
     )
     replace_table(rejected, f"{output_dir}/quarantine/bulletins")
 
-    replies = Inputs(spark, data_dir).table("forecast_replies")
+    answers = Inputs(spark, data_dir).table("forecast_replies")
     if stored_after:
-        replies = replies.join(briefed, "bulletin_path", "left_semi")
-    checked = materialized(forecasts.check_replies(replies, briefed), "checked-replies")
+        answers = answers.join(briefed, "bulletin_path", "left_semi")
+    checked = materialized(replies.check_replies(answers, briefed), "checked-replies")
     _quarantine_replies(checked, output_dir)
 
-    records = forecasts.audit_records(forecasts.priced_replies(checked), F.current_timestamp())
-    store = DayTable(
-        spark, f"{output_dir}/recommendations", records.schema, day="target_event_date"
-    )
+    recommended = forecasts.recommendations(replies.priced_replies(checked))
+    records = forecasts.audit_records(recommended, briefed, F.current_timestamp())
+    store = DayTable(spark, f"{output_dir}/recommendations", records.schema, "target_event_date")
     store.upsert(records, keys=["bulletin_path"])
     return store.read().select(*forecasts.SUMMARY_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,17 +58,14 @@ def market_event_sync(
         fetched = fetched.where(F.col("fetched_at") <= now)
     replace_table(events.undated_fetches(fetched), f"{output_dir}/errors/undated_events")
 
-    documents = events.documents(
-        events.fill_from_history(events.dated_fetches(fetched, CONTRACT_FIELDS), history)
-    )
+    def documents_with(fields: Iterable[str]) -> DataFrame:
+        fetches = events.dated_fetches(fetched, fields)
+        return events.documents(events.fill_from_history(fetches, history))
+
+    documents = documents_with(CONTRACT_FIELDS)
     schema = documents.withColumn("times_written", F.lit(0)).schema
-    store = DayTable(
-        spark, f"{output_dir}/events", schema, day="event_date", order=["series_ticker"]
-    )
-    statuses = events.fill_from_history(
-        events.dated_fetches(fetched, events.SETTLEMENT_FIELDS), history
-    )
-    changes = events.sync_changes(events.with_settlement(statuses), store.read())
+    store = DayTable(spark, f"{output_dir}/events", schema, "event_date", order=["series_ticker"])
+    changes = events.sync_changes(documents_with(events.SETTLEMENT_FIELDS), store.read())
     store.upsert(documents.join(changes, "fetch_id"), keys=["series_ticker"])
     return events.with_frontier(store.read()).select(
         *events.EVENT,

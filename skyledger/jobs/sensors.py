@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import sensors, snapshots
-from skyledger.session import materialized, run_folder
+from skyledger.session import cached, materialized, run_folder
 from skyledger.sources import paths
 from skyledger.sources.objects import read_objects, write_objects
 from skyledger.sources.stores import replace_table
@@ -96,3 +96,15 @@ def latest_listed_files(
     return picks.select("page_id", "source_key", F.inline("files")).select(
         "page_id", "file_name", "source_key", "listed_rank"
     )
+
+
+def unpack_sensor_archives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Decode landed sensor archives into a ``sensor_readings`` table; broken ones are reported."""
+    output_dir = output_dir or run_folder(spark, "sensor-archives")
+    with cached(Inputs(spark, data_dir).sensor_archives()) as decoded:
+        broken = decoded.where("error IS NOT NULL").select("source_file", "published_at", "error")
+        replace_table(broken, f"{output_dir}/errors/broken_archives")
+        readings = decoded.where("error IS NULL").drop("error")
+        return replace_table(readings, f"{output_dir}/sensor_readings.parquet")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.learning.training import FIRST_PREDICTED_DATE, predict_probability, repeatable
-from skyledger.operators import bulletins
+from skyledger.operators import sections
 from skyledger.operators.observations import STATION_DAY
 from skyledger.operators.ordering import so_far
 from skyledger.plans.texts import stored_bulletins
@@ -188,8 +188,9 @@ def learned_bulletin_warming(
     spark: SparkSession, data_dir: str, first_predicted: date = FIRST_PREDICTED_DATE
 ) -> DataFrame:
     """Whether tomorrow will be warmer than today, learned from the wording of bulletins."""
+    bulletins = sections.with_sections(stored_bulletins(spark, data_dir), sections.SHORT_TERM)
     texts = (
-        bulletins.with_short_term(stored_bulletins(spark, data_dir))
+        sections.filter_short_term(bulletins)
         .where("short_term_text != ''")
         .withColumnRenamed("short_term_filtered", "filtered_text")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import message
-from skyledger.operators.ordering import earlier, so_far
+from skyledger.operators.ordering import earlier, first_per_key
 from skyledger.operators.snapshots import STATION_DAY
 
 _ALERT = """Sensor alert (%s) for %s on %s
@@ -43,34 +43,34 @@ def spike_alerts(
     ``high_tied_again``, even if the reports have caught up by then.
 
     ``sightings`` come from :func:`observations.first_sightings`. ``earlier_alerts`` are those
-    raised before these snapshots; replayed ahead of them, they restore each day's state. A window
-    holds a station-day's snapshots, which are named by the second.
+    raised before these snapshots; replayed ahead of them, they restore each day's state.
+
+    The official high only rises, so of the snapshots with the same high only the first, and the
+    first to show it twice, can raise anything. The window thus holds two rows per degree at most.
     """
     snapshots = _with_official_high(peaks, sightings).withColumn("is_new", F.lit(True))
     if earlier_alerts is not None:
         replayed = earlier_alerts.withColumn("is_new", F.lit(False))
         snapshots = snapshots.unionByName(replayed, allowMissingColumns=True)
+    arrival = ["is_new", "alerted_at", "file_path"]
+    candidates = first_per_key(
+        snapshots.withColumn("seen_twice", F.col("occurrences") >= 2),
+        keys=[*STATION_DAY, "sensor_high_f", "seen_twice"],
+        order=arrival,
+    )
 
-    day = Window.partitionBy(*STATION_DAY).orderBy("is_new", "alerted_at", "file_path")
-    high, last_raise = F.col("sensor_high_f"), F.col("last_raise")
+    before = earlier(Window.partitionBy(*STATION_DAY).orderBy(*arrival))
+    high, last = F.col("sensor_high_f"), F.col("last_alert")
     exceeds = high > F.col("official_high_f")
-    raise_reason = F.when(exceeds & F.col("alerted_high").isNull(), "first_alert").when(
-        exceeds & (high > F.col("alerted_high")), "new_high"
+    last_alert = F.max(F.when(exceeds, F.struct("sensor_high_f", "seen_twice"))).over(before)
+    reason = (
+        F.when((high == last["sensor_high_f"]) & ~last["seen_twice"], "high_tied_again")
+        .when(exceeds & last.isNull(), "first_alert")
+        .when(exceeds & (high > last["sensor_high_f"]), "new_high")
     )
-    raised = F.when(F.col("reason").isNotNull(), F.struct("sensor_high_f", "occurrences"))
-    confirms = (
-        (high == last_raise["sensor_high_f"])
-        & (last_raise["occurrences"] == 1)
-        & (F.col("occurrences") >= 2)
-    )
-    confirmed_before = F.max(F.when(confirms, high)).over(earlier(day)).eqNullSafe(high)
     return (
-        snapshots.withColumn("alerted_high", F.max(F.when(exceeds, high)).over(earlier(day)))
-        .withColumn("reason", raise_reason)
-        .withColumn("last_raise", F.max(raised).over(so_far(day)))
-        .withColumn(
-            "reason", F.coalesce("reason", F.when(confirms & ~confirmed_before, "high_tied_again"))
-        )
+        candidates.withColumn("last_alert", last_alert)
+        .withColumn("reason", reason)
         .where("is_new AND reason IS NOT NULL")
         .withColumn("difference_f", high - F.col("official_high_f"))
         .select(

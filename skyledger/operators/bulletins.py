@@ -1,35 +1,14 @@
-"""Forecast discussions (*bulletins*): from web page to timed text, sections and relevant lines."""
+"""Forecast discussions (*bulletins*): from polled web page to stored, timed text."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import html, times
 from skyledger.functions.arrays import once
-from skyledger.functions.text import BLANK, join_lines, path_segment, strip, unix_line_ends
-from skyledger.operators.ordering import latest_per_key, with_previous
-
-SHORT_TERM = "SHORT TERM"
-AVIATION = "AVIATION"
-
-# Besides the station's city and alias, these words make a line bear on its temperature.
-TEMPERATURE_KEYWORDS = (
-    "BAY AREA",
-    "COAST",
-    "PENINSULA",
-    "MARINE LAYER",
-    "OFFSHORE",
-    "ONSHORE",
-    "FOG",
-    "STRATUS",
-    "TEMPERATURE",
-    "WARM",
-    "COOL",
-)
+from skyledger.functions.text import line_of, lines_until, path_segment, strip
+from skyledger.operators.ordering import even_slices, latest_per_key, with_previous
 
 # The zone words of an issue-time line. The date, not the word, decides daylight saving.
 ZONES = {
@@ -42,27 +21,16 @@ ZONES = {
 
 LAST_ISSUE_SCHEMA = "source_key string, issued_at timestamp"
 
-
-def _line_of(*words: str) -> str:
-    """A pattern for a line that holds only these words, with any spacing."""
-    return f"^{BLANK}*+{f'{BLANK}++'.join(words)}{BLANK}*+$"
-
-
-def _lines_until(start: str) -> str:
-    """A pattern for all further lines up to one that begins with ``start``."""
-    return rf"(?:\n(?!{BLANK}*+{start}).*+)*+"
-
+_FETCH_ORDER = ["fetched_at", "page_id"]
+_STORED_NAME = "yyyy-MM-dd/yyyy-MM-dd'T'HH-mm-ss'Z.txt'"
 
 # A product runs from a header like "FXUS66 KQAB 011720" up to the web site's footer.
-_PRODUCT = (
-    "(?md)" + _line_of(r"FXUS\d\d", "K[A-Z]{3}", r"\d{6}") + _lines_until(r"Visit us at www\.")
-)
+_HEADER_LINE = line_of(r"FXUS\d\d", "K[A-Z]{3}", r"\d{6}")
+_PRODUCT = "(?md)" + _HEADER_LINE + lines_until(r"Visit us at www\.")
 # An issue time like "420 PM PDT Mon Mar 23 2026".
-_ISSUE_LINE = "(?imd)" + _line_of(
+_ISSUE_LINE = "(?imd)" + line_of(
     r"\d{1,4}", "[AP]M", "[A-Z]{2,4}", "[A-Z]{3}", "[A-Z]{3}", r"\d{1,2}", r"\d{4}"
 )
-_NEXT_HEADING = rf"\.(?:[A-Z/]| {BLANK}*+\S)"
-_BLOCK_HEADER = r"\A[A-Za-z0-9 /.-]+\.\.\.\z"
 
 
 def clean_pages(pages: DataFrame, stations: DataFrame) -> DataFrame:
@@ -80,9 +48,7 @@ def clean_pages(pages: DataFrame, stations: DataFrame) -> DataFrame:
         pages.withColumn("text", once(strip(F.regexp_replace(product, r"\n{4,}", "\n\n\n"))))
         .join(offices, "source_key", "left")
         .withColumn("reject_reason", reason)
-        .withColumn(
-            "bulletin_text", F.when(F.col("reject_reason").isNull(), F.concat(text, F.lit("\n")))
-        )
+        .withColumn("bulletin_text", F.when(has_marker, F.concat(text, F.lit("\n"))))
         .drop("html", "text", "office")
     )
 
@@ -106,9 +72,8 @@ def with_issue_time(rows: DataFrame, text: str) -> DataFrame:
 def timed_pages(pages: DataFrame, stations: DataFrame) -> DataFrame:
     """Cleaned pages with ``issued_at``; one without a readable issue time is rejected too."""
     timed = with_issue_time(clean_pages(pages, stations), "bulletin_text")
-    return timed.withColumn("reject_reason", F.coalesce("reject_reason", "time_error")).drop(
-        "time_error"
-    )
+    reason = F.coalesce("reject_reason", "time_error")
+    return timed.withColumn("reject_reason", reason).drop("time_error")
 
 
 def detect_changes(pages: DataFrame, last_issues: DataFrame) -> DataFrame:
@@ -118,23 +83,18 @@ def detect_changes(pages: DataFrame, last_issues: DataFrame) -> DataFrame:
     correction under the same time is ``unchanged``. ``last_issues`` stands for earlier pages.
     """
     linked = with_previous(
-        pages.where("reject_reason IS NULL").select(
-            "source_key", "fetched_at", "page_id", "issued_at"
-        ),
+        pages.where("reject_reason IS NULL"),
         keys=["source_key"],
-        order=["fetched_at", "page_id"],
-        slice_no=times.time_slice("fetched_at", times.DAY),
+        order=_FETCH_ORDER,
+        slice_no=even_slices(pages, _FETCH_ORDER),
         columns=["issued_at"],
     )
-    verdicts = linked.join(
-        last_issues.withColumnRenamed("issued_at", "carried"), "source_key", "left"
-    ).selectExpr(
+    carried = last_issues.withColumnRenamed("issued_at", "carried")
+    verdicts = linked.join(carried, "source_key", "left").selectExpr(
         "page_id",
         "if(issued_at <=> coalesce(previous.issued_at, carried), 'unchanged', 'stored') AS status",
     )
-    name = times.format_clock(
-        times.utc_clock("issued_at"), "yyyy-MM-dd/yyyy-MM-dd'T'HH-mm-ss'Z.txt'"
-    )
+    name = times.format_clock(times.utc_clock("issued_at"), _STORED_NAME)
     key = F.concat_ws("/", F.lit("raw/bulletin"), "source_key", name)
     is_stored = F.col("status") == "stored"
     return pages.join(verdicts, "page_id", "left").withColumns(
@@ -148,19 +108,13 @@ def detect_changes(pages: DataFrame, last_issues: DataFrame) -> DataFrame:
 
 def advance_last_issues(last_issues: DataFrame, pages: DataFrame) -> DataFrame:
     """The issue time of each station's last accepted page."""
-    accepted = pages.where("reject_reason IS NULL").unionByName(
-        last_issues, allowMissingColumns=True
-    )
-    return latest_per_key(accepted, ["source_key"], ["fetched_at", "page_id"]).select(
-        *last_issues.columns
-    )
+    seen = last_issues.unionByName(pages.where("reject_reason IS NULL"), allowMissingColumns=True)
+    return latest_per_key(seen, ["source_key"], _FETCH_ORDER).select(*last_issues.columns)
 
 
 def texts_to_store(changes: DataFrame) -> DataFrame:
     """The objects that stored pages become; of two pages with one key, the later wins."""
-    stored = latest_per_key(
-        changes.where("status = 'stored'"), ["stored_key"], ["fetched_at", "page_id"]
-    )
+    stored = latest_per_key(changes.where("status = 'stored'"), ["stored_key"], _FETCH_ORDER)
     return stored.selectExpr("stored_key AS file_path", "stored_text AS body")
 
 
@@ -184,122 +138,3 @@ def timed_bulletins(files: DataFrame, stations: DataFrame) -> DataFrame:
         .join(stations, "station_id", "left")
         .withColumn("issue_date", times.local_date("issued_at", F.col("tz")))
     )
-
-
-def section(text: Column | str, name: str) -> Column:
-    """The first section headed ``.NAME`` or ``NAME``, up to the next heading; empty if absent."""
-    word = re.escape(name)
-    heading = rf"(?imd)^{BLANK}*+(?:\.{word}.*+|{word}{BLANK}*+$)"
-    return strip(unix_line_ends(F.regexp_extract(text, heading + _lines_until(_NEXT_HEADING), 0)))
-
-
-def sections(files: DataFrame, names: Sequence[str] = (SHORT_TERM, AVIATION)) -> DataFrame:
-    """One row per bulletin and section name."""
-    texts = F.create_map(*[part for name in names for part in (F.lit(name), section("body", name))])
-    return files.select("bulletin_path", F.explode(texts).alias("section_name", "section_text"))
-
-
-def with_short_term(
-    bulletins: DataFrame, keywords: Sequence[str] = TEMPERATURE_KEYWORDS
-) -> DataFrame:
-    """Add ``short_term_text``, and ``short_term_filtered`` with the count of ``matched_lines``.
-
-    A line matches if it contains a keyword or the row's ``city`` or ``alias`` in any case. If
-    none does, the whole section stands.
-    """
-    any_keyword = "|".join(re.escape(word.upper()) for word in keywords) or "(?!)"
-
-    def matches(_: Column, pos: Column) -> Column:
-        line = F.col("upper_lines")[pos]
-        return (
-            line.rlike(any_keyword) | line.contains(F.upper("city")) | line.contains(F.col("alias"))
-        )
-
-    text = F.col("short_term_text")
-    return (
-        bulletins.withColumn("short_term_text", once(section("body", SHORT_TERM)))
-        .withColumn("upper_lines", once(F.split(F.upper(text), "\n")))
-        .withColumn("relevant", once(F.filter(F.split(text, "\n"), matches)))
-        .withColumns(
-            {
-                "matched_lines": F.size("relevant"),
-                "short_term_filtered": F.when(
-                    F.size("relevant") > 0, join_lines("relevant")
-                ).otherwise(text),
-            }
-        )
-        .drop("upper_lines", "relevant")
-    )
-
-
-def _is_block_header(line: Column) -> Column:
-    stripped, alias = strip(line), F.col("alias")
-    in_capitals = F.upper(stripped)
-    names_vicinity = in_capitals.startswith(F.concat(F.lit("VICINITY OF "), alias))
-    stands_out = ~stripped.rlike("[a-z]") | in_capitals.contains(alias)
-    return names_vicinity | (stripped.rlike(_BLOCK_HEADER) & stands_out)
-
-
-def _blocks(lines: Column, starts: Column) -> Column:
-    """The texts of the blocks that begin at the line positions ``starts``."""
-
-    def block(start: Column, number: Column) -> Column:
-        end = F.coalesce(F.get(starts, number + 1), F.size(lines))
-        return join_lines(F.slice(lines, start + 1, end - start))
-
-    return F.transform(starts, block)
-
-
-def _is_about_station(block: Column) -> Column:
-    text, alias = F.upper(block), F.col("alias")
-    return (
-        F.substring_index(text, "\n", 1).contains(alias)
-        | text.contains(F.col("station_id"))
-        | text.contains(F.concat(alias, F.lit(" BRIDGE APPROACH")))
-        | text.contains(F.concat(F.lit("VICINITY OF "), alias))
-    )
-
-
-def with_aviation(bulletins: DataFrame) -> DataFrame:
-    """Add ``aviation_text``, ``aviation_filtered`` and the ``method`` that gave it.
-
-    ``blocks`` keeps the sub-headed blocks about the row's station. Failing that, ``lines`` keeps
-    the lines that name its alias or a bridge approach, and failing that the ``whole`` section.
-    """
-    text, lines, is_header = F.col("aviation_text"), F.col("lines"), F.col("is_header")
-
-    def tidy(line: Column, header: Column) -> Column:
-        return F.when(header | (strip(line) == ""), strip(line)).otherwise(line)
-
-    def mentions_station(line: Column) -> Column:
-        return F.upper(line).contains(F.col("alias")) | line.rlike("(?i)BRIDGE APPROACH")
-
-    starts = F.array_compact(F.transform(is_header, lambda header, pos: F.when(header, pos)))
-    blocks = _blocks(F.col("tidy_lines"), F.col("starts"))
-    has_blocks, has_lines = F.size("blocks") > 0, F.exists(lines, mentions_station)
-    return (
-        bulletins.withColumn("aviation_text", once(section("body", AVIATION)))
-        .withColumn("lines", F.split(text, "\n"))
-        .withColumn("is_header", once(F.transform(lines, _is_block_header)))
-        .withColumns({"tidy_lines": F.zip_with(lines, is_header, tidy), "starts": starts})
-        .withColumn("blocks", once(F.filter(blocks, _is_about_station)))
-        .withColumns(
-            {
-                "method": F.when(has_blocks, "blocks").when(has_lines, "lines").otherwise("whole"),
-                "aviation_filtered": F.when(has_blocks, F.array_join("blocks", "\n\n"))
-                .when(has_lines, join_lines(F.filter(lines, mentions_station)))
-                .otherwise(text),
-            }
-        )
-        .drop("lines", "is_header", "tidy_lines", "starts", "blocks")
-    )
-
-
-def flow_named(bulletins: DataFrame) -> DataFrame:
-    """Add the ``flow`` that the short-term section names: offshore, onshore, mixed or neither."""
-    offshore = F.col("short_term_text").rlike("(?i)offshore")
-    onshore = F.col("short_term_text").rlike("(?i)onshore")
-    flow = F.when(offshore & onshore, "mixed").when(offshore, "offshore").when(onshore, "onshore")
-    return bulletins.withColumn("short_term_text", once(section("body", SHORT_TERM))).withColumn(
-        "flow", flow.otherwise("neither")
-    )

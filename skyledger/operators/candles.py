@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import times
 from skyledger.functions.numbers import divide_down, divide_up
+from skyledger.functions.text import message
 from skyledger.operators.ordering import first_per_key, latest_per_key
 
 BAR = ["market_ticker", "bar_ts"]
@@ -80,10 +81,11 @@ def event_day_bars(contracts: DataFrame, candles: DataFrame) -> DataFrame:
     bounds = with_day_bounds(contracts).select(
         "market_ticker", "event_date", "day_start_ts", "day_end_ts"
     )
-    inside = candles.join(bounds, "market_ticker").where(
-        "bar_ts BETWEEN day_start_ts AND day_end_ts"
+    return latest_pulls(
+        candles.join(bounds, "market_ticker")
+        .where("bar_ts BETWEEN day_start_ts AND day_end_ts")
+        .drop("day_start_ts", "day_end_ts")
     )
-    return latest_pulls(inside.drop("day_start_ts", "day_end_ts"))
 
 
 def manifest_rows(contracts: DataFrame, bars: DataFrame) -> DataFrame:
@@ -94,9 +96,7 @@ def manifest_rows(contracts: DataFrame, bars: DataFrame) -> DataFrame:
         F.max("bar_ts").alias("last_bar_ts"),
         F.sum("volume").alias("volume"),
     )
-    key = F.format_string(
-        "%s/%s/%s.json", "series_ticker", F.col("event_date").cast("string"), "suffix"
-    )
+    key = message("%s/%s/%s.json", "series_ticker", "event_date", "suffix")
     return (
         with_day_bounds(contracts)
         .join(stored, ["event_date", "market_ticker"], "left")
@@ -133,9 +133,7 @@ def hourly_prices(catalog: DataFrame, bars: DataFrame) -> DataFrame:
     contracts = with_day_bounds(catalog).withColumn(
         "hours", divide_up(F.col("day_end_ts") - F.col("day_start_ts"), times.HOUR)
     )
-    first_hour = F.greatest(
-        divide_up(F.col("bar_ts") - F.col("day_start_ts"), times.HOUR), F.lit(0)
-    )
+    first_hour = divide_up(F.expr("greatest(bar_ts - day_start_ts, 0)"), times.HOUR)
     changes = (
         quotes(bars)
         .join(contracts, "market_ticker")

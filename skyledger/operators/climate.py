@@ -39,6 +39,20 @@ SECTIONS = (
     SUN,
 )
 
+# The typed parts of a full document: each one's section and fields. A field is filled from the
+# line that bears its name, except that ``day`` comes from YESTERDAY or TODAY.
+DOCUMENT_PARTS = {
+    "temperature": (TEMPERATURE, ["maximum", "minimum", "average"]),
+    "precipitation": (PRECIPITATION, ["day", "month_to_date"]),
+    "snowfall": (SNOWFALL, ["day", "month_to_date"]),
+    "degree_days": (DEGREE_DAYS, ["heating", "cooling"]),
+    "wind": (WIND, ["top_speed", "top_direction"]),
+    "sky_cover": (SKY_COVER, ["average"]),
+    "relative_humidity": (HUMIDITY, ["highest", "lowest"]),
+    "normals": (NORMALS, ["maximum", "minimum", "departure"]),
+    "sunrise_sunset": (SUN, ["sunrise", "sunset"]),
+}
+
 PRELIMINARY_NOTE = "VALID TODAY AS OF 0500 PM LOCAL TIME"
 
 # The day covered, and an issue time like "130 AM PDT TUE MAR 24 2026".
@@ -46,15 +60,14 @@ _SUMMARY_DATE = r"CLIMATE SUMMARY FOR\s+([A-Z]+\s+\d\d?\s+\d{4})"
 _ISSUE_TIME = rf"\n{BLANK}*+(\d{{3,4}}\s+[AP]M(?:\s+[A-Z]{{3}}){{3}}\s+\d\d?\s+\d{{4}})"
 _ANY_HEADING = "|".join(map(re.escape, SECTIONS))
 _FIELD_GAP = r"[ \t]{2,}|\t"
-_CLOCK = r"(?i)\A((?:0?[1-9]|1[0-2]):?[0-5]\d) [AP]M\z"
+_CLOCK = r"(?i)\A(?:0?[1-9]|1[0-2]):?[0-5]\d [AP]M\z"
 
 
 def report_bodies(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``report_text``: the first ``pre`` element's text, else the page's."""
     page = F.col("page")
-    text = F.when(F.col("has_pre"), html.text_runs(html.first_pre(page))).otherwise(
-        strip_line_ends(html.text_runs(page))
-    )
+    whole_page = strip_line_ends(html.text_runs(page))
+    text = F.when(F.col("has_pre"), html.text_runs(html.first_pre(page))).otherwise(whole_page)
     return (
         pages.withColumn("page", once(html.without_code("html", leaving="<>")))
         .withColumn("has_pre", F.coalesce(html.has_pre(page), F.lit(False)))
@@ -77,16 +90,14 @@ def read_pages(pages: DataFrame, stations: DataFrame) -> DataFrame:
     summary_date = times.calendar_date(year, month, day, times.MONTH_NAMES)
     digits, half_day, _, _, month, day, year = (F.get("issue_words", i) for i in range(7))
     issue_date = times.calendar_date(year, month, day, times.MONTH_CODES)
-    listed = pages.withColumnRenamed("source_key", "station_id").join(
-        stations.select("station_id", "tz"), "station_id"
-    )
+    issued_local = times.at_time(issue_date, times.clock_24h(digits, half_day))
+    zones = stations.select("station_id", "tz")
+    listed = pages.withColumnRenamed("source_key", "station_id").join(zones, "station_id")
     return (
         report_bodies(listed)
         .withColumns({"summary_words": words(_SUMMARY_DATE), "issue_words": words(_ISSUE_TIME)})
         .withColumn("summary_date", once(summary_date))
-        .withColumn(
-            "issued_local", once(times.at_time(issue_date, times.clock_24h(digits, half_day)))
-        )
+        .withColumn("issued_local", once(issued_local))
         .withColumns(
             {
                 "issued_at": times.to_instant(F.col("issued_local"), F.col("tz")),
@@ -131,8 +142,9 @@ def _entry(fields: Column) -> Column:
     last = last_element(fields)
     has_clock = (F.size(fields) > 1) & last.rlike(_CLOCK)
     token = F.when(~has_clock | (F.size(fields) > 2), F.upper(F.get(fields, 1)))
-    value = F.regexp_extract(token, rf"\A({DECIMAL_TEXT})R?\z", 1).try_cast("double")
-    code = F.when(value.isNull(), token).when(token.endswith("R"), "R")
+    is_number = token.rlike(rf"\A{DECIMAL_TEXT}R?\z")
+    value = F.when(is_number, F.substring_index(token, "R", 1).try_cast("double"))
+    code = F.when(~is_number, token).when(token.endswith("R"), "R")
     clock = times.clock_24h(F.regexp_replace(last, r"\D", ""), last)
     return F.struct(
         fields[0].alias("label"),
@@ -176,14 +188,14 @@ def with_extremes(reports: DataFrame) -> DataFrame:
     )
 
 
-def _best_per(candidates: DataFrame, keys: list[str]) -> DataFrame:
+def _best_first() -> list[Column | str]:
     """The latest issue wins, so a final report beats a preliminary one."""
-    return first_per_key(candidates, keys, [F.desc("issued_at"), "version_no", "page_id"])
+    return [F.desc("issued_at"), "version_no", "page_id"]
 
 
 def canonical_versions(report_versions: DataFrame) -> DataFrame:
     """The best version per station and day."""
-    return _best_per(report_versions, REPORT)
+    return first_per_key(report_versions, REPORT, _best_first())
 
 
 def _yesterday() -> Column:
@@ -193,9 +205,7 @@ def _yesterday() -> Column:
 def daily_picks(report_versions: DataFrame) -> DataFrame:
     """What daily runs store: yesterday's best version, from the first run that found one."""
     candidates = report_versions.where(F.col("summary_date") == _yesterday())
-    return first_per_key(
-        candidates, REPORT, ["fetched_at", F.desc("issued_at"), "version_no", "page_id"]
-    )
+    return first_per_key(candidates, REPORT, ["fetched_at", *_best_first()])
 
 
 def daily_outcomes(pages_read: DataFrame, stored: DataFrame) -> DataFrame:
@@ -238,34 +248,18 @@ def failed_runs(pages_read: DataFrame) -> DataFrame:
     return runs.where("NOT any_readable").drop("any_readable")
 
 
-# The typed parts of a full document: each one's section, and the labels that fill its fields.
-DOCUMENT_PARTS = {
-    "temperature": (
-        TEMPERATURE,
-        {"maximum": "MAXIMUM", "minimum": "MINIMUM", "average": "AVERAGE"},
-    ),
-    "precipitation": (PRECIPITATION, {"day": "YESTERDAY|TODAY", "month_to_date": "MONTH TO DATE"}),
-    "snowfall": (SNOWFALL, {"day": "YESTERDAY|TODAY", "month_to_date": "MONTH TO DATE"}),
-    "degree_days": (DEGREE_DAYS, {"heating": "HEATING", "cooling": "COOLING"}),
-    "wind": (WIND, {"top_speed": "TOP SPEED", "top_direction": "TOP DIRECTION"}),
-    "sky_cover": (SKY_COVER, {"average": "AVERAGE"}),
-    "relative_humidity": (HUMIDITY, {"highest": "HIGHEST", "lowest": "LOWEST"}),
-    "normals": (NORMALS, {"maximum": "MAXIMUM", "minimum": "MINIMUM", "departure": "DEPARTURE"}),
-    "sunrise_sunset": (SUN, {"sunrise": "SUNRISE", "sunset": "SUNSET"}),
-}
-
-
 def full_documents(reports: DataFrame) -> DataFrame:
     """Each report as a nested document of measurements: ``value``, ``code`` and ``clock_time``."""
 
     def entries(section: str) -> Column:
         return F.col("entries")[SECTIONS.index(section)]
 
-    def part(section: str, fields: dict[str, str]) -> Column:
-        found = {
-            name: _labelled(entries(section), *labels.split("|")) for name, labels in fields.items()
-        }
-        return F.struct(*[entry.dropFields("label").alias(name) for name, entry in found.items()])
+    def measurement(section: str, field: str) -> Column:
+        labels = ["YESTERDAY", "TODAY"] if field == "day" else [field.upper().replace("_", " ")]
+        return _labelled(entries(section), *labels).dropFields("label").alias(field)
+
+    def part(section: str, fields: list[str]) -> Column:
+        return F.struct(*[measurement(section, field) for field in fields])
 
     all_entries = F.transform(F.array(*map(section_text, SECTIONS)), _entries)
     return reports.withColumn("entries", once(all_entries)).select(

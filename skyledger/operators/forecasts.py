@@ -1,37 +1,19 @@
-"""From a bulletin to a priced forecast: candidate events, model inputs, reply checks and audits.
-
-A bulletin has at most three candidate events. They travel with it as an array, and a reply's
-entries as another, so a reply is checked and priced within its own row.
-"""
+"""Accepted forecasts: audit records, revisions and skill."""
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import documents, times
-from skyledger.functions.arrays import first_where, last_element, once
-from skyledger.functions.text import message, strip
-from skyledger.operators import bulletins as bulletin_text
-from skyledger.operators import events as market_events
-from skyledger.operators.ordering import join_latest, latest_per_key, with_previous, with_running
+from skyledger.functions import times
+from skyledger.functions.arrays import total
+from skyledger.functions.text import message
+from skyledger.operators import sections
+from skyledger.operators.ordering import even_slices, latest_per_key, with_previous, with_running
 from skyledger.session import materialized
 
-CANDIDATE_DAYS = 3
 RECOMMENDATION = ["bulletin_path", "target_event_date"]
 
-# The members that a reply must have, and those of each entry of its ``markets``.
-REPLY_KEYS = [
-    "target_event_date",
-    "estimated_max_temp_f",
-    "estimated_range_f",
-    "physical_reasoning",
-    "markets",
-]
-ENTRY_KEYS = ["ticker", "probability_pct", "yes_fair_value_cents"]
-
 # An audit record is the summary of a forecast, followed by the evidence for it.
 SUMMARY_COLUMNS = """
     bulletin_path target_event_date reply_id model_name station_id issued_at event_ticker
@@ -39,316 +21,55 @@ SUMMARY_COLUMNS = """
     aviation_filtered market_lines run_time""".split()
 _EVIDENCE_COLUMNS = """
     issue_date issued_local replied_at fetch_id short_term_text aviation_text warnings
-    markets""".split()
-
-# A template may use any column of the input row in braces.
-INPUT_TEMPLATE = """Forecast the daily high at {station_id} ({city}) from the discussion below.
-Pick the candidate date that it says most about, and spread 100 whole percent over that date's \
-contracts. Answer with one JSON object and nothing else: target_event_date, estimated_max_temp_f, \
-estimated_range_f (low, high), physical_reasoning, and markets, a list of ticker, probability_pct \
-and an equal yes_fair_value_cents for every contract.
-
-Today is {today}, tomorrow {tomorrow} and the day after {day_after_tomorrow}.
-Weekdays: {weekday_map}
-
-Short term:
-{short_term_filtered}
-
-Aviation:
-{aviation_filtered}
-
-Candidates:
-{candidates_json}"""
-
-
-def _priced(contract: Column) -> Column:
-    return F.struct(
-        contract["ticker"].alias("market_ticker"),
-        contract["yes_sub_title"].alias("label"),
-        *[contract[name].alias(name) for name in market_events.STRIKE_FIELDS],
-        *market_events.prices(contract),
-    )
-
-
-def candidate_events(bulletins: DataFrame, events: DataFrame, history: DataFrame) -> DataFrame:
-    """The events of each bulletin's issue day and the next two, with their priced ``contracts``.
-
-    Each is the newest fetch made by the time the bulletin was stored, so that nothing is known
-    ahead of its time. Dates without such a fetch are skipped.
-    """
-    fields = ["yes_sub_title", *market_events.STRIKE_FIELDS, *market_events.PRICE_FIELDS]
-    fetches = market_events.dated_fetches(events, fields)
-    dates = F.array(*[F.date_add("issue_date", days) for days in range(CANDIDATE_DAYS)])
-    wanted = bulletins.where("issue_date IS NOT NULL").select(
-        "bulletin_path", "series_ticker", "stored_at", F.explode(dates).alias("event_date")
-    )
-    known = join_latest(
-        wanted, fetches, market_events.EVENT, "stored_at", ["fetched_at", "fetch_id"]
-    )
-    priced = market_events.fill_from_history(fetches, history).select(
-        "fetch_id", "event_ticker", F.transform("markets", _priced).alias("contracts")
-    )
-    return known.select("bulletin_path", "event_date", "match.fetch_id").join(priced, "fetch_id")
-
-
-def briefings(bulletins: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each timed bulletin with its filtered sections and ``candidates``, or a ``reject_reason``."""
-    event = F.struct("event_date", "event_ticker", "fetch_id", "contracts")
-    gathered = candidates.groupBy("bulletin_path").agg(
-        F.sort_array(F.collect_list(event)).alias("candidates")
-    )
-    reason = (
-        F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
-        .when(F.col("tz").isNull(), "unknown_station")
-        .when(F.col("short_term_text") == "", "no_short_term")
-        .when(F.col("aviation_text") == "", "no_aviation")
-        .when(F.col("candidates").isNull(), "no_market")
-    )
-    return (
-        bulletin_text.with_aviation(bulletin_text.with_short_term(bulletins))
-        .drop("body")
-        .join(gathered, "bulletin_path", "left")
-        .withColumn("reject_reason", reason)
-    )
-
-
-def _fill(template: str) -> Column:
-    parts = []
-    for literal, name, _, _ in string.Formatter().parse(template):
-        parts += [F.lit(literal)] if name is None else [F.lit(literal), F.col(name).cast("string")]
-    return F.concat(*parts)
-
-
-def model_inputs(briefed: DataFrame, template: str = INPUT_TEMPLATE) -> DataFrame:
-    """One model input per bulletin, with a calendar that resolves words such as "Tuesday"."""
-    week = F.sequence(F.lit(0), F.lit(6))
-
-    def weekday(days_ahead: Column) -> Column:
-        return F.lower(F.date_format(F.date_add("issue_date", days_ahead), "EEEE=yyyy-MM-dd"))
-
-    fields = {
-        "today": F.col("issue_date"),
-        "tomorrow": F.date_add("issue_date", 1),
-        "day_after_tomorrow": F.date_add("issue_date", 2),
-        "weekday_map": F.array_join(F.transform(week, weekday), ","),
-        "candidate_dates": F.array_join(F.col("candidates.event_date").cast("array<string>"), ","),
-        "contract_count": F.size(F.flatten("candidates.contracts")),
-        "short_term_filtered": F.col("short_term_filtered"),
-        "aviation_filtered": F.col("aviation_filtered"),
-    }
-    accepted = F.col("reject_reason").isNull()
-    return (
-        briefed.withColumns({**fields, "candidates_json": F.to_json("candidates")})
-        .withColumn("model_input", _fill(template))
-        .select(
-            "bulletin_path",
-            "reject_reason",
-            *[F.when(accepted, F.col(name)).alias(name) for name in [*fields, "model_input"]],
-        )
-    )
-
-
-def market_baseline_replies(briefed: DataFrame) -> DataFrame:
-    """Add a ``reply_text`` that only restates the prices of the earliest event with contracts.
-
-    It ignores the bulletin's words, and so is the yardstick that a language model has to beat.
-    Percents are differences of rounded running shares, which makes them add up to 100.
-    """
-    contracts, weights = F.col("event.contracts"), F.col("weights")
-
-    def weight(contract: Column) -> Column:
-        return F.greatest(contract["mid_cents"], F.lit(1))
-
-    def share_of_first(count: Column) -> Column:
-        return F.round(100 * _total(F.slice(weights, 1, count)) / _total(weights)).cast("int")
-
-    def entry(contract: Column, pos: Column) -> Column:
-        percent = share_of_first(pos + 1) - share_of_first(pos)
-        members = [contract["market_ticker"], percent, percent]
-        return F.struct(*[value.alias(name) for name, value in zip(ENTRY_KEYS, members)])
-
-    favourite = F.element_at(contracts, F.array_position(weights, F.array_max(weights)).cast("int"))
-    low = F.coalesce(favourite["floor_strike"], favourite["cap_strike"])
-    high = F.coalesce(favourite["cap_strike"], favourite["floor_strike"])
-    members = [
-        F.col("event.event_date"),
-        (low + high) / 2,
-        F.struct(low.alias("low"), high.alias("high")),
-        F.lit("The market's own mid prices, scaled to 100."),
-        F.transform(contracts, entry),
-    ]
-    reply = F.struct(*[value.alias(name) for name, value in zip(REPLY_KEYS, members)])
-    return (
-        briefed.withColumn(
-            "event", once(first_where("candidates", lambda event: F.size(event["contracts"]) > 0))
-        )
-        .where("reject_reason IS NULL AND event IS NOT NULL")
-        .withColumn("weights", once(F.transform(contracts, weight)))
-        .withColumn("reply_text", F.to_json(reply))
-    )
+    markets message""".split()
 
+_UPDATE = """Forecast for %s on %s: high %s°F, range %s°F to %s°F
+From %s by %s
 
-def parse_replies(replies: DataFrame) -> DataFrame:
-    """Add the typed members of ``reply_text``. Numbers are truncated; wrong types are null."""
+%s
 
-    def whole(value: Column) -> Column:
-        return documents.typed(value, "double").try_cast("int")
+%s"""
+_UPDATE_VALUES = """
+    station_id target_event_date estimated_max_temp_f range_low_f range_high_f bulletin_path
+    model_name physical_reasoning market_lines""".split()
 
-    def entry(members: Column) -> Column:
-        return F.struct(
-            documents.typed(members["ticker"], "string").alias("ticker"),
-            whole(members["probability_pct"]).alias("percent"),
-            whole(members["yes_fair_value_cents"]).alias("cents"),
-        )
 
-    reply, bounds = F.col("reply"), F.col("bounds")
-    document = documents.as_object(documents.parse_document("reply_text"), REPLY_KEYS)
-    return (
-        replies.withColumn("reply", once(document))
-        .withColumn("bounds", documents.as_object(reply["estimated_range_f"], ["low", "high"]))
-        .withColumns(
-            {
-                "is_object": reply.isNotNull(),
-                "target_text": documents.typed(reply["target_event_date"], "string"),
-                "estimated_max_temp_f": whole(reply["estimated_max_temp_f"]),
-                "has_range": bounds.isNotNull(),
-                "range_low_f": whole(bounds["low"]),
-                "range_high_f": whole(bounds["high"]),
-                "physical_reasoning": strip(documents.typed(reply["physical_reasoning"], "string")),
-                "entries": F.transform(documents.as_objects(reply["markets"], ENTRY_KEYS), entry),
-            }
-        )
-        .drop("reply", "bounds")
-    )
+def recommendations(priced: DataFrame) -> DataFrame:
+    """The last accepted reply per bulletin and target date."""
+    return latest_per_key(priced, RECOMMENDATION, ["replied_at", "reply_id"])
 
 
-def _total(numbers: Column | str) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
-
-
-def _reject_reason() -> Column:
-    """The first check that a reply fails."""
-    offered, answered = F.col("target.contracts.market_ticker"), F.col("entries.ticker")
-
-    def lacks(tickers: Column, ticker: Column) -> Column:
-        return ~F.coalesce(F.array_contains(tickers, ticker), F.lit(False))
-
-    def entry_fault(entry: Column) -> Column:
-        agrees = F.coalesce(entry["percent"] == entry["cents"], F.lit(False))
-        return F.when(lacks(offered, entry["ticker"]), "unknown_ticker").when(
-            ~agrees, "value_mismatch"
-        )
-
-    has_keys = F.expr(
-        "target_text IS NOT NULL AND estimated_max_temp_f IS NOT NULL AND has_range"
-        " AND physical_reasoning IS NOT NULL AND entries IS NOT NULL"
-    )
-    return F.coalesce(
-        F.when(F.col("candidates").isNull(), "no_input")
-        .when(~F.col("is_object"), "bad_json")
-        .when(~has_keys, "missing_key")
-        .when(F.col("target").isNull(), "bad_date"),
-        F.get(F.array_compact(F.transform("entries", entry_fault)), 0),
-        F.when(F.exists(offered, lambda ticker: lacks(answered, ticker)), "missing_ticker")
-        .when(_total("entries.percent") != 100, "bad_total")
-        .when(F.expr("range_low_f IS NULL OR range_high_f IS NULL"), "bad_range"),
-    )
-
-
-def _warnings() -> Column:
-    """Oddities that do not reject a reply."""
-    repeats = F.size(F.array_distinct("entries.ticker")) < F.size("entries")
-    out_of_range = F.exists("entries.percent", lambda percent: ~percent.between(0, 100))
-    return F.concat_ws(
-        ",",
-        F.when(repeats, "repeated_ticker"),
-        F.when(out_of_range, "percent_range"),
-        F.when(F.expr("range_low_f > range_high_f"), "inverted_range"),
-    )
-
-
-def check_replies(replies: DataFrame, briefed: DataFrame) -> DataFrame:
-    """Each reply with its bulletin, ``target`` event, ``reject_reason`` and ``warnings``."""
-    inputs = briefed.where("reject_reason IS NULL").drop("reject_reason")
-    target = first_where(
-        "candidates", lambda event: event["event_date"].cast("string") == F.col("target_text")
-    )
-    return (
-        parse_replies(replies)
-        .join(inputs, "bulletin_path", "left")
-        .withColumn("target", once(target))
-        .withColumn("reject_reason", once(_reject_reason()))
-        .withColumn("warnings", F.when(F.col("reject_reason").isNull(), _warnings()))
-        .drop("candidates")
-    )
-
-
-def priced_replies(checked: DataFrame) -> DataFrame:
-    """The accepted replies with ``markets``: fair values beside prices, in display order.
-
-    That order is by floor strike, then label, nulls last.
-    """
-
-    def sortable(entry: Column, pos: Column) -> Column:
-        contract = F.col("answered")[pos]
-        quoted = [
-            "label",
-            "floor_strike",
-            "cap_strike",
-            "bid_cents",
-            "ask_cents",
-            "last_cents",
-            "mid_cents",
-        ]
-        market = F.struct(
-            pos.alias("entry_pos"),
-            entry["ticker"].alias("market_ticker"),
-            entry["percent"].alias("yes_fair_value_cents"),
-            (100 - entry["percent"]).alias("no_fair_value_cents"),
-            *[contract[name].alias(name) for name in quoted],
-        )
-        floor, label = contract["floor_strike"], contract["label"]
-        return F.struct(floor.isNull(), floor, label.isNull(), label, market.alias("market"))
-
-    def contract_of(ticker: Column) -> Column:
-        return last_element(F.filter("target.contracts", lambda c: c["market_ticker"] == ticker))
-
-    return (
-        checked.where("reject_reason IS NULL")
-        .withColumn("answered", once(F.transform("entries.ticker", contract_of)))
-        .withColumn("markets", once(F.sort_array(F.transform("entries", sortable))["market"]))
-        .withColumn("target_event_date", F.col("target.event_date"))
-        .drop("answered", "entries")
-    )
-
-
-def audit_records(priced: DataFrame, run_time: Column) -> DataFrame:
-    """The latest accepted forecast per bulletin and target date, with all that it was made from."""
+def audit_records(recommended: DataFrame, briefed: DataFrame, run_time: Column) -> DataFrame:
+    """Each recommendation with its model-against-market summary and all that it was made from."""
 
     def line(market: Column) -> Column:
-        return message(
-            "%s: AI %s¢ | Mkt %s¢",
-            market["label"],
-            market["yes_fair_value_cents"],
-            market["mid_cents"],
-        )
+        shown = [market[name] for name in ("label", "yes_fair_value_cents", "mid_cents")]
+        return message("%s: AI %s¢ | Mkt %s¢", *shown)
 
+    texts = sections.filter_aviation(sections.filter_short_term(briefed)).select(
+        "bulletin_path",
+        "short_term_text",
+        "short_term_filtered",
+        "aviation_text",
+        "aviation_filtered",
+        times.wall_clock("issued_at", F.col("tz")).alias("issued_local"),
+    )
     return (
-        latest_per_key(priced, RECOMMENDATION, ["replied_at", "reply_id"])
+        recommended.join(texts, "bulletin_path")
         .withColumns(
             {
                 "event_ticker": F.col("target.event_ticker"),
                 "fetch_id": F.col("target.fetch_id"),
                 "market_lines": F.array_join(F.transform("markets", line), "\n"),
-                "issued_local": times.wall_clock("issued_at", F.col("tz")),
                 "run_time": run_time,
             }
         )
+        .withColumn("message", message(_UPDATE, *_UPDATE_VALUES))
         .select(*SUMMARY_COLUMNS, *_EVIDENCE_COLUMNS)
     )
 
 
-def revisions(records: DataFrame) -> DataFrame:
+def revisions(recommended: DataFrame) -> DataFrame:
     """How each forecast moved from the previous bulletin's forecast for the same station and day.
 
     ``mass_moved_pct`` is half the total change in probability over all tickers.
@@ -359,15 +80,15 @@ def revisions(records: DataFrame) -> DataFrame:
         F.col("markets.market_ticker").alias("ticker"),
         F.col("markets.yes_fair_value_cents").alias("cents"),
     )
-    hour = times.time_slice("issued_at", times.HOUR)
-    lean = records.select(*day, *order, "estimated_max_temp_f", stakes.alias("stakes"))
+    lean = recommended.select(*day, *order, "estimated_max_temp_f", stakes.alias("stakes"))
     lean = materialized(lean, "forecast-stakes")
-    linked = with_previous(lean, day, order, hour, ["estimated_max_temp_f", "stakes"])
-    numbered = with_running(linked, day, order, hour, {"number": (F.sum, F.lit(1))})
+    slice_no = even_slices(lean, order)
+    linked = with_previous(lean, day, order, slice_no, ["estimated_max_temp_f", "stakes"])
+    numbered = with_running(linked, day, order, slice_no, {"number": (F.sum, F.lit(1))})
 
     def change(ticker: Column) -> Column:
         now, before = (
-            _total(F.filter(side, lambda stake: stake["ticker"] == ticker)["cents"])
+            total(F.filter(side, lambda stake: stake["ticker"] == ticker)["cents"])
             for side in ("stakes", "previous.stakes")
         )
         return F.abs(now - before)
@@ -379,11 +100,11 @@ def revisions(records: DataFrame) -> DataFrame:
         (F.col("number") - 1).cast("int").alias("revision_pos"),
         "estimated_max_temp_f",
         F.expr("estimated_max_temp_f - previous.estimated_max_temp_f AS estimate_change_f"),
-        (_total(F.transform(tickers, change)) / 2).alias("mass_moved_pct"),
+        (total(F.transform(tickers, change)) / 2).alias("mass_moved_pct"),
     )
 
 
-def skill_scores(records: DataFrame, reports: DataFrame, catalog: DataFrame) -> DataFrame:
+def skill_scores(recommended: DataFrame, reports: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per model and lead time: error against final climate reports, and Brier scores.
 
     A forecast is scored, for the model and for the market's mid prices alike, only if all its
@@ -402,13 +123,14 @@ def skill_scores(records: DataFrame, reports: DataFrame, catalog: DataFrame) ->
         "range_low_f",
         "range_high_f",
     ]
+    in_range = F.expr("max_temp_f BETWEEN range_low_f AND range_high_f")
     complete = F.bool_and(F.expr("mid_cents IS NOT NULL AND won IS NOT NULL"))
 
     def brier(cents: str) -> Column:
         return F.when(complete, F.sum((F.col(cents) / 100 - F.col("won").cast("int")) ** 2))
 
     return (
-        records.select(*forecast, F.inline("markets"))
+        recommended.select(*forecast, F.inline("markets"))
         .join(catalog.select("market_ticker", "won"), "market_ticker", "left")
         .groupBy(*forecast)
         .agg(brier("yes_fair_value_cents").alias("model"), brier("mid_cents").alias("market"))
@@ -418,9 +140,7 @@ def skill_scores(records: DataFrame, reports: DataFrame, catalog: DataFrame) ->
             F.count("*").alias("forecasts"),
             F.count("max_temp_f").alias("verified"),
             F.avg(F.expr("abs(estimated_max_temp_f - max_temp_f)")).alias("mean_abs_error_f"),
-            F.count_if(F.expr("max_temp_f BETWEEN range_low_f AND range_high_f")).alias(
-                "range_hits"
-            ),
+            F.count_if(in_range).alias("range_hits"),
             F.count("model").alias("scored"),
             F.avg("model").alias("model_brier"),
             F.avg("market").alias("market_brier"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
-from skyledger.functions.text import message, null_if_empty
+from skyledger.functions.text import message
 from skyledger.operators.ordering import so_far, with_previous
 
 # Each metric's name in a message, and the column for its peak in an incident.
@@ -26,19 +26,17 @@ def classify(samples: DataFrame, threshold: float = WARNING_PERCENT) -> DataFram
         return F.when(F.col(metric) >= threshold, F.format_string(f"High {name}: %.1f%%", metric))
 
     issues = F.concat_ws(", ", *[issue(metric, name) for metric, name in METRICS.items()])
-    return samples.withColumns(
-        {
-            "status": F.when(F.greatest(*METRICS) >= threshold, "warning").otherwise("healthy"),
-            "issues": F.coalesce(null_if_empty(issues), F.lit("none")),
-        }
-    ).withColumn(
-        "message",
-        message(_HEARTBEAT, "host", "status", times.iso_text("sampled_at"), *METRICS, "issues"),
+    warns = F.greatest(*METRICS) >= threshold
+    text = message(_HEARTBEAT, "host", "status", times.iso_text("sampled_at"), *METRICS, "issues")
+    return (
+        samples.withColumn("status", F.when(warns, "warning").otherwise("healthy"))
+        .withColumn("issues", F.when(warns, issues).otherwise("none"))
+        .withColumn("message", text)
     )
 
 
 def _join_stretches(stretches: DataFrame, scope: list[str], max_gap: int) -> DataFrame:
-    """Within ``scope``, merge each warning stretch with those that directly follow it."""
+    """Within ``scope``, merge a warning stretch into the one before, if it ``may_join``."""
     in_order = Window.partitionBy(*scope).orderBy("started_at")
     previous = F.col("previous")
     continues = (
@@ -47,16 +45,11 @@ def _join_stretches(stretches: DataFrame, scope: list[str], max_gap: int) -> Dat
         & F.col("may_join")
         & (F.col("started_at") <= previous["ended_at"] + times.seconds(max_gap))
     )
+    starts_anew = previous.isNull() | ~continues
     return (
-        stretches.withColumns(
-            {
-                "previous": F.lag(F.struct("warns", "ended_at")).over(in_order),
-                "is_last": F.lead("started_at").over(in_order).isNull(),
-            }
-        )
-        .withColumn(
-            "stretch_no", F.count_if(~F.coalesce(continues, F.lit(False))).over(so_far(in_order))
-        )
+        stretches.withColumn("previous", F.lag(F.struct("warns", "ended_at")).over(in_order))
+        .withColumn("is_last", F.lead("started_at").over(in_order).isNull())
+        .withColumn("stretch_no", F.count_if(starts_anew).over(so_far(in_order)))
         .groupBy(*scope, "stretch_no", "warns")
         .agg(
             F.min("started_at").alias("started_at"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import times
 from skyledger.functions.numbers import report_degrees_f, round_half_even
 from skyledger.functions.text import message
-from skyledger.operators.ordering import latest_per_key, with_previous, with_running
+from skyledger.operators.ordering import even_slices, latest_per_key, with_previous, with_running
 
 STATION_DAY = ["station_id", "local_date"]
 ARRIVAL_ORDER = ["landed_at", "file_path", "rec_no"]
@@ -113,7 +113,7 @@ def briefs(arrivals: DataFrame, earlier_briefs: DataFrame | None = None) -> Data
         arrivals.withColumnRenamed("local_date", "market_date"),
         keys=day,
         order=ARRIVAL_ORDER,
-        slice_no=times.time_slice("landed_at", times.HOUR),
+        slice_no=even_slices(arrivals, ARRIVAL_ORDER),
         totals={
             "max_c": (F.max, temp),
             "min_c": (F.min, temp),
@@ -167,7 +167,7 @@ def feed_quality(observations: DataFrame, stations: DataFrame) -> DataFrame:
         rows.where(usable),
         keys=["icao_id", "obs_time"],
         order=ARRIVAL_ORDER,
-        slice_no=times.time_slice("landed_at", times.HOUR),
+        slice_no=even_slices(observations, ARRIVAL_ORDER),
         columns=content,
     )
     verdict = (

@@ -1,8 +1,7 @@
-"""Probabilities for temperature brackets: from the weather's history, and as implied by prices."""
+"""The chance that each temperature bracket wins, from the history of remaining rises."""
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterator
 
@@ -13,15 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators import rise
-from skyledger.operators.candles import STATION_EVENT
 from skyledger.operators.observations import STATION_DAY
 
 # Tasks get the functions below with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NO_BOUND = 2**62
-_MAX_NEWTON_STEPS = 200
-_erfc = np.vectorize(math.erfc, otypes=[float])
 
 
 def _per_list(lists: pa.Array, *names: str) -> Iterator[tuple[np.ndarray, ...]]:
@@ -46,14 +42,26 @@ def _count_earlier_rises(histories: pa.Array, questions: pa.Array) -> pa.Array:
         below[days.searchsorted(seen_on) + 1, rises.searchsorted(seen) + 1] = times
         below = below.cumsum(axis=0).cumsum(axis=1)
         day = days.searchsorted(asked_on)
+        start, stop = rises.searchsorted(rise_from), rises.searchsorted(rise_below)
         samples.append(below[day, -1])
-        wins.append(
-            below[day, rises.searchsorted(rise_below)] - below[day, rises.searchsorted(rise_from)]
-        )
+        wins.append(below[day, stop] - below[day, start])
     counts = [np.concatenate(samples), np.concatenate(wins).clip(min=0)]
     offsets = np.cumsum([0, *map(len, samples)], dtype=np.int32)
-    return pa.ListArray.from_arrays(
-        offsets, pa.StructArray.from_arrays(counts, ["samples", "wins"])
+    answers = pa.StructArray.from_arrays(counts, ["samples", "wins"])
+    return pa.ListArray.from_arrays(offsets, answers)
+
+
+def _question(bracket: Column) -> Column:
+    """The range of rises that takes this row's high so far into ``bracket``, once rounded."""
+
+    def rise_to_reach(degrees_f: Column) -> Column:
+        return degrees_f.cast("bigint") * 100 - 50 - F.col("running_max")
+
+    return F.struct(
+        "day_no",
+        F.coalesce(rise_to_reach(bracket["low_f"]), F.lit(-_NO_BOUND)).alias("rise_from"),
+        F.coalesce(rise_to_reach(bracket["high_f"]) + 100, F.lit(_NO_BOUND)).alias("rise_below"),
+        F.struct(bracket.alias("bracket"), "obs_ts", "running_max").alias("about"),
     )
 
 
@@ -66,155 +74,38 @@ def win_probabilities(
     would end the day inside the bracket. Days are never paired up: each station, hour and bucket
     is reduced to counts per day, which the calendar bounds, and summed up once.
     """
-    state = F.col("state")
-    day_no = F.unix_date("local_date").alias("day_no")
-
-    def rise_to_round_to(degrees_f: Column) -> Column:
-        return degrees_f.cast("bigint") * 100 - 50 - state["running_max"]
-
-    def question(bracket: Column) -> Column:
-        return F.struct(
-            day_no,
-            F.coalesce(rise_to_round_to(bracket["low_f"]), F.lit(-_NO_BOUND)).alias("rise_from"),
-            F.coalesce(rise_to_round_to(bracket["high_f"]) + 100, F.lit(_NO_BOUND)).alias(
-                "rise_below"
-            ),
-            F.struct(bracket.alias("bracket"), state).alias("about"),
-        )
-
     brackets = (
         catalog.where("has_bracket")
         .groupBy("station_id", F.col("event_date").alias("local_date"))
         .agg(F.collect_list(F.struct("market_ticker", "low_f", "high_f", "won")).alias("brackets"))
     )
     last_of_hour = F.max("obs_ts").over(Window.partitionBy(*STATION_DAY, "hour_local"))
+    questions = F.when(F.col("is_last_of_hour"), F.transform("brackets", _question))
     cells = (
         rise.daily_counts(progression)
-        .withColumn(
-            "state", F.when(F.col("obs_ts") == last_of_hour, F.struct("obs_ts", "running_max"))
-        )
+        .withColumn("is_last_of_hour", F.col("obs_ts") == last_of_hour)
+        .withColumn("day_no", F.unix_date("local_date"))
         .join(brackets, STATION_DAY, "left")
         .groupBy(*rise.MODEL_CELL)
         .agg(
-            F.collect_list(F.struct(day_no, "rise", "times")).alias("history"),
-            F.flatten(
-                F.collect_list(F.when(state.isNotNull(), F.transform("brackets", question)))
-            ).alias("questions"),
+            F.collect_list(F.struct("day_no", "rise", "times")).alias("history"),
+            F.flatten(F.collect_list(questions)).alias("questions"),
         )
         .where("size(questions) > 0")
     )
     count = F.arrow_udf(_count_earlier_rises, "array<struct<samples bigint, wins bigint>>")
     ranges = F.transform("questions", lambda asked: asked.dropFields("about"))
     return (
-        cells.withColumn("counts", count("history", ranges))
-        .select(
-            *rise.STATION_HOUR,
-            F.inline(F.arrays_zip(F.col("questions.about").alias("about"), "counts")),
-        )
+        cells.withColumns({"counts": count("history", ranges), "about": F.col("questions.about")})
+        .select(*rise.STATION_HOUR, F.inline(F.arrays_zip("about", "counts")))
         .where(F.col("counts.samples") >= settings.min_bucket_samples)
         .selectExpr(
             "about.bracket.market_ticker",
-            "about.state.obs_ts",
+            "about.obs_ts",
             *rise.STATION_HOUR,
-            "about.state.running_max / 100 AS running_max_f",
+            "about.running_max / 100 AS running_max_f",
             "counts.*",
             "counts.wins / counts.samples AS probability",
             "about.bracket.won",
         )
     )
-
-
-class _BracketLikelihood:
-    """The weighted log-likelihood of many events' brackets under normal distributions.
-
-    Edges are standardised as ``slope * edge - shift``; the likelihood is concave in those two.
-    """
-
-    def __init__(self, event: np.ndarray, low: np.ndarray, high: np.ndarray, weight: np.ndarray):
-        self.event, self.low, self.high = event, low, high
-        self.weight = weight / np.bincount(event, weight)[event]
-
-    def mean(self, per_bracket: np.ndarray) -> np.ndarray:
-        """The weighted mean over each event's brackets."""
-        return np.bincount(self.event, self.weight * per_bracket)
-
-    def _scores(self, slope: np.ndarray, shift: np.ndarray) -> tuple[np.ndarray, ...]:
-        z_low, z_high = (
-            slope[self.event] * edge - shift[self.event] for edge in (self.low, self.high)
-        )
-        # Measuring from the nearer tail keeps a far bracket's small mass accurate.
-        side = np.where(z_low > 0, 1.0, -1.0)
-        mass = side * (_erfc(side * z_low / math.sqrt(2)) - _erfc(side * z_high / math.sqrt(2))) / 2
-        return z_low, z_high, mass
-
-    def value_and_step(self, slope: np.ndarray, shift: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The likelihood at a point, and Newton's step from there as rows of slope and shift."""
-        z_low, z_high, mass = self._scores(slope, shift)
-
-        def across(edge_power: int, z_power: int) -> np.ndarray:
-            def term(edge: np.ndarray, z: np.ndarray) -> np.ndarray:
-                return np.where(
-                    np.isinf(edge), 0.0, edge**edge_power * z**z_power * np.exp(-z * z / 2)
-                )
-
-            return (
-                (term(self.high, z_high) - term(self.low, z_low)) / (mass * math.sqrt(2 * math.pi))
-            )
-
-        by_slope, by_shift = across(1, 0), -across(0, 0)
-        g1, g2 = self.mean(by_slope), self.mean(by_shift)
-        h11 = self.mean(by_slope**2 + across(2, 1))
-        h12 = self.mean(by_slope * by_shift - across(1, 1))
-        h22 = self.mean(by_shift**2 + across(0, 1))
-        step = np.array([h22 * g1 - h12 * g2, h11 * g2 - h12 * g1]) / (h11 * h22 - h12**2)
-        return self.mean(np.log(mass)), step
-
-
-def _fit_normals(ladders: pa.Array) -> pa.Array:
-    """The best-fitting mean and deviation for each list of brackets, by damped Newton steps."""
-    event = np.repeat(np.arange(len(ladders)), ladders.value_lengths().to_numpy())
-    low, high, weight = (field.to_numpy() for field in ladders.flatten().flatten())
-    middle = np.where(np.isinf(low), high - 1, np.where(np.isinf(high), low + 1, (low + high) / 2))
-    raw = _BracketLikelihood(event, low, high, weight)
-    centre = raw.mean(middle)
-    spread = np.sqrt(raw.mean((middle - centre[event]) ** 2))
-    likelihood = _BracketLikelihood(event, low - centre[event], high - centre[event], weight)
-
-    point, damping = np.array([1 / (spread + 0.5), np.zeros_like(centre)]), np.ones_like(centre)
-    with np.errstate(all="ignore"):
-        value, step = likelihood.value_and_step(*point)
-        for _ in range(_MAX_NEWTON_STEPS):
-            if not np.any(np.abs(damping * step) > 1e-11):
-                break
-            trial = point + damping * step
-            trial_value, trial_step = likelihood.value_and_step(*trial)
-            better = (trial[0] > 0) & (trial_value >= value - 1e-13)
-            point, step = np.where(better, trial, point), np.where(better, trial_step, step)
-            value, damping = (
-                np.where(better, trial_value, value), np.where(better, 1.0, damping / 2)
-            )
-    slope, shift = point
-    return pa.StructArray.from_arrays(
-        [centre + shift / slope, 1 / slope], ["implied_mean_f", "implied_sd_f"]
-    )
-
-
-def implied_temperatures(prices: DataFrame, min_brackets: int = 3) -> DataFrame:
-    """Per event and hour, the normal distribution of the high that best explains its prices.
-
-    A bracket reaches half a degree beyond its bounds and weighs as much as its mid price. Hours
-    with too few priced brackets, or with overlapping ones, have no fit.
-    """
-    low = F.coalesce(F.col("low_f") - 0.5, F.lit(-math.inf)).alias("low")
-    high = F.coalesce(F.col("high_f") + 0.5, F.lit(math.inf)).alias("high")
-    overlaps = F.filter("ladder", lambda step, pos: step["low"] < F.get("ladder", pos - 1)["high"])
-    fit = F.arrow_udf(_fit_normals, "implied_mean_f double, implied_sd_f double")
-    return (
-        prices.where((F.col("mid_cents") > 0) & F.col("has_bracket") & (low < high))
-        .groupBy(*STATION_EVENT, "hour_ts")
-        .agg(F.sort_array(F.collect_list(F.struct(low, high, "mid_cents"))).alias("ladder"))
-        .withColumn("brackets", F.size("ladder"))
-        .where((F.col("brackets") >= min_brackets) & (F.size(overlaps) == 0))
-        .withColumn("fit", fit("ladder"))
-        .select("station_id", "hour_ts", "event_date", "brackets", "fit.*")
-    )

@@ -1,8 +1,10 @@
 """Order-dependent work per key that does not send a hot key to one task.
 
 A window over a station or a host alone would give one task all of its history. These operators
-run their windows within *slices* of time, and pass only a row or two per slice on to the slices
-that follow. ``slice_no`` must never decrease along ``order``.
+run their windows within *slices* of the order, and pass only a row or two per slice on to the
+slices that follow. ``slice_no`` must never decrease along ``order``. Slices of time will do where
+a key has at most one row per instant; :func:`even_slices` is for rows that may hold any number of
+copies.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from skyledger.functions.times import DAY, seconds, time_slice
 
@@ -43,6 +46,25 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
+def even_slices(rows: DataFrame, order: Sequence[str]) -> Column:
+    """A ``slice_no`` that cuts ``rows`` into about equal parts, a few per shuffle partition.
+
+    The cuts are a fixed number of rows picked by hash, and a row finds its place among them by
+    bisection. A hot key or instant is spread over many parts, and no result depends on the cuts.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strides = [2**level for level in range(partitions.bit_length(), -1, -1)]
+    place = F.struct(*order)
+    picked = rows.select(*order).orderBy(F.xxhash64(*order)).limit(sum(strides))
+    as_json = picked.agg(F.to_json(F.collect_list(place))).first()[0]
+    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(picked.schema)))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Order, slice_no: Column, columns: Sequence[str]
 ) -> DataFrame:

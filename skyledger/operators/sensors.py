@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
-from skyledger.functions.numbers import finite, sensor_degrees_f
+from skyledger.functions.numbers import finite, quotient, sensor_degrees_f
 from skyledger.functions.text import strip
 from skyledger.operators.observations import STATION_DAY
 from skyledger.operators.ordering import with_previous
@@ -132,17 +132,14 @@ def minutes(readings: DataFrame, stations: DataFrame) -> DataFrame:
         .drop("station_id")
         .join(names, "name")
     )
-    minute = F.timestamp_seconds(F.expr("observation_time - pmod(observation_time, 60)"))
-    temp_f = sensor_degrees_f(F.col("temp_c"))
+    minute = F.expr("timestamp_seconds(observation_time - pmod(observation_time, 60)) AS minute_ts")
+    temp_f = sensor_degrees_f(F.col("temp_c")).alias("temp_f")
     return latest_revisions(
         _in_celsius(tracked, readings)
-        .select(
-            *REVISION_ORDER, "station_id", "tz", minute.alias("minute_ts"), temp_f.alias("temp_f")
-        )
+        .select(*REVISION_ORDER, "station_id", "tz", minute, temp_f)
         .distinct()
-        .withColumns(
-            {"local_date": times.local_date("minute_ts", F.col("tz")), "versions": F.lit(1)}
-        )
+        .withColumn("local_date", times.local_date("minute_ts", F.col("tz")))
+        .withColumn("versions", F.lit(1))
     )
 
 
@@ -178,9 +175,7 @@ def outages(sensor_minutes: DataFrame, longer_than_minutes: int = 30) -> DataFra
         slice_no=times.time_slice("minute_ts", times.DAY),
         columns=["minute_ts", "temp_f"],
     )
-    gap = times.time_slice("minute_ts", times.MINUTE) - times.time_slice(
-        "previous.minute_ts", times.MINUTE
-    )
+    gap = quotient(times.seconds_between("previous.minute_ts", "minute_ts"), times.MINUTE)
     return linked.select(
         "station_id",
         F.col("previous.minute_ts").alias("last_seen"),

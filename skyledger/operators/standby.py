@@ -38,20 +38,17 @@ def timetable(silver: DataFrame) -> DataFrame:
 def route_options(departures: DataFrame) -> DataFrame:
     """Rank each airport's routes by their number of departures per day; ties share a rank."""
     route_day = ["dep_iata", "arr_iata", "travel_date"]
-    previous = F.lag("dep_scheduled_utc").over(
-        Window.partitionBy(*route_day).orderBy("dep_scheduled_utc")
-    )
+    in_time = Window.partitionBy(*route_day).orderBy("dep_scheduled_utc")
+    wait = times.seconds_between("previous", "dep_scheduled_utc")
     by_options = Window.partitionBy("dep_iata", "travel_date").orderBy(F.desc("flight_options"))
     return (
-        departures.withColumn("previous", previous)
+        departures.withColumn("previous", F.lag("dep_scheduled_utc").over(in_time))
         .groupBy(*route_day)
         .agg(
             F.count("*").alias("flight_options"),
             F.min("dep_scheduled_utc").alias("first_departure"),
             F.max("dep_scheduled_utc").alias("last_departure"),
-            F.max(times.seconds_between("previous", "dep_scheduled_utc")).alias(
-                "longest_wait_seconds"
-            ),
+            F.max(wait).alias("longest_wait_seconds"),
         )
         .withColumn("route_rank", F.rank().over(by_options))
     )
@@ -118,10 +115,15 @@ def onward_options(
     )
 
 
-def busiest_airport(departures: DataFrame) -> str | None:
-    """The airport with the most departures, the least code on a tie; None without departures."""
-    busiest = departures.groupBy("dep_iata").count().orderBy(F.desc("count"), "dep_iata").first()
-    return busiest and busiest["dep_iata"]
+def _routes(departures: DataFrame) -> DataFrame:
+    return departures.groupBy("dep_iata", "arr_iata").agg(F.count("*").alias("departures"))
+
+
+def _busiest_airport(routes: DataFrame) -> Column:
+    """The airport with the most departures, the least code on a tie, as a literal."""
+    totals = routes.groupBy("dep_iata").agg(F.sum("departures").alias("departures"))
+    busiest = totals.orderBy(F.desc("departures"), "dep_iata").first()
+    return F.lit(busiest and busiest["dep_iata"]).cast("string")
 
 
 def _extend_journeys(
@@ -134,18 +136,16 @@ def _extend_journeys(
     """
     for legs in count(1):
         longer = fly_on(journeys.where(F.col("legs") == legs - 1)).withColumn("legs", F.lit(legs))
-        journeys = materialized(
-            first_per_key(journeys.unionByName(longer), keys, order), "journeys"
-        )
+        best = first_per_key(journeys.unionByName(longer), keys, order)
+        journeys = materialized(best, "journeys")
         if journeys.where(F.col("legs") == legs).isEmpty():
             return journeys
 
 
 def fewest_legs(departures: DataFrame) -> DataFrame:
     """For every airport, the fewest flights from the busiest one and the last stop on the way."""
-    departures = materialized(departures.select("dep_iata", "arr_iata"), "departures")
-    home = F.lit(busiest_airport(departures)).cast("string")
-    routes = materialized(departures.distinct(), "routes")
+    routes = materialized(_routes(departures), "routes")
+    home = _busiest_airport(routes)
     airports = routes.select(F.explode(F.array("dep_iata", "arr_iata")).alias("airport")).distinct()
 
     def fly_on(journeys: DataFrame) -> DataFrame:
@@ -164,15 +164,14 @@ def fewest_legs(departures: DataFrame) -> DataFrame:
 def earliest_arrivals(departures: DataFrame, min_wait: int = MIN_CONNECTION) -> DataFrame:
     """Per travel date, the earliest arrival at each airport from the busiest one, and its legs."""
     departures = materialized(departures, "departures")
-    home = F.lit(busiest_airport(departures)).cast("string")
+    home = _busiest_airport(_routes(departures))
     usable = departures.where("arrives_at IS NOT NULL").where(F.col("arr_iata") != home)
 
     def fly_on(journeys: DataFrame) -> DataFrame:
         ready_at = F.col("earliest_arrival") + times.seconds(min_wait)
+        waiting = journeys.withColumnRenamed("airport", "dep_iata")
         return (
-            usable.join(
-                journeys.withColumnRenamed("airport", "dep_iata"), ["travel_date", "dep_iata"]
-            )
+            usable.join(waiting, ["travel_date", "dep_iata"])
             .where((F.col("legs") == 0) | (F.col("dep_scheduled_utc") >= ready_at))
             .selectExpr("travel_date", "arr_iata AS airport", "arrives_at AS earliest_arrival")
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,19 +18,15 @@ def reconcile_highs(ranges: DataFrame, sensor_minutes: DataFrame, reports: DataF
     """Each day's high in the hourly reports, the sensor and the climate report, and their gaps."""
     day = ["station_id", "local_date"]
     sources = ["report_high_f", "sensor_high_f", "climate_high_f"]
-    highs = (
-        ranges.selectExpr(*day, "high_f AS report_high_f")
-        .unionByName(sensor_minutes.selectExpr(*day, "temp_f AS sensor_high_f"), True)
-        .unionByName(
-            reports.selectExpr(
-                "station_id", "summary_date AS local_date", "max_temp_f AS climate_high_f"
-            ),
-            True,
-        )
-    )
-    verdict = F.when(F.size(F.array_compact(F.array(*sources))) == 1, "single").when(
-        F.col("spread_f") == 0, "agree"
-    )
+    official = reports.withColumnRenamed("summary_date", "local_date")
+    parts = [
+        ranges.selectExpr(*day, "high_f AS report_high_f"),
+        sensor_minutes.selectExpr(*day, "temp_f AS sensor_high_f"),
+        official.selectExpr(*day, "max_temp_f AS climate_high_f"),
+    ]
+    highs = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    is_single = F.size(F.array_compact(F.array(*sources))) == 1
+    verdict = F.when(is_single, "single").when(F.col("spread_f") == 0, "agree").otherwise("differ")
     return (
         highs.dropna(how="all", subset=sources)
         .groupBy(*day)
@@ -40,7 +38,7 @@ def reconcile_highs(ranges: DataFrame, sensor_minutes: DataFrame, reports: DataF
                 "spread_f": F.greatest(*sources) - F.least(*sources),
             }
         )
-        .withColumn("verdict", verdict.otherwise("differ"))
+        .withColumn("verdict", verdict)
     )
 
 

@@ -22,6 +22,8 @@ OBSERVATION_COLUMNS = {
     "rawOb": "raw_ob",
 }
 
+_ENVELOPE_MEMBERS = ["product", "station", "records"]
+_NOTICE = "No handler for product %s of station %s in %s"
 _TAF_BRIEF = """Airport forecast for %s
 Issued %s | %s | %s
 Valid from %s (%s) to %s (%s)
@@ -41,9 +43,7 @@ def route_files(lake: DataFrame) -> DataFrame:
     parsed = (
         lake.where(F.col("file_path").endswith(".json"))
         .withColumn("document", once(documents.parse_document("body")))
-        .withColumn(
-            "envelope", once(documents.as_object(document, ["product", "station", "records"]))
-        )
+        .withColumn("envelope", once(documents.as_object(document, _ENVELOPE_MEMBERS)))
         .withColumn("records", once(documents.as_objects(listed, members)))
         .withColumn("product", once(F.lower(documents.typed(envelope["product"], "string"))))
         .withColumn("station", documents.typed(envelope["station"], "string"))
@@ -69,19 +69,15 @@ def unreadable_files(routed: DataFrame) -> DataFrame:
 
 def unknown_product_notices(routed: DataFrame) -> DataFrame:
     """A notice per envelope that no handler is known for."""
-    text = message(
-        "No handler for product %s of station %s in %s", "product", "station", "file_path"
-    )
+    text = message(_NOTICE, "product", "station", "file_path")
     unknown = routed.where("route = 'unknown'")
     return unknown.select("file_path", "product", "station", text.alias("message"))
 
 
 def _records(routed: DataFrame, product: str, fields: dict[str, str]) -> DataFrame:
     """A bootstrap file names no product, so there the folder decides."""
-    in_folder = F.col("file_path").startswith(f"raw/{product}/")
-    files = routed.where(
-        (F.col("route") == product) | ((F.col("route") == "bootstrap") & in_folder)
-    )
+    route, in_folder = F.col("route"), F.col("file_path").startswith(f"raw/{product}/")
+    files = routed.where((route == product) | ((route == "bootstrap") & in_folder))
     return files.select("*", F.posexplode("records").alias("record_pos", "record")).select(
         "file_path",
         "record_pos",

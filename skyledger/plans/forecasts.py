@@ -7,35 +7,34 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import forecasts
+from skyledger.operators import briefings, forecasts, replies
 from skyledger.plans.markets import station_contracts
 from skyledger.plans.texts import official_reports, stored_bulletins
 from skyledger.sources.tables import Inputs
 
 
 def _candidates(inputs: Inputs, bulletins: DataFrame) -> DataFrame:
-    return forecasts.candidate_events(bulletins, *inputs.tables("market_events", "market_history"))
+    return briefings.candidate_events(bulletins, *inputs.tables("market_events", "market_history"))
 
 
 def briefed_bulletins(
     spark: SparkSession, data_dir: str, stored_after: datetime | None = None
 ) -> DataFrame:
-    """Stored bulletins with their filtered sections and candidate events."""
+    """Stored bulletins with their sections and candidate events."""
     bulletins = stored_bulletins(spark, data_dir)
     if stored_after:
         bulletins = bulletins.where(F.col("stored_at") > stored_after)
-    return forecasts.briefings(bulletins, _candidates(Inputs(spark, data_dir), bulletins))
+    return briefings.brief(bulletins, _candidates(Inputs(spark, data_dir), bulletins))
 
 
 def _priced_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    replies = Inputs(spark, data_dir).table("forecast_replies")
-    return forecasts.priced_replies(
-        forecasts.check_replies(replies, briefed_bulletins(spark, data_dir))
-    )
+    answers = Inputs(spark, data_dir).table("forecast_replies")
+    checked = replies.check_replies(answers, briefed_bulletins(spark, data_dir))
+    return replies.priced_replies(checked)
 
 
 def _recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasts.audit_records(_priced_replies(spark, data_dir), F.current_timestamp())
+    return forecasts.recommendations(_priced_replies(spark, data_dir))
 
 
 def candidate_markets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def candidate_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model input per bulletin: filtered sections, candidate contracts and a calendar."""
-    return forecasts.model_inputs(briefed_bulletins(spark, data_dir))
+    return briefings.model_inputs(briefed_bulletins(spark, data_dir))
 
 
 def price_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import candles, events, odds
+from skyledger.operators import candles, events, implied
 from skyledger.sources.tables import Inputs, current_time
 
 
@@ -87,4 +87,4 @@ def hourly_price_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implied_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected high and the volatility that each event's prices imply, hour by hour."""
-    return odds.implied_temperatures(_hourly_prices(spark, data_dir))
+    return implied.implied_temperatures(_hourly_prices(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import bulletins, climate
+from skyledger.operators import bulletins, climate, sections
 from skyledger.sources.tables import Inputs, spread
 
 
@@ -12,8 +12,9 @@ def _bulletin_files(inputs: Inputs) -> DataFrame:
     return bulletins.bulletin_files(spread(inputs.lake("bulletin"), "file_path"))
 
 
-def _listed_bulletins(inputs: Inputs) -> DataFrame:
-    return _bulletin_files(inputs).join(inputs.table("stations"), "station_id")
+def _station_sections(inputs: Inputs, name: str) -> DataFrame:
+    listed = _bulletin_files(inputs).join(inputs.table("stations"), "station_id")
+    return sections.with_sections(listed, name)
 
 
 def _pages(inputs: Inputs, product: str) -> DataFrame:
@@ -53,13 +54,13 @@ def scan_bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulletin_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short-term and the aviation section of every stored bulletin."""
-    return bulletins.sections(_bulletin_files(Inputs(spark, data_dir)))
+    return sections.section_rows(_bulletin_files(Inputs(spark, data_dir)))
 
 
 def short_term_relevant_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each short-term section, cut to the lines that bear on the station's temperature."""
     return (
-        bulletins.with_short_term(_listed_bulletins(Inputs(spark, data_dir)))
+        sections.filter_short_term(_station_sections(Inputs(spark, data_dir), sections.SHORT_TERM))
         .where("short_term_text != ''")
         .selectExpr("bulletin_path", "matched_lines", "short_term_filtered AS filtered_text")
     )
@@ -68,7 +69,7 @@ def short_term_relevant_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def aviation_station_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aviation section, cut to the blocks or lines about the station."""
     return (
-        bulletins.with_aviation(_listed_bulletins(Inputs(spark, data_dir)))
+        sections.filter_aviation(_station_sections(Inputs(spark, data_dir), sections.AVIATION))
         .where("aviation_text != ''")
         .selectExpr("bulletin_path", "method", "aviation_filtered AS filtered_text")
     )

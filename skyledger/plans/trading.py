@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import alerts, bulletins, candles, observations, odds, snapshots, trading
+from skyledger.operators import alerts, candles, observations, odds, sections, snapshots, trading
 from skyledger.plans.markets import latest_bars, station_contracts
 from skyledger.plans.sensors import tracked_minutes
 from skyledger.plans.texts import official_reports, stored_bulletins
@@ -83,4 +83,4 @@ def offshore_flow_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = candles.settled_prices(
         station_contracts(spark, data_dir), latest_bars(spark, data_dir)
     )
-    return trading.flow_bias(prices, bulletins.flow_named(stored_bulletins(spark, data_dir)))
+    return trading.flow_bias(prices, sections.with_flow(stored_bulletins(spark, data_dir)))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,18 +53,15 @@ class Inputs:
         """The text objects under ``raw/<area>/`` for the given areas, or all objects."""
         folders = [f"raw/{area}/" for area in areas]
         if self._is_packed("lake_files"):
-            tests = [F.col("file_path").startswith(folder) for folder in folders or [""]]
-            return self.table("lake_files").where(reduce(lambda a, b: a | b, tests))
-        present = [
-            f for f in folders or ["raw/"] if paths.exists(self.spark, f"{self.data_dir}/{f}")
-        ]
-        if not present:
-            raise FileNotFoundError(
-                f"{self.data_dir} has no lake_files table and none of {folders}"
-            )
+            inside = [F.col("file_path").startswith(folder) for folder in folders or [""]]
+            return self.table("lake_files").where(reduce(or_, inside))
         trees = [
-            objects.read_objects(self.spark, self.data_dir, f, self.streaming) for f in present
+            objects.read_objects(self.spark, self.data_dir, folder, self.streaming)
+            for folder in folders or ["raw/"]
+            if paths.exists(self.spark, f"{self.data_dir}/{folder}")
         ]
+        if not trees:
+            raise FileNotFoundError(f"{self.data_dir} has neither lake_files.parquet nor {folders}")
         return reduce(DataFrame.unionByName, trees)
 
     def pages(self, product: str) -> DataFrame:
@@ -72,12 +70,11 @@ class Inputs:
 
     def sensor_archives(self) -> DataFrame:
         """The records in ``raw/sensor_archives/<feed>/*.gz``, and a row per unreadable archive."""
-        files = objects.read_files(
-            self.spark, f"{self.data_dir}/raw/sensor_archives", "", self.streaming
-        )
-        names = {"file_path": "source_file", "modified_at": "published_at"}
+        root = f"{self.data_dir}/raw/sensor_archives"
         return archives.decode_archives(
-            files.where("endswith(file_path, '.gz')").withColumnsRenamed(names)
+            objects.read_files(self.spark, root, "", self.streaming)
+            .where("endswith(file_path, '.gz')")
+            .withColumnsRenamed({"file_path": "source_file", "modified_at": "published_at"})
         )
 
     def _reader(self):

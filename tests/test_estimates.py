@@ -5,7 +5,7 @@ from statistics import NormalDist
 
 import pytest
 
-from skyledger.operators.odds import implied_temperatures
+from skyledger.operators.implied import implied_temperatures
 from skyledger.plans.flights import approx_departure_profile
 from skyledger.plans.markets import implied_temperature_fit
 from skyledger.plans.weather import approx_rise_quartiles

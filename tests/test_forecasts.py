@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from skyledger.jobs import forecasts as jobs
-from skyledger.operators.forecasts import check_replies
+from skyledger.operators.replies import check_replies
 from skyledger.plans import forecasts
 from skyledger.sources.hosted_model import TOKEN_VARIABLE, HostedModel
 from tests.support import WEST, contract, fetch, lake_file, rows, utc, values

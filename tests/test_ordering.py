@@ -1,6 +1,7 @@
 """The sliced operators against plain loops, on rows with ties, nulls, gaps and one hot key."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 from itertools import groupby
 
@@ -35,6 +36,14 @@ def per_key(events):
     return [list(group) for _, group in groupby(sorted(events), key=lambda event: event[0])]
 
 
+def test_even_slices_keep_the_order_and_split_a_single_instant(spark):
+    copies = frame(spark, [("a", START, number, None) for number in range(3000)])
+    sliced = copies.withColumn("slice_no", ordering.even_slices(copies, ["at", "id"]))
+    numbers = [number for _, number in rows(sliced, "id", "slice_no")]
+    assert numbers == sorted(numbers)
+    assert max(Counter(numbers).values()) < len(numbers) / 5
+
+
 def test_previous_row_is_found_across_slices(spark):
     events = random_events(1, 300)
     linked = ordering.with_previous(

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.cli import available_queries
+from skyledger.jobs.sensors import unpack_sensor_archives
 from skyledger.jobs.weather import market_weather_lookup
 from skyledger.plans.sensors import sensor_minutes
 from skyledger.session import shared_folder
@@ -139,7 +140,7 @@ def archive(records):
     return gzip.compress(header(len(header(0))) + body)
 
 
-def test_archives_decode_to_readings_and_broken_ones_to_errors(spark, landing):
+def test_archives_decode_to_readings_and_broken_ones_to_errors(spark, landing, output):
     noon = epoch("2026-03-23 19:00")
     good = archive([("west", noon, 41), (WEST, noon + 300, -999), ("", noon, 2)])
     land(landing, "raw/sensor_archives/feed/good.gz", good)
@@ -149,14 +150,13 @@ def test_archives_decode_to_readings_and_broken_ones_to_errors(spark, landing):
     land(landing, "raw/sensor_archives/feed/short.gz", gzip.compress(gzip.decompress(good)[:-30]))
     land(landing, "raw/sensor_archives/feed/text.gz", gzip.compress(b"<html>"))
 
-    decoded = Inputs(spark, landing).sensor_archives()
-    records = decoded.where("error IS NULL")
+    records = unpack_sensor_archives(spark, landing, output)
     assert rows(records, "rec_no", "station_id", "temperature", "units", "scale_factor") == [
         (0, "west", 41.0, "degC", 0.5),
         (1, WEST, None, "degC", 0.5),
         (2, None, 2.0, "degC", 0.5),
     ]
-    assert values(decoded.where("error IS NOT NULL"), "source_file") == [
+    assert values(spark.read.parquet(f"{output}/errors/broken_archives"), "source_file") == [
         "feed/cut.gz",
         "feed/short.gz",
         "feed/text.gz",
