@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import briefings, forecasts, replies
-from skyledger.plans.forecasts import briefed_bulletins
+from skyledger.plans.forecasts import briefed_bulletins, model_replies
 from skyledger.schemas import TABLES
 from skyledger.session import materialized, run_folder
 from skyledger.sources.hosted_model import HostedModel, with_replies
 from skyledger.sources.stores import DayTable, replace_table
-from skyledger.sources.tables import Inputs
 
 BASELINE_MODEL = "market-baseline"
 
@@ -80,7 +79,7 @@ def validate_forecasts(
 ) -> DataFrame:
     """Check every model reply against its bulletin's contracts, and quarantine those that fail."""
     output_dir = output_dir or run_folder(spark, "forecast-checks")
-    answers = Inputs(spark, data_dir).table("forecast_replies")
+    answers = model_replies(spark, data_dir)
     checked = replies.check_replies(answers, briefed_bulletins(spark, data_dir))
     verdicts = materialized(checked.select(*_VERDICT, "warnings", "reply_text"), "reply-verdicts")
     _quarantine_replies(verdicts, output_dir)
@@ -106,7 +105,7 @@ def bulletin_recommendations(
     )
     replace_table(rejected, f"{output_dir}/quarantine/bulletins")
 
-    answers = Inputs(spark, data_dir).table("forecast_replies")
+    answers = model_replies(spark, data_dir)
     if stored_after:
         answers = answers.join(briefed, "bulletin_path", "left_semi")
     checked = materialized(replies.check_replies(answers, briefed), "checked-replies")

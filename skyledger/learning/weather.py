@@ -43,7 +43,7 @@ def _conditions(progression: DataFrame) -> tuple[DataFrame, list[str]]:
     day_so_far = so_far(Window.partitionBy(*STATION_DAY).orderBy("obs_ts"))
     temp, bearing = F.col("temp_c"), F.radians(F.col("wdir").try_cast("int"))
     features = {
-        "constant": F.lit(10.0),
+        "constant": F.lit(1.0),
         "below_high": F.max(temp).over(day_so_far) - temp,
         "above_low": temp - F.min(temp).over(day_so_far),
         "dryness": temp - F.col("dewp_c"),
@@ -82,7 +82,10 @@ def predict_remaining_rise(progression: DataFrame, first_predicted: date) -> Dat
 
 
 def day_profiles(cleaned: DataFrame) -> DataFrame:
-    """The days observed in all three-hour blocks, as block means relative to their own mean."""
+    """The days observed in all three-hour blocks, as block means relative to their own mean.
+
+    The last digits are dropped, because they depend on the order of summing.
+    """
     block_no = F.floor(F.hour("obs_local") / HOURS_PER_BLOCK)
     means = [
         F.avg(F.when(block_no == no, F.col("temp_c"))).alias(name)
@@ -108,18 +111,16 @@ def cluster_days(profiles: DataFrame, regimes: int = 4, seed: int = 1) -> DataFr
     that choice independent of the cluster and of the order of the input.
     """
     profiles = materialized(profiles, "day-profiles")
-    days = profiles.count()
-    if days == 0:
+    shape = F.array(*_BLOCKS)
+    days, shapes_differ = profiles.agg(F.count("*"), F.min(shape) != F.max(shape)).first()
+    if not shapes_differ:
         return profiles.select(*STATION_DAY, "swing_c", F.lit(0).alias("regime"))
     assemble = VectorAssembler(inputCols=_BLOCKS, outputCol="features").transform
     laid_out = profiles.repartition(math.ceil(days / _DAYS_PER_PARTITION), *STATION_DAY)
     model = KMeans(k=regimes, seed=seed).fit(assemble(laid_out.sortWithinPartitions(*STATION_DAY)))
     grouped = model.transform(assemble(profiles))
-    swings = grouped.groupBy("prediction").agg(F.avg("swing_c").alias("swing")).take(regimes)
-    ranked = [
-        row["prediction"]
-        for row in sorted(swings, key=lambda row: (row["swing"], row["prediction"]))
-    ]
+    swings = grouped.groupBy("prediction").agg(F.avg("swing_c").alias("swing"))
+    ranked = [row["prediction"] for row in swings.orderBy("swing", "prediction").take(regimes)]
     regime = F.array_position(F.lit(ranked), F.col("prediction")) - 1
     return grouped.select(*STATION_DAY, "swing_c", regime.cast("int").alias("regime"))
 

@@ -101,17 +101,16 @@ def model_inputs(briefed: DataFrame, template: str = INPUT_TEMPLATE) -> DataFram
         "weekday_map": F.array_join(F.transform(week, weekday), ","),
         "candidate_dates": F.array_join(F.col("candidates.event_date").cast("array<string>"), ","),
         "contract_count": F.size(F.flatten("candidates.contracts")),
-        "short_term_filtered": F.col("short_term_filtered"),
-        "aviation_filtered": F.col("aviation_filtered"),
     }
+    dated = briefed.withColumns({**fields, "candidates_json": F.to_json("candidates")})
+    texts = ["short_term_filtered", "aviation_filtered", "model_input"]
     accepted = F.col("reject_reason").isNull()
     return (
-        sections.filter_aviation(sections.filter_short_term(briefed))
-        .withColumns({**fields, "candidates_json": F.to_json("candidates")})
+        sections.filter_aviation(sections.filter_short_term(dated))
         .withColumn("model_input", _fill(template))
         .select(
             "bulletin_path",
             "reject_reason",
-            *[F.when(accepted, F.col(name)).alias(name) for name in [*fields, "model_input"]],
+            *[F.when(accepted, F.col(name)).alias(name) for name in [*fields, *texts]],
         )
     )

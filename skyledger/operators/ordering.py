@@ -20,6 +20,9 @@ from skyledger.functions.times import DAY, seconds, time_slice
 Order = Sequence[Column | str]
 Aggregate = Callable[[Column | str], Column]
 
+_SLICES_PER_PARTITION = 3
+_DRAWS_PER_SLICE = 10
+
 
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame of all rows up to and including the current one."""
@@ -49,15 +52,19 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def even_slices(rows: DataFrame, order: Sequence[str]) -> Column:
     """A ``slice_no`` that cuts ``rows`` into about equal parts, a few per shuffle partition.
 
-    The cuts are a fixed number of rows picked by hash, and a row finds its place among them by
-    bisection. A hot key or instant is spread over many parts, and no result depends on the cuts.
+    As in range partitioning, the cuts come from a random draw of fixed size, and a row finds its
+    place among them by bisection. A hot key or instant is spread over many parts, and no result
+    depends on the cuts.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    strides = [2**level for level in range(partitions.bit_length(), -1, -1)]
+    parts = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draws = parts * _DRAWS_PER_SLICE
     place = F.struct(*order)
-    picked = rows.select(*order).orderBy(F.xxhash64(*order)).limit(sum(strides))
-    as_json = picked.agg(F.to_json(F.collect_list(place))).first()[0]
-    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(picked.schema)))
+    drawn = rows.select(*order).sample(draws / max(rows.count(), draws), seed=1)
+    spaced = F.filter(F.sort_array(F.collect_list(place)), lambda _, n: n % _DRAWS_PER_SLICE == 0)
+    as_json, count = drawn.agg(F.to_json(spaced), F.size(spaced)).first()
+    # JSON keeps times only to the millisecond, which can change the order of the cuts.
+    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(drawn.schema)))
+    strides = [2**level for level in reversed(range(max(count, 1).bit_length()))]
 
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import briefings, forecasts, replies
 from skyledger.plans.markets import station_contracts
 from skyledger.plans.texts import official_reports, stored_bulletins
-from skyledger.sources.tables import Inputs
+from skyledger.sources.tables import Inputs, spread
 
 
 def _candidates(inputs: Inputs, bulletins: DataFrame) -> DataFrame:
@@ -27,8 +27,13 @@ def briefed_bulletins(
     return briefings.brief(bulletins, _candidates(Inputs(spark, data_dir), bulletins))
 
 
+def model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language model's replies as they were received."""
+    return spread(Inputs(spark, data_dir).table("forecast_replies"), "reply_id")
+
+
 def _priced_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    answers = Inputs(spark, data_dir).table("forecast_replies")
+    answers = model_replies(spark, data_dir)
     checked = replies.check_replies(answers, briefed_bulletins(spark, data_dir))
     return replies.priced_replies(checked)
 

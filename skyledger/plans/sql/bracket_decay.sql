@@ -1,10 +1,10 @@
--- uses: contract_days, latest_bars
+-- uses: contract_days, priced_bars
 WITH winners AS (
     SELECT * FROM contract_days WHERE won
     QUALIFY count(*) OVER (PARTITION BY station_id, event_date) = 1
 ), asks AS (
     SELECT *, max(yes_ask_cents) OVER (PARTITION BY market_ticker ORDER BY bar_ts DESC) AS from_here
-    FROM latest_bars WHERE yes_ask_cents IS NOT NULL
+    FROM priced_bars WHERE yes_ask_cents IS NOT NULL
 ), decays AS (
     SELECT
         market_ticker, max(yes_ask_cents) AS peak_ask_cents,

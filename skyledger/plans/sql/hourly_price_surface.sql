@@ -1,4 +1,4 @@
--- uses: contract_days, latest_bars
+-- uses: contract_days, priced_bars
 WITH hours AS (
     SELECT *, unnest(range(day_start_ts, day_end_ts, 3600)) AS hour_epoch FROM contract_days
 )
@@ -9,5 +9,5 @@ SELECT
     sum(mid) OVER (PARTITION BY station_id, event_date, hour_epoch) AS total_mid_cents,
     mid / nullif(total_mid_cents, 0) AS implied_probability
 FROM hours h
-ASOF JOIN (SELECT * FROM latest_bars WHERE mid IS NOT NULL) b
+ASOF JOIN (SELECT * FROM priced_bars WHERE mid IS NOT NULL) b
     ON b.market_ticker = h.market_ticker AND b.bar_ts <= h.hour_epoch

@@ -1,9 +1,9 @@
--- uses: contract_win_probabilities, latest_bars, contract_catalog
+-- uses: contract_win_probabilities, priced_bars, contract_catalog
 WITH quoted AS (
     SELECT
         p.*, bar_ts, yes_bid_cents, yes_ask_cents,
         100 * wins - yes_ask_cents * samples AS yes_edge, yes_bid_cents * samples - 100 * wins AS no_edge
-    FROM contract_win_probabilities p JOIN latest_bars USING (market_ticker)
+    FROM contract_win_probabilities p JOIN priced_bars USING (market_ticker)
     WHERE mid IS NOT NULL AND epoch(obs_ts) - bar_ts BETWEEN 0 AND 3600
     QUALIFY bar_ts = max(bar_ts) OVER (PARTITION BY market_ticker, obs_ts)
 )

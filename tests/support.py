@@ -68,7 +68,9 @@ class DataFolder:
 
     def add_table(self, name: str, table: pa.Table) -> None:
         folder = self.path / f"{name}.parquet"
-        pq.write_table(table, folder / f"part-{len(os.listdir(folder))}.parquet")
+        landed = folder / f"part-{len(os.listdir(folder))}.parquet"
+        pq.write_table(table, folder / ".arriving")
+        (folder / ".arriving").rename(landed)
 
 
 def observation(at: str, temp_c: float | None, file_path: str | None = None, **others) -> dict:

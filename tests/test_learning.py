@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.learning import flights, markets, weather
 from skyledger.operators import observations, rise
 from skyledger.sources.tables import Inputs
-from tests.support import defined
+from tests.support import defined, observation, rows, utc
 
 BEFORE_ALL_DATA = date(2000, 1, 1)
 
@@ -123,3 +123,43 @@ def test_calibration_pools_prices_that_break_the_order(spark):
         1 / 3,
         1,
     ]
+
+
+def test_two_examples_and_nothing_to_tell_them_apart_still_give_predictions(spark):
+    listed = spark.createDataFrame(
+        [
+            (f"Q{day}", "A", None, None, utc(f"2026-03-{day} 08:00"), delay)
+            for day, delay in [(10, 0), (11, 30), (12, 5)]
+        ],
+        "flight_icao string, dep_iata string, arr_iata string, airline_name string,"
+        " dep_scheduled_utc timestamp, dep_delay long",
+    )
+    (predicted,) = flights.predict_delays(listed, date(2026, 3, 12)).collect()
+    assert predicted.late_probability == pytest.approx(0.5)
+
+
+def test_wording_counts_in_any_case_and_unseen_words_do_not(spark):
+    wording = ["Warmer.", "Cooler.", "warmer", "WARMER, unheard-of", "cooler", ""]
+    texts = spark.createDataFrame(
+        [(str(day), "S", date(2026, 3, day), text) for day, text in enumerate(wording, start=1)],
+        "bulletin_path string, station_id string, issue_date date, filtered_text string",
+    )
+    ranges = spark.createDataFrame(
+        [("S", date(2026, 3, day), 70 if day == 2 else 60) for day in range(1, 8)],
+        "station_id string, local_date date, high_f int",
+    )
+    predicted = weather.predict_warming(texts, ranges, date(2026, 3, 3)).orderBy("bulletin_path")
+    lower, upper, cooler, silent = (row.warmer_probability for row in predicted.collect())
+    assert lower == upper > silent > cooler
+
+
+def test_identical_days_form_one_regime(spark, data):
+    data.add(
+        "observations",
+        *[
+            observation(f"2026-03-{day} {hour:02}:00", 10.0)
+            for day in (20, 21, 22)
+            for hour in range(24)
+        ],
+    )
+    assert rows(weather.learned_day_regimes(spark, data), "swing_c", "regime") == [(0.0, 0)] * 2

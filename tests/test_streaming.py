@@ -1,6 +1,8 @@
 """Streams give the same rows however their input is batched, stopped and replayed."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -9,7 +11,7 @@ import pytest
 
 from skyledger.cli import available_queries
 from skyledger.operators import weather_files
-from skyledger.streaming import bulletins, flights, sensors, weather
+from skyledger.streaming import bulletins, flights, hosts, sensors, weather
 from tests.support import WEST, assert_as_defined, lake_file, page, reading, rows, utc, values
 
 # Per stream, the column by which each input arrives. Some streams take any order, and get one
@@ -184,3 +186,30 @@ def test_flights_without_a_full_key_are_quarantined(spark, data, output):
     data.add("departure_pages", {"file_path": "page.json", "data": [{"flight": {"icao": "Q1"}}]})
     assert flights.flight_status_upsert(spark, data, output).isEmpty()
     assert values(spark.read.parquet(f"{output}/flight_status/quarantine"), "flight_icao") == ["Q1"]
+
+
+def test_with_a_watermark_long_past_flights_stay_as_stored(spark, data, output):
+    def sighting(day):
+        departure = {"iata": "A", "scheduled": f"2026-03-{day}T08:00:00Z"}
+        return {"flight": {"icao": f"Q{day}"}, "departure": departure}
+
+    for name in ("first.json", "second.json"):
+        data.add("departure_pages", {"file_path": name, "data": [sighting(10), sighting(20)]})
+        current = flights.flight_status_upsert(spark, data, output, forget_after="2 days")
+    assert rows(current, "flight_icao", "sightings") == [("Q10", 1), ("Q20", 2)]
+
+
+def test_a_job_with_an_interval_keeps_running_until_it_is_stopped(spark, data, output):
+    with ThreadPoolExecutor() as threads:
+        job = threads.submit(hosts.host_health_heartbeat, spark, data, output, "100 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            data.add("host_samples", {"host": "late", "sampled_at": utc("2026-03-23")})
+            while not any(progress.numInputRows for progress in query.recentProgress):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(job.result(), "host") == ["late"]
