@@ -15,7 +15,8 @@ from skyledger import jobs, learning, plans, streaming
 from skyledger.session import build_session
 
 
-def _instant(text: str) -> datetime:
+def iso_time(text: str) -> datetime:
+    """An option's value as an instant."""
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
@@ -24,15 +25,15 @@ def _instant(text: str) -> datetime:
 _OPTIONS = {
     "data_dir": (str, "folder of the input tables or landed files"),
     "output_dir": (str, "folder of the job's tables and checkpoints; reuse it to resume"),
-    "now": (_instant, "the current time, in ISO form (UTC unless it has an offset)"),
+    "now": (iso_time, "the current time, in ISO form (UTC unless it has an offset)"),
     "every": (str, "keep running, with a batch per interval such as '5 minutes'"),
     "forget_after": (str, "stop tracking flights this much older than the newest"),
     "mode": (str, "'backfill' or 'daily'"),
     "database": (str, "catalog database of the departure tables"),
     "station_id": (str, "answer for this station only"),
     "day": (date.fromisoformat, "answer for this day only"),
-    "stored_after": (_instant, "only bulletins stored after this time"),
-    "published_after": (_instant, "only sensor files published after this time"),
+    "stored_after": (iso_time, "only bulletins stored after this time"),
+    "published_after": (iso_time, "only sensor files published after this time"),
     "first_predicted": (date.fromisoformat, "train on the days before this one"),
 }
 
@@ -69,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
                     f"--{parameter.replace('_', '-')}",
                     type=parse,
                     help=meaning,
-                    required=parameter == "data_dir",
+                    required=parameter in ("data_dir", "output_dir"),
                     default=argparse.SUPPRESS,
                 )
     return parser

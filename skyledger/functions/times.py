@@ -56,7 +56,7 @@ def utc_clock(instant: Column | str) -> Column:
 
 def wall_clock(instant: Column | str, zone: Column | str) -> Column:
     """What a clock in ``zone`` shows at ``instant``."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock(instant))
+    return utc_clock(F.from_utc_timestamp(instant, F.lit(zone)))
 
 
 def local_date(instant: Column | str, zone: Column | str) -> Column:

@@ -69,9 +69,8 @@ def bulletin_model_forecasts(
     )
 
 
-def _quarantine_replies(checked: DataFrame, output_dir: str) -> None:
-    rejected = checked.where("reject_reason IS NOT NULL").select(*_VERDICT, "reply_text")
-    replace_table(rejected, f"{output_dir}/quarantine/replies")
+def _rejected_replies(checked: DataFrame) -> DataFrame:
+    return checked.where("reject_reason IS NOT NULL").select(*_VERDICT, "reply_text")
 
 
 def validate_forecasts(
@@ -82,7 +81,7 @@ def validate_forecasts(
     answers = model_replies(spark, data_dir)
     checked = replies.check_replies(answers, briefed_bulletins(spark, data_dir))
     verdicts = materialized(checked.select(*_VERDICT, "warnings", "reply_text"), "reply-verdicts")
-    _quarantine_replies(verdicts, output_dir)
+    replace_table(_rejected_replies(verdicts), f"{output_dir}/quarantine/replies")
     return verdicts.drop("reply_text")
 
 
@@ -96,20 +95,22 @@ def bulletin_recommendations(
 
     A record replaces only that of the same target date and bulletin, and rejected bulletins and
     replies are quarantined with their reason. ``stored_after`` limits the run to newly stored
-    bulletins. Returns the model-against-market summary of all stored records.
+    bulletins, and gives it a quarantine partition of its own. Returns the model-against-market
+    summary of all stored records.
     """
     output_dir = output_dir or run_folder(spark, "recommendations")
+    run = f"stored_after={int(stored_after.timestamp()) if stored_after else 0}"
     briefed = materialized(briefed_bulletins(spark, data_dir, stored_after), "briefed-bulletins")
     rejected = briefed.where("reject_reason IS NOT NULL").select(
         "bulletin_path", "stored_at", "reject_reason"
     )
-    replace_table(rejected, f"{output_dir}/quarantine/bulletins")
+    replace_table(rejected, f"{output_dir}/quarantine/bulletins/{run}")
 
     answers = model_replies(spark, data_dir)
     if stored_after:
         answers = answers.join(briefed, "bulletin_path", "left_semi")
     checked = materialized(replies.check_replies(answers, briefed), "checked-replies")
-    _quarantine_replies(checked, output_dir)
+    replace_table(_rejected_replies(checked), f"{output_dir}/quarantine/bulletin_replies/{run}")
 
     recommended = forecasts.recommendations(replies.priced_replies(checked))
     records = forecasts.audit_records(recommended, briefed, F.current_timestamp())

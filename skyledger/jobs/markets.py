@@ -93,8 +93,10 @@ def candle_sync(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     due = candles.contracts_due(station_contracts(spark, data_dir), manifest.read())
     due = materialized(due, "contracts-due")
-    pulled = candles.event_day_bars(due, Inputs(spark, data_dir).table("candles"))
-    bars.upsert(pulled, keys=["market_ticker"])
+    # As a literal, the start of the oldest due day lets the scan skip all older row groups.
+    (since,) = candles.with_day_bounds(due).agg(F.min("day_start_ts")).first()
+    pulls = Inputs(spark, data_dir).table("candles").where(F.col("bar_ts") >= F.lit(since))
+    bars.upsert(candles.event_day_bars(due, pulls), keys=["market_ticker"])
     stored = on_days_of(bars.read(), due, "event_date")
     manifest.upsert(candles.manifest_rows(due, stored), keys=["market_ticker"])
 

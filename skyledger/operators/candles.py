@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import times
 from skyledger.functions.numbers import divide_down, divide_up
 from skyledger.functions.text import message
-from skyledger.operators.ordering import first_per_key, latest_per_key
 
 BAR = ["market_ticker", "bar_ts"]
 STATION_EVENT = ["station_id", "event_date"]
 
 
+def _one_pull(candles: DataFrame, pick: Callable[[str, str], Column]) -> DataFrame:
+    """Pulls of one moment are copies, so each column can be picked on its own, without sorting."""
+    values = [name for name in candles.columns if name not in BAR]
+    return candles.groupBy(*BAR).agg(*[pick(name, "fetched_at").alias(name) for name in values])
+
+
 def latest_pulls(candles: DataFrame) -> DataFrame:
     """Each bar as it was last pulled."""
-    return latest_per_key(candles, BAR, ["fetched_at"])
+    return _one_pull(candles, F.max_by)
 
 
 def first_pulls(candles: DataFrame) -> DataFrame:
     """Each bar as it was first pulled."""
-    return first_per_key(candles, BAR, ["fetched_at"])
+    return _one_pull(candles, F.min_by)
 
 
 def mid_price() -> Column:

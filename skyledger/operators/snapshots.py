@@ -20,11 +20,13 @@ from skyledger.functions.text import (
 )
 from skyledger.operators.ordering import latest_per_key
 from skyledger.operators.sensors import STATION_MINUTE, valid_text
+from skyledger.schemas import SNAPSHOT_FIELDS, ddl
 
 STATION_DAY = ["station_id", "day"]
-HEADER = "valid,temp_f"
+HEADER = ",".join(SNAPSHOT_FIELDS)
 FINAL_NAME = "final.csv"
 
+_LINE_TYPE = f"struct<{ddl(SNAPSHOT_FIELDS)}>"
 # A second field of decimal text: its whole degrees, and all that may follow them in the field.
 _DEGREES = rf"{BLANK}*+-?\d++"
 _REST_OF_FIELD = rf"(?:\.\d++)?{BLANK}*+(?=[,\n]|\z)"
@@ -68,8 +70,10 @@ def _valid_local(valid: Column) -> Column:
     return times.parse_clock(valid, "M/d/yyyy H:m")
 
 
-def _temp_f(line: Column) -> Column:
-    return extract(line, rf"\A[^,]*+,({_DEGREES}){_REST_OF_FIELD}").try_cast("int")
+def _fields(line: Column) -> Column:
+    """A line under the declared schema. ``from_csv`` would not read ``71.9`` as an integer."""
+    degrees = extract(line, rf"\A[^,]*+,({_DEGREES}){_REST_OF_FIELD}")
+    return F.struct(null_if_empty(_valid(line)), degrees).try_cast(_LINE_TYPE)
 
 
 def snapshot_lines(files: DataFrame) -> DataFrame:
@@ -77,12 +81,11 @@ def snapshot_lines(files: DataFrame) -> DataFrame:
 
     Bad lines stay, with nulls. A fractional temperature is truncated.
     """
-    line = F.col("line")
     return (
         files.select("*", F.posexplode(_lines()).alias("line_pos", "line"))
-        .withColumn("valid", null_if_empty(_valid(line)))
+        .withColumn("line", _fields(F.col("line")))
+        .select("*", "line.*")
         .withColumn("valid_local", once(_valid_local(F.col("valid"))))
-        .withColumn("temp_f", _temp_f(line))
         .drop("body", "line")
     )
 
@@ -122,13 +125,14 @@ def trends(files: DataFrame, last_lines: int = 12) -> DataFrame:
     """From each day's newest snapshot: the latest reading, the high and the last few readings."""
 
     def reading(line: Column, pos: Column) -> Column:
-        clock = _valid_local(_valid(line)).alias("clock")
-        return F.struct(clock, pos.alias("pos"), _temp_f(line).alias("temp_f"))
+        clock = _valid_local(line["valid"]).alias("clock")
+        return F.struct(clock, pos.alias("pos"), line["temp_f"].alias("temp_f"))
 
     def is_usable(entry: Column) -> Column:
         return entry["clock"].isNotNull() & entry["temp_f"].isNotNull()
 
-    in_time_order = F.sort_array(F.filter(F.transform(_lines(), reading), is_usable))
+    readings = F.transform(F.transform(_lines(), _fields), reading)
+    in_time_order = F.sort_array(F.filter(readings, is_usable))
     temps = F.col("usable.temp_f")
     last_temps = F.reverse(F.slice(F.reverse(temps), 1, last_lines)).cast("array<string>")
     return (

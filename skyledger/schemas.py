@@ -36,6 +36,9 @@ TAF_FIELDS = {
     "rawTAF": "string",
 }
 
+# The columns of a sensor snapshot: a local time like "3/5/2026 07:05", and whole °F.
+SNAPSHOT_FIELDS = {"valid": "string", "temp_f": "int"}
+
 # The 26 fields that are kept of a market contract.
 CONTRACT_FIELDS = {
     **_strings("ticker event_ticker status result title subtitle yes_sub_title no_sub_title"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -40,6 +41,8 @@ def _overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> Non
 
 class _Store:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        if re.search(r"[*?\[\]{}\\]", path):
+            raise ValueError(f"Spark would read this output path as a pattern: {path}")
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

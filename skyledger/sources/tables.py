@@ -28,6 +28,8 @@ class Inputs:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.streaming = streaming
+        if not paths.exists(spark, self.data_dir):
+            raise FileNotFoundError(f"No data folder at {data_dir}")
 
     def table(self, name: str) -> DataFrame:
         """The table ``name``; some are made from landed files if there is no such table."""

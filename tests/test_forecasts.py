@@ -139,6 +139,7 @@ def test_new_bulletins_add_their_records_and_leave_the_others(spark, desk, outpu
     assert values(
         spark.read.parquet(f"{output}/quarantine/bulletins"), "reject_reason"
     ) == ["no_time"]
+    assert values(spark.read.parquet(f"{output}/quarantine/bulletin_replies"), "reply_id") == [3]
     audit = spark.read.parquet(f"{output}/recommendations")
     assert values(audit, "short_term_text") == [".SHORT TERM...\nFog."] * 2
     assert rows(forecasts.forecast_revisions(spark, desk), "revision_pos", "mass_moved_pct") == [

@@ -198,6 +198,13 @@ def test_an_upsert_that_stops_while_replacing_a_day_is_completed_on_opening(
     assert sorted(Path(output, "day=2026-03-02").iterdir()) == untouched
 
 
+def test_unusable_folders_are_refused_before_any_work(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No data folder"):
+        Inputs(spark, tmp_path / "missing")
+    with pytest.raises(ValueError, match="as a pattern"):
+        DayTable(spark, f"{tmp_path}/run [1]", "day date, value int", day="day")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         return SimpleNamespace(
