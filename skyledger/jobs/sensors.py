@@ -17,7 +17,7 @@ from skyledger.sources.tables import Inputs, current_time, spread
 
 def _stored_files(inputs: Inputs, output_dir: str) -> DataFrame:
     """The lake's sensor files, overlaid with those that earlier runs wrote to ``output_dir``."""
-    objects = inputs.lake("sensor")
+    objects = inputs.lake("sensor", may_be_absent=True)
     if paths.exists(inputs.spark, f"{output_dir}/raw/sensor"):
         written = read_objects(inputs.spark, output_dir, "raw/sensor")
         objects = objects.join(written, "file_path", "left_anti").unionByName(written)
@@ -62,7 +62,8 @@ def finalize_sensor_days(
     output_dir = output_dir or run_folder(spark, "sensor-finals")
     inputs = Inputs(spark, data_dir)
     files = _stored_files(inputs, output_dir)
-    closing_time = current_time(now, snapshots.sensor_files(inputs.lake("sensor")), "modified_at")
+    landed = snapshots.sensor_files(inputs.lake("sensor", may_be_absent=now is not None))
+    closing_time = current_time(now, landed, "modified_at")
     finals = materialized(snapshots.finals(files, inputs.table("stations"), closing_time), "finals")
     write_objects(finals.selectExpr("final_path AS file_path", "final_body AS body"), output_dir)
     superseded = snapshots.superseded_snapshots(_stored_files(inputs, output_dir), finals)
@@ -90,9 +91,8 @@ def latest_listed_files(
     inputs = Inputs(spark, data_dir)
     picks = sensors.newest_available_files(inputs.pages("INDEX"), inputs.table("sensor_readings"))
     picks = replace_table(picks, f"{output_dir}/listed_files")
-    replace_table(
-        picks.where("size(files) = 0").drop("files"), f"{output_dir}/errors/empty_listings"
-    )
+    without_files = picks.where("size(files) = 0").drop("files")
+    replace_table(without_files, f"{output_dir}/errors/empty_listings")
     return picks.select("page_id", "source_key", F.inline("files")).select(
         "page_id", "file_name", "source_key", "listed_rank"
     )

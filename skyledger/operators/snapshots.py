@@ -223,9 +223,12 @@ def finals(files: DataFrame, stations: DataFrame, now: Column) -> DataFrame:
 
 
 def superseded_snapshots(files: DataFrame, finalized: DataFrame) -> DataFrame:
-    """The snapshots that the final files of ``finalized`` days make redundant."""
-    snapshots = files.where("NOT is_final").select(*STATION_DAY, "file_path")
-    return snapshots.join(finalized, STATION_DAY, "left_semi")
+    """The snapshots up to each promoted one. Any that has arrived since is not yet redundant."""
+    return (
+        files.join(finalized, STATION_DAY)
+        .where("NOT is_final AND file_path <= promoted_path")
+        .select(*STATION_DAY, "file_path")
+    )
 
 
 def compare_highs(file_peaks: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -126,20 +126,20 @@ def _busiest_airport(routes: DataFrame) -> Column:
     return F.lit(busiest and busiest["dep_iata"]).cast("string")
 
 
-def _extend_journeys(
-    journeys: DataFrame, fly_on: Callable[[DataFrame], DataFrame], keys: list[str], order: list[str]
+def _search(
+    journeys: DataFrame, add_leg: Callable[[DataFrame, int], DataFrame], legs_per_write: int = 1
 ) -> DataFrame:
-    """Add a leg at a time to the best journey per key until no journey gets better.
+    """Add legs to the best journeys until one more leg improves none of them.
 
-    Only the journeys that the last leg improved are extended. Every step is written to the shared
-    folder, so the plan stays short and a lost executor costs part of one step.
+    The journeys are written to the shared folder as the search goes, so the plan stays short and a
+    lost executor costs little.
     """
     for legs in count(1):
-        longer = fly_on(journeys.where(F.col("legs") == legs - 1)).withColumn("legs", F.lit(legs))
-        best = first_per_key(journeys.unionByName(longer), keys, order)
-        journeys = materialized(best, "journeys")
-        if journeys.where(F.col("legs") == legs).isEmpty():
-            return journeys
+        journeys = add_leg(journeys, legs)
+        if legs % legs_per_write == 0:
+            journeys = materialized(journeys, "journeys")
+            if journeys.where(F.col("legs") == legs).isEmpty():
+                return journeys
 
 
 def fewest_legs(departures: DataFrame) -> DataFrame:
@@ -148,14 +148,18 @@ def fewest_legs(departures: DataFrame) -> DataFrame:
     home = _busiest_airport(routes)
     airports = routes.select(F.explode(F.array("dep_iata", "arr_iata")).alias("airport")).distinct()
 
-    def fly_on(journeys: DataFrame) -> DataFrame:
-        onward = routes.join(journeys, F.col("dep_iata") == F.col("airport"), "left_semi")
-        return onward.selectExpr("arr_iata AS airport", "dep_iata AS previous_iata")
+    def add_leg(journeys: DataFrame, legs: int) -> DataFrame:
+        """This reads ``journeys`` only once, so several legs can share a write."""
+        flies_on = (F.col("dep_iata") == F.col("airport")) & (F.col("legs") == legs - 1)
+        kept = F.struct("airport", "legs", "previous_iata")
+        longer = F.expr(f"struct(arr_iata AS airport, {legs} AS legs, dep_iata AS previous_iata)")
+        both = journeys.join(routes, flies_on, "left").select(F.inline(F.array(kept, longer)))
+        return first_per_key(both.dropna(subset="airport"), ["airport"], ["legs", "previous_iata"])
 
     start = airports.where(F.col("airport") == home).selectExpr(
-        "airport", "CAST(NULL AS string) AS previous_iata", "0 AS legs"
+        "airport", "0 AS legs", "CAST(NULL AS string) AS previous_iata"
     )
-    reached = _extend_journeys(start, fly_on, ["airport"], ["legs", "previous_iata"])
+    reached = _search(start, add_leg, legs_per_write=4)
     return airports.join(reached, "airport", "left").select(
         "airport", home.alias("home_iata"), "legs", "previous_iata"
     )
@@ -167,28 +171,24 @@ def earliest_arrivals(departures: DataFrame, min_wait: int = MIN_CONNECTION) ->
     home = _busiest_airport(_routes(departures))
     usable = departures.where("arrives_at IS NOT NULL").where(F.col("arr_iata") != home)
 
-    def fly_on(journeys: DataFrame) -> DataFrame:
-        ready_at = F.col("earliest_arrival") + times.seconds(min_wait)
-        waiting = journeys.withColumnRenamed("airport", "dep_iata")
-        return (
-            usable.join(waiting, ["travel_date", "dep_iata"])
-            .where((F.col("legs") == 0) | (F.col("dep_scheduled_utc") >= ready_at))
-            .selectExpr("travel_date", "arr_iata AS airport", "arrives_at AS earliest_arrival")
-        )
-
-    start = (
-        usable.where(F.col("dep_iata") == home)
-        .selectExpr(
+    def arriving(flights: DataFrame, legs: int) -> DataFrame:
+        return flights.selectExpr(
             "travel_date",
-            "dep_iata AS airport",
-            "CAST(NULL AS timestamp) AS earliest_arrival",
-            "0 AS legs",
+            "arr_iata AS airport",
+            "arrives_at AS earliest_arrival",
+            f"{legs} AS legs",
         )
-        .distinct()
-    )
-    reached = _extend_journeys(
-        start, fly_on, ["travel_date", "airport"], ["earliest_arrival", "legs"]
-    )
-    return reached.where("legs > 0").select(
+
+    def add_leg(journeys: DataFrame, legs: int) -> DataFrame:
+        """The first leg is given. Later ones go on from where the leg before brought a gain."""
+        ready_at = (F.col("earliest_arrival") + times.seconds(min_wait)).alias("ready_at")
+        improved = journeys.where(F.col("legs") == legs - 1)
+        waiting = improved.select("travel_date", F.col("airport").alias("dep_iata"), ready_at)
+        caught = usable.join(waiting, ["travel_date", "dep_iata"])
+        both = journeys.unionByName(arriving(caught.where("dep_scheduled_utc >= ready_at"), legs))
+        return first_per_key(both, ["travel_date", "airport"], ["earliest_arrival", "legs"])
+
+    reached = _search(arriving(usable.where(F.col("dep_iata") == home), 1), add_leg)
+    return reached.select(
         "travel_date", "airport", home.alias("home_iata"), "earliest_arrival", "legs"
     )

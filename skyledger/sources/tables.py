@@ -51,7 +51,7 @@ class Inputs:
         """Several tables, in the order given."""
         return [self.table(name) for name in names]
 
-    def lake(self, *areas: str) -> DataFrame:
+    def lake(self, *areas: str, may_be_absent: bool = False) -> DataFrame:
         """The text objects under ``raw/<area>/`` for the given areas, or all objects."""
         folders = [f"raw/{area}/" for area in areas]
         if self._is_packed("lake_files"):
@@ -62,9 +62,11 @@ class Inputs:
             for folder in folders or ["raw/"]
             if paths.exists(self.spark, f"{self.data_dir}/{folder}")
         ]
-        if not trees:
-            raise FileNotFoundError(f"{self.data_dir} has neither lake_files.parquet nor {folders}")
-        return reduce(DataFrame.unionByName, trees)
+        if trees:
+            return reduce(DataFrame.unionByName, trees)
+        if may_be_absent:
+            return no_rows(self.spark, StructType.fromDDL(TABLES["lake_files"]))
+        raise FileNotFoundError(f"{self.data_dir} has neither lake_files.parquet nor {folders}")
 
     def pages(self, product: str) -> DataFrame:
         """The scraped web pages of one product."""

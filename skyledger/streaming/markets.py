@@ -8,7 +8,6 @@ a batch touches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.functions import times
 from skyledger.operators import candles, observations
@@ -16,6 +15,7 @@ from skyledger.schemas import TABLES
 from skyledger.sources.stores import DayTable
 from skyledger.streaming.runner import StreamJob, interleave, part_of
 
+PULL_SCHEMA = f"{TABLES['candles']}, hour_ts timestamp, bar_date date"
 HOURLY_SCHEMA = """
     market_ticker string, hour_ts timestamp, bars bigint, open_cents int, high_cents int,
     low_cents int, close_cents int, volume bigint, open_interest bigint, bar_date date"""
@@ -35,17 +35,13 @@ def stream_hourly_candles(
 ) -> DataFrame:
     """Roll one-minute bars into hourly bars as pulls arrive in any order, applying revisions."""
     job = StreamJob(spark, "hourly_candles", data_dir, output_dir, every)
-    pulls = job.log(
-        "pulls", f"{TABLES['candles']}, hour_ts timestamp, bar_date date", day="bar_date"
-    )
+    pulls = job.log("pulls", PULL_SCHEMA, day="bar_date")
     hours = DayTable(spark, f"{job.root}/hours", HOURLY_SCHEMA, day="bar_date")
     contract_hour = ["market_ticker", "hour_ts"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pulls.append(
-            batch.withColumns({"hour_ts": candles.bar_hour(), "bar_date": candles.bar_date()}),
-            batch_id,
-        )
+        placed = batch.withColumns({"hour_ts": candles.bar_hour(), "bar_date": candles.bar_date()})
+        pulls.append(placed, batch_id)
         bars = candles.latest_pulls(pulls.history_of(batch_id, contract_hour))
         hours.upsert(candles.hourly_bars(bars), keys=contract_hour)
 
@@ -55,9 +51,7 @@ def stream_hourly_candles(
 
 def _dates_around(rows: DataFrame) -> DataFrame:
     """The dates of ``rows`` and those next to them, since a pair can straddle midnight."""
-    return rows.select(
-        F.explode(F.expr("array(utc_date - 1, utc_date, utc_date + 1)")).alias("utc_date")
-    )
+    return rows.selectExpr("explode(array(utc_date - 1, utc_date, utc_date + 1)) AS utc_date")
 
 
 def stream_observation_quotes(
@@ -72,26 +66,25 @@ def stream_observation_quotes(
     quotes = job.log("first_pulls", QUOTE_SCHEMA, day="utc_date")
     pairs = job.log("pairs", PAIR_SCHEMA)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def log_observations(arrived: DataFrame, batch_id: int) -> DataFrame:
         stations = job.stations()
-        arrived = candles.watched_events(
-            observations.stage(part_of(batch, "observation"), stations), stations
-        )
-        watched.append(
-            arrived.withColumn("utc_date", times.local_date("landed_at", "UTC")), batch_id
-        )
-        pulled = part_of(batch, "bar").withColumn("utc_date", candles.bar_date())
+        rows = candles.watched_events(observations.stage(arrived, stations), stations)
+        watched.append(rows.withColumn("utc_date", times.local_date("landed_at", "UTC")), batch_id)
+        return watched.read(batch_id)
+
+    def log_first_pulls(arrived: DataFrame, batch_id: int) -> DataFrame:
+        pulled = arrived.withColumn("utc_date", candles.bar_date())
         unseen = pulled.join(quotes.before(batch_id, pulled), candles.BAR, "left_anti")
         quotes.append(candles.first_pulls(unseen), batch_id)
+        return quotes.read(batch_id)
 
-        new_watched, new_quotes = watched.read(batch_id), quotes.read(batch_id)
-        of_new = candles.quotes_after(
-            new_watched, quotes.through(batch_id, _dates_around(new_watched))
-        )
-        of_old = candles.quotes_after(
-            watched.before(batch_id, _dates_around(new_quotes)), new_quotes
-        )
-        pairs.append(of_new.unionByName(of_old), batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new_watched = log_observations(part_of(batch, "observation"), batch_id)
+        new_quotes = log_first_pulls(part_of(batch, "bar"), batch_id)
+        all_quotes = quotes.through(batch_id, _dates_around(new_watched))
+        old_watched = watched.before(batch_id, _dates_around(new_quotes))
+        of_new = candles.quotes_after(new_watched, all_quotes)
+        pairs.append(of_new.unionByName(candles.quotes_after(old_watched, new_quotes)), batch_id)
 
     arrivals = interleave(
         observation=job.arriving.table("observations").select(

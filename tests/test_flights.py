@@ -4,7 +4,7 @@ import pytest
 
 from skyledger.jobs.flights import departures_bronze_load, departures_gold_refresh
 from skyledger.plans import flights
-from tests.support import assert_as_defined, observation, rows, utc
+from tests.support import assert_as_defined, observation, rows, utc, values
 
 
 def flight(origin, destination, leaves, arrives=None, delay=None, status="scheduled", code="Q1"):
@@ -84,6 +84,16 @@ def test_journeys_respect_connections_and_cancellations(spark, data):
     ]
 
 
+@pytest.mark.parametrize("stops", [4, 9])
+def test_searches_follow_a_chain_to_its_end(spark, data, stops):
+    chain = [flight(f"A{n}", f"A{n + 1}", f"{n:02}:00", f"{n:02}:15") for n in range(stops)]
+    data.add("departure_pages", flight_page("all", *chain))
+    assert values(flights.standby_fewest_legs(spark, data), "legs") == list(range(stops + 1))
+    assert (
+        values(flights.standby_earliest_arrival(spark, data), "legs") == list(range(1, stops + 1))
+    )
+
+
 @pytest.mark.parametrize("count", [40, 600])
 def test_the_sweep_finds_the_same_connections_as_pairing_all_flights(spark, data, count):
     chance = random.Random(count)

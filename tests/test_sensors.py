@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from skyledger.jobs import sensors as jobs
+from skyledger.operators import snapshots
 from skyledger.plans import sensors
+from skyledger.sources.tables import Inputs
 from skyledger.streaming.sensors import spike_alerts
 from tests.support import (
     WEST,
@@ -160,6 +162,14 @@ def test_only_closed_days_are_finalized_and_a_rerun_changes_nothing(spark, data,
     assert values(superseded, "right(file_path, 5)") == ["a.csv", "b.csv"]
 
 
+def test_a_snapshot_newer_than_the_promoted_one_is_not_listed_for_removal(spark, data):
+    data.add("lake_files", snapshot("a", "x,1"))
+    finals = jobs.finalize_sensor_days(spark, data, now=utc("2026-03-25"))
+    data.add("lake_files", snapshot("b", "x,2"))
+    files = snapshots.sensor_files(Inputs(spark, data).lake("sensor"))
+    assert values(snapshots.superseded_snapshots(files, finals), "right(file_path, 5)") == ["a.csv"]
+
+
 def test_listings_give_their_two_newest_arrived_files_or_are_reported(spark, data, output):
     names = [f"20260323_{hour:02}00.gz" for hour in range(20)]
     listing = "".join(f'<a href="{name}">x</a>' for name in names * 2)

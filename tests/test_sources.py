@@ -12,14 +12,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.cli import available_queries
-from skyledger.jobs.sensors import unpack_sensor_archives
+from skyledger.jobs.sensors import (
+    finalize_sensor_days,
+    sensor_snapshot_ingest,
+    unpack_sensor_archives,
+)
 from skyledger.jobs.weather import market_weather_lookup
 from skyledger.plans.sensors import sensor_minutes
 from skyledger.session import shared_folder
 from skyledger.sources.objects import write_objects
 from skyledger.sources.stores import DayTable
 from skyledger.sources.tables import Inputs
-from tests.support import STATIONS, WEST, assert_as_defined, contract, epoch, rows, values
+from tests.support import STATIONS, WEST, assert_as_defined, contract, epoch, rows, utc, values
 
 
 def land(root, path, content):
@@ -167,6 +171,15 @@ def test_archives_decode_to_readings_and_broken_ones_to_errors(spark, landing, o
     ]
 
 
+def test_a_new_lake_goes_from_archives_to_a_final_file(spark, landing):
+    noon = epoch("2026-03-23 19:00")
+    land(landing, "raw/sensor_archives/feed/a.gz", archive([(WEST, noon, 40)]))
+    sensor_snapshot_ingest(spark, landing, str(landing), now=utc("2026-03-23 19:10"))
+    finalize_sensor_days(spark, landing, str(landing), now=utc("2026-03-24 07:00"))
+    final = landing / "raw/sensor" / WEST / "2026-03-23/final.csv"
+    assert final.read_text() == "valid,temp_f\n3/23/2026 12:00,68\n"
+
+
 def test_an_upsert_that_stops_while_replacing_a_day_is_completed_on_opening(
     spark, output, monkeypatch
 ):
