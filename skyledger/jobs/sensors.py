@@ -42,7 +42,8 @@ def sensor_snapshot_ingest(
     readings, stations = inputs.tables("sensor_readings", "stations")
     if published_after:
         readings = readings.where(F.col("published_at") > published_after)
-    minutes = materialized(sensors.minutes(readings, stations), "sensor-minutes")
+    records = sensors.minute_records(readings, stations)
+    minutes = materialized(sensors.latest_revisions(records), "sensor-minutes")
     merged = snapshots.merge_days(minutes, _stored_files(inputs, output_dir))
     merged = materialized(merged, "merged-sensor-days")
     written_at = current_time(now, readings, "published_at")

@@ -210,6 +210,7 @@ def with_forecast_in_force(cleaned: DataFrame, forecasts: DataFrame) -> DataFram
         .withColumn("starts", F.greatest("issued_at", "valid_from"))
         .join(spans, "station_id")
         .where("starts < valid_to AND starts <= last_ts AND valid_to > first_ts")
+        .repartition("station_id", "starts")
         .withColumn("hour_no", F.explode(hours))
         .groupBy(
             "station_id",

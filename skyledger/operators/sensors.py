@@ -107,21 +107,10 @@ def normalize_units(readings: DataFrame) -> DataFrame:
     return _in_celsius(readings, readings).select(*columns).distinct()
 
 
-def latest_revisions(versions: DataFrame) -> DataFrame:
-    """Each minute's last published version, even one without a temperature; ``versions`` add up."""
-    minute = [*STATION_MINUTE, "local_date", "tz"]
-    winner = F.max(F.struct(*REVISION_ORDER, "temp_f"))
-    return (
-        versions.groupBy(*minute)
-        .agg(winner.alias("winner"), F.sum("versions").alias("versions"))
-        .select(*minute, "winner.*", "versions")
-    )
-
-
-def minutes(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """One whole-degree reading per listed station and minute, sent under its id or its alias.
+def minute_records(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """The records sent under a listed station's id or alias, by minute and in whole degrees.
 
-    Most records belong to other stations, and are dropped before copies are removed.
+    Most records belong to other stations, and go no further than this.
     """
     names = stations.select(
         "station_id", "tz", F.explode(F.array("station_id", "alias")).alias("name")
@@ -134,15 +123,20 @@ def minutes(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
     minute = F.expr("timestamp_seconds(observation_time - pmod(observation_time, 60)) AS minute_ts")
     temp_f = sensor_degrees_f(F.col("temp_c")).alias("temp_f")
-    return latest_revisions(
+    return (
         _in_celsius(tracked, readings)
         .select(*REVISION_ORDER, "station_id", "tz", minute, temp_f)
-        .distinct()
         .withColumn("local_date", times.local_date("minute_ts", F.col("tz")))
-        .withColumn("versions", F.lit(1))
     )
 
 
+def latest_revisions(records: DataFrame, *totals: Column) -> DataFrame:
+    """Each minute's last published record, even one without a temperature, and any ``totals``."""
+    winner = F.max(F.struct(*REVISION_ORDER, "temp_f")).alias("winner")
+    minutes = records.groupBy(*STATION_MINUTE, "local_date", "tz").agg(winner, *totals)
+    return minutes.select("*", "winner.*").drop("winner")
+
+
 def valid_text() -> Column:
     """A minute's local time as snapshots show it, like ``3/5/2026 07:05``."""
     return times.format_clock(times.wall_clock("minute_ts", F.col("tz")), VALID_FORMAT)

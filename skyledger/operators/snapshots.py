@@ -59,7 +59,7 @@ def undated_files(lake: DataFrame) -> DataFrame:
 def _lines() -> Column:
     """The non-empty lines after the header."""
     lines = F.split(unix_line_ends("body"), "\n")
-    return F.filter(lines, lambda line, pos: (pos > 0) & (line != ""))
+    return F.array_remove(F.slice(lines, 2, F.octet_length("body")), "")
 
 
 def _valid(line: Column) -> Column:

@@ -13,9 +13,13 @@ from skyledger.plans.weather import daily_temperature_range
 from skyledger.sources.tables import Inputs, spread
 
 
+def _minute_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sensors.minute_records(*Inputs(spark, data_dir).tables("sensor_readings", "stations"))
+
+
 def tracked_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed stations' readings per minute, with all the columns that operators need."""
-    return sensors.minutes(*Inputs(spark, data_dir).tables("sensor_readings", "stations"))
+    return sensors.latest_revisions(_minute_records(spark, data_dir))
 
 
 def normalize_sensor_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +29,8 @@ def normalize_sensor_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole-°F reading per tracked station and minute, from overlapping and revised files."""
-    return tracked_minutes(spark, data_dir).select(
+    records = _minute_records(spark, data_dir).distinct()
+    return sensors.latest_revisions(records, F.count("*").alias("versions")).select(
         "station_id",
         "minute_ts",
         "local_date",

@@ -17,7 +17,7 @@ ALERT_SCHEMA = """
     occurrence_times string, row_count int, message string"""
 MINUTE_SCHEMA = """
     station_id string, minute_ts timestamp, tz string, published_at timestamp, source_file string,
-    rec_no int, temp_f int, versions bigint, local_date date"""
+    rec_no int, temp_f int, local_date date"""
 DAY_HIGH_SCHEMA = """
     station_id string, local_date date, minutes bigint, missing_minutes bigint, high_f int,
     low_f int, occurrences bigint, last_high_ts timestamp"""
@@ -66,7 +66,8 @@ def stream_sensor_day_highs(
     highs = DayTable(spark, f"{job.root}/day_highs", DAY_HIGH_SCHEMA, day="local_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        minutes.append(sensors.minutes(batch, job.stations()), batch_id)
+        records = sensors.minute_records(batch, job.stations())
+        minutes.append(sensors.latest_revisions(records), batch_id)
         touched_days = minutes.history_of(batch_id, STATION_DAY).repartition(*STATION_DAY)
         highs.upsert(sensors.day_highs(sensors.latest_revisions(touched_days)), keys=["station_id"])
 
