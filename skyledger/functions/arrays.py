@@ -33,5 +33,8 @@ def once(value: Column) -> Column:
 
     The optimizer copies a column's definition into every filter on it, which repeats costly
     parsing. It does not look through a generator, so the value is passed through one.
+
+    Select the fields needed from an earlier struct column before this step, not after it: Spark
+    4.1 can lose track of them when it prunes nested fields across generators.
     """
     return F.explode(F.array(value))

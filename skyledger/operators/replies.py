@@ -161,26 +161,20 @@ def market_baseline_replies(briefed: DataFrame) -> DataFrame:
     """Add a ``reply_text`` that only restates the prices of the earliest event with contracts.
 
     It ignores the bulletin's words, and so is the yardstick that a language model has to beat.
-    Percents are differences of rounded running shares, which makes them add up to 100.
+    Percents are rounded down, and what is left of 100 goes to the favourite.
     """
-    contracts, weights = F.col("event.contracts"), F.col("weights")
-
-    def weight(contract: Column) -> Column:
-        return F.greatest(contract["mid_cents"], F.lit(1))
-
-    def share_of_first(count: Column) -> Column:
-        return F.round(100 * total(F.slice(weights, 1, count)) / total(weights)).cast("int")
+    contracts, percents = F.col("contracts"), F.col("percents")
+    favourite = contracts[F.col("favourite_pos")]
 
     def entry(contract: Column, pos: Column) -> Column:
-        percent = share_of_first(pos + 1) - share_of_first(pos)
+        percent = percents[pos] + F.when(pos == F.col("favourite_pos"), F.col("rest")).otherwise(0)
         members = [contract["market_ticker"], percent, percent]
         return F.struct(*[value.alias(name) for name, value in zip(ENTRY_KEYS, members)])
 
-    favourite = F.element_at(contracts, F.array_position(weights, F.array_max(weights)).cast("int"))
     low = F.coalesce(favourite["floor_strike"], favourite["cap_strike"])
     high = F.coalesce(favourite["cap_strike"], favourite["floor_strike"])
     members = [
-        F.col("event.event_date"),
+        F.col("event_date"),
         (low + high) / 2,
         F.struct(low.alias("low"), high.alias("high")),
         F.lit("The market's own mid prices, scaled to 100."),
@@ -188,9 +182,18 @@ def market_baseline_replies(briefed: DataFrame) -> DataFrame:
     ]
     reply = F.struct(*[value.alias(name) for name, value in zip(REPLY_KEYS, members)])
     earliest = first_where("candidates", lambda event: F.size(event["contracts"]) > 0)
+    weights = F.transform(contracts, lambda contract: F.greatest(contract["mid_cents"], F.lit(1)))
+    shares = F.transform("weights", lambda weight: F.floor(100 * weight / F.col("weight_sum")))
     return (
         briefed.withColumn("event", once(earliest))
         .where("reject_reason IS NULL AND event IS NOT NULL")
-        .withColumn("weights", once(F.transform(contracts, weight)))
+        .select("*", "event.event_date", "event.contracts")
+        .withColumn("weights", once(weights))
+        .withColumn("weight_sum", once(total("weights")))
+        .withColumn(
+            "favourite_pos", once(F.expr("int(array_position(weights, array_max(weights))) - 1"))
+        )
+        .withColumn("percents", once(shares))
+        .withColumn("rest", once(100 - total(percents)))
         .withColumn("reply_text", F.to_json(reply))
     )
