@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The intermediate tables of the innermost ``releasing_intermediates`` block.
+_block_tables: ContextVar[list[str] | None] = ContextVar("block_tables", default=None)
+
 
 def build_session(
     app_name: str = "skyledger",
@@ -38,18 +42,25 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def resolve_path(spark: SparkSession, path: str):
+    """The Hadoop file system that ``path`` belongs to, and ``path`` as that file system takes it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    A session without the setting gets a new folder in its warehouse, which executors share as
+    well. That folder lasts as long as the application.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+    own_folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_session-{uuid.uuid4().hex}"
+    context.setCheckpointDir(own_folder)
+    _remove_at_exit(spark, own_folder)
     return context.getCheckpointDir()
 
 
@@ -62,11 +73,44 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder as Parquet and read them back.
 
     This cuts the lineage in a way that outlives any executor. The result also has a known size,
-    and lets each of its readers prune columns.
+    and lets each of its readers prune columns. The table is removed at the end of the enclosing
+    :func:`releasing_intermediates` block, or else when the application ends.
+    """
+    return _write_intermediate(_block_tables.get(), rows, purpose)
+
+
+@contextmanager
+def releasing_intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the tables that :func:`materialized` writes in the block as soon as the block ends.
+
+    The block is given a variant of that function for a result that has to outlive it.
     """
-    path = run_folder(rows.sparkSession, purpose)
+    outliving = partial(_write_intermediate, _block_tables.get())
+    tables: list[str] = []
+    token = _block_tables.set(tables)
+    try:
+        yield outliving
+    finally:
+        _block_tables.reset(token)
+        for table in tables:
+            file_system, hadoop_path = resolve_path(spark, table)
+            file_system.delete(hadoop_path, True)
+
+
+def _write_intermediate(block_tables: list[str] | None, rows: DataFrame, purpose: str) -> DataFrame:
+    spark = rows.sparkSession
+    path = run_folder(spark, purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if block_tables is None:
+        _remove_at_exit(spark, path)
+    else:
+        block_tables.append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _remove_at_exit(spark: SparkSession, own_path: str) -> None:
+    file_system, hadoop_path = resolve_path(spark, own_path)
+    file_system.deleteOnExit(hadoop_path)
 
 
 @contextmanager

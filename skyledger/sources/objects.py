@@ -6,6 +6,7 @@ import posixpath
 import sys
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from urllib.parse import quote
 
@@ -77,13 +78,14 @@ def _empty_objects(spark: SparkSession, root: str, folder: str) -> DataFrame:
     )
 
 
-def _open_root(root_uri: str) -> tuple[fs.FileSystem, str]:
+def open_root(root_uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a fully qualified folder as tasks see it, and the folder's path there."""
     file_system, base = fs.FileSystem.from_uri(quote(root_uri.replace("s3a:", "s3:", 1), "/:@"))
     return file_system, base.rstrip("/")
 
 
 def _list_children(root_uri: str, batches: Batches) -> Batches:
-    file_system, base = _open_root(root_uri)
+    file_system, base = open_root(root_uri)
     for batch in batches:
         for folder in batch["entry"].to_pylist():
             children = file_system.get_file_info(fs.FileSelector(f"{base}/{folder}"))
@@ -91,7 +93,7 @@ def _list_children(root_uri: str, batches: Batches) -> Batches:
 
 
 def _list_empty_files(root_uri: str, batches: Batches) -> Batches:
-    file_system, base = _open_root(root_uri)
+    file_system, base = open_root(root_uri)
     for batch in batches:
         for entry in file_system.get_file_info(batch["entry"].to_pylist()):
             tree = fs.FileSelector(entry.path, recursive=True)
@@ -106,23 +108,28 @@ def _list_empty_files(root_uri: str, batches: Batches) -> Batches:
 
 
 def _put_objects(root_uri: str, batches: Batches) -> Batches:
-    file_system, base = _open_root(root_uri)
+    file_system, base = open_root(root_uri)
     for batch in batches:
         for row in batch.to_pylist():
             if ".." in row["file_path"].split("/"):
                 raise ValueError(f"Object path leaves its root: {row['file_path']}")
-            _put(file_system, f"{base}/{row['file_path']}", row["body"].encode())
+            with whole_file(file_system, f"{base}/{row['file_path']}") as stream:
+                stream.write(row["body"].encode())
         yield batch.select(["file_path"])
 
 
-def _put(file_system: fs.FileSystem, path: str, content: bytes) -> None:
-    """An upload to an object store is atomic as it is; file systems need a rename for that."""
+@contextmanager
+def whole_file(file_system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream whose content appears at ``path`` only when the block ends.
+
+    An upload to an object store is atomic as it is; file systems need a rename for that.
+    """
     target = path
     if file_system.type_name in ("local", "hdfs"):
         folder = posixpath.dirname(path)
         file_system.create_dir(folder)
         target = f"{folder}/.{uuid.uuid4().hex}.tmp"
     with file_system.open_output_stream(target, compression=None) as stream:
-        stream.write(content)
+        yield stream
     if target != path:
         file_system.move(target, path)

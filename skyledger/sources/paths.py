@@ -8,48 +8,43 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
-from skyledger.session import run_folder
-
-
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+from skyledger.session import resolve_path, run_folder
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve_path(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob ``pattern``."""
-    file_system, hadoop_path = _resolve(spark, pattern)
+    file_system, hadoop_path = resolve_path(spark, pattern)
     return bool(file_system.globStatus(hadoop_path))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its scheme, such as ``file:`` or ``hdfs:``."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve_path(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
 def streamable(spark: SparkSession, path: str) -> str:
     """``path`` in a form that a file stream accepts: a folder as it is, one file as a pattern."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve_path(spark, path)
     return re.sub(r"[^/]+\Z", r"{\g<0>}", path) if file_system.isFile(hadoop_path) else path
 
 
 def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
     """Create or replace a marker file that holds a short note."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve_path(spark, path)
     with closing(file_system.create(hadoop_path, True)) as stream:
         stream.write(note.encode())
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
     """The note in a marker file; empty if there is no such file."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve_path(spark, path)
     if not file_system.exists(hadoop_path):
         return ""
     with closing(file_system.open(hadoop_path)) as stream:
@@ -60,7 +55,7 @@ def read_marker(spark: SparkSession, path: str) -> str:
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder of this run's own, removed when the block succeeds and kept if it fails."""
     path = run_folder(spark, "scratch")
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve_path(spark, path)
     file_system.mkdirs(hadoop_path)
     yield path
     file_system.delete(hadoop_path, True)
