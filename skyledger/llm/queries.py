@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import exact_dedup, simhash, warc
+from skyledger.llm import (
+    bpe,
+    exact_dedup,
+    language_model,
+    neighbours,
+    packing,
+    secret_scan,
+    simhash,
+    token_files,
+    tokens,
+    toxicity,
+    warc,
+)
 from skyledger.session import run_folder
 from skyledger.sources.tables import spread
 
@@ -15,11 +27,102 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model learned from a folder's labelled documents, but for the third that is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out(3))
+    return toxicity.train(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether that is high enough to reject it."""
+    score = toxicity.score_column(spark, toxicity_model(spark, data_dir), F.col("text"))
+    return (
+        _documents(spark, data_dir)
+        .select("doc_id", _is_held_out(3).alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of at most 2048 tokens."""
+    encoder = tokens.LibraryEncoder(tokens.Vocabulary())
+    return packing.pack_documents(_documents(spark, data_dir), encoder, capacity=2048, end_id=0)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document, with counts and a digest of those that patterns find."""
+    docs = _documents(spark, data_dir)
+    scanner = secret_scan.train(secret_scan.labelled_samples(docs))
+    found = secret_scan.spans_column(spark, scanner, F.col("text"))
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("found", lambda span: span.kind == kind)).cast("bigint")
+
+    def listed(spans: Column) -> Column:
+        items = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(items, ",")
+
+    by_pattern = F.filter("found", lambda span: span.kind != secret_scan.RANDOM)
+    return docs.select("doc_id", found.alias("found")).select(
+        "doc_id",
+        *[count_of(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which one stays of those with the same text but for white space."""
     return exact_dedup.find_copies(read_table(spark, data_dir, "documents"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings by cosine, for every row whose id is divisible by 50."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(rows, rows.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document to token ids and decode those again, with a digest of both."""
+    vocabulary = tokens.Vocabulary()
+    encoded = bpe.encode(_documents(spark, data_dir), vocabulary).withColumns(
+        {"n_tokens": tokens.id_count("ids"), "ids_sha256": F.sha2("ids", 256)}
+    )
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def token_file_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write all documents' ids as one compressed stream, and read each document back from it."""
+    files = token_files.TokenFiles(spark, output_dir or run_folder(spark, "tokens"))
+    encoder = tokens.LibraryEncoder(tokens.Vocabulary())
+    files.write(read_table(spark, data_dir, "documents"), encoder, end_id=2)
+    return files.read().select(
+        "doc_id",
+        "start",
+        tokens.id_count("ids").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a bigram model of the four fifths not held out."""
+    docs = _documents(spark, data_dir)
+    model = language_model.train(docs.where(~_is_held_out(5)), order=2)
+    return language_model.score(docs, model).select(
+        "doc_id",
+        _is_held_out(5).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.totals.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages as WARC, with revisits for repeated payloads, and read them back."""
     archive = warc.Archive(spark, output_dir or run_folder(spark, "warc"))
@@ -41,3 +144,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+
+
+def _is_held_out(folds: int) -> Column:
+    """Whether a document is in the one of ``folds`` parts that is kept back to measure a model."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
