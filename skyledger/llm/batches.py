@@ -105,14 +105,17 @@ def replace_column(
     added = StructType.fromDDL(new_columns)
     rows = rows.drop(*set(added.names) - {name})
     schema = StructType([*rows.drop(name).schema, *added])
+    place = rows.columns.index(name)
 
     def in_chunks(batches: Batches) -> Batches:
         for batch in batches:
-            for chunk in text_chunks(batch[name]):
-                carried = batch[chunk].drop_columns(name).columns
-                yield pa.record_batch([*carried, *compute(batch[name][chunk])], names=schema.names)
+            for chunk in text_chunks(batch.column(place)):
+                carried = batch[chunk].remove_column(place).columns
+                computed = compute(batch.column(place)[chunk])
+                yield pa.record_batch([*carried, *computed], names=schema.names)
 
-    return rows.mapInArrow(in_chunks, schema)
+    # Columns go by position, since mapInArrow cannot take names with dots in them.
+    return rows.toDF(*map(str, range(len(rows.columns)))).mapInArrow(in_chunks, schema)
 
 
 def split_words(texts: pa.Array) -> Words:

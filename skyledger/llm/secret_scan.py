@@ -120,7 +120,7 @@ class SecretScanner:
 def train(samples: DataFrame) -> SecretScanner:
     """Fit both chains to ``text`` labelled by ``is_secret``. Rows with a null are ignored.
 
-    Spark counts the steps, so only a table of 2 x 64 x 64 numbers is gathered.
+    Spark counts the steps, so only a table of 2 x 66 x 66 numbers is gathered.
     """
     steps = F.regexp_extract_all("text", F.lit(f"(?=([{re.escape(_KEY_CHARACTERS)}]{{2}}))"))
     pairs = samples.where("is_secret IS NOT NULL").select("is_secret", F.explode(steps).alias("step"))
@@ -135,7 +135,7 @@ def labelled_samples(docs: DataFrame, max_words: int = 40_000) -> DataFrame:
     """Samples for a corpus that has no labelled secrets.
 
     Ordinary are up to ``max_words`` of its words, at most one per text and drawn by hash, common
-    words of source code, and the identifiers that these form. Secret are digests in the usual
+    words of source code, and identifiers, numbers and ruled lines. Secret are digests in the usual
     alphabets of keys.
     """
     spark = docs.sparkSession
@@ -144,15 +144,17 @@ def labelled_samples(docs: DataFrame, max_words: int = 40_000) -> DataFrame:
     word = F.regexp_extract(F.make_valid_utf8(somewhere), r"\s([A-Za-z][a-z]{1,23})[\s.,]", 1)
     drawn = draws.select("draw", F.lower(word).alias("word")).distinct()
     code = spark.range(40).select("id", F.explode(F.lit(_CODE_WORDS)).alias("word"))
+    shuffled = Window.partitionBy(F.pmod("draw", F.lit(256))).orderBy("draw", "word")
     words = (
         drawn.orderBy("draw", "word")
         .limit(max_words)
         .where("word != ''")
         .union(code.select(F.xxhash64("id", "word"), "word"))
-        .withColumn("other", F.lag("word", 1, "id").over(_in_small_groups()))
+        .withColumn("other", F.lag("word", 1, "id").over(shuffled))
     )
-    ordinary = words.select(F.explode(_identifiers()).alias("text"), F.lit(False).alias("is_secret"))
-    return ordinary.union(spark.range(3000).select(F.explode(_keys()), F.lit(True)))
+    ordinary = words.select(F.explode(_ordinary_strings()), F.lit(False))
+    keys = spark.range(3000).select(F.explode(_random_strings()), F.lit(True))
+    return ordinary.union(keys).toDF("text", "is_secret")
 
 
 def spans_column(spark: SparkSession, scanner: SecretScanner, text: Column) -> Column:
@@ -208,32 +210,33 @@ def _transitions(counts: np.ndarray) -> np.ndarray:
     return smoothed / smoothed.sum(1, keepdims=True)
 
 
-def _in_small_groups():
-    return Window.partitionBy(F.pmod("draw", F.lit(256))).orderBy("draw", "word")
-
-
-def _identifiers() -> Column:
+def _ordinary_strings() -> Column:
+    """The usual spellings of an identifier of two words, and one rarer kind of string."""
     word, other = F.col("word"), F.col("other")
-    number = F.substring(F.pmod("draw", F.lit(10**9)).cast("string"), 1, 1 + F.length(other))
-    style = F.pmod(F.xxhash64("draw"), F.lit(6)).cast("int")
-    rarer_styles = [
+    digits = F.pmod("draw", F.lit(10**18)).cast("string")
+    number = F.substring(digits, 1, 1 + F.length(other))
+    rarer = [
         F.concat_ws("-", word, other, number),
         F.concat_ws("/", word, F.initcap(other)),
         F.concat_ws("/", word, number, other),
-        F.concat(word, F.substring(number, 1, 2), F.lit("_"), other),
+        F.concat(word, F.substring(number, 1, 2), F.initcap(other)),
+        F.concat(word, F.upper(F.substring(other, 1, 3)), F.initcap(other)),
         F.concat_ws("-", number, F.reverse(number), F.substring(number, 2, 2)),
         F.concat_ws("_", F.initcap(word), F.initcap(other), number),
+        F.concat(digits, F.reverse(digits)),
+        F.concat_ws("+", word, other, F.lit("+++--+----+-______////")),
+        F.repeat(F.substring(F.lit(_KEY_CHARACTERS), F.pmod("draw", F.lit(62)) + 1, 1), 6),
     ]
     return F.array(
         word,
         F.concat(F.initcap(word), F.initcap(other)),
         F.concat_ws("_", word, other),
         F.upper(F.concat_ws("_", word, other)),
-        F.get(F.array(*rarer_styles), style),
+        F.get(F.array(*rarer), F.pmod(F.hash("draw"), F.lit(len(rarer)))),
     )
 
 
-def _keys() -> Column:
+def _random_strings() -> Column:
     digest = F.sha2(F.col("id").cast("string"), 384)
     base64 = F.base64(F.unhex(digest))
     alphanumeric = F.translate(base64, "+/", "")
