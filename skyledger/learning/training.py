@@ -6,11 +6,14 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml import Transformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.session import cached
+from skyledger.sources.paths import scratch_folder
 
 # Models learn from the days before this one and predict the rest, unless told otherwise.
 FIRST_PREDICTED_DATE = date(2026, 11, 1)
@@ -18,26 +21,43 @@ FIRST_PREDICTED_DATE = date(2026, 11, 1)
 # The ridge penalty weighs as much as this many examples, so it fades as the data grows.
 _PRIOR_ROWS = 20
 
+Predictor = Callable[[DataFrame], DataFrame]
+
 
 def repeatable(prediction: Column) -> Column:
     """Drop the last digits, which depend on the order in which tasks add up their sums."""
     return F.round(prediction, 6)
 
 
+def fit_dense(vectors: DataFrame, penalty: float) -> Predictor:
+    """A ridge logistic regression over few features, by a handful of Newton steps."""
+    regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
+    return regression.fit(vectors).transform
+
+
+def fit_sparse(vectors: DataFrame, penalty: float) -> Predictor:
+    """A ridge logistic regression over any number of sparse features, which keep their scales."""
+    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=25, tol=1e-5)
+    # Saving sheds the model's training summary, which holds the session and cannot reach tasks.
+    with scratch_folder(vectors.sparkSession) as folder:
+        regression.fit(vectors).save(f"{folder}/model")
+        model = LogisticRegressionModel.load(f"{folder}/model")
+    chance = vector_to_array(F.col("probability"))[1]
+    return lambda rows: model.transform(rows).withColumn("prediction", chance)
+
+
 def predict_probability(
     examples: DataFrame,
     label: str,
     featurizer: Callable[[DataFrame], Transformer],
     fallback: Column,
     output: str,
+    fit: Callable[[DataFrame, float], Predictor] = fit_dense,
 ) -> DataFrame:
     """Fit on the ``is_training`` examples, and add to the others the chance that ``label`` holds.
 
     ``featurizer`` is given the training rows and returns what adds ``features`` to any row. Unless
     both labels occur in training there is nothing to learn, and ``fallback`` is the prediction.
-
-    The logistic regression is fitted by Newton steps. That takes a handful of passes over the
-    data, and ends at the same coefficients however the data is partitioned.
     """
     training = examples.where("is_training").withColumn("label", F.col(label).cast("double"))
     later = examples.where("NOT is_training")
@@ -46,9 +66,6 @@ def predict_probability(
         return later.withColumn(output, fallback)
 
     featurize = featurizer(training).transform
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=_PRIOR_ROWS / rows, tol=1e-3
-    )
     with cached(featurize(training).select("features", "label")) as vectors:
-        model = regression.fit(vectors)
-    return model.transform(featurize(later)).withColumn(output, repeatable(F.col("prediction")))
+        predict = fit(vectors, _PRIOR_ROWS / rows)
+    return predict(featurize(later)).withColumn(output, repeatable(F.col("prediction")))

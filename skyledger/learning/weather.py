@@ -2,40 +2,41 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     ElementwiseProduct,
     HashingTF,
     Interaction,
     RegexTokenizer,
     VectorAssembler,
-    VectorSlicer,
 )
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.learning.training import FIRST_PREDICTED_DATE, predict_probability, repeatable
+from skyledger.learning import clustering
+from skyledger.learning.training import (
+    FIRST_PREDICTED_DATE,
+    fit_sparse,
+    predict_probability,
+    repeatable,
+)
 from skyledger.operators import sections
 from skyledger.operators.observations import STATION_DAY
 from skyledger.operators.ordering import so_far
 from skyledger.plans.texts import stored_bulletins
 from skyledger.plans.weather import clean_observations, daily_temperature_range, rise_samples
 from skyledger.session import materialized
+from skyledger.sources.tables import spread
 
 HOURS_PER_BLOCK = 3
 _BLOCKS = [f"block_{number}" for number in range(24 // HOURS_PER_BLOCK)]
 _HOUR_AS_CATEGORY = {"ml_attr": {"type": "nominal", "num_vals": 24}}
-_DAYS_PER_PARTITION = 250_000
-_WORD_BUCKETS = 2**15
-_WORDS_KEPT = 50
+_WORD_BUCKETS = 2**16
 
 
 def _conditions(progression: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -104,46 +105,27 @@ def day_profiles(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def cluster_days(profiles: DataFrame, regimes: int = 4, seed: int = 1) -> DataFrame:
-    """Group days by k-means on their profiles, numbering the groups by ascending mean swing.
-
-    The starting centres are sampled per partition. Laying the days out by their own keys makes
-    that choice independent of the cluster and of the order of the input.
-    """
+def cluster_days(profiles: DataFrame, regimes: int = 4) -> DataFrame:
+    """Group days by k-means on their profiles, numbering the groups by ascending mean swing."""
     profiles = materialized(profiles, "day-profiles")
-    shape = F.array(*_BLOCKS)
-    days, shapes_differ = profiles.agg(F.count("*"), F.min(shape) != F.max(shape)).first()
-    if not shapes_differ:
-        return profiles.select(*STATION_DAY, "swing_c", F.lit(0).alias("regime"))
-    assemble = VectorAssembler(inputCols=_BLOCKS, outputCol="features").transform
-    laid_out = profiles.repartition(math.ceil(days / _DAYS_PER_PARTITION), *STATION_DAY)
-    model = KMeans(k=regimes, seed=seed).fit(assemble(laid_out.sortWithinPartitions(*STATION_DAY)))
-    grouped = model.transform(assemble(profiles))
+    centres = clustering.fit_centres(spread(profiles, "station_id"), _BLOCKS, regimes)
+    grouped = profiles.withColumn("prediction", clustering.nearest_centre(_BLOCKS, centres))
     swings = grouped.groupBy("prediction").agg(F.avg("swing_c").alias("swing"))
     ranked = [row["prediction"] for row in swings.orderBy("swing", "prediction").take(regimes)]
-    regime = F.array_position(F.lit(ranked), F.col("prediction")) - 1
+    regime = F.array_position(F.lit(ranked).cast("array<int>"), F.col("prediction")) - 1
     return grouped.select(*STATION_DAY, "swing_c", regime.cast("int").alias("regime"))
 
 
-def _telling_words(training: DataFrame) -> PipelineModel:
-    """Keep the words that tell most, scaled by their naive Bayes log ratios.
+def _weighted_words(training: DataFrame) -> ElementwiseProduct:
+    """Scale every word by how much it tells under naive Bayes.
 
-    Under a ridge penalty this scaling lets a few strong words stand out even in a small sample
-    (Wang and Manning, 2012).
+    Under a penalty this scaling lets a few strong words stand out even in a small sample
+    (after Wang and Manning, 2012).
     """
     bayes = NaiveBayes(featuresCol="words", modelType="bernoulli").fit(training)
     otherwise, if_warmer = bayes.theta.toArray()
-    ratios = if_warmer - otherwise
-    divergence = (np.exp(if_warmer) - np.exp(otherwise)) * ratios
-    kept = sorted(np.argsort(-divergence, kind="stable")[:_WORDS_KEPT].tolist())
-    return PipelineModel(
-        [
-            VectorSlicer(inputCol="words", outputCol="kept", indices=kept),
-            ElementwiseProduct(
-                scalingVec=Vectors.dense(ratios[kept]), inputCol="kept", outputCol="features"
-            ),
-        ]
-    )
+    scales = Vectors.dense(if_warmer - otherwise)
+    return ElementwiseProduct(scalingVec=scales, inputCol="words", outputCol="features")
 
 
 def predict_warming(texts: DataFrame, ranges: DataFrame, first_predicted: date) -> DataFrame:
@@ -168,7 +150,7 @@ def predict_warming(texts: DataFrame, ranges: DataFrame, first_predicted: date)
         ]
     ).transform(materialized(examples, "warming-examples"))
     predicted = predict_probability(
-        worded, "warmer", _telling_words, F.lit(0.5), "warmer_probability"
+        worded, "warmer", _weighted_words, F.lit(0.5), "warmer_probability", fit_sparse
     )
     return predicted.select("bulletin_path", "warmer", "warmer_probability")
 

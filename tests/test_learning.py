@@ -7,7 +7,7 @@ import pytest
 from pandas.testing import assert_frame_equal
 from pyspark.sql import functions as F
 
-from skyledger.learning import flights, markets, weather
+from skyledger.learning import clustering, flights, markets, weather
 from skyledger.operators import observations, rise
 from skyledger.sources.tables import Inputs
 from tests.support import defined, observation, rows, utc
@@ -163,3 +163,10 @@ def test_identical_days_form_one_regime(spark, data):
         ],
     )
     assert rows(weather.learned_day_regimes(spark, data), "swing_c", "regime") == [(0.0, 0)] * 2
+
+
+def test_centres_do_not_depend_on_how_the_points_are_spread(spark):
+    points = spark.range(300).selectExpr("id % 3 * 10 + sin(id) AS x", "cos(id) AS y")
+    centres = clustering.fit_centres(points.repartition(7), ["x", "y"], 3)
+    assert sorted(centres[:, 0]) == pytest.approx([0, 10, 20], abs=0.1)
+    assert (clustering.fit_centres(points.coalesce(1), ["x", "y"], 3) == centres).all()
