@@ -1,8 +1,8 @@
 """Strict JSON reading: a field that is missing or of the wrong type is null.
 
 Given a plain schema, ``from_json`` turns numbers into strings, accepts an object for an array and
-ignores text after the document. So documents are parsed to ``variant``, and fields are then taken
-by their declared type.
+ignores text after the document. So a document's shape is declared with ``variant`` leaves, which are
+then taken by their type. Undeclared members are skipped, and a document may be of any size.
 """
 
 from __future__ import annotations
@@ -14,23 +14,49 @@ from pyspark.sql import functions as F
 
 TEXT_OR_NUMBER = "text or number"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_unreadable",
+}
 _END_MARK = "end of the JSON document"
 
 
-def parse_document(text: Column | str) -> Column:
-    """The one JSON value that ``text`` consists of, or null.
+def parse_document(text: Column | str, shape: str = "variant") -> Column:
+    """The one JSON value that ``text`` consists of; null if there is none of that ``shape``.
 
-    The parser stops after the first complete value. Listing a mark behind the text shows whether
-    that value took up all of it.
+    The parser stops after the first complete value. A mark behind the text shows whether that value
+    took up all of it.
     """
-    listed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    attempt = F.array(F.from_json(listed, "array<variant>", _STANDARD_JSON))
+    framed = F.concat(F.lit('{"parts":{"value":'), text, F.lit(f',"{_END_MARK}":null}}}}'))
+    schema = f"parts map<string, {shape}>, _unreadable string"
 
-    def is_complete(values: Column) -> Column:
-        return (F.size(values) == 2) & (F.get(values, 1).try_cast("string") == _END_MARK)
+    def if_complete(parsed: Column) -> Column:
+        is_complete = F.map_keys(parsed["parts"]) == F.lit(["value", _END_MARK])
+        return F.when(parsed["_unreadable"].isNull() & is_complete, parsed["parts"]["value"])
 
-    return F.get(F.flatten(F.filter(attempt, is_complete)), 0)
+    return F.get(F.transform(F.array(F.from_json(framed, schema, _STANDARD_JSON)), if_complete), 0)
+
+
+def parse_object(text: Column | str, names: Iterable[str]) -> Column:
+    """The named members, still untyped, of a text that is a JSON object; else null."""
+    return parse_document(text, _object_type(names))
+
+
+def parse_objects(text: Column | str, names: Iterable[str]) -> Column:
+    """The named members of each element of a JSON array of objects and nulls; else null."""
+    return parse_document(text, f"array<{_object_type(names)}>")
+
+
+def parse_records(text: Column | str, names: Iterable[str]) -> Column:
+    """Like :func:`parse_objects`, but an element of another type only lacks all members."""
+    one_by_one = F.transform(element_texts(text), lambda element: parse_object(element, names))
+    return F.coalesce(parse_objects(text, names), one_by_one)
+
+
+def element_texts(text: Column | str) -> Column:
+    """The elements of a JSON array as text, objects with all their members; else null."""
+    return parse_document(text, "array<string>")
 
 
 def _object_type(names: Iterable[str]) -> str:

@@ -6,6 +6,10 @@ twice is read as the earlier instant, and a skipped one moves an hour on.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,9 +74,9 @@ def to_instant(clock: Column, zone: Column | str) -> Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), in_utc))
 
 
-def day_start(date: Column, zone: Column | str) -> Column:
-    """The instant at which ``date`` begins in ``zone``."""
-    return to_instant(date.cast("timestamp_ntz"), zone)
+def day_start(day: Column, zone: Column | str) -> Column:
+    """The instant at which ``day`` begins in ``zone``."""
+    return to_instant(day.cast("timestamp_ntz"), zone)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
@@ -90,6 +94,17 @@ def time_slice(instant: Column | str, length: int) -> Column:
     return divide_down(F.unix_seconds(instant), length)
 
 
+def near_days(epoch: str, days: Iterable[date]) -> Column:
+    """Whether the epoch seconds in a column can fall on one of ``days`` in some time zone.
+
+    The test is a list of literal ranges, so a scan can skip the data of all other days.
+    """
+    numbers = sorted({(day - date(1970, 1, 1)).days + shift for day in days for shift in (-1, 0, 1)})
+    runs = [list(run) for _, run in groupby(enumerate(numbers), lambda pair: pair[1] - pair[0])]
+    ranges = [f"{epoch} >= {run[0][1] * DAY} AND {epoch} < {(run[-1][1] + 1) * DAY}" for run in runs]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def calendar_date(year: Column, month: Column, day: Column, months: list[str]) -> Column:
     """A date from text parts whose month is one of the words in ``months``; null if impossible."""
     number = F.find_in_set(month, F.lit(",".join(months)))
@@ -104,9 +119,9 @@ def clock_24h(digits: Column, half_day: Column) -> Column:
     return F.when((hour <= 12) & (minute <= 59), F.format_string("%02d:%02d", hour_of_day, minute))
 
 
-def at_time(date: Column, time_of_day: Column) -> Column:
+def at_time(day: Column, time_of_day: Column) -> Column:
     """The wall clock made of a date and text like ``17:30``."""
-    return F.concat(date.cast("string"), F.lit(" "), time_of_day).try_cast("timestamp_ntz")
+    return F.concat(day.cast("string"), F.lit(" "), time_of_day).try_cast("timestamp_ntz")
 
 
 def parse_clock(text: Column, pattern: str) -> Column:

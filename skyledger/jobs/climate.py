@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import climate
 from skyledger.session import materialized, run_folder
-from skyledger.sources.stores import DayTable, replace_table
+from skyledger.sources.stores import DayTable, on_days_of, replace_table, since_earliest
 from skyledger.sources.tables import Inputs, spread
 
 REPORT_SCHEMA = """
     station_id string, summary_date date, page_id bigint, issued_at timestamp,
     is_preliminary boolean, is_finalized boolean, max_temp_f double, max_temp_code string,
     min_temp_f double, fetched_at timestamp, report_text string"""
+RUN_SCHEMA = """
+    station_id string, fetched_at timestamp, target_date date, status string,
+    stored_page_id bigint, issued_at timestamp, is_preliminary boolean, pages bigint"""
 
 _PICK_BY_MODE = {"backfill": climate.canonical_versions, "daily": climate.daily_picks}
 
@@ -23,15 +26,21 @@ def sync_climate_reports(
     """Store one climate report per station and date, only where none is stored yet.
 
     ``backfill`` takes the best version of every date and returns the stored table. ``daily`` takes
-    each fetch's best version of the day before, and returns the outcome of each fetch. Either mode
-    reports unreadable pages, and fetches without any readable page as failed.
+    each fetch's best version of the day before, and returns the outcome of each fetch; it reads only
+    the pages of fetches that have none yet. Of the pages that it reads, either mode reports the
+    unreadable ones, and fetches without any readable page as failed.
     """
     if mode not in _PICK_BY_MODE:
         raise ValueError(f"Unknown mode {mode!r}; expected one of {sorted(_PICK_BY_MODE)}")
     output_dir = output_dir or run_folder(spark, "climate-reports")
     inputs = Inputs(spark, data_dir)
-    pages = climate.read_pages(spread(inputs.pages("CLI"), "page_id"), inputs.table("stations"))
-    pages = materialized(pages, "climate-pages")
+    scraped, stations = inputs.pages("CLI"), inputs.table("stations")
+    runs = DayTable(spark, f"{output_dir}/climate_runs", RUN_SCHEMA, day="target_date")
+    if mode == "daily" and runs.is_loaded():
+        pending = materialized(climate.pending_runs(scraped, stations, runs.read()), "pending-runs")
+        scraped = since_earliest(scraped, pending, "fetched_at")
+        scraped = scraped.join(pending, ["source_key", "fetched_at"], "left_semi")
+    pages = materialized(climate.read_pages(spread(scraped, "page_id"), stations), "climate-pages")
     unreadable = pages.where("NOT is_readable").select(
         "page_id", "station_id", "fetched_at", "report_text"
     )
@@ -43,7 +52,10 @@ def sync_climate_reports(
     store.insert_if_absent(climate.with_extremes(picks), keys=["station_id"])
     if mode == "backfill":
         return store.read().drop("fetched_at", "report_text")
-    return replace_table(climate.daily_outcomes(pages, store.read()), f"{output_dir}/climate_runs")
+    targets = pages.select(climate.yesterday().alias("summary_date"))
+    outcomes = climate.daily_outcomes(pages, on_days_of(store.read(), targets, "summary_date"))
+    runs.upsert(outcomes, keys=["station_id", "fetched_at"])
+    return runs.read().drop("pages")
 
 
 def climate_report_backfill(

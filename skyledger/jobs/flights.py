@@ -74,14 +74,18 @@ def _loaded(
     spark: SparkSession, data_dir: str, output_dir: str | None, database: str | None
 ) -> Medallion:
     layers = Medallion(spark, output_dir, database)
-    layers.load_bronze(Inputs(spark, data_dir).table("departure_pages"))
+    inputs = Inputs(spark, data_dir, quarantine=f"{layers.root}/quarantine")
+    layers.load_bronze(inputs.table("departure_pages"))
     return layers
 
 
 def departures_bronze_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Load new flight pages into the bronze table, and return what each loaded page holds."""
+    """Load new flight pages into the bronze table, and return what each loaded page holds.
+
+    A landed page that is cut off is quarantined, and loads in the first run after its repair.
+    """
     return _loaded(spark, data_dir, output_dir, database).table("bronze").drop("pagination", "data")
 
 

@@ -14,47 +14,39 @@ from skyledger.session import materialized, run_folder
 from skyledger.sources.hosted_model import HostedModel, with_replies
 from skyledger.sources.stores import DayTable, replace_table
 
-BASELINE_MODEL = "market-baseline"
-
 _VERDICT = ["reply_id", "bulletin_path", "reject_reason"]
 
 
-def _ask_hosted_model(model: HostedModel, briefed: DataFrame, output_dir: str) -> DataFrame:
-    inputs = briefings.model_inputs(briefed).where("reject_reason IS NULL")
-    prompts = inputs.selectExpr("bulletin_path", "today AS issue_date", "model_input")
-    asked = materialized(with_replies(prompts, model.ask).drop("model_input"), "model-answers")
-    replace_table(asked.where("error IS NOT NULL"), f"{output_dir}/errors/model_requests")
-    return asked.where("error IS NULL")
-
-
 def bulletin_model_forecasts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     model: HostedModel | None = None,
+    concurrency: int = 16,
 ) -> DataFrame:
     """Get each bulletin's target date, expected high, reasoning and probability per contract.
 
-    ``model`` defaults to the one in the session's settings. Without any, no request is made and
-    the replies are those of the market baseline. Replies are stored in the shape of the
+    ``model`` defaults to the one in the session's settings, and it is an error if they name none.
+    Up to ``concurrency`` requests are open at a time. Replies are stored in the shape of the
     ``forecast_replies`` table. A model is asked about a bulletin only once; failed requests are
     reported, and made again by the next run.
     """
     output_dir = output_dir or run_folder(spark, "model-forecasts")
     model = model or HostedModel.from_settings(spark)
-    name = model.name if model else BASELINE_MODEL
     schema = f"{TABLES['forecast_replies']}, issue_date date"
     store = DayTable(spark, f"{output_dir}/forecast_replies.parquet", schema, day="issue_date")
-    answered = store.read().where(F.col("model_name") == name)
+    answered = store.read().where(F.col("model_name") == model.name)
     waiting = briefed_bulletins(spark, data_dir).join(answered, "bulletin_path", "left_anti")
-    if model:
-        answers = _ask_hosted_model(model, waiting, output_dir)
-    else:
-        answers = replies.market_baseline_replies(waiting)
+    inputs = briefings.model_inputs(waiting).where("reject_reason IS NULL")
+    prompts = inputs.selectExpr("bulletin_path", "today AS issue_date", "model_input")
+    asked = with_replies(prompts, model.ask, concurrency).drop("model_input")
+    asked = materialized(asked, "model-answers")
+    replace_table(asked.where("error IS NOT NULL"), f"{output_dir}/errors/model_requests")
+    answers = asked.where("error IS NULL")
     origin = {
-        "reply_id": F.xxhash64("bulletin_path", F.lit(name)),
+        "reply_id": F.xxhash64("bulletin_path", F.lit(model.name)),
         "replied_at": F.current_timestamp(),
-        "model_name": F.lit(name),
+        "model_name": F.lit(model.name),
     }
     store.insert_if_absent(answers.withColumns(origin), keys=["bulletin_path", "model_name"])
     return replies.parse_replies(store.read()).selectExpr(
@@ -94,9 +86,9 @@ def bulletin_recommendations(
     """Turn bulletins and the model's replies into validated, priced forecasts with audit records.
 
     A record replaces only that of the same target date and bulletin, and rejected bulletins and
-    replies are quarantined with their reason. ``stored_after`` limits the run to newly stored
-    bulletins, and gives it a quarantine partition of its own. Returns the model-against-market
-    summary of all stored records.
+    replies are quarantined with their reason. ``stored_after`` limits the run to newer replies and
+    bulletins, with all replies to the bulletins concerned, and gives it a quarantine partition of
+    its own. Returns the model-against-market summary of all stored records.
     """
     output_dir = output_dir or run_folder(spark, "recommendations")
     run = f"stored_after={int(stored_after.timestamp()) if stored_after else 0}"
@@ -108,7 +100,8 @@ def bulletin_recommendations(
 
     answers = model_replies(spark, data_dir)
     if stored_after:
-        answers = answers.join(briefed, "bulletin_path", "left_semi")
+        is_concerned = F.col("bulletin_path").isin(briefed.select("bulletin_path"))
+        answers = answers.where(replies.came_after(stored_after) | is_concerned)
     checked = materialized(replies.check_replies(answers, briefed), "checked-replies")
     replace_table(_rejected_replies(checked), f"{output_dir}/quarantine/bulletin_replies/{run}")
 

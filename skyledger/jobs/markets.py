@@ -8,17 +8,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import near_days
 from skyledger.operators import candles, events
 from skyledger.plans.markets import station_contracts
 from skyledger.schemas import CONTRACT_FIELDS, TABLES
 from skyledger.session import materialized, run_folder
-from skyledger.sources.stores import DayTable, on_days_of, replace_table
+from skyledger.sources.stores import (
+    DayTable,
+    Table,
+    days_in,
+    on_days_of,
+    replace_table,
+    since_earliest,
+)
 from skyledger.sources.tables import Inputs
 
 MANIFEST_SCHEMA = """
     market_ticker string, event_date date, store_key string, day_start_ts bigint,
     day_end_ts bigint, bar_count bigint, first_bar_ts bigint, last_bar_ts bigint, volume bigint,
     series_ticker string, event_finalized boolean"""
+PULL_FILE_SCHEMA = "file_path string, file_size bigint, file_modification_time timestamp"
 
 
 def event_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,20 +62,25 @@ def market_event_sync(
     daily run. Fetches whose date cannot be read are reported.
     """
     output_dir = output_dir or run_folder(spark, "market-events")
-    fetched, history = Inputs(spark, data_dir).tables("market_events", "market_history")
+    inputs = Inputs(spark, data_dir, quarantine=f"{output_dir}/quarantine")
+    fetched, history = inputs.tables("market_events", "market_history")
     if now:
         fetched = fetched.where(F.col("fetched_at") <= now)
     replace_table(events.undated_fetches(fetched), f"{output_dir}/errors/undated_events")
 
-    def documents_with(fields: Iterable[str]) -> DataFrame:
-        fetches = events.dated_fetches(fetched, fields)
-        return events.documents(events.fill_from_history(fetches, history))
+    def documents_of(fetches: DataFrame, fields: Iterable[str]) -> DataFrame:
+        dated = events.dated_fetches(fetches, fields)
+        return events.documents(events.fill_from_history(dated, history))
 
-    documents = documents_with(CONTRACT_FIELDS)
-    schema = documents.withColumn("times_written", F.lit(0)).schema
+    schema = documents_of(fetched, CONTRACT_FIELDS).withColumn("times_written", F.lit(0)).schema
     store = DayTable(spark, f"{output_dir}/events", schema, "event_date", order=["series_ticker"])
-    changes = events.sync_changes(documents_with(events.SETTLEMENT_FIELDS), store.read())
-    store.upsert(documents.join(changes, "fetch_id"), keys=["series_ticker"])
+    if store.is_loaded():
+        dated = fetched.where(events.ticker_date("event_ticker").isNotNull())
+        pending = events.pending_fetches(dated, store.read())
+        fetched = materialized(since_earliest(pending, pending, "fetched_at"), "pending-fetches")
+    changes = events.sync_changes(documents_of(fetched, events.SETTLEMENT_FIELDS), store.read())
+    changed = fetched.join(materialized(changes, "event-changes"), "fetch_id")
+    store.upsert(documents_of(changed, CONTRACT_FIELDS), keys=["series_ticker"])
     return events.with_frontier(store.read()).select(
         *events.EVENT,
         "fetch_id",
@@ -82,23 +96,29 @@ def market_event_sync(
 def candle_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each contract's one-minute bars for its local event day, and return the manifest.
 
-    Later runs redo only the dates after a series' newest finalized event. A contract whose pull
-    brought no bars is reported and keeps what it had, while the others go ahead. The manifest is
-    written last, so a run that stops is simply done again.
+    Later runs redo the dates after a series' newest finalized event, and on other dates the
+    contracts for which a new input file brings any bar of their day. A contract without bars is
+    reported while the others go ahead. The files are recorded last, so a run that stops is redone.
     """
     output_dir = output_dir or run_folder(spark, "candles")
     bar_schema = f"{TABLES['candles']}, event_date date"
     bars = DayTable(spark, f"{output_dir}/bars", bar_schema, day="event_date", order=candles.BAR)
     manifest = DayTable(spark, f"{output_dir}/bar_manifest", MANIFEST_SCHEMA, day="event_date")
-
-    due = candles.contracts_due(station_contracts(spark, data_dir), manifest.read())
-    due = materialized(due, "contracts-due")
-    # As a literal, the start of the oldest due day lets the scan skip all older row groups.
-    (since,) = candles.with_day_bounds(due).agg(F.min("day_start_ts")).first()
-    pulls = Inputs(spark, data_dir).table("candles").where(F.col("bar_ts") >= F.lit(since))
-    bars.upsert(candles.event_day_bars(due, pulls), keys=["market_ticker"])
+    known_files = Table(spark, f"{output_dir}/pull_files", PULL_FILE_SCHEMA)
+
+    file = known_files.schema.names
+    pulls = Inputs(spark, data_dir).table("candles").select("*", *[f"_metadata.{n}" for n in file])
+    due = materialized(station_contracts(spark, data_dir), "contracts")
+    if manifest.is_loaded():
+        new_files = materialized(pulls.select(*file).distinct().subtract(known_files.read()), "new-pull-files")
+        arrived = since_earliest(pulls, new_files, file[-1]).join(new_files, file, "left_semi")
+        news = candles.event_day_bars(due, arrived.drop(*file))
+        due = materialized(candles.contracts_due(due, manifest.read(), news), "contracts-due")
+    wanted = pulls.drop(*file).where(near_days("bar_ts", days_in(due, "event_date")))
+    bars.upsert(candles.event_day_bars(due, wanted), keys=["market_ticker"])
     stored = on_days_of(bars.read(), due, "event_date")
     manifest.upsert(candles.manifest_rows(due, stored), keys=["market_ticker"])
+    known_files.replace(pulls.select(*file).distinct())
 
     entries = manifest.read().drop("series_ticker", "event_finalized")
     replace_table(entries.where("bar_count = 0"), f"{output_dir}/errors/contracts_without_bars")

@@ -7,21 +7,36 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import near_days
 from skyledger.operators import sensors, snapshots
+from skyledger.operators.observations import STATION_DAY
 from skyledger.session import cached, materialized, run_folder
 from skyledger.sources import paths
-from skyledger.sources.objects import read_objects, write_objects
-from skyledger.sources.stores import replace_table
+from skyledger.sources.objects import write_objects
+from skyledger.sources.sensor_lake import SensorLake
+from skyledger.sources.stores import days_in, replace_table, since_earliest
 from skyledger.sources.tables import Inputs, current_time, spread
 
 
-def _stored_files(inputs: Inputs, output_dir: str) -> DataFrame:
-    """The lake's sensor files, overlaid with those that earlier runs wrote to ``output_dir``."""
-    objects = inputs.lake("sensor", may_be_absent=True)
-    if paths.exists(inputs.spark, f"{output_dir}/raw/sensor"):
-        written = read_objects(inputs.spark, output_dir, "raw/sensor")
-        objects = objects.join(written, "file_path", "left_anti").unionByName(written)
-    return snapshots.sensor_files(objects)
+def _written_before(spark: SparkSession, output_dir: str) -> list[Inputs]:
+    """The output folder as an input, if earlier runs have left sensor files in it."""
+    has_files = paths.exists(spark, f"{output_dir}/raw/sensor")
+    return [Inputs(spark, output_dir, landed_only=True)] if has_files else []
+
+
+def _records_of_touched_days(
+    readings: DataFrame, stations: DataFrame, published_after: datetime
+) -> DataFrame:
+    """All records, whenever published, of the station-days for which a newer file has any.
+
+    Files are taken whole, because units are guessed from all of a file's values.
+    """
+    news = sensors.minute_records(readings.where(F.col("published_at") > published_after), stations)
+    touched = materialized(news.select(*STATION_DAY).distinct(), "touched-days")
+    nearby = readings.where(near_days("observation_time", days_in(touched, "local_date")))
+    files = materialized(nearby.select("source_file", "published_at").distinct(), "touching-files")
+    whole = since_earliest(readings, files, "published_at").join(files, "source_file", "left_semi")
+    return sensors.minute_records(whole, stations).join(touched, STATION_DAY, "left_semi")
 
 
 def sensor_snapshot_ingest(
@@ -35,17 +50,20 @@ def sensor_snapshot_ingest(
 
     Earlier snapshots and other days are left as they are, so a rerun after a stop loses nothing.
     Snapshots are named by ``now``, which defaults to the newest file's arrival.
-    ``published_after`` leaves out the files that earlier runs have merged.
+    ``published_after`` limits the run to the station-days that later files touch; each of those is
+    still merged from all its readings.
     """
     output_dir = output_dir or run_folder(spark, "sensor-snapshots")
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, quarantine=f"{output_dir}/quarantine")
     readings, stations = inputs.tables("sensor_readings", "stations")
     if published_after:
-        readings = readings.where(F.col("published_at") > published_after)
-    records = sensors.minute_records(readings, stations)
+        records = _records_of_touched_days(readings, stations, published_after)
+    else:
+        records = sensors.minute_records(readings, stations)
     minutes = materialized(sensors.latest_revisions(records), "sensor-minutes")
-    merged = snapshots.merge_days(minutes, _stored_files(inputs, output_dir))
-    merged = materialized(merged, "merged-sensor-days")
+    lake = SensorLake(inputs, *_written_before(spark, output_dir))
+    newest = lake.opened(snapshots.newest_files(lake.files(days_in(minutes, "local_date"))))
+    merged = materialized(snapshots.merge_days(minutes, newest), "merged-sensor-days")
     written_at = current_time(now, readings, "published_at")
     write_objects(snapshots.render_snapshots(merged, stations, written_at), output_dir)
     return merged
@@ -56,18 +74,29 @@ def finalize_sensor_days(
 ) -> DataFrame:
     """Promote the newest snapshot of each closed day to that day's ``final.csv``.
 
-    Only once all finals are written are the snapshots they supersede listed, in
-    ``superseded_snapshots``, for the lake's owner to remove. ``now`` defaults to the time of the
-    newest sensor file in the data folder.
+    A final that an earlier run wrote is left alone unless it is stale. Only once all finals are
+    written are the snapshots they supersede listed, in ``superseded_snapshots``, for the lake's
+    owner to remove. ``now`` defaults to the time of the newest sensor file in the data folder.
     """
     output_dir = output_dir or run_folder(spark, "sensor-finals")
-    inputs = Inputs(spark, data_dir)
-    files = _stored_files(inputs, output_dir)
-    landed = snapshots.sensor_files(inputs.lake("sensor", may_be_absent=now is not None))
-    closing_time = current_time(now, landed, "modified_at")
-    finals = materialized(snapshots.finals(files, inputs.table("stations"), closing_time), "finals")
-    write_objects(finals.selectExpr("final_path AS file_path", "final_body AS body"), output_dir)
-    superseded = snapshots.superseded_snapshots(_stored_files(inputs, output_dir), finals)
+    inputs, written = Inputs(spark, data_dir), _written_before(spark, output_dir)
+    lake = SensorLake(inputs, *written)
+    closing_time = current_time(now, SensorLake(inputs).files(), "modified_at")
+    closed = snapshots.finals(lake.files(), inputs.table("stations"), closing_time)
+    finals = lake.opened(closed.withColumn("file_path", F.col("promoted_path"))).selectExpr(
+        *snapshots.STATION_DAY,
+        "promoted_path",
+        "final_path",
+        "body AS final_body",
+        "superseded_count",
+        "replaced_final",
+    )
+    finals = materialized(finals, "finals")
+    due = finals.selectExpr("final_path AS file_path", "final_body AS body")
+    if written:
+        due = due.join(SensorLake(*written).opened(due.select("file_path")), due.columns, "left_anti")
+    write_objects(due, output_dir)
+    superseded = snapshots.superseded_snapshots(lake.files(), finals)
     replace_table(superseded, f"{output_dir}/superseded_snapshots")
     return finals
 

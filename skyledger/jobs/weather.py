@@ -1,4 +1,4 @@
-"""Jobs over airport observations: reading landed files, and the daily market lookup."""
+"""Jobs over airport reports: the daily market lookup, landed files and decoded forecasts."""
 
 from __future__ import annotations
 
@@ -8,13 +8,14 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import rise, weather_files
+from skyledger.operators import events, observations, outlooks, polls, rise, tafs, weather_files
 from skyledger.operators.observations import LOOKUP_FOLDER
 from skyledger.plans.markets import current_day_contracts
-from skyledger.plans.weather import blended_rise_model
-from skyledger.session import run_folder
+from skyledger.plans.weather import airport_forecasts, blended_rise_model
+from skyledger.session import materialized, run_folder
 from skyledger.sources.stores import DayTable, replace_table
 from skyledger.sources.tables import Inputs
+from skyledger.streaming.weather import metar_incremental_ingest
 
 
 def market_weather_lookup(
@@ -23,22 +24,83 @@ def market_weather_lookup(
     """For each of today's contracts, how far the high usually still rises, by hour and bucket.
 
     The lookup is stored with one partition per event date, ordered by contract, hour and bucket.
-    A rerun replaces only the stations and dates that it writes. ``now`` defaults to the newest
+    A run replaces, and returns, only its own stations and dates. ``now`` defaults to the newest
     market fetch.
     """
     output_dir = output_dir or run_folder(spark, "market-weather-lookup")
     lookup = rise.market_lookup(
         current_day_contracts(spark, data_dir, now), blended_rise_model(spark, data_dir)
     )
+    return _publish(lookup, output_dir)
+
+
+def polls_to_market_lookup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Land the observation polls in the lake, rebuild the rise model and publish a day's lookup.
+
+    A station has a run for each local date on which it was polled, which sees the stored reports
+    and the polls up to that date. Given a ``day``, only its runs are made and returned. Envelopes,
+    lookups and quarantines go to ``output_dir``, and a rerun adds no envelope.
+    """
+    output_dir = output_dir or run_folder(spark, "polls-to-lookup")
+    metar_incremental_ingest(spark, data_dir, output_dir, lake_dir=output_dir)
+    inputs = Inputs(spark, data_dir)
+    stations, fetched, history = inputs.tables("stations", "market_events", "market_history")
+    asked = polls.of_product(inputs.table("weather_polls"), polls.METAR)
+    runs = outlooks.daily_runs(asked, stations)
+    runs = materialized(runs.where(F.col("event_date") == day) if day else runs, "runs")
+
+    stored = observations.stage(_stored_reports(inputs, output_dir), stations)
+    polled = observations.stage(_polled_reports(asked, output_dir), stations)
+    models = outlooks.run_models(materialized(outlooks.run_histories(runs, stored, polled), "history"))
+    fetches = events.latest_fetches(events.dated_fetches(fetched).join(runs, events.EVENT))
+    contracts = events.contract_rows(events.fill_from_history(fetches, history))
+    run = ["station_id", "event_date"]
+    return _publish(contracts.select(*run, "contract_pos", "market_ticker").join(models, run), output_dir)
+
+
+def _stored_reports(inputs: Inputs, output_dir: str) -> DataFrame:
+    files = _readable_files(inputs.lake("metar", may_be_absent=True), output_dir)
+    return inputs.table("observations").unionByName(weather_files.landed_observations(files))
+
+
+def _polled_reports(asked: DataFrame, lake_dir: str) -> DataFrame:
+    """The polled stations' own reports in the landed envelopes, with the poll that brought each."""
+    landed = Inputs(asked.sparkSession, lake_dir, landed_only=True).lake("metar", may_be_absent=True)
+    origins = asked.select(
+        polls.envelope_path(polls.METAR), F.col("station_id").alias("icao_id"), "poll_id", "polled_at"
+    )
+    return (
+        weather_files.landed_observations(weather_files.route_files(landed))
+        .join(origins, ["file_path", "icao_id"])
+        .withColumn("record_id", polls.identity("icao_id", "report_time", "raw_ob"))
+    )
+
+
+def _readable_files(objects: DataFrame, output_dir: str) -> DataFrame:
+    routed = weather_files.route_files(objects)
+    replace_table(
+        weather_files.unreadable_files(routed), f"{output_dir}/quarantine/observation_files"
+    )
+    return routed
+
+
+def _publish(lookup: DataFrame, output_dir: str) -> DataFrame:
+    """Store a run's rows in place of those of the same stations and dates, and return them."""
     store = DayTable(
-        spark,
+        lookup.sparkSession,
         f"{output_dir}/{LOOKUP_FOLDER}",
         lookup.schema,
         day="event_date",
         order=["station_id", "contract_pos", "hour_local", "bucket_id"],
     )
+    if not store.is_loaded():
+        store.replace_days(lookup)
+        return store.read()
+    lookup = materialized(lookup, "lookup")
     store.upsert(lookup, keys=["station_id"])
-    return store.read()
+    return lookup
 
 
 def read_lookup(spark: SparkSession, output_dir: str, lookup_key: str) -> DataFrame:
@@ -53,8 +115,17 @@ def scan_observation_files(
 ) -> DataFrame:
     """Bootstrap and incremental observation files as one table; unreadable ones are quarantined."""
     output_dir = output_dir or run_folder(spark, "observation-files")
-    routed = weather_files.route_files(Inputs(spark, data_dir).lake("metar"))
-    replace_table(
-        weather_files.unreadable_files(routed), f"{output_dir}/quarantine/observation_files"
-    )
+    routed = _readable_files(Inputs(spark, data_dir).lake("metar"), output_dir)
     return weather_files.observation_records(routed).drop("modified_at")
+
+
+def taf_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each airport forecast as a timeline of visibility, ceiling and flight category.
+
+    Forecasts that give no timeline are reported with the reason.
+    """
+    output_dir = output_dir or run_folder(spark, "taf-periods")
+    split = materialized(tafs.split_periods(airport_forecasts(spark, data_dir)), "taf-periods")
+    rejected = split.where("reject_reason IS NOT NULL").drop("texts", "starts")
+    replace_table(rejected, f"{output_dir}/errors/undecoded_forecasts")
+    return tafs.periods(split)

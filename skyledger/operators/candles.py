@@ -46,9 +46,9 @@ def bar_date() -> Column:
     return F.date_from_unix_date(divide_down(F.col("bar_ts"), times.DAY).cast("int"))
 
 
-def bar_hour() -> Column:
-    """The start of the UTC hour that holds a bar."""
-    return F.timestamp_seconds(divide_down(F.col("bar_ts"), times.HOUR) * times.HOUR)
+def bar_hour_no() -> Column:
+    """The number of the UTC hour that holds a bar."""
+    return divide_down(F.col("bar_ts"), times.HOUR)
 
 
 def with_day_bounds(catalog: DataFrame) -> DataFrame:
@@ -65,12 +65,15 @@ def with_day_bounds(catalog: DataFrame) -> DataFrame:
     )
 
 
-def contracts_due(catalog: DataFrame, manifest: DataFrame) -> DataFrame:
+def contracts_due(catalog: DataFrame, manifest: DataFrame, changed_bars: DataFrame) -> DataFrame:
     """The contracts whose bars must be stored again, given the ``manifest`` of earlier runs.
 
-    They are those after the series' newest event that was finalized when its bars were last stored.
-    That covers all new dates, and gives an event that has only just settled one last refresh.
+    They are those after the series' newest event that was finalized when its bars were last stored,
+    and on earlier dates those that are not stored yet or have ``changed_bars``.
     """
+    unchanged = manifest.join(changed_bars, "market_ticker", "left_anti").select(
+        "market_ticker", "event_date", F.lit(True).alias("is_unchanged")
+    )
     settled = (
         manifest.where("event_finalized")
         .groupBy("series_ticker")
@@ -78,8 +81,9 @@ def contracts_due(catalog: DataFrame, manifest: DataFrame) -> DataFrame:
     )
     return (
         catalog.join(settled, "series_ticker", "left")
-        .where("settled_through IS NULL OR event_date > settled_through")
-        .drop("settled_through")
+        .join(unchanged, ["market_ticker", "event_date"], "left")
+        .where("is_unchanged IS NULL OR settled_through IS NULL OR event_date > settled_through")
+        .drop("settled_through", "is_unchanged")
     )
 
 
@@ -118,8 +122,8 @@ def hourly_bars(bars: DataFrame) -> DataFrame:
     def time_if_given(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.col("bar_ts"))
 
-    hour = [bar_hour().alias("hour_ts"), bar_date().alias("bar_date")]
-    return bars.groupBy("market_ticker", *hour).agg(
+    hour_ts = F.timestamp_seconds(bar_hour_no() * times.HOUR).alias("hour_ts")
+    return bars.groupBy("market_ticker", hour_ts, bar_hour_no().alias("hour_no")).agg(
         F.count("*").alias("bars"),
         F.min_by("open_cents", time_if_given("open_cents")).alias("open_cents"),
         F.max("high_cents").alias("high_cents"),

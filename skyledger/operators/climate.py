@@ -198,13 +198,14 @@ def canonical_versions(report_versions: DataFrame) -> DataFrame:
     return first_per_key(report_versions, REPORT, _best_first())
 
 
-def _yesterday() -> Column:
+def yesterday() -> Column:
+    """The local date before that on which a page was fetched."""
     return F.date_sub(times.local_date("fetched_at", F.col("tz")), 1)
 
 
 def daily_picks(report_versions: DataFrame) -> DataFrame:
     """What daily runs store: yesterday's best version, from the first run that found one."""
-    candidates = report_versions.where(F.col("summary_date") == _yesterday())
+    candidates = report_versions.where(F.col("summary_date") == yesterday())
     return first_per_key(candidates, REPORT, ["fetched_at", *_best_first()])
 
 
@@ -216,9 +217,9 @@ def daily_outcomes(pages_read: DataFrame, stored: DataFrame) -> DataFrame:
     """
     found = F.col("is_readable") & F.col("summary_date").eqNullSafe(F.col("target_date"))
     runs = (
-        pages_read.withColumn("target_date", _yesterday())
+        pages_read.withColumn("target_date", yesterday())
         .groupBy("station_id", "fetched_at", "target_date")
-        .agg(F.bool_or(found).alias("found"))
+        .agg(F.bool_or(found).alias("found"), F.count("*").alias("pages"))
     )
     reports = stored.selectExpr(
         "station_id",
@@ -236,10 +237,18 @@ def daily_outcomes(pages_read: DataFrame, stored: DataFrame) -> DataFrame:
             "target_date",
             status.otherwise("skipped").alias("status"),
             "report.*",
+            "pages",
         )
     )
 
 
+def pending_runs(pages: DataFrame, stations: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The runs of listed stations that have no outcome yet, or have gained pages since."""
+    listed = pages.join(stations, F.col("source_key") == F.col("station_id"))
+    runs = listed.groupBy("source_key", "station_id", "fetched_at").agg(F.count("*").alias("pages"))
+    return runs.join(outcomes, ["station_id", "fetched_at", "pages"], "left_anti")
+
+
 def failed_runs(pages_read: DataFrame) -> DataFrame:
     """The runs (a station and a fetch time) none of whose pages could be read."""
     runs = pages_read.groupBy("station_id", "fetched_at").agg(

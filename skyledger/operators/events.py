@@ -8,6 +8,9 @@ read from Parquet.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import UTC, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +50,13 @@ def ticker_date(event_ticker: Column | str) -> Column:
     return calendar_date(F.concat(F.lit("20"), year), month, day, MONTH_CODES)
 
 
+def may_be_today(now: datetime) -> Column:
+    """Whether an event's ticker ends in the date that it is somewhere at ``now``. Scans can test it."""
+    days = [now.astimezone(UTC) + timedelta(days=shift) for shift in (-1, 0, 1)]
+    endings = [f"-{day:%y}{MONTH_CODES[day.month - 1]}{day:%d}" for day in days]
+    return reduce(or_, map(F.col("event_ticker").endswith, endings))
+
+
 def undated_fetches(events: DataFrame) -> DataFrame:
     """The fetches that cannot be stored because their ticker holds no date."""
     undated = events.where(ticker_date("event_ticker").isNull())
@@ -92,10 +102,15 @@ def with_is_latest(fetches: DataFrame) -> DataFrame:
 
 
 def fill_from_history(fetches: DataFrame, history: DataFrame) -> DataFrame:
-    """Give fetches that came without contracts their event's archived ones, in ticker order."""
+    """Give fetches that came without contracts their event's archived ones, in ticker order.
+
+    Only the archive's rows for those events are gathered.
+    """
     names = fetches.schema["markets"].dataType.elementType.names
-    archived = history.groupBy("event_ticker").agg(
-        F.sort_array(F.collect_list(F.struct(*names))).alias("archived")
+    archived = (
+        history.join(fetches.where("market_source IS NULL"), "event_ticker", "left_semi")
+        .groupBy("event_ticker")
+        .agg(F.sort_array(F.collect_list(F.struct(*names))).alias("archived"))
     )
     fallback = F.when(F.col("archived").isNotNull(), "history").otherwise("none")
     return (
@@ -227,7 +242,20 @@ def with_frontier(stored: DataFrame, finalized: str = "all_markets_finalized") -
     return stored.withColumn("in_frontier", ~F.bool_or(finalized).over(newest_first))
 
 
-def sync_changes(fetched: DataFrame, stored: DataFrame) -> DataFrame:
+def _resume_times(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("series_ticker").agg(F.max("fetched_at").alias("resume_at"))
+
+
+def pending_fetches(fetched: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fetches after the newest stored one of their series."""
+    return (
+        fetched.join(_resume_times(stored), "series_ticker", "left")
+        .where("resume_at IS NULL OR fetched_at > resume_at")
+        .select(*fetched.columns)
+    )
+
+
+def sync_changes(pending: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``fetch_id`` and ``times_written`` of each document that the daily runs leave changed.
 
     A run stores a date that is newer than all stored ones, and refreshes the stored dates after
@@ -236,20 +264,15 @@ def sync_changes(fetched: DataFrame, stored: DataFrame) -> DataFrame:
     * it is stored only if no later date appeared in an earlier run;
     * it is refreshed up to the first run in which it or a later stored date is finalized.
 
-    What is in ``stored`` counts as one run, at the time of the series' newest stored fetch; runs up
-    to then are skipped. Windows hold one row per date of a series.
+    What is in ``stored`` counts as one run, at the time of the series' newest stored fetch, and
+    ``pending`` holds the documents of the :func:`pending_fetches`. Windows hold one row per date.
     """
-    resume = stored.groupBy("series_ticker").agg(F.max("fetched_at").alias("resume_at"))
     facts = [*EVENT, "fetch_id", "all_markets_finalized"]
-    pending = (
-        fetched.join(resume, "series_ticker", "left")
-        .where("resume_at IS NULL OR fetched_at > resume_at")
-        .selectExpr(*facts, "fetched_at AS run_at", "1 AS times_written", "true AS is_new")
-    )
-    carried = stored.join(resume, "series_ticker").selectExpr(
+    new = pending.selectExpr(*facts, "fetched_at AS run_at", "1 AS times_written", "true AS is_new")
+    carried = stored.join(_resume_times(stored), "series_ticker").selectExpr(
         *facts, "resume_at AS run_at", "times_written", "false AS is_new"
     )
-    offers = latest_per_key(pending, [*EVENT, "run_at"], ["fetch_id"]).unionByName(carried)
+    offers = latest_per_key(new, [*EVENT, "run_at"], ["fetch_id"]).unionByName(carried)
 
     this_and_later = so_far(Window.partitionBy("series_ticker").orderBy(F.desc("event_date")))
     open_until = (

@@ -132,7 +132,7 @@ def sightings(pages: DataFrame) -> DataFrame:
 
 
 def current_status(flight_sightings: DataFrame) -> DataFrame:
-    """Each flight's newest sighting, whole, with the number of sightings. Works on streams too."""
+    """Each flight's newest sighting, whole, with the number of sightings."""
     status = [
         "flight_status",
         "airline_name",
@@ -143,7 +143,7 @@ def current_status(flight_sightings: DataFrame) -> DataFrame:
     ]
     newest = F.max_by(F.struct(*status), F.struct("loaded_at", "file_path", "flight_pos"))
     return (
-        flight_sightings.where("has_key")
+        flight_sightings.dropna(subset=FLIGHT)
         .groupBy(*FLIGHT)
         .agg(newest.alias("newest"), F.count("*").alias("sightings"))
         .select(*FLIGHT, "newest.*", "sightings")

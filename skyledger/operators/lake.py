@@ -9,16 +9,16 @@ from skyledger.functions.text import path_segment
 from skyledger.functions.times import ISO_DATE
 
 
-def inventory(lake: DataFrame) -> DataFrame:
+def inventory(listing: DataFrame) -> DataFrame:
     """Objects, bytes and newest path per area, station and date, marking where each area ends."""
     file_date = F.col("file_date")
     newest_date = F.max(file_date).over(Window.partitionBy("area", "station_id"))
     return (
-        lake.select(
+        listing.select(
             path_segment("file_path", 1).alias("area"),
             path_segment("file_path", 2).alias("station_id"),
             F.regexp_extract("file_path", ISO_DATE, 0).try_cast("date").alias("file_date"),
-            F.octet_length("body").alias("body_bytes"),
+            "body_bytes",
             F.struct("modified_at", "file_path").alias("version"),
         )
         .groupBy("area", "station_id", "file_date")

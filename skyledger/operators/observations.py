@@ -101,10 +101,10 @@ def first_sightings(staged: DataFrame) -> DataFrame:
     return staged.groupBy(*STATION_DAY, degrees).agg(F.min("landed_at").alias("landed_at"))
 
 
-def briefs(arrivals: DataFrame, earlier_briefs: DataFrame | None = None) -> DataFrame:
+def briefs(arrivals: DataFrame, earlier_ranges: DataFrame | None = None) -> DataFrame:
     """A brief per :func:`localize` row, with its day's range as known when it landed.
 
-    ``earlier_briefs`` holds the briefs published before these arrivals; each day's range goes on
+    ``earlier_ranges`` holds the :func:`briefed_ranges` before these arrivals; each day goes on
     from them. ``analysis_payload`` holds the unrounded values, for whatever acts on the lookup.
     """
     day = ["station_id", "market_date"]
@@ -113,18 +113,16 @@ def briefs(arrivals: DataFrame, earlier_briefs: DataFrame | None = None) -> Data
         arrivals.withColumnRenamed("local_date", "market_date"),
         keys=day,
         order=ARRIVAL_ORDER,
-        slice_no=even_slices(arrivals, ARRIVAL_ORDER),
+        slice_no=times.time_slice("landed_at", 10 * times.MINUTE),
         totals={
             "max_c": (F.max, temp),
             "min_c": (F.min, temp),
             "matched_count": (F.sum, temp.isNotNull().cast("bigint")),
         },
     )
-    if earlier_briefs is not None:
-        carried = earlier_briefs.groupBy(*day).agg(
-            F.max("analysis_payload.max_c").alias("_max_c"),
-            F.min("analysis_payload.min_c").alias("_min_c"),
-            F.max("matched_count").alias("_count"),
+    if earlier_ranges is not None:
+        carried = earlier_ranges.selectExpr(
+            *day, "max_c AS _max_c", "min_c AS _min_c", "matched_count AS _count"
         )
         ranges = ranges.join(carried, day, "left").withColumns(
             {
@@ -153,6 +151,15 @@ def briefs(arrivals: DataFrame, earlier_briefs: DataFrame | None = None) -> Data
     )
 
 
+def briefed_ranges(published: DataFrame) -> DataFrame:
+    """The range and count that some :func:`briefs` leave each of their station-days with."""
+    return published.groupBy("station_id", "market_date").agg(
+        F.max("analysis_payload.max_c").alias("max_c"),
+        F.min("analysis_payload.min_c").alias("min_c"),
+        F.max("matched_count").alias("matched_count"),
+    )
+
+
 def feed_quality(observations: DataFrame, stations: DataFrame) -> DataFrame:
     """Count unusable, new, repeated, corrected and late reports per id and UTC day of arrival.
 

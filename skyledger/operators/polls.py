@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import documents
@@ -34,7 +34,7 @@ class Product:
         """The type of the ``kept`` column of :func:`group_by_poll`."""
         record = ddl(self.fields).replace(documents.TEXT_OR_NUMBER, "string")
         entry = f"record_ts timestamp, record_pos int, record_id string, record struct<{record}>"
-        return f"array<struct<{entry}>>"
+        return f"array<struct<{entry}, record_json string>>"
 
 
 METAR = Product("metar", METAR_FIELDS, time_field="reportTime", text_field="rawOb")
@@ -49,18 +49,20 @@ def of_product(polls: DataFrame, product: Product) -> DataFrame:
 def parse_responses(polls: DataFrame, product: Product) -> DataFrame:
     """The product's polls with typed ``records``, or else the ``body`` that could not be read.
 
-    Only a JSON array of objects can be read.
+    Only a JSON array of objects can be read. Each record also keeps its whole JSON text.
     """
-    elements = documents.as_objects(documents.parse_document("body"), product.fields)
     is_readable = F.coalesce(
         F.forall("elements", lambda element: element.isNotNull()), F.lit(False)
     )
-    records = F.transform(
-        "elements", lambda element: F.struct(*documents.typed_fields(element, product.fields))
-    )
+
+    def with_text(element: Column, text: Column) -> Column:
+        record = F.struct(*documents.typed_fields(element, product.fields))
+        return F.struct(record.alias("record"), text.alias("record_json"))
+
+    records = F.zip_with("elements", documents.element_texts("body"), with_text)
     return (
         of_product(polls, product)
-        .withColumn("elements", once(elements))
+        .withColumn("elements", once(documents.parse_objects("body", product.fields)))
         .withColumn("records", once(F.when(is_readable, records)))
         .select(*_POLL, "records", F.when(~is_readable, F.col("body")).alias("body"))
     )
@@ -71,6 +73,11 @@ def unreadable_responses(responses: DataFrame) -> DataFrame:
     return responses.where("records IS NULL").select(*_POLL, "body")
 
 
+def identity(*parts: Column | str) -> Column:
+    """What tells a record from all others: its station, time and raw text."""
+    return F.array_join(F.array(*parts), "|", "")
+
+
 def new_records(
     responses: DataFrame, product: Product, marks: DataFrame | None = None
 ) -> DataFrame:
@@ -86,8 +93,9 @@ def new_records(
     parts = ["icaoId", product.time_field, product.text_field]
     record = F.col("record")
     sightings = (
-        responses.select(*_POLL, F.posexplode("records").alias("record_pos", "record"))
-        .withColumn("record_id", F.array_join(F.array(*[record[part] for part in parts]), "|", ""))
+        responses.select(*_POLL, F.posexplode("records").alias("record_pos", "listed"))
+        .select(*_POLL, "record_pos", "listed.*")
+        .withColumn("record_id", identity(*[record[part] for part in parts]))
         .withColumn("record_ts", from_iso(record[product.time_field]))
     )
     if marks is not None:
@@ -107,7 +115,7 @@ def new_records(
 
 def group_by_poll(records: DataFrame) -> DataFrame:
     """One row per poll that brought anything new, with those records as ``kept``, oldest first."""
-    entry = F.struct("record_ts", "record_pos", "record_id", "record")
+    entry = F.struct("record_ts", "record_pos", "record_id", "record", "record_json")
     return records.groupBy(*_POLL).agg(F.sort_array(F.collect_list(entry)).alias("kept"))
 
 
@@ -123,28 +131,32 @@ def advance_marks(marks: DataFrame, records: DataFrame) -> DataFrame:
     return known.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
+def envelope_path(product: Product) -> Column:
+    """Where a poll's envelope lies in the lake."""
+    return F.format_string(
+        f"raw/{product.name}/%s/incremental/%s_%019d.json",
+        F.regexp_replace("station_id", r"\W", "_"),
+        replace_all(iso_text("polled_at"), {":": "-"}),
+        "poll_id",
+    ).alias("file_path")
+
+
 def envelopes(kept_polls: DataFrame, product: Product, source: str = "reports") -> DataFrame:
-    """A JSON envelope per poll, as a lake object that the weather-file readers understand."""
-    ingest_time = iso_text("polled_at")
-    document = F.struct(
-        ingest_time.alias("ingest_ts_utc"),
+    """A JSON envelope per poll, as a lake object. Its records keep all members as received."""
+    heading = F.struct(
+        iso_text("polled_at").alias("ingest_ts_utc"),
         F.lit(source).alias("source"),
         F.lit(product.name).alias("product"),
         F.col("station_id").alias("station"),
         "request_url",
         F.size("kept").alias("new_record_count"),
-        F.col("kept.record").alias("records"),
-    )
-    path = F.format_string(
-        f"raw/{product.name}/%s/incremental/%s_%019d.json",
-        "station_id",
-        replace_all(ingest_time, {":": "-"}),
-        "poll_id",
     )
+    still_open = F.rtrim(F.to_json(heading), F.lit("}"))
+    records = F.array_join("kept.record_json", ",")
     return kept_polls.select(
-        path.alias("file_path"),
+        envelope_path(product),
         F.col("polled_at").alias("modified_at"),
-        F.to_json(document).alias("body"),
+        F.concat(still_open, F.lit(',"records":['), records, F.lit("]}")).alias("body"),
     )
 
 
@@ -160,11 +172,12 @@ def observation_columns(records: DataFrame) -> DataFrame:
 
 
 def forecast_columns(records: DataFrame) -> DataFrame:
-    """Name the issue time and the validity of stored airport forecasts."""
+    """Name the issue time, the validity and the text of stored airport forecasts."""
     return records.withColumns(
         {
             "issued_at": F.col("record_ts"),
             "valid_from": from_epoch(F.col("record.validTimeFrom")),
             "valid_to": from_epoch(F.col("record.validTimeTo")),
+            "raw_taf": F.col("record.rawTAF"),
         }
     )

@@ -6,6 +6,8 @@ so a reply is checked and priced within its own row.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ ENTRY_KEYS = ["ticker", "probability_pct", "yes_fair_value_cents"]
 _QUOTED_FIELDS = "label floor_strike cap_strike bid_cents ask_cents last_cents mid_cents".split()
 
 
+def came_after(instant: datetime) -> Column:
+    """Whether a reply is newer than ``instant``. One without a time may be."""
+    return F.isnull("replied_at") | (F.col("replied_at") > instant)
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Add the typed members of ``reply_text``. Numbers are truncated; wrong types are null."""
 
@@ -40,7 +47,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         )
 
     reply, bounds = F.col("reply"), F.col("bounds")
-    document = documents.as_object(documents.parse_document("reply_text"), REPLY_KEYS)
+    document = documents.parse_object("reply_text", REPLY_KEYS)
     return (
         replies.withColumn("reply", once(document))
         .withColumn("bounds", documents.as_object(reply["estimated_range_f"], ["low", "high"]))
@@ -126,21 +133,12 @@ def priced_replies(checked: DataFrame) -> DataFrame:
 
     def sortable(entry: Column, pos: Column) -> Column:
         contract = F.col("answered")[pos]
-        quoted = [
-            "label",
-            "floor_strike",
-            "cap_strike",
-            "bid_cents",
-            "ask_cents",
-            "last_cents",
-            "mid_cents",
-        ]
         market = F.struct(
             pos.alias("entry_pos"),
             entry["ticker"].alias("market_ticker"),
             entry["percent"].alias("yes_fair_value_cents"),
             (100 - entry["percent"]).alias("no_fair_value_cents"),
-            *[contract[name].alias(name) for name in quoted],
+            *[contract[name].alias(name) for name in _QUOTED_FIELDS],
         )
         floor, label = contract["floor_strike"], contract["label"]
         return F.struct(floor.isNull(), floor, label.isNull(), label, market.alias("market"))
@@ -155,45 +153,3 @@ def priced_replies(checked: DataFrame) -> DataFrame:
         .withColumn("target_event_date", F.col("target.event_date"))
         .drop("answered", "entries")
     )
-
-
-def market_baseline_replies(briefed: DataFrame) -> DataFrame:
-    """Add a ``reply_text`` that only restates the prices of the earliest event with contracts.
-
-    It ignores the bulletin's words, and so is the yardstick that a language model has to beat.
-    Percents are rounded down, and what is left of 100 goes to the favourite.
-    """
-    contracts, percents = F.col("contracts"), F.col("percents")
-    favourite = contracts[F.col("favourite_pos")]
-
-    def entry(contract: Column, pos: Column) -> Column:
-        percent = percents[pos] + F.when(pos == F.col("favourite_pos"), F.col("rest")).otherwise(0)
-        members = [contract["market_ticker"], percent, percent]
-        return F.struct(*[value.alias(name) for name, value in zip(ENTRY_KEYS, members)])
-
-    low = F.coalesce(favourite["floor_strike"], favourite["cap_strike"])
-    high = F.coalesce(favourite["cap_strike"], favourite["floor_strike"])
-    members = [
-        F.col("event_date"),
-        (low + high) / 2,
-        F.struct(low.alias("low"), high.alias("high")),
-        F.lit("The market's own mid prices, scaled to 100."),
-        F.transform(contracts, entry),
-    ]
-    reply = F.struct(*[value.alias(name) for name, value in zip(REPLY_KEYS, members)])
-    earliest = first_where("candidates", lambda event: F.size(event["contracts"]) > 0)
-    weights = F.transform(contracts, lambda contract: F.greatest(contract["mid_cents"], F.lit(1)))
-    shares = F.transform("weights", lambda weight: F.floor(100 * weight / F.col("weight_sum")))
-    return (
-        briefed.withColumn("event", once(earliest))
-        .where("reject_reason IS NULL AND event IS NOT NULL")
-        .select("*", "event.event_date", "event.contracts")
-        .withColumn("weights", once(weights))
-        .withColumn("weight_sum", once(total("weights")))
-        .withColumn(
-            "favourite_pos", once(F.expr("int(array_position(weights, array_max(weights))) - 1"))
-        )
-        .withColumn("percents", once(shares))
-        .withColumn("rest", once(100 - total(percents)))
-        .withColumn("reply_text", F.to_json(reply))
-    )

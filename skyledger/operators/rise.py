@@ -45,6 +45,11 @@ class RiseSettings:
 DEFAULTS = RiseSettings()
 
 
+def bucket_of(running_max: Column, settings: RiseSettings = DEFAULTS) -> Column:
+    """The number of bucket edges that the high so far has reached."""
+    return sum((running_max >= 100 * edge).cast("int") for edge in settings.bucket_edges_f)
+
+
 def progression(cleaned: DataFrame, settings: RiseSettings = DEFAULTS) -> DataFrame:
     """Add ``hour_local``, ``running_max``, ``final_max``, ``rise`` and ``bucket_id``.
 
@@ -55,7 +60,6 @@ def progression(cleaned: DataFrame, settings: RiseSettings = DEFAULTS) -> DataFr
     whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     temp = nano_degrees(F.col("temp_c"))
     running, final = F.col("running_max"), F.col("final_max")
-    edges_passed = [(running >= 100 * edge).cast("int") for edge in settings.bucket_edges_f]
     return (
         cleaned.withColumns(
             {"running_max": F.max(temp).over(so_far(day)), "final_max": F.max(temp).over(whole_day)}
@@ -68,7 +72,7 @@ def progression(cleaned: DataFrame, settings: RiseSettings = DEFAULTS) -> DataFr
                 "final_max": hundredths_f(final),
             }
         )
-        .withColumn("bucket_id", sum(edges_passed))
+        .withColumn("bucket_id", bucket_of(running, settings))
     )
 
 

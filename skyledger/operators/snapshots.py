@@ -5,6 +5,9 @@ A file is one row, so everything that concerns a single file is computed without
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from skyledger.functions.arrays import last_element, once
 from skyledger.functions.text import (
     BLANK,
     extract,
+    message,
     null_if_empty,
     path_segment,
     strip,
@@ -26,6 +30,7 @@ STATION_DAY = ["station_id", "day"]
 HEADER = ",".join(SNAPSHOT_FIELDS)
 FINAL_NAME = "final.csv"
 
+_TREND = "Latest: %s / %s\nToday high: %s°F\nLast Hour (5M Intervals): %s"
 _LINE_TYPE = f"struct<{ddl(SNAPSHOT_FIELDS)}>"
 # A second field of decimal text: its whole degrees, and all that may follow them in the field.
 _DEGREES = rf"{BLANK}*+-?\d++"
@@ -50,6 +55,11 @@ def sensor_files(lake: DataFrame) -> DataFrame:
     )
 
 
+def names_any_day(days: Iterable[date]) -> Column:
+    """Whether a path has a folder for one of ``days``: a first test that a scan can apply."""
+    return F.expr(" OR ".join(f"contains(file_path, '/{day}/')" for day in days) or "false")
+
+
 def undated_files(lake: DataFrame) -> DataFrame:
     """The sensor CSV files that cannot be used because their path holds no date."""
     undated = _csv_files(lake).where("day IS NULL")
@@ -122,7 +132,7 @@ def newest_files(files: DataFrame) -> DataFrame:
 
 
 def trends(files: DataFrame, last_lines: int = 12) -> DataFrame:
-    """From each day's newest snapshot: the latest reading, the high and the last few readings."""
+    """From each snapshot: the latest reading, the high and the last few readings."""
 
     def reading(line: Column, pos: Column) -> Column:
         clock = _valid_local(line["valid"]).alias("clock")
@@ -136,8 +146,7 @@ def trends(files: DataFrame, last_lines: int = 12) -> DataFrame:
     temps = F.col("usable.temp_f")
     last_temps = F.reverse(F.slice(F.reverse(temps), 1, last_lines)).cast("array<string>")
     return (
-        newest_files(files.where("NOT is_final"))
-        .withColumn("usable", once(in_time_order))
+        files.withColumn("usable", once(in_time_order))
         .select(
             *STATION_DAY,
             "file_path",
@@ -150,8 +159,34 @@ def trends(files: DataFrame, last_lines: int = 12) -> DataFrame:
     )
 
 
-def merge_days(new_minutes: DataFrame, files: DataFrame) -> DataFrame:
-    """Each day that has new minutes, merged with the lines of that day in its newest file.
+def trend_answers(asked: DataFrame, summaries: DataFrame) -> DataFrame:
+    """For each ``asked`` station (with its ``tz``) and day, the trend as a message, or why not."""
+    latest = times.to_instant(F.col("latest_local"), F.col("tz"))
+    zones = {"pt": times.PACIFIC, "et": times.EASTERN}
+    clocks = {
+        f"latest_{name}": times.format_clock(times.wall_clock(latest, zone), f"h:mm a '{name.upper()}'")
+        for name, zone in zones.items()
+    }
+    status = F.when(F.isnull("file_path"), "no_files").when(F.col("usable_rows") == 0, "no_rows")
+    text = (
+        F.when(status == "no_files", message("No CSV files found yet for %s.", "day"))
+        .when(status == "no_rows", message("No usable rows found in `%s`.", "file_path"))
+        .otherwise(message(_TREND, *clocks, "day_high_f", "last_temps"))
+    )
+    return (
+        asked.join(summaries, STATION_DAY, "left")
+        .withColumns(clocks)
+        .select(
+            *STATION_DAY,
+            status.otherwise("ok").alias("status"),
+            *clocks,
+            message("%s MADIS\n%s", "station_id", text).alias("message"),
+        )
+    )
+
+
+def merge_days(new_minutes: DataFrame, newest: DataFrame) -> DataFrame:
+    """Each day that has new minutes, merged with the lines of that day in its ``newest`` file.
 
     A new minute replaces a stored one even if it has no temperature; among stored lines the last
     wins. A reading belongs to its own local date, however late it arrives.
@@ -159,7 +194,7 @@ def merge_days(new_minutes: DataFrame, files: DataFrame) -> DataFrame:
     new = new_minutes.withColumnRenamed("local_date", "day")
     touched = new.select(*STATION_DAY, "tz").distinct()
     stored = (
-        snapshot_lines(newest_files(files.join(touched, STATION_DAY)))
+        snapshot_lines(newest.join(touched, STATION_DAY))
         .where(F.col("valid_local").cast("date") == F.col("day"))
         .withColumn("minute_ts", times.to_instant(F.col("valid_local"), F.col("tz")))
     )
@@ -199,23 +234,22 @@ def render_snapshots(merged: DataFrame, stations: DataFrame, now: Column) -> Dat
 def finals(files: DataFrame, stations: DataFrame, now: Column) -> DataFrame:
     """For each day that is over at ``now``, the snapshot to promote to its final file."""
     final_path = _day_path("day", F.lit(FINAL_NAME))
-    snapshot = F.when(~F.col("is_final"), F.struct("file_path", "body"))
+    snapshot = F.when(~F.col("is_final"), F.col("file_path"))
     today = stations.select("station_id", times.local_date(now, F.col("tz")).alias("today"))
     return (
         files.join(today, "station_id")
         .where("day < today")
         .groupBy(*STATION_DAY)
         .agg(
-            F.max(snapshot).alias("promoted"),
+            F.max(snapshot).alias("promoted_path"),
             F.count_if(~F.col("is_final")).cast("int").alias("superseded_count"),
             F.bool_or(F.col("file_path") == final_path).alias("replaced_final"),
         )
         .where("superseded_count > 0")
         .select(
             *STATION_DAY,
-            F.col("promoted.file_path").alias("promoted_path"),
+            "promoted_path",
             final_path.alias("final_path"),
-            F.col("promoted.body").alias("final_body"),
             "superseded_count",
             "replaced_final",
         )

@@ -11,7 +11,7 @@ from skyledger.functions import times
 from skyledger.operators import candles
 from skyledger.operators.candles import STATION_EVENT
 from skyledger.operators.events import covers
-from skyledger.operators.ordering import join_recent, so_far
+from skyledger.operators.ordering import join_latest, join_recent, so_far
 
 
 def reconcile_highs(ranges: DataFrame, sensor_minutes: DataFrame, reports: DataFrame) -> DataFrame:
@@ -180,8 +180,10 @@ def alert_reactions(
 ) -> DataFrame:
     """How the contract that covers an alert's high was repriced within ``horizon`` seconds.
 
-    A day raises at most two alerts per whole degree, which bounds how often a bar is repeated.
+    The price before comes from an as-of join, and an alert meets only the bars of the two slices of
+    time that its reaction can touch.
     """
+    alert = ["file_path", "market_ticker"]
     named = (
         alerts.selectExpr(
             "file_path",
@@ -189,27 +191,91 @@ def alert_reactions(
             "day AS event_date",
             "reason",
             "sensor_high_f",
-            "unix_seconds(alerted_at) AS alert_ts",
+            "alerted_at",
         )
         .join(catalog, STATION_EVENT)
         .where(covers(F.col("sensor_high_f")))
+        .select(*alert, "reason", "alerted_at")
+    )
+    timed = bars.withColumn("bar_at", times.from_epoch(F.col("bar_ts")))
+    first_slice, mid = times.time_slice("alerted_at", horizon), candles.mid_price()
+    reactions = (
+        named.withColumn("slice_no", F.explode(F.array(first_slice, first_slice + 1)))
+        .join(
+            timed.withColumn("slice_no", times.time_slice("bar_at", horizon)),
+            ["market_ticker", "slice_no"],
+        )
+        .where((F.col("bar_ts") - F.unix_seconds("alerted_at")).between(1, horizon))
+        .groupBy(*alert)
+        .agg(
+            F.max_by(mid, F.when(mid.isNotNull(), F.col("bar_ts"))).alias("mid_after"),
+            F.sum("volume").alias("volume_after"),
+        )
+    )
+    return (
+        join_latest(named, candles.quotes(timed), ["market_ticker"], "alerted_at", ["bar_at", "mid_cents"])
+        .join(reactions, alert, "left")
+        .selectExpr(
+            *alert,
+            "reason",
+            "match.mid_cents AS mid_before",
+            "mid_after",
+            "mid_after - match.mid_cents AS move_cents",
+            "zeroifnull(volume_after) AS volume_after",
+        )
     )
-    bar_ts, alert_ts, mid = F.col("bar_ts"), F.col("alert_ts"), candles.mid_price()
-    in_reaction = (bar_ts > alert_ts) & (bar_ts <= alert_ts + horizon)
 
-    def last_mid(period: Column) -> Column:
-        return F.max_by(mid, F.when(period & mid.isNotNull(), bar_ts))
 
-    before, after = last_mid(bar_ts <= alert_ts), last_mid(in_reaction)
+def complete_ladders(catalog: DataFrame) -> DataFrame:
+    """The contracts of the events in which every whole temperature has exactly one bracket."""
+    low = F.coalesce(F.col("low_f").cast("double"), F.lit(float("-inf")))
+    beyond = F.coalesce(F.col("high_f").cast("double") + 1, F.lit(float("inf")))
+    rungs = F.sort_array(F.collect_list(F.when(low < beyond, F.struct(low.alias("low"), beyond.alias("beyond")))))
+    has_no_gap = F.array_append("rungs.low", float("inf")) == F.array_prepend("rungs.beyond", float("-inf"))
     return (
-        named.join(_at_least_one_bar(catalog, bars), "market_ticker")
-        .groupBy("file_path", "market_ticker", "reason")
+        catalog.groupBy(*STATION_EVENT)
         .agg(
-            before.alias("mid_before"),
-            after.alias("mid_after"),
-            (after - before).alias("move_cents"),
-            F.zeroifnull(F.sum(F.when(in_reaction, F.col("volume")))).alias("volume_after"),
+            rungs.alias("rungs"),
+            F.bool_and("has_bracket").alias("has_brackets"),
+            F.collect_list("market_ticker").alias("ladder"),
         )
+        .where(F.col("has_brackets") & has_no_gap)
+        .select(*STATION_EVENT, F.explode("ladder").alias("market_ticker"))
+    )
+
+
+def basket_arbitrage(ladders: DataFrame, bars: DataFrame, max_quote_age: int = times.HOUR) -> DataFrame:
+    """The moments when YES, or NO, on every bracket of an event cost less than it was sure to pay.
+
+    At each bar of an event, every one of its contracts is looked up by an as-of join.
+    """
+    timed = bars.join(ladders, "market_ticker").withColumn("bar_at", times.from_epoch(F.col("bar_ts")))
+    moments = timed.select(*STATION_EVENT, "bar_ts", "bar_at").distinct()
+    quote = ["bar_at", "yes_bid_cents", "yes_ask_cents"]
+    standing = join_recent(
+        moments.join(ladders, STATION_EVENT), timed, ["market_ticker"], "bar_at", quote, max_quote_age
+    )
+
+    def basket(side: str, price: Column, winners: Column) -> Column:
+        cost = F.when(F.count(price) == F.count("*"), F.sum(price))
+        return F.struct(
+            F.lit(side).alias("side"),
+            F.count("*").cast("int").alias("contracts"),
+            cost.alias("cost_cents"),
+            (100 * winners).cast("bigint").alias("payout_cents"),
+            (100 * winners - cost).alias("profit_cents"),
+            F.max(times.seconds_between("match.bar_at", "bar_at")).alias("oldest_quote_seconds"),
+        )
+
+    baskets = F.array(
+        basket("yes", F.col("match.yes_ask_cents"), F.lit(1)),
+        basket("no", 100 - F.col("match.yes_bid_cents"), F.count("*") - 1),
+    )
+    return (
+        standing.groupBy(*STATION_EVENT, "bar_ts")
+        .agg(baskets.alias("baskets"))
+        .select(*STATION_EVENT, "bar_ts", F.inline("baskets"))
+        .where("profit_cents > 0")
     )
 
 

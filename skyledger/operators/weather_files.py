@@ -22,7 +22,7 @@ OBSERVATION_COLUMNS = {
     "rawOb": "raw_ob",
 }
 
-_ENVELOPE_MEMBERS = ["product", "station", "records"]
+_ENVELOPE = "struct<product: variant, station: variant, records: string>"
 _NOTICE = "No handler for product %s of station %s in %s"
 _TAF_BRIEF = """Airport forecast for %s
 Issued %s | %s | %s
@@ -38,13 +38,12 @@ def route_files(lake: DataFrame) -> DataFrame:
     goes by its ``product``, never by its folder: ``unknown``, ``empty``, ``metar`` or ``taf``.
     """
     members = {**METAR_FIELDS, **TAF_FIELDS}
-    document, envelope = F.col("document"), F.col("envelope")
-    listed = F.when(envelope.isNull(), document).otherwise(envelope["records"])
+    envelope = F.col("envelope")
+    listed = F.when(envelope.isNull(), F.col("body")).otherwise(envelope["records"])
     parsed = (
         lake.where(F.col("file_path").endswith(".json"))
-        .withColumn("document", once(documents.parse_document("body")))
-        .withColumn("envelope", once(documents.as_object(document, _ENVELOPE_MEMBERS)))
-        .withColumn("records", once(documents.as_objects(listed, members)))
+        .withColumn("envelope", once(documents.parse_document("body", _ENVELOPE)))
+        .withColumn("records", once(documents.parse_records(listed, members)))
         .withColumn("product", once(F.lower(documents.typed(envelope["product"], "string"))))
         .withColumn("station", documents.typed(envelope["station"], "string"))
     )
@@ -58,7 +57,7 @@ def route_files(lake: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("route", route)
         .withColumn("record_count", F.when(F.col("route") != "unreadable", length("records")))
-        .drop("document", "envelope")
+        .drop("envelope")
     )
 
 

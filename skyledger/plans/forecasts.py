@@ -20,10 +20,16 @@ def _candidates(inputs: Inputs, bulletins: DataFrame) -> DataFrame:
 def briefed_bulletins(
     spark: SparkSession, data_dir: str, stored_after: datetime | None = None
 ) -> DataFrame:
-    """Stored bulletins with their sections and candidate events."""
+    """Stored bulletins with their sections and candidate events.
+
+    ``stored_after`` keeps those that were stored, or got a reply, after that time.
+    """
     bulletins = stored_bulletins(spark, data_dir)
     if stored_after:
-        bulletins = bulletins.where(F.col("stored_at") > stored_after)
+        answers = Inputs(spark, data_dir).table("forecast_replies")
+        newly_answered = answers.where(replies.came_after(stored_after)).select("bulletin_path")
+        answered = F.col("bulletin_path").isin(newly_answered.dropna())
+        bulletins = bulletins.where((F.col("stored_at") > stored_after) | answered)
     return briefings.brief(bulletins, _candidates(Inputs(spark, data_dir), bulletins))
 
 

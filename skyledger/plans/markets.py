@@ -53,6 +53,9 @@ def current_day_contracts(
     fetched, history, stations = Inputs(spark, data_dir).tables(
         "market_events", "market_history", "stations"
     )
+    if now:
+        fetched = fetched.where(events.may_be_today(now))
+        history = history.where(events.may_be_today(now))
     fetches = events.dated_fetches(fetched, [*events.SETTLEMENT_FIELDS, *events.STRIKE_FIELDS])
     today = events.todays_fetches(fetches, stations, current_time(now, fetched, "fetched_at"))
     settled = events.with_settlement(events.fill_from_history(today, history))

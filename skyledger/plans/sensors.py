@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import local_date
 from skyledger.operators import lake, sensors, snapshots
 from skyledger.operators.ordering import latest_per_key
 from skyledger.plans.weather import daily_temperature_range
-from skyledger.sources.tables import Inputs, spread
+from skyledger.sources.sensor_lake import SensorLake
+from skyledger.sources.stores import days_in
+from skyledger.sources.tables import Inputs, current_time, spread
 
 
 def _minute_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,21 +60,47 @@ def sensor_trend_summary(
 ) -> DataFrame:
     """The latest reading, the high and the last twelve readings of each day's newest snapshot.
 
-    Given a station, only that station's part of the lake is read.
+    Only that snapshot is opened, and given a station, only its part of the lake is listed.
     """
-    area = f"sensor/{station_id}" if station_id else "sensor"
-    files = snapshots.sensor_files(Inputs(spark, data_dir).lake(area))
-    return snapshots.trends(files.where(F.col("day") == day) if day else files)
+    stored = SensorLake(Inputs(spark, data_dir), station_id=station_id)
+    return _trends(stored, [day] if day else None)
+
+
+def _trends(stored: SensorLake, days: list[date] | None) -> DataFrame:
+    newest = snapshots.newest_files(stored.files(days).where("NOT is_final"))
+    return snapshots.trends(stored.opened(newest))
+
+
+def sensor_trend_answers(
+    spark: SparkSession, data_dir: str, station_id: str | None = None, now: datetime | None = None
+) -> DataFrame:
+    """The trend as a message with Pacific and Eastern time, or a notice that there is no data yet.
+
+    Given a listed station, the one answer is for its local date at ``now``. Otherwise every station
+    is answered for that date and for every day with snapshots. ``now`` defaults to the time of the
+    lake's newest object.
+    """
+    inputs = Inputs(spark, data_dir)
+    stored = SensorLake(inputs, station_id=station_id)
+    stations = inputs.table("stations").select("station_id", "tz")
+    asked_at = current_time(now, inputs.lake_listing(may_be_absent=True), "modified_at")
+    today = local_date(asked_at, F.col("tz"))
+    if station_id:
+        asked = stations.where(F.col("station_id") == station_id).withColumn("day", today)
+        return snapshots.trend_answers(asked, _trends(stored, days_in(asked, "day")))
+    days = map(F.lit, days_in(stored.files().where("NOT is_final"), "day"))
+    asked_days = F.explode(F.array_distinct(F.array_compact(F.array(today, *days))))
+    return snapshots.trend_answers(stations.withColumn("day", asked_days), _trends(stored, None))
 
 
 def compare_daily_highs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's high in its last-written sensor file beside the high of the hourly reports."""
-    files = snapshots.sensor_files(Inputs(spark, data_dir).lake("sensor"))
-    last_written = latest_per_key(files, snapshots.STATION_DAY, ["modified_at", "file_path"])
+    stored = SensorLake(Inputs(spark, data_dir))
+    last = latest_per_key(stored.files(), snapshots.STATION_DAY, ["modified_at", "file_path"])
     ranges = daily_temperature_range(spark, data_dir)
-    return snapshots.compare_highs(snapshots.peaks(last_written), ranges)
+    return snapshots.compare_highs(snapshots.peaks(stored.opened(last)), ranges)
 
 
 def catalog_lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the lake holds per area, station and date, and where each area ends."""
-    return lake.inventory(Inputs(spark, data_dir).lake())
+    return lake.inventory(Inputs(spark, data_dir).lake_listing())

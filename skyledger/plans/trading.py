@@ -9,6 +9,7 @@ from skyledger.plans.markets import latest_bars, station_contracts
 from skyledger.plans.sensors import tracked_minutes
 from skyledger.plans.texts import official_reports, stored_bulletins
 from skyledger.plans.weather import daily_temperature_range, rise_samples
+from skyledger.session import materialized
 from skyledger.sources.tables import Inputs, spread
 
 
@@ -69,6 +70,12 @@ def spike_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bracket_basket_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every moment when buying YES, or NO, on all of an event's brackets was a sure profit."""
+    ladders = trading.complete_ladders(station_contracts(spark, data_dir))
+    return trading.basket_arbitrage(materialized(ladders, "ladders"), latest_bars(spark, data_dir))
+
+
 def dead_bracket_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brackets that observations had ruled out, and how long the market kept bidding."""
     return trading.dead_brackets(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import observations, polls, rise
+from skyledger.operators import observations, polls, rise, tafs
+from skyledger.session import materialized
 from skyledger.sources.tables import Inputs, spread
 
 
@@ -47,12 +48,28 @@ def observation_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.feed_quality(*_sources(spark, data_dir))
 
 
+def airport_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport forecasts that ingest keeps of all polls."""
+    responses = spread(Inputs(spark, data_dir).table("weather_polls"), "poll_id")
+    kept = polls.new_records(polls.parse_responses(responses, polls.TAF), polls.TAF)
+    return polls.forecast_columns(kept).drop("record", "record_json")
+
+
+def _observed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_observations(spark, data_dir).select("station_id", "obs_ts", "flt_cat")
+
+
 def taf_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observed flight category beside the airport forecast that was in force at the time."""
-    responses = spread(Inputs(spark, data_dir).table("weather_polls"), "poll_id")
-    forecasts = polls.new_records(polls.parse_responses(responses, polls.TAF), polls.TAF)
-    cleaned = clean_observations(spark, data_dir).select("station_id", "obs_ts", "flt_cat")
-    return observations.with_forecast_in_force(cleaned, polls.forecast_columns(forecasts))
+    forecasts = airport_forecasts(spark, data_dir)
+    return observations.with_forecast_in_force(_observed_categories(spark, data_dir), forecasts)
+
+
+def taf_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably airport forecasts call fog and low cloud, by station and lead time."""
+    forecasts = materialized(airport_forecasts(spark, data_dir), "airport-forecasts")
+    in_force = observations.with_forecast_in_force(_observed_categories(spark, data_dir), forecasts)
+    return tafs.verification(in_force, tafs.periods(tafs.split_periods(forecasts)))
 
 
 def intraday_progression(spark: SparkSession, data_dir: str) -> DataFrame:

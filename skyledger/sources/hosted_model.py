@@ -37,10 +37,12 @@ class HostedModel:
     timeout_seconds: float = 120.0
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> HostedModel | None:
-        """The model that the session's settings name, if any."""
-        url = spark.conf.get(URL_SETTING, None)
-        return cls(url, spark.conf.get(NAME_SETTING)) if url else None
+    def from_settings(cls, spark: SparkSession) -> HostedModel:
+        """The model that the session's settings name."""
+        url, name = spark.conf.get(URL_SETTING, None), spark.conf.get(NAME_SETTING, None)
+        if not (url and name):
+            raise ValueError(f"Set {URL_SETTING} and {NAME_SETTING} to the model to ask.")
+        return cls(url, name)
 
     def ask(self, prompt: str) -> str:
         """The model's answer. Throttling, server and network errors are retried with back-off."""
@@ -83,7 +85,7 @@ def _answer_all(ask: Ask, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield answered.append_column("error", pa.array(errors, pa.string()))
 
 
-def with_replies(inputs: DataFrame, ask: Ask, concurrency: int = 16) -> DataFrame:
+def with_replies(inputs: DataFrame, ask: Ask, concurrency: int) -> DataFrame:
     """Add the ``reply_text`` to each ``model_input``, or the ``error`` that prevented one.
 
     At most ``concurrency`` requests are open at a time. Every evaluation asks again, so write the

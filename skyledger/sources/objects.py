@@ -16,44 +16,56 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.schemas import TABLES
 from skyledger.sources import paths
 
 # Tasks get the functions below with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING = "file_path string, modified_at timestamp, body_bytes bigint"
+_BYTES_AT_ONCE = 8 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def relative_path(spark: SparkSession, path: Column, root: str) -> Column:
-    """The part of a fully qualified ``path`` below ``root``."""
-    return F.substr(path, F.lit(len(paths.qualified(spark, root).rstrip("/")) + 2))
-
-
 def read_files(spark: SparkSession, root: str, folder: str, streaming: bool = False) -> DataFrame:
     """The ``file_path`` relative to ``root``, ``modified_at`` and bytes of the files in a tree."""
     reader = (spark.readStream if streaming else spark.read).format("binaryFile")
     files = reader.schema(_BINARY_FILE).option("recursiveFileLookup", True).load(f"{root}/{folder}")
+    below_root = len(paths.qualified(spark, root).rstrip("/")) + 2
     return files.select(
-        relative_path(spark, F.col("path"), root).alias("file_path"),
+        F.substr("path", F.lit(below_root)).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         "content",
     )
 
 
-def read_objects(spark: SparkSession, root: str, folder: str, streaming: bool = False) -> DataFrame:
-    """One row per file under ``root/folder``, with its path relative to ``root``.
+def list_objects(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The ``file_path``, ``modified_at`` and ``body_bytes`` of the files under ``root/folder``.
 
-    Spark's file sources pass over files of zero bytes, yet an empty snapshot can be a day's
-    newest. A batch read therefore adds them from a listing; a stream does not see them.
+    Tasks walk the subfolders and open no file. Unlike Spark's file sources they also find files of
+    zero bytes, which matters because an empty snapshot can be a day's newest.
     """
-    files = read_files(spark, root, folder, streaming)
-    objects = files.withColumn(
-        "body", F.make_valid_utf8(F.col("content").cast("string"))
-    ).drop("content")
-    return objects if streaming else objects.unionByName(_empty_objects(spark, root, folder))
+    root_uri, tasks = paths.qualified(spark, root), spark.sparkContext.defaultParallelism
+    return (
+        spark.range(1, numPartitions=1)
+        .select(F.lit(folder).alias("entry"))
+        .mapInArrow(partial(_list_children, root_uri), "entry string")
+        .repartition(tasks, "entry")
+        .mapInArrow(partial(_list_files, root_uri), LISTING)
+        .repartition(tasks, "file_path")
+    )
+
+
+def with_bodies(listed: DataFrame, root: str) -> DataFrame:
+    """Open the files of a listing, a few megabytes of them at a time."""
+    read = partial(_read_contents, paths.qualified(listed.sparkSession, root))
+    return _as_objects(listed.mapInArrow(read, f"{LISTING}, content binary"))
+
+
+def arriving_objects(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The objects under ``root/folder`` as a stream, which does not see files of zero bytes."""
+    return _as_objects(read_files(spark, root, folder, streaming=True))
 
 
 def write_objects(objects: DataFrame, root: str) -> None:
@@ -67,15 +79,22 @@ def write_objects(objects: DataFrame, root: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _empty_objects(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    root_uri = paths.qualified(spark, root)
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.lit(folder).alias("entry"))
-        .mapInArrow(partial(_list_children, root_uri), "entry string")
-        .repartition("entry")
-        .mapInArrow(partial(_list_empty_files, root_uri), TABLES["lake_files"])
-    )
+def _as_objects(files: DataFrame) -> DataFrame:
+    body = F.make_valid_utf8(F.col("content").cast("string"))
+    return files.select("file_path", "modified_at", body.alias("body"))
+
+
+def _read_contents(root_uri: str, batches: Batches) -> Batches:
+    file_system, base = open_root(root_uri)
+    for batch in batches:
+        contents, held = [], 0
+        for end, path in enumerate(batch["file_path"].to_pylist(), 1):
+            with file_system.open_input_file(f"{base}/{path}") as file:
+                contents.append(file.read())
+            held += len(contents[-1])
+            if held >= _BYTES_AT_ONCE or end == len(batch):
+                yield batch[end - len(contents) : end].append_column("content", pa.array(contents))
+                contents, held = [], 0
 
 
 def open_root(root_uri: str) -> tuple[fs.FileSystem, str]:
@@ -92,16 +111,17 @@ def _list_children(root_uri: str, batches: Batches) -> Batches:
             yield pa.record_batch({"entry": pa.array([c.path for c in children], pa.string())})
 
 
-def _list_empty_files(root_uri: str, batches: Batches) -> Batches:
+def _list_files(root_uri: str, batches: Batches) -> Batches:
     file_system, base = open_root(root_uri)
     for batch in batches:
         for entry in file_system.get_file_info(batch["entry"].to_pylist()):
             tree = fs.FileSelector(entry.path, recursive=True)
             found = [entry] if entry.is_file else file_system.get_file_info(tree)
+            files = {info.path[len(base) + 1 :]: info for info in found if info.is_file}
             rows = [
-                {"file_path": info.path[len(base) + 1 :], "modified_at": info.mtime, "body": ""}
-                for info in found
-                if info.is_file and info.size == 0 and not info.base_name.startswith(("_", "."))
+                {"file_path": path, "modified_at": info.mtime, "body_bytes": info.size}
+                for path, info in files.items()
+                if "/_" not in path and "/." not in path
             ]
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.operators.ordering import latest_per_key
 from skyledger.sources import paths
 
 
@@ -24,14 +25,24 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _days_in(rows: DataFrame, day: str) -> list[date]:
+def days_in(rows: DataFrame, day: str) -> list[date]:
     """The partitions that ``rows`` belong to. The calendar bounds their number."""
     return [row[day] for row in rows.select(day).distinct().collect()]
 
 
 def on_days_of(stored: DataFrame, rows: DataFrame, day: str) -> DataFrame:
     """Prune ``stored`` to the dates that occur in ``rows``."""
-    return stored.where(F.col(day).isin(_days_in(rows, day)))
+    return stored.where(F.col(day).isin(days_in(rows, day)))
+
+
+def since_earliest(rows: DataFrame, wanted: DataFrame, instant: str) -> DataFrame:
+    """Prune ``rows`` to the earliest ``instant`` of the ``wanted`` ones, and those without any.
+
+    Finding that instant reads few columns. As a literal, it lets a wide scan skip all older data.
+    """
+    (earliest,) = wanted.agg(F.unix_micros(F.min(instant))).first()
+    is_recent = F.col(instant) >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
+    return rows.where(is_recent | F.isnull(instant))
 
 
 def _overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -70,7 +81,7 @@ class Table(_Store):
 
 
 class DayTable(_Store):
-    """A table with one partition per value of the date column ``day``.
+    """A table with one partition per value of ``day``, a date or the number of an hour.
 
     A change rewrites only the days that it touches. Parquet has no transactions, so an upsert
     stages the new content of those days before it replaces any. If it stops halfway, it is
@@ -122,7 +133,7 @@ class DayTable(_Store):
         if not self.is_loaded():
             self.replace_days(rows)
             return
-        absent = rows.join(self.read(), [self.day, *keys], "left_anti")
+        absent = rows.join(on_days_of(self.read(), rows, self.day), [self.day, *keys], "left_anti")
         self._arranged(absent).write.mode("append").partitionBy(self.day).parquet(self.path)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
@@ -167,7 +178,7 @@ class BatchLog(_Store):
         """What earlier batches stored for the days that occur in ``days_of``."""
         if batch_id == 0:
             return self._no_rows()
-        days = ",".join(map(str, _days_in(days_of, self.day)))
+        days = ",".join(map(str, days_in(days_of, self.day)))
         stored = self._scan_matching(f"{self.day}={{{days}}}")
         return self._conform(stored.where(F.col("batch_id") < batch_id))
 
@@ -208,3 +219,27 @@ class CarriedState(_Store):
 
     def _slot(self, batch_id: int) -> str:
         return f"{self.path}/{('even', 'odd')[batch_id % 2]}"
+
+
+class DayState:
+    """One row per ``key`` and ``day``, which the micro-batches that touch it bring up to date.
+
+    A row is stored with the version before it, so a replayed batch finds what it found before.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, day: str):
+        self._table = DayTable(spark, path, f"{schema}, batch_id bigint", day)
+        self._key, self._day = key, day
+
+    def before(self, batch_id: int, days_of: DataFrame) -> DataFrame:
+        """The rows that earlier batches left for the days that occur in ``days_of``."""
+        versions = self._table.read().where(F.col("batch_id") < batch_id)
+        if self._table.is_loaded():
+            versions = on_days_of(versions, days_of, self._day)
+        return latest_per_key(versions, [self._key, self._day], ["batch_id"])
+
+    def save(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows that this batch has changed."""
+        previous = self.before(batch_id, rows).join(rows, [self._key, self._day], "left_semi")
+        current = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self._table.upsert(current.unionByName(previous), keys=[self._key])

@@ -6,6 +6,7 @@ into such a table or lie as they arrived under ``<data_dir>/raw/``; the table is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -14,20 +15,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.text import replace_all
+from skyledger.functions import documents
+from skyledger.functions.arrays import once
+from skyledger.functions.text import message
 from skyledger.operators import weather_files
 from skyledger.schemas import DEPARTURE_PAGE, TABLES
 from skyledger.sources import archives, objects, paths
-from skyledger.sources.stores import no_rows
+from skyledger.sources.stores import no_rows, replace_table
 
 
 class Inputs:
-    """Reads the inputs in ``data_dir`` under their declared schemas, as tables or as streams."""
+    """Reads the inputs in ``data_dir`` under their declared schemas, as tables or as streams.
 
-    def __init__(self, spark: SparkSession, data_dir: str, streaming: bool = False):
+    A landed file that cannot be decoded is an error. Given a ``quarantine`` folder, it is instead
+    listed there under its table's name and left out, so that it loads once it has been repaired.
+    With ``landed_only``, packed tables are passed over.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        streaming: bool = False,
+        quarantine: str | None = None,
+        landed_only: bool = False,
+    ):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.streaming = streaming
+        self.quarantine = quarantine
+        self.landed_only = landed_only
         if not paths.exists(spark, self.data_dir):
             raise FileNotFoundError(f"No data folder at {data_dir}")
 
@@ -51,22 +68,26 @@ class Inputs:
         """Several tables, in the order given."""
         return [self.table(name) for name in names]
 
-    def lake(self, *areas: str, may_be_absent: bool = False) -> DataFrame:
-        """The text objects under ``raw/<area>/`` for the given areas, or all objects."""
-        folders = [f"raw/{area}/" for area in areas]
+    def lake(
+        self, *areas: str, may_be_absent: bool = False, chosen: DataFrame | None = None
+    ) -> DataFrame:
+        """The text objects under ``raw/<area>/`` for the given areas, or all objects.
+
+        Given a table of ``chosen`` paths, no other body is opened or shuffled.
+        """
+        if self._is_packed("lake_files"):
+            inside = [F.col("file_path").startswith(f"raw/{area}/") for area in areas]
+            return _only(chosen, self.table("lake_files").where(reduce(or_, inside or ["true"])))
+        trees = [self._tree(folder, chosen) for folder in self._folders(areas, may_be_absent)]
+        return self._union(trees, TABLES["lake_files"])
+
+    def lake_listing(self, *areas: str, may_be_absent: bool = False) -> DataFrame:
+        """Like :meth:`lake`, with ``body_bytes`` in place of each body; no file is opened."""
         if self._is_packed("lake_files"):
-            inside = [F.col("file_path").startswith(folder) for folder in folders or [""]]
-            return self.table("lake_files").where(reduce(or_, inside))
-        trees = [
-            objects.read_objects(self.spark, self.data_dir, folder, self.streaming)
-            for folder in folders or ["raw/"]
-            if paths.exists(self.spark, f"{self.data_dir}/{folder}")
-        ]
-        if trees:
-            return reduce(DataFrame.unionByName, trees)
-        if may_be_absent:
-            return no_rows(self.spark, StructType.fromDDL(TABLES["lake_files"]))
-        raise FileNotFoundError(f"{self.data_dir} has neither lake_files.parquet nor {folders}")
+            return self.lake(*areas).withColumn("body_bytes", F.octet_length("body")).drop("body")
+        folders = self._folders(areas, may_be_absent)
+        listings = [objects.list_objects(self.spark, self.data_dir, folder) for folder in folders]
+        return self._union(listings, objects.LISTING)
 
     def pages(self, product: str) -> DataFrame:
         """The scraped web pages of one product."""
@@ -85,29 +106,58 @@ class Inputs:
         return self.spark.readStream if self.streaming else self.spark.read
 
     def _is_packed(self, name: str) -> bool:
-        return paths.exists(self.spark, f"{self.data_dir}/{name}.parquet")
+        return not self.landed_only and paths.exists(self.spark, f"{self.data_dir}/{name}.parquet")
 
-    def _json_documents(self, area: str, schema: str) -> DataFrame:
+    def _folders(self, areas: Sequence[str], may_be_absent: bool) -> list[str]:
+        wanted = [f"raw/{area}/" for area in areas] or ["raw/"]
+        present = [name for name in wanted if paths.exists(self.spark, f"{self.data_dir}/{name}")]
+        if not (present or may_be_absent):
+            raise FileNotFoundError(f"{self.data_dir} has neither lake_files.parquet nor {wanted}")
+        return present
+
+    def _union(self, parts: list[DataFrame], schema: str) -> DataFrame:
+        if not parts:
+            return no_rows(self.spark, StructType.fromDDL(schema))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _tree(self, folder: str, chosen: DataFrame | None = None) -> DataFrame:
+        if self.streaming:
+            return objects.arriving_objects(self.spark, self.data_dir, folder)
+        listed = objects.list_objects(self.spark, self.data_dir, folder)
+        return objects.with_bodies(_only(chosen, listed), self.data_dir)
+
+    def _readable(self, name: str, decoded: DataFrame, path: str) -> DataFrame:
+        """The rows of ``decoded`` without an ``error``; the others are quarantined or raised."""
+        if self.quarantine:
+            broken = decoded.where("error IS NOT NULL").select(path, "error")
+            replace_table(broken, f"{self.quarantine}/{name}")
+            return decoded.where("error IS NULL").drop("error")
+        failure = F.raise_error(message("Cannot read the landed file %s: %s", path, "error"))
+        return decoded.where(F.when(F.isnull("error"), True).otherwise(failure)).drop("error")
+
+    def _json_documents(self, name: str, area: str, schema: str) -> DataFrame:
         """One row per JSON file of an area, with its ``file_path`` and ``modified_at``."""
-        reader = self._reader().schema(schema).options(recursiveFileLookup=True, multiLine=True)
-        documents = reader.option("pathGlobFilter", "*.json").json(f"{self.data_dir}/raw/{area}")
-        path = F.url_decode(replace_all("_metadata.file_path", {"+": "%2B"}))
-        return documents.select(
-            objects.relative_path(self.spark, path, self.data_dir).alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            "*",
+        is_broken = documents.parse_object("body", ["_none"]).isNull()
+        files = self._tree(f"raw/{area}/").where("endswith(file_path, '.json')")
+        checked = files.withColumn("error", F.when(is_broken, "not one whole JSON object"))
+        return (
+            self._readable(name, checked, "file_path")
+            .select("file_path", "modified_at", once(F.from_json("body", schema)).alias("document"))
+            .select("file_path", "modified_at", "document.*")
         )
 
     def _landed_observations(self) -> DataFrame:
-        return weather_files.landed_observations(weather_files.route_files(self.lake("metar")))
+        """A folder that holds only polls so far has no observations yet."""
+        files = self.lake("metar", may_be_absent=self._is_packed("weather_polls"))
+        return weather_files.landed_observations(weather_files.route_files(files))
 
     def _landed_sensor_readings(self) -> DataFrame:
-        return self.sensor_archives().where("error IS NULL").drop("error")
+        return self._readable("sensor_readings", self.sensor_archives(), "source_file")
 
     def _landed_events(self) -> DataFrame:
         """A stored event document counts as one fetch, made when it was collected."""
         events = self._json_documents(
-            "markets", f"{TABLES['market_events']}, collected_at_utc timestamp"
+            "market_events", "markets", f"{TABLES['market_events']}, collected_at_utc timestamp"
         )
         return events.withColumns(
             {
@@ -121,19 +171,24 @@ class Inputs:
         return no_rows(self.spark, StructType.fromDDL(TABLES["market_history"]))
 
     def _landed_departure_pages(self) -> DataFrame:
-        return self._json_documents("departures", DEPARTURE_PAGE).drop("modified_at")
+        pages = self._json_documents("departure_pages", "departures", DEPARTURE_PAGE)
+        return pages.drop("modified_at")
+
+
+def _only(chosen: DataFrame | None, files: DataFrame) -> DataFrame:
+    return files if chosen is None else files.join(chosen, "file_path", "left_semi")
 
 
-def spread(documents: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share out documents that are costly to parse if their scan would leave most cores idle.
 
     Text compresses so well that one input split can hold minutes of parsing. A large table has
     splits enough and is not shuffled.
     """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if 2 * documents.rdd.getNumPartitions() > cores:
-        return documents
-    return documents.repartition(cores, key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, key)
 
 
 def current_time(now: datetime | None, arrivals: DataFrame, arrived_at: str) -> Column:

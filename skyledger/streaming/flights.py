@@ -6,44 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions import times
 from skyledger.operators import flights
-from skyledger.session import cached
 from skyledger.sources.stores import DayTable
 from skyledger.streaming.runner import StreamJob
 
+_STATUS = """
+    flight_icao string, dep_iata string, dep_scheduled_utc timestamp, flight_status string,
+    airline_name string, arr_iata string, dep_delay bigint, dep_actual_utc timestamp,
+    file_path string"""
+SIGHTING_SCHEMA = f"{_STATUS}, flight_pos int, loaded_at timestamp, scheduled_date date"
+CURRENT_SCHEMA = f"{_STATUS}, sightings bigint, scheduled_date date"
+
 
 def flight_status_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    forget_after: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each flight's newest sighting as overlapping pages arrive in any order.
-
-    A streaming aggregation holds the newest sighting and the count per flight, and each batch
-    upserts the flights that changed. Rows without a full key are quarantined.
+    """Keep each flight's newest sighting as overlapping pages arrive, in any order and however late.
 
-    By default a page may be any amount late. ``forget_after``, such as ``30 days``, sets a
-    watermark that bounds the state: flights scheduled that long before the newest stay as stored.
+    Sightings are logged by scheduled date, and a batch works out again only the flights that it
+    names. Rows without a full key are quarantined.
     """
     job = StreamJob(spark, "flight_status", data_dir, output_dir, every)
-    sightings = flights.sightings(job.arriving.table("departure_pages"))
-    tracked = (
-        sightings.withWatermark("dep_scheduled_utc", forget_after) if forget_after else sightings
-    )
-    changes = flights.current_status(tracked).withColumn(
-        "scheduled_date", times.local_date("dep_scheduled_utc", "UTC")
-    )
-    current = DayTable(spark, f"{job.root}/flights", changes.schema, day="scheduled_date")
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        # Stateful streams run without adaptive execution, so the days are laid out by range.
-        with cached(batch) as changed:
-            by_day = changed.repartitionByRange("dep_scheduled_utc", "flight_icao")
-            current.upsert(by_day, keys=flights.FLIGHT)
-
-    job.run(
-        flights=changes.writeStream.outputMode("update").foreachBatch(upsert),
-        quarantine=job.file_sink(sightings.where("NOT has_key"), "quarantine"),
-    )
+    logged = job.log("sightings", SIGHTING_SCHEMA, day="scheduled_date")
+    quarantine = job.log("quarantine", SIGHTING_SCHEMA)
+    current = DayTable(spark, f"{job.root}/flights", CURRENT_SCHEMA, day="scheduled_date")
+
+    def handle(pages: DataFrame, batch_id: int) -> None:
+        scheduled_date = times.local_date("dep_scheduled_utc", "UTC")
+        sightings = flights.sightings(pages).withColumn("scheduled_date", scheduled_date)
+        quarantine.append(sightings.where("NOT has_key"), batch_id)
+        logged.append(sightings.where("has_key"), batch_id)
+        changed = flights.current_status(logged.history_of(batch_id, flights.FLIGHT))
+        current.upsert(changed.withColumn("scheduled_date", scheduled_date), keys=flights.FLIGHT)
+
+    job.for_each_batch(job.arriving.table("departure_pages"), handle)
     return current.read().drop("scheduled_date")

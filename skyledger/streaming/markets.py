@@ -1,8 +1,8 @@
 """Streams of price bars: hourly roll-ups, and the quotes that follow each observation.
 
 A bar may be pulled or revised at any later time, so no watermark could ever release it from a
-state store. These jobs log what they have seen by date instead, and read back only the dates that
-a batch touches.
+state store. These jobs log what they have seen by hour or date instead, and read back only the
+hours or dates that a batch touches.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from skyledger.schemas import TABLES
 from skyledger.sources.stores import DayTable
 from skyledger.streaming.runner import StreamJob, interleave, part_of
 
-PULL_SCHEMA = f"{TABLES['candles']}, hour_ts timestamp, bar_date date"
+PULL_SCHEMA = f"{TABLES['candles']}, hour_no bigint"
 HOURLY_SCHEMA = """
     market_ticker string, hour_ts timestamp, bars bigint, open_cents int, high_cents int,
-    low_cents int, close_cents int, volume bigint, open_interest bigint, bar_date date"""
+    low_cents int, close_cents int, volume bigint, open_interest bigint, hour_no bigint"""
 QUOTE_SCHEMA = (
     "market_ticker string, bar_ts bigint, yes_bid_cents int, yes_ask_cents int, utc_date date"
 )
@@ -35,18 +35,16 @@ def stream_hourly_candles(
 ) -> DataFrame:
     """Roll one-minute bars into hourly bars as pulls arrive in any order, applying revisions."""
     job = StreamJob(spark, "hourly_candles", data_dir, output_dir, every)
-    pulls = job.log("pulls", PULL_SCHEMA, day="bar_date")
-    hours = DayTable(spark, f"{job.root}/hours", HOURLY_SCHEMA, day="bar_date")
-    contract_hour = ["market_ticker", "hour_ts"]
+    pulls = job.log("pulls", PULL_SCHEMA, day="hour_no")
+    hours = DayTable(spark, f"{job.root}/hours", HOURLY_SCHEMA, day="hour_no")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        placed = batch.withColumns({"hour_ts": candles.bar_hour(), "bar_date": candles.bar_date()})
-        pulls.append(placed, batch_id)
-        bars = candles.latest_pulls(pulls.history_of(batch_id, contract_hour))
-        hours.upsert(candles.hourly_bars(bars), keys=contract_hour)
+        pulls.append(batch.withColumn("hour_no", candles.bar_hour_no()), batch_id)
+        bars = candles.latest_pulls(pulls.history_of(batch_id, ["market_ticker", "hour_no"]))
+        hours.upsert(candles.hourly_bars(bars), keys=["market_ticker"])
 
     job.for_each_batch(job.arriving.table("candles"), handle)
-    return hours.read().drop("bar_date")
+    return hours.read().drop("hour_no")
 
 
 def _dates_around(rows: DataFrame) -> DataFrame:

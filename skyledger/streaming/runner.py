@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.session import run_folder
-from skyledger.sources.stores import BatchLog, CarriedState
+from skyledger.session import releasing_intermediates, run_folder
+from skyledger.sources.stores import BatchLog, CarriedState, DayState
 from skyledger.sources.tables import Inputs
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -34,12 +34,12 @@ class StreamJob:
         self.spark = spark
         self.root = f"{output_dir}/{name}" if output_dir else run_folder(spark, name)
         self.arriving = Inputs(spark, data_dir, streaming=True)
-        self._static = Inputs(spark, data_dir)
+        self.static = Inputs(spark, data_dir)
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def stations(self) -> DataFrame:
         """The station list as it is now; call this per batch to pick up changes."""
-        return self._static.table("stations")
+        return self.static.table("stations")
 
     def log(self, name: str, schema: str, day: str | None = None) -> BatchLog:
         """An append-only output of the job."""
@@ -49,9 +49,18 @@ class StreamJob:
         """State that the job carries from batch to batch."""
         return CarriedState(self.spark, f"{self.root}/{name}", schema)
 
+    def day_state(self, name: str, schema: str, key: str, day: str) -> DayState:
+        """State of which a batch reads and writes only the days that it touches."""
+        return DayState(self.spark, f"{self.root}/{name}", schema, key, day)
+
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Run ``handle`` on each micro-batch. After a stop the last one may be handled again."""
-        self.run(batches=stream.writeStream.foreachBatch(handle))
+
+        def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+            with releasing_intermediates(self.spark):
+                handle(batch, batch_id)
+
+        self.run(batches=stream.writeStream.foreachBatch(handle_and_release))
 
     def file_sink(self, stream: DataFrame, name: str) -> DataStreamWriter:
         """A writer to Spark's exactly-once file sink."""

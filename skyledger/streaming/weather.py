@@ -1,12 +1,17 @@
-"""Streams of airport observations and forecasts: ingest, routing and briefs."""
+"""Streams of airport observations and forecasts: ingest, routing, briefs and outlooks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import observations, polls, weather_files
+from skyledger.functions.times import near_days
+from skyledger.operators import observations, outlooks, polls, weather_files
+from skyledger.plans.markets import station_contracts
+from skyledger.plans.weather import blended_rise_model
 from skyledger.schemas import TABLES
 from skyledger.session import cached
+from skyledger.sources.objects import write_objects
+from skyledger.sources.stores import days_in
 from skyledger.sources.tables import spread
 from skyledger.streaming.runner import StreamJob
 
@@ -23,39 +28,63 @@ BRIEF_SCHEMA = """
     analysis_payload struct<
         obs_ts timestamp, temp_c double, dewp_c double, wdir string, wspd int, flt_cat string,
         raw_ob string, max_c double, min_c double>"""
+RANGE_SCHEMA = """
+    station_id string, market_date date, max_c double, min_c double, matched_count bigint"""
+OUTLOOK_SCHEMA = """
+    station_id string, record_id string, market_ticker string, market_date date, hour_local int,
+    running_max_f double, projected_p25_f double, projected_median_f double,
+    projected_p75_f double, outlook string"""
 
 
-def _ingest_polls(job: StreamJob, product: polls.Product) -> DataFrame:
-    """Keep each poll's new records and append them as an envelope; return all kept records.
+class _PollIngest:
+    """Keeps the new records of each poll.
 
     Marks are a table rather than per-key stream state, which would hand all of a busy station's
     polls to one task.
     """
-    accepted = job.log("accepted", f"{_POLL_SCHEMA}, kept {product.kept_type}")
-    envelopes = job.log("envelopes", TABLES["lake_files"])
-    unreadable = job.log("unreadable", f"{_POLL_SCHEMA}, body string")
-    marks = job.state("marks", polls.MARK_SCHEMA)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        known = marks.before(batch_id)
-        with cached(polls.parse_responses(spread(batch, "poll_id"), product)) as responses:
-            unreadable.append(polls.unreadable_responses(responses), batch_id)
-            records = polls.new_records(responses, product, known)
-            accepted.append(polls.group_by_poll(records), batch_id)
-        kept = accepted.read(batch_id)
-        envelopes.append(polls.envelopes(kept, product), batch_id)
-        marks.save(polls.advance_marks(known, polls.ungroup(kept)), batch_id)
+    def __init__(self, job: StreamJob, product: polls.Product):
+        self.job, self.product = job, product
+        self.arriving = polls.of_product(job.arriving.table("weather_polls"), product)
+        self._accepted = job.log("accepted", f"{_POLL_SCHEMA}, kept {product.kept_type}")
+        self._unreadable = job.log("unreadable", f"{_POLL_SCHEMA}, body string")
+        self._marks = job.state("marks", polls.MARK_SCHEMA)
+
+    def accept(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The polls of a micro-batch that brought anything new, each with those records."""
+        known = self._marks.before(batch_id)
+        with cached(polls.parse_responses(spread(batch, "poll_id"), self.product)) as responses:
+            self._unreadable.append(polls.unreadable_responses(responses), batch_id)
+            records = polls.new_records(responses, self.product, known)
+            self._accepted.append(polls.group_by_poll(records), batch_id)
+        kept = self._accepted.read(batch_id)
+        self._marks.save(polls.advance_marks(known, polls.ungroup(kept)), batch_id)
+        return kept
+
+    def land_envelopes(self, lake_dir: str | None) -> DataFrame:
+        """Write a JSON file per poll with new records, and return all records kept so far."""
 
-    job.for_each_batch(polls.of_product(job.arriving.table("weather_polls"), product), handle)
-    return polls.ungroup(accepted.read())
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            envelopes = polls.envelopes(self.accept(batch, batch_id), self.product)
+            write_objects(envelopes, lake_dir or self.job.root)
+
+        self.job.for_each_batch(self.arriving, handle)
+        return polls.ungroup(self._accepted.read())
 
 
 def metar_incremental_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    lake_dir: str | None = None,
 ) -> DataFrame:
-    """Ingest overlapping observation polls, storing only new or corrected reports."""
-    job = StreamJob(spark, "metar_ingest", data_dir, output_dir, every)
-    return polls.observation_columns(_ingest_polls(job, polls.METAR)).select(
+    """Ingest overlapping observation polls, storing only new or corrected reports.
+
+    Envelopes land in ``raw/metar/`` of ``lake_dir``, by default the job's own folder.
+    """
+    ingest = _PollIngest(StreamJob(spark, "metar_ingest", data_dir, output_dir, every), polls.METAR)
+    return polls.observation_columns(ingest.land_envelopes(lake_dir)).select(
         "station_id",
         "record_id",
         "poll_id",
@@ -68,11 +97,18 @@ def metar_incremental_ingest(
 
 
 def taf_incremental_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    lake_dir: str | None = None,
 ) -> DataFrame:
-    """Ingest repeated airport-forecast polls, storing only new, amended or corrected forecasts."""
-    job = StreamJob(spark, "taf_ingest", data_dir, output_dir, every)
-    return polls.forecast_columns(_ingest_polls(job, polls.TAF)).select(
+    """Ingest repeated airport-forecast polls, storing only new, amended or corrected forecasts.
+
+    Envelopes land in ``raw/taf/`` of ``lake_dir``, by default the job's own folder.
+    """
+    ingest = _PollIngest(StreamJob(spark, "taf_ingest", data_dir, output_dir, every), polls.TAF)
+    return polls.forecast_columns(ingest.land_envelopes(lake_dir)).select(
         "station_id",
         "record_id",
         "poll_id",
@@ -121,16 +157,46 @@ def observation_briefs(
 ) -> DataFrame:
     """Publish each arriving observation with its local day's high, low and count so far.
 
-    The published briefs are the job's only state: a batch reads those of the days that it touches,
+    The job's state is one row per station and day. A batch reads those of the days that it touches,
     so a report may be any number of days late.
     """
     job = StreamJob(spark, "observation_briefs", data_dir, output_dir, every)
     briefs = job.log("briefs", BRIEF_SCHEMA, day="market_date")
+    ranges = job.day_state("ranges", RANGE_SCHEMA, key="station_id", day="market_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrivals = observations.localize(batch, job.stations())
         days = arrivals.selectExpr("local_date AS market_date")
-        briefs.append(observations.briefs(arrivals, briefs.before(batch_id, days)), batch_id)
+        briefs.append(observations.briefs(arrivals, ranges.before(batch_id, days)), batch_id)
+        ranges.save(observations.briefed_ranges(briefs.read(batch_id)), batch_id)
 
     job.for_each_batch(job.arriving.table("observations"), handle)
     return briefs.read().drop("analysis_payload")
+
+
+def live_contract_outlook(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """For each newly polled observation, project the day's high and rate that day's contracts.
+
+    A contract is ``ruled_out`` or ``secured`` by the high so far, else ``expected`` if it covers the
+    median projection, ``open`` if not, and ``no_model`` without one. Outlooks are only appended.
+    """
+    job = StreamJob(spark, "contract_outlook", data_dir, output_dir, every)
+    ingest = _PollIngest(job, polls.METAR)
+    polled_highs = job.day_state("day_highs", outlooks.DAY_HIGH_SCHEMA, "station_id", "local_date")
+    published = job.log("outlooks", OUTLOOK_SCHEMA)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        records = polls.observation_columns(polls.ungroup(ingest.accept(batch, batch_id)))
+        reports = outlooks.own_reports(records, job.stations())
+        known = polled_highs.before(batch_id, reports)
+        on_these_days = near_days("obs_time", days_in(reports, "local_date"))
+        stored = job.static.table("observations").where(on_these_days)
+        highs = outlooks.day_highs(observations.stage(stored, job.stations()), known)
+        model, catalog = blended_rise_model(spark, data_dir), station_contracts(spark, data_dir)
+        published.append(outlooks.outlooks(reports, highs, model, catalog), batch_id)
+        polled_highs.save(outlooks.day_highs(reports, known), batch_id)
+
+    job.for_each_batch(ingest.arriving, handle)
+    return published.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import UTC, datetime
 from pathlib import Path
@@ -104,6 +105,13 @@ def page(
     return {**row, "html": html, **others}
 
 
+def climate_page(page_id: int, day: int, high: int | str, issued: str | None = None) -> dict:
+    """A report on a day of March 2026, by default issued early on the next day."""
+    issued = issued or f"130 AM PDT TUE MAR {day + 1} 2026"
+    summary = f"CLIMATE SUMMARY FOR MARCH {day} 2026"
+    return page(page_id, "CLI", f"<pre>CLI\n{issued}\n{summary}\nTEMPERATURE (F)\nMAXIMUM  {high}</pre>")
+
+
 def contract(
     ticker: str | None, floor: float | None = None, cap: float | None = None, **others
 ) -> dict:
@@ -122,6 +130,43 @@ def bar(ticker: str, at: str, bid: int | None, ask: int | None, **others) -> dic
     return {**row, "yes_bid_cents": bid, "yes_ask_cents": ask, **others}
 
 
+def flight(origin, destination, leaves, arrives=None, delay=None, status="scheduled", code="Q1"):
+    def end(airport, clock):
+        return {"iata": airport, "scheduled": clock and f"2026-03-23T{clock}:00+00:00"}
+
+    return {
+        "flight_status": status,
+        "departure": {**end(origin, leaves), "delay": delay},
+        "arrival": end(destination, arrives),
+        "flight": {"icao": code},
+    }
+
+
+def flight_page(name, *listed, total=None):
+    return {
+        "file_path": f"raw/departures/{name}.json",
+        "pagination": {"offset": 0, "total": total},
+        "data": list(listed),
+    }
+
+
+def add_mornings(data, rises_c):
+    """One day per rise: 10 °C at 08:00 and that much more at 14:00."""
+    for day, rise_c in enumerate(rises_c, start=10):
+        morning, afternoon = f"2026-03-{day} 15:00", f"2026-03-{day} 21:00"
+        data.add("observations", observation(morning, 10.0), observation(afternoon, 10.0 + rise_c))
+
+
+def metar(at: str, temp: float, **others) -> dict:
+    row = dict(icaoId=WEST, obsTime=epoch(at), reportTime=utc(at).isoformat(), temp=temp)
+    return {**row, **others}
+
+
+def polled(poll_id: int, at: str, *records: dict, product: str = "metar") -> dict:
+    row = dict(poll_id=poll_id, polled_at=utc(at), station_id=WEST, request_url="u")
+    return {**row, "product": product, "body": json.dumps(records)}
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns as sorted tuples, with instants in UTC."""
     table = result.selectExpr(*columns).toDF(*[f"c{i}" for i in range(len(columns))])

@@ -4,27 +4,7 @@ import pytest
 
 from skyledger.jobs.flights import departures_bronze_load, departures_gold_refresh
 from skyledger.plans import flights
-from tests.support import assert_as_defined, observation, rows, utc, values
-
-
-def flight(origin, destination, leaves, arrives=None, delay=None, status="scheduled", code="Q1"):
-    def end(airport, clock):
-        return {"iata": airport, "scheduled": clock and f"2026-03-23T{clock}:00+00:00"}
-
-    return {
-        "flight_status": status,
-        "departure": {**end(origin, leaves), "delay": delay},
-        "arrival": end(destination, arrives),
-        "flight": {"icao": code},
-    }
-
-
-def flight_page(name, *listed, total=None):
-    return {
-        "file_path": f"raw/departures/{name}.json",
-        "pagination": {"offset": 0, "total": total},
-        "data": list(listed),
-    }
+from tests.support import assert_as_defined, flight, flight_page, observation, rows, utc, values
 
 
 def test_layers_take_each_file_once_even_under_a_new_catalog_name(spark, data, output):

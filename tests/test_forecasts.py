@@ -9,10 +9,9 @@ from types import SimpleNamespace
 import pytest
 
 from skyledger.jobs import forecasts as jobs
-from skyledger.operators.replies import check_replies
 from skyledger.plans import forecasts
 from skyledger.sources.hosted_model import TOKEN_VARIABLE, HostedModel
-from tests.support import WEST, contract, fetch, lake_file, rows, utc, values
+from tests.support import WEST, climate_page, contract, fetch, lake_file, rows, utc, values
 
 FIRST, SECOND = f"raw/bulletin/{WEST}/1.txt", f"raw/bulletin/{WEST}/2.txt"
 BULLETIN = "{clock} PDT Mon Mar 23 2026\n.SHORT TERM...\nFog.\n.AVIATION...\nCalm."
@@ -49,11 +48,11 @@ def answer(*entries, **changes):
     return json.dumps(reply | changes)
 
 
-def reply(reply_id, text, bulletin_path=FIRST):
+def reply(reply_id, text, bulletin_path=FIRST, at="2026-03-23 16:10"):
     return dict(
         reply_id=reply_id,
         bulletin_path=bulletin_path,
-        replied_at=utc("2026-03-24"),
+        replied_at=utc(at),
         reply_text=text,
     )
 
@@ -148,18 +147,49 @@ def test_new_bulletins_add_their_records_and_leave_the_others(spark, desk, outpu
     ]
 
 
-def test_baseline_replies_pass_validation(spark, desk, output):
-    result = jobs.bulletin_model_forecasts(spark, desk, output)
-    assert rows(result, "model_name", "market_ticker", "probability_pct") == [
-        ("market-baseline", "high", 3),
-        ("market-baseline", "low", 97),
+def test_a_late_reply_gets_its_record_and_an_orphan_is_quarantined(spark, desk, output):
+    assert jobs.bulletin_recommendations(spark, desk, output).isEmpty()
+    late = "2026-03-24 09:00"
+    desk.add("forecast_replies", reply(1, answer(), at=late), reply(2, answer(), "unknown", late))
+    stored = jobs.bulletin_recommendations(spark, desk, output, stored_after=utc("2026-03-24"))
+    assert values(stored, "reply_id") == [1]
+    quarantined = spark.read.parquet(f"{output}/quarantine/bulletin_replies")
+    assert rows(quarantined, "reply_id", "reject_reason") == [(2, "no_input")]
+
+
+def test_candidates_are_the_next_three_days_as_fetched_by_the_time_of_storing(spark, desk):
+    desk.add("market_events", fetch(0, "2026-03-21 15:00", "26MAR23", contract("loses the tie")))
+    candidates = forecasts.candidate_markets(spark, desk)
+    assert rows(candidates, "day(event_date)", "fetch_id", "contract_pos", "label", "mid_cents") == [
+        (23, 1, 0, "59° or below", 28),
+        (23, 1, 1, "60° or above", None),
+        (25, 3, None, None, None),
     ]
-    replies = spark.read.parquet(f"{output}/forecast_replies.parquet").drop("issue_date")
-    assert (
-        values(
-            check_replies(replies, forecasts.briefed_bulletins(spark, desk)), "reject_reason"
-        ) == [None]
-    )
+
+
+def test_priced_entries_are_shown_by_floor_with_nulls_last_and_repeats_in_order(spark, desk):
+    desk.add("forecast_replies", reply(1, answer(("low", 110.9), ("low", -15), ("high", 5))))
+    columns = ["display_pos", "entry_pos", "yes_fair_value_cents", "no_fair_value_cents", "mid_cents"]
+    assert rows(forecasts.price_forecasts(spark, desk), *columns) == [
+        (0, 2, 5, 95, None),
+        (1, 0, 110, -10, 28),
+        (2, 1, -15, 115, 28),
+    ]
+
+
+def test_skill_counts_a_high_at_the_edge_of_the_range_and_scores_against_prices(spark, desk):
+    low = contract("low", cap=60, last_price_dollars="0.40", result="no")
+    high = contract("high", floor=59, last_price_dollars="0.50", result="yes")
+    desk.add("market_events", *[fetch(n, f"2026-03-{n} 15:00", "26MAR23", low, high) for n in (22, 25)])
+    desk.add("forecast_replies", reply(1, answer()), reply(2, answer(("low", 30), ("high", 70))))
+    desk.add("scraped_pages", climate_page(1, day=23, high=63))
+    (score,) = forecasts.forecast_skill_scores(spark, desk).collect()
+    assert tuple(score) == (None, 0, 1, 1, 2.0, 1, 1, pytest.approx(0.18), pytest.approx(0.41))
+
+
+def test_asking_without_an_endpoint_is_an_error(spark, desk):
+    with pytest.raises(ValueError, match="spark.skyledger.model.url"):
+        jobs.bulletin_model_forecasts(spark, desk)
 
 
 def test_failed_requests_are_made_again_and_answered_ones_are_not(spark, desk, output):

@@ -1,5 +1,6 @@
 import random
 from itertools import groupby
+from pathlib import Path
 
 from skyledger.jobs.markets import candle_sync, event_documents, market_event_sync
 from skyledger.operators.events import DOCUMENT_FIELDS
@@ -119,7 +120,7 @@ def test_event_days_last_23_or_25_hours_at_clock_changes(spark, data):
     assert hours == [0, 1, *range(1, 24)]
 
 
-def test_later_candle_runs_refresh_only_days_that_were_not_yet_settled(spark, data, output):
+def test_later_candle_runs_take_late_bars_and_leave_other_settled_days_alone(spark, data, output):
     def event(fetch_id, day, status):
         return fetch(
             fetch_id, "2026-03-25 15:00", f"26MAR{day}", contract(f"day {day}", status=status)
@@ -131,8 +132,10 @@ def test_later_candle_runs_refresh_only_days_that_were_not_yet_settled(spark, da
         )
 
     data.add("market_events", event(1, 21, "finalized"), event(2, 22, "active"))
-    data.add("candles", pull(21, 1, "2026-03-23"), pull(22, 1, "2026-03-23"))
+    data.add("market_events", event(0, 20, "finalized"))
+    data.add("candles", *[pull(day, 1, "2026-03-23") for day in (20, 21, 22)])
     candle_sync(spark, data, output)
+    untouched = sorted(Path(output, "bars/event_date=2026-03-20").iterdir())
     data.add(
         "market_events", event(3, 22, "finalized"), event(4, 23, "active"), event(5, 24, "active")
     )
@@ -140,7 +143,13 @@ def test_later_candle_runs_refresh_only_days_that_were_not_yet_settled(spark, da
     for _ in range(2):
         candle_sync(spark, data, output)
     stored = spark.read.parquet(f"{output}/bars")
-    assert rows(stored, "market_ticker", "volume") == [("day 21", 1), ("day 22", 2), ("day 23", 2)]
+    assert rows(stored, "market_ticker", "volume") == [
+        ("day 20", 1),
+        ("day 21", 2),
+        ("day 22", 2),
+        ("day 23", 2),
+    ]
+    assert sorted(Path(output, "bars/event_date=2026-03-20").iterdir()) == untouched
     missing = spark.read.parquet(f"{output}/errors/contracts_without_bars")
     assert values(missing, "market_ticker") == ["day 24"]
 

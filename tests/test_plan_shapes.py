@@ -1,10 +1,13 @@
 """Properties of the physical plans that matter on large data."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skyledger.cli import available_queries
+from tests.support import bar, climate_page, contract, epoch, fetch, utc
 
 READ_ONLY = {
     name: query for name, query in available_queries().items() if ".plans." in query.__module__
@@ -16,8 +19,8 @@ def plan_of(spark, small_tables, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
-    def explain(name):
-        READ_ONLY[name](session, small_tables).explain("formatted")
+    def explain(name, **options):
+        READ_ONLY[name](session, small_tables, **options).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -49,3 +52,62 @@ def test_unneeded_nested_fields_are_not_read(plan_of, name, unneeded):
 
 def test_the_lake_area_is_pushed_to_the_scan(plan_of):
     assert "StringStartsWith(file_path,raw/sensor/)" in plan_of("snapshot_peaks")
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The plan of each Parquet table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
+def filters_of_scans(plans, table, column):
+    """The pushed filters of each scan of ``table`` that reads ``column``."""
+    scans = re.findall(rf"Location.*/{table}\.parquet.*\n(PushedFilters.*\n)?(ReadSchema.*)", "".join(plans))
+    found = [pushed for pushed, schema in scans if column in schema]
+    assert found
+    return found
+
+
+def test_snapshots_are_chosen_by_day_and_path_before_any_body_is_read(plan_of, written_plans):
+    plan_of("sensor_trend_summary", day=date(2026, 10, 26))
+    (ranking,) = written_plans
+    assert "StringContains(file_path,/2026-10-26/)" in ranking
+    assert "row_number" in ranking and "body" not in ranking
+
+
+def test_only_events_that_may_be_todays_are_read(plan_of):
+    plan = plan_of("current_day_contracts", now=utc("2026-11-01 20:00"))
+    for table in ("market_events", "market_history"):
+        for pushed in filters_of_scans([plan], table, "strike_type"):
+            assert "StringEndsWith(event_ticker,-26NOV01)" in pushed
+
+
+def test_later_daily_runs_skip_old_fetches_and_pages(spark, data, output, written_plans):
+    for day in (21, 24):
+        at = f"2026-03-{day} 15:00"
+        data.add("market_events", fetch(day, at, f"26MAR{day}", contract("A")))
+        data.add("scraped_pages", climate_page(day, day - 1, 70) | {"fetched_at": utc(at)})
+        written_plans.clear()
+        for job in ("market_event_sync", "climate_report_daily_sync"):
+            available_queries()[job](spark, data, output)
+    for table, column in [("market_events", "status"), ("scraped_pages", "html")]:
+        for pushed in filters_of_scans(written_plans, table, column):
+            assert "GreaterThanOrEqual(fetched_at,2026-03-24" in pushed
+
+
+def test_a_series_that_never_settles_does_not_pin_the_candle_scan(spark, data, written_plans):
+    stuck = fetch(1, "2026-01-05", "26JAN05", contract("old"), series_ticker="TEAST")
+    data.add("market_events", stuck, fetch(2, "2026-03-23", "26MAR23", contract("new")))
+    data.add("candles", bar("new", "2026-03-23 20:00", 1, 2))
+    available_queries()["candle_sync"](spark, data)
+    (pushed,) = filters_of_scans(written_plans, "candles", "volume")
+    assert f"LessThan(bar_ts,{epoch('2026-01-07')})" in pushed
+    assert f"GreaterThanOrEqual(bar_ts,{epoch('2026-03-22')})" in pushed

@@ -140,6 +140,20 @@ def test_ingest_adds_a_version_built_on_the_last_one_and_is_safe_to_repeat(spark
     }
 
 
+def test_two_late_runs_for_a_finalized_day_keep_both_readings(spark, data, output):
+    data.add("lake_files", snapshot("final", "3/23/2026 09:00,60"))
+    for day, clock, celsius in [(25, "19:00", 30.0), (26, "20:00", 20.0)]:
+        published = utc(f"2026-03-{day} 12:00")
+        late = reading(f"f{day}", 0, f"2026-03-23 {clock}", celsius, published_at=published)
+        data.add("sensor_readings", late, reading(f"g{day}", 0, f"2026-03-{day} 12:00", 1.0))
+        merged = jobs.sensor_snapshot_ingest(spark, data, output, published_after=utc(f"2026-03-{day}"))
+    assert set(values(merged, "day(local_date)")) == {23, 26}
+    finals = jobs.finalize_sensor_days(spark, data, output, now=utc("2026-03-25"))
+    assert values(finals, "final_body") == [
+        "valid,temp_f\n3/23/2026 09:00,60\n3/23/2026 12:00,86\n3/23/2026 13:00,68\n"
+    ]
+
+
 def test_only_closed_days_are_finalized_and_a_rerun_changes_nothing(spark, data, output):
     data.add(
         "lake_files",
@@ -149,6 +163,7 @@ def test_only_closed_days_are_finalized_and_a_rerun_changes_nothing(spark, data,
         snapshot("final", day="2026-03-22"),
         snapshot("c", day="2026-03-24", at="2026-03-25 06:59"),
     )
+    versions = set()
     for _ in range(2):
         finals = jobs.finalize_sensor_days(spark, data, output)
         assert rows(finals, "day(day)", "superseded_count", "replaced_final") == [(23, 2, True)]
@@ -158,6 +173,8 @@ def test_only_closed_days_are_finalized_and_a_rerun_changes_nothing(spark, data,
             "final.csv",
             "valid,temp_f\nnew,2",
         )
+        versions.add(file.stat().st_mtime_ns)
+    assert len(versions) == 1
     superseded = spark.read.parquet(f"{output}/superseded_snapshots")
     assert values(superseded, "right(file_path, 5)") == ["a.csv", "b.csv"]
 

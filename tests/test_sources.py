@@ -4,26 +4,43 @@ import gzip
 import json
 import os
 import struct
+import subprocess
+import sys
 from datetime import date
 from pathlib import Path
-from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
 from skyledger.cli import available_queries
+from skyledger.jobs.flights import departures_bronze_load
 from skyledger.jobs.sensors import (
     finalize_sensor_days,
     sensor_snapshot_ingest,
     unpack_sensor_archives,
 )
-from skyledger.jobs.weather import market_weather_lookup
+from skyledger.jobs.weather import market_weather_lookup, scan_observation_files
 from skyledger.plans.sensors import sensor_minutes
-from skyledger.session import shared_folder
+from skyledger.session import materialized, releasing_intermediates
 from skyledger.sources.objects import write_objects
 from skyledger.sources.stores import DayTable
 from skyledger.sources.tables import Inputs
-from tests.support import STATIONS, WEST, assert_as_defined, contract, epoch, rows, utc, values
+from skyledger.streaming.weather import metar_incremental_ingest, route_weather_files
+from tests.support import (
+    STATIONS,
+    WEST,
+    assert_as_defined,
+    contract,
+    epoch,
+    fetch,
+    flight,
+    metar,
+    polled,
+    rows,
+    utc,
+    values,
+)
+from tests.test_streaming import stop_before_commit
 
 
 def land(root, path, content):
@@ -96,6 +113,54 @@ def test_the_lookup_runs_on_bootstrap_envelope_and_event_files(spark, landing):
     )
 
 
+def test_polls_reach_the_lookup_through_whole_envelope_files(spark, landing, output):
+    reports = [metar(f"2026-03-{day} 15:00", 10, clouds=[{"base": 800}]) for day in range(10, 20)]
+    polls = [polled(1, "2026-03-16", *reports[:6]), polled(2, "2026-03-20", *reports[::-1])]
+    spark.createDataFrame(polls).write.parquet(str(landing / "weather_polls.parquet"))
+    event = fetch(1, "2026-03-20 15:00", "26MAR20", contract("A", cap=60))
+    land(landing, "raw/markets/TWEST/event.json", json.dumps(event, default=str))
+    for _ in range(2):
+        stop_before_commit(output)
+        metar_incremental_ingest(spark, landing, output, lake_dir=str(landing))
+    files = sorted(landing.glob("raw/metar/*/incremental/*"))
+    assert [json.loads(file.read_text())["records"] for file in files] == [reports[:6], reports[6:]]
+    assert rows(route_weather_files(spark, landing), "route", "record_count") == [("metar", 4), ("metar", 6)]
+    assert rows(market_weather_lookup(spark, landing), "market_ticker", "hist_samples") == [("A", 10)]
+
+
+def test_extra_members_may_repeat_and_elements_be_of_any_type(spark, landing):
+    repeated = '[{"temp":1,"x":1,"x":2},7,{"temp":2}]'
+    land(landing, "raw/metar/X/a.json", repeated.replace("7,", ""))
+    land(landing, "raw/metar/X/b.json", f'{{"y":1,"y":2,"product":"metar","records":{repeated}}}')
+    scanned = rows(scan_observation_files(spark, landing), "file_path", "record_pos", "temp_c")
+    assert [temp for *_, temp in scanned] == [1, 2, 1, None, 2]
+
+
+def test_a_140_mb_bootstrap_file_is_read_whole(tmp_path):
+    land(tmp_path, "raw/metar/X/all.json", json.dumps([{"temp": 1, "remark": "r" * 7000}] * 20_000))
+    # In a process of its own, because one row of this size needs more than the default heap.
+    script = f"""if True:
+        from skyledger.jobs.weather import scan_observation_files
+        from skyledger.session import build_session
+        settings = {{"spark.driver.memory": "4g", "spark.sql.warehouse.dir": "{tmp_path}/warehouse"}}
+        spark = build_session(master="local[2]", settings=settings)
+        print(scan_observation_files(spark, "{tmp_path}").count())"""
+    run = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, cwd=Path(__file__).parents[1])
+    assert run.stdout.split() == ["20000"], run.stderr
+
+
+def test_a_cut_off_flight_page_is_reported_and_loads_once_repaired(spark, landing, output):
+    whole = json.dumps({"data": [flight("A", "B", "08:00")]})
+    land(landing, "raw/departures/sound.json", whole.replace("null", '"wrong type"'))
+    # Corrupted on purpose.
+    land(landing, "raw/departures/cut.json", whole[:-9])
+    assert values(departures_bronze_load(spark, landing, output), "flight_count") == [1]
+    quarantined = spark.read.parquet(f"{output}/quarantine/departure_pages")
+    assert values(quarantined, "file_path") == ["raw/departures/cut.json"]
+    land(landing, "raw/departures/cut.json", whole)
+    assert values(departures_bronze_load(spark, landing, output), "flight_count") == [1, 1]
+
+
 def test_objects_make_an_exact_round_trip_even_when_empty(spark, tmp_path):
     objects = [
         ("raw/notes/a b/é.txt", "one\r\ntwo°"),
@@ -165,10 +230,13 @@ def test_archives_decode_to_readings_and_broken_ones_to_errors(spark, landing, o
         "feed/short.gz",
         "feed/text.gz",
     ]
-    assert rows(sensor_minutes(spark, landing), "valid", "temp_f") == [
+    with pytest.raises(Exception, match="Cannot read the landed file feed/"):
+        sensor_minutes(spark, landing).collect()
+    assert rows(sensor_snapshot_ingest(spark, landing, output), "valid", "temp_f") == [
         ("3/23/2026 12:00", 69),
         ("3/23/2026 12:05", None),
     ]
+    assert spark.read.parquet(f"{output}/quarantine/sensor_readings").count() == 3
 
 
 def test_a_new_lake_goes_from_archives_to_a_final_file(spark, landing):
@@ -218,13 +286,10 @@ def test_unusable_folders_are_refused_before_any_work(spark, tmp_path):
         DayTable(spark, f"{tmp_path}/run [1]", "day date, value int", day="day")
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def session(settings):
-        return SimpleNamespace(
-            conf=settings,
-            sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None),
-        )
-
-    assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session({}))
+def test_intermediate_tables_end_with_their_block_unless_they_are_its_result(spark):
+    with releasing_intermediates(spark) as outliving:
+        step = materialized(spark.range(3, numPartitions=1), "step")
+        (step_file,) = step.inputFiles()
+        result = outliving(step, "result")
+    assert not Path(step_file.removeprefix("file:")).exists()
+    assert values(result, "id") == [0, 1, 2]

@@ -10,15 +10,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.cli import available_queries
-from skyledger.operators import weather_files
+from skyledger.jobs.weather import scan_observation_files
+from skyledger.session import shared_folder
 from skyledger.streaming import bulletins, flights, hosts, sensors, weather
-from tests.support import WEST, assert_as_defined, lake_file, page, reading, rows, utc, values
+from tests.support import (
+    WEST,
+    assert_as_defined,
+    lake_file,
+    observation,
+    page,
+    reading,
+    rows,
+    utc,
+    values,
+)
 
 # Per stream, the column by which each input arrives. Some streams take any order, and get one
 # that has nothing to do with time.
 ARRIVALS = {
     "metar_incremental_ingest": {"weather_polls": "polled_at"},
     "taf_incremental_ingest": {"weather_polls": "polled_at"},
+    "live_contract_outlook": {"weather_polls": "polled_at"},
     "route_weather_files": {"lake_files": "body"},
     "taf_briefs": {"lake_files": "body"},
     "observation_briefs": {"observations": "landed_at"},
@@ -34,8 +46,10 @@ ARRIVALS = {
 PRODUCTS = {
     "metar_incremental_ingest": "metar",
     "taf_incremental_ingest": "taf",
+    "live_contract_outlook": "metar",
     "bulletin_ingest": "AFD",
 }
+STANDING_TABLES = {"live_contract_outlook": ["observations", "market_events", "market_history"]}
 NEWEST_FIRST = {"stream_sensor_day_highs", "flight_status_upsert"}
 
 
@@ -68,7 +82,8 @@ def stop_before_commit(output):
 @pytest.mark.parametrize("name", ARRIVALS)
 def test_batches_and_a_replay_do_not_change_the_result(spark, small_tables, data, output, name):
     run = available_queries()[name]
-    data.add_table("stations", pq.read_table(small_tables / "stations.parquet"))
+    for table in ["stations", *STANDING_TABLES.get(name, [])]:
+        data.add_table(table, pq.read_table(small_tables / f"{table}.parquet"))
     for number, delivery in enumerate(deliveries(name, small_tables)):
         for table, part in delivery.items():
             data.add_table(table, part)
@@ -98,8 +113,8 @@ def test_envelopes_hold_new_records_oldest_first_and_read_back_as_weather_files(
     )
     weather.metar_incremental_ingest(spark, data, output)
 
-    envelopes = spark.read.parquet(f"{output}/metar_ingest/envelopes")
-    (text,) = values(envelopes, "body")
+    (file,) = Path(output).glob(f"metar_ingest/raw/metar/{WEST}/incremental/*.json")
+    text = file.read_text()
     assert json.loads(text) | {"records": None} == {
         "ingest_ts_utc": "2026-03-23T11:05:00Z",
         "source": "reports",
@@ -109,7 +124,7 @@ def test_envelopes_hold_new_records_oldest_first_and_read_back_as_weather_files(
         "new_record_count": 2,
         "records": None,
     }
-    records = weather_files.observation_records(weather_files.route_files(envelopes))
+    records = scan_observation_files(spark, f"{output}/metar_ingest")
     assert rows(records, "record_pos", "temp_c") == [(0, 10.0), (1, 11.0)]
     assert values(spark.read.parquet(f"{output}/metar_ingest/unreadable"), "poll_id") == [2]
 
@@ -188,15 +203,31 @@ def test_flights_without_a_full_key_are_quarantined(spark, data, output):
     assert values(spark.read.parquet(f"{output}/flight_status/quarantine"), "flight_icao") == ["Q1"]
 
 
-def test_with_a_watermark_long_past_flights_stay_as_stored(spark, data, output):
-    def sighting(day):
-        departure = {"iata": "A", "scheduled": f"2026-03-{day}T08:00:00Z"}
-        return {"flight": {"icao": f"Q{day}"}, "departure": departure}
+def test_a_flight_with_a_mistyped_year_hides_no_other(spark, data, output):
+    def sighting(year):
+        departure = {"iata": "A", "scheduled": f"{year}-03-10T08:00:00Z"}
+        return {"flight": {"icao": f"Q{year}"}, "departure": departure}
 
-    for name in ("first.json", "second.json"):
-        data.add("departure_pages", {"file_path": name, "data": [sighting(10), sighting(20)]})
-        current = flights.flight_status_upsert(spark, data, output, forget_after="2 days")
-    assert rows(current, "flight_icao", "sightings") == [("Q10", 1), ("Q20", 2)]
+    for name, years in {"first.json": [2026, 2062], "second.json": [2026, 2025]}.items():
+        data.add("departure_pages", {"file_path": name, "data": list(map(sighting, years))})
+        current = flights.flight_status_upsert(spark, data, output)
+    assert rows(current, "flight_icao", "sightings") == [("Q2025", 1), ("Q2026", 2), ("Q2062", 1)]
+
+
+def test_briefs_carry_on_from_a_state_that_does_not_grow_with_the_batches(spark, data, output):
+    for hour in (15, 16, 17):
+        data.add("observations", observation(f"2026-03-23 {hour}:00", 30.0 - hour))
+        briefs = weather.observation_briefs(spark, data, output)
+    assert rows(briefs, "matched_count", "high_c", "low_c") == [(1, 15, 15), (2, 15, 14), (3, 15, 13)]
+    assert values(spark.read.parquet(f"{output}/observation_briefs/ranges"), "batch_id") == [1, 2]
+
+
+def test_a_batch_leaves_no_intermediate_table_behind(spark, data, output):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("*"))
+    data.add("sensor_readings", reading("a", 0, "2026-03-23 19:00", 30.0))
+    sensors.stream_sensor_day_highs(spark, data, output)
+    assert set(shared.glob("*")) == before
 
 
 def test_a_job_with_an_interval_keeps_running_until_it_is_stopped(spark, data, output):

@@ -9,7 +9,18 @@ from skyledger.jobs.weather import market_weather_lookup, read_lookup, scan_obse
 from skyledger.operators import observations, polls, rise
 from skyledger.plans import weather
 from skyledger.sources.tables import Inputs
-from tests.support import WEST, contract, epoch, fetch, lake_file, observation, rows, utc, values
+from tests.support import (
+    WEST,
+    add_mornings,
+    contract,
+    epoch,
+    fetch,
+    lake_file,
+    observation,
+    rows,
+    utc,
+    values,
+)
 
 
 def test_progression_of_a_day_that_ends_after_midnight_utc(spark, data):
@@ -45,13 +56,6 @@ def test_corrections_win_unless_they_lack_a_temperature(spark, data):
     ]
 
 
-def add_mornings(data, rises_c):
-    """One day per rise: 10 °C at 08:00 and that much more at 14:00."""
-    for day, rise_c in enumerate(rises_c, start=10):
-        morning, afternoon = f"2026-03-{day} 15:00", f"2026-03-{day} 21:00"
-        data.add("observations", observation(morning, 10.0), observation(afternoon, 10.0 + rise_c))
-
-
 def test_recent_means_eight_dates_and_pulls_the_bucket_by_three_tenths(spark, data):
     add_mornings(data, [0, 0, *[5] * 8])
     shifts = weather.recent_rise_shift(spark, data).where("hour_local = 8")
@@ -85,7 +89,7 @@ def test_lookup_is_ordered_and_a_rerun_replaces_only_its_date(spark, data, outpu
     market_weather_lookup(spark, data, output, now=utc("2026-03-22 06:59"))
     data.add("market_events", fetch(3, "2026-03-21 15:00", "26MAR21", contract("D", cap=60)))
     stored = market_weather_lookup(spark, data, output)
-    assert values(stored, "market_ticker") == list("AABBDD")
+    assert values(stored, "market_ticker") == list("DD")
 
     (file,) = Path(output).glob("processed/current_day_market/event_date=2026-03-20/*.parquet")
     written = pq.read_table(file, columns=["market_ticker", "hour_local"]).to_pydict()
