@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Batches, bounds_of, broadcast, run_bounds
+from skyledger.llm.sampling import bounded_sample
 from skyledger.llm.shards import serve
 from skyledger.session import materialized
 
@@ -81,9 +82,9 @@ class MultiIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, size: int, max_sample: int) -> MultiIndex:
-        """Index all ``size`` rows, with codebooks fitted to at most ``max_sample`` drawn by hash."""
+        """Index all rows, of about ``size`` ids, with codebooks fitted to ``max_sample`` at most."""
         spark = vectors.sparkSession
-        drawn = vectors.orderBy(F.xxhash64("vec_id"), "vector").limit(max_sample)
+        drawn = bounded_sample(vectors, F.xxhash64("vec_id"), max_sample, size)
         sample = pa.concat_batches(drawn.toArrow().to_batches())
         centroids = min(isqrt(size // _ROWS_PER_CELL) + 1, _MOST_CENTROIDS, len(sample))
         quantiser = Quantiser.fit(_matrix(sample), centroids)
@@ -116,7 +117,9 @@ class MultiIndex:
         asked = queries.groupBy("vec_id").agg(
             F.min("vector").alias("vector"), (F.count("*") + depth).alias("depth")
         )
-        requests = asked.mapInArrow(
+        # Queries are small but costly, so their partitions must not be merged by size.
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        requests = asked.repartition(tasks, "vec_id").mapInArrow(
             partial(_route, self.quantiser, self.cell_sizes, shard_rows),
             "vec_id bigint, vector array<double>, shard bigint, cells array<bigint>",
         )
@@ -142,13 +145,15 @@ def nearest_neighbours(
     and a repeated query id is answered once, for its least vector.
     """
     rows, queries = _usable(rows), _usable(queries)
-    lengths = rows.groupBy(F.size("vector").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
+    lengths = rows.groupBy(F.size("vector").alias("length")).agg(
+        F.count("*").alias("rows"), F.approx_count_distinct("vec_id").alias("ids")
+    )
+    commonest = lengths.orderBy(F.desc("rows"), "length").first()
     if commonest is None:
         found = _ranked(rows.sparkSession.createDataFrame([], _MATCHES), k)
     else:
         fits = F.size("vector") == commonest["length"]
-        index = MultiIndex.build(rows.where(fits), commonest["count"], max_sample)
+        index = MultiIndex.build(rows.where(fits), commonest["ids"], max_sample)
         found = index.search(queries.where(fits), k, index.depth_for(k, recall), shard_rows)
     return found.select("query_id", "rank", "vec_id", "score")
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import bounds_of, broadcast, flat_bytes, per_text, whole_text
+from skyledger.llm.sampling import bounded_sample
 
 
 class _Rule(NamedTuple):
@@ -48,16 +49,17 @@ _PARTS_OF_A_BIT = 1000
 
 # Words that identifiers are commonly made of, for corpora that hold little source code.
 _CODE_WORDS = """
-    abstract account action adapter address application array async attribute authentication background
-    buffer builder button cache callback change check child class client column command component
-    configuration connection content context controller count create current data default delete
-    development dialog directory document download element error event exception execute export factory
-    field file filter format function get global group handler header http image implementation index
-    information input instance interface item java json key layout length library list listener load
-    local manager maximum message method model module name network number object option output package
-    parameter path project property provider public query queue read reference request resource response
-    result review schema search server service session settings size source state status storage string
-    style system table template test thread time type update user util value version view window work
+    abstract account action adapter address application array async attribute authentication
+    background buffer builder button cache callback change check child class client column command
+    component configuration connection content context controller count create current data default
+    delete development dialog directory document download element error event exception execute
+    export factory field file filter format function get global group handler header http image
+    implementation index information input instance interface item java json key layout length
+    library list listener load local manager maximum message method model module name network
+    number object option output package parameter path project property provider public query queue
+    read record request resource response result return schema search server service session
+    settings size source state status storage string style system table template test thread time
+    type update user util value version view window work
 """.split()
 
 
@@ -146,8 +148,7 @@ def labelled_samples(docs: DataFrame, max_words: int = 40_000) -> DataFrame:
     code = spark.range(40).select("id", F.explode(F.lit(_CODE_WORDS)).alias("word"))
     shuffled = Window.partitionBy(F.pmod("draw", F.lit(256))).orderBy("draw", "word")
     words = (
-        drawn.orderBy("draw", "word")
-        .limit(max_words)
+        bounded_sample(drawn, F.col("draw"), max_words, docs.count())
         .where("word != ''")
         .union(code.select(F.xxhash64("id", "word"), "word"))
         .withColumn("other", F.lag("word", 1, "id").over(shuffled))

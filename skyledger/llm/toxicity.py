@@ -16,11 +16,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Batches, bounds_of, broadcast, per_text, text_chunks, whole_text
 from skyledger.llm.boosting import BoostedTrees, Isotonic
+from skyledger.llm.sampling import bounded_sample
 from skyledger.llm.toxicity_features import Chunk, Hits, dense_features
 from skyledger.operators.ordering import first_per_key
 from skyledger.session import materialized, releasing_intermediates
@@ -89,13 +91,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _training_texts(docs: DataFrame, labels: DataFrame, max_texts: int) -> DataFrame:
-    drawn = (
+    marks = (
         labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
         .groupBy("doc_id")
         .agg((F.max("toxic") == 1).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_texts)
     )
+    drawn = bounded_sample(marks, F.xxhash64("doc_id"), max_texts, marks.count())
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = texts.select("toxic", whole_text().alias("text"), F.xxhash64("text").alias("text_hash"))
     sample = materialized(first_per_key(texts, ["text_hash"], [F.desc("toxic")]), "labelled")
@@ -135,7 +136,7 @@ def _count_terms(batches: Batches) -> Batches:
             yield pa.record_batch({"term": terms, "texts": texts, "toxic": toxic})
 
 
-def _measure(terms, batches: Batches) -> Batches:
+def _measure(terms: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
         for rows in text_chunks(batch["text"]):
             chunk = Chunk(batch["text"][rows])

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skyledger.llm.batches import Words, run_bounds, split_words
+from skyledger.llm.batches import Words, split_words
 
 # Second-person pronouns in English, German, French and Spanish.
 _SECOND_PERSON = """
