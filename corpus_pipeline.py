@@ -7,11 +7,15 @@ even where ids are null or repeated, and an empty input gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import exact_dedup, packing, queries, secret_scan, simhash, tokens, toxicity
 from skyledger.session import releasing_intermediates
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a model learned from the folder's labels scores 0.7 or more."""
@@ -39,7 +43,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack_documents(docs, encoder, capacity=2048, end_id=0)
 
 
-STAGES = [
+STAGES: list[Stage] = [
     ("toxicity", drop_toxic),
     ("exact_dedup", drop_copies),
     ("simhash_near_dedup", drop_near_copies),
@@ -49,9 +53,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, with each result stored as Parquet and reread."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        with releasing_intermediates(spark) as outliving:
-            docs = outliving(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the folder's documents; each result is stored as Parquet and reread."""
+    return _result_of(STAGES, spark, sf_dir)
+
+
+def _result_of(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A stage's input and working tables are removed as soon as its own result is stored."""
+    if not stages:
+        return queries.read_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    with releasing_intermediates(spark) as outliving:
+        return outliving(stage(spark, _result_of(earlier, spark, sf_dir), sf_dir), name)
