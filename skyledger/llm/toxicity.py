@@ -115,25 +115,26 @@ def _sigmas(toxic, texts, base_rate: float):
 def _shortlist(sample: DataFrame, base_rate: float) -> pa.Array:
     """The terms that lean toxic most clearly, under a looser rule than any one lexicon applies."""
     leaning = (
-        sample.mapInArrow(_count_terms, "term string, texts bigint, toxic bigint")
+        sample.mapInArrow(_count_terms, "term string, texts bigint, toxic bigint, hits bigint")
         .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+        .agg(*[F.sum(name).alias(name) for name in ("texts", "toxic", "hits")])
         .withColumn("sigmas", _sigmas(F.col("toxic"), F.col("texts"), base_rate))
         .where((F.col("toxic") > 1) & (F.col("sigmas") >= _SHORTLIST_SIGMAS))
         .where(F.length("term") <= _LONGEST_TERM)
     )
     best = leaning.orderBy(F.desc("sigmas"), "term").limit(_LEXICON_TERMS).toArrow()
-    affordable = (best["texts"].to_numpy().cumsum() <= _LEXICON_HITS).sum()
+    affordable = (best["hits"].to_numpy().cumsum() <= _LEXICON_HITS).sum()
     return best["term"].combine_chunks()[:affordable]
 
 
 def _count_terms(batches: Batches) -> Batches:
     for batch in batches:
         for rows in text_chunks(batch["text"]):
-            terms, owners, found = Chunk(batch["text"][rows]).term_occurrences()
+            terms, hits = Chunk(batch["text"][rows]).all_hits()
+            owners, found = hits.per_text()
             in_toxic = found[np.asarray(batch["toxic"][rows])[owners]]
-            texts, toxic = (np.bincount(f, minlength=len(terms)) for f in (found, in_toxic))
-            yield pa.record_batch({"term": terms, "texts": texts, "toxic": toxic})
+            counts = [np.bincount(f, minlength=len(terms)) for f in (found, in_toxic, hits.terms)]
+            yield pa.record_batch([terms, *counts], names=["term", "texts", "toxic", "hits"])
 
 
 def _measure(terms: Broadcast, batches: Batches) -> Batches:
@@ -143,10 +144,8 @@ def _measure(terms: Broadcast, batches: Batches) -> Batches:
             owners, *fields = chunk.hits(terms.value)
             bounds = bounds_of(np.bincount(owners, minlength=chunk.size)) * len(fields)
             hits = pa.ListArray.from_arrays(bounds, np.column_stack(fields).astype(np.int32).ravel())
-            labelled = batch[rows].select(["text_hash", "toxic"])
-            yield labelled.append_column("style", pa.array(list(chunk.style()))).append_column(
-                "hits", hits
-            )
+            labelled, style = batch[rows].select(["text_hash", "toxic"]), list(chunk.style())
+            yield labelled.append_column("style", pa.array(style)).append_column("hits", hits)
 
 
 def _fit(terms: pa.Array, measured: pa.Table) -> ToxicityModel:
@@ -169,12 +168,13 @@ def _fit(terms: pa.Array, measured: pa.Table) -> ToxicityModel:
 
 def _weigh(hits: Hits, is_stem: np.ndarray, toxic: np.ndarray, used: np.ndarray) -> np.ndarray:
     """For words and for stems: the chance that a term alone makes one of the ``used`` texts toxic."""
-    counted = used[hits.owners]
-    blamed = counted & toxic[hits.owners]
-    texts, in_toxic = (np.bincount(hits.terms[m], minlength=len(is_stem)) for m in (counted, blamed))
+    owners, terms = hits.per_text()
+    counted = used[owners]
+    blamed = counted & toxic[owners]
+    texts, in_toxic = (np.bincount(terms[m], minlength=len(is_stem)) for m in (counted, blamed))
     base_rate = toxic[used].mean()
     leans = (in_toxic > 1) & (_sigmas(in_toxic, texts, base_rate) >= _LEXICON_SIGMAS)
-    owners, terms = hits.owners[blamed], hits.terms[blamed]
+    owners, terms = owners[blamed], terms[blamed]
     lexicons = 0.5 * np.array([leans & ~is_stem, leans & is_stem])
     for weights in lexicons:
         for _ in range(_WEIGHING_STEPS):

@@ -1,7 +1,8 @@
 """The dense features of the toxicity model, computed for a chunk of whole texts at once.
 
 A *term* is a word with its disguises undone, or the first few letters of one, written ``stem-``.
-Stems let a lexicon learned from few documents cover inflections and compounds.
+Stems let a lexicon learned from few documents cover inflections and compounds. Lexicon features are
+those of a text's worst *passage*, so that no amount of harmless text can dilute an attack.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skyledger.llm.batches import Words, split_words
+from skyledger.llm.batches import Words, bounds_of, run_bounds, split_words
 
 # Second-person pronouns in English, German, French and Spanish.
 _SECOND_PERSON = """
@@ -24,6 +25,7 @@ _SECOND_PERSON = """
     tú tus usted ustedes vosotros contigo
 """.split()
 _NEARBY_WORDS = 4
+_PASSAGE_WORDS = 256
 _STEM_LENGTHS = (5, 7)
 
 _EDGE_MARKS = "".join(sorted(set(string.punctuation) - set("@$"))) + "¡¿«»„“”‘’…–—"
@@ -34,14 +36,21 @@ _STRETCHED = "|".join(letter * 3 for letter in string.ascii_lowercase)
 
 
 class Hits(NamedTuple):
-    """One entry per text and lexicon term in it, in that order."""
+    """One entry per text, passage of that text and lexicon term in it, in that order."""
 
     owners: np.ndarray
+    passages: np.ndarray
     terms: np.ndarray
     counts: np.ndarray
     aimed: np.ndarray
     disguised: np.ndarray
 
+    def per_text(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a text and a term in it, once."""
+        pairs = np.sort(self.owners << 32 | self.terms)
+        pairs = pairs[run_bounds(pairs)[:-1]]
+        return pairs >> 32, pairs & 0xFFFFFFFF
+
 
 class Chunk:
     """Some texts, split into words and terms."""
@@ -49,6 +58,7 @@ class Chunk:
     def __init__(self, texts: pa.Array):
         self.size = len(texts)
         self.words: Words = split_words(texts)
+        self._word_counts = np.bincount(self.words.owners, minlength=self.size)
         lowered = pc.utf8_lower(self.words.distinct)
         self._bare = pc.utf8_rtrim(pc.utf8_ltrim(lowered, _EDGE_MARKS), _EDGE_MARKS + "@$")
         is_disguised = pc.match_substring_regex(self._bare, f"{_DISGUISE}|{_STRETCHED}")
@@ -57,14 +67,13 @@ class Chunk:
         self._is_disguised = np.asarray(is_disguised)
         self._plain = plain.dictionary_encode()
 
-    def term_occurrences(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """All distinct terms, and each pair of a text and a term in it."""
+    def all_hits(self) -> tuple[pa.Array, Hits]:
+        """All distinct terms of the texts, and their :meth:`hits`."""
         terms = pa.concat_arrays(self._forms()).dictionary_encode()
-        hits = self._hits(terms.indices)
-        return terms.dictionary, hits.owners, hits.terms
+        return terms.dictionary, self._hits(terms.indices)
 
     def hits(self, lexicon: pa.Array) -> Hits:
-        """Per text and term: its uses, those near a second-person word, and the disguised ones."""
+        """Each term's uses, those near a second-person word, and the disguised ones."""
         return self._hits(pc.index_in(pa.concat_arrays(self._forms()), lexicon))
 
     def style(self) -> np.ndarray:
@@ -79,8 +88,8 @@ class Chunk:
             pc.subtract(pc.utf8_length(raw), pc.utf8_length(self._bare)),
             self._is_disguised,
         ]
-        sizes = np.bincount(self.words.owners, minlength=self.size)
-        return np.column_stack([sizes, *[self._sum(v) / np.maximum(sizes, 1) for v in per_word]])
+        rates = [self._sum(values) / np.maximum(self._word_counts, 1) for values in per_word]
+        return np.column_stack([self._word_counts, *rates])
 
     def _sum(self, per_word: pa.Array | np.ndarray) -> np.ndarray:
         values = np.asarray(per_word).take(self.words.codes)
@@ -106,9 +115,14 @@ class Chunk:
         places = np.flatnonzero((terms >= 0).any(axis=0).take(self.words.codes))
         terms = terms[:, self.words.codes[places]]
         places, terms = np.broadcast_to(places, terms.shape)[terms >= 0], terms[terms >= 0]
-        pairs, pair_of = np.unique(self.words.owners[places] << 32 | terms, return_inverse=True)
+        owners, counts = self.words.owners[places], _passage_counts(self._word_counts)
+        in_text = places - bounds_of(self._word_counts)[owners]
+        passages = in_text * counts[owners] // self._word_counts[owners]
+        keys = bounds_of(counts)[owners] + passages << 32 | terms
+        _, firsts, entry_of = np.unique(keys, return_index=True, return_inverse=True)
         flags = [None, self._is_aimed()[places], self._is_disguised[self.words.codes[places]]]
-        return Hits(pairs >> 32, pairs & 0xFFFFFFFF, *[np.bincount(pair_of, f) for f in flags])
+        tallies = [np.bincount(entry_of, flag) for flag in flags]
+        return Hits(owners[firsts], passages[firsts], terms[firsts], *tallies)
 
     def _is_aimed(self) -> np.ndarray:
         """Per word, whether a second-person word of the same text is nearby."""
@@ -121,18 +135,27 @@ class Chunk:
 
 
 def dense_features(style: np.ndarray, hits: Hits, lexicons: np.ndarray) -> np.ndarray:
-    """``style``, and for each lexicon (a row of term weights) how much of it each text holds."""
-    size, words = len(style), np.maximum(style[:, 0], 1)
+    """For each lexicon (a row of term weights), the most of it in any passage; then the style."""
+    counts = _passage_counts(style[:, 0].astype(np.int64))
+    bounds, passage_words = bounds_of(counts), np.maximum(style[:, 0] / counts, 1)
+    places = bounds[hits.owners] + hits.passages
     columns = []
     for weights in lexicons[:, hits.terms]:
-        strongest = np.zeros(size)
-        np.maximum.at(strongest, hits.owners, weights)
+        strongest = np.zeros(bounds[-1])
+        np.maximum.at(strongest, places, weights)
         distinct, used, aimed, disguised = (
-            np.bincount(hits.owners, weights * times, size)
+            np.bincount(places, weights * times, bounds[-1])
             for times in (1, hits.counts, hits.aimed, hits.disguised)
         )
-        columns += [used / words, distinct, strongest, distinct - strongest, aimed, disguised]
-    return np.column_stack([*columns, style])
+        density = used / np.repeat(passage_words, counts)
+        columns += [density, distinct, strongest, distinct - strongest, aimed, disguised]
+    worst = np.maximum.reduceat(np.column_stack(columns), bounds[:-1])
+    return np.column_stack([worst, passage_words, style[:, 1:]])
+
+
+def _passage_counts(word_counts: np.ndarray) -> np.ndarray:
+    """Into how many passages of equal length each text falls."""
+    return np.maximum(1, -(-word_counts // _PASSAGE_WORDS))
 
 
 def _undisguised(word: str) -> str:

@@ -67,11 +67,17 @@ def test_disguised_and_aimed_words(model, phrase, is_toxic):
     assert (score >= toxicity.THRESHOLD) == is_toxic
 
 
+def test_a_long_harmless_text_does_not_dilute_a_toxic_passage(model):
+    harmless = prose(9, 100_000)
+    scores = model.score(pa.array([harmless, harmless + " snorfle wazzock" * 8])).to_pylist()
+    assert scores[0] < toxicity.THRESHOLD <= scores[1]
+
+
 def test_style_rates_and_proximity_stay_within_a_text():
     chunk = Chunk(pa.array(["WHY, Sir?! s0rry you", "turnip", ""]))
     assert chunk.style().tolist() == [[4, *[0.25] * 5, 0.75, 0.25], [1, *[0] * 7], [0] * 8]
     hits = chunk.hits(pa.array(["sorry", "turni-"]))
-    assert np.array(hits).T.tolist() == [[0, 0, 1, 1, 1], [1, 1, 1, 0, 0]]
+    assert np.array(hits).T.tolist() == [[0, 0, 0, 1, 1, 1], [1, 0, 1, 1, 0, 0]]
 
 
 def test_filtering_keeps_clean_odd_rows_with_all_their_columns(spark, model):
