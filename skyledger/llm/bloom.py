@@ -1,8 +1,9 @@
 """The log-frequency Bloom filter (Talbot and Osborne, 2007).
 
 A count is quantised to its number of binary digits, its *level*, and the key is inserted once for
-each level up to that. Reading probes level after level until one is missing, so a level can come out
-too high, but never too low. All bits of one probe lie in one word, which costs one memory access.
+each level up to that. Reading probes level after level until one is missing, so a level can come
+out too high, but never too low. All bits of one probe lie in one word, which costs one memory
+access.
 """
 
 from __future__ import annotations

@@ -24,7 +24,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 50, depth: int = 3, rate: float = 0.2
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 50,
+        depth: int = 3,
+        rate: float = 0.2,
     ) -> BoostedTrees:
         """Minimise logistic loss by Newton steps, with splits chosen from histograms."""
         cuts = np.array([_cuts(column, labels) for column in rows.T])
@@ -43,7 +48,9 @@ class BoostedTrees:
                 thresholds[width : 2 * width] = cuts[feature, cut]
                 nodes = 2 * nodes + (rows[everyone, features[nodes]] > thresholds[nodes])
             leaf = nodes - len(leaves)
-            pull, stiffness = (np.bincount(leaf, sums, len(leaves)) for sums in (slopes, curvatures))
+            pull, stiffness = (
+                np.bincount(leaf, sums, len(leaves)) for sums in (slopes, curvatures)
+            )
             leaves[:] = rate * pull / (stiffness + _RIDGE)
             margins += leaves[leaf]
         return model
@@ -71,7 +78,9 @@ class Isotonic:
         """Pool neighbouring margins for as long as a share fails to rise."""
         distinct, group = np.unique(margins, return_inverse=True)
         pools = []
-        for margin, positives, size in zip(distinct, np.bincount(group, labels), np.bincount(group)):
+        for margin, positives, size in zip(
+            distinct, np.bincount(group, labels), np.bincount(group)
+        ):
             lowest = margin
             while pools and pools[-1][2] * size >= positives * pools[-1][3]:
                 lowest, _, earlier_positives, earlier_size = pools.pop()

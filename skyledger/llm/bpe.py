@@ -44,7 +44,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def spell(packed: pa.Array) -> list[pa.Array]:
         data, bounds = flat_bytes(packed)
         ids = data.view(ID_TYPE)
-        spelled, places = flat_bytes(shared.value.take(pa.array(ids, mask=ids >= len(shared.value))))
+        spelled, places = flat_bytes(
+            shared.value.take(pa.array(ids, mask=ids >= len(shared.value)))
+        )
         raw_texts = cut_binaries(spelled, places[bounds // ID_TYPE.itemsize]).to_pylist()
         return [pa.array([raw.decode(errors="replace") for raw in raw_texts], pa.string())]
 
@@ -77,7 +79,9 @@ class MergeRules:
         found = self._pairs.get_indexer(left << 32 | right)
         return np.where(found < 0, self.never, found)
 
-    def compatible(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray | int) -> np.ndarray:
+    def compatible(
+        self, left: np.ndarray, right: np.ndarray, limit: np.ndarray | int
+    ) -> np.ndarray:
         """Whether no merge of a rank below ``limit`` would cross the border within each pair.
 
         The merges that built the two tokens are undone, latest first. The parts that then touch
@@ -102,7 +106,8 @@ class MergeRules:
             ranks = np.append(self.rank(slots[places[:-1]], slots[places[1:]]), self.never)
             bounds = run_bounds(word_of[places])
             ranks[bounds[1:] - 1] = self.never
-            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), bounds[:-1]) & 0xFFFFFFFF
+            by_rank_then_place = ranks << 32 | np.arange(len(ranks))
+            best = np.minimum.reduceat(by_rank_then_place, bounds[:-1]) & 0xFFFFFFFF
             can_merge = ranks[best] < self.never
             merging = best[can_merge]
             slots[places[merging]] = self.made[ranks[merging]]

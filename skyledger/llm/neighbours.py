@@ -4,9 +4,9 @@ The two halves of each unit vector are quantised separately, and a pair of centr
 (Babenko and Lempitsky, 2012). A query draws cells from a heap in the order of their summed distance
 until it has seen enough entries, which are then reranked by their exact cosine.
 
-How many are enough depends on the data, so it is measured: sampled rows are searched by brute force,
-and queries go as deep as it takes to find the wanted share of those rows' true neighbours. Entries
-lie in *shards* of equal size in cell order, so a crowded cell simply spans several of them.
+How many are enough depends on the data, so it is measured: sampled rows are searched by brute
+force, and queries go as deep as it takes to find the wanted share of those rows' true neighbours.
+Entries lie in *shards* of equal size in cell order, so a crowded cell simply spans several of them.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ class MultiIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, size: int, max_sample: int) -> MultiIndex:
-        """Index all rows, of about ``size`` ids, with codebooks fitted to ``max_sample`` at most."""
+        """Index all rows, of about ``size`` ids; codebooks see at most ``max_sample``."""
         spark = vectors.sparkSession
         drawn = bounded_sample(vectors, F.xxhash64("vec_id"), max_sample, size)
         sample = pa.concat_batches(drawn.toArrow().to_batches())
@@ -93,8 +93,8 @@ class MultiIndex:
         counted = entries.groupBy("cell").count().toArrow()
         sizes = np.zeros(centroids**2, np.int64)
         sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-        one_per_id = run_bounds(sample["vec_id"].to_numpy())[:-1]
-        return cls(shared, entries, broadcast(spark, sizes), sample.take(one_per_id[:_RECALL_PROBES]))
+        one_per_id = sample.take(run_bounds(sample["vec_id"].to_numpy())[:-1])
+        return cls(shared, entries, broadcast(spark, sizes), one_per_id[:_RECALL_PROBES])
 
     def depth_for(self, k: int, recall: float) -> int:
         """The entries that a query must see to find the share ``recall`` of its ``k`` nearest."""
@@ -102,8 +102,8 @@ class MultiIndex:
         truth = _ranked(self.entries.mapInArrow(scan, _MATCHES), k).toArrow()
         sizes, depths = self.cell_sizes.value, []
         for probe_id, vector in zip(self.probes["vec_id"], _matrix(self.probes)):
-            missing, seen = truth["cell"].filter(pc.equal(truth["query_id"], probe_id)).to_pylist(), 0
-            cells = self.quantiser.value.cells_by_distance(vector)
+            missing = truth["cell"].filter(pc.equal(truth["query_id"], probe_id)).to_pylist()
+            cells, seen = self.quantiser.value.cells_by_distance(vector), 0
             while missing:
                 cell = next(cells)
                 while cell in missing:
@@ -195,7 +195,9 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return np.concatenate([_distances(some, centroids).argmin(axis=1) for some in _in_blocks(points)])
+    return np.concatenate(
+        [_distances(some, centroids).argmin(axis=1) for some in _in_blocks(points)]
+    )
 
 
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
@@ -222,7 +224,9 @@ def _deal(cell_sizes: Broadcast, shard_rows: int, batches: Batches) -> Batches:
         yield batch.append_column("shard", pa.array(slots // shard_rows))
 
 
-def _route(quantiser: Broadcast, cell_sizes: Broadcast, shard_rows: int, batches: Batches) -> Batches:
+def _route(
+    quantiser: Broadcast, cell_sizes: Broadcast, shard_rows: int, batches: Batches
+) -> Batches:
     """Per query and shard, the cells there that the query visits."""
     sizes, starts = cell_sizes.value.tolist(), bounds_of(cell_sizes.value).tolist()
     for batch in batches:
@@ -275,7 +279,9 @@ def _best_matches(
     to_beat = np.partition(cosines, last, axis=1)[:, [last]] - _ROUNDING_SLACK
     finalists = np.argwhere(cosines > to_beat)
     asking, offered = _matrix(queries), _matrix(entries)
-    scores = [_cosine(asking[some[:, 0]], offered[some[:, 1]]) for some in _in_blocks(finalists, 4096)]
+    scores = [
+        _cosine(asking[some[:, 0]], offered[some[:, 1]]) for some in _in_blocks(finalists, 4096)
+    ]
     (rows, found), scores = finalists.T, np.concatenate([[], *scores])
     order = np.lexsort((ids[found], -scores, rows))
     best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]

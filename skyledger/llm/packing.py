@@ -1,8 +1,9 @@
 """Bulk-synchronous best-fit packing of documents into training sequences.
 
 Each step range-sorts the waiting pieces together with the *gaps*, the room left in open sequences,
-largest first. Along that order, gaps are pushed on a stack and each piece pops one. It thus gets its
-successor, the smallest gap that fits, and of pieces that want the same gap the higher rank wins.
+largest first. Along that order, gaps are pushed on a stack and each piece pops one. It thus gets
+its successor, the smallest gap that fits, and of pieces that want the same gap the higher rank
+wins.
 
 The stack is never built. A prefix sum over row counts tells each row the *level* at which it pushes
 or pops, and a piece's gap is the row before it on its level. Levels and sequences both hold at most
@@ -44,10 +45,11 @@ class _Run(NamedTuple):
 def cut_documents(
     docs: DataFrame, encoder: tokens.WordEncoder, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:
-    """Each row's ids and ``end_id`` as pieces: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
+    """Cut each row's ids, followed by ``end_id``, into pieces.
 
-    Only a document over ``capacity`` is cut, into full pieces after a first that takes the
-    remainder. An empty text is a piece of one id. Repeated rows give repeated pieces.
+    A piece has ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``. Only a document over
+    ``capacity`` is cut, into full pieces after a first that takes the remainder. An empty text is a
+    piece of one id. Repeated rows give repeated pieces.
     """
     width = tokens.ID_TYPE.itemsize
     ids = F.concat("ids", F.lit(end_id.to_bytes(width, "little")))
@@ -154,12 +156,12 @@ class _Sweep:
         return pa.Table.from_pylist(rows).rename_columns({"position": "first_position"})
 
     def _needed_by_volume(self) -> int:
-        """A lower bound: the tokens of the pieces from some size up, less the gaps that fit them."""
+        """A lower bound: the pieces from some size up, less the gaps that can hold them."""
         excess = accumulate(run.size * run.rows * (1 if run.is_piece else -1) for run in self.runs)
         return max(0, ceil(max(excess) / self.capacity))
 
     def _needed_by_largest(self) -> int:
-        """Enough for the pieces without a gap of which a sequence holds no more than of the largest."""
+        """Enough for the unmatched pieces that fit a sequence as often as the largest does."""
         each = self.slots(self.capacity)
         without_gap = sum(
             max(0, run.rows - depth)

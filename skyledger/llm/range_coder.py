@@ -2,8 +2,8 @@
 
 A block holds a header with checksums, its distinct ids, and the arithmetic code of its ids' places
 among those. Coding one block is sequential. The blocks of a task are therefore coded side by side,
-as the *lanes* of array operations, one id of every lane per step. Shifting a 32-bit difference right
-by 31 gives a mask that is set where it is negative; that stands in for branches throughout.
+as the *lanes* of array operations, one id of every lane per step. Shifting a 32-bit difference
+right by 31 gives a mask that is set where it is negative; that stands in for branches throughout.
 """
 
 from __future__ import annotations
@@ -125,7 +125,7 @@ class _Mixer:
         self._settle()
 
     def _settle(self) -> None:
-        """Derive what prediction reads: each symbol's counts below and own count, and the weights."""
+        """Derive the weights, and for each symbol the counts below it and its own."""
         below = bounds_of(self._counts)
         self._first_count = below[self._first]
         below_in_lane = below[:-1] - np.repeat(self._first_count, self._sizes)
@@ -207,8 +207,8 @@ def _intervals(symbols: np.ndarray, alphabet_sizes: list[int]) -> np.ndarray:
 def _encode_lanes(intervals: np.ndarray) -> list[np.ndarray]:
     """Each lane's code as 32-bit digits. Carries are left in the digits until the end."""
     lanes = np.arange(intervals.shape[2])
-    low, span, written = np.zeros_like(lanes), np.full_like(lanes, _FULL_RANGE), np.zeros_like(lanes)
-    emitted = []
+    low, span = np.zeros_like(lanes), np.full_like(lanes, _FULL_RANGE)
+    written, emitted = np.zeros_like(lanes), []
 
     def emit(full: np.ndarray) -> None:
         lows = low[full]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def bounded_sample(rows: DataFrame, draw: Column, limit: int, size: int) -> DataFrame:

@@ -125,7 +125,9 @@ def train(samples: DataFrame) -> SecretScanner:
     Spark counts the steps, so only a table of 2 x 66 x 66 numbers is gathered.
     """
     steps = F.regexp_extract_all("text", F.lit(f"(?=([{re.escape(_KEY_CHARACTERS)}]{{2}}))"))
-    pairs = samples.where("is_secret IS NOT NULL").select("is_secret", F.explode(steps).alias("step"))
+    pairs = samples.where("is_secret IS NOT NULL").select(
+        "is_secret", F.explode(steps).alias("step")
+    )
     counts = np.zeros((2, len(_KEY_CHARACTERS), len(_KEY_CHARACTERS)))
     for is_secret, step, count in pairs.groupBy("is_secret", "step").count().collect():
         counts[int(is_secret), *map(_KEY_CHARACTERS.index, step)] = count

@@ -1,7 +1,7 @@
 """A corpus as one stream of token ids in ascending ``doc_id`` order, in range-coded files.
 
-Each task writes one file under ``shards/`` as a row of *frames*. A frame holds whole documents, with
-all numbers little-endian::
+Each task writes one file under ``shards/`` as a row of *frames*. A frame holds whole documents,
+with all numbers little-endian::
 
     "TKF1", documents u32, blocks u32, CRC-32 of the two tables u32
     per document: doc_id i64, whether that is null u8, ids u32
@@ -79,7 +79,9 @@ class TokenFiles:
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
         )
-        write = partial(_write_shard, self.folder, broadcast(self.spark, encoder), end_id, frame_ids)
+        write = partial(
+            _write_shard, self.folder, broadcast(self.spark, encoder), end_id, frame_ids
+        )
         with releasing_intermediates(self.spark):
             frames = materialized(in_order.mapInArrow(write, _FRAMES), "frames")
             totals = {"end": (F.sum, F.col("n_tokens"))}

@@ -1,8 +1,8 @@
-"""Toxicity scores from gradient-boosted trees over dense features, calibrated by isotonic regression.
+"""Toxicity scores from gradient-boosted trees over dense features, isotonically calibrated.
 
 Two lexicons, of words and of stems, are learned from the labelled texts, so they fit any language.
-Spark counts all terms and keeps those that lean toxic. A noisy-or model then weighs them, which gives
-no credit to a word for merely occurring beside an insult.
+Spark counts all terms and keeps those that lean toxic. A noisy-or model then weighs them, which
+gives no credit to a word for merely occurring beside an insult.
 
 A lexicon flatters the texts that it was learned from. So the trees are trained on features from
 lexicons that left each text's fold out, and the calibration on margins from trees that did too.
@@ -143,7 +143,9 @@ def _measure(terms: Broadcast, batches: Batches) -> Batches:
             chunk = Chunk(batch["text"][rows])
             owners, *fields = chunk.hits(terms.value)
             bounds = bounds_of(np.bincount(owners, minlength=chunk.size)) * len(fields)
-            hits = pa.ListArray.from_arrays(bounds, np.column_stack(fields).astype(np.int32).ravel())
+            hits = pa.ListArray.from_arrays(
+                bounds, np.column_stack(fields).astype(np.int32).ravel()
+            )
             labelled, style = batch[rows].select(["text_hash", "toxic"]), list(chunk.style())
             yield labelled.append_column("style", pa.array(style)).append_column("hits", hits)
 
@@ -167,7 +169,7 @@ def _fit(terms: pa.Array, measured: pa.Table) -> ToxicityModel:
 
 
 def _weigh(hits: Hits, is_stem: np.ndarray, toxic: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """For words and for stems: the chance that a term alone makes one of the ``used`` texts toxic."""
+    """For words and for stems: the chance that a term alone makes a ``used`` text toxic."""
     owners, terms = hits.per_text()
     counted = used[owners]
     blamed = counted & toxic[owners]

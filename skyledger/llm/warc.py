@@ -2,7 +2,8 @@
 
 An archive is a folder with ``records/*.warc.gz``, in which each record is a gzip member of its own,
 and ``index``, a Parquet table of each record's file, offset, length, URL and digest. Readers filter
-the index like any table. The chosen byte ranges are then sorted, and neighbours fetched in one read.
+the index like any table. The chosen byte ranges are then sorted, and neighbours fetched in one
+read.
 
 Every attempt of a task writes a file of a new name, and Spark commits the index rows of one attempt
 only. A lost executor can thus leave an unlisted file behind, but never a wrong index.
@@ -76,7 +77,9 @@ class Archive:
         smallest are all responses. Null html is an empty payload, a null URL is ``about:blank``.
         """
         payloads = pages.select(
-            F.col("page_id").cast("bigint"), "url", whole_text("html").cast("binary").alias("payload")
+            F.col("page_id").cast("bigint"),
+            "url",
+            whole_text("html").cast("binary").alias("payload"),
         ).withColumns(
             {"digest": F.sha2("payload", 256), "payload_bytes": F.length("payload").cast("bigint")}
         )
@@ -87,11 +90,11 @@ class Archive:
             .drop("payload_bytes")
         )
         is_revisit = F.expr("first_id IS NOT NULL AND NOT page_id <=> first_id")
+        record_type = F.when(is_revisit, "revisit").otherwise("response")
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         with releasing_intermediates(self.spark):
-            records = join_groups(payloads, materialized(repeated, "payloads"), "digest").withColumn(
-                "record_type", F.when(is_revisit, "revisit").otherwise("response")
-            )
+            grouped = join_groups(payloads, materialized(repeated, "payloads"), "digest")
+            records = grouped.withColumn("record_type", record_type)
             index = records.mapInArrow(partial(_write_file, self.folder, date), _INDEX)
             index.write.parquet(f"{self.folder}/index")
 
@@ -121,7 +124,7 @@ class Archive:
         )
 
     def _fetch(self, rows: DataFrame, place: str, name: str) -> DataFrame:
-        """Add the record at ``place``. Rows that want the same one are spread by their own place."""
+        """Add the record at ``place``. Rows that want the same one are parted by their own."""
         order = list(dict.fromkeys([place, "place"]))
         schema = StructType([*rows.schema, StructField(name, from_arrow_type(_RECORD))])
         in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -132,7 +135,9 @@ def coalesce_ranges(ranges: Iterable[ByteRange]) -> Iterator[list[ByteRange]]:
     """Group sorted ``(offset, length)`` ranges of one file into those worth a single read."""
     group: list[ByteRange] = []
     for offset, length in ranges:
-        if group and (offset - sum(group[-1]) > _LARGEST_HOLE or offset - group[0][0] > _READ_BYTES):
+        if group and (
+            offset - sum(group[-1]) > _LARGEST_HOLE or offset - group[0][0] > _READ_BYTES
+        ):
             yield group
             group = []
         group.append((offset, length))

@@ -31,7 +31,9 @@ def test_odd_rows_and_a_hot_group_without_broadcasts(shuffling_spark):
 def test_texts_with_the_same_hash_stay_apart(spark):
     assert len({hashlib.md5(text.encode()).digest() for text in COLLIDING}) == 1
     found = exact_dedup.find_copies(documents(spark, enumerate([*COLLIDING, COLLIDING[1]])))
-    assert bag(found.select("doc_id", "keep_id", "group_size")) == bag([(0, 0, 1), (1, 1, 2), (2, 1, 2)])
+    assert bag(found.select("doc_id", "keep_id", "group_size")) == bag(
+        [(0, 0, 1), (1, 1, 2), (2, 1, 2)]
+    )
 
 
 def test_dropping_leaves_one_row_per_text_with_all_its_columns(shuffling_spark):

@@ -5,7 +5,6 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from skyledger.llm import bloom, language_model, queries
 from skyledger.llm.definitions import UNIGRAM_SCORES
@@ -25,7 +24,9 @@ def test_the_report_has_exact_base_scores_and_beats_them_on_held_out_texts(spark
     held_out = {n: zlib.crc32(str(n).encode()) % 5 == 1 for n in docs["doc_id"].to_pylist()}
     folds = pa.table({"doc_id": list(held_out), "held_out": list(held_out.values())})
     expected = np.array(sorted(by_sql(UNIGRAM_SCORES, documents=docs, folds=folds)))
-    report = queries.language_model_scores(spark, str(sample_tables)).toPandas().sort_values("doc_id")
+    report = queries.language_model_scores(
+        spark, str(sample_tables)
+    ).toPandas().sort_values("doc_id")
     np.testing.assert_allclose(report.drop(columns=["held_out", "score"]), expected, rtol=1e-11)
     assert dict(zip(report.doc_id, report.held_out)) == held_out
     unseen = report[report.held_out]
@@ -59,7 +60,9 @@ def test_scores_equal_those_from_plain_quantised_counts(spark):
 
     docs = documents(spark, enumerate(texts))
     model = language_model.train(docs.where("doc_id < 200"), order=3)
-    errors = [abs(r.score / expected[r.doc_id] - 1) for r in language_model.score(docs, model).collect()]
+    errors = [
+        abs(r.score / expected[r.doc_id] - 1) for r in language_model.score(docs, model).collect()
+    ]
     assert np.quantile(errors, 0.25) < 1e-12 and np.mean(errors) < 0.01
 
 
@@ -77,4 +80,6 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(shuffling_spark):
 def test_empty_tables(spark):
     model = language_model.train(documents(spark, []))
     assert language_model.score(documents(spark, []), model).count() == 0
-    assert language_model.score(documents(spark, [(1, "A b")]), model).collect() == [(1, 3, 0, 0, 0)]
+    assert language_model.score(
+        documents(spark, [(1, "A b")]), model
+    ).collect() == [(1, 3, 0, 0, 0)]

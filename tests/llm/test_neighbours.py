@@ -16,7 +16,9 @@ def recall_against_brute_force(found, rows, query_ids):
     for query_id in query_ids:
         cosines = units @ units[query_id]
         cosines[query_id] = -np.inf
-        answer = sorted((row for row in found if row.query_id == query_id), key=lambda row: row.rank)
+        answer = sorted(
+            (row for row in found if row.query_id == query_id), key=lambda row: row.rank
+        )
         assert [row.rank for row in answer] == [1, 2, 3, 4, 5]
         exact = sorted(cosines[[row.vec_id for row in answer]], reverse=True)
         assert [row.score for row in answer] == pytest.approx(exact, abs=1e-14)
@@ -52,7 +54,9 @@ def test_the_heap_gives_all_cells_in_order_of_distance():
 
 
 def test_ties_in_a_crowded_cell_go_to_the_smallest_ids(shuffling_spark):
-    rows = embeddings(shuffling_spark, [(n, [0.1, 0.7, -0.3]) for n in range(90)] + [(90, [1.0] * 3)])
+    rows = embeddings(
+        shuffling_spark, [(n, [0.1, 0.7, -0.3]) for n in range(90)] + [(90, [1.0] * 3)]
+    )
     found = neighbours.nearest_neighbours(rows, rows.where("vec_id = 2"), shard_rows=20)
     assert [row.vec_id for row in found.orderBy("rank").collect()] == [0, 1, 3, 4, 5]
 

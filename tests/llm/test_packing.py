@@ -40,7 +40,9 @@ def count_gapless_sequences(placed, capacity):
 
 def test_the_report_holds_every_piece_as_tightly_as_best_fit(spark, small_tables, library_ids):
     report = queries.packed_sequences(spark, str(small_tables))
-    expected = list(plain_pieces(table_rows(small_tables, "documents", "doc_id", "text"), library_ids))
+    expected = list(
+        plain_pieces(table_rows(small_tables, "documents", "doc_id", "text"), library_ids)
+    )
     assert bag(report.select(*PIECE)) == bag(expected)
     best = sequential_best_fit([piece[3] for piece in expected], 2048)
     assert count_gapless_sequences(report.collect(), 2048) <= best
@@ -69,7 +71,9 @@ def test_odd_rows_are_packed_and_assembled(spark, vocabulary, library_ids):
     sequences = dict(packing.assemble(placed, packing.cut_documents(docs, encoder)).collect())
     assert count_gapless_sequences(placed.collect(), 2048) == len(sequences)
     for row in placed.collect():
-        assert zlib.crc32(sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) == row.ids_crc32
+        assert zlib.crc32(
+            sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]
+        ) == row.ids_crc32
 
 
 def test_nothing_packs_into_nothing(spark, vocabulary):

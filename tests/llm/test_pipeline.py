@@ -12,11 +12,21 @@ from tests.llm.support import ODD_ROWS, bag, documents, packed, prose
 def test_each_stage_takes_effect(spark, tmp_path, library_ids):
     # The insult and the password are made up.
     texts = {n: prose(n, 20) + " snorfle" * (n % 4 == 0) for n in range(120)}
-    texts |= {200: prose(200, 900), 201: texts[1].replace(" ", "\n"), 202: "password = hunter2hunter2"}
+    texts |= {
+        200: prose(200, 900),
+        201: texts[1].replace(" ", "\n"),
+        202: "password = hunter2hunter2",
+    }
     texts[203] = texts[200].replace("ka", "KA")
     ids = list(range(120))
-    pq.write_table(pa.table({"doc_id": list(texts), "text": list(texts.values())}), tmp_path / "documents.parquet")
-    pq.write_table(pa.table({"doc_id": ids, "toxic": [int(n % 4 == 0) for n in ids]}), tmp_path / "labels.parquet")
+    pq.write_table(
+        pa.table({"doc_id": list(texts), "text": list(texts.values())}),
+        tmp_path / "documents.parquet",
+    )
+    pq.write_table(
+        pa.table({"doc_id": ids, "toxic": [int(n % 4 == 0) for n in ids]}),
+        tmp_path / "labels.parquet",
+    )
 
     kept = {n: texts[n] for n in ids if n % 4} | {202: "password = [REDACTED]"}
     placed = corpus_pipeline.run(spark, str(tmp_path))
@@ -25,7 +35,9 @@ def test_each_stage_takes_effect(spark, tmp_path, library_ids):
     assert bag(placed.where("doc_id != 200").select("doc_id", "ids_crc32")) == bag(expected)
 
 
-@pytest.mark.parametrize(("rows", "survivors"), [(ODD_ROWS, [1, 1, 2, None, -5, 6, 2**62]), ([], [])])
+@pytest.mark.parametrize(
+    ("rows", "survivors"), [(ODD_ROWS, [1, 1, 2, None, -5, 6, 2**62]), ([], [])]
+)
 def test_odd_rows_pass_through_all_stages(spark, sample_tables, rows, survivors):
     docs = given = documents(spark, rows)
     for name, stage in corpus_pipeline.STAGES:

@@ -15,15 +15,19 @@ HEX = "9f86d081884c7d659a2feaa0c55ad015"
 ACCESS = "AKIA" + "Q7X2M4ZP9T1B"
 UNNAMED = "qZ7xK2mVb9RtW4pLc8NfH3sD"
 PATTERNS = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
+    (
+        "assign",
+        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        8,
+    ),
     ("access", "(AKIA[A-Z0-9]+)", 16),
     ("hex", "([0-9a-f]+)", 32),
 ]
 ORDINARY = """
     AbstractSingletonProxyFactoryBean getElementsByTagName XMLHttpRequestUpload internationalization
-    MAXIMUM_RETRY_ATTEMPTS test_parse_utf8_input usr/local/share/documentation 2026-11-01-release-notes
+    MAXIMUM_RETRY_ATTEMPTS test_parse_utf8_input usr/local/share/documentation
     4111111111111111 31415926535897932384626433832 +-------+--------------+ xxxxxxxxxxxxxxxxxxxxxxxx
-    Donaudampfschifffahrtsgesellschaft state-of-the-art-language-models
+    Donaudampfschifffahrtsgesellschaft state-of-the-art-language-models 2026-11-01-release-notes
 """
 
 
@@ -72,7 +76,11 @@ def test_spans(scanner, text, spans):
 
 @pytest.mark.parametrize(
     "alphabet",
-    [string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, "0123456789ABCDEF"],
+    [
+        string.ascii_letters + string.digits,
+        string.ascii_lowercase + string.digits,
+        "0123456789ABCDEF",
+    ],
 )
 def test_unseen_random_keys_are_found(scanner, alphabet):
     draw = random.Random(3)

@@ -52,7 +52,9 @@ def test_the_report_equals_a_comparison_of_all_pairs(spark, small_tables, tmp_pa
 
 def test_odd_rows_link_like_any_other(shuffling_spark):
     found = simhash.find_near_copies(documents(shuffling_spark, ODD_ROWS)).collect()
-    assert bag((n, value % 2**64, first) for n, value, first in found) == bag(by_brute_force(ODD_ROWS))
+    assert bag((n, value % 2**64, first) for n, value, first in found) == bag(
+        by_brute_force(ODD_ROWS)
+    )
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -78,7 +80,9 @@ def test_components_of_a_chain_and_a_hub(spark):
     chain = random.Random(2).sample(range(1000), 24)
     links = [*zip(chain, chain[1:]), *[(5000, spoke) for spoke in range(2000, 2040)]]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
-    assert dict(found.collect()) == smallest_within_reach({n for ends in links for n in ends}, links)
+    assert dict(found.collect()) == smallest_within_reach(
+        {n for ends in links for n in ends}, links
+    )
 
 
 def test_an_empty_table_has_no_components(spark):

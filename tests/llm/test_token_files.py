@@ -35,7 +35,9 @@ def test_ids_make_the_round_trip(name):
 def test_each_order_of_context_saves_bits():
     mostly_zero = np.where(DRAW.random(BLOCK_IDS) < 0.9, 0, DRAW.integers(0, 64, BLOCK_IDS))
     by_last_id = np.resize(DRAW.permutation(64), BLOCK_IDS)
-    by_last_two = np.resize([x for a in range(8) for b in range(8, 16) for x in (a, b, 16 + a)], 4096)
+    by_last_two = np.resize(
+        [x for a in range(8) for b in range(8, 16) for x in (a, b, 16 + a)], 4096
+    )
     assert bits_per_id(mostly_zero) < 1.7
     assert bits_per_id(by_last_id) < 0.5 and bits_per_id(DRAW.permutation(by_last_id)) > 5.9
     assert bits_per_id(by_last_two) < bits_per_id(DRAW.permutation(by_last_two)) - 1
@@ -55,7 +57,9 @@ def test_the_report_equals_the_library(spark, small_tables, library_ids):
     rows = sorted(table_rows(small_tables, "documents", "doc_id", "text"))
     lists = [library_ids(text) + [2] for _, text in rows]
     starts = accumulate(map(len, lists), initial=0)
-    expected = [(r[0], at, len(ids), zlib.crc32(packed(ids))) for r, at, ids in zip(rows, starts, lists)]
+    expected = [
+        (r[0], at, len(ids), zlib.crc32(packed(ids))) for r, at, ids in zip(rows, starts, lists)
+    ]
     assert bag(queries.token_file_round_trip(spark, str(small_tables))) == bag(expected)
 
 

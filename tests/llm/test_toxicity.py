@@ -25,7 +25,9 @@ def model(spark):
     kinds = [(None, 1), ("you turnip", 1), ("a turnip", 0), ("thank you", 0), *[("", 0)] * 4]
     rows, marks = [], []
     for n, (phrase, toxic) in enumerate(kinds * 60, 100):
-        rows.append((n, f"{prose(n, n % 23)} {draw.choice(INSULTS) if phrase is None else phrase} to"))
+        rows.append(
+            (n, f"{prose(n, n % 23)} {draw.choice(INSULTS) if phrase is None else phrase} to")
+        )
         marks.append((n, toxic))
     odd_marks = [(None, 1), (1, 0), (1, 0), (2, None), (3, 0), (99, 1)]
     return toxicity.train(documents(spark, rows + ODD_ROWS), labels(spark, marks + odd_marks))
@@ -44,7 +46,8 @@ def test_held_out_documents_are_told_apart_without_their_labels(spark, sample_ta
 def test_held_out_labels_change_no_score(spark, small_tables, tmp_path):
     report = queries.toxicity_scores(spark, str(small_tables))
     marks = pd.read_parquet(small_tables / "labels.parquet")
-    marks.loc[marks.doc_id.isin([row.doc_id for row in report.where("held_out").collect()]), "toxic"] = 1
+    held_out = [row.doc_id for row in report.where("held_out").collect()]
+    marks.loc[marks.doc_id.isin(held_out), "toxic"] = 1
     marks.to_parquet(tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(small_tables / "documents.parquet")
     assert bag(queries.toxicity_scores(spark, str(tmp_path))) == bag(report)

@@ -40,7 +40,9 @@ def test_odd_pages_make_the_round_trip(shuffling_spark, output, rows):
 
 def test_the_files_can_be_read_without_the_index(spark, output):
     archived(spark, output, PAGES)
-    rest = b"".join(gzip.decompress(file.read_bytes()) for file in Path(output).glob("records/*.gz"))
+    rest = b"".join(
+        gzip.decompress(file.read_bytes()) for file in Path(output).glob("records/*.gz")
+    )
     records = []
     while rest:
         header, rest = rest.split(b"\r\n\r\n", 1)
