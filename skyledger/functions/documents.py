@@ -1,8 +1,8 @@
 """Strict JSON reading: a field that is missing or of the wrong type is null.
 
 Given a plain schema, ``from_json`` turns numbers into strings, accepts an object for an array and
-ignores text after the document. So a document's shape is declared with ``variant`` leaves, which are
-then taken by their type. Undeclared members are skipped, and a document may be of any size.
+ignores text after the document. So a document's shape is declared with ``variant`` leaves, which
+are then taken by their type. Undeclared members are skipped, and a document may be of any size.
 """
 
 from __future__ import annotations

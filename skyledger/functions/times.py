@@ -99,9 +99,13 @@ def near_days(epoch: str, days: Iterable[date]) -> Column:
 
     The test is a list of literal ranges, so a scan can skip the data of all other days.
     """
-    numbers = sorted({(day - date(1970, 1, 1)).days + shift for day in days for shift in (-1, 0, 1)})
+    numbers = sorted(
+        {(day - date(1970, 1, 1)).days + shift for day in days for shift in (-1, 0, 1)}
+    )
     runs = [list(run) for _, run in groupby(enumerate(numbers), lambda pair: pair[1] - pair[0])]
-    ranges = [f"{epoch} >= {run[0][1] * DAY} AND {epoch} < {(run[-1][1] + 1) * DAY}" for run in runs]
+    ranges = [
+        f"{epoch} >= {run[0][1] * DAY} AND {epoch} < {(run[-1][1] + 1) * DAY}" for run in runs
+    ]
     return F.expr(" OR ".join(ranges) or "false")
 
 

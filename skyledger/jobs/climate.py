@@ -26,9 +26,9 @@ def sync_climate_reports(
     """Store one climate report per station and date, only where none is stored yet.
 
     ``backfill`` takes the best version of every date and returns the stored table. ``daily`` takes
-    each fetch's best version of the day before, and returns the outcome of each fetch; it reads only
-    the pages of fetches that have none yet. Of the pages that it reads, either mode reports the
-    unreadable ones, and fetches without any readable page as failed.
+    each fetch's best version of the day before, and returns the outcome of each fetch; it reads
+    only the pages of fetches that have none yet. Of the pages that it reads, either mode reports
+    the unreadable ones, and fetches without any readable page as failed.
     """
     if mode not in _PICK_BY_MODE:
         raise ValueError(f"Unknown mode {mode!r}; expected one of {sorted(_PICK_BY_MODE)}")

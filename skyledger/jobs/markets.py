@@ -110,7 +110,9 @@ def candle_sync(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     pulls = Inputs(spark, data_dir).table("candles").select("*", *[f"_metadata.{n}" for n in file])
     due = materialized(station_contracts(spark, data_dir), "contracts")
     if manifest.is_loaded():
-        new_files = materialized(pulls.select(*file).distinct().subtract(known_files.read()), "new-pull-files")
+        new_files = materialized(
+            pulls.select(*file).distinct().subtract(known_files.read()), "new-pull-files"
+        )
         arrived = since_earliest(pulls, new_files, file[-1]).join(new_files, file, "left_semi")
         news = candles.event_day_bars(due, arrived.drop(*file))
         due = materialized(candles.contracts_due(due, manifest.read(), news), "contracts-due")

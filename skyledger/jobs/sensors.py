@@ -94,7 +94,9 @@ def finalize_sensor_days(
     finals = materialized(finals, "finals")
     due = finals.selectExpr("final_path AS file_path", "final_body AS body")
     if written:
-        due = due.join(SensorLake(*written).opened(due.select("file_path")), due.columns, "left_anti")
+        due = due.join(
+            SensorLake(*written).opened(due.select("file_path")), due.columns, "left_anti"
+        )
     write_objects(due, output_dir)
     superseded = snapshots.superseded_snapshots(lake.files(), finals)
     replace_table(superseded, f"{output_dir}/superseded_snapshots")

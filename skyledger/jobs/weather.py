@@ -53,11 +53,15 @@ def polls_to_market_lookup(
 
     stored = observations.stage(_stored_reports(inputs, output_dir), stations)
     polled = observations.stage(_polled_reports(asked, output_dir), stations)
-    models = outlooks.run_models(materialized(outlooks.run_histories(runs, stored, polled), "history"))
+    models = outlooks.run_models(
+        materialized(outlooks.run_histories(runs, stored, polled), "history")
+    )
     fetches = events.latest_fetches(events.dated_fetches(fetched).join(runs, events.EVENT))
     contracts = events.contract_rows(events.fill_from_history(fetches, history))
     run = ["station_id", "event_date"]
-    return _publish(contracts.select(*run, "contract_pos", "market_ticker").join(models, run), output_dir)
+    return _publish(
+        contracts.select(*run, "contract_pos", "market_ticker").join(models, run), output_dir
+    )
 
 
 def _stored_reports(inputs: Inputs, output_dir: str) -> DataFrame:
@@ -67,9 +71,13 @@ def _stored_reports(inputs: Inputs, output_dir: str) -> DataFrame:
 
 def _polled_reports(asked: DataFrame, lake_dir: str) -> DataFrame:
     """The polled stations' own reports in the landed envelopes, with the poll that brought each."""
-    landed = Inputs(asked.sparkSession, lake_dir, landed_only=True).lake("metar", may_be_absent=True)
+    lake = Inputs(asked.sparkSession, lake_dir, landed_only=True)
+    landed = lake.lake("metar", may_be_absent=True)
     origins = asked.select(
-        polls.envelope_path(polls.METAR), F.col("station_id").alias("icao_id"), "poll_id", "polled_at"
+        polls.envelope_path(polls.METAR),
+        F.col("station_id").alias("icao_id"),
+        "poll_id",
+        "polled_at",
     )
     return (
         weather_files.landed_observations(weather_files.route_files(landed))

@@ -1,7 +1,7 @@
 """K-means whose result depends on neither the order nor the partitioning of its input.
 
-Nothing is sampled. Starting from one centre, the group with the greatest spread is split until there
-are enough. Each step is one aggregation, in exact decimals, that returns a row per centre.
+Nothing is sampled. Starting from one centre, the group with the greatest spread is split until
+there are enough. Each step is one aggregation, in exact decimals, that returns a row per centre.
 """
 
 from __future__ import annotations

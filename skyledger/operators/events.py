@@ -51,7 +51,7 @@ def ticker_date(event_ticker: Column | str) -> Column:
 
 
 def may_be_today(now: datetime) -> Column:
-    """Whether an event's ticker ends in the date that it is somewhere at ``now``. Scans can test it."""
+    """A test for scans: whether an event's ticker ends in a date that is current at ``now``."""
     days = [now.astimezone(UTC) + timedelta(days=shift) for shift in (-1, 0, 1)]
     endings = [f"-{day:%y}{MONTH_CODES[day.month - 1]}{day:%d}" for day in days]
     return reduce(or_, map(F.col("event_ticker").endswith, endings))

@@ -33,7 +33,9 @@ def day_highs(staged: DataFrame, known: DataFrame) -> DataFrame:
     return highs.groupBy(*STATION_DAY).agg(F.max("max_c").alias("max_c"))
 
 
-def outlooks(reports: DataFrame, highs: DataFrame, model: DataFrame, catalog: DataFrame) -> DataFrame:
+def outlooks(
+    reports: DataFrame, highs: DataFrame, model: DataFrame, catalog: DataFrame
+) -> DataFrame:
     """Rate each contract of a report's day by the high so far and the high that the model projects.
 
     ``highs`` holds what was known before these reports. Those of one poll are known together.
@@ -42,9 +44,13 @@ def outlooks(reports: DataFrame, highs: DataFrame, model: DataFrame, catalog: Da
     def whole_degrees(hundredths: Column) -> Column:
         return divide_down(hundredths + 50, 100)
 
-    polled_high = F.max("temp_c").over(Window.partitionBy(*STATION_DAY).orderBy("polled_at", "poll_id"))
+    polled_high = F.max("temp_c").over(
+        Window.partitionBy(*STATION_DAY).orderBy("polled_at", "poll_id")
+    )
     running = F.col("running_max")
-    projected = {name: running + F.rint(F.col(name) * 100).cast("bigint") for name in rise.QUARTILES}
+    projected = {
+        name: running + F.rint(F.col(name) * 100).cast("bigint") for name in rise.QUARTILES
+    }
     outlook = (
         F.when(whole_degrees(running) > F.col("high_f"), "ruled_out")
         .when(covers(whole_degrees(running)) & F.isnull("high_f"), "secured")
@@ -57,7 +63,9 @@ def outlooks(reports: DataFrame, highs: DataFrame, model: DataFrame, catalog: Da
         .withColumn("running_max", hundredths_f(nano_degrees(F.greatest(polled_high, "max_c"))))
         .withColumns({"hour_local": F.hour("obs_local"), "bucket_id": rise.bucket_of(running)})
         .join(model, rise.MODEL_CELL, "left")
-        .join(catalog.where("has_bracket").withColumnRenamed("event_date", "local_date"), STATION_DAY)
+        .join(
+            catalog.where("has_bracket").withColumnRenamed("event_date", "local_date"), STATION_DAY
+        )
         .select(
             "station_id",
             "record_id",
@@ -88,10 +96,11 @@ def run_histories(runs: DataFrame, stored: DataFrame, polled: DataFrame) -> Data
     report = [*instant, "obs_local", "local_date", "temp_c"]
     poll_order = ["polled_at", "poll_id", "record_id"]
     dated = polled.withColumn("polled_on", times.local_date("polled_at", F.col("tz")))
-    versions = latest_per_key(dated, [*instant, "polled_on"], poll_order).select(*report, "polled_on")
+    versions = latest_per_key(dated, [*instant, "polled_on"], poll_order)
     base = latest_per_key(stored, instant, ["file_path", "rec_no", "temp_c"]).select(*report)
     known = (
-        versions.unionByName(base, allowMissingColumns=True)
+        versions.select(*report, "polled_on")
+        .unionByName(base, allowMissingColumns=True)
         .join(runs.select(*_RUN), "station_id")
         .where("polled_on IS NULL OR polled_on <= event_date")
     )

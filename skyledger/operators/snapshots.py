@@ -164,7 +164,9 @@ def trend_answers(asked: DataFrame, summaries: DataFrame) -> DataFrame:
     latest = times.to_instant(F.col("latest_local"), F.col("tz"))
     zones = {"pt": times.PACIFIC, "et": times.EASTERN}
     clocks = {
-        f"latest_{name}": times.format_clock(times.wall_clock(latest, zone), f"h:mm a '{name.upper()}'")
+        f"latest_{name}": times.format_clock(
+            times.wall_clock(latest, zone), f"h:mm a '{name.upper()}'"
+        )
         for name, zone in zones.items()
     }
     status = F.when(F.isnull("file_path"), "no_files").when(F.col("usable_rows") == 0, "no_rows")

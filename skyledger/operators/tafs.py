@@ -59,7 +59,8 @@ def split_periods(forecasts: DataFrame) -> DataFrame:
 def periods(split: DataFrame) -> DataFrame:
     """The prevailing visibility, ceiling and flight category of each period of each forecast."""
     whole, before_fraction, above, below = (
-        F.regexp_extract("prevailing", _VISIBILITY, group).try_cast("double") for group in (1, 2, 3, 4)
+        F.regexp_extract("prevailing", _VISIBILITY, group).try_cast("double")
+        for group in (1, 2, 3, 4)
     )
     layers = F.regexp_extract_all("prevailing", F.lit(_CEILING)).cast("array<int>")
     category = (
@@ -85,7 +86,9 @@ def periods(split: DataFrame) -> DataFrame:
 
 def verification(in_force: DataFrame, forecast_periods: DataFrame) -> DataFrame:
     """How the forecast in force compared with each observed category, by station and lead time."""
-    observed, forecast = (F.array_position(F.lit(CATEGORIES), F.col(c)) for c in ("flt_cat", "category"))
+    observed, forecast = (
+        F.array_position(F.lit(CATEGORIES), F.col(c)) for c in ("flt_cat", "category")
+    )
     is_low, called_low = observed > 1, forecast > 1
     return (
         in_force.join(forecast_periods, FORECAST)
@@ -103,5 +106,7 @@ def verification(in_force: DataFrame, forecast_periods: DataFrame) -> DataFrame:
             F.count_if(is_low & ~called_low).alias("low_misses"),
             F.count_if(called_low & ~is_low).alias("false_alarms"),
         )
-        .withColumn("threat_score", F.expr("try_divide(low_hits, low_hits + low_misses + false_alarms)"))
+        .withColumn(
+            "threat_score", F.expr("try_divide(low_hits, low_hits + low_misses + false_alarms)")
+        )
     )

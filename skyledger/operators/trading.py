@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -213,7 +214,9 @@ def alert_reactions(
         )
     )
     return (
-        join_latest(named, candles.quotes(timed), ["market_ticker"], "alerted_at", ["bar_at", "mid_cents"])
+        join_latest(
+            named, candles.quotes(timed), ["market_ticker"], "alerted_at", ["bar_at", "mid_cents"]
+        )
         .join(reactions, alert, "left")
         .selectExpr(
             *alert,
@@ -228,10 +231,11 @@ def alert_reactions(
 
 def complete_ladders(catalog: DataFrame) -> DataFrame:
     """The contracts of the events in which every whole temperature has exactly one bracket."""
-    low = F.coalesce(F.col("low_f").cast("double"), F.lit(float("-inf")))
-    beyond = F.coalesce(F.col("high_f").cast("double") + 1, F.lit(float("inf")))
-    rungs = F.sort_array(F.collect_list(F.when(low < beyond, F.struct(low.alias("low"), beyond.alias("beyond")))))
-    has_no_gap = F.array_append("rungs.low", float("inf")) == F.array_prepend("rungs.beyond", float("-inf"))
+    low = F.coalesce(F.col("low_f").cast("double"), F.lit(-inf))
+    beyond = F.coalesce(F.col("high_f").cast("double") + 1, F.lit(inf))
+    rung = F.struct(low.alias("low"), beyond.alias("beyond"))
+    rungs = F.sort_array(F.collect_list(F.when(low < beyond, rung)))
+    has_no_gap = F.array_append("rungs.low", inf) == F.array_prepend("rungs.beyond", -inf)
     return (
         catalog.groupBy(*STATION_EVENT)
         .agg(
@@ -244,16 +248,25 @@ def complete_ladders(catalog: DataFrame) -> DataFrame:
     )
 
 
-def basket_arbitrage(ladders: DataFrame, bars: DataFrame, max_quote_age: int = times.HOUR) -> DataFrame:
+def basket_arbitrage(
+    ladders: DataFrame, bars: DataFrame, max_quote_age: int = times.HOUR
+) -> DataFrame:
     """The moments when YES, or NO, on every bracket of an event cost less than it was sure to pay.
 
     At each bar of an event, every one of its contracts is looked up by an as-of join.
     """
-    timed = bars.join(ladders, "market_ticker").withColumn("bar_at", times.from_epoch(F.col("bar_ts")))
+    timed = bars.join(ladders, "market_ticker").withColumn(
+        "bar_at", times.from_epoch(F.col("bar_ts"))
+    )
     moments = timed.select(*STATION_EVENT, "bar_ts", "bar_at").distinct()
     quote = ["bar_at", "yes_bid_cents", "yes_ask_cents"]
     standing = join_recent(
-        moments.join(ladders, STATION_EVENT), timed, ["market_ticker"], "bar_at", quote, max_quote_age
+        moments.join(ladders, STATION_EVENT),
+        timed,
+        ["market_ticker"],
+        "bar_at",
+        quote,
+        max_quote_age,
     )
 
     def basket(side: str, price: Column, winners: Column) -> Column:

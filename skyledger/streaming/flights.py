@@ -20,7 +20,7 @@ CURRENT_SCHEMA = f"{_STATUS}, sightings bigint, scheduled_date date"
 def flight_status_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each flight's newest sighting as overlapping pages arrive, in any order and however late.
+    """Keep each flight's newest sighting as overlapping pages arrive in any order, however late.
 
     Sightings are logged by scheduled date, and a batch works out again only the flights that it
     names. Rows without a full key are quarantined.

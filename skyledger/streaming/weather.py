@@ -179,8 +179,9 @@ def live_contract_outlook(
 ) -> DataFrame:
     """For each newly polled observation, project the day's high and rate that day's contracts.
 
-    A contract is ``ruled_out`` or ``secured`` by the high so far, else ``expected`` if it covers the
-    median projection, ``open`` if not, and ``no_model`` without one. Outlooks are only appended.
+    A contract is ``ruled_out`` or ``secured`` by the high so far, else ``expected`` if it covers
+    the median projection, ``open`` if not, and ``no_model`` without one. Outlooks are only
+    appended.
     """
     job = StreamJob(spark, "contract_outlook", data_dir, output_dir, every)
     ingest = _PollIngest(job, polls.METAR)

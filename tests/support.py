@@ -109,7 +109,9 @@ def climate_page(page_id: int, day: int, high: int | str, issued: str | None = N
     """A report on a day of March 2026, by default issued early on the next day."""
     issued = issued or f"130 AM PDT TUE MAR {day + 1} 2026"
     summary = f"CLIMATE SUMMARY FOR MARCH {day} 2026"
-    return page(page_id, "CLI", f"<pre>CLI\n{issued}\n{summary}\nTEMPERATURE (F)\nMAXIMUM  {high}</pre>")
+    return page(
+        page_id, "CLI", f"<pre>CLI\n{issued}\n{summary}\nTEMPERATURE (F)\nMAXIMUM  {high}</pre>"
+    )
 
 
 def contract(

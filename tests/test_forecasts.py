@@ -160,7 +160,9 @@ def test_a_late_reply_gets_its_record_and_an_orphan_is_quarantined(spark, desk,
 def test_candidates_are_the_next_three_days_as_fetched_by_the_time_of_storing(spark, desk):
     desk.add("market_events", fetch(0, "2026-03-21 15:00", "26MAR23", contract("loses the tie")))
     candidates = forecasts.candidate_markets(spark, desk)
-    assert rows(candidates, "day(event_date)", "fetch_id", "contract_pos", "label", "mid_cents") == [
+    assert rows(
+        candidates, "day(event_date)", "fetch_id", "contract_pos", "label", "mid_cents"
+    ) == [
         (23, 1, 0, "59° or below", 28),
         (23, 1, 1, "60° or above", None),
         (25, 3, None, None, None),
@@ -169,7 +171,13 @@ def test_candidates_are_the_next_three_days_as_fetched_by_the_time_of_storing(sp
 
 def test_priced_entries_are_shown_by_floor_with_nulls_last_and_repeats_in_order(spark, desk):
     desk.add("forecast_replies", reply(1, answer(("low", 110.9), ("low", -15), ("high", 5))))
-    columns = ["display_pos", "entry_pos", "yes_fair_value_cents", "no_fair_value_cents", "mid_cents"]
+    columns = [
+        "display_pos",
+        "entry_pos",
+        "yes_fair_value_cents",
+        "no_fair_value_cents",
+        "mid_cents",
+    ]
     assert rows(forecasts.price_forecasts(spark, desk), *columns) == [
         (0, 2, 5, 95, None),
         (1, 0, 110, -10, 28),
@@ -180,7 +188,9 @@ def test_priced_entries_are_shown_by_floor_with_nulls_last_and_repeats_in_order(
 def test_skill_counts_a_high_at_the_edge_of_the_range_and_scores_against_prices(spark, desk):
     low = contract("low", cap=60, last_price_dollars="0.40", result="no")
     high = contract("high", floor=59, last_price_dollars="0.50", result="yes")
-    desk.add("market_events", *[fetch(n, f"2026-03-{n} 15:00", "26MAR23", low, high) for n in (22, 25)])
+    desk.add(
+        "market_events", *[fetch(n, f"2026-03-{n} 15:00", "26MAR23", low, high) for n in (22, 25)]
+    )
     desk.add("forecast_replies", reply(1, answer()), reply(2, answer(("low", 30), ("high", 70))))
     desk.add("scraped_pages", climate_page(1, day=23, high=63))
     (score,) = forecasts.forecast_skill_scores(spark, desk).collect()

@@ -70,7 +70,9 @@ def written_plans(monkeypatch, capsys):
 
 def filters_of_scans(plans, table, column):
     """The pushed filters of each scan of ``table`` that reads ``column``."""
-    scans = re.findall(rf"Location.*/{table}\.parquet.*\n(PushedFilters.*\n)?(ReadSchema.*)", "".join(plans))
+    scans = re.findall(
+        rf"Location.*/{table}\.parquet.*\n(PushedFilters.*\n)?(ReadSchema.*)", "".join(plans)
+    )
     found = [pushed for pushed, schema in scans if column in schema]
     assert found
     return found

@@ -146,7 +146,9 @@ def test_two_late_runs_for_a_finalized_day_keep_both_readings(spark, data, outpu
         published = utc(f"2026-03-{day} 12:00")
         late = reading(f"f{day}", 0, f"2026-03-23 {clock}", celsius, published_at=published)
         data.add("sensor_readings", late, reading(f"g{day}", 0, f"2026-03-{day} 12:00", 1.0))
-        merged = jobs.sensor_snapshot_ingest(spark, data, output, published_after=utc(f"2026-03-{day}"))
+        merged = jobs.sensor_snapshot_ingest(
+            spark, data, output, published_after=utc(f"2026-03-{day}")
+        )
     assert set(values(merged, "day(local_date)")) == {23, 26}
     finals = jobs.finalize_sensor_days(spark, data, output, now=utc("2026-03-25"))
     assert values(finals, "final_body") == [

@@ -124,8 +124,13 @@ def test_polls_reach_the_lookup_through_whole_envelope_files(spark, landing, out
         metar_incremental_ingest(spark, landing, output, lake_dir=str(landing))
     files = sorted(landing.glob("raw/metar/*/incremental/*"))
     assert [json.loads(file.read_text())["records"] for file in files] == [reports[:6], reports[6:]]
-    assert rows(route_weather_files(spark, landing), "route", "record_count") == [("metar", 4), ("metar", 6)]
-    assert rows(market_weather_lookup(spark, landing), "market_ticker", "hist_samples") == [("A", 10)]
+    assert rows(route_weather_files(spark, landing), "route", "record_count") == [
+        ("metar", 4),
+        ("metar", 6),
+    ]
+    assert rows(
+        market_weather_lookup(spark, landing), "market_ticker", "hist_samples"
+    ) == [("A", 10)]
 
 
 def test_extra_members_may_repeat_and_elements_be_of_any_type(spark, landing):
@@ -142,10 +147,15 @@ def test_a_140_mb_bootstrap_file_is_read_whole(tmp_path):
     script = f"""if True:
         from skyledger.jobs.weather import scan_observation_files
         from skyledger.session import build_session
-        settings = {{"spark.driver.memory": "4g", "spark.sql.warehouse.dir": "{tmp_path}/warehouse"}}
+        settings = {{"spark.driver.memory": "4g", "spark.sql.warehouse.dir": "{tmp_path}/tables"}}
         spark = build_session(master="local[2]", settings=settings)
         print(scan_observation_files(spark, "{tmp_path}").count())"""
-    run = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, cwd=Path(__file__).parents[1])
+    run = subprocess.run(
+        [sys.executable, "-c", script],
+        capture_output=True,
+        text=True,
+        cwd=Path(__file__).parents[1],
+    )
     assert run.stdout.split() == ["20000"], run.stderr
 
 

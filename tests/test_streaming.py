@@ -218,7 +218,11 @@ def test_briefs_carry_on_from_a_state_that_does_not_grow_with_the_batches(spark,
     for hour in (15, 16, 17):
         data.add("observations", observation(f"2026-03-23 {hour}:00", 30.0 - hour))
         briefs = weather.observation_briefs(spark, data, output)
-    assert rows(briefs, "matched_count", "high_c", "low_c") == [(1, 15, 15), (2, 15, 14), (3, 15, 13)]
+    assert rows(briefs, "matched_count", "high_c", "low_c") == [
+        (1, 15, 15),
+        (2, 15, 14),
+        (3, 15, 13),
+    ]
     assert values(spark.read.parquet(f"{output}/observation_briefs/ranges"), "batch_id") == [1, 2]
 
 

@@ -36,7 +36,9 @@ def run(spark, data):
 
 def test_hourly_quartiles_interpolate_and_recent_needs_five_samples(run, data):
     add_mornings(data, [0, 1, 1, 2.125])
-    data.add("observations", observation("2026-03-17 21:00", 9.0), observation("2026-03-18 15:00", None))
+    data.add(
+        "observations", observation("2026-03-17 21:00", 9.0), observation("2026-03-18 15:00", None)
+    )
     model = run("hourly_rise_model")
     assert rows(model, *model.columns[1:]) == [
         (8, "all", 1.86, 1.35, 1.8, 2.31, 4),
@@ -71,7 +73,9 @@ def test_highs_are_compared_from_the_last_written_file_only(run, data):
 
 def test_the_lake_catalog_counts_bytes_and_groups_undated_files(run, data):
     paths = ["2026-03-22/a", "2026-03-22/b_2026-04-01", "2026-03-21/c", "2026-02-30/d"]
-    data.add("lake_files", *[lake_file(f"raw/x/S/{path}", "é") for path in paths], lake_file("raw", ""))
+    data.add(
+        "lake_files", *[lake_file(f"raw/x/S/{path}", "é") for path in paths], lake_file("raw", "")
+    )
     catalog = run("catalog_lake_files")
     assert rows(catalog, *catalog.columns) == [
         (None, None, None, 1, 0, "raw", False),
@@ -83,7 +87,9 @@ def test_the_lake_catalog_counts_bytes_and_groups_undated_files(run, data):
 
 def test_a_section_runs_to_the_next_heading_and_only_the_first_counts(run, data):
     body = " .short term...\r\n...more\n.25 inch\n&&\n./next\n.SHORT TERM\nagain"
-    data.add("lake_files", *[lake_file(f"raw/bulletin/S/{name}.txt", body) for name in ("a", "latest")])
+    data.add(
+        "lake_files", *[lake_file(f"raw/bulletin/S/{name}.txt", body) for name in ("a", "latest")]
+    )
     assert rows(run("bulletin_sections"), "section_name", "section_text") == [
         ("AVIATION", ""),
         ("SHORT TERM", ".short term...\n...more\n.25 inch\n&&"),
@@ -91,8 +97,15 @@ def test_a_section_runs_to_the_next_heading_and_only_the_first_counts(run, data)
 
 
 def test_a_climate_report_is_final_from_local_midnight_on(run, data):
-    issues = ["1159 PM XXX MON MAR 23", "1200 AM PDT TUE MAR 24", "130 AM PST SUN NOV 1", "160 AM PDT TUE MAR 24"]
-    data.add("scraped_pages", *[climate_page(n, 23, 70, f"{at} 2026") for n, at in enumerate(issues)])
+    issues = [
+        "1159 PM XXX MON MAR 23",
+        "1200 AM PDT TUE MAR 24",
+        "130 AM PST SUN NOV 1",
+        "160 AM PDT TUE MAR 24",
+    ]
+    data.add(
+        "scraped_pages", *[climate_page(n, 23, 70, f"{at} 2026") for n, at in enumerate(issues)]
+    )
     assert rows(run("climate_report_versions"), "issued_local", "issued_at", "is_finalized") == [
         (datetime(2026, 3, 23, 23, 59), utc("2026-03-24 06:59"), False),
         (datetime(2026, 3, 24), utc("2026-03-24 07:00"), True),
@@ -101,16 +114,27 @@ def test_a_climate_report_is_final_from_local_midnight_on(run, data):
 
 
 def test_climate_sections_end_at_exact_headings_or_the_end_mark(run, data):
-    data.add("scraped_pages", climate_page(1, 23, "70\nSky cover\nNORMALS\n first \n$$\nNORMALS\nsecond"))
+    data.add(
+        "scraped_pages", climate_page(1, 23, "70\nSky cover\nNORMALS\n first \n$$\nNORMALS\nsecond")
+    )
     sections = dict(rows(run("climate_sections"), "section_name", "section_text"))
-    assert (sections.pop("TEMPERATURE (F)"), sections.pop("NORMALS")) == ("MAXIMUM  70\nSky cover", "first")
+    assert (sections.pop("TEMPERATURE (F)"), sections.pop("NORMALS")) == (
+        "MAXIMUM  70\nSky cover",
+        "first",
+    )
     assert list(sections.values()) == [""] * 8
 
 
 def test_three_sources_of_a_high_agree_differ_or_stand_alone(run, data):
     data.add("observations", *[observation(f"2026-03-{day} 06:59", 20.0) for day in (22, 23, 24)])
-    data.add("sensor_readings", reading("f", 0, "2026-03-22 07:00", 21.0), reading("f", 1, "2026-03-25 20:00", None))
-    data.add("scraped_pages", climate_page(1, 21, 68), climate_page(2, 22, 69), climate_page(3, 23, "MM"))
+    data.add(
+        "sensor_readings",
+        reading("f", 0, "2026-03-22 07:00", 21.0),
+        reading("f", 1, "2026-03-25 20:00", None),
+    )
+    data.add(
+        "scraped_pages", climate_page(1, 21, 68), climate_page(2, 22, 69), climate_page(3, 23, "MM")
+    )
     highs = run("daily_high_reconciliation")
     assert rows(highs, "day(local_date)", *highs.columns[2:]) == [
         (21, 68, None, 68, 0, None, 0, "agree"),
@@ -120,7 +144,13 @@ def test_three_sources_of_a_high_agree_differ_or_stand_alone(run, data):
 
 
 def test_settlements_get_the_first_verdict_that_applies(run, data):
-    results = {20: ("", ""), 21: ("yes", "yes"), 22: ("yes", "no"), 23: ("yes", "no"), 24: ("yes", "no")}
+    results = {
+        20: ("", ""),
+        21: ("yes", "yes"),
+        22: ("yes", "no"),
+        23: ("yes", "no"),
+        24: ("yes", "no"),
+    }
     for day, (low, high) in results.items():
         ladder = contract(f"a{day}", cap=60, result=low), contract(f"b{day}", floor=59, result=high)
         data.add("market_events", fetch(day, "2026-03-26", f"26MAR{day}", *ladder))
@@ -158,13 +188,23 @@ def test_a_price_reaction_ends_exactly_an_hour_after_the_alert(run, data):
 
 def test_flow_comes_from_the_latest_bulletin_at_each_hour(run, data):
     def bulletin(name, clock, words):
-        return lake_file(f"raw/bulletin/{WEST}/{name}.txt", f"{clock} PM PDT Mon Mar 23 2026\n.SHORT TERM\n{words}")
+        return lake_file(
+            f"raw/bulletin/{WEST}/{name}.txt",
+            f"{clock} PM PDT Mon Mar 23 2026\n.SHORT TERM\n{words}",
+        )
 
-    data.add("lake_files", bulletin("a", "1000", "onshore"), bulletin("b", "1000", "OFFSHORE"), bulletin("c", "1001", "onshore, offshore"))
+    data.add(
+        "lake_files",
+        bulletin("a", "1000", "onshore"),
+        bulletin("b", "1000", "OFFSHORE"),
+        bulletin("c", "1001", "onshore, offshore"),
+    )
     ladder = [contract(result or "open", 60, 61, result=result) for result in ("yes", "no", None)]
     data.add("market_events", fetch(1, "2026-03-25", "26MAR23", *ladder))
     mids = {"yes": 50, "no": 30, "open": 99}
-    data.add("candles", *[bar(ticker, "2026-03-24 04:00", mid, mid) for ticker, mid in mids.items()])
+    data.add(
+        "candles", *[bar(ticker, "2026-03-24 04:00", mid, mid) for ticker, mid in mids.items()]
+    )
     bias = run("offshore_flow_bias")
     assert rows(bias, "hour_local", "flow", *bias.columns[3:]) == [
         (21, "no_bulletin", 2, 40, 50, 10),
@@ -174,7 +214,9 @@ def test_flow_comes_from_the_latest_bulletin_at_each_hour(run, data):
 
 
 def test_the_dashboard_treats_null_as_a_member(run, data):
-    listed = [flight("A", "B", "08:59", delay=10)] * 2 + [flight("A", None, "09:00", status="cancelled")]
+    listed = [flight("A", "B", "08:59", delay=10)] * 2 + [
+        flight("A", None, "09:00", status="cancelled")
+    ]
     data.add("departure_pages", flight_page("p", *listed, flight("A", "B", None, delay=40)))
     dashboard = run("departure_dashboard")
     assert rows(dashboard, *dashboard.columns[1:]) == [
@@ -189,9 +231,15 @@ def test_the_dashboard_treats_null_as_a_member(run, data):
 
 
 def test_standby_routes_count_codeshares_once_and_share_ranks(run, data):
-    plan = {"B": ["08:00", "08:00", "11:00"], "C": ["00:00", "23:59"], "D": ["09:00", "10:00", None]}
+    plan = {
+        "B": ["08:00", "08:00", "11:00"],
+        "C": ["00:00", "23:59"],
+        "D": ["09:00", "10:00", None],
+    }
     listed = [flight("A", to, at) for to, times in plan.items() for at in times]
-    data.add("departure_pages", flight_page("p", *listed, flight("A", "D", "10:00", status="cancelled")))
+    data.add(
+        "departure_pages", flight_page("p", *listed, flight("A", "D", "10:00", status="cancelled"))
+    )
     columns = ["arr_iata", "flight_options", "longest_wait_seconds", "route_rank"]
     assert rows(run("standby_route_options"), *columns) == [
         ("B", 2, 10_800, 1),
@@ -202,10 +250,18 @@ def test_standby_routes_count_codeshares_once_and_share_ranks(run, data):
 
 def test_an_hourly_bar_takes_a_revision_but_not_an_older_pull(run, data, output):
     def traded(clock, price, pulled):
-        prices = dict.fromkeys(["open_cents", "high_cents", "low_cents", "close_cents", "volume"], price)
+        prices = dict.fromkeys(
+            ["open_cents", "high_cents", "low_cents", "close_cents", "volume"], price
+        )
         return bar("A", f"2026-03-23 {clock}", 1, 2, fetched_at=utc(f"2026-03-{pulled}"), **prices)
 
-    data.add("candles", *[traded(*pull, 24) for pull in [("20:00", None), ("20:01", 9), ("20:59", 5), ("21:00", None)]])
+    data.add(
+        "candles",
+        *[
+            traded(*pull, 24)
+            for pull in [("20:00", None), ("20:01", 9), ("20:59", 5), ("21:00", None)]
+        ],
+    )
     run("stream_hourly_candles", output)
     untouched = sorted(Path(output).glob(f"*/hours/hour_no={epoch('2026-03-23 21:00') // 3600}/*"))
     data.add("candles", traded("20:01", 3, 25), traded("20:59", 77, 23))
@@ -219,11 +275,15 @@ def test_an_hourly_bar_takes_a_revision_but_not_an_older_pull(run, data, output)
 
 def test_an_observation_meets_the_first_pulls_of_the_next_900_seconds(run, data):
     ticker = "TWEST-26MAR23-B"
-    data.add("observations", observation("2026-03-23 23:50", 9.0), observation("2026-03-23 23:51", None))
+    data.add(
+        "observations", observation("2026-03-23 23:50", 9.0), observation("2026-03-23 23:51", None)
+    )
     clocks = ["23 23:50:00", "23 23:50:01", "24 00:05:00", "24 00:05:01"]
     revised = bar(ticker, "2026-03-24 00:05", 8, 9, fetched_at=utc("2026-03-25"))
     other_day = bar("TWEST-26MAR24-B", "2026-03-24 00:00", 1, 2)
-    data.add("candles", *[bar(ticker, f"2026-03-{at}", None, 2) for at in clocks], revised, other_day)
+    data.add(
+        "candles", *[bar(ticker, f"2026-03-{at}", None, 2) for at in clocks], revised, other_day
+    )
     pairs = run("stream_observation_quotes")
     assert rows(pairs, *pairs.columns[6:]) == [(1, None, 2), (900, None, 2)]
 
@@ -236,7 +296,10 @@ def test_only_days_that_begin_under_cloud_count_towards_the_clearing_effect(run,
         23: [("13:00", 10, "VFR"), ("20:00", 30, "IFR")],
     }
     for day, reports in days.items():
-        data.add("observations", *[observation(f"2026-03-{day} {at}", c, flt_cat=sky) for at, c, sky in reports])
+        data.add(
+            "observations",
+            *[observation(f"2026-03-{day} {at}", c, flt_cat=sky) for at, c, sky in reports],
+        )
     effect = run("cloud_clearing_effect")
     assert rows(effect, *effect.columns[1:]) == [(None, 1, 1.8, 1.8), (10, 2, 13.5, 18)]
 
@@ -246,7 +309,9 @@ def test_trading_results_add_up_settled_trades_and_track_the_drawdown(run, data)
     for day, ask, result in [(20, 40, "yes"), (21, 90, "no"), (22, 10, None), (23, 91, "yes")]:
         at = f"2026-03-{day} 15:00"
         data.add("observations", observation(at, 10.0))
-        data.add("market_events", fetch(day, at, f"26MAR{day}", contract(at, cap=60, result=result)))
+        data.add(
+            "market_events", fetch(day, at, f"26MAR{day}", contract(at, cap=60, result=result))
+        )
         data.add("candles", bar(at, at, ask - 1, ask))
     results = run("daily_trading_results")
     assert rows(results, "day(event_date)", *results.columns[2:]) == [
@@ -258,7 +323,11 @@ def test_trading_results_add_up_settled_trades_and_track_the_drawdown(run, data)
 def test_a_basket_needs_a_whole_ladder_and_a_standing_price_for_each_bracket(run, data):
     whole = contract("low", cap=60), contract("mid", 60, 61), contract("high", floor=61)
     gapped = contract("x", cap=60), contract("y", floor=60)
-    data.add("market_events", fetch(1, "2026-03-23", "26MAR23", *whole), fetch(2, "2026-03-23", "26MAR24", *gapped))
+    data.add(
+        "market_events",
+        fetch(1, "2026-03-23", "26MAR23", *whole),
+        fetch(2, "2026-03-23", "26MAR24", *gapped),
+    )
     quotes = [
         ("low", "10:00", 0, 0),
         ("mid", "10:30", 40, 50),
@@ -269,7 +338,9 @@ def test_a_basket_needs_a_whole_ladder_and_a_standing_price_for_each_bracket(run
         ("x", "10:00", 1, 2),
         ("y", "10:00", 1, 2),
     ]
-    data.add("candles", *[bar(ticker, f"2026-03-23 {at}", *prices) for ticker, at, *prices in quotes])
+    data.add(
+        "candles", *[bar(ticker, f"2026-03-23 {at}", *prices) for ticker, at, *prices in quotes]
+    )
     baskets = run("bracket_basket_arbitrage")
     assert rows(baskets, *baskets.columns[2:]) == [
         (epoch("2026-03-23 10:40"), "no", 3, 199, 200, 1, 2400),
@@ -278,7 +349,11 @@ def test_a_basket_needs_a_whole_ladder_and_a_standing_price_for_each_bracket(run
 
 
 def test_the_trend_always_has_an_answer(run, data):
-    data.add("lake_files", snapshot("a", "3/23/2026 9:05,58", "3/23/2026 9:00,61"), snapshot("b", day="2026-03-22"))
+    data.add(
+        "lake_files",
+        snapshot("a", "3/23/2026 9:05,58", "3/23/2026 9:00,61"),
+        snapshot("b", day="2026-03-22"),
+    )
     assert rows(run("sensor_trend_answers"), "station_id", "day(day)", "status", "latest_et") == [
         (EAST, 22, "no_files", None),
         (EAST, 23, "no_files", None),
@@ -287,7 +362,8 @@ def test_the_trend_always_has_an_answer(run, data):
     ]
     answers = {
         "23 06:59": f"No usable rows found in `raw/sensor/{WEST}/2026-03-22/b.csv`.",
-        "23 07:00": "Latest: 9:05 AM PT / 12:05 PM ET\nToday high: 61°F\nLast Hour (5M Intervals): 61, 58",
+        "23 07:00": "Latest: 9:05 AM PT / 12:05 PM ET\nToday high: 61°F\n"
+        "Last Hour (5M Intervals): 61, 58",
         "24 07:00": "No CSV files found yet for 2026-03-24.",
     }
     for at, text in answers.items():
@@ -317,9 +393,21 @@ def test_forecast_periods_run_over_the_end_of_the_month(spark, run, data, output
 
 
 def test_forecasts_are_verified_by_the_period_in_force(run, data):
-    data.add("weather_polls", polled(1, "2026-03-31 17:35", taf("2SM FM311830 P6SM"), product="taf"))
-    seen = {"18:00": "LIFR", "18:10": "IFR", "18:20": None, "18:29": "VFR", "18:30": "VFR", "19:30": "MVFR"}
-    data.add("observations", *[observation(f"2026-03-31 {at}", 9.0, flt_cat=sky) for at, sky in seen.items()])
+    data.add(
+        "weather_polls", polled(1, "2026-03-31 17:35", taf("2SM FM311830 P6SM"), product="taf")
+    )
+    seen = {
+        "18:00": "LIFR",
+        "18:10": "IFR",
+        "18:20": None,
+        "18:29": "VFR",
+        "18:30": "VFR",
+        "19:30": "MVFR",
+    }
+    data.add(
+        "observations",
+        *[observation(f"2026-03-31 {at}", 9.0, flt_cat=sky) for at, sky in seen.items()],
+    )
     scores = run("taf_verification")
     assert rows(scores, *scores.columns[1:]) == [
         (0, 3, 1, 1, 1, 2, 0, 1, 2 / 3),
@@ -351,7 +439,10 @@ def test_outlooks_follow_the_high_so_far_and_the_median_rise(run, data):
 
 def test_each_days_lookup_sees_only_the_polls_up_to_that_day(run, data, output):
     add_mornings(data, [0] * 9)
-    data.add("market_events", *[fetch(day, "2026-03-19", f"26MAR{day}", contract(None)) for day in (19, 20)])
+    data.add(
+        "market_events",
+        *[fetch(day, "2026-03-19", f"26MAR{day}", contract(None)) for day in (19, 20)],
+    )
     data.add(
         "weather_polls",
         polled(1, "2026-03-20 06:59", metar("2026-03-18 21:00", 15), metar("2026-03-19 15:00", 10)),
@@ -361,6 +452,8 @@ def test_each_days_lookup_sees_only_the_polls_up_to_that_day(run, data, output):
     # One and then two rises of 9 °F among ten days, pulled towards the last eight of them.
     expected = [(19, 8, 0.97, 10, 1), (20, 8, 1.94, 10, 1)]
     assert rows(run("polls_to_market_lookup", output), *columns) == expected
-    assert rows(run("polls_to_market_lookup", output, day=date(2026, 3, 19)), *columns) == expected[:1]
+    assert rows(
+        run("polls_to_market_lookup", output, day=date(2026, 3, 19)), *columns
+    ) == expected[:1]
     assert len(list(Path(output).glob("raw/metar/*/*/*"))) == 2
     assert len(list(Path(output).glob("processed/*/event_date=*"))) == 2
