@@ -29,15 +29,23 @@ def repeatable(prediction: Column) -> Column:
     return F.round(prediction, 6)
 
 
-def fit_dense(vectors: DataFrame, penalty: float) -> Predictor:
+def fit_dense(vectors: DataFrame, rows: int) -> Predictor:
     """A ridge logistic regression over few features, by a handful of Newton steps."""
-    regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=_PRIOR_ROWS / rows, tol=1e-3
+    )
     return regression.fit(vectors).transform
 
 
-def fit_sparse(vectors: DataFrame, penalty: float) -> Predictor:
-    """A ridge logistic regression over any number of sparse features, which keep their scales."""
-    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=25, tol=1e-5)
+def fit_sparse(vectors: DataFrame, rows: int) -> Predictor:
+    """An elastic-net logistic regression over any number of sparse features.
+
+    A feature gets a weight only if its pull exceeds about two standard errors. The penalty has a
+    ceiling, so that even a handful of examples can teach something.
+    """
+    regression = LogisticRegression(
+        regParam=min(rows**-0.5, 0.25), elasticNetParam=0.9, maxIter=30, tol=1e-4
+    )
     # Saving sheds the model's training summary, which holds the session and cannot reach tasks.
     with scratch_folder(vectors.sparkSession) as folder:
         regression.fit(vectors).save(f"{folder}/model")
@@ -52,7 +60,7 @@ def predict_probability(
     featurizer: Callable[[DataFrame], Transformer],
     fallback: Column,
     output: str,
-    fit: Callable[[DataFrame, float], Predictor] = fit_dense,
+    fit: Callable[[DataFrame, int], Predictor] = fit_dense,
 ) -> DataFrame:
     """Fit on the ``is_training`` examples, and add to the others the chance that ``label`` holds.
 
@@ -67,5 +75,5 @@ def predict_probability(
 
     featurize = featurizer(training).transform
     with cached(featurize(training).select("features", "label")) as vectors:
-        predict = fit(vectors, _PRIOR_ROWS / rows)
+        predict = fit(vectors, rows)
     return predict(featurize(later)).withColumn(output, repeatable(F.col("prediction")))

@@ -5,15 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (
-    ElementwiseProduct,
-    HashingTF,
-    Interaction,
-    RegexTokenizer,
-    VectorAssembler,
-)
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import HashingTF, Interaction, RegexTokenizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -116,16 +108,15 @@ def cluster_days(profiles: DataFrame, regimes: int = 4) -> DataFrame:
     return grouped.select(*STATION_DAY, "swing_c", regime.cast("int").alias("regime"))
 
 
-def _weighted_words(training: DataFrame) -> ElementwiseProduct:
-    """Scale every word by how much it tells under naive Bayes.
-
-    Under a penalty this scaling lets a few strong words stand out even in a small sample
-    (after Wang and Manning, 2012).
-    """
-    bayes = NaiveBayes(featuresCol="words", modelType="bernoulli").fit(training)
-    otherwise, if_warmer = bayes.theta.toArray()
-    scales = Vectors.dense(if_warmer - otherwise)
-    return ElementwiseProduct(scalingVec=scales, inputCol="words", outputCol="features")
+def _all_words(_: DataFrame) -> PipelineModel:
+    """Whether each word occurs, in any case. Words are hashed, so no vocabulary is gathered."""
+    words = RegexTokenizer(
+        inputCol="filtered_text", outputCol="words", pattern=r"\p{L}+", gaps=False
+    )
+    present = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True
+    )
+    return PipelineModel([words, present])
 
 
 def predict_warming(texts: DataFrame, ranges: DataFrame, first_predicted: date) -> DataFrame:
@@ -141,16 +132,9 @@ def predict_warming(texts: DataFrame, ranges: DataFrame, first_predicted: date)
         F.expr("next_high_f > high_f AS warmer"),
         (F.col("issue_date") < first_predicted).alias("is_training"),
     )
-    worded = PipelineModel(
-        [
-            RegexTokenizer(
-                inputCol="filtered_text", outputCol="tokens", pattern=r"\p{L}+", gaps=False
-            ),
-            HashingTF(inputCol="tokens", outputCol="words", numFeatures=_WORD_BUCKETS, binary=True),
-        ]
-    ).transform(materialized(examples, "warming-examples"))
+    examples = materialized(examples, "warming-examples")
     predicted = predict_probability(
-        worded, "warmer", _weighted_words, F.lit(0.5), "warmer_probability", fit_sparse
+        examples, "warmer", _all_words, F.lit(0.5), "warmer_probability", fit_sparse
     )
     return predicted.select("bulletin_path", "warmer", "warmer_probability")
 
