@@ -160,17 +160,18 @@ def _fit(terms: pa.Array, measured: pa.Table) -> ToxicityModel:
     fold_of = np.where(toxic, toxic.cumsum(), (~toxic).cumsum()) % _FOLDS
     folds = [fold_of == fold for fold in range(_FOLDS)]
 
-    unseen = [dense_features(style, hits, _weigh(hits, is_stem, toxic, ~fold)) for fold in folds]
-    features = np.choose(fold_of[:, None], unseen)
+    weigh = partial(_weigh, *hits.per_text(), is_stem, toxic)
+    *unseen, lexicons = [weigh(~fold) for fold in [*folds, np.zeros_like(toxic)]]
+    features = np.choose(fold_of[:, None], [dense_features(style, hits, some) for some in unseen])
     forests = [BoostedTrees.fit(features[~fold], toxic[~fold]) for fold in folds]
     margins = np.choose(fold_of, [forest.margins(features) for forest in forests])
-    lexicons = _weigh(hits, is_stem, toxic, np.ones_like(toxic))
     return ToxicityModel(terms, lexicons, forests, Isotonic.fit(margins, toxic))
 
 
-def _weigh(hits: Hits, is_stem: np.ndarray, toxic: np.ndarray, used: np.ndarray) -> np.ndarray:
+def _weigh(
+    owners: np.ndarray, terms: np.ndarray, is_stem: np.ndarray, toxic: np.ndarray, used: np.ndarray
+) -> np.ndarray:
     """For words and for stems: the chance that a term alone makes a ``used`` text toxic."""
-    owners, terms = hits.per_text()
     counted = used[owners]
     blamed = counted & toxic[owners]
     texts, in_toxic = (np.bincount(terms[m], minlength=len(is_stem)) for m in (counted, blamed))

@@ -136,6 +136,8 @@ class Chunk:
 
 def dense_features(style: np.ndarray, hits: Hits, lexicons: np.ndarray) -> np.ndarray:
     """For each lexicon (a row of term weights), the most of it in any passage; then the style."""
+    has_weight = lexicons.any(axis=0)[hits.terms]
+    hits = Hits(*[field[has_weight] for field in hits])
     counts = _passage_counts(style[:, 0].astype(np.int64))
     bounds, passage_words = bounds_of(counts), np.maximum(style[:, 0] / counts, 1)
     places = bounds[hits.owners] + hits.passages
