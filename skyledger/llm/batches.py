@@ -70,7 +70,7 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def cut_binaries(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The stretches of ``items`` between ``bounds``, each as one binary value."""
-    offsets = bounds.astype(np.int64) * items.itemsize
+    offsets = np.ascontiguousarray(bounds if items.itemsize == 1 else bounds * items.itemsize, "i8")
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(items))]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 

@@ -12,6 +12,7 @@ import json
 import os
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -36,8 +37,8 @@ ID_TYPE = np.dtype("<u4")
 
 _UNKNOWN, _LETTER, _NUMBER, _SYMBOL, _SPACE = range(5)
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
-_MEMO_BYTES = 80 << 20
-_MEMO_BYTES_PER_ENTRY = 120
+_MEMO_WORDS = 2_000_000
+_MEMO_BYTES_PER_VALUE = 20
 
 
 class Vocabulary:
@@ -119,7 +120,7 @@ class WordSplitter:
         return np.full(0x110000, _UNKNOWN, np.uint8)
 
     def _kinds(self, points: np.ndarray) -> np.ndarray:
-        """New characters are put to the pre-tokenizer, whose Unicode tables may not be Python's."""
+        """New characters are put to the pre-tokenizer, which has Unicode tables of its own."""
         split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
         for point in np.unique(points[self._known_kinds[points] == _UNKNOWN]).tolist():
             examples = zip("a1!", (_LETTER, _NUMBER, _SYMBOL))
@@ -128,13 +129,68 @@ class WordSplitter:
         return self._known_kinds[points]
 
 
+class _Shelf:
+    """An append-only list of binary values in buffers of fixed size. It starts with an empty one."""
+
+    def __init__(self):
+        self._data = np.empty(_MEMO_WORDS * _MEMO_BYTES_PER_VALUE, np.uint8)
+        self._bounds = np.zeros(_MEMO_WORDS + 1, np.int64)
+        self.size = 1
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        return cut_binaries(self._data, self._bounds[: self.size + 1]).take(entries)
+
+    def has_room(self, values: pa.Array) -> bool:
+        free_bytes = len(self._data) - self._bounds[self.size]
+        return self.size + len(values) <= _MEMO_WORDS and len(flat_bytes(values)[0]) <= free_bytes
+
+    def extend(self, values: pa.Array) -> None:
+        (data, bounds), end = flat_bytes(values), self._bounds[self.size]
+        self._data[end : end + len(data)] = data
+        self._bounds[self.size : self.size + len(bounds)] = end + bounds
+        self.size += len(values)
+
+
+class _WordMemo:
+    """The packed ids of words met before. A word's hash names one slot, and its bytes confirm it."""
+
+    def __init__(self):
+        self._weights = np.random.default_rng(0).integers(0, 2**32, 64, np.uint32)
+        self._forget()
+
+    def ids_of(self, words: pa.Array, encode_new: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        slots = self._slots(words)
+        entries = self._entries[slots]
+        is_new = pc.not_equal(self._words.take(entries), words)
+        known, new_words = self._ids.take(entries), words.filter(is_new)
+        if not len(new_words):
+            return known
+        new_ids = encode_new(new_words)
+        if self._words.has_room(new_words) and self._ids.has_room(new_ids):
+            self._entries[slots[np.asarray(is_new)]] = self._words.size + np.arange(len(new_words))
+            self._words.extend(new_words)
+            self._ids.extend(new_ids)
+        else:
+            self._forget()
+        return pc.replace_with_mask(known, is_new, new_ids)
+
+    def _slots(self, words: pa.Array) -> np.ndarray:
+        data, bounds = flat_bytes(words)
+        places = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
+        hashes = np.add.reduceat(self._weights[places & 63] * data, bounds[:-1], dtype=np.uint32)
+        return hashes % len(self._entries)
+
+    def _forget(self) -> None:
+        self._entries = np.zeros(3 * _MEMO_WORDS + 1, np.int32)
+        self._words, self._ids = _Shelf(), _Shelf()
+
+
 class WordEncoder(ABC):
     """Encodes texts word by word, with a memory of bounded size for the words already met."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self._splitter = WordSplitter(list(vocabulary.special_ids))
-        self._forget()
 
     @abstractmethod
     def encode_words(self, words: pa.Array) -> np.ndarray:
@@ -145,30 +201,24 @@ class WordEncoder(ABC):
         data, text_bounds = flat_bytes(texts)
         word_bounds = self._splitter.word_bounds(data, text_bounds)
         words = cut_binaries(data, word_bounds).dictionary_encode()
-        packed, bounds = flat_bytes(self._packed_ids(words.dictionary).take(words.indices))
+        distinct_ids = self._memo.ids_of(words.dictionary, self._packed_ids)
+        packed, bounds = flat_bytes(distinct_ids.take(words.indices))
         first_words = np.searchsorted(word_bounds, text_bounds)
         return packed.view(ID_TYPE), bounds[first_words] // ID_TYPE.itemsize
 
-    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._forget()
-        words = distinct.to_numpy(zero_copy_only=False)
-        packed = pa.array(list(map(self._memo.get, words.tolist())), pa.large_binary())
-        if not packed.null_count:
-            return packed
-        is_new = packed.is_null()
-        new_words = distinct.filter(is_new)
-        ids = self.encode_words(new_words).astype(ID_TYPE)
-        spelled = bounds_of(self.vocabulary.lengths[ids])
-        fresh = cut_binaries(ids, np.searchsorted(spelled, flat_bytes(new_words)[1]))
-        self._memo.update(zip(words[np.asarray(is_new)], fresh.to_numpy(zero_copy_only=False)))
-        self._memo_bytes += _MEMO_BYTES_PER_ENTRY * len(fresh) + spelled[-1] + ids.nbytes
-        return pc.replace_with_mask(packed, is_new, fresh)
-
-    def _forget(self) -> None:
-        specials = self.vocabulary.special_ids.items()
-        self._memo = {word: np.array(token_id, ID_TYPE).tobytes() for word, token_id in specials}
-        self._memo_bytes = 0
+    @cached_property
+    def _memo(self) -> _WordMemo:
+        return _WordMemo()
+
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        specials = self.vocabulary.special_ids
+        is_special = pc.is_in(words, pa.array(list(specials), words.type))
+        plain = words.filter(pc.invert(is_special))
+        ids = self.encode_words(plain).astype(ID_TYPE)
+        bounds = np.searchsorted(bounds_of(self.vocabulary.lengths[ids]), flat_bytes(plain)[1])
+        packed = pc.replace_with_mask(words, pc.invert(is_special), cut_binaries(ids, bounds))
+        ids = np.array([specials[word] for word in words.filter(is_special).to_pylist()], ID_TYPE)
+        return pc.replace_with_mask(packed, is_special, cut_binaries(ids, np.arange(len(ids) + 1)))
 
 
 class LibraryEncoder(WordEncoder):

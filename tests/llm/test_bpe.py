@@ -9,9 +9,24 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm import bpe, queries, tokens
-from tests.llm.support import ODD_ROWS, bag, documents, packed, table_rows
-
-TRICKY = ["'", "s", "re", "ll", " ", "  ", "\n", " ", "\x85", "7", "!", "aaa", "<|endoftext|>", "<|"]
+from tests.llm.support import ODD_ROWS, bag, documents, packed, prose, table_rows
+
+TRICKY = [
+    "'",
+    "s",
+    "re",
+    "ll",
+    " ",
+    "  ",
+    "\n",
+    " ",
+    "\x85",
+    "7",
+    "!",
+    "aaa",
+    "<|endoftext|>",
+    "<|",
+]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=10).map("".join)
 
 
@@ -32,9 +47,10 @@ def test_any_texts_get_the_ids_of_the_library(encoder, library_ids, texts):
 
 
 def test_long_words_and_a_full_memory(encoder, library_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "_MEMO_BYTES", 100)
-    draw = random.Random(1)
-    for text in ["a" * 3001, "".join(draw.choices("abcdefg", k=5000)), "=" * 999, "<|endoftext|>"]:
+    monkeypatch.setattr(tokens, "_MEMO_WORDS", 30)
+    encoder, draw = type(encoder)(encoder.vocabulary), random.Random(1)
+    long_words = ["a" * 3001, "".join(draw.choices("abcdefg", k=5000)), "=" * 999]
+    for text in [*long_words, "<|endoftext|>", *[prose(seed // 2, 9) for seed in range(40)]]:
         assert encoded(encoder, [text]) == [library_ids(text)]
 
 
@@ -52,7 +68,9 @@ def test_a_pair_is_compatible_exactly_if_its_text_merges_into_it(vocabulary, tok
 
 def test_only_words_with_an_incompatible_pair_are_merged(vocabulary, monkeypatch):
     encoder, merged = bpe.SpeculativeEncoder(vocabulary), set()
-    monkeypatch.setattr(encoder.rules, "merge_short_words", lambda _, at, word: merged.update(word[at]))
+    monkeypatch.setattr(
+        encoder.rules, "merge_short_words", lambda _, at, word: merged.update(word[at])
+    )
     encoder.encode_words(pa.array([b" the", b" theses", b" weather", b" thonnting"]))
     assert merged == {1, 3}
 
@@ -69,7 +87,9 @@ def test_the_report_equals_the_library(spark, small_tables, tokenizer, library_i
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
 def test_odd_rows_make_the_round_trip(spark, vocabulary, rows):
     decoded = bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary)
-    assert bag(decoded.select("doc_id", "text", "score")) == bag((n, t or "", "extra") for n, t in rows)
+    assert bag(decoded.select("doc_id", "text", "score")) == bag(
+        (n, t or "", "extra") for n, t in rows
+    )
 
 
 def test_broken_and_unknown_ids_decode_as_in_the_library(spark, vocabulary, tokenizer, library_ids):
