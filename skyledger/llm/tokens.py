@@ -130,7 +130,7 @@ class WordSplitter:
 
 
 class _Shelf:
-    """An append-only list of binary values in buffers of fixed size. It starts with an empty one."""
+    """An append-only list of binary values in fixed buffers. It starts with an empty one."""
 
     def __init__(self):
         self._data = np.empty(_MEMO_WORDS * _MEMO_BYTES_PER_VALUE, np.uint8)
@@ -152,7 +152,7 @@ class _Shelf:
 
 
 class _WordMemo:
-    """The packed ids of words met before. A word's hash names one slot, and its bytes confirm it."""
+    """The packed ids of words met before. A word's hash names a slot; its bytes confirm it."""
 
     def __init__(self):
         self._weights = np.random.default_rng(0).integers(0, 2**32, 64, np.uint32)
