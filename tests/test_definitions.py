@@ -3,11 +3,22 @@
 import pytest
 
 from skyledger.cli import available_queries
-from skyledger.definitions import is_defined
-from tests.support import assert_as_defined
+from skyledger.definitions import definition, is_defined
+from tests.support import assert_as_defined, connect, rows
 
 QUERIES = available_queries()
 
+HISTORY_OF_A_RUN = """
+    WITH polled AS (
+        SELECT station_id AS icao_id, obs_time, temp_c, 'zzz' AS file_path,
+               row_number() OVER (ORDER BY i.polled_at, poll_id, record_id) AS rec_no
+        FROM ingested i JOIN stations USING (station_id)
+        WHERE starts_with(record_id, station_id || '|')
+            AND timezone(tz, timezone('UTC', polled_at))::DATE <= $day
+    )
+    FROM stored UNION ALL BY NAME (SELECT *, record_pos AS rec_no FROM landed)
+    UNION ALL BY NAME FROM polled"""
+
 
 @pytest.mark.parametrize("name", list(filter(is_defined, QUERIES)))
 def test_query_equals_its_definition(spark, sample_tables, name):
@@ -25,3 +36,21 @@ def test_results_do_not_depend_on_session_settings(spark, small_tables, name):
     other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     other.conf.set("spark.sql.shuffle.partitions", "3")
     assert_as_defined(QUERIES[name](other, str(small_tables)), name, small_tables)
+
+
+def test_each_days_lookup_holds_the_model_of_that_days_history(spark, small_tables):
+    lookup = QUERIES["polls_to_market_lookup"](spark, str(small_tables))
+    columns = "station_id hour_local bucket_id avg_remaining p25 median p75 hist_samples".split()
+    found = set(rows(lookup, "event_date", *columns))
+    assert len({row[0] for row in found}) > 1
+    with connect(small_tables) as tables:
+        tables.execute("CREATE TABLE stored AS FROM observations; DROP VIEW observations")
+        tables.execute(f"CREATE TABLE ingested AS {definition('metar_incremental_ingest')}")
+        tables.execute(f"CREATE TABLE landed AS {definition('scan_observation_files')}")
+        for day, station in {row[:2] for row in found}:
+            tables.execute(
+                f"CREATE OR REPLACE TABLE observations AS {HISTORY_OF_A_RUN}", {"day": day}
+            )
+            model = tables.sql(definition("blended_rise_model")).select(*columns).fetchall()
+            expected = {(day, *row) for row in model if row[0] == station}
+            assert {row for row in found if row[:2] == (day, station)} == expected
