@@ -113,7 +113,7 @@ def briefs(arrivals: DataFrame, earlier_ranges: DataFrame | None = None) -> Data
         arrivals.withColumnRenamed("local_date", "market_date"),
         keys=day,
         order=ARRIVAL_ORDER,
-        slice_no=times.time_slice("landed_at", 10 * times.MINUTE),
+        slice_no=times.time_slice("landed_at", 4 * times.HOUR),
         totals={
             "max_c": (F.max, temp),
             "min_c": (F.min, temp),

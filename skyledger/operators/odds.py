@@ -30,21 +30,26 @@ def _per_list(lists: pa.Array, *names: str) -> Iterator[tuple[np.ndarray, ...]]:
 def _count_earlier_rises(histories: pa.Array, questions: pa.Array) -> pa.Array:
     """For each question, the samples before its day and the wins among them.
 
-    A summed-area table over a cell's days and distinct rises answers one with three look-ups.
+    One histogram of a cell's rises grows from each day that is asked about to the next.
     """
     samples, wins = [], []
     for (seen_on, seen, times), (asked_on, rise_from, rise_below) in zip(
         _per_list(histories, "day_no", "rise", "times"),
         _per_list(questions, "day_no", "rise_from", "rise_below"),
     ):
-        days, rises = np.unique(seen_on), np.unique(seen)
-        below = np.zeros((len(days) + 1, len(rises) + 1), dtype=np.int64)
-        below[days.searchsorted(seen_on) + 1, rises.searchsorted(seen) + 1] = times
-        below = below.cumsum(axis=0).cumsum(axis=1)
-        day = days.searchsorted(asked_on)
+        rises, by_day = np.unique(seen), np.argsort(seen_on)
+        days, day_of = np.unique(asked_on, return_inverse=True)
+        arrivals = np.split(by_day, seen_on[by_day].searchsorted(days))
+        asked_each_day = np.split(np.argsort(day_of), np.bincount(day_of).cumsum()[:-1])
         start, stop = rises.searchsorted(rise_from), rises.searchsorted(rise_below)
-        samples.append(below[day, -1])
-        wins.append(below[day, stop] - below[day, start])
+        histogram = np.zeros(len(rises) + 1, np.int64)
+        samples.append(np.empty(len(asked_on), np.int64))
+        wins.append(np.empty(len(asked_on), np.int64))
+        for arrived, asked in zip(arrivals, asked_each_day):
+            np.add.at(histogram, rises.searchsorted(seen[arrived]) + 1, times[arrived])
+            below = histogram.cumsum()
+            samples[-1][asked] = below[-1]
+            wins[-1][asked] = below[stop[asked]] - below[start[asked]]
     counts = [np.concatenate(samples), np.concatenate(wins).clip(min=0)]
     offsets = np.cumsum([0, *map(len, samples)], dtype=np.int32)
     answers = pa.StructArray.from_arrays(counts, ["samples", "wins"])

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.ordering import latest_per_key
 from skyledger.sources import paths
 
 
@@ -219,27 +218,3 @@ class CarriedState(_Store):
 
     def _slot(self, batch_id: int) -> str:
         return f"{self.path}/{('even', 'odd')[batch_id % 2]}"
-
-
-class DayState:
-    """One row per ``key`` and ``day``, which the micro-batches that touch it bring up to date.
-
-    A row is stored with the version before it, so a replayed batch finds what it found before.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, day: str):
-        self._table = DayTable(spark, path, f"{schema}, batch_id bigint", day)
-        self._key, self._day = key, day
-
-    def before(self, batch_id: int, days_of: DataFrame) -> DataFrame:
-        """The rows that earlier batches left for the days that occur in ``days_of``."""
-        versions = self._table.read().where(F.col("batch_id") < batch_id)
-        if self._table.is_loaded():
-            versions = on_days_of(versions, days_of, self._day)
-        return latest_per_key(versions, [self._key, self._day], ["batch_id"])
-
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows that this batch has changed."""
-        previous = self.before(batch_id, rows).join(rows, [self._key, self._day], "left_semi")
-        current = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._table.upsert(current.unionByName(previous), keys=[self._key])

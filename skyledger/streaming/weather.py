@@ -11,7 +11,7 @@ from skyledger.plans.weather import blended_rise_model
 from skyledger.schemas import TABLES
 from skyledger.session import cached
 from skyledger.sources.objects import write_objects
-from skyledger.sources.stores import days_in
+from skyledger.sources.stores import DayTable, days_in, on_days_of
 from skyledger.sources.tables import spread
 from skyledger.streaming.runner import StreamJob
 
@@ -46,7 +46,7 @@ class _PollIngest:
     def __init__(self, job: StreamJob, product: polls.Product):
         self.job, self.product = job, product
         self.arriving = polls.of_product(job.arriving.table("weather_polls"), product)
-        self._accepted = job.log("accepted", f"{_POLL_SCHEMA}, kept {product.kept_type}")
+        self.accepted = job.log("accepted", f"{_POLL_SCHEMA}, kept {product.kept_type}")
         self._unreadable = job.log("unreadable", f"{_POLL_SCHEMA}, body string")
         self._marks = job.state("marks", polls.MARK_SCHEMA)
 
@@ -56,8 +56,8 @@ class _PollIngest:
         with cached(polls.parse_responses(spread(batch, "poll_id"), self.product)) as responses:
             self._unreadable.append(polls.unreadable_responses(responses), batch_id)
             records = polls.new_records(responses, self.product, known)
-            self._accepted.append(polls.group_by_poll(records), batch_id)
-        kept = self._accepted.read(batch_id)
+            self.accepted.append(polls.group_by_poll(records), batch_id)
+        kept = self.accepted.read(batch_id)
         self._marks.save(polls.advance_marks(known, polls.ungroup(kept)), batch_id)
         return kept
 
@@ -69,7 +69,7 @@ class _PollIngest:
             write_objects(envelopes, lake_dir or self.job.root)
 
         self.job.for_each_batch(self.arriving, handle)
-        return polls.ungroup(self._accepted.read())
+        return polls.ungroup(self.accepted.read())
 
 
 def metar_incremental_ingest(
@@ -157,18 +157,22 @@ def observation_briefs(
 ) -> DataFrame:
     """Publish each arriving observation with its local day's high, low and count so far.
 
-    The job's state is one row per station and day. A batch reads those of the days that it touches,
-    so a report may be any number of days late.
+    The job's state is one row per station and day, of which a batch reads the days that it touches,
+    so a report may be any number of days late. A batch enters the state only once the next one
+    begins, and so finds it unchanged if it is replayed.
     """
     job = StreamJob(spark, "observation_briefs", data_dir, output_dir, every)
     briefs = job.log("briefs", BRIEF_SCHEMA, day="market_date")
-    ranges = job.day_state("ranges", RANGE_SCHEMA, key="station_id", day="market_date")
+    ranges = DayTable(spark, f"{job.root}/ranges", RANGE_SCHEMA, day="market_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrivals = observations.localize(batch, job.stations())
-        days = arrivals.selectExpr("local_date AS market_date")
-        briefs.append(observations.briefs(arrivals, ranges.before(batch_id, days)), batch_id)
-        ranges.save(observations.briefed_ranges(briefs.read(batch_id)), batch_id)
+        earlier = None
+        if batch_id:
+            ranges.upsert(observations.briefed_ranges(briefs.read(batch_id - 1)), ["station_id"])
+            days = arrivals.selectExpr("local_date AS market_date")
+            earlier = on_days_of(ranges.read(), days, "market_date")
+        briefs.append(observations.briefs(arrivals, earlier), batch_id)
 
     job.for_each_batch(job.arriving.table("observations"), handle)
     return briefs.read().drop("analysis_payload")
@@ -185,19 +189,25 @@ def live_contract_outlook(
     """
     job = StreamJob(spark, "contract_outlook", data_dir, output_dir, every)
     ingest = _PollIngest(job, polls.METAR)
-    polled_highs = job.day_state("day_highs", outlooks.DAY_HIGH_SCHEMA, "station_id", "local_date")
+    polled_highs = DayTable(spark, f"{job.root}/highs", outlooks.DAY_HIGH_SCHEMA, day="local_date")
     published = job.log("outlooks", OUTLOOK_SCHEMA)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        records = polls.observation_columns(polls.ungroup(ingest.accept(batch, batch_id)))
+    def reports_and_known_highs(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+        records = polls.observation_columns(polls.ungroup(kept))
         reports = outlooks.own_reports(records, job.stations())
-        known = polled_highs.before(batch_id, reports)
+        return reports, on_days_of(polled_highs.read(), reports, "local_date")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Highs take in a batch only once the next begins, so a replay cannot see its own.
+        if batch_id:
+            previous = reports_and_known_highs(ingest.accepted.read(batch_id - 1))
+            polled_highs.upsert(outlooks.day_highs(*previous), ["station_id"])
+        reports, known = reports_and_known_highs(ingest.accept(batch, batch_id))
         on_these_days = near_days("obs_time", days_in(reports, "local_date"))
         stored = job.static.table("observations").where(on_these_days)
         highs = outlooks.day_highs(observations.stage(stored, job.stations()), known)
         model, catalog = blended_rise_model(spark, data_dir), station_contracts(spark, data_dir)
         published.append(outlooks.outlooks(reports, highs, model, catalog), batch_id)
-        polled_highs.save(outlooks.day_highs(reports, known), batch_id)
 
     job.for_each_batch(ingest.arriving, handle)
     return published.read()

@@ -223,7 +223,7 @@ def test_briefs_carry_on_from_a_state_that_does_not_grow_with_the_batches(spark,
         (2, 15, 14),
         (3, 15, 13),
     ]
-    assert values(spark.read.parquet(f"{output}/observation_briefs/ranges"), "batch_id") == [1, 2]
+    assert values(spark.read.parquet(f"{output}/observation_briefs/ranges"), "matched_count") == [2]
 
 
 def test_a_batch_leaves_no_intermediate_table_behind(spark, data, output):
