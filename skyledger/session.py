@@ -76,6 +76,15 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_intermediate(_block_tables.get(), rows, purpose)
 
 
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for files that tasks write. It lasts as long as a :func:`materialized` table."""
+    path = run_folder(spark, purpose)
+    file_system, hadoop_path = resolve_path(spark, path)
+    file_system.mkdirs(hadoop_path)
+    _release_later(_block_tables.get(), spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 @contextmanager
 def releasing_intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Remove the tables that :func:`materialized` writes in the block as soon as the block ends.
@@ -98,11 +107,15 @@ def _write_intermediate(block_tables: list[str] | None, rows: DataFrame, purpose
     spark = rows.sparkSession
     path = run_folder(spark, purpose)
     rows.write.parquet(path)
+    _release_later(block_tables, spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _release_later(block_tables: list[str] | None, spark: SparkSession, own_path: str) -> None:
     if block_tables is None:
-        _remove_at_exit(spark, path)
+        _remove_at_exit(spark, own_path)
     else:
-        block_tables.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        block_tables.append(own_path)
 
 
 def _remove_at_exit(spark: SparkSession, own_path: str) -> None:
