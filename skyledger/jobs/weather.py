@@ -51,7 +51,7 @@ def polls_to_market_lookup(
     runs = outlooks.daily_runs(asked, stations)
     runs = materialized(runs.where(F.col("event_date") == day) if day else runs, "runs")
 
-    stored = observations.stage(_stored_reports(inputs, output_dir), stations)
+    stored = observations.stage(_stored_reports(inputs, asked, output_dir), stations)
     polled = observations.stage(_polled_reports(asked, output_dir), stations)
     models = outlooks.run_models(
         materialized(outlooks.run_histories(runs, stored, polled), "history")
@@ -64,9 +64,11 @@ def polls_to_market_lookup(
     )
 
 
-def _stored_reports(inputs: Inputs, output_dir: str) -> DataFrame:
+def _stored_reports(inputs: Inputs, asked: DataFrame, output_dir: str) -> DataFrame:
+    """All stored reports but for the polls' own envelopes, which may lie in the same lake."""
     files = _readable_files(inputs.lake("metar", may_be_absent=True), output_dir)
-    return inputs.table("observations").unionByName(weather_files.landed_observations(files))
+    reports = inputs.table("observations").unionByName(weather_files.landed_observations(files))
+    return reports.join(asked.select(polls.envelope_path(polls.METAR)), "file_path", "left_anti")
 
 
 def _polled_reports(asked: DataFrame, lake_dir: str) -> DataFrame:

@@ -135,7 +135,7 @@ def envelope_path(product: Product) -> Column:
     """Where a poll's envelope lies in the lake."""
     return F.format_string(
         f"raw/{product.name}/%s/incremental/%s_%019d.json",
-        F.regexp_replace("station_id", r"\W", "_"),
+        F.regexp_replace("station_id", "[^A-Za-z0-9]", "-"),
         replace_all(iso_text("polled_at"), {":": "-"}),
         "poll_id",
     ).alias("file_path")
