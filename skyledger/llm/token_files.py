@@ -49,6 +49,7 @@ _HEADER = "<4sIII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 _FRAMES = "shard int, file string, offset bigint, length bigint, n_tokens bigint"
+_IDS_PER_DECODING = 5_000_000
 
 
 class TokenFiles:
@@ -145,29 +146,43 @@ def _render_frame(documents: np.ndarray, ids: np.ndarray) -> tuple[bytes, int]:
     return b"".join([header, tables, *blocks]), len(ids)
 
 
-def _parse_frame(frame: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _parse_frame(frame: bytes) -> tuple[np.ndarray, list[bytes]]:
     magic, document_count, block_count, checksum = struct.unpack_from(_HEADER, frame)
     sizes_at = _HEADER_BYTES + document_count * _DOCUMENT.itemsize
     blocks_at = sizes_at + 4 * block_count
     if magic != _MAGIC or zlib.crc32(frame[_HEADER_BYTES:blocks_at]) != checksum:
         raise ValueError("A frame does not match its checksum")
     bounds = blocks_at + bounds_of(np.frombuffer(frame, "<u4", block_count, sizes_at))
-    ids = decode_blocks([frame[start:end] for start, end in pairwise(bounds.tolist())])
-    return np.frombuffer(frame, _DOCUMENT, document_count, _HEADER_BYTES), ids
+    blocks = [frame[start:end] for start, end in pairwise(bounds.tolist())]
+    return np.frombuffer(frame, _DOCUMENT, document_count, _HEADER_BYTES), blocks
 
 
 def _read_frames(folder: str, batches: Batches) -> Batches:
+    """Neighbouring frames are decoded together, since more lanes make each step cheaper per id."""
     file_system, base = open_root(folder)
-    for frame in chain.from_iterable(batch.to_pylist() for batch in batches):
+
+    def fetch(frame: dict) -> bytes:
         with file_system.open_input_file(f"{base}/{frame['file']}") as source:
-            documents, ids = _parse_frame(source.read_at(frame["length"], frame["offset"]))
-        bounds = bounds_of(documents["n_tokens"])
-        rows = pa.record_batch(
-            {
-                "doc_id": pa.array(documents["doc_id"].copy(), mask=documents["is_null"].copy()),
-                "start": frame["start"] + bounds[:-1],
-                "ids": cut_binaries(ids, bounds),
-            }
-        )
-        for portion in portions(np.diff(bounds) * ids.itemsize, CHUNK_BYTES):
-            yield rows[portion]
+            return source.read_at(frame["length"], frame["offset"])
+
+    for batch in batches:
+        for together in portions(batch["n_tokens"].to_numpy(), _IDS_PER_DECODING):
+            frames = batch[together].to_pylist()
+            tables, blocks = zip(*[_parse_frame(fetch(frame)) for frame in frames])
+            ids = decode_blocks(list(chain.from_iterable(blocks)))
+            parts = np.split(ids, np.cumsum([frame["n_tokens"] for frame in frames]))
+            for frame, documents, part in zip(frames, tables, parts):
+                yield from _document_rows(documents, part, frame["start"])
+
+
+def _document_rows(documents: np.ndarray, ids: np.ndarray, start: int) -> Batches:
+    bounds = bounds_of(documents["n_tokens"])
+    rows = pa.record_batch(
+        {
+            "doc_id": pa.array(documents["doc_id"].copy(), mask=documents["is_null"].copy()),
+            "start": start + bounds[:-1],
+            "ids": cut_binaries(ids, bounds),
+        }
+    )
+    for portion in portions(np.diff(bounds) * ids.itemsize, CHUNK_BYTES):
+        yield rows[portion]
