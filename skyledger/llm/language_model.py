@@ -4,8 +4,9 @@ A text's tokens are its words, with A to Z in lower case, and one end mark; the
 context of its first word. Words and n-grams are known by 64-bit hashes, their *keys*. Every n-gram
 of the training texts is counted, so the model grows with them, in *shards* by key range.
 
-A model within a size limit is broadcast, and texts are scored where they are read. For a larger one,
-each block of texts sends its distinct keys to the shards instead. Both ways give the same scores.
+A model within a size limit is broadcast to all workers by way of the shared folder, and texts are
+scored where they are read. For a larger one, each block of texts sends its distinct keys to the
+shards instead. Both ways give the same scores.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -30,6 +31,7 @@ from skyledger.llm import bloom
 from skyledger.llm.batches import (
     Batches,
     bounds_of,
+    broadcast,
     cut_binaries,
     replace_column,
     run_bounds,
@@ -38,12 +40,14 @@ from skyledger.llm.batches import (
     whole_text,
 )
 from skyledger.llm.shards import serve
-from skyledger.session import materialized
+from skyledger.session import intermediate_folder, materialized
+from skyledger.sources.objects import open_root, whole_file
 
 # The keys of words are even, and those of longer n-grams odd.
 _END = 0
 _KEYS_PER_FLUSH = 6_000_000
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
+_SHARD_PARTS = ("filter", "words", "counts")
 _SHARD = "shard int, filter binary, words binary, counts binary, tokens bigint"
 
 Lookup = tuple[np.ndarray, np.ndarray]
@@ -88,16 +92,52 @@ def score(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = 256
     """Per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     Both scores are log10 probabilities of the whole text: ``base_score`` under exact unigram counts
-    plus one half, ``score`` under the n-gram model. An empty text is its end mark alone, and a model
-    that has seen nothing gives every text 0.
+    plus one half, ``score`` under the n-gram model. An empty text is its end mark alone, and a
+    model that has seen nothing gives every text 0.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     size = F.sum(F.length("filter") + F.length("words") + F.length("counts"))
     if model.shards.agg(size).first()[0] > max_broadcast_bytes:
         return _score_by_exchange(texts, model)
-    context = docs.sparkSession.sparkContext
-    shards = {row.shard: context.broadcast(row.asDict()) for row in model.shards.toLocalIterator()}
-    return replace_column(texts, "text", partial(_score_in_place, model.totals, shards), _SCORES)
+    replica = _Replica(intermediate_folder(docs.sparkSession, "filters"), model.totals.shard_count)
+    model.shards.mapInArrow(replica.publish, "shard int").write.format("noop").save(mode="append")
+    shared = broadcast(docs.sparkSession, replica)
+    return replace_column(texts, "text", partial(_score_in_place, model.totals, shared), _SCORES)
+
+
+@dataclass
+class _Replica:
+    """A broadcast value that holds a whole model once a worker first uses it.
+
+    The bytes go from task to task through ``folder``, and never through the submitting process.
+    Where that folder is mounted they are memory-mapped, so a machine's workers share one copy.
+    """
+
+    folder: str
+    shard_count: int
+
+    def publish(self, batches: Batches) -> Batches:
+        file_system, base = open_root(self.folder)
+        for batch in batches:
+            for part in _SHARD_PARTS:
+                for shard, value in zip(batch["shard"].to_pylist(), batch[part]):
+                    with whole_file(file_system, f"{base}/{shard}.{part}") as stream:
+                        stream.write(value.as_buffer())
+            yield batch.select(["shard"])
+
+    @cached_property
+    def shards(self) -> list[dict[str, pa.Buffer]]:
+        file_system, base = open_root(self.folder)
+        opened = pa.memory_map if file_system.type_name == "local" else file_system.open_input_file
+
+        def load(name: str) -> pa.Buffer:
+            with opened(f"{base}/{name}") as file:
+                return file.read_buffer()
+
+        return [
+            {part: load(f"{shard}.{part}") for part in _SHARD_PARTS}
+            for shard in range(self.shard_count)
+        ]
 
 
 class _Grams:
@@ -184,7 +224,11 @@ def _build_shard(parts: pa.Table) -> pa.Table:
     firsts = run_bounds(keys[order])[:-1]
     keys, counts = keys[order[firsts]], np.add.reduceat(counts[order], firsts, dtype=np.int64)
     is_word = keys & 1 == 0
-    stored = {"filter": bloom.build(keys, counts), "words": keys[is_word], "counts": counts[is_word]}
+    stored = {
+        "filter": bloom.build(keys, counts),
+        "words": keys[is_word],
+        "counts": counts[is_word],
+    }
     columns = {name: [values.tobytes()] for name, values in stored.items()}
     return pa.table({"shard": parts["shard"][:1], **columns, "tokens": [counts[is_word].sum()]})
 
@@ -192,24 +236,26 @@ def _build_shard(parts: pa.Table) -> pa.Table:
 def _look_up(shard: dict, keys: np.ndarray) -> Lookup:
     """Each key's level in the filter, and its exact count if it is a known word."""
     words = np.frombuffer(shard["words"], np.uint64)
-    exact = np.zeros(len(keys), np.int64)
+    counts, exact = np.frombuffer(shard["counts"], np.int64), np.zeros(len(keys), np.int64)
     if len(words):
         asked = np.flatnonzero(keys & 1 == 0)
         places = np.minimum(np.searchsorted(words, keys[asked]), len(words) - 1)
-        exact[asked] = np.frombuffer(shard["counts"], np.int64)[places] * (words[places] == keys[asked])
+        exact[asked] = counts[places] * (words[places] == keys[asked])
     return bloom.read_levels(np.frombuffer(shard["filter"], np.uint64), keys), exact
 
 
-def _score_in_place(totals: Totals, shards: dict[int, Broadcast], texts: pa.Array) -> list:
+def _score_in_place(totals: Totals, replica: Broadcast, texts: pa.Array) -> list:
     question = _Question(texts, totals)
     parts = zip(question.shards.tolist(), np.split(question.keys, question.bounds[1:-1]))
-    return question.scores([_look_up(shards[shard].value, keys) for shard, keys in parts])
+    return question.scores([_look_up(replica.value.shards[shard], keys) for shard, keys in parts])
 
 
 def _score_by_exchange(texts: DataFrame, model: LanguageModel) -> DataFrame:
     block_schema = f"block string, rows array<{texts.schema.simpleString()}>"
     blocks = materialized(texts.mapInArrow(_form_blocks, block_schema), "text-blocks")
-    questions = blocks.mapInArrow(partial(_ask, model.totals), "block string, shard int, keys binary")
+    questions = blocks.mapInArrow(
+        partial(_ask, model.totals), "block string, shard int, keys binary"
+    )
     answer_schema = "block string, shard int, levels binary, exact binary"
     answers = serve(model.shards, questions, "shard", _answer, answer_schema)
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SCORES)])
@@ -236,8 +282,9 @@ def _answer(shards: pa.RecordBatch, questions: pa.RecordBatch) -> Batches:
     (shard,) = shards.to_pylist()
     asked = [np.frombuffer(keys, np.uint64) for keys in questions["keys"].to_pylist()]
     bounds = bounds_of(list(map(len, asked)))
-    levels, exact = (cut_binaries(found, bounds) for found in _look_up(shard, np.concatenate(asked)))
-    yield questions.drop_columns("keys").append_column("levels", levels).append_column("exact", exact)
+    found = [cut_binaries(values, bounds) for values in _look_up(shard, np.concatenate(asked))]
+    columns = [questions["block"], questions["shard"], *found]
+    yield pa.record_batch(columns, names=["block", "shard", "levels", "exact"])
 
 
 def _score_block(totals: Totals, answers: pa.RecordBatch, block: pa.RecordBatch) -> Batches:
