@@ -38,7 +38,7 @@ _TRIAL_IDS = 96
 _MOST_TRUST = (1 << _SCALE_BITS) * 255 // 256
 _CONTEXT_BITS = 12
 _CONTEXT_MIXER = 0x61C88647
-# So few blocks are modelled together when encoding that their tables stay in the processor's cache.
+# Whole stretches are worked on for so few lanes at once that their tables stay in the cache.
 _LANES_IN_CACHE = 32
 
 
@@ -72,8 +72,9 @@ class _Mixer:
         self._sizes = np.array(alphabet_sizes)
         self._first = bounds_of(alphabet_sizes)[:-1, None]
         self._first_slot, self._first_situation = lanes << _CONTEXT_BITS, lanes * 4
-        self._counts = np.ones(self._sizes.sum(), np.int64)
-        self._after_one = np.zeros(len(self._counts), np.int16)
+        self._counts = np.ones(self._sizes.sum(), np.int32)
+        self._symbols = np.concatenate([np.arange(size, dtype=np.int16) for size in alphabet_sizes])
+        self._after_one = np.zeros_like(self._symbols)
         # An entry is four check bits of the context's hash, and the twelve of a symbol.
         self._after_two = np.zeros(len(lanes) << _CONTEXT_BITS, np.uint16)
         self._outcomes = np.tile([32, 1, 1], (4 * len(lanes), 1))
@@ -82,11 +83,11 @@ class _Mixer:
     def predict(self, second_last: np.ndarray, last: np.ndarray) -> _Mixture:
         """The distribution of the symbol after these two."""
         guess1, guess2, situation = self._guess(second_last, last)
-        return _Mixture(guess1, guess2, *[values.take(situation) for values in self._mixtures])
+        return _Mixture(guess1, guess2, *[values[situation] for values in self._mixtures])
 
     def interval(self, mix: _Mixture, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of each symbol's part of the scale."""
-        tally = self._tallies.take(self._first + symbols)
+        tally = self._tallies[self._first + symbols]
         start, width = (tally >> 16) * mix.unit, (tally & 0xFFFF) * mix.unit
         for guess, weight in ((mix.guess1, mix.weight1), (mix.guess2, mix.weight2)):
             start += weight & guess - symbols >> 31
@@ -96,18 +97,17 @@ class _Mixer:
     def find(self, mix: _Mixture, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold ``points``, once the guesses' weights are taken out."""
         if self._symbol_at is None:
-            symbols = np.arange(len(self._counts)) - np.repeat(self._first, self._sizes)
-            self._symbol_at = np.repeat(symbols.astype(np.int16), self._counts)
+            self._symbol_at = np.repeat(self._symbols, self._counts)
         second_is_lower = mix.guess2 - mix.guess1 >> 31
         plain = points
         for guess, weight, weight_below in (
             (mix.guess1, mix.weight1, mix.weight2 & second_is_lower),
             (mix.guess2, mix.weight2, mix.weight1 & ~second_is_lower),
         ):
-            start = (self._tallies.take(self._first + guess) >> 16) * mix.unit + weight_below
+            start = (self._tallies[self._first + guess] >> 16) * mix.unit + weight_below
             plain = plain - _clip(points - start, weight)
         counted = _clip(plain // mix.unit, self._last_count)
-        return self._symbol_at.take(self._first_count + counted).astype(np.int32)
+        return self._symbol_at[self._first_count + counted].astype(np.int32)
 
     def learn(self, history: np.ndarray) -> None:
         """Adapt to a stretch of symbols, which are given after the two that came before them."""
@@ -117,34 +117,35 @@ class _Mixer:
         outcomes = np.bincount((3 * situation + best_order).ravel(), minlength=self._outcomes.size)
         self._outcomes += 4 * outcomes.reshape(-1, 3) - self._outcomes // 4
 
-        second_last, last, symbols = history[:, :-2], history[:, 1:-1], history[:, 2:]
-        slots, checks = self._hash(second_last, last)
-        self._after_two[slots] = (checks | symbols).astype(np.uint16)
-        self._after_one[self._first + last] = symbols.astype(np.int16)
-        self._counts += np.bincount((self._first + symbols).ravel(), minlength=len(self._counts))
+        for first in range(0, len(history), _LANES_IN_CACHE):
+            lanes = slice(first, first + _LANES_IN_CACHE)
+            last, symbols = history[lanes, 1:-1], history[lanes, 2:]
+            slots, checks = _context_hash(history[lanes, :-2], last)
+            self._after_two[self._first_slot[lanes] + slots] = (checks | symbols).astype(np.uint16)
+            self._after_one[self._first[lanes] + last] = symbols.astype(np.int16)
+            np.add.at(self._counts, (self._first[lanes] + symbols).ravel(), np.int32(1))
         self._settle()
 
     def _settle(self) -> None:
         """Derive the weights, and for each symbol the counts below it and its own."""
-        below = bounds_of(self._counts)
-        self._first_count = below[self._first]
-        below_in_lane = below[:-1] - np.repeat(self._first_count, self._sizes)
-        self._tallies = (below_in_lane << 16 | self._counts).astype(np.int32)
-        totals = below[self._first + self._sizes[:, None]] - self._first_count
-        self._last_count, self._symbol_at = (totals - 1).astype(np.int32), None
+        totals = np.add.reduceat(self._counts, self._first[:, 0], dtype=np.int32)
+        self._first_count, self._last_count = bounds_of(totals)[:-1, None], totals[:, None] - 1
+        # One running sum for all lanes, worked in place, that drops back where a lane begins.
+        self._tallies, self._symbol_at = self._counts.copy(), None
+        self._tallies[self._first[1:, 0]] -= totals[:-1]
+        self._tallies.cumsum(dtype=np.int32, out=self._tallies)
+        self._tallies -= self._counts
+        self._tallies <<= 16
+        self._tallies |= self._counts
         weights = self._outcomes.T[1:] * _MOST_TRUST // self._outcomes.sum(axis=1)
         units = ((1 << _SCALE_BITS) - weights.sum(axis=0)) // np.repeat(totals, 4)
         self._mixtures = [values.astype(np.int32) for values in (*weights, units)]
 
-    def _hash(self, second_last: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashed = (second_last << 12 | last) * _CONTEXT_MIXER
-        return self._first_slot + (hashed.view(np.uint32) >> 32 - _CONTEXT_BITS), hashed & 0xF000
-
     def _guess(self, second_last: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
-        slots, checks = self._hash(second_last, last)
-        entries = self._after_two.take(slots) ^ checks
+        slots, checks = _context_hash(second_last, last)
+        entries = self._after_two[self._first_slot + slots] ^ checks
         known = entries - BLOCK_IDS >> 31
-        guess1, guess2 = self._after_one.take(self._first + last).astype(np.int32), entries & known
+        guess1, guess2 = self._after_one[self._first + last].astype(np.int32), entries & known
         return guess1, guess2, self._first_situation + (known & 2 | (guess1 == guess2))
 
 
@@ -180,6 +181,12 @@ def decode_blocks(stored: Sequence[bytes]) -> np.ndarray:
     return np.concatenate(pieces)
 
 
+def _context_hash(second_last: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A context's slot in its lane's table, and its check bits."""
+    hashed = (second_last << 12 | last) * _CONTEXT_MIXER
+    return hashed.view(np.uint32) >> 32 - _CONTEXT_BITS, hashed & 0xF000
+
+
 def _clip(values: np.ndarray, most: np.ndarray) -> np.ndarray:
     return np.minimum(values & ~values >> 31, most)
 
@@ -200,7 +207,8 @@ def _intervals(symbols: np.ndarray, alphabet_sizes: list[int]) -> np.ndarray:
             mix = mixer.predict(known[:, :-2], known[:, 1:-1])
             starts, widths = mixer.interval(mix, known[:, 2:].copy())
             intervals[start:stop, 0, lanes], intervals[start:stop, 1, lanes] = starts.T, widths.T
-            mixer.learn(known)
+            if stop < symbols.shape[1]:
+                mixer.learn(known)
     return intervals
 
 
@@ -259,7 +267,8 @@ def _decode_lanes(blocks: list[_Block], mixer: _Mixer) -> np.ndarray:
             span[narrow] <<= 32
             code[narrow] = code[narrow] << 32 | upcoming.take(cursors[narrow], mode="clip")
             cursors[narrow] += 1
-        mixer.learn(history[first : stop + 2, :, 0].T.copy())
+        if stop < steps:
+            mixer.learn(history[first : stop + 2, :, 0].T.copy())
     return history[2:, :, 0].T.astype(np.int16, order="C")
 
 
