@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from math import isqrt
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +119,7 @@ class MultiIndex:
         )
         # Queries are small but costly, so their partitions must not be merged by size.
         tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shard_rows = min(shard_rows, ceil(self.cell_sizes.value.sum() / tasks))
         requests = asked.repartition(tasks, "vec_id").mapInArrow(
             partial(_route, self.quantiser, self.cell_sizes, shard_rows),
             "vec_id bigint, vector array<double>, shard bigint, cells array<bigint>",
