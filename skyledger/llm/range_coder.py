@@ -40,6 +40,8 @@ _CONTEXT_BITS = 12
 _CONTEXT_MIXER = 0x61C88647
 # Whole stretches are worked on for so few lanes at once that their tables stay in the cache.
 _LANES_IN_CACHE = 32
+# Operands of every step are arrays already, since NumPy would convert a plain number on each use.
+_SIGN, _HALF, _LOW_HALF = (np.array(number, np.int32) for number in (31, 16, 0xFFFF))
 
 
 class _Block(NamedTuple):
@@ -58,6 +60,26 @@ class _Mixture(NamedTuple):
     weight2: np.ndarray
     unit: np.ndarray
 
+    def interval(self, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and width of each symbol's part of the scale."""
+        start, width = (tallies >> _HALF) * self.unit, (tallies & _LOW_HALF) * self.unit
+        for guess, weight in ((self.guess1, self.weight1), (self.guess2, self.weight2)):
+            start += weight & guess - tallies >> _SIGN
+            width += weight * (guess == tallies)
+        return start, width
+
+    def count_at(self, points: np.ndarray) -> np.ndarray:
+        """Where ``points`` fall among the counts, once the guesses' weights are taken out."""
+        second_is_lower = self.guess2 - self.guess1 >> _SIGN
+        lower_weight = self.weight1 ^ (self.weight1 ^ self.weight2) & second_is_lower
+        for guess, weight in (
+            (np.minimum(self.guess1, self.guess2), lower_weight),
+            (np.maximum(self.guess1, self.guess2), self.weight1 + self.weight2 - lower_weight),
+        ):
+            start = (guess >> _HALF) * self.unit
+            points = np.maximum(points - weight, np.minimum(points, start))
+        return points // self.unit
+
 
 class _Mixer:
     """Predicts the next symbol, a place in its block's alphabet. Arrays have a row per lane.
@@ -65,88 +87,90 @@ class _Mixer:
     Orders 1 and 2 each guess the symbol that last followed their context, and order 0 gives every
     symbol its count so far. The three are mixed linearly. The weights follow each order's recent
     success, separately by whether order 2 knows its context and whether it agrees with order 1.
+
+    A symbol's *tally* holds the counts below it in the high half and its own in the low half.
+    Tallies compare as their symbols do, so guesses are given as tallies.
     """
 
     def __init__(self, alphabet_sizes: Sequence[int]):
-        lanes = np.arange(len(alphabet_sizes))[:, None]
-        self._sizes = np.array(alphabet_sizes)
-        self._first = bounds_of(alphabet_sizes)[:-1, None]
+        lanes = np.arange(len(alphabet_sizes), dtype=np.int32)[:, None]
+        self._first = bounds_of(alphabet_sizes)[:-1, None].astype(np.int32)
         self._first_slot, self._first_situation = lanes << _CONTEXT_BITS, lanes * 4
-        self._counts = np.ones(self._sizes.sum(), np.int32)
         self._symbols = np.concatenate([np.arange(size, dtype=np.int16) for size in alphabet_sizes])
-        self._after_one = np.zeros_like(self._symbols)
+        self._counts = np.ones(len(self._symbols), np.int32)
+        self._after_one = np.repeat(self._first, alphabet_sizes).astype(np.intp)
         # An entry is four check bits of the context's hash, and the twelve of a symbol.
         self._after_two = np.zeros(len(lanes) << _CONTEXT_BITS, np.uint16)
+        self._tallies = np.empty((len(self._symbols), 2), np.int32)
         self._outcomes = np.tile([32, 1, 1], (4 * len(lanes), 1))
         self._settle()
 
-    def predict(self, second_last: np.ndarray, last: np.ndarray) -> _Mixture:
-        """The distribution of the symbol after these two."""
-        guess1, guess2, situation = self._guess(second_last, last)
-        return _Mixture(guess1, guess2, *[values[situation] for values in self._mixtures])
+    def look_up(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each symbol's tally and order 1's guess after it, which share a cache line."""
+        pairs = self._tallies.take(self._first + symbols, axis=0)
+        return pairs[..., 0].copy(), pairs[..., 1].copy()
 
-    def interval(self, mix: _Mixture, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and width of each symbol's part of the scale."""
-        tally = self._tallies[self._first + symbols]
-        start, width = (tally >> 16) * mix.unit, (tally & 0xFFFF) * mix.unit
-        for guess, weight in ((mix.guess1, mix.weight1), (mix.guess2, mix.weight2)):
-            start += weight & guess - symbols >> 31
-            width += weight * (guess == symbols)
-        return start, width
+    def predict(self, second_last: np.ndarray, last: np.ndarray, guess1: np.ndarray) -> _Mixture:
+        """The distribution of the symbol after these two."""
+        guess2, situation = self._guess(second_last, last, guess1)
+        situation = situation.astype(np.intp)
+        return _Mixture(guess1, guess2, *[values.take(situation) for values in self._mixtures])
 
-    def find(self, mix: _Mixture, points: np.ndarray) -> np.ndarray:
-        """The symbols whose intervals hold ``points``, once the guesses' weights are taken out."""
+    def symbol_at(self, counted: np.ndarray) -> np.ndarray:
+        """The symbols that own these counts; a lane's last one for any number out of range."""
         if self._symbol_at is None:
             self._symbol_at = np.repeat(self._symbols, self._counts)
-        second_is_lower = mix.guess2 - mix.guess1 >> 31
-        plain = points
-        for guess, weight, weight_below in (
-            (mix.guess1, mix.weight1, mix.weight2 & second_is_lower),
-            (mix.guess2, mix.weight2, mix.weight1 & ~second_is_lower),
-        ):
-            start = (self._tallies[self._first + guess] >> 16) * mix.unit + weight_below
-            plain = plain - _clip(points - start, weight)
-        counted = _clip(plain // mix.unit, self._last_count)
-        return self._symbol_at[self._first_count + counted].astype(np.int32)
+        places = self._first_count + np.minimum(counted.view(np.uint32), self._last_count)
+        return self._symbol_at.take(places).astype(np.int32)
 
     def learn(self, history: np.ndarray) -> None:
         """Adapt to a stretch of symbols, which are given after the two that came before them."""
-        trial = history[:, -_TRIAL_IDS - 2 :]
-        guess1, guess2, situation = self._guess(trial[:, :-2], trial[:, 1:-1])
-        best_order = np.where(guess2 == trial[:, 2:], 2, guess1 == trial[:, 2:])
+        trial = history[:, -_TRIAL_IDS - 2 :].astype(np.int32)
+        tallies, guess1 = self.look_up(trial[:, 1:])
+        tallies, guess1 = tallies[:, 1:], guess1[:, :-1]
+        guess2, situation = self._guess(trial[:, :-2], trial[:, 1:-1], guess1)
+        best_order = np.where(guess2 == tallies, 2, guess1 == tallies)
         outcomes = np.bincount((3 * situation + best_order).ravel(), minlength=self._outcomes.size)
         self._outcomes += 4 * outcomes.reshape(-1, 3) - self._outcomes // 4
 
         for first in range(0, len(history), _LANES_IN_CACHE):
             lanes = slice(first, first + _LANES_IN_CACHE)
-            last, symbols = history[lanes, 1:-1], history[lanes, 2:]
-            slots, checks = _context_hash(history[lanes, :-2], last)
-            self._after_two[self._first_slot[lanes] + slots] = (checks | symbols).astype(np.uint16)
-            self._after_one[self._first[lanes] + last] = symbols.astype(np.int16)
-            np.add.at(self._counts, (self._first[lanes] + symbols).ravel(), np.int32(1))
+            symbols = history[lanes].astype(np.int32, copy=False)
+            slots, checks = _context_hash(symbols[:, :-2], symbols[:, 1:-1])
+            slots = (self._first_slot[lanes] + slots).astype(np.intp).ravel()
+            self._after_two[slots] = (checks | symbols[:, 2:]).astype(np.uint16).ravel()
+            places = self._first[lanes] + symbols
+            last, new = (some.astype(np.intp).ravel() for some in (places[:, 1:-1], places[:, 2:]))
+            self._after_one[last] = new
+            np.add.at(self._counts, new, np.int32(1))
         self._settle()
 
     def _settle(self) -> None:
-        """Derive the weights, and for each symbol the counts below it and its own."""
+        """Derive the weights and the tallies."""
         totals = np.add.reduceat(self._counts, self._first[:, 0], dtype=np.int32)
-        self._first_count, self._last_count = bounds_of(totals)[:-1, None], totals[:, None] - 1
+        self._first_count = bounds_of(totals)[:-1, None].astype(np.uint32)
+        self._last_count, self._symbol_at = (totals[:, None] - 1).view(np.uint32), None
         # One running sum for all lanes, worked in place, that drops back where a lane begins.
-        self._tallies, self._symbol_at = self._counts.copy(), None
-        self._tallies[self._first[1:, 0]] -= totals[:-1]
-        self._tallies.cumsum(dtype=np.int32, out=self._tallies)
-        self._tallies -= self._counts
-        self._tallies <<= 16
-        self._tallies |= self._counts
+        tallies = self._counts.copy()
+        tallies[self._first[1:, 0]] -= totals[:-1]
+        tallies.cumsum(dtype=np.int32, out=tallies)
+        tallies -= self._counts
+        tallies <<= _HALF
+        tallies |= self._counts
+        self._tallies[:, 0], self._tallies[:, 1] = tallies, tallies.take(self._after_one)
         weights = self._outcomes.T[1:] * _MOST_TRUST // self._outcomes.sum(axis=1)
         units = ((1 << _SCALE_BITS) - weights.sum(axis=0)) // np.repeat(totals, 4)
         self._mixtures = [values.astype(np.int32) for values in (*weights, units)]
 
-    def _guess(self, second_last: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _guess(
+        self, second_last: np.ndarray, last: np.ndarray, guess1: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Order 2's guess, and which of the lane's four sets of weights applies."""
         slots, checks = _context_hash(second_last, last)
-        entries = self._after_two[self._first_slot + slots] ^ checks
-        known = entries - BLOCK_IDS >> 31
-        guess1, guess2 = self._after_one[self._first + last].astype(np.int32), entries & known
-        return guess1, guess2, self._first_situation + (known & 2 | (guess1 == guess2))
+        entries = self._after_two.take(self._first_slot + slots) ^ checks
+        known = entries - BLOCK_IDS >> _SIGN
+        guess2 = self._tallies.take(self._first + (entries & known), axis=0)[..., 0].copy()
+        return guess2, self._first_situation - known - known + (guess1 == guess2)
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
@@ -184,11 +208,7 @@ def decode_blocks(stored: Sequence[bytes]) -> np.ndarray:
 def _context_hash(second_last: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A context's slot in its lane's table, and its check bits."""
     hashed = (second_last << 12 | last) * _CONTEXT_MIXER
-    return hashed.view(np.uint32) >> 32 - _CONTEXT_BITS, hashed & 0xF000
-
-
-def _clip(values: np.ndarray, most: np.ndarray) -> np.ndarray:
-    return np.minimum(values & ~values >> 31, most)
+    return (hashed.view(np.uint32) >> 32 - _CONTEXT_BITS).view(np.int32), hashed & 0xF000
 
 
 def _stretches(steps: int) -> Iterator[tuple[int, int]]:
@@ -204,8 +224,9 @@ def _intervals(symbols: np.ndarray, alphabet_sizes: list[int]) -> np.ndarray:
         history = np.pad(symbols[lanes], ((0, 0), (2, 0))).astype(np.int32)
         for start, stop in _stretches(symbols.shape[1]):
             known = history[:, start : stop + 2]
-            mix = mixer.predict(known[:, :-2], known[:, 1:-1])
-            starts, widths = mixer.interval(mix, known[:, 2:].copy())
+            tallies, guess1 = mixer.look_up(known[:, 1:])
+            mix = mixer.predict(known[:, :-2], known[:, 1:-1], guess1[:, :-1].copy())
+            starts, widths = mix.interval(tallies[:, 1:].copy())
             intervals[start:stop, 0, lanes], intervals[start:stop, 1, lanes] = starts.T, widths.T
             if stop < symbols.shape[1]:
                 mixer.learn(known)
@@ -254,22 +275,30 @@ def _decode_lanes(blocks: list[_Block], mixer: _Mixer) -> np.ndarray:
     upcoming = np.append(digits[1:-1] << _RANGE_FLOOR_BITS | digits[2:] >> 2, digits[-1:])
     span = np.full_like(code, _FULL_RANGE)
     steps = max(block.size for block in blocks)
-    history = np.zeros((steps + 2, len(blocks), 1), np.int32)
+    history = np.zeros((len(blocks), steps + 2), np.int16)
+    second_last = last = np.zeros((len(blocks), 1), np.int32)
     for first, stop in _stretches(steps):
-        for step in range(first, stop):
-            mix = mixer.predict(history[step], history[step + 1])
+        stretch = np.empty((stop - first, len(blocks), 1), np.int16)
+        _, guess1 = mixer.look_up(last)
+        for symbols in stretch:
+            mix = mixer.predict(second_last, last, guess1)
             span >>= _SCALE_BITS
-            history[step + 2] = mixer.find(mix, (code // span).astype(np.int32)[:, None])
-            start, width = mixer.interval(mix, history[step + 2])
+            counted = mix.count_at((code // span).astype(np.int32)[:, None])
+            second_last, last = last, mixer.symbol_at(counted)
+            symbols[:] = last
+            tallies, guess1 = mixer.look_up(last)
+            start, width = mix.interval(tallies)
             code -= span * start[:, 0]
             span *= width[:, 0]
             narrow = (span < _RANGE_FLOOR).nonzero()[0]
+            unread = cursors[narrow]
             span[narrow] <<= 32
-            code[narrow] = code[narrow] << 32 | upcoming.take(cursors[narrow], mode="clip")
-            cursors[narrow] += 1
+            code[narrow] = code[narrow] << 32 | upcoming.take(unread, mode="clip")
+            cursors[narrow] = unread + 1
+        history[:, first + 2 : stop + 2] = stretch[:, :, 0].T
         if stop < steps:
-            mixer.learn(history[first : stop + 2, :, 0].T.copy())
-    return history[2:, :, 0].T.astype(np.int16, order="C")
+            mixer.learn(history[:, first : stop + 2])
+    return history[:, 2:]
 
 
 def _pack(block: _Block) -> bytes:
