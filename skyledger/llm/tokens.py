@@ -14,7 +14,8 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -38,7 +39,12 @@ ID_TYPE = np.dtype("<u4")
 _UNKNOWN, _LETTER, _NUMBER, _SYMBOL, _SPACE = range(5)
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _MEMO_WORDS = 2_000_000
-_MEMO_BYTES_PER_VALUE = 20
+_MEMO_IDS_PER_WORD = 5
+_MEMO_SLOT_BITS = 23
+# A word's key is its bytes, filled up with one that UTF-8 never uses. Row n fills from byte n on.
+_KEY_BYTES = 16
+_KEY_FILLERS = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+_KEY_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 class Vocabulary:
@@ -129,60 +135,62 @@ class WordSplitter:
         return self._known_kinds[points]
 
 
-class _Shelf:
-    """An append-only list of binary values in fixed buffers. It starts with an empty one."""
-
-    def __init__(self):
-        self._data = np.empty(_MEMO_WORDS * _MEMO_BYTES_PER_VALUE, np.uint8)
-        self._bounds = np.zeros(_MEMO_WORDS + 1, np.int64)
-        self.size = 1
-
-    def take(self, entries: np.ndarray) -> pa.Array:
-        return cut_binaries(self._data, self._bounds[: self.size + 1]).take(entries)
-
-    def has_room(self, values: pa.Array) -> bool:
-        free_bytes = len(self._data) - self._bounds[self.size]
-        return self.size + len(values) <= _MEMO_WORDS and len(flat_bytes(values)[0]) <= free_bytes
-
-    def extend(self, values: pa.Array) -> None:
-        (data, bounds), end = flat_bytes(values), self._bounds[self.size]
-        self._data[end : end + len(data)] = data
-        self._bounds[self.size : self.size + len(bounds)] = end + bounds
-        self.size += len(values)
-
-
 class _WordMemo:
-    """The packed ids of words met before. A word's hash names a slot; its bytes confirm it."""
+    """The ids of words met before. The hash of a word's key names a slot; the key confirms it.
+
+    Words too long for a key are rare, and are encoded once for each chunk that holds them.
+    """
 
     def __init__(self):
-        self._weights = np.random.default_rng(0).integers(0, 2**32, 64, np.uint32)
-        self._forget()
-
-    def ids_of(self, words: pa.Array, encode_new: Callable[[pa.Array], pa.Array]) -> pa.Array:
-        slots = self._slots(words)
-        entries = self._entries[slots]
-        is_new = pc.not_equal(self._words.take(entries), words)
-        known, new_words = self._ids.take(entries), words.filter(is_new)
-        if not len(new_words):
-            return known
-        new_ids = encode_new(new_words)
-        if self._words.has_room(new_words) and self._ids.has_room(new_ids):
-            self._entries[slots[np.asarray(is_new)]] = self._words.size + np.arange(len(new_words))
-            self._words.extend(new_words)
-            self._ids.extend(new_ids)
-        else:
-            self._forget()
-        return pc.replace_with_mask(known, is_new, new_ids)
-
-    def _slots(self, words: pa.Array) -> np.ndarray:
-        data, bounds = flat_bytes(words)
-        places = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
-        hashes = np.add.reduceat(self._weights[places & 63] * data, bounds[:-1], dtype=np.uint32)
-        return hashes % len(self._entries)
+        self._forget(0, 0)
 
-    def _forget(self) -> None:
-        self._entries = np.zeros(3 * _MEMO_WORDS + 1, np.int32)
-        self._words, self._ids = _Shelf(), _Shelf()
+    def ids_of(
+        self, words: pa.Array, encode_new: Callable[[pa.Array], pa.Array]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids end to end, and their bounds. ``encode_new`` packs those of new words."""
+        data, bounds = flat_bytes(words)
+        # At worst every word is new, and each of its bytes becomes an id.
+        free_ids = len(self._ids) - self._bounds[self._size]
+        if len(words) > len(self._keys) - self._size or len(data) > free_ids:
+            self._forget(len(words), len(data))
+        keys = _word_keys(data, bounds)
+        hashes = keys[:, 0] * _KEY_MIXERS[0] + keys[:, 1] * _KEY_MIXERS[1]
+        slots = (hashes >> 64 - _MEMO_SLOT_BITS).view(np.int64)
+        entries = self._entries.take(slots)
+        differing = self._keys.take(entries, axis=0) != keys
+        missed = np.flatnonzero(differing[:, 0] | differing[:, 1])
+        if len(missed):
+            new = words.take(missed).dictionary_encode()
+            entries[missed] = self._size + new.indices.to_numpy()
+            self._append(encode_new(new.dictionary))
+            short = missed[bounds[missed + 1] - bounds[missed] < _KEY_BYTES]
+            self._entries[slots[short]], self._keys[entries[short]] = entries[short], keys[short]
+        return self._stored_ids(entries)
+
+    def _stored_ids(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts, ends = self._bounds.take(entries), self._bounds[1:].take(entries)
+        bounds = bounds_of(ends - starts)
+        # The place of an id is one more than that of the id before, but for a jump at each word.
+        places = np.ones(bounds[-1], np.intp)
+        starts[1:] -= ends[:-1] - 1
+        places[bounds[:-1]] = starts
+        return self._ids.take(places.cumsum(out=places)), bounds
+
+    def _append(self, packed_ids: pa.Array) -> None:
+        data, bounds = flat_bytes(packed_ids)
+        bounds = self._bounds[self._size] + bounds // ID_TYPE.itemsize
+        self._ids[bounds[0] : bounds[-1]] = data.view(ID_TYPE)
+        self._bounds[self._size : self._size + len(bounds)] = bounds
+        self._size += len(packed_ids)
+
+    def _forget(self, spare_words: int, spare_ids: int) -> None:
+        """Start anew with only the empty word, which every unused slot points to."""
+        self._entries = np.zeros(1 << _MEMO_SLOT_BITS, np.int32)
+        self._keys = np.empty((_MEMO_WORDS + spare_words, 2), np.uint64)
+        self._keys[0] = _KEY_FILLERS[0]
+        self._ids = np.empty(_MEMO_WORDS * _MEMO_IDS_PER_WORD + spare_ids, ID_TYPE)
+        self._bounds = np.zeros(len(self._keys) + 1, np.int64)
+        self._size = 1
 
 
 class WordEncoder(ABC):
@@ -200,11 +208,8 @@ class WordEncoder(ABC):
         """The ids of some texts end to end, and the bounds of each text's ids."""
         data, text_bounds = flat_bytes(texts)
         word_bounds = self._splitter.word_bounds(data, text_bounds)
-        words = cut_binaries(data, word_bounds).dictionary_encode()
-        distinct_ids = self._memo.ids_of(words.dictionary, self._packed_ids)
-        packed, bounds = flat_bytes(distinct_ids.take(words.indices))
-        first_words = np.searchsorted(word_bounds, text_bounds)
-        return packed.view(ID_TYPE), bounds[first_words] // ID_TYPE.itemsize
+        ids, bounds = self._memo.ids_of(cut_binaries(data, word_bounds), self._packed_ids)
+        return ids, bounds[np.searchsorted(word_bounds, text_bounds)]
 
     @cached_property
     def _memo(self) -> _WordMemo:
@@ -230,9 +235,10 @@ class LibraryEncoder(WordEncoder):
 
     def encode_words(self, words: pa.Array) -> np.ndarray:
         data, bounds = flat_bytes(words)
-        shown = np.array(_shown_characters(), "<u2")[data].tobytes().decode("utf-16-le")
-        encoded = (self._model.tokenize(shown[a:b]) for a, b in pairwise(bounds.tolist()))
-        return np.array([token.id for tokens in encoded for token in tokens])
+        # No byte is shown as a blank, so blanks can part the words.
+        points = np.insert(np.array(_shown_characters(), "<u2")[data], bounds[1:-1], ord(" "))
+        encoded = map(self._model.tokenize, points.tobytes().decode("utf-16-le").split(" "))
+        return np.fromiter(map(attrgetter("id"), chain.from_iterable(encoded)), ID_TYPE)
 
 
 def encode(docs: DataFrame, encoder: WordEncoder) -> DataFrame:
@@ -253,6 +259,15 @@ def id_count(ids: Column | str) -> Column:
     return (F.length(ids) / ID_TYPE.itemsize).cast("bigint")
 
 
+def _word_keys(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each word's key as a row of two numbers."""
+    padded = np.concatenate([data, np.zeros(_KEY_BYTES, np.uint8)])
+    windows = np.ndarray(len(data), f"V{_KEY_BYTES}", padded, strides=1)
+    keys = _KEY_FILLERS.take(np.diff(bounds), axis=0, mode="clip")
+    keys |= windows[bounds[:-1]].view(np.uint64).reshape(-1, 2)
+    return keys
+
+
 def _shown_characters() -> list[int]:
     """The code point that stands for each byte: itself if printable, else the next from 256 on."""
     spare = iter(range(256, 512))

@@ -54,6 +54,14 @@ def test_long_words_and_a_full_memory(encoder, library_ids, monkeypatch):
         assert encoded(encoder, [text]) == [library_ids(text)]
 
 
+def test_words_that_begin_alike_are_remembered_apart(encoder, library_ids):
+    stems = ["counterrevolutionaries"[:length] for length in range(1, 21)]
+    texts = [" ".join(stem + ending for stem in stems) for ending in ("", "s", "é", "")]
+    texts += ["!" + "\0" * length for length in range(20)]
+    for text in texts * 2:
+        assert encoded(encoder, [text]) == [library_ids(text)]
+
+
 def test_a_pair_is_compatible_exactly_if_its_text_merges_into_it(vocabulary, tokenizer):
     left, right = np.random.default_rng(3).integers(0, 3000, (2, 4000))
     right[:500] = left[:500]
