@@ -48,6 +48,15 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def with_changed_texts(docs: DataFrame, changed: Column) -> DataFrame:
+    """``docs`` with ``changed`` as ``text`` where it is not null, and any ``n_chars`` kept true."""
+    updates = {"text": F.coalesce(changed, docs["text"])}
+    if "n_chars" in docs.columns:
+        length = F.length(changed).cast(docs.schema["n_chars"].dataType)
+        updates["n_chars"] = F.coalesce(length, docs["n_chars"])
+    return docs.withColumns(updates)
+
+
 def bounds_of(sizes: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where each of some consecutive parts begins, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
