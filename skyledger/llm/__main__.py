@@ -5,6 +5,9 @@ from skyledger.llm import queries
 
 REPORTS = [
     queries.toxicity_scores,
+    queries.quality_scores,
+    queries.filter_interactions,
+    queries.repeating_runs,
     queries.exact_duplicates,
     queries.near_duplicates,
     queries.secret_spans,

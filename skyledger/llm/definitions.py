@@ -40,3 +40,45 @@ SELECT doc_id, count(*) AS n_tokens, count(c) AS n_known,
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id
 """
+
+FILTER_INTERACTIONS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS content,
+           regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+marks AS (SELECT doc_id, max(quality = 1) AS good, max(toxic = 1) AS toxic FROM labels GROUP BY 1),
+verdicts AS (
+    SELECT part, good, toxic, concat(
+        if(len(words) < 100, 'A', ''),
+        if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(content, '[A-Z]')) > 10 * length(content), 'C', ''),
+        if(regexp_matches(content, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY content), 'E', '')) AS failed
+    FROM texts LEFT JOIN marks USING (doc_id)
+),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x),
+steps AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order, unnest(range(1, 6))::INTEGER AS step
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+),
+outcomes AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           translate(failed, left(filter_order, step - 1), '') != failed AS gone
+    FROM (SELECT *, count(*) AS n FROM verdicts GROUP BY ALL), steps
+),
+counts AS (
+    SELECT part, filter_order, step, letter,
+           sum(if(NOT gone AND NOT fails, n, 0))::BIGINT AS kept,
+           sum(if(fails AND NOT gone, n, 0))::BIGINT AS removed,
+           sum(if(fails AND gone, n, 0))::BIGINT AS redundant,
+           sum(if(failed = letter, n, 0))::BIGINT AS unique_fails,
+           sum(if(fails AND NOT gone AND good, n, 0))::BIGINT AS good_lost,
+           sum(if(fails AND NOT gone AND toxic, n, 0))::BIGINT AS toxic_lost
+    FROM outcomes GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley,
+       letter AS "filter"
+FROM counts
+"""

@@ -74,7 +74,7 @@ def find_runs(text: Column, rule: RunRule = DEFAULT_RULE) -> Column:
     some run holds after its first period, and joins the rest by one space. A null or empty text has
     no run and collapses to the empty text. Very long texts are searched whole, for all periods.
     """
-    return per_text(partial(_findings, rule), _FINDINGS, text)
+    return per_text(partial(findings, rule), _FINDINGS, text)
 
 
 def collapse_runs(docs: DataFrame, rule: RunRule = DEFAULT_RULE) -> DataFrame:
@@ -86,7 +86,8 @@ def collapse_runs(docs: DataFrame, rule: RunRule = DEFAULT_RULE) -> DataFrame:
     return with_changed_texts(docs, F.when(F.size(found["runs"]) > 0, found["collapsed"]))
 
 
-def _findings(rule: RunRule, texts: pa.Array) -> pa.Array:
+def findings(rule: RunRule, texts: pa.Array) -> pa.Array:
+    """The values of :func:`find_runs` for one chunk of texts."""
     words = split_words(texts)
     bounds = bounds_of(np.bincount(words.owners, minlength=len(texts)))
     found = [set() for _ in range(len(texts))]

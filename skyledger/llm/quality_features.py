@@ -30,6 +30,7 @@ _WORD_WINDOW, _PHRASE_WINDOW = 30, 1000
 FEATURES = (
     "words",
     "word_length",
+    "brevity",
     *_CHARACTERS,
     "line_ends",
     "other_than_letters",
@@ -56,6 +57,7 @@ def features(texts: pa.Array) -> np.ndarray:
     data, bounds = flat_bytes(texts)
     *characters, line_ends = _count_characters(data, bounds, [*_CHARACTERS.values(), "\n"])
     rates = [
+        1 / np.maximum(counts, 1),
         *[found / np.maximum(np.diff(bounds), 1) for found in characters],
         line_ends / np.maximum(counts, 1),
         *[per_word(np.asarray(kind)[words.codes]) for kind in _word_kinds(words.distinct)],

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from skyledger.llm import (
     bpe,
     exact_dedup,
+    filter_audit,
     language_model,
     neighbours,
     packing,
+    periodic_runs,
+    quality,
     secret_scan,
     simhash,
     token_files,
@@ -142,10 +145,66 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def repeating_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loops in each document: how many, the most repetitive one, and what is left without."""
+    return run_report(_documents(spark, data_dir))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per row: its number of runs, that with the most repeats, and digests of runs and kept words.
+
+    Ties go to the first run, then to the shortest period. Without a run, its columns are null.
+    """
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        return F.when(run.length * best.period > best.length * run.period, run).otherwise(best)
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+
+    found = periodic_runs.find_runs(docs["text"], periodic_runs.RunRule(24, 3))
+    digested = docs.select("doc_id", found.alias("found")).select(
+        "doc_id",
+        F.size("found.runs").cast("bigint").alias("n_runs"),
+        F.aggregate("found.runs", F.get("found.runs", 0), more_repetitive).alias("best"),
+        F.sha2(F.array_join(F.transform("found.runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("found.collapsed", 256).alias("collapsed_sha256"),
+    )
+    return digested.selectExpr(
+        "doc_id",
+        "n_runs",
+        "best.*",
+        "1000 * best.length DIV best.period AS exponent_milli",
+        "runs_sha256",
+        "collapsed_sha256",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove per language, at each step of each of their 120 orders."""
+    docs = spread(read_table(spark, data_dir, "documents"), "doc_id")
+    verdicts = filter_audit.with_labels(
+        filter_audit.standard_verdicts(docs, part="lang"), read_table(spark, data_dir, "labels")
+    )
+    return filter_audit.audit(verdicts, filter_audit.STANDARD_FILTERS, filter_audit.STANDARD_MARKS)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good text, learned from the good ones not held out."""
+    held_out = _is_held_out(5, fold=0)
+    trusted = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out)
+    measured = quality.measure(_documents(spark, data_dir))
+    return (
+        quality.scores(measured, quality.train(measured, trusted))
+        .select("doc_id", held_out.alias("held_out"), "score")
+        .withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
 
 
-def _is_held_out(folds: int) -> Column:
+def _is_held_out(folds: int, fold: int = 1) -> Column:
     """Whether a document is in the one of ``folds`` parts that is kept back to measure a model."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
