@@ -1,8 +1,9 @@
 """Toxicity scores from gradient-boosted trees over dense features, isotonically calibrated.
 
 Two lexicons, of words and of stems, are learned from the labelled texts, so they fit any language.
-Spark counts all terms and keeps those that lean toxic. A noisy-or model then weighs them, which
-gives no credit to a word for merely occurring beside an insult.
+Spark counts all terms and keeps every one that leans toxic. A noisy-or model then weighs them,
+which gives no credit to a word for merely occurring beside an insult. Of the texts themselves, only
+a row of dense features each is gathered.
 
 A lexicon flatters the texts that it was learned from. So the trees are trained on features from
 lexicons that left each text's fold out, and the calibration on margins from trees that did too.
@@ -10,34 +11,32 @@ lexicons that left each text's fold out, and the calibration on margins from tre
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Batches, bounds_of, broadcast, per_text, text_chunks, whole_text
 from skyledger.llm.boosting import BoostedTrees, Isotonic
 from skyledger.llm.sampling import bounded_sample
-from skyledger.llm.toxicity_features import Chunk, Hits, dense_features
+from skyledger.llm.toxicity_features import Chunk, dense_features
 from skyledger.operators.ordering import first_per_key
 from skyledger.session import materialized, releasing_intermediates
 
 THRESHOLD = 0.7
 
 _FOLDS = 5
-# Bounds on the model: its terms, their length, and their occurrences in the training texts.
-_LEXICON_TERMS = 20_000
-_LONGEST_TERM = 64
-_LEXICON_HITS = 2_000_000
 # A term leans toxic if its toxic texts exceed chance by so many standard deviations.
-_SHORTLIST_SIGMAS, _LEXICON_SIGMAS = 2, 4
+_LEANING_SIGMAS = 4
 _PRIOR_CLEAN_TEXTS = 3
 _WEIGHING_STEPS = 25
+_TEXT_TERMS = "fold int, terms array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -62,21 +61,26 @@ class ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, max_texts: int = 30_000) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    At most ``max_texts`` distinct texts are used, drawn by hash. An id or text that has both labels
-    is toxic. Without at least two texts of each label, the model scores everything 0.
+    At most ``max_texts`` distinct texts are used, drawn by hash and taken whole however long. An
+    id or text that has both labels is toxic. Without at least two texts of each label, the model
+    scores everything 0.
     """
     untrained = ToxicityModel(pa.array([], pa.string()), np.zeros((2, 0)), [], None)
     with releasing_intermediates(docs.sparkSession):
         sample = _training_texts(docs, labels, max_texts)
-        size, toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
-        if min(toxic, size - toxic) < 2:
+        by_fold = sample.groupBy("fold").agg(F.count("*"), F.count_if("toxic")).collect()
+        sizes = np.zeros((2, _FOLDS), np.int64)
+        for fold, *counts in by_fold:
+            sizes[:, fold] = counts
+        texts, toxic = _without_each_fold(sizes.T).T
+        if min(toxic[-1], texts[-1] - toxic[-1]) < 2:
             return untrained
-        terms = _shortlist(sample, toxic / size)
-        measure = partial(_measure, broadcast(docs.sparkSession, terms))
+        terms, lexicons = _learn_lexicons(sample, toxic / texts)
+        measure = partial(_measure, broadcast(docs.sparkSession, (terms, lexicons)))
         measured = sample.mapInArrow(
-            measure, "text_hash bigint, toxic boolean, style array<double>, hits array<int>"
+            measure, "text_hash bigint, fold int, toxic boolean, features array<double>"
         )
-        return _fit(terms, measured.toArrow().sort_by("text_hash"))
+        return ToxicityModel(terms, lexicons[-1], *_fit(measured.toArrow().sort_by("text_hash")))
 
 
 def score_column(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
@@ -100,89 +104,123 @@ def _training_texts(docs: DataFrame, labels: DataFrame, max_texts: int) -> DataF
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = texts.select("toxic", whole_text().alias("text"), F.xxhash64("text").alias("text_hash"))
     sample = materialized(first_per_key(texts, ["text_hash"], [F.desc("toxic")]), "labelled")
-    if sample.count() <= max_texts:
-        return sample
-    # Rows that share an id have brought in more texts than ids were drawn.
-    last = sample.select("text_hash").orderBy("text_hash").limit(max_texts).agg(F.max("text_hash"))
-    return sample.where(F.col("text_hash") <= last.first()[0])
+    # Rows that share an id can bring in more texts than ids were drawn.
+    chosen = sample.select("text_hash", "toxic").orderBy("text_hash").limit(max_texts)
+    # Each label's texts are dealt out in turn, so that every fold leaves both labels behind.
+    turn = F.row_number().over(Window.partitionBy("toxic").orderBy("text_hash"))
+    folds = materialized(chosen.select("text_hash", (turn % _FOLDS).alias("fold")), "folds")
+    return sample.join(F.broadcast(folds), "text_hash")
+
 
+def _without_each_fold(per_fold: np.ndarray) -> np.ndarray:
+    """From a row of counts per fold: their sums without each fold, and last that of all."""
+    return per_fold.sum(axis=0) - np.vstack([per_fold, np.zeros_like(per_fold[:1])])
 
-def _sigmas(toxic, texts, base_rate: float):
-    """How far a term's toxic texts exceed chance, for Spark columns and arrays alike."""
-    return (toxic - texts * base_rate) / (texts * base_rate * (1 - base_rate) + 1e-9) ** 0.5
 
+def _learn_lexicons(sample: DataFrame, base_rates: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The terms, and the chance that each alone makes a text toxic, by expectation maximisation.
 
-def _shortlist(sample: DataFrame, base_rate: float) -> pa.Array:
-    """The terms that lean toxic most clearly, under a looser rule than any one lexicon applies."""
-    leaning = (
-        sample.mapInArrow(_count_terms, "term string, texts bigint, toxic bigint, hits bigint")
+    There is a pair of lexicons, of words and of stems, for each row of :func:`_without_each_fold`.
+    """
+    spark, leaning = sample.sparkSession, _leaning_terms(sample, base_rates)
+    terms = leaning["term"].combine_chunks()
+    texts, leans = (_rows(leaning[name], len(base_rates)).T[:, None] for name in ("texts", "leans"))
+    is_stem = np.array([term.endswith("-") for term in terms.to_pylist()], bool)
+    lexicons = 0.5 * (leans & np.array([~is_stem, is_stem]))
+    if not len(terms):
+        return terms, lexicons
+    find = partial(_find_terms, broadcast(spark, terms))
+    found = materialized(sample.where("toxic").mapInArrow(find, _TEXT_TERMS), "toxic-terms")
+    for _ in range(_WEIGHING_STEPS):
+        shares = found.mapInArrow(partial(_blame, lexicons, base_rates), "blame array<double>")
+        blame = _rows(shares.toArrow()["blame"], lexicons.size).sum(axis=0)
+        lexicons = blame.reshape(lexicons.shape) / (texts + _PRIOR_CLEAN_TEXTS)
+    return terms, lexicons
+
+
+def _leaning_terms(sample: DataFrame, base_rates: np.ndarray) -> pa.Table:
+    """Each ``term`` that ``leans`` toxic in some of the folds, with its number of ``texts``."""
+
+    def total(name: str) -> Column:
+        return F.array(*[F.sum(F.col(name)[n]) for n in range(len(base_rates))]).alias(name)
+
+    def leans(number: int, rate: float) -> Column:
+        texts, toxic = F.col("texts")[number], F.col("toxic")[number]
+        by_chance = texts * rate + _LEANING_SIGMAS * F.sqrt(texts * rate * (1 - rate))
+        return (toxic > 1) & (toxic >= by_chance)
+
+    return (
+        sample.mapInArrow(_count_terms, "term string, texts array<int>, toxic array<int>")
         .groupBy("term")
-        .agg(*[F.sum(name).alias(name) for name in ("texts", "toxic", "hits")])
-        .withColumn("sigmas", _sigmas(F.col("toxic"), F.col("texts"), base_rate))
-        .where((F.col("toxic") > 1) & (F.col("sigmas") >= _SHORTLIST_SIGMAS))
-        .where(F.length("term") <= _LONGEST_TERM)
+        .agg(total("texts"), total("toxic"))
+        .withColumn("leans", F.array(*starmap(leans, enumerate(base_rates.tolist()))))
+        .where(F.array_contains("leans", True))
+        .toArrow()
+        .sort_by("term")
     )
-    best = leaning.orderBy(F.desc("sigmas"), "term").limit(_LEXICON_TERMS).toArrow()
-    affordable = (best["hits"].to_numpy().cumsum() <= _LEXICON_HITS).sum()
-    return best["term"].combine_chunks()[:affordable]
 
 
-def _count_terms(batches: Batches) -> Batches:
+def _rows(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+    return np.asarray(lists.combine_chunks().flatten()).reshape(len(lists), width)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
+
+
+def _chunks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Chunk]]:
     for batch in batches:
         for rows in text_chunks(batch["text"]):
-            terms, hits = Chunk(batch["text"][rows]).all_hits()
-            owners, found = hits.per_text()
-            in_toxic = found[np.asarray(batch["toxic"][rows])[owners]]
-            counts = [np.bincount(f, minlength=len(terms)) for f in (found, in_toxic, hits.terms)]
-            yield pa.record_batch([terms, *counts], names=["term", "texts", "toxic", "hits"])
+            yield batch[rows], Chunk(batch["text"][rows])
 
 
-def _measure(terms: Broadcast, batches: Batches) -> Batches:
+def _count_terms(batches: Batches) -> Batches:
+    for rows, chunk in _chunks(batches):
+        terms, hits = chunk.all_hits()
+        owners, found = hits.per_text()
+        cells = rows["fold"].to_numpy()[owners] * len(terms) + found
+        counts = [
+            np.bincount(some, minlength=_FOLDS * len(terms)).reshape(_FOLDS, len(terms))
+            for some in (cells, cells[np.asarray(rows["toxic"])[owners]])
+        ]
+        sums = [_lists(_without_each_fold(per_fold).T.astype(np.int32)) for per_fold in counts]
+        yield pa.record_batch([terms, *sums], names=["term", "texts", "toxic"])
+
+
+def _find_terms(terms: Broadcast, batches: Batches) -> Batches:
+    for rows, chunk in _chunks(batches):
+        owners, found = chunk.hits(terms.value).per_text()
+        bounds = bounds_of(np.bincount(owners, minlength=chunk.size))
+        yield rows.select(["fold"]).append_column("terms", pa.ListArray.from_arrays(bounds, found))
+
+
+def _blame(lexicons: np.ndarray, base_rates: np.ndarray, batches: Batches) -> Batches:
+    """Each toxic text shares its blame among its terms and a small unexplained rest."""
+    blame = np.zeros_like(lexicons)
     for batch in batches:
-        for rows in text_chunks(batch["text"]):
-            chunk = Chunk(batch["text"][rows])
-            owners, *fields = chunk.hits(terms.value)
-            bounds = bounds_of(np.bincount(owners, minlength=chunk.size)) * len(fields)
-            hits = pa.ListArray.from_arrays(
-                bounds, np.column_stack(fields).astype(np.int32).ravel()
-            )
-            labelled, style = batch[rows].select(["text_hash", "toxic"]), list(chunk.style())
-            yield labelled.append_column("style", pa.array(style)).append_column("hits", hits)
-
-
-def _fit(terms: pa.Array, measured: pa.Table) -> ToxicityModel:
-    toxic = measured["toxic"].to_numpy()
-    style = pc.list_flatten(measured["style"]).to_numpy().reshape(len(toxic), -1)
-    fields = pc.list_flatten(measured["hits"]).to_numpy().reshape(-1, len(Hits._fields) - 1).T
-    hits = Hits(pc.list_parent_indices(measured["hits"]).to_numpy()[:: len(fields)], *fields)
-    is_stem = np.asarray(pc.ends_with(terms, "-"))
-    # Each label's texts are dealt out in turn, so that every fold leaves both labels behind.
-    fold_of = np.where(toxic, toxic.cumsum(), (~toxic).cumsum()) % _FOLDS
-    folds = [fold_of == fold for fold in range(_FOLDS)]
-
-    weigh = partial(_weigh, *hits.per_text(), is_stem, toxic)
-    *unseen, lexicons = [weigh(~fold) for fold in [*folds, np.zeros_like(toxic)]]
-    features = np.choose(fold_of[:, None], [dense_features(style, hits, some) for some in unseen])
-    forests = [BoostedTrees.fit(features[~fold], toxic[~fold]) for fold in folds]
-    margins = np.choose(fold_of, [forest.margins(features) for forest in forests])
-    return ToxicityModel(terms, lexicons, forests, Isotonic.fit(margins, toxic))
-
-
-def _weigh(
-    owners: np.ndarray, terms: np.ndarray, is_stem: np.ndarray, toxic: np.ndarray, used: np.ndarray
-) -> np.ndarray:
-    """For words and for stems: the chance that a term alone makes a ``used`` text toxic."""
-    counted = used[owners]
-    blamed = counted & toxic[owners]
-    texts, in_toxic = (np.bincount(terms[m], minlength=len(is_stem)) for m in (counted, blamed))
-    base_rate = toxic[used].mean()
-    leans = (in_toxic > 1) & (_sigmas(in_toxic, texts, base_rate) >= _LEXICON_SIGMAS)
-    owners, terms = owners[blamed], terms[blamed]
-    lexicons = 0.5 * np.array([leans & ~is_stem, leans & is_stem])
-    for weights in lexicons:
-        for _ in range(_WEIGHING_STEPS):
-            # Each toxic text shares its blame among its terms and a small unexplained rest.
-            harmless = np.exp(np.bincount(owners, np.log1p(-weights)[terms], len(toxic)))
-            blame = weights[terms] / (1 - harmless * (1 - base_rate / 10))[owners]
-            weights[:] = np.bincount(terms, blame, len(weights)) / (texts + _PRIOR_CLEAN_TEXTS)
-    return lexicons
+        owners = batch["terms"].value_parent_indices().to_numpy()
+        terms, folds = batch["terms"].flatten().to_numpy(), batch["fold"].to_numpy()[owners]
+        for left_out, kind in np.ndindex(lexicons.shape[:2]):
+            weights = lexicons[left_out, kind, terms] * (folds != left_out)
+            harmless = np.exp(np.bincount(owners, np.log1p(-weights)))
+            shares = weights / (1 - harmless * (1 - base_rates[left_out] / 10))[owners]
+            blame[left_out, kind] += np.bincount(terms, shares, lexicons.shape[2])
+    yield pa.record_batch({"blame": _lists(blame.reshape(1, -1))})
+
+
+def _measure(learned: Broadcast, batches: Batches) -> Batches:
+    """Each text's features under the lexicons that left its fold out."""
+    terms, lexicons = learned.value
+    for rows, chunk in _chunks(batches):
+        style, hits = chunk.style(), chunk.hits(terms)
+        by_fold = [dense_features(style, hits, unseen) for unseen in lexicons[:_FOLDS]]
+        features = _lists(np.choose(rows["fold"].to_numpy()[:, None], by_fold))
+        yield rows.select(["text_hash", "fold", "toxic"]).append_column("features", features)
+
+
+def _fit(measured: pa.Table) -> tuple[list[BoostedTrees], Isotonic]:
+    toxic, folds = measured["toxic"].to_numpy(), measured["fold"].to_numpy()
+    features = _rows(measured["features"], -1)
+    forests = [BoostedTrees.fit(features[folds != n], toxic[folds != n]) for n in range(_FOLDS)]
+    margins = np.choose(folds, [forest.margins(features) for forest in forests])
+    return forests, Isotonic.fit(margins, toxic)

@@ -7,7 +7,7 @@ import pytest
 
 from skyledger.llm import queries, toxicity
 from skyledger.llm.boosting import BoostedTrees, Isotonic
-from skyledger.llm.toxicity_features import Chunk
+from skyledger.llm.toxicity_features import Chunk, dense_features
 from tests.llm.support import ODD_ROWS, bag, documents, prose
 
 # The insults are made up for these tests.
@@ -96,6 +96,82 @@ def test_too_few_labels_reject_nothing_they_cannot_know(spark, marks):
     assert 0 <= model.score(pa.array([""]))[0].as_py() < toxicity.THRESHOLD
 
 
+def test_a_huge_labelled_text_takes_no_term_from_the_lexicon(spark):
+    slurs = [f"snorf{a}{b}" for a in "abcdef" for b in "abcde"] + ["snorfle" * 12]
+    rows = [(n, f"{prose(n, 6)} {slurs[n % 31] if n < 124 else ''}") for n in range(1200)]
+    huge = (-1, f"{' '.join(slurs[:30])} {prose(1, 200)} " * 1500)
+    marks = labels(spark, [(n, int(n < 124)) for n in range(-1, 1200)])
+    model = toxicity.train(documents(spark, [*rows, huge]), marks)
+    assert set(slurs) <= set(model.terms.to_pylist())
+    assert min(model.score(pa.array(slurs)).to_pylist()) >= toxicity.THRESHOLD
+
+
+def test_no_more_than_the_bound_of_texts_is_learned_from(spark, monkeypatch):
+    def note_and_fit(margins, marks, fit=Isotonic.fit):
+        sizes.append(len(marks))
+        return fit(margins, marks)
+
+    sizes, marks = [], labels(spark, [(n, n % 2) for n in range(30)])
+    monkeypatch.setattr(Isotonic, "fit", note_and_fit)
+    sharing_ids = documents(spark, [(n % 30, prose(n, n % 7)) for n in range(90)])
+    toxicity.train(sharing_ids, marks, max_texts=20)
+    assert not toxicity.train(documents(spark, []), marks).forests and sizes == [20]
+
+
+def test_lexicon_features_equal_a_loop_over_passages():
+    weights = {"snorfle": 0.9, "turnip": 0.2}
+    disguises = {"sn0rfle": "snorfle"}
+
+    def of_passage(words, places):
+        hits = [(n, disguises.get(words[n], words[n])) for n in places]
+        hits = [(n, term, weights[term]) for n, term in hits if term in weights]
+        distinct = sum({term: weight for _, term, weight in hits}.values())
+        strongest = max([weight for *_, weight in hits], default=0)
+        density = sum(weight for *_, weight in hits) * passages(words) / max(len(words), 1)
+        aimed = sum(weight for n, _, weight in hits if "you" in words[max(n - 4, 0) : n + 5])
+        disguised = sum(weight for n, _, weight in hits if words[n] in disguises)
+        return [density, distinct, strongest, distinct - strongest, aimed, disguised]
+
+    def passages(words):
+        return max(1, -(-len(words) // 256))
+
+    def of_text(words):
+        parts = [[] for _ in range(passages(words))]
+        for place in range(len(words)):
+            parts[place * len(parts) // len(words)].append(place)
+        return np.max([of_passage(words, places) for places in parts], axis=0)
+
+    draw, choices = random.Random(1), [*weights, *disguises, "you", *["to"] * 60]
+    texts = [draw.choices(choices, k=size) for size in (0, 1, 40, 256, 257, 900, 3000)]
+    chunk = Chunk(pa.array(map(" ".join, texts)))
+    lexicon = np.array([list(weights.values())])
+    found = dense_features(chunk.style(), chunk.hits(pa.array(list(weights))), lexicon)
+    np.testing.assert_allclose(found[:, :6], list(map(of_text, texts)), atol=1e-12)
+
+
+def test_margins_and_calibration_equal_their_definitions():
+    def walk(features, thresholds, leaves, row, node=1):
+        if node >= len(leaves):
+            return leaves[node - len(leaves)]
+        goes_right = int(row[features[node]] > thresholds[node])
+        return walk(features, thresholds, leaves, row, 2 * node + goes_right)
+
+    draw = np.random.default_rng(2)
+    rows = draw.random((60, 3))
+    marks = rows[:, 0] > draw.random(60)
+    forest = BoostedTrees.fit(rows, marks)
+    trees = list(zip(forest.features, forest.thresholds, forest.leaves))
+    walked = [forest.bias + sum(walk(*tree, row) for tree in trees) for row in rows]
+    assert forest.margins(rows) == pytest.approx(walked)
+
+    in_order, margins = marks[rows[:, 0].argsort()], np.sort(rows[:, 0])
+    minimax = [
+        max(min(in_order[a : b + 1].mean() for b in range(n, 60)) for a in range(n + 1))
+        for n in range(60)
+    ]
+    assert Isotonic.fit(margins, in_order).chances(margins) == pytest.approx(minimax, abs=0.001)
+
+
 def test_trees_learn_an_interaction_and_calibration_pools_reversals():
     rows = np.random.default_rng(1).random((2000, 3))
     marks = (rows[:, 0] > 0.3) ^ (rows[:, 1] > 0.6)
