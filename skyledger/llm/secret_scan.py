@@ -18,7 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import bounds_of, broadcast, flat_bytes, per_text, whole_text
+from skyledger.llm.batches import (
+    bounds_of,
+    broadcast,
+    flat_bytes,
+    per_text,
+    whole_text,
+    with_changed_texts,
+)
 from skyledger.llm.sampling import bounded_sample
 
 
@@ -74,14 +81,20 @@ class SecretScanner:
     shortest: int = 16
     bits: float = 20.0
 
-    def spans(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-        """Per text: kind, start and end in code points, by start and then in the order of KINDS."""
+    def spans(self, texts: pa.Array, with_names: bool = True) -> list[list[tuple[str, int, int]]]:
+        """Per text: kind, start and end in code points, by start and then in the order of KINDS.
+
+        An assignment begins at its name, or else at the secret value.
+        """
         found = [[] for _ in range(len(texts))]
         for rule in _RULES:
             for row in np.flatnonzero(pc.match_substring_regex(texts, rule.hint)):
                 matches = re.finditer(rule.pattern, texts[row].as_py(), re.ASCII)
-                spans = [match.span(match.lastindex) for match in matches]
-                found[row] += [(rule.kind, a, b) for a, b in spans if b - a >= rule.shortest]
+                found[row] += [
+                    (rule.kind, *match.span(0 if with_names else match.lastindex))
+                    for match in matches
+                    if len(match[match.lastindex]) >= rule.shortest
+                ]
         for row, spans in self._random_spans(texts).items():
             covered = np.zeros(spans[-1][1], bool)
             for _, start, end in found[row]:
@@ -176,21 +189,17 @@ def spans_column(spark: SparkSession, scanner: SecretScanner, text: Column) -> C
 def redact(docs: DataFrame, scanner: SecretScanner, placeholder: str = "[REDACTED]") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced, and ``n_chars``, if present, kept true.
 
-    All rows stay. Those without a secret, null texts among them, are unchanged.
+    All rows stay. Those without a secret, null texts among them, are unchanged. An assignment keeps
+    its name. Very long texts are scanned to their end.
     """
     shared = broadcast(docs.sparkSession, scanner)
 
     def changed_texts(texts: pa.Array) -> pa.Array:
-        found = zip(texts, shared.value.spans(texts))
+        found = zip(texts, shared.value.spans(texts, with_names=False))
         changed = [_masked(t.as_py(), spans, placeholder) if spans else None for t, spans in found]
         return pa.array(changed, pa.string())
 
-    changed = per_text(changed_texts, "string", docs["text"])
-    updates = {"text": F.coalesce(changed, docs["text"])}
-    if "n_chars" in docs.columns:
-        length = F.length(changed).cast(docs.schema["n_chars"].dataType)
-        updates["n_chars"] = F.coalesce(length, docs["n_chars"])
-    return docs.withColumns(updates)
+    return with_changed_texts(docs, per_text(changed_texts, "string", docs["text"]))
 
 
 def _masked(text: str, spans: list[tuple[str, int, int]], placeholder: str) -> str:

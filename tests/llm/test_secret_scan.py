@@ -4,6 +4,7 @@ import re
 import string
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ ORDINARY = """
 
 def by_patterns(text):
     found = [
-        (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, shortest) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -57,11 +58,20 @@ def test_the_report_holds_all_pattern_matches_and_leaves_prose_alone(spark, samp
     assert bag(queries.secret_spans(spark, str(sample_tables))) == bag(expected)
 
 
+def test_the_report_adds_a_key_that_no_pattern_names(spark, tmp_path):
+    rows = [*ODD_ROWS, (7, f"token: {UNNAMED[::-1]} or {UNNAMED}")]
+    pq.write_table(pa.table(list(zip(*rows)), ["doc_id", "text"]), tmp_path / "documents.parquet")
+    report = queries.secret_spans(spark, str(tmp_path)).select("doc_id", "base_sha256", "spans")
+    planted = (7, hashlib.sha256(b"assign:0:31").hexdigest(), "assign:0:31,random:35:59")
+    clean = [(doc_id, hashlib.sha256().hexdigest(), "") for doc_id, _ in ODD_ROWS]
+    assert bag(report) == bag([*clean, planted])
+
+
 @pytest.mark.parametrize(
     ("text", "spans"),
     [
-        (f'😀 Token = "{HEX}"', [("assign", 11, 43), ("hex", 11, 43)]),
-        ("API_KEY:abcdefgh apikey='abcdefg'", [("assign", 8, 16)]),
+        (f'😀 Token = "{HEX}"', [("assign", 2, 43), ("hex", 11, 43)]),
+        ("API_KEY:abcdefgh apikey='abcdefg'", [("assign", 0, 16)]),
         ("token=secret: abcdefghi", []),
         ("toKen=abcdefghi", []),
         (f"{ACCESS} {HEX}", [("access", 0, 16), ("hex", 17, 49)]),
