@@ -7,6 +7,7 @@ until it has seen enough entries, which are then reranked by their exact cosine.
 How many are enough depends on the data, so it is measured: sampled rows are searched by brute
 force, and queries go as deep as it takes to find the wanted share of those rows' true neighbours.
 Entries lie in *shards* of equal size in cell order, so a crowded cell simply spans several of them.
+A shard that many queries visit is served in as many copies as they need.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from math import ceil, isqrt
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Batches, bounds_of, broadcast, run_bounds
 from skyledger.llm.sampling import bounded_sample
-from skyledger.llm.shards import serve
+from skyledger.llm.shards import serve_in_copies
 from skyledger.session import materialized
 
 _ROWS_PER_CELL = 16
@@ -127,7 +128,8 @@ class MultiIndex:
         entries = self.entries.mapInArrow(
             partial(_deal, self.cell_sizes, shard_rows), f"{_ENTRIES}, shard bigint"
         )
-        return _ranked(serve(entries, requests, "shard", partial(_rerank, k), _MATCHES), k)
+        rerank, load = partial(_rerank, k), max(shard_rows, _ROWS_AT_ONCE)
+        return _ranked(serve_in_copies(entries, requests, "shard", rerank, _MATCHES, load), k)
 
 
 def nearest_neighbours(
@@ -141,21 +143,22 @@ def nearest_neighbours(
     """``query_id``, ``rank``, ``vec_id`` and cosine ``score`` of each query's ``k`` nearest found.
 
     Both inputs have ``vec_id`` and ``embedding``. Ties go to the smaller id. A row takes no part if
-    its id is null, or its vector is null, zero, holds a null or non-finite value, or is not of the
-    commonest length in ``rows``. Repeated rows are separate candidates, but never for their own id,
-    and a repeated query id is answered once, for its least vector.
+    its id is null, or its vector is null, zero, or holds a null or non-finite value. Vectors of
+    different lengths have no cosine, so each length has an index of its own. Repeated rows are
+    separate candidates, but never for their own id, and a repeated query id is answered once, for
+    its least vector.
     """
     rows, queries = _usable(rows), _usable(queries)
-    lengths = rows.groupBy(F.size("vector").alias("length")).agg(
-        F.count("*").alias("rows"), F.approx_count_distinct("vec_id").alias("ids")
-    )
-    commonest = lengths.orderBy(F.desc("rows"), "length").first()
-    if commonest is None:
-        found = _ranked(rows.sparkSession.createDataFrame([], _MATCHES), k)
-    else:
-        fits = F.size("vector") == commonest["length"]
-        index = MultiIndex.build(rows.where(fits), commonest["ids"], max_sample)
-        found = index.search(queries.where(fits), k, index.depth_for(k, recall), shard_rows)
+    length = F.size("vector").alias("length")
+    least = queries.groupBy("vec_id").agg(F.size(F.min("vector")).alias("length"))
+    queries = queries.withColumn("length", length).join(least, least.columns, "left_semi")
+    sizes = rows.groupBy(length).agg(F.approx_count_distinct("vec_id"))
+    answers = [_ranked(rows.sparkSession.createDataFrame([], _MATCHES).limit(0), k)]
+    for wanted, size in sizes.join(least.select("length").distinct(), "length").collect():
+        index = MultiIndex.build(rows.where(F.size("vector") == wanted), size, max_sample)
+        asked = queries.where(F.col("length") == wanted)
+        answers.append(index.search(asked, k, index.depth_for(k, recall), shard_rows))
+    found = reduce(DataFrame.union, answers)
     return found.select("query_id", "rank", "vec_id", "score")
 
 

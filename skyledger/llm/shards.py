@@ -8,11 +8,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.llm.batches import Batches, run_bounds
+from skyledger.llm.joins import join_groups
+from skyledger.session import materialized
 
 Answer = Callable[[pa.RecordBatch, pa.RecordBatch], Batches]
 
@@ -35,6 +37,28 @@ def serve(
     )
 
 
+def serve_in_copies(
+    entries: DataFrame,
+    requests: DataFrame,
+    key: str,
+    answer: Answer,
+    schema: StructType | str,
+    load: int,
+) -> DataFrame:
+    """Like :func:`serve`, with a copy of a key's entries for about every ``load`` requests."""
+    requests = materialized(requests, "requests")
+    demand = materialized(requests.groupBy(key).agg(F.count("*").alias("group_size")), "demand")
+    copies = F.ceil(F.col("group_size") / load)
+
+    def addressed(rows: DataFrame, copy: Column) -> DataFrame:
+        numbered = join_groups(rows, demand, key).withColumn("_copy", copy)
+        return numbered.select(*rows.columns, F.concat_ws("/", key, "_copy").alias("_address"))
+
+    held = addressed(entries, F.explode(F.sequence(F.lit(0), copies - 1)))
+    streamed = addressed(requests, F.pmod(F.xxhash64(*requests.columns), copies))
+    return serve(held, streamed, "_address", answer, schema)
+
+
 def _serve_sorted(key: str, answer: Answer, batches: Batches) -> Batches:
     current, held = None, []
     for batch in batches:

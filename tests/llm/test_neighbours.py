@@ -1,7 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from skyledger.llm import neighbours, queries
+from skyledger.llm import neighbours, queries, shards
 from tests.llm.support import table_rows, with_clashes
 
 
@@ -63,12 +64,34 @@ def test_ties_in_a_crowded_cell_go_to_the_smallest_ids(shuffling_spark):
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-1e300, 0.0]), (2, [3e-300, 4e-300])]
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0], [1.0, 0.0, 0.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0]]
     rows = embeddings(spark, [*usable, *enumerate(unusable, 3), (None, [1.0, 0.0])])
     found = neighbours.nearest_neighbours(rows, rows.where("vec_id NOT IN (1, 2)"))
     assert found.orderBy("rank").collect() == [(0, 1, 2, pytest.approx(0.6)), (0, 2, 1, -1.0)]
 
 
+def test_each_length_is_searched_on_its_own(spark):
+    short = [(n, [1.0, float(n)]) for n in range(3)]
+    others = [(3, [3.0, 4.0, 0.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0] * 4), (3, [8.0, 8.0])]
+    rows = embeddings(spark, short + others)
+    found = neighbours.nearest_neighbours(rows, rows.where("vec_id IN (0, 3, 5)"))
+    ranked = sorted(row[:3] for row in found.collect())
+    assert ranked == [(0, 1, 1), (0, 2, 3), (0, 3, 2), (3, 1, 4)]
+
+
+def test_the_requests_for_a_popular_shard_are_shared_out_over_copies(shuffling_spark):
+    def answer(entries, requests):
+        held = [sum(entries["id"].to_pylist())] * len(requests)
+        yield pa.record_batch([requests["id"], requests["_address"], held], ["id", "copy", "held"])
+
+    entries = shuffling_spark.range(9, numPartitions=1).selectExpr("id", "id % 3 AS shard")
+    requests = shuffling_spark.range(401, numPartitions=2).selectExpr("id", "id DIV 400 AS shard")
+    schema = "id bigint, copy string, held bigint"
+    served = shards.serve_in_copies(entries, requests, "shard", answer, schema, 50).toPandas()
+    assert served.sort_values("id").held.tolist() == [0 + 3 + 6] * 400 + [1 + 4 + 7]
+    assert served["copy"].nunique() == 9 and served["copy"].value_counts().max() < 75
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [2.0])]])
 def test_without_candidates_there_are_no_neighbours(spark, rows):
     table = embeddings(spark, rows)
