@@ -4,15 +4,15 @@ A text's tokens are its words, with A to Z in lower case, and one end mark; the
 context of its first word. Words and n-grams are known by 64-bit hashes, their *keys*. Every n-gram
 of the training texts is counted, so the model grows with them, in *shards* by key range.
 
-A model within a size limit is broadcast to all workers by way of the shared folder, and texts are
-scored where they are read. For a larger one, each block of texts sends its distinct keys to the
-shards instead. Both ways give the same scores.
+The filters are broadcast to the workers, by way of the shared folder, in *passes* over as many
+shards as a size limit allows. Texts are scored during the last pass. For any before it, each block
+of texts sets aside the keys in that pass's range, so no key is probed or read in more than one.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -40,7 +40,7 @@ from skyledger.llm.batches import (
     whole_text,
 )
 from skyledger.llm.shards import serve
-from skyledger.session import intermediate_folder, materialized
+from skyledger.session import intermediate_folder, materialized, releasing_intermediates
 from skyledger.sources.objects import open_root, whole_file
 
 # The keys of words are even, and those of longer n-grams odd.
@@ -49,6 +49,8 @@ _KEYS_PER_FLUSH = 6_000_000
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 _SHARD_PARTS = ("filter", "words", "counts")
 _SHARD = "shard int, filter binary, words binary, counts binary, tokens bigint"
+_QUESTIONS = "block string, first_shard int, keys binary"
+_ANSWERS = "block string, first_shard int, levels binary, exact binary"
 
 Lookup = tuple[np.ndarray, np.ndarray]
 
@@ -82,8 +84,8 @@ def train(docs: DataFrame, order: int = 2, text_bytes_per_shard: int = 24 << 20)
         partial(_count_grams, order, shard_count), "shard int, keys binary, counts binary"
     )
     every_shard = docs.sparkSession.range(shard_count).selectExpr("int(id)", "X''", "X''")
-    shards = counted.union(every_shard).groupBy("shard").applyInArrow(_build_shard, _SHARD)
-    shards = materialized(shards, "language-model")
+    by_shard = counted.union(every_shard).repartition(shard_count, "shard").groupBy("shard")
+    shards = materialized(by_shard.applyInArrow(_build_shard, _SHARD), "language-model")
     tokens, key_bytes = shards.agg(F.sum("tokens"), F.sum(F.length("words"))).first()
     return LanguageModel(Totals(order, shard_count, tokens, key_bytes // 8), shards)
 
@@ -93,40 +95,44 @@ def score(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = 256
 
     Both scores are log10 probabilities of the whole text: ``base_score`` under exact unigram counts
     plus one half, ``score`` under the n-gram model. An empty text is its end mark alone, and a
-    model that has seen nothing gives every text 0.
+    model that has seen nothing gives every text 0. Very long texts are scored whole.
+
+    A worker holds ``max_broadcast_bytes`` of the model at a time, or one shard if that is more. The
+    limit changes no score.
     """
+    spark, totals = docs.sparkSession, model.totals
     texts = docs.select("doc_id", whole_text().alias("text"))
-    size = F.sum(F.length("filter") + F.length("words") + F.length("counts"))
-    if model.shards.agg(size).first()[0] > max_broadcast_bytes:
-        return _score_by_exchange(texts, model)
-    replica = _Replica(intermediate_folder(docs.sparkSession, "filters"), model.totals.shard_count)
-    model.shards.mapInArrow(replica.publish, "shard int").write.format("noop").save(mode="append")
-    shared = broadcast(docs.sparkSession, replica)
-    return replace_column(texts, "text", partial(_score_in_place, model.totals, shared), _SCORES)
+    *earlier, last = _passes(model, max_broadcast_bytes)
+    finish = partial(_score_texts, totals, broadcast(spark, last))
+    if not earlier:
+        return replace_column(texts, "text", finish, _SCORES)
+    block_schema = f"block string, rows array<{texts.schema.simpleString()}>"
+    blocks = materialized(texts.mapInArrow(_form_blocks, block_schema), "text-blocks")
+    answers = _probe_in_passes(blocks, totals, earlier)
+    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SCORES)])
+    return serve(answers, blocks, "block", partial(_score_block, finish), schema)
 
 
 @dataclass
-class _Replica:
-    """A broadcast value that holds a whole model once a worker first uses it.
+class _Pass:
+    """A broadcast value that holds the shards with some ``numbers`` once a worker first uses it.
 
     The bytes go from task to task through ``folder``, and never through the submitting process.
     Where that folder is mounted they are memory-mapped, so a machine's workers share one copy.
     """
 
     folder: str
+    numbers: range
     shard_count: int
 
-    def publish(self, batches: Batches) -> Batches:
-        file_system, base = open_root(self.folder)
-        for batch in batches:
-            for part in _SHARD_PARTS:
-                for shard, value in zip(batch["shard"].to_pylist(), batch[part]):
-                    with whole_file(file_system, f"{base}/{shard}.{part}") as stream:
-                        stream.write(value.as_buffer())
-            yield batch.select(["shard"])
+    def look_up(self, sorted_keys: np.ndarray) -> list[Lookup]:
+        """Shard by shard, the results for keys that all lie in this pass."""
+        shards, bounds = _shard_runs(sorted_keys, self.shard_count)
+        parts = zip(shards.tolist(), np.split(sorted_keys, bounds[1:-1]))
+        return [_look_up(self._shards[shard], keys) for shard, keys in parts]
 
     @cached_property
-    def shards(self) -> list[dict[str, pa.Buffer]]:
+    def _shards(self) -> dict[int, dict[str, pa.Buffer]]:
         file_system, base = open_root(self.folder)
         opened = pa.memory_map if file_system.type_name == "local" else file_system.open_input_file
 
@@ -134,10 +140,26 @@ class _Replica:
             with opened(f"{base}/{name}") as file:
                 return file.read_buffer()
 
-        return [
-            {part: load(f"{shard}.{part}") for part in _SHARD_PARTS}
-            for shard in range(self.shard_count)
-        ]
+        return {n: {part: load(f"{n}.{part}") for part in _SHARD_PARTS} for n in self.numbers}
+
+
+def _passes(model: LanguageModel, max_bytes: int) -> list[_Pass]:
+    folder = intermediate_folder(model.shards.sparkSession, "filters")
+    count = model.totals.shard_count
+    sizes = model.shards.mapInArrow(partial(_publish, folder), "size bigint")
+    per_pass = max(1, max_bytes // sizes.agg(F.max("size")).first()[0])
+    return [_Pass(folder, range(count)[n : n + per_pass], count) for n in range(0, count, per_pass)]
+
+
+def _publish(folder: str, batches: Batches) -> Batches:
+    file_system, base = open_root(folder)
+    for batch in batches:
+        for row, shard in enumerate(batch["shard"].to_pylist()):
+            parts = {part: batch[part][row].as_buffer() for part in _SHARD_PARTS}
+            for part, content in parts.items():
+                with whole_file(file_system, f"{base}/{shard}.{part}") as stream:
+                    stream.write(content)
+            yield pa.record_batch({"size": [sum(content.size for content in parts.values())]})
 
 
 class _Grams:
@@ -180,7 +202,6 @@ class _Question:
     def __init__(self, texts: pa.Array, totals: Totals):
         self._totals, self._grams = totals, _Grams(texts, totals.order)
         self.keys, self._places = np.unique(self._grams.keys, return_inverse=True)
-        self.shards, self.bounds = _shard_runs(self.keys, totals.shard_count)
 
     def scores(self, lookups: Sequence[Lookup]) -> list[np.ndarray]:
         levels, exact = map(np.concatenate, zip(*lookups))
@@ -244,22 +265,29 @@ def _look_up(shard: dict, keys: np.ndarray) -> Lookup:
     return bloom.read_levels(np.frombuffer(shard["filter"], np.uint64), keys), exact
 
 
-def _score_in_place(totals: Totals, replica: Broadcast, texts: pa.Array) -> list:
+def _score_texts(
+    totals: Totals, last: Broadcast, texts: pa.Array, earlier: Sequence[Lookup] = ()
+) -> list[np.ndarray]:
     question = _Question(texts, totals)
-    parts = zip(question.shards.tolist(), np.split(question.keys, question.bounds[1:-1]))
-    return question.scores([_look_up(replica.value.shards[shard], keys) for shard, keys in parts])
-
-
-def _score_by_exchange(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    block_schema = f"block string, rows array<{texts.schema.simpleString()}>"
-    blocks = materialized(texts.mapInArrow(_form_blocks, block_schema), "text-blocks")
-    questions = blocks.mapInArrow(
-        partial(_ask, model.totals), "block string, shard int, keys binary"
-    )
-    answer_schema = "block string, shard int, levels binary, exact binary"
-    answers = serve(model.shards, questions, "shard", _answer, answer_schema)
-    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SCORES)])
-    return serve(answers, blocks, "block", partial(_score_block, model.totals), schema)
+    answered = sum(len(levels) for levels, _ in earlier)
+    return question.scores([*earlier, *last.value.look_up(question.keys[answered:])])
+
+
+def _probe_in_passes(blocks: DataFrame, totals: Totals, passes: Sequence[_Pass]) -> DataFrame:
+    """A row of results per block and pass. The keys of a pass lie in a folder of their own."""
+    spark = blocks.sparkSession
+    answers = intermediate_folder(spark, "answers")
+    with releasing_intermediates(spark):
+        questions = intermediate_folder(spark, "questions")
+        ask = partial(_ask, totals, [one.numbers for one in passes])
+        blocks.mapInArrow(ask, _QUESTIONS).write.parquet(questions, "append", "first_shard")
+        asked = spark.read.schema(_QUESTIONS).parquet(questions)
+        for one in passes:
+            shared = broadcast(spark, one)
+            keys = asked.where(F.col("first_shard") == one.numbers.start)
+            keys.mapInArrow(partial(_answer, shared), _ANSWERS).write.parquet(answers, "append")
+            shared.destroy()
+    return spark.read.schema(_ANSWERS).parquet(answers)
 
 
 def _form_blocks(batches: Batches) -> Batches:
@@ -269,29 +297,32 @@ def _form_blocks(batches: Batches) -> Batches:
             yield pa.record_batch({"block": [uuid.uuid4().hex], "rows": rows})
 
 
-def _ask(totals: Totals, batches: Batches) -> Batches:
+def _ask(totals: Totals, passes: Sequence[range], batches: Batches) -> Batches:
+    firsts = np.array([numbers.start for numbers in passes], np.int32)
     for batch in batches:
         for block, rows in zip(batch["block"], batch["rows"]):
-            question = _Question(rows.values.field("text"), totals)
-            keys = cut_binaries(question.keys, question.bounds)
-            blocks = pa.repeat(block, len(keys))
-            yield pa.record_batch({"block": blocks, "shard": question.shards, "keys": keys})
+            keys = _Question(rows.values.field("text"), totals).keys
+            shards, bounds = _shard_runs(keys, totals.shard_count)
+            cuts = bounds[np.searchsorted(shards, [*firsts, passes[-1].stop])]
+            columns = [pa.repeat(block, len(passes)), firsts, cut_binaries(keys, cuts)]
+            yield pa.record_batch(columns, names=["block", "first_shard", "keys"])
 
 
-def _answer(shards: pa.RecordBatch, questions: pa.RecordBatch) -> Batches:
-    (shard,) = shards.to_pylist()
-    asked = [np.frombuffer(keys, np.uint64) for keys in questions["keys"].to_pylist()]
-    bounds = bounds_of(list(map(len, asked)))
-    found = [cut_binaries(values, bounds) for values in _look_up(shard, np.concatenate(asked))]
-    columns = [questions["block"], questions["shard"], *found]
-    yield pa.record_batch(columns, names=["block", "shard", "levels", "exact"])
+def _answer(one: Broadcast, batches: Batches) -> Batches:
+    nothing = (np.empty(0, np.uint8), np.empty(0, np.int64))
+    for batch in batches:
+        for row, keys in enumerate(batch["keys"]):
+            lookups = one.value.look_up(np.frombuffer(keys.as_py(), np.uint64))
+            levels, exact = ([np.concatenate(part).tobytes()] for part in zip(nothing, *lookups))
+            asked = batch.select(["block", "first_shard"])[row : row + 1]
+            yield asked.append_column("levels", levels).append_column("exact", exact)
 
 
-def _score_block(totals: Totals, answers: pa.RecordBatch, block: pa.RecordBatch) -> Batches:
+def _score_block(finish: Callable, answers: pa.RecordBatch, block: pa.RecordBatch) -> Batches:
     rows = block["rows"].flatten()
     lookups = [
         (np.frombuffer(answer["levels"], np.uint8), np.frombuffer(answer["exact"], np.int64))
-        for answer in answers.sort_by("shard").to_pylist()
+        for answer in answers.sort_by("first_shard").to_pylist()
     ]
-    columns = [rows.field("doc_id"), *_Question(rows.field("text"), totals).scores(lookups)]
+    columns = [rows.field("doc_id"), *finish(rows.field("text"), lookups)]
     yield pa.record_batch(columns, names=["doc_id", "n_tokens", "n_known", "base_score", "score"])

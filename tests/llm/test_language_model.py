@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from skyledger.llm import bloom, language_model, queries
 from skyledger.llm.definitions import UNIGRAM_SCORES
@@ -33,7 +34,8 @@ def test_the_report_has_exact_base_scores_and_beats_them_on_held_out_texts(spark
     assert (report.score < 0).all() and (unseen.score > unseen.base_score).mean() > 0.8
 
 
-def test_scores_equal_those_from_plain_quantised_counts(spark):
+@pytest.mark.parametrize("order", [2, 3])
+def test_scores_equal_those_from_plain_quantised_counts(spark, monkeypatch, order):
     def tokens(text):
         return ["", *text.split(), ""]
 
@@ -45,33 +47,42 @@ def test_scores_equal_those_from_plain_quantised_counts(spark):
         tuple(row[start : end + 1])
         for row in map(tokens, texts[:200])
         for end in range(1, len(row))
-        for start in range(max(0, end - 2), end + 1)
+        for start in range(max(0, end - order + 1), end + 1)
     )
     mass = sum(count + 0.5 for gram, count in counts.items() if len(gram) == 1) + 0.5
     expected = Counter()
     for number, row in enumerate(map(tokens, texts)):
         for end in range(1, len(row)):
             chance = (quantised(counts[row[end],]) + 0.5) / mass
-            for start in reversed(range(max(0, end - 2), end)):
+            for start in reversed(range(max(0, end - order + 1), end)):
                 context, whole = (quantised(counts[tuple(row[start:n])]) for n in (end, end + 1))
                 prior = 1 + 4 * context**0.8
                 chance = (whole + prior * chance) / (context + prior)
             expected[number] += math.log10(chance)
 
     docs = documents(spark, enumerate(texts))
-    model = language_model.train(docs.where("doc_id < 200"), order=3)
-    errors = [
-        abs(r.score / expected[r.doc_id] - 1) for r in language_model.score(docs, model).collect()
-    ]
-    assert np.quantile(errors, 0.25) < 1e-12 and np.mean(errors) < 0.01
 
+    def errors():
+        model = language_model.train(docs.where("doc_id < 200"), order=order)
+        scored = language_model.score(docs, model).collect()
+        return [abs(row.score / expected[row.doc_id] - 1) for row in scored]
 
-def test_a_model_too_large_to_broadcast_gives_the_same_scores(shuffling_spark):
+    usual = errors()
+    assert np.quantile(usual, 0.25) < 1e-12 and np.mean(usual) < 0.01
+    # A filter this sparse has no false positive, which is all that sets the two apart.
+    monkeypatch.setattr(bloom, "_BITS_PER_ENTRY", 2000)
+    assert max(errors()) < 1e-12
+
+
+def test_a_model_that_is_broadcast_in_many_passes_gives_the_same_scores(shuffling_spark):
     docs = documents(shuffling_spark, ODD_ROWS)
     model = language_model.train(docs, text_bytes_per_shard=50_000)
     assert model.totals.shard_count > 5
     in_place = language_model.score(docs, model)
     assert bag(language_model.score(docs, model, max_broadcast_bytes=0)) == bag(in_place)
+    for few in ("doc_id = 2", "false"):
+        in_passes = language_model.score(docs.where(few), model, max_broadcast_bytes=40_000)
+        assert bag(in_passes) == bag(in_place.where(few))
     sizes = [(n, len((text or "").encode().split()) + 1) for n, text in ODD_ROWS]
     assert bag(in_place.select("doc_id", "n_known")) == bag(sizes)
     assert model.totals.tokens == sum(size for _, size in sizes)
