@@ -102,11 +102,13 @@ class Archive:
         """``page_id``, ``url``, ``record_type``, ``refers_to`` and ``payload`` of index rows.
 
         All records are read unless some rows of :attr:`index` are ``selected``. A revisit comes
-        with the payload of its response, selected or not. A damaged record is an error.
+        with the payload of its response, selected or not. A damaged record is an error. Payloads of
+        any length come back whole, a few megabytes of them at a time.
         """
         selected = self.index if selected is None else selected
         place = F.struct("file", "offset", "length")
-        chosen = selected.select("url", "digest", "record_type", place.alias("place"))
+        described = ["url", "digest", "payload_bytes", "record_type"]
+        chosen = selected.select(*described, place.alias("place"))
         revisits = chosen.where("record_type = 'revisit'")
         originals = (
             self.index.where("record_type = 'response'")
@@ -214,7 +216,9 @@ def _write_file(folder: str, date: str, batches: Batches) -> Batches:
 def _read_records(folder: str, place: str, name: str, batches: Batches) -> Batches:
     file_system, base = open_root(folder)
     for batch in batches:
-        for portion in portions(batch[place].field("length").to_numpy(), _READ_BYTES):
+        # Each row gets a whole payload, however small its record is or however many share it.
+        sizes = batch[place].field("length").to_numpy() + batch["payload_bytes"].to_numpy()
+        for portion in portions(sizes, _READ_BYTES):
             rows = batch[portion]
             places = [tuple(fields.values()) for fields in rows[place].to_pylist()]
             records = {}

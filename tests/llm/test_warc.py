@@ -1,14 +1,16 @@
 import gzip
+import hashlib
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
 from skyledger.llm import queries, warc
 from skyledger.llm.definitions import WARC_RECORDS
-from tests.llm.support import ODD_ROWS, bag, by_sql, with_clashes
+from tests.llm.support import ODD_ROWS, bag, by_sql, table_rows, with_clashes
 
 # All pages are made up. One imitates a record, to show that payloads cannot forge any.
 PAGES = [
@@ -26,9 +28,28 @@ def archived(spark, folder, rows):
     return archive, pages.toArrow()
 
 
-def test_the_report_equals_its_sql(spark, sample_tables):
+def page_by_page(pages):
+    responses = {}
+    for page_id, html in sorted(pages):
+        payload = (html or "").encode()
+        first = responses.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        yield (page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind)
+
+
+def test_the_report_equals_a_plain_loop_and_its_sql(spark, sample_tables):
     expected = by_sql(WARC_RECORDS, pages=pq.read_table(sample_tables / "pages.parquet"))
     assert bag(queries.warc_round_trip(spark, str(sample_tables))) == bag(expected)
+    assert bag(page_by_page(table_rows(sample_tables, "pages", "page_id", "html"))) == bag(expected)
+
+
+def test_many_revisits_of_a_long_page_come_back_in_batches_of_bounded_size(spark, output):
+    archive, _ = archived(spark, output, [(1, None, "ab" * 2**19)])
+    row = archive.index.selectExpr("payload_bytes", "struct(file, offset, length) AS place")
+    revisits = row.toArrow().take(pa.array([0] * 3000)).to_batches()
+    batches = warc._read_records(archive.folder, "place", "record", revisits)
+    lengths, sizes = zip(*[(len(batch), batch.nbytes) for batch in batches])
+    assert sum(lengths) == 3000 and max(sizes) < 10 << 20
 
 
 @pytest.mark.parametrize("rows", [PAGES, []])
