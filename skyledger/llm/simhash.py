@@ -49,7 +49,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """Per input row: ``doc_id``, ``fingerprint`` and ``component_id``.
 
     That is the smallest id within reach through fingerprints at most ``max_distance`` bits apart,
-    and null only if none of those rows has an id. Texts without words link like any other.
+    and null only if none of those rows has an id. Texts without words link like any other, and
+    very long ones are fingerprinted whole.
     """
     return _grouped_rows(docs, shingle_words, max_distance).select(
         "row_key.doc_id",
@@ -64,10 +65,12 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     return keep_first_of_groups(docs, members, "root")
 
 
-def link_fingerprints(prints: DataFrame, max_distance: int = 3, cell_size: int = 512) -> DataFrame:
+def link_fingerprints(prints: DataFrame, max_distance: int = 3, cell_size: int = 4096) -> DataFrame:
     """Links ``(a, b)`` that connect the same distinct ``fingerprint`` values as all close pairs do.
 
     ``cell_size`` bounds the fingerprints that are searched together, and changes no component.
+    Each split of a cell copies its members once per zone, while searching it whole leaves the work
+    to the pivot table. The default lets a family of tens of thousands get by with two splits.
     """
     if not 0 <= max_distance < 16 or cell_size < 2:
         raise ValueError("max_distance must lie between 0 and 15, and cell_size be at least 2")

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from skyledger.llm import queries, simhash
-from skyledger.llm.components import connected_components
+from skyledger.llm.components import connected_components, unite
 from tests.llm.support import ODD_ROWS, bag, documents, prose, table_rows
 
 
@@ -76,6 +76,27 @@ def test_splitting_crowded_cells_loses_no_link(spark, distance):
     assert smallest_within_reach(crowd, links) == expected
 
 
+def test_a_large_family_is_linked_with_few_copies_of_its_members(spark, monkeypatch):
+    def count_and_split(members, zones, split=simhash._split_cells):
+        copies.append(members.count() * len(zones))
+        return split(members, zones)
+
+    draw, family, copies = random.Random(6), set(), []
+    while len(family) < 20_000:
+        family.add(sum(1 << bit for bit in draw.sample(range(63), draw.randint(1, 6))))
+    prints = np.array(sorted(family))
+    expected = np.arange(len(prints))
+    for start in range(0, len(prints), 1000):
+        a, b = np.nonzero(np.bitwise_count(prints[start : start + 1000, None] ^ prints) <= 3)
+        expected = unite(expected, start + a, b)
+
+    monkeypatch.setattr(simhash, "_split_cells", count_and_split)
+    links = simhash.link_fingerprints(spark.createDataFrame(pa.table({"fingerprint": prints})))
+    ends = [prints.searchsorted(end.to_numpy()) for end in links.toArrow().columns]
+    assert (unite(np.arange(len(prints)), *ends) == expected).all() and expected.any()
+    assert sum(copies) <= 10 * len(prints)
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     chain = random.Random(2).sample(range(1000), 24)
     links = [*zip(chain, chain[1:]), *[(5000, spoke) for spoke in range(2000, 2040)]]
