@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that its predecessor kept, and the data folder. The first
-four return rows with the columns they were given. Null texts count as empty, rows are told apart
-even where ids are null or repeated, and an empty input gives an empty result.
+four return rows with the columns they were given. Null texts count as empty, very long ones are
+taken whole, rows are told apart even where ids are null or repeated, and an empty input gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -12,10 +13,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import exact_dedup, packing, queries, secret_scan, simhash, tokens, toxicity
-from skyledger.session import releasing_intermediates
+from skyledger.session import releasing_intermediates, run_folder
+from skyledger.sources import paths
+from skyledger.sources.stores import replace_table
 
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
+SEQUENCE_TOKENS = 2048
+END_ID = 0
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a model learned from the folder's labels scores 0.7 or more."""
@@ -40,7 +46,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row in sequences of 2048; one row per piece."""
     encoder = tokens.LibraryEncoder(tokens.Vocabulary())
-    return packing.pack_documents(docs, encoder, capacity=2048, end_id=0)
+    return packing.pack_documents(docs, encoder, SEQUENCE_TOKENS, END_ID)
 
 
 STAGES: list[Stage] = [
@@ -52,9 +58,24 @@ STAGES: list[Stage] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each result is stored as Parquet and reread."""
-    return _result_of(STAGES, spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents; each result is stored as Parquet and reread.
+
+    Three tables stay in ``output_dir``: the cleaned ``documents``, the ``placements`` that are
+    returned, and the ``sequences`` to train on, whose ``ids`` are little-endian 32-bit numbers.
+    """
+    output_dir = output_dir or run_folder(spark, "corpus")
+    if paths.qualified(spark, output_dir) == paths.qualified(spark, sf_dir):
+        raise ValueError("The cleaned documents would replace the raw ones")
+    *cleaning, (_, pack) = STAGES
+    with releasing_intermediates(spark):
+        docs = replace_table(_result_of(cleaning, spark, sf_dir), f"{output_dir}/documents.parquet")
+    with releasing_intermediates(spark):
+        placed = replace_table(pack(spark, docs, sf_dir), f"{output_dir}/placements.parquet")
+    encoder = tokens.LibraryEncoder(tokens.Vocabulary())
+    pieces = packing.cut_documents(docs, encoder, SEQUENCE_TOKENS, END_ID)
+    replace_table(packing.assemble(placed, pieces), f"{output_dir}/sequences.parquet")
+    return placed
 
 
 def _result_of(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
