@@ -24,6 +24,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
     ``keep_id`` is the smallest id among equal texts, and null only if none of them has an id.
     Repeated rows each count towards ``group_size``, and all that bear ``keep_id`` are ``kept``.
+    Very long texts are hashed and compared whole.
     """
     return _grouped_rows(docs).select(
         "row_key.doc_id",

@@ -1,5 +1,6 @@
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from skyledger.session import materialized
 from tests.llm.support import ODD_ROWS, bag, documents, packed, prose
 
 
-def test_each_stage_takes_effect(spark, tmp_path, library_ids):
+def test_each_stage_takes_effect(spark, tmp_path, output, tokenizer, library_ids):
     # The insult and the password are made up.
     texts = {n: prose(n, 20) + " snorfle" * (n % 4 == 0) for n in range(120)}
     texts |= {
@@ -29,11 +30,26 @@ def test_each_stage_takes_effect(spark, tmp_path, library_ids):
     )
 
     kept = {n: texts[n] for n in ids if n % 4} | {202: "password = [REDACTED]"}
-    placed = corpus_pipeline.run(spark, str(tmp_path))
+    placed = corpus_pipeline.run(spark, str(tmp_path), output)
     assert {row.doc_id for row in placed.collect()} == {*kept, 200}
     expected = [(n, zlib.crc32(packed(library_ids(text) + [0]))) for n, text in kept.items()]
     assert bag(placed.where("doc_id != 200").select("doc_id", "ids_crc32")) == bag(expected)
 
+    kept[200] = texts[200]
+    assert dict(spark.read.parquet(f"{output}/documents.parquet").collect()) == kept
+    sequences = dict(spark.read.parquet(f"{output}/sequences.parquet").collect())
+    found = {doc_id: [] for doc_id in kept}
+    for piece in placed.orderBy("piece").collect():
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")
+        found[piece.doc_id] += ids[piece.offset :][: piece.length].tolist()
+    assert {doc_id: tokenizer.decode(ids[:-1]) for doc_id, ids in found.items()} == kept
+    assert sum(map(len, sequences.values())) == 4 * sum(map(len, found.values()))
+
+
+def test_the_raw_documents_cannot_be_overwritten(spark, tmp_path):
+    with pytest.raises(ValueError, match="replace the raw"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/")
+
 
 @pytest.mark.parametrize(
     ("rows", "survivors"), [(ODD_ROWS, [1, 1, 2, None, -5, 6, 2**62]), ([], [])]
