@@ -58,7 +58,7 @@ _COMMANDS = {
     "plans.hosts": "host_warning_episodes",
     "plans.markets": """
         contract_prices contract_catalog current_day_contracts hourly_price_surface
-        implied_temperature_fit""",
+        implied_temperature_fit implied_vs_realized_volatility""",
     "plans.sensors": """
         sensor_trend_summary normalize_sensor_units sensor_minutes snapshot_peaks
         compare_daily_highs sensor_outages catalog_lake_files sensor_trend_answers""",
@@ -78,7 +78,9 @@ _COMMANDS = {
     "streaming.flights": "flight_status_upsert",
     "streaming.hosts": "host_health_heartbeat stream_missed_heartbeats",
     "streaming.markets": "stream_hourly_candles stream_observation_quotes",
+    "streaming.sensor_feed": "sensor_feed_to_alerts",
     "streaming.sensors": "spike_alerts stream_sensor_day_highs",
+    "streaming.signals": "live_market_signals publish_rise_lookup",
     "streaming.weather": """
         metar_incremental_ingest taf_incremental_ingest route_weather_files observation_briefs
         taf_briefs live_contract_outlook""",

@@ -68,6 +68,11 @@ def local_date(instant: Column | str, zone: Column | str) -> Column:
     return wall_clock(instant, zone).cast("date")
 
 
+def utc_month(instant: Column | str) -> Column:
+    """The first day of the month that it is in UTC at ``instant``."""
+    return F.trunc(utc_clock(instant).cast("date"), "month")
+
+
 def to_instant(clock: Column, zone: Column | str) -> Column:
     """The instant at which a clock in ``zone`` shows ``clock``."""
     in_utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), clock)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.functions.times import utc_month
 from skyledger.operators import climate
 from skyledger.session import materialized, run_folder
-from skyledger.sources.stores import DayTable, on_days_of, replace_table, since_earliest
+from skyledger.sources.stores import DayTable, since_earliest
 from skyledger.sources.tables import Inputs, spread
 
 REPORT_SCHEMA = """
@@ -28,7 +29,7 @@ def sync_climate_reports(
     ``backfill`` takes the best version of every date and returns the stored table. ``daily`` takes
     each fetch's best version of the day before, and returns the outcome of each fetch; it reads
     only the pages of fetches that have none yet. Of the pages that it reads, either mode reports
-    the unreadable ones, and fetches without any readable page as failed.
+    the unreadable ones, and fetches without any readable page as failed. Earlier reports stay.
     """
     if mode not in _PICK_BY_MODE:
         raise ValueError(f"Unknown mode {mode!r}; expected one of {sorted(_PICK_BY_MODE)}")
@@ -41,11 +42,7 @@ def sync_climate_reports(
         scraped = since_earliest(scraped, pending, "fetched_at")
         scraped = scraped.join(pending, ["source_key", "fetched_at"], "left_semi")
     pages = materialized(climate.read_pages(spread(scraped, "page_id"), stations), "climate-pages")
-    unreadable = pages.where("NOT is_readable").select(
-        "page_id", "station_id", "fetched_at", "report_text"
-    )
-    replace_table(unreadable, f"{output_dir}/errors/unreadable_climate_pages")
-    replace_table(climate.failed_runs(pages), f"{output_dir}/errors/failed_climate_runs")
+    _report_errors(pages, output_dir)
 
     store = DayTable(spark, f"{output_dir}/climate_reports", REPORT_SCHEMA, day="summary_date")
     picks = _PICK_BY_MODE[mode](pages.where("is_readable"))
@@ -53,11 +50,24 @@ def sync_climate_reports(
     if mode == "backfill":
         return store.read().drop("fetched_at", "report_text")
     targets = pages.select(climate.yesterday().alias("summary_date"))
-    outcomes = climate.daily_outcomes(pages, on_days_of(store.read(), targets, "summary_date"))
+    outcomes = climate.daily_outcomes(pages, store.on_days_of(targets))
     runs.upsert(outcomes, keys=["station_id", "fetched_at"])
     return runs.read().drop("pages")
 
 
+def _report_errors(pages: DataFrame, output_dir: str) -> None:
+    """Replace the reports of the fetches that ``pages`` are from, and keep those of all others."""
+    spark, dated = pages.sparkSession, {"fetch_month": utc_month("fetched_at")}
+    run = ["station_id", "fetched_at"]
+    unreadable = pages.where("NOT is_readable").select("page_id", *run, "report_text")
+    for name, errors in [
+        ("unreadable_climate_pages", unreadable.withColumns(dated)),
+        ("failed_climate_runs", climate.failed_runs(pages).withColumns(dated)),
+    ]:
+        reports = DayTable(spark, f"{output_dir}/errors/{name}", errors.schema, "fetch_month")
+        reports.upsert(errors, keys=run, withdrawn=pages.withColumns(dated))
+
+
 def climate_report_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -8,26 +8,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import near_days
+from skyledger.functions.times import near_days, utc_month
 from skyledger.operators import candles, events
 from skyledger.plans.markets import station_contracts
 from skyledger.schemas import CONTRACT_FIELDS, TABLES
 from skyledger.session import materialized, run_folder
-from skyledger.sources.stores import (
-    DayTable,
-    Table,
-    days_in,
-    on_days_of,
-    replace_table,
-    since_earliest,
-)
+from skyledger.sources.arrivals import changes_since_last_run
+from skyledger.sources.stores import DayTable, days_in, replace_table, since_earliest
 from skyledger.sources.tables import Inputs
 
 MANIFEST_SCHEMA = """
     market_ticker string, event_date date, store_key string, day_start_ts bigint,
     day_end_ts bigint, bar_count bigint, first_bar_ts bigint, last_bar_ts bigint, volume bigint,
     series_ticker string, event_finalized boolean"""
-PULL_FILE_SCHEMA = "file_path string, file_size bigint, file_modification_time timestamp"
 
 
 def event_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,9 +50,10 @@ def market_event_sync(
 ) -> DataFrame:
     """Keep one document per series and date, refreshing recent dates until they are finalized.
 
-    The store itself says where to resume: all fetches after a series' newest stored one, up to
-    ``now`` if given, are applied in order. So the first call is a backfill and each later one a
-    daily run. Fetches whose date cannot be read are reported.
+    The store keeps a ledger of the fetches that it has applied. A call applies all others, up to
+    ``now`` if given, so the first is a backfill and each later one a daily run. However fetches are
+    split or delayed, the documents end up as after one run over them all. The ledger is written
+    last, so a run that stops is redone. Fetches whose date cannot be read are reported.
     """
     output_dir = output_dir or run_folder(spark, "market-events")
     inputs = Inputs(spark, data_dir, quarantine=f"{output_dir}/quarantine")
@@ -72,15 +66,25 @@ def market_event_sync(
         dated = events.dated_fetches(fetches, fields)
         return events.documents(events.fill_from_history(dated, history))
 
+    def only(wanted: DataFrame) -> DataFrame:
+        return since_earliest(fetched, wanted, "fetched_at").join(wanted, events.FETCH)
+
     schema = documents_of(fetched, CONTRACT_FIELDS).withColumn("times_written", F.lit(0)).schema
     store = DayTable(spark, f"{output_dir}/events", schema, "event_date", order=["series_ticker"])
-    if store.is_loaded():
-        dated = fetched.where(events.ticker_date("event_ticker").isNotNull())
-        pending = events.pending_fetches(dated, store.read())
-        fetched = materialized(since_earliest(pending, pending, "fetched_at"), "pending-fetches")
-    changes = events.sync_changes(documents_of(fetched, events.SETTLEMENT_FIELDS), store.read())
-    changed = fetched.join(materialized(changes, "event-changes"), "fetch_id")
-    store.upsert(documents_of(changed, CONTRACT_FIELDS), keys=["series_ticker"])
+    ledger = DayTable(spark, f"{output_dir}/applied_fetches", events.LEDGER_SCHEMA, "fetch_month")
+    applied, pending = ledger.read(), fetched
+    if ledger.is_loaded():
+        pending = only(materialized(events.unapplied_fetches(fetched, history, applied), "pending"))
+    entries = (
+        documents_of(pending, events.SETTLEMENT_FIELDS)
+        .withColumn("fetch_month", utc_month("fetched_at"))
+        .select(ledger.schema.names)
+    )
+    entries = materialized(entries, "ledger-entries")
+    changes = materialized(events.sync_changes(entries, applied, store.read()), "event-changes")
+    rewritten = documents_of(only(changes.select(*events.FETCH, "times_written")), CONTRACT_FIELDS)
+    store.upsert(rewritten, keys=["series_ticker"], withdrawn=changes.where("fetch_id IS NULL"))
+    ledger.upsert(entries, keys=events.FETCH)
     return events.with_frontier(store.read()).select(
         *events.EVENT,
         "fetch_id",
@@ -98,29 +102,23 @@ def candle_sync(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     Later runs redo the dates after a series' newest finalized event, and on other dates the
     contracts for which a new input file brings any bar of their day. A contract without bars is
-    reported while the others go ahead. The files are recorded last, so a run that stops is redone.
+    reported while the others go ahead. New files are found in the listing, so a run with nothing
+    new and nothing due reads no bar. They are recorded last, so a run that stops is redone.
     """
     output_dir = output_dir or run_folder(spark, "candles")
     bar_schema = f"{TABLES['candles']}, event_date date"
     bars = DayTable(spark, f"{output_dir}/bars", bar_schema, day="event_date", order=candles.BAR)
     manifest = DayTable(spark, f"{output_dir}/bar_manifest", MANIFEST_SCHEMA, day="event_date")
-    known_files = Table(spark, f"{output_dir}/pull_files", PULL_FILE_SCHEMA)
 
-    file = known_files.schema.names
-    pulls = Inputs(spark, data_dir).table("candles").select("*", *[f"_metadata.{n}" for n in file])
+    inputs = Inputs(spark, data_dir)
     due = materialized(station_contracts(spark, data_dir), "contracts")
-    if manifest.is_loaded():
-        new_files = materialized(
-            pulls.select(*file).distinct().subtract(known_files.read()), "new-pull-files"
-        )
-        arrived = since_earliest(pulls, new_files, file[-1]).join(new_files, file, "left_semi")
-        news = candles.event_day_bars(due, arrived.drop(*file))
-        due = materialized(candles.contracts_due(due, manifest.read(), news), "contracts-due")
-    wanted = pulls.drop(*file).where(near_days("bar_ts", days_in(due, "event_date")))
-    bars.upsert(candles.event_day_bars(due, wanted), keys=["market_ticker"])
-    stored = on_days_of(bars.read(), due, "event_date")
-    manifest.upsert(candles.manifest_rows(due, stored), keys=["market_ticker"])
-    known_files.replace(pulls.select(*file).distinct())
+    with changes_since_last_run(inputs.files_of("candles"), f"{output_dir}/pull_files") as files:
+        if manifest.is_loaded():
+            news = candles.event_day_bars(due, inputs.limited_to(files.new).table("candles"))
+            due = materialized(candles.contracts_due(due, manifest.read(), news), "contracts-due")
+        wanted = inputs.table("candles").where(near_days("bar_ts", days_in(due, "event_date")))
+        bars.upsert(candles.event_day_bars(due, wanted), keys=["market_ticker"])
+        manifest.upsert(candles.manifest_rows(due, bars.on_days_of(due)), keys=["market_ticker"])
 
     entries = manifest.read().drop("series_ticker", "event_finalized")
     replace_table(entries.where("bar_count = 0"), f"{output_dir}/errors/contracts_without_bars")

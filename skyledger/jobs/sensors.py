@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from skyledger.session import cached, materialized, run_folder
 from skyledger.sources import paths
 from skyledger.sources.objects import write_objects
 from skyledger.sources.sensor_lake import SensorLake
-from skyledger.sources.stores import days_in, replace_table, since_earliest
+from skyledger.sources.stores import DayTable, days_in, replace_table, since_earliest
 from skyledger.sources.tables import Inputs, current_time, spread
 
 
@@ -51,7 +51,7 @@ def sensor_snapshot_ingest(
     Earlier snapshots and other days are left as they are, so a rerun after a stop loses nothing.
     Snapshots are named by ``now``, which defaults to the newest file's arrival.
     ``published_after`` limits the run to the station-days that later files touch; each of those is
-    still merged from all its readings.
+    still merged from all its readings, and no other day's folder is listed.
     """
     output_dir = output_dir or run_folder(spark, "sensor-snapshots")
     inputs = Inputs(spark, data_dir, quarantine=f"{output_dir}/quarantine")
@@ -62,27 +62,33 @@ def sensor_snapshot_ingest(
         records = sensors.minute_records(readings, stations)
     minutes = materialized(sensors.latest_revisions(records), "sensor-minutes")
     lake = SensorLake(inputs, *_written_before(spark, output_dir))
-    newest = lake.opened(snapshots.newest_files(lake.files(days_in(minutes, "local_date"))))
+    touched = minutes.selectExpr("station_id", "local_date AS day").distinct()
+    newest = lake.opened(snapshots.newest_files(lake.files_of(touched)))
     merged = materialized(snapshots.merge_days(minutes, newest), "merged-sensor-days")
-    written_at = current_time(now, readings, "published_at")
+    written_at = current_time(now, lambda: readings, "published_at")
     write_objects(snapshots.render_snapshots(merged, stations, written_at), output_dir)
     return merged
 
 
 def finalize_sensor_days(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime | None = None,
+    day: date | None = None,
 ) -> DataFrame:
     """Promote the newest snapshot of each closed day to that day's ``final.csv``.
 
     A final that an earlier run wrote is left alone unless it is stale. Only once all finals are
     written are the snapshots they supersede listed, in ``superseded_snapshots``, for the lake's
     owner to remove. ``now`` defaults to the time of the newest sensor file in the data folder.
+    Given a ``day``, only its folders are finalized; with ``now`` as well, no others are listed.
     """
     output_dir = output_dir or run_folder(spark, "sensor-finals")
     inputs, written = Inputs(spark, data_dir), _written_before(spark, output_dir)
-    lake = SensorLake(inputs, *written)
-    closing_time = current_time(now, SensorLake(inputs).files(), "modified_at")
-    closed = snapshots.finals(lake.files(), inputs.table("stations"), closing_time)
+    lake, days = SensorLake(inputs, *written), [day] if day else None
+    closing_time = current_time(now, SensorLake(inputs).files, "modified_at")
+    closed = snapshots.finals(lake.files(days), inputs.table("stations"), closing_time)
     finals = lake.opened(closed.withColumn("file_path", F.col("promoted_path"))).selectExpr(
         *snapshots.STATION_DAY,
         "promoted_path",
@@ -98,8 +104,9 @@ def finalize_sensor_days(
             SensorLake(*written).opened(due.select("file_path")), due.columns, "left_anti"
         )
     write_objects(due, output_dir)
-    superseded = snapshots.superseded_snapshots(lake.files(), finals)
-    replace_table(superseded, f"{output_dir}/superseded_snapshots")
+    superseded = snapshots.superseded_snapshots(lake.files(days), finals)
+    listed = DayTable(spark, f"{output_dir}/superseded_snapshots", superseded.schema, "day")
+    listed.replace_days(superseded)
     return finals
 
 

@@ -1,19 +1,5 @@
--- uses: sensor_minutes, sensor_files, scan_sensor_snapshots
-WITH newest AS (
-    SELECT max(file_path) AS file_path FROM sensor_files
-    WHERE (station_id, day) IN (SELECT (station_id, local_date) FROM sensor_minutes)
-    GROUP BY station_id, day
-), stored AS (
-    SELECT
-        l.*, timezone(tz, valid_local) - INTERVAL 1 HOUR AS hour_before,
-        timezone('UTC', if(timezone(tz, hour_before) = valid_local, hour_before, timezone(tz, valid_local)))
-            AS minute_ts,
-        strftime(timezone(tz, timezone('UTC', minute_ts)), '%-m/%-d/%Y %H:%M') AS shown
-    FROM scan_sensor_snapshots l JOIN newest USING (file_path) JOIN stations USING (station_id)
-    WHERE valid_local::DATE = day
-    QUALIFY row_number() OVER (PARTITION BY station_id, minute_ts ORDER BY line_pos DESC) = 1
-)
+-- uses: sensor_minutes, stored_sensor_minutes
 SELECT station_id, minute_ts, local_date, valid, temp_f, 'new' AS origin FROM sensor_minutes
 UNION ALL
 SELECT station_id, minute_ts, day, shown, temp_f, 'stored'
-FROM stored ANTI JOIN sensor_minutes USING (station_id, minute_ts)
+FROM stored_sensor_minutes ANTI JOIN sensor_minutes USING (station_id, minute_ts)

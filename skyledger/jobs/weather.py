@@ -8,15 +8,28 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import events, observations, outlooks, polls, rise, tafs, weather_files
+from skyledger.operators import (
+    events,
+    observations,
+    outlooks,
+    polls,
+    rise,
+    rise_history,
+    tafs,
+    weather_files,
+)
 from skyledger.operators.observations import LOOKUP_FOLDER
 from skyledger.plans.markets import current_day_contracts
-from skyledger.plans.weather import airport_forecasts, blended_rise_model
+from skyledger.plans.weather import airport_forecasts
+from skyledger.schemas import TABLES
 from skyledger.session import materialized, run_folder
-from skyledger.sources.stores import DayTable, replace_table
+from skyledger.sources.rise_store import ALWAYS_KNOWN, RiseStore
+from skyledger.sources.stores import DayTable, Table, replace_table
 from skyledger.sources.tables import Inputs
 from skyledger.streaming.weather import metar_incremental_ingest
 
+_QUARANTINE = "quarantine/observation_files"
+
 
 def market_weather_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None
@@ -25,12 +38,14 @@ def market_weather_lookup(
 
     The lookup is stored with one partition per event date, ordered by contract, hour and bucket.
     A run replaces, and returns, only its own stations and dates. ``now`` defaults to the newest
-    market fetch.
+    market fetch. Rises are kept as a histogram per station-day, so a later run reads only new
+    observation files and recounts only the days that they touch.
     """
     output_dir = output_dir or run_folder(spark, "market-weather-lookup")
-    lookup = rise.market_lookup(
-        current_day_contracts(spark, data_dir, now), blended_rise_model(spark, data_dir)
-    )
+    rises = RiseStore(spark, f"{output_dir}/rises/current")
+    rises.catch_up_with_observations(Inputs(spark, data_dir))
+    model = rise_history.current_model(rises.changes())
+    lookup = rise.market_lookup(current_day_contracts(spark, data_dir, now), model)
     return _publish(lookup, output_dir)
 
 
@@ -41,7 +56,8 @@ def polls_to_market_lookup(
 
     A station has a run for each local date on which it was polled, which sees the stored reports
     and the polls up to that date. Given a ``day``, only its runs are made and returned. Envelopes,
-    lookups and quarantines go to ``output_dir``, and a rerun adds no envelope.
+    lookups and quarantines go to ``output_dir``, and a rerun adds no envelope. Each file is parsed
+    once, and each station-day counted once per poll date that changes it.
     """
     output_dir = output_dir or run_folder(spark, "polls-to-lookup")
     metar_incremental_ingest(spark, data_dir, output_dir, lake_dir=output_dir)
@@ -51,29 +67,36 @@ def polls_to_market_lookup(
     runs = outlooks.daily_runs(asked, stations)
     runs = materialized(runs.where(F.col("event_date") == day) if day else runs, "runs")
 
-    stored = observations.stage(_stored_reports(inputs, asked, output_dir), stations)
-    polled = observations.stage(_polled_reports(asked, output_dir), stations)
-    models = outlooks.run_models(
-        materialized(outlooks.run_histories(runs, stored, polled), "history")
-    )
+    lake = Inputs(spark, output_dir, landed_only=True)
+
+    def reports_in(files: DataFrame) -> DataFrame:
+        stored = _stored_reports(inputs.limited_to(files), asked, output_dir)
+        polled = _polled_reports(lake.limited_to(files), asked)
+        staged = observations.stage(stored.unionByName(polled, allowMissingColumns=True), stations)
+        return staged.withColumn("step", F.coalesce(outlooks.poll_day(), F.lit(ALWAYS_KNOWN)))
+
+    given = inputs.files_of("observations", "stations", areas=["metar"])
+    rises = RiseStore(spark, f"{output_dir}/rises/by_poll_date")
+    rises.catch_up(given.union(lake.files_of(areas=["metar"])).distinct(), reports_in)
+    models = rise_history.models_at(rises.changes(), runs).drop("temp_bucket", "bucket_avg")
     fetches = events.latest_fetches(events.dated_fetches(fetched).join(runs, events.EVENT))
-    contracts = events.contract_rows(events.fill_from_history(fetches, history))
-    run = ["station_id", "event_date"]
-    return _publish(
-        contracts.select(*run, "contract_pos", "market_ticker").join(models, run), output_dir
+    contracts = events.contract_rows(events.fill_from_history(fetches, history)).select(
+        *rise_history.RUN, "event_date", "contract_pos", "market_ticker"
     )
+    return _publish(contracts.join(models, rise_history.RUN).drop("step"), output_dir)
 
 
 def _stored_reports(inputs: Inputs, asked: DataFrame, output_dir: str) -> DataFrame:
     """All stored reports but for the polls' own envelopes, which may lie in the same lake."""
-    files = _readable_files(inputs.lake("metar", may_be_absent=True), output_dir)
+    files = weather_files.route_files(inputs.lake("metar", may_be_absent=True))
+    quarantine = Table(inputs.spark, f"{output_dir}/{_QUARANTINE}", TABLES["lake_files"])
+    quarantine.insert_if_absent(weather_files.unreadable_files(files), ["file_path", "modified_at"])
     reports = inputs.table("observations").unionByName(weather_files.landed_observations(files))
     return reports.join(asked.select(polls.envelope_path(polls.METAR)), "file_path", "left_anti")
 
 
-def _polled_reports(asked: DataFrame, lake_dir: str) -> DataFrame:
+def _polled_reports(lake: Inputs, asked: DataFrame) -> DataFrame:
     """The polled stations' own reports in the landed envelopes, with the poll that brought each."""
-    lake = Inputs(asked.sparkSession, lake_dir, landed_only=True)
     landed = lake.lake("metar", may_be_absent=True)
     origins = asked.select(
         polls.envelope_path(polls.METAR),
@@ -88,14 +111,6 @@ def _polled_reports(asked: DataFrame, lake_dir: str) -> DataFrame:
     )
 
 
-def _readable_files(objects: DataFrame, output_dir: str) -> DataFrame:
-    routed = weather_files.route_files(objects)
-    replace_table(
-        weather_files.unreadable_files(routed), f"{output_dir}/quarantine/observation_files"
-    )
-    return routed
-
-
 def _publish(lookup: DataFrame, output_dir: str) -> DataFrame:
     """Store a run's rows in place of those of the same stations and dates, and return them."""
     store = DayTable(
@@ -125,7 +140,8 @@ def scan_observation_files(
 ) -> DataFrame:
     """Bootstrap and incremental observation files as one table; unreadable ones are quarantined."""
     output_dir = output_dir or run_folder(spark, "observation-files")
-    routed = _readable_files(Inputs(spark, data_dir).lake("metar"), output_dir)
+    routed = weather_files.route_files(Inputs(spark, data_dir).lake("metar"))
+    replace_table(weather_files.unreadable_files(routed), f"{output_dir}/{_QUARANTINE}")
     return weather_files.observation_records(routed).drop("modified_at")
 
 

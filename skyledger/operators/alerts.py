@@ -18,18 +18,17 @@ _ALERT_VALUES = """
     row_count file_path""".split()
 
 
-def _with_official_high(peaks: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The snapshots that have a high, with the reported high as known when each was written."""
+def with_official_high(peaks: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Add the reported high as it was known when each snapshot was written; null without one."""
     ladders = sightings.groupBy("station_id", F.col("local_date").alias("day")).agg(
         F.collect_list(F.struct("degrees_f", "landed_at")).alias("ladder")
     )
     known = F.filter("ladder", lambda step: step["landed_at"] <= F.col("alerted_at"))
     return (
         peaks.withColumnsRenamed({"modified_at": "alerted_at", "high_f": "sensor_high_f"})
-        .join(ladders, STATION_DAY)
+        .join(ladders, STATION_DAY, "left")
         .withColumn("official_high_f", F.array_max(known["degrees_f"]))
         .drop("ladder")
-        .dropna(subset=["sensor_high_f", "official_high_f"])
     )
 
 
@@ -48,7 +47,11 @@ def spike_alerts(
     The official high only rises, so of the snapshots with the same high only the first, and the
     first to show it twice, can raise anything. The window thus holds two rows per degree at most.
     """
-    snapshots = _with_official_high(peaks, sightings).withColumn("is_new", F.lit(True))
+    snapshots = (
+        with_official_high(peaks, sightings)
+        .dropna(subset=["sensor_high_f", "official_high_f"])
+        .withColumn("is_new", F.lit(True))
+    )
     if earlier_alerts is not None:
         replayed = earlier_alerts.withColumn("is_new", F.lit(False))
         snapshots = snapshots.unionByName(replayed, allowMissingColumns=True)

@@ -41,6 +41,12 @@ SETTLEMENT_FIELDS = ["status", "result", "subtitle", "yes_sub_title"]
 PRICE_FIELDS = ["yes_bid_dollars", "yes_ask_dollars", "last_price_dollars"]
 CATALOG_FIELDS = ["status", "result", *STRIKE_FIELDS]
 
+# What the ledger keeps of a fetch: enough to replay the daily runs without its contracts.
+LEDGER_SCHEMA = """
+    series_ticker string, event_date date, fetch_id bigint, fetched_at timestamp,
+    market_source string, market_count int, all_markets_finalized boolean, fetch_month date"""
+FETCH = ["fetch_id", "fetched_at"]
+
 _DATE_SUFFIX = r"-(\d\d)([A-Z]{3})(\d\d)"
 
 
@@ -242,58 +248,65 @@ def with_frontier(stored: DataFrame, finalized: str = "all_markets_finalized") -
     return stored.withColumn("in_frontier", ~F.bool_or(finalized).over(newest_first))
 
 
-def _resume_times(stored: DataFrame) -> DataFrame:
-    return stored.groupBy("series_ticker").agg(F.max("fetched_at").alias("resume_at"))
-
+def unapplied_fetches(fetched: DataFrame, history: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The id and time of the dated fetches that the ``ledger`` lacks, however old they are.
 
-def pending_fetches(fetched: DataFrame, stored: DataFrame) -> DataFrame:
-    """The fetches after the newest stored one of their series."""
+    A fetch that came without contracts is due again once the archive holds more of them.
+    """
+    archived = history.groupBy("event_ticker").agg(F.count("*").alias("archived_count"))
+    is_stale = "market_source IN ('history', 'none') AND archived_count > market_count"
     return (
-        fetched.join(_resume_times(stored), "series_ticker", "left")
-        .where("resume_at IS NULL OR fetched_at > resume_at")
-        .select(*fetched.columns)
+        fetched.select(*FETCH, "event_ticker")
+        .where(ticker_date("event_ticker").isNotNull())
+        .join(ledger, FETCH, "left")
+        .join(archived, "event_ticker", "left")
+        .where(f"market_source IS NULL OR {is_stale}")
+        .select(*FETCH)
     )
 
 
-def sync_changes(pending: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``fetch_id`` and ``times_written`` of each document that the daily runs leave changed.
+def replay_runs(ledger: DataFrame) -> DataFrame:
+    """The entries that daily runs leave stored if they go in order, with ``times_written``.
 
     A run stores a date that is newer than all stored ones, and refreshes the stored dates after
-    the newest finalized one. Any number of runs is caught up with at once, because per date:
+    the newest finalized one. Any number of runs is replayed at once, because per date:
 
     * it is stored only if no later date appeared in an earlier run;
     * it is refreshed up to the first run in which it or a later stored date is finalized.
 
-    What is in ``stored`` counts as one run, at the time of the series' newest stored fetch, and
-    ``pending`` holds the documents of the :func:`pending_fetches`. Windows hold one row per date.
+    Windows hold one row per date.
     """
-    facts = [*EVENT, "fetch_id", "all_markets_finalized"]
-    new = pending.selectExpr(*facts, "fetched_at AS run_at", "1 AS times_written", "true AS is_new")
-    carried = stored.join(_resume_times(stored), "series_ticker").selectExpr(
-        *facts, "resume_at AS run_at", "times_written", "false AS is_new"
-    )
-    offers = latest_per_key(new, [*EVENT, "run_at"], ["fetch_id"]).unionByName(carried)
-
+    offers = latest_per_key(ledger, [*EVENT, "fetched_at"], ["fetch_id"])
     this_and_later = so_far(Window.partitionBy("series_ticker").orderBy(F.desc("event_date")))
+    finalized_at = F.when(F.col("all_markets_finalized"), F.col("fetched_at"))
     open_until = (
         offers.groupBy(*EVENT)
-        .agg(
-            F.min("run_at").alias("first_at"),
-            F.min(F.when(F.col("all_markets_finalized"), F.col("run_at"))).alias("finalized_at"),
-        )
+        .agg(F.min("fetched_at").alias("first_at"), F.min(finalized_at).alias("finalized_at"))
         .withColumn("is_stored", F.col("first_at") == F.min("first_at").over(this_and_later))
         .where("is_stored")
         .select(*EVENT, F.min("finalized_at").over(this_and_later).alias("closed_at"))
     )
+    kept = [*FETCH, "market_count"]
     return (
         offers.join(open_until, EVENT)
-        .where("closed_at IS NULL OR run_at <= closed_at")
+        .where("closed_at IS NULL OR fetched_at <= closed_at")
         .groupBy(*EVENT)
         .agg(
-            F.max_by("fetch_id", "run_at").alias("fetch_id"),
-            F.sum("times_written").cast("int").alias("times_written"),
-            F.bool_or("is_new").alias("is_changed"),
+            *[F.max_by(name, "fetched_at").alias(name) for name in kept],
+            F.count("*").cast("int").alias("times_written"),
         )
-        .where("is_changed")
-        .select("fetch_id", "times_written")
     )
+
+
+def sync_changes(entries: DataFrame, ledger: DataFrame, stored: DataFrame) -> DataFrame:
+    """How the ``stored`` events must change for new ledger ``entries``: a row per changed event.
+
+    Only series with such entries are replayed. A fetch that lands late can reopen a date, close it
+    sooner, or show that it should never have been stored. The last gives a null ``fetch_id``.
+    """
+    touched = entries.select("series_ticker")
+    earlier = ledger.join(touched, "series_ticker", "left_semi").join(entries, FETCH, "left_anti")
+    wanted = replay_runs(entries.unionByName(earlier))
+    version = F.struct(*wanted.drop(*EVENT).columns)
+    held = stored.join(touched, "series_ticker", "left_semi").select(*EVENT, version.alias("held"))
+    return wanted.join(held, EVENT, "full").where(~version.eqNullSafe(F.col("held"))).drop("held")

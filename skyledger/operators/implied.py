@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import wall_clock
 from skyledger.operators.candles import STATION_EVENT
 
 # Tasks get the functions below with the job, so executors need no copy of this package.
@@ -111,3 +112,27 @@ def implied_temperatures(prices: DataFrame, min_brackets: int = 3) -> DataFrame:
         .withColumn("fit", fit("ladder"))
         .select("station_id", "hour_ts", "event_date", "brackets", "fit.*")
     )
+
+
+def volatility_ratios(fits: DataFrame, reports: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station and local hour, the volatility that ``fits`` implied and that which came about.
+
+    Both are root mean squares: of the fitted deviations, and of how far the high of a finalized
+    climate report fell from the fitted mean. A ratio above 1 means too little priced uncertainty.
+    """
+    highs = reports.where("is_finalized AND max_temp_f IS NOT NULL").selectExpr(
+        "station_id", "summary_date AS event_date", "max_temp_f"
+    )
+    miss = F.col("max_temp_f") - F.col("implied_mean_f")
+    return (
+        fits.join(highs, STATION_EVENT)
+        .join(stations.select("station_id", "tz"), "station_id")
+        .groupBy("station_id", F.hour(wall_clock("hour_ts", F.col("tz"))).alias("hour_local"))
+        .agg(
+            F.count("*").alias("fits"),
+            F.count_distinct("event_date").alias("days"),
+            F.sqrt(F.avg(F.col("implied_sd_f") ** 2)).alias("implied_vol_f"),
+            F.sqrt(F.avg(miss**2)).alias("realized_vol_f"),
+        )
+        .withColumn("vol_ratio", F.try_divide("realized_vol_f", "implied_vol_f"))
+    )

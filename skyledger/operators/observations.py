@@ -24,7 +24,7 @@ Lookup: %s
 _BRIEF_VALUES = """
     station_id obs_time_utc obs_time_et obs_time_pt temp_c temp_f dewp_c dewp_f wdir wspd flt_cat
     market_date high_c high_f low_c low_f matched_count lookup_key raw_ob""".split()
-_PAYLOAD_FIELDS = "obs_ts temp_c dewp_c wdir wspd flt_cat raw_ob max_c min_c".split()
+_PAYLOAD_FIELDS = "obs_ts temp_c dewp_c wdir wspd flt_cat raw_ob max_c min_c landed_at".split()
 
 
 def _timed(observations: DataFrame) -> DataFrame:

@@ -205,3 +205,32 @@ def join_latest(
         .withColumn("match", F.coalesce("_version", last_closing))
         .drop("_slice", "_version", "_closings")
     )
+
+
+def run_numbers(changes: DataFrame, runs: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    """For each key and moment ``at`` of a change or a run: the ``run_no`` that first sees it.
+
+    A key's ``run_count`` runs are numbered from 0, and see all changes up to their own moment.
+    ``is_run`` marks their moments. Changes after a key's last run are left out.
+    """
+    moments = changes.select(*keys, at, F.lit(False).alias("is_run")).union(
+        runs.select(*keys, at, F.lit(True))
+    )
+    of_key = Window.partitionBy(*keys)
+    return (
+        moments.groupBy(*keys, at)
+        .agg(F.bool_or("is_run").alias("is_run"))
+        .withColumn("run_no", F.count_if("is_run").over(earlier(of_key.orderBy(at))))
+        .withColumn("run_count", F.count_if("is_run").over(of_key))
+        .where("run_no < run_count")
+    )
+
+
+def in_each_run(states: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Repeat each key's state for every ``run_no`` up to its next state or its ``run_count``."""
+    changes_at = F.lead("run_no").over(Window.partitionBy(*keys).orderBy("run_no"))
+    return (
+        states.withColumn("_last", F.coalesce(changes_at, "run_count") - 1)
+        .withColumn("run_no", F.explode(F.sequence("run_no", "_last")))
+        .drop("_last")
+    )

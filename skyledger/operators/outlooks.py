@@ -10,12 +10,9 @@ from skyledger.functions.numbers import divide_down, hundredths_f, nano_degrees
 from skyledger.operators import observations, rise
 from skyledger.operators.events import covers
 from skyledger.operators.observations import STATION_DAY
-from skyledger.operators.ordering import latest_per_key
 
 DAY_HIGH_SCHEMA = "station_id string, local_date date, max_c double"
 
-_RUN = ["station_id", "event_date"]
-
 
 def own_reports(records: DataFrame, stations: DataFrame) -> DataFrame:
     """The ingested records with a time and a temperature that are of the listed station polled."""
@@ -79,42 +76,16 @@ def outlooks(
     )
 
 
-def daily_runs(polls: DataFrame, stations: DataFrame) -> DataFrame:
-    """The local dates on which each listed station was polled, as ``event_date``."""
-    dated = polls.join(stations, "station_id").withColumn(
-        "event_date", times.local_date("polled_at", F.col("tz"))
-    )
-    return dated.select(*_RUN, "series_ticker").distinct()
-
+def poll_day() -> Column:
+    """The number of the local date of a poll, which is the step at which its reports are known."""
+    return F.unix_date(times.local_date("polled_at", F.col("tz"))).cast("bigint")
 
-def run_histories(runs: DataFrame, stored: DataFrame, polled: DataFrame) -> DataFrame:
-    """Per run and instant, the staged report that counts: the last polled by then, else the stored.
 
-    Copies are removed before a report is handed to each of its station's runs.
-    """
-    instant = ["station_id", "obs_ts"]
-    report = [*instant, "obs_local", "local_date", "temp_c"]
-    poll_order = ["polled_at", "poll_id", "record_id"]
-    dated = polled.withColumn("polled_on", times.local_date("polled_at", F.col("tz")))
-    versions = latest_per_key(dated, [*instant, "polled_on"], poll_order)
-    base = latest_per_key(stored, instant, ["file_path", "rec_no", "temp_c"]).select(*report)
-    known = (
-        versions.select(*report, "polled_on")
-        .unionByName(base, allowMissingColumns=True)
-        .join(runs.select(*_RUN), "station_id")
-        .where("polled_on IS NULL OR polled_on <= event_date")
-    )
-    return latest_per_key(known, [*_RUN, "obs_ts"], ["polled_on"])
-
-
-def run_models(histories: DataFrame) -> DataFrame:
-    """The blended model of each run's history alone, with the number of its polled samples."""
-    # To the model, each run is a station of its own.
-    cleaned = histories.withColumn("station_id", F.struct(*_RUN))
-    newest_dates = cleaned.groupBy("station_id").agg(F.max("local_date").alias("newest_date"))
-    samples = rise.progression(cleaned)
-    polled = samples.groupBy(*rise.MODEL_CELL).agg(F.count("polled_on").alias("polled_samples"))
-    model = rise.blended_model(rise.hour_summaries(samples, newest_dates))
-    return model.join(polled, rise.MODEL_CELL).select(
-        "station_id.*", *rise.MODEL_CELL[1:], *rise.STATISTICS, "hist_samples", "polled_samples"
+def daily_runs(polls: DataFrame, stations: DataFrame) -> DataFrame:
+    """The local dates on which each listed station was polled, as ``step`` and ``event_date``."""
+    return (
+        polls.join(stations, "station_id")
+        .select("station_id", "series_ticker", poll_day().alias("step"))
+        .distinct()
+        .withColumn("event_date", F.date_from_unix_date("step"))
     )

@@ -7,6 +7,7 @@ distinct rise, so its partial results stay small for groups of any size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -50,13 +51,15 @@ def bucket_of(running_max: Column, settings: RiseSettings = DEFAULTS) -> Column:
     return sum((running_max >= 100 * edge).cast("int") for edge in settings.bucket_edges_f)
 
 
-def progression(cleaned: DataFrame, settings: RiseSettings = DEFAULTS) -> DataFrame:
+def progression(
+    cleaned: DataFrame, settings: RiseSettings = DEFAULTS, versions: Sequence[str] = ()
+) -> DataFrame:
     """Add ``hour_local``, ``running_max``, ``final_max``, ``rise`` and ``bucket_id``.
 
     An unfinished day's maximum counts as final. A window holds one station-day of clean
-    observations, so at most one row per second.
+    observations, so at most one row per second. ``versions`` tell apart several states of a day.
     """
-    day = Window.partitionBy(*STATION_DAY).orderBy("obs_ts")
+    day = Window.partitionBy(*STATION_DAY, *versions).orderBy("obs_ts")
     whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     temp = nano_degrees(F.col("temp_c"))
     running, final = F.col("running_max"), F.col("final_max")
@@ -89,11 +92,12 @@ def daily_counts(samples: DataFrame) -> DataFrame:
     )
 
 
-def _summary(rise: Column) -> Column:
-    """Count, mean and interpolated quartiles of the non-null rises, rounded to hundredths."""
-    samples = F.sum(F.when(rise.isNotNull(), F.col("times")).otherwise(0))
-    quartiles = F.percentile(rise, list(QUARTILES.values()), F.col("times"))
-    mean = divide_half_away(F.sum(rise * F.col("times")), samples)
+def _summary(times: Column) -> Column:
+    """Count, mean and interpolated quartiles of rises taken ``times`` each, in whole hundredths."""
+    rise = F.when(times > 0, F.col("rise"))
+    samples = F.sum(times)
+    quartiles = F.percentile(rise, list(QUARTILES.values()), times)
+    mean = divide_half_away(F.sum(rise * times), samples)
     return F.struct(
         samples.alias("samples"),
         F.when(samples > 0, mean).alias("avg_remaining"),
@@ -101,33 +105,46 @@ def _summary(rise: Column) -> Column:
     )
 
 
-def hour_summaries(
-    samples: DataFrame, newest_dates: DataFrame, settings: RiseSettings = DEFAULTS
+def summary_columns(recent_times: Column, settings: RiseSettings = DEFAULTS) -> list[Column]:
+    """The aggregates ``overall``, ``recent`` and ``buckets`` of an hour's histogram of rises.
+
+    ``recent`` is null with too few samples.
+    """
+    times, recent = F.col("times"), _summary(recent_times)
+    per_bucket = [
+        _summary(F.when(F.col("bucket_id") == bucket, times).otherwise(0))
+        for bucket in range(len(settings.bucket_labels))
+    ]
+    return [
+        _summary(times).alias("overall"),
+        F.when(F.sum(recent_times) >= settings.min_recent_samples, recent).alias("recent"),
+        F.array(*per_bucket).alias("buckets"),
+    ]
+
+
+def histogram_summaries(
+    counts: DataFrame, newest_dates: DataFrame, settings: RiseSettings = DEFAULTS
 ) -> DataFrame:
-    """Summarise the rise per station and hour in one pass: ``overall``, ``recent``, ``buckets``.
+    """The :func:`summary_columns` per station and hour, in one pass over :func:`daily_counts`.
 
-    Recent days are the station's newest date and the ``recent_days`` before it; ``recent`` is null
-    with too few samples.
+    Recent days are the station's newest date and the ``recent_days`` before it.
     """
-    rise = F.col("rise")
     is_recent = F.col("local_date") >= F.date_sub("newest_date", settings.recent_days)
-    bucket_ids = range(len(settings.bucket_labels))
-    per_bucket = [_summary(F.when(F.col("bucket_id") == bucket, rise)) for bucket in bucket_ids]
-    enough = F.col("recent.samples") >= settings.min_recent_samples
     return (
-        daily_counts(samples)
-        .join(newest_dates, "station_id")
+        counts.join(newest_dates, "station_id")
         .repartition(*STATION_HOUR)
         .groupBy(*STATION_HOUR)
-        .agg(
-            _summary(rise).alias("overall"),
-            _summary(F.when(is_recent, rise)).alias("recent"),
-            F.array(*per_bucket).alias("buckets"),
-        )
-        .withColumn("recent", F.when(enough, F.col("recent")))
+        .agg(*summary_columns(F.when(is_recent, F.col("times")).otherwise(0), settings))
     )
 
 
+def hour_summaries(
+    samples: DataFrame, newest_dates: DataFrame, settings: RiseSettings = DEFAULTS
+) -> DataFrame:
+    """The :func:`histogram_summaries` of a :func:`progression`."""
+    return histogram_summaries(daily_counts(samples), newest_dates, settings)
+
+
 def hourly_model(summaries: DataFrame) -> DataFrame:
     """The statistics in °F per station, hour and ``period``: ``all`` or ``recent``."""
     periods = F.expr("stack(2, 'all', overall, 'recent', recent) AS (period, summary)")
@@ -156,10 +173,13 @@ def recent_shift(summaries: DataFrame) -> DataFrame:
     )
 
 
-def blended_model(summaries: DataFrame, settings: RiseSettings = DEFAULTS) -> DataFrame:
+def blended_model(
+    summaries: DataFrame, settings: RiseSettings = DEFAULTS, carried: Sequence[str] = ()
+) -> DataFrame:
     """Each well-filled bucket's statistics, moved by a share of its hour's recent shift.
 
-    Nothing is clamped, so a value can be negative and quartiles can cross.
+    Nothing is clamped, so a value can be negative and quartiles can cross. The ``carried`` columns
+    of ``summaries`` are passed on.
     """
     weight = settings.recent_weight
     bucket = F.col("bucket")
@@ -177,6 +197,7 @@ def blended_model(summaries: DataFrame, settings: RiseSettings = DEFAULTS) -> Da
             (bucket["avg_remaining"] / 100).alias("bucket_avg"),
             *map(blend, STATISTICS),
             bucket["samples"].alias("hist_samples"),
+            *carried,
         )
     )
 

@@ -30,6 +30,7 @@ STATION_DAY = ["station_id", "day"]
 HEADER = ",".join(SNAPSHOT_FIELDS)
 FINAL_NAME = "final.csv"
 
+_DAYS_TESTED_SINGLY = 8
 _TREND = "Latest: %s / %s\nToday high: %s°F\nLast Hour (5M Intervals): %s"
 _LINE_TYPE = f"struct<{ddl(SNAPSHOT_FIELDS)}>"
 # A second field of decimal text: its whole degrees, and all that may follow them in the field.
@@ -56,8 +57,14 @@ def sensor_files(lake: DataFrame) -> DataFrame:
 
 
 def names_any_day(days: Iterable[date]) -> Column:
-    """Whether a path has a folder for one of ``days``: a first test that a scan can apply."""
-    return F.expr(" OR ".join(f"contains(file_path, '/{day}/')" for day in days) or "false")
+    """Whether a path may be of one of ``days``: a first test that a scan can apply.
+
+    A backfill's many days are tested by their years, since each test is a search of the path.
+    """
+    folders = sorted(f"/{day}/" for day in days)
+    if len(folders) > _DAYS_TESTED_SINGLY:
+        folders = sorted({folder[: len("/2026-")] for folder in folders})
+    return F.expr(" OR ".join(f"contains(file_path, '{part}')" for part in folders) or "false")
 
 
 def undated_files(lake: DataFrame) -> DataFrame:
@@ -187,6 +194,18 @@ def trend_answers(asked: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
+def stored_minutes(newest: DataFrame, touched: DataFrame) -> DataFrame:
+    """The lines of the ``newest`` files that fall on their own day, with ``minute_ts``.
+
+    ``touched`` has a row with the ``tz`` of each station-day that is wanted.
+    """
+    return (
+        snapshot_lines(newest.join(touched, STATION_DAY))
+        .where(F.col("valid_local").cast("date") == F.col("day"))
+        .withColumn("minute_ts", times.to_instant(F.col("valid_local"), F.col("tz")))
+    )
+
+
 def merge_days(new_minutes: DataFrame, newest: DataFrame) -> DataFrame:
     """Each day that has new minutes, merged with the lines of that day in its ``newest`` file.
 
@@ -194,12 +213,7 @@ def merge_days(new_minutes: DataFrame, newest: DataFrame) -> DataFrame:
     wins. A reading belongs to its own local date, however late it arrives.
     """
     new = new_minutes.withColumnRenamed("local_date", "day")
-    touched = new.select(*STATION_DAY, "tz").distinct()
-    stored = (
-        snapshot_lines(newest.join(touched, STATION_DAY))
-        .where(F.col("valid_local").cast("date") == F.col("day"))
-        .withColumn("minute_ts", times.to_instant(F.col("valid_local"), F.col("tz")))
-    )
+    stored = stored_minutes(newest, new.select(*STATION_DAY, "tz").distinct())
     shared = [*STATION_MINUTE, "day", "tz", "temp_f"]
     both = new.selectExpr(*shared, "true AS is_new", "0 AS line_pos").unionByName(
         stored.selectExpr(*shared, "false AS is_new", "line_pos")
@@ -213,7 +227,8 @@ def merge_days(new_minutes: DataFrame, newest: DataFrame) -> DataFrame:
     )
 
 
-def _day_path(day: str, name: Column) -> Column:
+def day_path(day: str, name: Column) -> Column:
+    """The path of the file ``name`` in the folder of this row's station and ``day``."""
     return F.concat_ws("/", F.lit("raw/sensor"), "station_id", F.col(day).cast("string"), name)
 
 
@@ -229,13 +244,13 @@ def render_snapshots(merged: DataFrame, stations: DataFrame, now: Column) -> Dat
         merged.groupBy("station_id", "local_date")
         .agg(F.concat_ws("", F.lit(f"{HEADER}\n"), lines).alias("body"))
         .join(stations.select("station_id", "tz"), "station_id")
-        .select(_day_path("local_date", name).alias("file_path"), "body")
+        .select(day_path("local_date", name).alias("file_path"), "body")
     )
 
 
 def finals(files: DataFrame, stations: DataFrame, now: Column) -> DataFrame:
     """For each day that is over at ``now``, the snapshot to promote to its final file."""
-    final_path = _day_path("day", F.lit(FINAL_NAME))
+    final_path = day_path("day", F.lit(FINAL_NAME))
     snapshot = F.when(~F.col("is_final"), F.col("file_path"))
     today = stations.select("station_id", times.local_date(now, F.col("tz")).alias("today"))
     return (

@@ -38,14 +38,15 @@ def model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(Inputs(spark, data_dir).table("forecast_replies"), "reply_id")
 
 
-def _priced_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def accepted_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replies that pass validation, each with its priced ``markets``."""
     answers = model_replies(spark, data_dir)
     checked = replies.check_replies(answers, briefed_bulletins(spark, data_dir))
     return replies.priced_replies(checked)
 
 
 def _recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasts.recommendations(_priced_replies(spark, data_dir))
+    return forecasts.recommendations(accepted_replies(spark, data_dir))
 
 
 def candidate_markets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def price_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted forecast's YES and NO fair values beside the market's prices."""
     markets = F.posexplode("markets").alias("display_pos", "market")
     return (
-        _priced_replies(spark, data_dir)
+        accepted_replies(spark, data_dir)
         .select("reply_id", "target_event_date", markets)
         .withColumns(
             {

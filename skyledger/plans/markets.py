@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import candles, events, implied
+from skyledger.plans.texts import official_reports
 from skyledger.sources.tables import Inputs, current_time
 
 
@@ -57,7 +58,8 @@ def current_day_contracts(
         fetched = fetched.where(events.may_be_today(now))
         history = history.where(events.may_be_today(now))
     fetches = events.dated_fetches(fetched, [*events.SETTLEMENT_FIELDS, *events.STRIKE_FIELDS])
-    today = events.todays_fetches(fetches, stations, current_time(now, fetched, "fetched_at"))
+    asked_at = current_time(now, lambda: fetched, "fetched_at")
+    today = events.todays_fetches(fetches, stations, asked_at)
     settled = events.with_settlement(events.fill_from_history(today, history))
     return events.contract_rows(settled).selectExpr(
         "station_id",
@@ -91,3 +93,12 @@ def hourly_price_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 def implied_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected high and the volatility that each event's prices imply, hour by hour."""
     return implied.implied_temperatures(_hourly_prices(spark, data_dir))
+
+
+def implied_vs_realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the market misprices uncertainty: implied against realized volatility, by hour."""
+    return implied.volatility_ratios(
+        implied_temperature_fit(spark, data_dir),
+        official_reports(spark, data_dir),
+        Inputs(spark, data_dir).table("stations"),
+    )

@@ -60,7 +60,7 @@ def sensor_trend_summary(
 ) -> DataFrame:
     """The latest reading, the high and the last twelve readings of each day's newest snapshot.
 
-    Only that snapshot is opened, and given a station, only its part of the lake is listed.
+    Only that snapshot is opened. Given a station or a day, only its folders are listed.
     """
     stored = SensorLake(Inputs(spark, data_dir), station_id=station_id)
     return _trends(stored, [day] if day else None)
@@ -83,7 +83,7 @@ def sensor_trend_answers(
     inputs = Inputs(spark, data_dir)
     stored = SensorLake(inputs, station_id=station_id)
     stations = inputs.table("stations").select("station_id", "tz")
-    asked_at = current_time(now, inputs.lake_listing(may_be_absent=True), "modified_at")
+    asked_at = current_time(now, lambda: inputs.lake_listing(may_be_absent=True), "modified_at")
     today = local_date(asked_at, F.col("tz"))
     if station_id:
         asked = stations.where(F.col("station_id") == station_id).withColumn("day", today)

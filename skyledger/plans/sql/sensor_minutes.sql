@@ -1,20 +1,9 @@
--- uses: normalize_sensor_units
-WITH tracked AS (
-    SELECT
-        s.station_id, s.tz, n.source_file, n.rec_no, n.temp_c, r.published_at,
-        to_timestamp(floor(n.observation_time / 60) * 60) AS instant
-    FROM normalize_sensor_units n
-    JOIN (SELECT DISTINCT source_file, rec_no, published_at FROM sensor_readings) r
-        USING (source_file, rec_no)
-    JOIN (SELECT *, unnest([station_id, alias]) AS known_as FROM stations) s
-        ON upper(regexp_replace(n.station_id, '^\s+|\s+$', '', 'g')) = s.known_as
-    WHERE n.observation_time IS NOT NULL
-)
+-- uses: tracked_sensor_records
 SELECT
     station_id, timezone('UTC', instant) AS minute_ts, timezone(tz, instant)::DATE AS local_date,
     strftime(timezone(tz, instant), '%-m/%-d/%Y %H:%M') AS valid,
     floor(temp_c * 9 / 5 + 32 + 0.5)::INT AS temp_f, source_file,
     count(*) OVER (PARTITION BY station_id, instant) AS versions
-FROM tracked
+FROM tracked_sensor_records
 QUALIFY row_number() OVER (
     PARTITION BY station_id, instant ORDER BY published_at DESC, source_file DESC, rec_no DESC) = 1

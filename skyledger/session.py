@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -48,14 +49,17 @@ def resolve_path(spark: SparkSession, path: str):
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A session without the setting gets a new folder in its warehouse, which executors share as
-    well. That folder lasts as long as the application.
+    A session without the setting gets a new folder in its warehouse, which lasts as long as the
+    application. On a cluster that is refused if the warehouse is a local path, as it is by default.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     own_folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_session-{uuid.uuid4().hex}"
+    is_cluster = not re.fullmatch(r"local(\[.*\])?", context.master)
+    if is_cluster and resolve_path(spark, own_folder)[0].getUri().getScheme() == "file":
+        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(own_folder)
     _remove_at_exit(spark, own_folder)
     return context.getCheckpointDir()

@@ -1,4 +1,9 @@
-"""Folder trees of text objects, as tables of ``file_path``, ``modified_at`` and ``body``."""
+"""Folder trees of text objects, as tables of ``file_path``, ``modified_at`` and ``body``.
+
+Where tasks can open a file system themselves, they list, read and write objects directly. That
+holds for mounted folders, and for any scheme added to ``spark.skyledger.directSchemes``. All other
+paths are reached through Hadoop, with the session's settings and credentials.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +13,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,57 +21,59 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from skyledger.sources import paths
+from skyledger.sources import hadoop_objects, layout, paths
+from skyledger.sources.layout import Entry
 
 # Tasks get the functions below with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(layout)
+
+DIRECT_SETTING = "spark.skyledger.directSchemes"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-LISTING = "file_path string, modified_at timestamp, body_bytes bigint"
 _BYTES_AT_ONCE = 8 << 20
+_ENTRIES_AT_ONCE = 10_000
+_ENTRY_TYPES = [pa.string(), pa.list_(pa.string()), pa.timestamp("us", "UTC"), pa.int64()]
+_ENTRY = "file_path string, days array<string>, modified_at timestamp, body_bytes bigint"
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def read_files(spark: SparkSession, root: str, folder: str, streaming: bool = False) -> DataFrame:
-    """The ``file_path`` relative to ``root``, ``modified_at`` and bytes of the files in a tree."""
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
-    files = reader.schema(_BINARY_FILE).option("recursiveFileLookup", True).load(f"{root}/{folder}")
-    below_root = len(paths.qualified(spark, root).rstrip("/")) + 2
-    return files.select(
-        F.substr("path", F.lit(below_root)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+def list_objects(wanted: DataFrame, root: str, levels: int = 0) -> DataFrame:
+    """The ``file_path``, ``modified_at`` and ``body_bytes`` of some files below ``root``.
 
+    ``wanted`` has a ``file_path``, which is a folder if it ends in a slash, and ``days``. Below it,
+    folders named by other days are not entered, unless ``days`` is null. Missing paths are skipped.
 
-def list_objects(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """The ``file_path``, ``modified_at`` and ``body_bytes`` of the files under ``root/folder``.
-
-    Tasks walk the subfolders and open no file. Unlike Spark's file sources they also find files of
-    zero bytes, which matters because an empty snapshot can be a day's newest.
+    The first ``levels`` of subfolders are listed one at a time and shared out anew, so no task has
+    a whole area or station to itself. No file is opened. Files of zero bytes are found as well,
+    which matters because an empty snapshot can be a day's newest.
     """
+    spark, entries = wanted.sparkSession, wanted.select("file_path", "days")
+    if not _is_direct(spark, root):
+        return hadoop_objects.list_objects(entries, root)
     root_uri, tasks = paths.qualified(spark, root), spark.sparkContext.defaultParallelism
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.lit(folder).alias("entry"))
-        .mapInArrow(partial(_list_children, root_uri), "entry string")
-        .repartition(tasks, "entry")
-        .mapInArrow(partial(_list_files, root_uri), LISTING)
-        .repartition(tasks, "file_path")
-    )
+    for level in range(levels + 1):
+        descend = partial(_list_entries, root_uri, level == levels)
+        entries = entries.repartition(tasks, "file_path").mapInArrow(descend, _ENTRY)
+    return entries.drop("days").repartition(tasks, "file_path")
 
 
 def with_bodies(listed: DataFrame, root: str) -> DataFrame:
     """Open the files of a listing, a few megabytes of them at a time."""
-    read = partial(_read_contents, paths.qualified(listed.sparkSession, root))
-    return _as_objects(listed.mapInArrow(read, f"{LISTING}, content binary"))
+    spark, listed = listed.sparkSession, listed.select("file_path", "modified_at", "body_bytes")
+    if not _is_direct(spark, root):
+        return _as_objects(hadoop_objects.with_contents(listed, root))
+    read = partial(_read_contents, paths.qualified(spark, root))
+    return _as_objects(listed.mapInArrow(read, f"{layout.LISTING}, content binary"))
 
 
-def arriving_objects(spark: SparkSession, root: str, folder: str) -> DataFrame:
+def arriving_objects(
+    spark: SparkSession, root: str, folder: str, reader: DataStreamReader
+) -> DataFrame:
     """The objects under ``root/folder`` as a stream, which does not see files of zero bytes."""
-    return _as_objects(read_files(spark, root, folder, streaming=True))
+    return _as_objects(hadoop_objects.read_files(spark, root, [folder], reader))
 
 
 def write_objects(objects: DataFrame, root: str) -> None:
@@ -74,9 +82,20 @@ def write_objects(objects: DataFrame, root: str) -> None:
     Tasks write in parallel. Each object appears whole or not at all, and its name comes from the
     row, so a retried task only repeats the same writes. ``file_path`` must be unique.
     """
-    put = partial(_put_objects, paths.qualified(objects.sparkSession, root))
-    written = objects.select("file_path", "body").mapInArrow(put, "file_path string")
-    written.write.format("noop").mode("append").save()
+    spark, path = objects.sparkSession, F.col("file_path")
+    refusal = F.raise_error(F.concat(F.lit("Object path leaves its root: "), path))
+    checked = F.when(F.array_contains(F.split(path, "/"), ".."), refusal).otherwise(path)
+    objects = objects.select(checked.alias("file_path"), "body")
+    if not _is_direct(spark, root):
+        hadoop_objects.write_objects(objects, root)
+        return
+    put = partial(_put_objects, paths.qualified(spark, root))
+    objects.mapInArrow(put, "file_path string").write.format("noop").mode("append").save()
+
+
+def _is_direct(spark: SparkSession, root: str) -> bool:
+    scheme = paths.qualified(spark, root).partition(":")[0]
+    return scheme in spark.conf.get(DIRECT_SETTING, "file").split(",")
 
 
 def _as_objects(files: DataFrame) -> DataFrame:
@@ -103,36 +122,32 @@ def open_root(root_uri: str) -> tuple[fs.FileSystem, str]:
     return file_system, base.rstrip("/")
 
 
-def _list_children(root_uri: str, batches: Batches) -> Batches:
+def _list_entries(root_uri: str, to_the_end: bool, batches: Batches) -> Batches:
+    """Replace each folder by what lies directly in it, or by all files below it."""
     file_system, base = open_root(root_uri)
-    for batch in batches:
-        for folder in batch["entry"].to_pylist():
-            children = file_system.get_file_info(fs.FileSelector(f"{base}/{folder}"))
-            yield pa.record_batch({"entry": pa.array([c.path for c in children], pa.string())})
 
+    def found_at(entry: Entry) -> Iterator[Entry]:
+        if entry.body_bytes is not None:
+            yield entry
+            return
+        path = f"{base}/{entry.file_path}".rstrip("/")
+        selection = fs.FileSelector(path, allow_not_found=True) if entry.is_folder else [path]
+        for info in file_system.get_file_info(selection):
+            relative = info.path[len(base) + 1 :]
+            if info.is_file and not layout.is_hidden(relative):
+                yield Entry(relative, None, info.mtime, info.size)
+            elif entry.is_folder and not info.is_file and (child := entry.child(info.base_name)):
+                yield from found_at(child) if to_the_end else [child]
 
-def _list_files(root_uri: str, batches: Batches) -> Batches:
-    file_system, base = open_root(root_uri)
-    for batch in batches:
-        for entry in file_system.get_file_info(batch["entry"].to_pylist()):
-            tree = fs.FileSelector(entry.path, recursive=True)
-            found = [entry] if entry.is_file else file_system.get_file_info(tree)
-            files = {info.path[len(base) + 1 :]: info for info in found if info.is_file}
-            rows = [
-                {"file_path": path, "modified_at": info.mtime, "body_bytes": info.size}
-                for path, info in files.items()
-                if "/_" not in path and "/." not in path
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
+    entries = (Entry(**row) for batch in batches for row in batch.to_pylist())
+    for some in batched((found for e in entries for found in found_at(e)), _ENTRIES_AT_ONCE):
+        yield pa.record_batch(list(map(pa.array, zip(*some), _ENTRY_TYPES)), list(Entry._fields))
 
 
 def _put_objects(root_uri: str, batches: Batches) -> Batches:
     file_system, base = open_root(root_uri)
     for batch in batches:
         for row in batch.to_pylist():
-            if ".." in row["file_path"].split("/"):
-                raise ValueError(f"Object path leaves its root: {row['file_path']}")
             with whole_file(file_system, f"{base}/{row['file_path']}") as stream:
                 stream.write(row["body"].encode())
         yield batch.select(["file_path"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -17,10 +18,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a glob ``pattern``."""
-    file_system, hadoop_path = resolve_path(spark, pattern)
-    return bool(file_system.globStatus(hadoop_path))
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in ``folder``."""
+    file_system, hadoop_path = resolve_path(spark, folder)
+    apache = spark._jvm.org.apache
+    listed = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    # Joined in the JVM, since each element would otherwise be a call of its own.
+    joined = apache.commons.lang3.ArrayUtils.toString(listed)[1:-1]
+    return [path.rpartition("/")[2] for path in re.split(r",(?=[\w+.-]+:/)", joined) if path]
+
+
+def literal(path: str) -> str:
+    """``path`` in a form that Spark's readers do not take for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -35,26 +45,53 @@ def streamable(spark: SparkSession, path: str) -> str:
     return re.sub(r"[^/]+\Z", r"{\g<0>}", path) if file_system.isFile(hadoop_path) else path
 
 
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give the finished file ``draft`` the name ``path``, in place of any earlier version."""
+    (file_system, source), (_, target) = resolve_path(spark, draft), resolve_path(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    file_system.mkdirs(target.getParent())
+    hadoop.FileUtil.rename(file_system, source, target, options)
+
+
 def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
-    """Create or replace a marker file that holds a short note."""
-    file_system, hadoop_path = resolve_path(spark, path)
-    with closing(file_system.create(hadoop_path, True)) as stream:
-        stream.write(note.encode())
+    """Create or replace a file that holds one short line, by renaming a finished draft."""
+    file_system, draft = resolve_path(spark, f"{path}.draft")
+    with closing(file_system.create(draft, True)) as stream:
+        stream.write(f"{note}\n".encode())
+    publish(spark, f"{path}.draft", path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
-    """The note in a marker file; empty if there is no such file."""
+    """The whole note in a marker file; empty if there is no such file.
+
+    Some file systems take two steps to rename over a file. A stop between them is made up for here.
+    """
+    line = _read_text(spark, path)
+    if line is None:
+        line = _read_text(spark, f"{path}.draft") or ""
+        if not line.endswith("\n"):
+            return ""
+        publish(spark, f"{path}.draft", path)
+    return line.removesuffix("\n")
+
+
+def _read_text(spark: SparkSession, path: str) -> str | None:
     file_system, hadoop_path = resolve_path(spark, path)
     if not file_system.exists(hadoop_path):
-        return ""
+        return None
     with closing(file_system.open(hadoop_path)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder of this run's own, removed when the block succeeds and kept if it fails."""
-    path = run_folder(spark, "scratch")
+def scratch_folder(spark: SparkSession, within: str | None = None) -> Iterator[str]:
+    """A new folder of this run's own, removed when the block succeeds and kept if it fails.
+
+    It lies in the shared folder, or else ``within`` the given one under a name that readers skip.
+    """
+    path = f"{within}/_staging/{uuid.uuid4().hex}" if within else run_folder(spark, "scratch")
     file_system, hadoop_path = resolve_path(spark, path)
     file_system.mkdirs(hadoop_path)
     yield path

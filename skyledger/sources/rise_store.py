@@ -1,0 +1,71 @@
+"""The stored history of remaining rises, kept in step with the files that it is made from."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skyledger.operators import observations, rise_history
+from skyledger.operators.observations import STATION_DAY
+from skyledger.session import materialized, releasing_intermediates
+from skyledger.sources.arrivals import changes_since_last_run
+from skyledger.sources.stores import DayTable, no_rows
+from skyledger.sources.tables import Inputs
+
+# The step of a report that every run knows.
+ALWAYS_KNOWN = -(2**62)
+
+
+class RiseStore:
+    """Per local date, the reports that can count and the changes to each station's histogram."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        def by_day(name: str, schema: str) -> DayTable:
+            return DayTable(spark, f"{folder}/{name}", schema, "local_date", order=["station_id"])
+
+        self._spark, self._ledger = spark, f"{folder}/files"
+        self._reports = by_day("reports", rise_history.REPORT_SCHEMA)
+        self._changes = by_day("histograms", rise_history.CHANGE_SCHEMA)
+
+    def changes(self) -> DataFrame:
+        """The stored histograms, for :mod:`rise_history` to make models of."""
+        return self._changes.read()
+
+    def catch_up(self, files: DataFrame, reports_in: Callable[[DataFrame], DataFrame]) -> None:
+        """Read the ``files`` that are new, and work out again the station-days that they touch.
+
+        ``reports_in`` turns some of the files into staged reports with their ``step``. If a file
+        that was read has changed or gone, or the station list has, everything is read anew. Each
+        write depends only on files and reports, so a run that stops is simply repeated.
+        """
+        with releasing_intermediates(self._spark):
+            with changes_since_last_run(files, self._ledger) as found:
+                upheavals = found.gone.union(found.new.where("file_path LIKE 'stations.parquet%'"))
+                if found.is_first_run or not upheavals.isEmpty():
+                    self._store(reports_in(found.listed), is_everything=True)
+                elif not found.new.isEmpty():
+                    self._store(reports_in(found.new), is_everything=False)
+
+    def catch_up_with_observations(self, inputs: Inputs, step: Column | None = None) -> None:
+        """:meth:`catch_up` with a folder's observations, each known from ``step`` on, or always."""
+
+        def reports_in(files: DataFrame) -> DataFrame:
+            arrived = inputs.limited_to(files).table("observations")
+            staged = observations.stage(arrived, inputs.table("stations"))
+            return staged.withColumn("step", F.lit(ALWAYS_KNOWN) if step is None else step)
+
+        self.catch_up(inputs.files_of("observations", "stations"), reports_in)
+
+    def _store(self, arrived: DataFrame, is_everything: bool) -> None:
+        blank = no_rows(self._spark, self._reports.schema)
+        reports = blank.unionByName(arrived, allowMissingColumns=True).select(blank.columns)
+        if not is_everything:
+            new = materialized(reports, "new-reports")
+            known = self._reports.on_days_of(new).join(new, STATION_DAY, "left_semi")
+            reports = new.unionByName(known)
+        reports = materialized(rise_history.contenders(reports), "touched-days")
+        changes = rise_history.day_changes(reports)
+        for table, rows in [(self._reports, reports), (self._changes, changes)]:
+            table.upsert(rows, ["station_id"], withdrawn=table.read() if is_everything else None)

@@ -5,7 +5,7 @@ A day has up to 288 snapshots that each repeat the one before, and most work nee
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.operators import snapshots
 from skyledger.session import materialized
+from skyledger.sources.stores import days_in
 from skyledger.sources.tables import Inputs
 
 
@@ -26,14 +27,16 @@ class SensorLake:
         self._folders = folders
         self._area = f"sensor/{station_id}" if station_id else "sensor"
 
-    def files(self, days: Iterable[date] | None = None) -> DataFrame:
+    def files(self, days: Sequence[date] | None = None) -> DataFrame:
         """The snapshots and finals of ``days`` or of all days, without their bodies."""
-        listed = _overlay(f.lake_listing(self._area, may_be_absent=True) for f in self._folders)
-        listed = listed.drop("body_bytes")
-        if days is None:
-            return snapshots.sensor_files(listed)
-        files = snapshots.sensor_files(listed.where(snapshots.names_any_day(days)))
-        return files.where(files["day"].isin(list(days)))
+        layers = (f.lake_listing(self._area, may_be_absent=True, days=days) for f in self._folders)
+        return _sensor_files(layers, days)
+
+    def files_of(self, station_days: DataFrame) -> DataFrame:
+        """Like :meth:`files`, for each ``station_id`` on its own days only."""
+        layers = (f.station_day_listing("sensor", station_days) for f in self._folders)
+        files = _sensor_files(layers, days_in(station_days, "day"))
+        return files.join(station_days, snapshots.STATION_DAY, "left_semi")
 
     def opened(self, chosen: DataFrame) -> DataFrame:
         """Add the ``body`` to rows that each name one file by its ``file_path``."""
@@ -44,5 +47,13 @@ class SensorLake:
         return chosen.join(objects.select("file_path", "body"), "file_path")
 
 
+def _sensor_files(layers: Iterable[DataFrame], days: Sequence[date] | None) -> DataFrame:
+    listed = _overlay(layers).drop("body_bytes")
+    if days is None:
+        return snapshots.sensor_files(listed)
+    files = snapshots.sensor_files(listed.where(snapshots.names_any_day(days)))
+    return files.where(files["day"].isin(list(days)))
+
+
 def _overlay(layers: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda low, top: low.join(top, "file_path", "left_anti").unionByName(top), layers)

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-import re
+import json
+import posixpath
 from collections.abc import Sequence
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.session import cached
 from skyledger.sources import paths
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A folder of a log is closed once this many batches in a row have left it alone.
+QUIET_BATCHES = 3
+# A log without days is grouped by spans of so many batches instead.
+_SPANS = (4096, 256, 16)
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table. Unlike ``createDataFrame([])``, the optimizer drops joins with it."""
@@ -29,11 +38,6 @@ def days_in(rows: DataFrame, day: str) -> list[date]:
     return [row[day] for row in rows.select(day).distinct().collect()]
 
 
-def on_days_of(stored: DataFrame, rows: DataFrame, day: str) -> DataFrame:
-    """Prune ``stored`` to the dates that occur in ``rows``."""
-    return stored.where(F.col(day).isin(days_in(rows, day)))
-
-
 def since_earliest(rows: DataFrame, wanted: DataFrame, instant: str) -> DataFrame:
     """Prune ``rows`` to the earliest ``instant`` of the ``wanted`` ones, and those without any.
 
@@ -51,7 +55,7 @@ def _overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> Non
 
 class _Store:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        if re.search(r"[*?\[\]{}\\]", path):
+        if paths.literal(path) != path:
             raise ValueError(f"Spark would read this output path as a pattern: {path}")
         self.spark = spark
         self.path = path
@@ -68,7 +72,7 @@ class _Store:
 
 
 class Table(_Store):
-    """A table that is always replaced whole."""
+    """A table without partitions."""
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""
@@ -78,13 +82,57 @@ class Table(_Store):
         """Make ``rows`` the table's content."""
         replace_table(self._conform(rows), self.path)
 
+    def insert_if_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add those of ``rows`` whose ``keys`` are not stored yet."""
+        absent = rows.join(self.read(), list(keys), "left_anti")
+        self._conform(absent).write.mode("append").parquet(self.path)
+
 
-class DayTable(_Store):
-    """A table with one partition per value of ``day``, a date or the number of an hour.
+class _PartitionedStore(_Store):
+    """A table with a folder per value of ``day``, whose folders are rewritten in safety.
 
-    A change rewrites only the days that it touches. Parquet has no transactions, so an upsert
-    stages the new content of those days before it replaces any. If it stops halfway, it is
-    completed when the table is next opened.
+    Parquet has no transactions. So the new content is first staged inside the table's own folder,
+    and a marker that describes the change is then published by a rename. From that moment the
+    change counts as made: if its writer stops, whichever process next opens the table completes it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day: str | None):
+        super().__init__(spark, path, schema)
+        self.day = day
+        self._complete_change()
+
+    def _commit(self, staged: str, **details) -> None:
+        change = {"staged": staged.removeprefix(self.path), **details}
+        paths.write_marker(self.spark, f"{self.path}/_PENDING", json.dumps(change))
+        self._complete_change()
+
+    def _complete_change(self) -> None:
+        if note := paths.read_marker(self.spark, f"{self.path}/_PENDING"):
+            details = json.loads(note)
+            self._publish(self.path + details.pop("staged"), **details)
+            paths.write_marker(self.spark, f"{self.path}/_PENDING")
+
+    def _publish(self, staged: str, **details) -> None:
+        """Move a committed change into place. This must be safe to repeat."""
+        raise NotImplementedError
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        value = F.coalesce(F.col(self.day).cast("string"), F.lit(_NULL_PARTITION))
+        return sorted(f"{self.day}={day}" for (day,) in rows.select(value).distinct().collect())
+
+    def _scan_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """No other folder is listed, so the cost does not grow with the table."""
+        wanted = [f"{self.path}/{folder}" for folder in folders]
+        present = [folder for folder in wanted if paths.exists(self.spark, folder)]
+        if not present:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)
+
+
+class DayTable(_PartitionedStore):
+    """A table with one partition per value of ``day``: a date, a month or the number of an hour.
+
+    A change lists, reads and rewrites only the days that it touches.
     """
 
     def __init__(
@@ -95,11 +143,8 @@ class DayTable(_Store):
         day: str,
         order: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema)
-        self.day = day
         self.order = order
-        if staged := paths.read_marker(spark, f"{path}/_PENDING"):
-            self._publish(staged)
+        super().__init__(spark, path, schema, day)
 
     def is_loaded(self) -> bool:
         """Whether a first write has run to its end."""
@@ -109,30 +154,47 @@ class DayTable(_Store):
         """The stored rows."""
         return self._conform(self._scan(self.path)) if self.is_loaded() else self._no_rows()
 
+    def on_days_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days that occur in ``rows``."""
+        folders = self._folders_of(rows) if self.is_loaded() else []
+        return self._conform(self._scan_folders(folders, self.schema))
+
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their days, and leave all other days alone."""
         _overwrite_partitions(self._arranged(rows), self.path, self.day)
-        paths.write_marker(self.spark, f"{self.path}/_LOADED")
+        if not self.is_loaded():
+            paths.write_marker(self.spark, f"{self.path}/_LOADED")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``rows`` in place of all stored rows with the same day and ``keys``."""
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None
+    ) -> None:
+        """Store ``rows`` in place of all stored rows with the same day and ``keys``.
+
+        Stored rows with the day and keys of a ``withdrawn`` row go in the same change.
+        """
         if not self.is_loaded():
             self.replace_days(rows)
             return
-        with paths.scratch_folder(self.spark) as staged:
+        keys = [self.day, *keys]
+        with paths.scratch_folder(self.spark, within=self.path) as staged:
             self._conform(rows).write.parquet(f"{staged}/new")
-            new = self._scan(f"{staged}/new")
-            kept = on_days_of(self.read(), new, self.day).join(new, [self.day, *keys], "left_anti")
+            replaced = self._scan(f"{staged}/new").select(keys)
+            if withdrawn is not None:
+                replaced = replaced.union(withdrawn.select(keys))
+            touched = self._folders_of(replaced)
+            if not touched:
+                return
+            kept = self._scan_folders(touched, self.schema).join(replaced, keys, "left_anti")
             kept.write.parquet(f"{staged}/kept")
-            paths.write_marker(self.spark, f"{self.path}/_PENDING", staged)
-            self._publish(staged)
+            filled = touched if withdrawn is None else self._folders_of(self._staged_rows(staged))
+            self._commit(staged, emptied=sorted(set(touched) - set(filled)))
 
     def insert_if_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of ``rows`` whose day and ``keys`` are not stored yet: the first write wins."""
         if not self.is_loaded():
             self.replace_days(rows)
             return
-        absent = rows.join(on_days_of(self.read(), rows, self.day), [self.day, *keys], "left_anti")
+        absent = rows.join(self.on_days_of(rows), [self.day, *keys], "left_anti")
         self._arranged(absent).write.mode("append").partitionBy(self.day).parquet(self.path)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
@@ -140,46 +202,53 @@ class DayTable(_Store):
         by_day = self._conform(rows).hint("rebalance", self.day)
         return by_day.sortWithinPartitions(self.day, *self.order)
 
-    def _publish(self, staged: str) -> None:
-        self.replace_days(self._scan(f"{staged}/new", f"{staged}/kept"))
-        paths.write_marker(self.spark, f"{self.path}/_PENDING")
+    def _staged_rows(self, staged: str) -> DataFrame:
+        return self._scan(f"{staged}/new", f"{staged}/kept")
+
+    def _publish(self, staged: str, emptied: Sequence[str]) -> None:
+        self.replace_days(self._staged_rows(staged))
+        for folder in emptied:
+            replace_table(self._no_rows().drop(self.day), f"{self.path}/{folder}")
 
 
-class BatchLog(_Store):
+class BatchLog(_PartitionedStore):
     """An append-only stream output with a folder per micro-batch, within a folder per ``day``.
 
-    A batch that is replayed after a stop overwrites its own folders, so no row appears twice.
+    A batch that is replayed after a stop overwrites its own folders, so no row appears twice. An
+    index names the folders that each of the last few batches wrote. A day that drops out of it is
+    closed, and its batches are merged into the last of them; a late row merely opens it again.
+
+    Without a ``day``, spans of 16, 256 and 4,096 batches are merged as they close. A year of
+    five-minute batches is then held in fewer than 80 folders.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, day: str | None = None
     ):
-        super().__init__(spark, path, schema)
-        self.day = day
+        super().__init__(spark, path, schema, day)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch."""
         rows = self._conform(rows)
         if self.day is None:
-            rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+            parents = ["/".join(f"span_{size}={batch_id // size}" for size in _SPANS)]
+            rows.write.mode("overwrite").parquet(f"{self.path}/{parents[0]}/batch_id={batch_id}")
         else:
-            rows = rows.hint("rebalance", self.day).withColumn("batch_id", F.lit(batch_id))
-            _overwrite_partitions(rows, self.path, self.day, "batch_id")
+            with cached(rows):
+                parents = self._folders_of(rows)
+                numbered = rows.hint("rebalance", self.day).withColumn("batch_id", F.lit(batch_id))
+                _overwrite_partitions(numbered, self.path, self.day, "batch_id")
+        folders = [f"{parent}/batch_id={batch_id}" for parent in parents]
+        paths.write_marker(self.spark, self._index_entry(batch_id), json.dumps(folders))
 
     def read(self, batch_id: int | None = None) -> DataFrame:
-        """The rows of one batch, or of all."""
-        if batch_id is None:
-            return self._conform(self._scan_matching(""))
-        any_day = f"{self.day}=*/" if self.day else ""
-        return self._conform(self._scan_matching(f"{any_day}batch_id={batch_id}"))
+        """All rows, or those of one of the last ``QUIET_BATCHES`` batches."""
+        folders = [""] if batch_id is None else self._written_by(batch_id)
+        return self._conform(self._with_batch_ids(folders))
 
     def before(self, batch_id: int, days_of: DataFrame) -> DataFrame:
         """What earlier batches stored for the days that occur in ``days_of``."""
-        if batch_id == 0:
-            return self._no_rows()
-        days = ",".join(map(str, days_in(days_of, self.day)))
-        stored = self._scan_matching(f"{self.day}={{{days}}}")
-        return self._conform(stored.where(F.col("batch_id") < batch_id))
+        return self._earlier_in(self._folders_of(days_of) if batch_id else [], batch_id)
 
     def through(self, batch_id: int, days_of: DataFrame) -> DataFrame:
         """Like :meth:`before`, together with all that this batch stored."""
@@ -190,17 +259,46 @@ class BatchLog(_Store):
         new = self.read(batch_id)
         return new.unionByName(self.before(batch_id, new).join(new, list(keys), "left_semi"))
 
-    def _scan_matching(self, pattern: str) -> DataFrame:
-        """Only the matching folders are listed, so a batch's cost does not grow with the log."""
-        schema = StructType(list(self.schema)).add("batch_id", "long")
-        if not paths.any_match(self.spark, f"{self.path}/{pattern}"):
-            return no_rows(self.spark, schema)
-        return (
-            self.spark.read.schema(schema)
-            .option("basePath", self.path)
-            .parquet(f"{self.path}/{pattern}")
+    def compact(self, batch_id: int) -> None:
+        """Merge the folders that have just closed. Call this before the batch reads the log."""
+        oldest = batch_id - QUIET_BATCHES - 1
+        recent = [folder for n in range(oldest + 1, batch_id) for folder in self._written_by(n)]
+        still_open = {parent for folder in recent for parent in _parents(folder)}
+        for last in self._written_by(oldest):
+            closed = [parent for parent in _parents(last) if parent not in still_open][:1]
+            rows = self._earlier_in(closed, batch_id)
+            if len(set(map(posixpath.dirname, rows.inputFiles()))) > 1:
+                with paths.scratch_folder(self.spark, within=self.path) as staged:
+                    rows.hint("rebalance").write.parquet(f"{staged}/merged")
+                    self._commit(f"{staged}/merged", closed=closed[0], last=last)
+
+    def _publish(self, staged: str, closed: str, last: str) -> None:
+        """Replace all that lies in the folder ``closed`` by its one subfolder ``last``."""
+        below = dict(name.split("=") for name in last.removeprefix(f"{closed}/").split("/"))
+        columns = [name for name in self.schema.names if name != self.day]
+        placed = self._scan(staged).select(*columns, *[F.lit(below[n]).alias(n) for n in below])
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            f"{self.path}/{closed}", partitionBy=list(below)
         )
 
+    def _index_entry(self, batch_id: int) -> str:
+        return f"{self.path}/_index/{batch_id % (QUIET_BATCHES + 1)}"
+
+    def _written_by(self, batch_id: int) -> list[str]:
+        folders = json.loads(paths.read_marker(self.spark, self._index_entry(batch_id)) or "[]")
+        return [folder for folder in folders if folder.endswith(f"/batch_id={batch_id}")]
+
+    def _with_batch_ids(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan_folders(folders, StructType(list(self.schema)).add("batch_id", "long"))
+
+    def _earlier_in(self, folders: Sequence[str], batch_id: int) -> DataFrame:
+        return self._conform(self._with_batch_ids(folders).where(F.col("batch_id") < batch_id))
+
+
+def _parents(folder: str) -> list[str]:
+    """The folders that a relative ``folder`` lies in, the outermost first."""
+    return list(accumulate(folder.split("/")[:-1], posixpath.join))
+
 
 class CarriedState(_Store):
     """A few rows per key that each micro-batch hands to the next.

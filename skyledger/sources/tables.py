@@ -6,8 +6,9 @@ into such a table or lie as they arrived under ``<data_dir>/raw/``; the table is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Iterable, Sequence
+from copy import copy
+from datetime import date, datetime
 from functools import reduce
 from operator import or_
 
@@ -20,16 +21,25 @@ from skyledger.functions.arrays import once
 from skyledger.functions.text import message
 from skyledger.operators import weather_files
 from skyledger.schemas import DEPARTURE_PAGE, TABLES
-from skyledger.sources import archives, objects, paths
+from skyledger.sources import archives, hadoop_objects, layout, objects, paths
 from skyledger.sources.stores import no_rows, replace_table
 
+# The area under ``raw/`` that stands in for each table.
+_LANDED_AREAS = {
+    "observations": "metar",
+    "sensor_readings": "sensor_archives",
+    "market_events": "markets",
+    "departure_pages": "departures",
+}
+
 
 class Inputs:
     """Reads the inputs in ``data_dir`` under their declared schemas, as tables or as streams.
 
     A landed file that cannot be decoded is an error. Given a ``quarantine`` folder, it is instead
     listed there under its table's name and left out, so that it loads once it has been repaired.
-    With ``landed_only``, packed tables are passed over.
+    With ``landed_only``, packed tables are passed over. A stream takes files of about
+    ``batch_bytes`` at a time, if that is given.
     """
 
     def __init__(
@@ -39,12 +49,15 @@ class Inputs:
         streaming: bool = False,
         quarantine: str | None = None,
         landed_only: bool = False,
+        batch_bytes: int | None = None,
     ):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.streaming = streaming
         self.quarantine = quarantine
         self.landed_only = landed_only
+        self.batch_bytes = batch_bytes
+        self._only_files: DataFrame | None = None
         if not paths.exists(spark, self.data_dir):
             raise FileNotFoundError(f"No data folder at {data_dir}")
 
@@ -62,18 +75,41 @@ class Inputs:
         path = f"{self.data_dir}/{name}.parquet"
         if self.streaming:
             path = paths.streamable(self.spark, path)
+        elif self._only_files is not None:
+            return self._part_of_table(name)
         return self._reader().schema(TABLES[name]).parquet(path)
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables, in the order given."""
         return [self.table(name) for name in names]
 
+    def files_of(self, *tables: str, areas: Sequence[str] = ()) -> DataFrame:
+        """A listing of the files behind some tables and areas of the lake, with their ``folder``.
+
+        No file is opened, so this tells cheaply whether an input has changed.
+        """
+        packed = [name for name in tables if self._is_packed(name)]
+        landed = [_LANDED_AREAS[name] for name in _LANDED_AREAS.keys() & set(tables) - set(packed)]
+        if self._is_packed("lake_files") and (areas or "metar" in landed):
+            packed, areas = [*packed, "lake_files"], ()
+        names = [f"{name}.parquet" for name in packed]
+        indexed = hadoop_objects.read_files(self.spark, self.data_dir, names).drop("content")
+        folders = [name for area in {*landed, *areas} for name in self._folders([area], True)]
+        listed = self._union([indexed, *map(self._listing, folders)], layout.LISTING)
+        return listed.withColumn("folder", F.lit(self.data_dir))
+
+    def limited_to(self, files: DataFrame) -> Inputs:
+        """These inputs as if the folder held only ``files``, some rows of :meth:`files_of`."""
+        limited = copy(self)
+        limited._only_files = files.where(F.col("folder") == self.data_dir).drop("folder")
+        return limited
+
     def lake(
         self, *areas: str, may_be_absent: bool = False, chosen: DataFrame | None = None
     ) -> DataFrame:
         """The text objects under ``raw/<area>/`` for the given areas, or all objects.
 
-        Given a table of ``chosen`` paths, no other body is opened or shuffled.
+        Given a table of ``chosen`` paths, nothing is listed and no other body opened or shuffled.
         """
         if self._is_packed("lake_files"):
             inside = [F.col("file_path").startswith(f"raw/{area}/") for area in areas]
@@ -81,13 +117,25 @@ class Inputs:
         trees = [self._tree(folder, chosen) for folder in self._folders(areas, may_be_absent)]
         return self._union(trees, TABLES["lake_files"])
 
-    def lake_listing(self, *areas: str, may_be_absent: bool = False) -> DataFrame:
-        """Like :meth:`lake`, with ``body_bytes`` in place of each body; no file is opened."""
+    def lake_listing(
+        self, *areas: str, may_be_absent: bool = False, days: Iterable[date] | None = None
+    ) -> DataFrame:
+        """Like :meth:`lake`, with ``body_bytes`` in place of each body; no file is opened.
+
+        Given ``days``, the folders of all other days are passed over. A packed lake has none.
+        """
         if self._is_packed("lake_files"):
             return self.lake(*areas).withColumn("body_bytes", F.octet_length("body")).drop("body")
-        folders = self._folders(areas, may_be_absent)
-        listings = [objects.list_objects(self.spark, self.data_dir, folder) for folder in folders]
-        return self._union(listings, objects.LISTING)
+        listings = [self._listing(folder, days) for folder in self._folders(areas, may_be_absent)]
+        return self._union(listings, layout.LISTING)
+
+    def station_day_listing(self, area: str, station_days: DataFrame) -> DataFrame:
+        """Like :meth:`lake_listing`, but only for some pairs of ``station_id`` and ``day``."""
+        if self._is_packed("lake_files"):
+            return self.lake_listing(area)
+        folder = F.concat(F.lit(f"raw/{area}/"), "station_id", F.lit("/")).alias("file_path")
+        days = F.collect_set(F.col("day").cast("string")).alias("days")
+        return objects.list_objects(station_days.groupBy(folder).agg(days), self.data_dir, levels=1)
 
     def pages(self, product: str) -> DataFrame:
         """The scraped web pages of one product."""
@@ -97,13 +145,28 @@ class Inputs:
         """The records in ``raw/sensor_archives/<feed>/*.gz``, and a row per unreadable archive."""
         root = f"{self.data_dir}/raw/sensor_archives"
         return archives.decode_archives(
-            objects.read_files(self.spark, root, "", self.streaming)
+            hadoop_objects.read_files(self.spark, root, [""], self._reader())
+            .drop("body_bytes")
             .where("endswith(file_path, '.gz')")
             .withColumnsRenamed({"file_path": "source_file", "modified_at": "published_at"})
         )
 
     def _reader(self):
-        return self.spark.readStream if self.streaming else self.spark.read
+        if not self.streaming:
+            return self.spark.read
+        bounds = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
+        return self.spark.readStream.options(**bounds)
+
+    def _part_of_table(self, name: str) -> DataFrame:
+        """File names are gathered here as they are in the index of any scan."""
+        table = f"{name}.parquet"
+        parts = self._only_files.where(F.substring_index("file_path", "/", 1) == table)
+        names = [row.file_path for row in parts.select("file_path").collect()]
+        if not names:
+            return self._union([], TABLES[name])
+        base = {} if names == [table] else {"basePath": f"{self.data_dir}/{table}"}
+        files = [f"{self.data_dir}/{paths.literal(file)}" for file in names]
+        return self.spark.read.schema(TABLES[name]).options(**base).parquet(*files)
 
     def _is_packed(self, name: str) -> bool:
         return not self.landed_only and paths.exists(self.spark, f"{self.data_dir}/{name}.parquet")
@@ -120,11 +183,20 @@ class Inputs:
             return no_rows(self.spark, StructType.fromDDL(schema))
         return reduce(DataFrame.unionByName, parts)
 
+    def _listing(self, folder: str, days: Iterable[date] | None = None) -> DataFrame:
+        if self._only_files is not None:
+            return self._only_files.where(F.col("file_path").startswith(folder))
+        wanted = self.spark.range(1, numPartitions=1).withColumn("file_path", F.lit(folder))
+        return objects.list_objects(_on(days, wanted), self.data_dir, layout.levels_below(folder))
+
     def _tree(self, folder: str, chosen: DataFrame | None = None) -> DataFrame:
         if self.streaming:
-            return objects.arriving_objects(self.spark, self.data_dir, folder)
-        listed = objects.list_objects(self.spark, self.data_dir, folder)
-        return objects.with_bodies(_only(chosen, listed), self.data_dir)
+            return objects.arriving_objects(self.spark, self.data_dir, folder, self._reader())
+        if chosen is None:
+            return objects.with_bodies(self._listing(folder), self.data_dir)
+        named = chosen.select("file_path").where(F.col("file_path").startswith(folder)).distinct()
+        listed = objects.list_objects(_on(None, named), self.data_dir)
+        return objects.with_bodies(listed, self.data_dir)
 
     def _readable(self, name: str, decoded: DataFrame, path: str) -> DataFrame:
         """The rows of ``decoded`` without an ``error``; the others are quarantined or raised."""
@@ -175,6 +247,11 @@ class Inputs:
         return pages.drop("modified_at")
 
 
+def _on(days: Iterable[date] | None, wanted: DataFrame) -> DataFrame:
+    listed = None if days is None else list(map(str, days))
+    return wanted.withColumn("days", F.lit(listed).cast("array<string>"))
+
+
 def _only(chosen: DataFrame | None, files: DataFrame) -> DataFrame:
     return files if chosen is None else files.join(chosen, "file_path", "left_semi")
 
@@ -191,6 +268,6 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key)
 
 
-def current_time(now: datetime | None, arrivals: DataFrame, arrived_at: str) -> Column:
+def current_time(now: datetime | None, arrivals: Callable[[], DataFrame], at: str) -> Column:
     """``now`` if given, else the newest arrival, so that a replay of old data is repeatable."""
-    return F.lit(now) if now else arrivals.select(F.max(arrived_at)).scalar()
+    return F.lit(now) if now else arrivals().select(F.max(at)).scalar()

@@ -8,6 +8,7 @@ from skyledger.operators import bulletins
 from skyledger.session import cached
 from skyledger.sources.objects import write_objects
 from skyledger.sources.tables import spread
+from skyledger.streaming.backlog import ArrivalOrder
 from skyledger.streaming.runner import StreamJob
 
 PAGE_SCHEMA = """
@@ -15,6 +16,8 @@ PAGE_SCHEMA = """
     stored_text string, fetched_at timestamp"""
 QUARANTINE_SCHEMA = "page_id bigint, source_key string, fetched_at timestamp, reject_reason string"
 
+_BY_FETCH = ArrivalOrder("fetched_at")
+
 
 def bulletin_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
@@ -24,7 +27,7 @@ def bulletin_ingest(
     Texts go to ``raw/bulletin/`` in the job's folder, named by station and UTC issue time, and
     rejected pages to a quarantine. Returns what became of each page.
     """
-    job = StreamJob(spark, "bulletin_ingest", data_dir, output_dir, every)
+    job = StreamJob(spark, "bulletin_ingest", data_dir, output_dir, every, _BY_FETCH)
     outcomes = job.log("pages", PAGE_SCHEMA)
     quarantine = job.log("quarantine", QUARANTINE_SCHEMA)
     last_issues = job.state("last_issues", bulletins.LAST_ISSUE_SCHEMA)

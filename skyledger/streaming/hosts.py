@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import hosts
 from skyledger.sources.stores import Table
+from skyledger.streaming.backlog import ArrivalOrder
 from skyledger.streaming.runner import StreamJob
 
 BEAT_SCHEMA = "host string, sampled_at timestamp"
 SILENCE_SCHEMA = "host string, last_seen timestamp, resumed_at timestamp, silent_seconds bigint"
 
+_BY_SAMPLE = ArrivalOrder("sampled_at")
+
 
 def host_health_heartbeat(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
@@ -29,7 +32,7 @@ def stream_missed_heartbeats(
     Every batch checks each host's last beat against the fleet's newest and rewrites
     ``open_notices``, so a silent host shows up without having to send anything.
     """
-    job = StreamJob(spark, "missed_heartbeats", data_dir, output_dir, every)
+    job = StreamJob(spark, "missed_heartbeats", data_dir, output_dir, every, _BY_SAMPLE)
     last_beats = job.state("last_beats", BEAT_SCHEMA)
     closed_notices = job.log("closed_notices", SILENCE_SCHEMA)
     open_notices = Table(spark, f"{job.root}/open_notices", SILENCE_SCHEMA)

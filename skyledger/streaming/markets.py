@@ -13,6 +13,7 @@ from skyledger.functions import times
 from skyledger.operators import candles, observations
 from skyledger.schemas import TABLES
 from skyledger.sources.stores import DayTable
+from skyledger.streaming.backlog import ArrivalOrder
 from skyledger.streaming.runner import StreamJob, interleave, part_of
 
 PULL_SCHEMA = f"{TABLES['candles']}, hour_no bigint"
@@ -59,7 +60,8 @@ def stream_observation_quotes(
 
     A pair is appended by the batch that brings the later of its two sides.
     """
-    job = StreamJob(spark, "observation_quotes", data_dir, output_dir, every)
+    order = ArrivalOrder("coalesce(bar.fetched_at, observation.landed_at)")
+    job = StreamJob(spark, "observation_quotes", data_dir, output_dir, every, order)
     watched = job.log("observations", WATCHED_SCHEMA, day="utc_date")
     quotes = job.log("first_pulls", QUOTE_SCHEMA, day="utc_date")
     pairs = job.log("pairs", PAIR_SCHEMA)

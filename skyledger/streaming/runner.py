@@ -12,6 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.session import releasing_intermediates, run_folder
 from skyledger.sources.stores import BatchLog, CarriedState
 from skyledger.sources.tables import Inputs
+from skyledger.streaming.backlog import ArrivalOrder, Backlog
+
+BATCH_SETTING = "spark.skyledger.batchBytes"
+_BATCH_BYTES_PER_CORE = 512 << 20
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -20,7 +24,8 @@ class StreamJob:
     """The inputs, outputs and checkpoints of one streaming job, under ``<output_dir>/<name>``.
 
     The job ends when it has caught up with its input. Given an interval such as ``5 minutes`` for
-    ``every``, it keeps running instead.
+    ``every``, it keeps running instead. A backlog is handled in batches of bounded size: by whole
+    files, or by time if the job needs its rows in some ``order``.
     """
 
     def __init__(
@@ -30,20 +35,27 @@ class StreamJob:
         data_dir: str,
         output_dir: str | None,
         every: str | None,
+        order: ArrivalOrder | None = None,
     ):
         self.spark = spark
         self.root = f"{output_dir}/{name}" if output_dir else run_folder(spark, name)
-        self.arriving = Inputs(spark, data_dir, streaming=True)
+        cores = spark.sparkContext.defaultParallelism
+        limit = int(spark.conf.get(BATCH_SETTING, str(cores * _BATCH_BYTES_PER_CORE)))
+        self.backlog = order and Backlog(spark, f"{self.root}/checkpoints/_steps", order, limit)
+        file_limit = None if order else limit
+        self.arriving = Inputs(spark, data_dir, streaming=True, batch_bytes=file_limit)
         self.static = Inputs(spark, data_dir)
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._logs: list[BatchLog] = []
 
     def stations(self) -> DataFrame:
         """The station list as it is now; call this per batch to pick up changes."""
         return self.static.table("stations")
 
     def log(self, name: str, schema: str, day: str | None = None) -> BatchLog:
-        """An append-only output of the job."""
-        return BatchLog(self.spark, f"{self.root}/{name}", schema, day)
+        """An append-only output of the job, which is compacted between batches."""
+        self._logs.append(BatchLog(self.spark, f"{self.root}/{name}", schema, day))
+        return self._logs[-1]
 
     def state(self, name: str, schema: str) -> CarriedState:
         """State that the job carries from batch to batch."""
@@ -52,11 +64,16 @@ class StreamJob:
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Run ``handle`` on each micro-batch. After a stop the last one may be handled again."""
 
-        def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+        def handle_in_steps(batch: DataFrame, batch_id: int) -> None:
+            steps = self.backlog.steps(batch, batch_id) if self.backlog else [(batch, batch_id)]
             with releasing_intermediates(self.spark):
-                handle(batch, batch_id)
+                for rows, number in steps:
+                    for log in self._logs:
+                        log.compact(number)
+                    with releasing_intermediates(self.spark):
+                        handle(rows, number)
 
-        self.run(batches=stream.writeStream.foreachBatch(handle_and_release))
+        self.run(batches=stream.writeStream.foreachBatch(handle_in_steps))
 
     def file_sink(self, stream: DataFrame, name: str) -> DataStreamWriter:
         """A writer to Spark's exactly-once file sink."""

@@ -8,6 +8,7 @@ from skyledger.operators import alerts, observations, sensors, snapshots
 from skyledger.operators.observations import STATION_DAY
 from skyledger.sources.stores import DayTable
 from skyledger.sources.tables import spread
+from skyledger.streaming.backlog import ArrivalOrder
 from skyledger.streaming.runner import StreamJob, interleave, part_of
 
 SIGHTING_SCHEMA = "station_id string, local_date date, degrees_f int, landed_at timestamp"
@@ -22,6 +23,9 @@ DAY_HIGH_SCHEMA = """
     station_id string, local_date date, minutes bigint, missing_minutes bigint, high_f int,
     low_f int, occurrences bigint, last_high_ts timestamp"""
 
+# Units are guessed from all of a file's values, so no batch may hold a part of one.
+BY_WHOLE_FILE = ArrivalOrder("published_at", unit="source_file")
+
 
 def spike_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
@@ -31,7 +35,8 @@ def spike_alerts(
     Snapshots and observations arrive as one stream. Each station-day's state is its earlier alerts
     and the time at which each official degree first landed, both kept as tables.
     """
-    job = StreamJob(spark, "spike_alerts", data_dir, output_dir, every)
+    order = ArrivalOrder("coalesce(snapshot.modified_at, observation.landed_at)")
+    job = StreamJob(spark, "spike_alerts", data_dir, output_dir, every, order)
     sightings = job.log("official_degrees", SIGHTING_SCHEMA, day="local_date")
     raised = job.log("alerts", ALERT_SCHEMA, day="day")
 
@@ -61,7 +66,7 @@ def stream_sensor_day_highs(
     A revision can lower a high, so the minutes are logged by day and each station-day that a batch
     touches is worked out again from them.
     """
-    job = StreamJob(spark, "sensor_day_highs", data_dir, output_dir, every)
+    job = StreamJob(spark, "sensor_day_highs", data_dir, output_dir, every, BY_WHOLE_FILE)
     minutes = job.log("minutes", MINUTE_SCHEMA, day="local_date")
     highs = DayTable(spark, f"{job.root}/day_highs", DAY_HIGH_SCHEMA, day="local_date")
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.times import near_days
-from skyledger.operators import observations, outlooks, polls, weather_files
+from skyledger.operators import observations, outlooks, polls, rise_history, weather_files
 from skyledger.plans.markets import station_contracts
-from skyledger.plans.weather import blended_rise_model
 from skyledger.schemas import TABLES
 from skyledger.session import cached
+from skyledger.sources.arrivals import derived_table
 from skyledger.sources.objects import write_objects
-from skyledger.sources.stores import DayTable, days_in, on_days_of
+from skyledger.sources.rise_store import RiseStore
+from skyledger.sources.stores import DayTable, days_in
 from skyledger.sources.tables import spread
+from skyledger.streaming.backlog import ArrivalOrder
 from skyledger.streaming.runner import StreamJob
 
 _POLL_SCHEMA = "station_id string, poll_id bigint, polled_at timestamp, request_url string"
@@ -27,7 +31,7 @@ BRIEF_SCHEMA = """
     high_c int, low_c int, high_f int, low_f int, matched_count bigint, message string,
     analysis_payload struct<
         obs_ts timestamp, temp_c double, dewp_c double, wdir string, wspd int, flt_cat string,
-        raw_ob string, max_c double, min_c double>"""
+        raw_ob string, max_c double, min_c double, landed_at timestamp>"""
 RANGE_SCHEMA = """
     station_id string, market_date date, max_c double, min_c double, matched_count bigint"""
 OUTLOOK_SCHEMA = """
@@ -35,6 +39,9 @@ OUTLOOK_SCHEMA = """
     running_max_f double, projected_p25_f double, projected_median_f double,
     projected_p75_f double, outlook string"""
 
+BY_LANDING = ArrivalOrder("landed_at")
+_BY_POLL = ArrivalOrder("polled_at")
+
 
 class _PollIngest:
     """Keeps the new records of each poll.
@@ -72,6 +79,50 @@ class _PollIngest:
         return polls.ungroup(self.accepted.read())
 
 
+class Briefing:
+    """Appends a brief per arriving observation to ``log``.
+
+    Its state is one row per station and day, of which a batch reads the days that it touches, so a
+    report may be any number of days late. A batch enters the state only once the next one begins,
+    and so finds it unchanged if it is replayed.
+    """
+
+    def __init__(self, job: StreamJob):
+        self._job = job
+        self.log = job.log("briefs", BRIEF_SCHEMA, day="market_date")
+        self._ranges = DayTable(job.spark, f"{job.root}/ranges", RANGE_SCHEMA, day="market_date")
+
+    def brief(self, batch: DataFrame, batch_id: int) -> None:
+        """Publish the briefs of a micro-batch of observations."""
+        arrivals = observations.localize(batch, self._job.stations())
+        earlier = None
+        if batch_id:
+            previous = observations.briefed_ranges(self.log.read(batch_id - 1))
+            self._ranges.upsert(previous, ["station_id"])
+            earlier = self._ranges.on_days_of(arrivals.selectExpr("local_date AS market_date"))
+        self.log.append(observations.briefs(arrivals, earlier), batch_id)
+
+
+def stored_catalog(job: StreamJob) -> DataFrame:
+    """The contract catalog, which the job keeps and rebuilds only when its inputs change."""
+    inputs = job.static
+    files = inputs.files_of("market_events", "market_history", "stations")
+    build = partial(station_contracts, job.spark, inputs.data_dir)
+    return derived_table(files, f"{job.root}/catalog", build)
+
+
+def _stored_model(job: StreamJob) -> DataFrame:
+    """The blended model, which the job keeps and brings up to date when observations arrive."""
+
+    def build() -> DataFrame:
+        rises = RiseStore(job.spark, f"{job.root}/rises")
+        rises.catch_up_with_observations(job.static)
+        return rise_history.current_model(rises.changes())
+
+    files = job.static.files_of("observations", "stations")
+    return derived_table(files, f"{job.root}/model", build)
+
+
 def metar_incremental_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -83,7 +134,8 @@ def metar_incremental_ingest(
 
     Envelopes land in ``raw/metar/`` of ``lake_dir``, by default the job's own folder.
     """
-    ingest = _PollIngest(StreamJob(spark, "metar_ingest", data_dir, output_dir, every), polls.METAR)
+    job = StreamJob(spark, "metar_ingest", data_dir, output_dir, every, _BY_POLL)
+    ingest = _PollIngest(job, polls.METAR)
     return polls.observation_columns(ingest.land_envelopes(lake_dir)).select(
         "station_id",
         "record_id",
@@ -107,7 +159,8 @@ def taf_incremental_ingest(
 
     Envelopes land in ``raw/taf/`` of ``lake_dir``, by default the job's own folder.
     """
-    ingest = _PollIngest(StreamJob(spark, "taf_ingest", data_dir, output_dir, every), polls.TAF)
+    job = StreamJob(spark, "taf_ingest", data_dir, output_dir, every, _BY_POLL)
+    ingest = _PollIngest(job, polls.TAF)
     return polls.forecast_columns(ingest.land_envelopes(lake_dir)).select(
         "station_id",
         "record_id",
@@ -155,27 +208,11 @@ def taf_briefs(
 def observation_briefs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Publish each arriving observation with its local day's high, low and count so far.
-
-    The job's state is one row per station and day, of which a batch reads the days that it touches,
-    so a report may be any number of days late. A batch enters the state only once the next one
-    begins, and so finds it unchanged if it is replayed.
-    """
-    job = StreamJob(spark, "observation_briefs", data_dir, output_dir, every)
-    briefs = job.log("briefs", BRIEF_SCHEMA, day="market_date")
-    ranges = DayTable(spark, f"{job.root}/ranges", RANGE_SCHEMA, day="market_date")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals = observations.localize(batch, job.stations())
-        earlier = None
-        if batch_id:
-            ranges.upsert(observations.briefed_ranges(briefs.read(batch_id - 1)), ["station_id"])
-            days = arrivals.selectExpr("local_date AS market_date")
-            earlier = on_days_of(ranges.read(), days, "market_date")
-        briefs.append(observations.briefs(arrivals, earlier), batch_id)
-
-    job.for_each_batch(job.arriving.table("observations"), handle)
-    return briefs.read().drop("analysis_payload")
+    """Publish each arriving observation with its local day's high, low and count so far."""
+    job = StreamJob(spark, "observation_briefs", data_dir, output_dir, every, BY_LANDING)
+    briefing = Briefing(job)
+    job.for_each_batch(job.arriving.table("observations"), briefing.brief)
+    return briefing.log.read().drop("analysis_payload")
 
 
 def live_contract_outlook(
@@ -185,9 +222,9 @@ def live_contract_outlook(
 
     A contract is ``ruled_out`` or ``secured`` by the high so far, else ``expected`` if it covers
     the median projection, ``open`` if not, and ``no_model`` without one. Outlooks are only
-    appended.
+    appended. A batch whose standing inputs are unchanged rebuilds neither model nor catalog.
     """
-    job = StreamJob(spark, "contract_outlook", data_dir, output_dir, every)
+    job = StreamJob(spark, "contract_outlook", data_dir, output_dir, every, _BY_POLL)
     ingest = _PollIngest(job, polls.METAR)
     polled_highs = DayTable(spark, f"{job.root}/highs", outlooks.DAY_HIGH_SCHEMA, day="local_date")
     published = job.log("outlooks", OUTLOOK_SCHEMA)
@@ -195,7 +232,7 @@ def live_contract_outlook(
     def reports_and_known_highs(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
         records = polls.observation_columns(polls.ungroup(kept))
         reports = outlooks.own_reports(records, job.stations())
-        return reports, on_days_of(polled_highs.read(), reports, "local_date")
+        return reports, polled_highs.on_days_of(reports)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Highs take in a batch only once the next begins, so a replay cannot see its own.
@@ -206,7 +243,7 @@ def live_contract_outlook(
         on_these_days = near_days("obs_time", days_in(reports, "local_date"))
         stored = job.static.table("observations").where(on_these_days)
         highs = outlooks.day_highs(observations.stage(stored, job.stations()), known)
-        model, catalog = blended_rise_model(spark, data_dir), station_contracts(spark, data_dir)
+        model, catalog = _stored_model(job), stored_catalog(job)
         published.append(outlooks.outlooks(reports, highs, model, catalog), batch_id)
 
     job.for_each_batch(ingest.arriving, handle)

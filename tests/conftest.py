@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from skyledger.session import CHECKPOINT_SETTING, build_session
 from tests.support import DataFolder
@@ -45,6 +46,19 @@ def data(spark, tmp_path) -> DataFolder:
     return DataFolder(tmp_path / "data")
 
 
+@pytest.fixture
+def listed_folders(monkeypatch) -> list[str]:
+    """Every path that Spark is asked to list as Parquet during the test."""
+    listed, read = [], DataFrameReader.parquet
+
+    def note_and_read(reader, *paths, **options):
+        listed.extend(paths)
+        return read(reader, *paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", note_and_read)
+    return listed
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

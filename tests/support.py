@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import subprocess
+import sys
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -169,6 +171,37 @@ def polled(poll_id: int, at: str, *records: dict, product: str = "metar") -> dic
     return {**row, "product": product, "body": json.dumps(records)}
 
 
+def land(root: Path, path: str, content: str | bytes) -> Path:
+    file = root / path
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(content if isinstance(content, bytes) else content.encode())
+    return file
+
+
+def spoil(file: Path) -> None:
+    """Corrupt a file on purpose but keep its size and time, so that any read of it shows."""
+    status = file.stat()
+    file.write_bytes(b"?" * status.st_size)
+    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
+def in_new_process(script: str, folder: Path, master: str = "local[2]") -> str:
+    """Run ``script`` with a ``spark`` of its own and no shared folder; return its output."""
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.warehouse.dir": f"{folder}/tables"}
+    start = "from skyledger.session import build_session\n"
+    start += f"spark = build_session(master={master!r}, settings={settings})"
+    run = subprocess.run(
+        [sys.executable, "-c", f"{start}\nif True:{script}"],
+        env={**os.environ, "SPARK_CONF_DIR": str(folder)},
+        cwd=Path(__file__).parents[1],
+        capture_output=True,
+        text=True,
+        timeout=600,
+    )
+    assert run.returncode == 0, run.stderr
+    return run.stdout.strip()
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns as sorted tuples, with instants in UTC."""
     table = result.selectExpr(*columns).toDF(*[f"c{i}" for i in range(len(columns))])

@@ -1,11 +1,15 @@
+import os
 import random
 from itertools import groupby
 from pathlib import Path
 
+import pytest
+
 from skyledger.jobs.markets import candle_sync, event_documents, market_event_sync
 from skyledger.operators.events import DOCUMENT_FIELDS
 from skyledger.plans import markets, trading
-from tests.support import bar, contract, epoch, fetch, observation, rows, utc, values
+from skyledger.sources.stores import DayTable
+from tests.support import bar, contract, epoch, fetch, observation, rows, spoil, utc, values
 
 
 def test_contracts_come_from_the_first_source_that_has_any(spark, data, output):
@@ -82,7 +86,7 @@ def sync_run_by_run(fetches):
     return sorted(entry[:2] for store in stores.values() for entry in store.values())
 
 
-def test_event_sync_in_any_number_of_steps_equals_run_by_run(spark, data, output):
+def erratic_fetches():
     chance, fetches = random.Random(3), []
     for series in range(30):
         for run in range(10, 18):
@@ -94,6 +98,11 @@ def test_event_sync_in_any_number_of_steps_equals_run_by_run(spark, data, output
                     contract("A", status=status),
                 )
                 fetches.append(fetch(len(fetches), *event, series_ticker=f"S{series}"))
+    return fetches
+
+
+def test_event_sync_in_any_number_of_steps_equals_run_by_run(spark, data, output):
+    fetches = erratic_fetches()
     data.add("market_events", *fetches, fetch(-1, "2026-03-10 15:00", "SOON"))
     expected = sync_run_by_run(fetches)
 
@@ -104,6 +113,53 @@ def test_event_sync_in_any_number_of_steps_equals_run_by_run(spark, data, output
     assert values(spark.read.parquet(f"{output}/errors/undated_events"), "fetch_id") == [-1]
 
 
+def test_fetches_in_any_order_leave_the_documents_of_a_full_run(spark, data, tmp_path):
+    fetches = erratic_fetches()
+    shuffled = random.Random(4).sample(fetches, len(fetches))
+    for part in range(4):
+        data.add("market_events", *shuffled[part::4])
+        synced = market_event_sync(spark, data, f"{tmp_path}/daily")
+    assert rows(synced, "fetch_id", "times_written") == sync_run_by_run(fetches)
+    market_event_sync(spark, data, f"{tmp_path}/full")
+    daily, full = (spark.read.parquet(f"{tmp_path}/{run}/events") for run in ("daily", "full"))
+    assert daily.orderBy("fetch_id").collect() == full.orderBy("fetch_id").collect()
+
+
+def test_a_late_fetch_completes_its_run_or_withdraws_a_date(spark, data, output):
+    def stored_after(fetch_id, at, day):
+        data.add("market_events", fetch(fetch_id, f"2026-03-{at}", f"26MAR{day}", contract("A")))
+        return values(market_event_sync(spark, data, output), "fetch_id")
+
+    assert stored_after(1, at=20, day=20) == [1]
+    assert stored_after(2, at=20, day=22) == [1, 2]
+    # The run before had stored the 21st, so the 20th came too late to be taken.
+    assert stored_after(3, at=19, day=21) == [2, 3]
+
+
+def test_contracts_that_are_archived_late_reach_their_document(spark, data, output):
+    data.add("market_events", fetch(1, "2026-03-20", "26MAR20"), fetch(2, "2026-03-21", "26MAR20"))
+    assert rows(market_event_sync(spark, data, output), "fetch_id", "market_count") == [(2, 0)]
+    data.add("market_history", contract("A", event_ticker="TWEST-26MAR20", status="finalized"))
+    assert rows(market_event_sync(spark, data, output), "fetch_id", "market_count") == [(1, 1)]
+
+
+def test_a_sync_that_stops_before_its_ledger_counts_no_write_twice(spark, data, output):
+    def stop_at_the_ledger(table, *arguments, upsert=DayTable.upsert, **options):
+        if table.path.endswith("applied_fetches"):
+            raise InterruptedError
+        upsert(table, *arguments, **options)
+
+    data.add("market_events", fetch(1, "2026-03-20", "26MAR21", contract("A")))
+    market_event_sync(spark, data, output)
+    data.add("market_events", fetch(2, "2026-03-21", "26MAR21", contract("A")))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DayTable, "upsert", stop_at_the_ledger)
+        market_event_sync(spark, data, output)
+    written = sorted(Path(output).glob("events/*/*.parquet"))
+    assert rows(market_event_sync(spark, data, output), "fetch_id", "times_written") == [(2, 2)]
+    assert sorted(Path(output).glob("events/*/*.parquet")) == written
+
+
 def test_event_days_last_23_or_25_hours_at_clock_changes(spark, data):
     data.add(
         "market_events",
@@ -154,6 +210,18 @@ def test_later_candle_runs_take_late_bars_and_leave_other_settled_days_alone(spa
     assert values(missing, "market_ticker") == ["day 24"]
 
 
+def test_candle_runs_open_only_new_files_however_old_they_look(spark, data, output):
+    data.add("market_events", fetch(1, "2026-03-25", "26MAR20", contract("A", status="finalized")))
+    data.add("candles", bar("A", "2026-03-20 20:00", 1, 2))
+    candle_sync(spark, data, output)
+    data.add("candles", bar("A", "2026-03-20 20:01", 1, 2))
+    os.utime(data.path / "candles.parquet/part-1.parquet", (0, 0))
+    assert values(candle_sync(spark, data, output), "bar_count") == [2]
+    for file in data.path.glob("candles.parquet/*"):
+        spoil(file)
+    assert values(candle_sync(spark, data, output), "bar_count") == [2]
+
+
 def test_a_day_of_trading_against_ten_days_of_history(spark, data):
     for day, high_c in enumerate([15.0] * 7 + [15.3] * 3 + [20.0], start=10):
         data.add(

@@ -34,6 +34,7 @@ from tests.support import (
     epoch,
     fetch,
     flight,
+    land,
     metar,
     polled,
     rows,
@@ -43,13 +44,6 @@ from tests.support import (
 from tests.test_streaming import stop_before_commit
 
 
-def land(root, path, content):
-    file = root / path
-    file.parent.mkdir(parents=True, exist_ok=True)
-    file.write_bytes(content if isinstance(content, bytes) else content.encode())
-    return file
-
-
 @pytest.fixture(scope="module")
 def unpacked(small_tables, tmp_path_factory):
     """The lake and the flight pages as single files, in a folder with an awkward name."""

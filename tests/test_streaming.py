@@ -31,6 +31,8 @@ ARRIVALS = {
     "metar_incremental_ingest": {"weather_polls": "polled_at"},
     "taf_incremental_ingest": {"weather_polls": "polled_at"},
     "live_contract_outlook": {"weather_polls": "polled_at"},
+    "live_market_signals": {"observations": "landed_at"},
+    "sensor_feed_to_alerts": {"sensor_readings": "published_at"},
     "route_weather_files": {"lake_files": "body"},
     "taf_briefs": {"lake_files": "body"},
     "observation_briefs": {"observations": "landed_at"},
@@ -49,7 +51,12 @@ PRODUCTS = {
     "live_contract_outlook": "metar",
     "bulletin_ingest": "AFD",
 }
-STANDING_TABLES = {"live_contract_outlook": ["observations", "market_events", "market_history"]}
+MARKETS = ["market_events", "market_history"]
+STANDING_TABLES = {
+    "live_contract_outlook": [*MARKETS, "observations"],
+    "live_market_signals": [*MARKETS, "lake_files", "forecast_replies", "candles"],
+    "sensor_feed_to_alerts": ["observations", "lake_files"],
+}
 NEWEST_FIRST = {"stream_sensor_day_highs", "flight_status_upsert"}
 
 

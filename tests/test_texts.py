@@ -214,6 +214,21 @@ def test_the_first_daily_write_wins_across_runs(spark, data, output):
     ]
 
 
+def test_error_reports_outlast_later_runs_until_their_own_run_is_mended(spark, data, output):
+    def reported_after(*pages):
+        data.add("scraped_pages", *pages)
+        climate.climate_report_daily_sync(spark, data, output)
+        return [
+            values(spark.read.parquet(f"{output}/errors/{name}"), "day(fetched_at)")
+            for name in ("unreadable_climate_pages", "failed_climate_runs")
+        ]
+
+    assert reported_after(page(1, "CLI", None, "2026-03-24 09:15")) == [[24], [24]]
+    assert reported_after() == [[24], [24]]
+    assert reported_after(page(2, "CLI", None, "2026-03-25 09:15")) == [[24, 25], [24, 25]]
+    assert reported_after(report(3), report(4, "2026-03-25 09:15", day=24)) == [[24, 25], []]
+
+
 def test_an_unknown_mode_is_an_error(spark, data):
     with pytest.raises(ValueError, match="weekly"):
         climate.sync_climate_reports(spark, data, mode="weekly")
