@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import exact_dedup, packing, queries, secret_scan, simhash, tokens, toxicity
 from skyledger.session import releasing_intermediates, run_folder
-from skyledger.sources import paths
-from skyledger.sources.stores import replace_table
 
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
@@ -61,20 +59,23 @@ STAGES: list[Stage] = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents; each result is stored as Parquet and reread.
 
-    Three tables stay in ``output_dir``: the cleaned ``documents``, the ``placements`` that are
+    Three new tables stay in ``output_dir``: the cleaned ``documents``, the ``placements`` that are
     returned, and the ``sequences`` to train on, whose ``ids`` are little-endian 32-bit numbers.
     """
     output_dir = output_dir or run_folder(spark, "corpus")
-    if paths.qualified(spark, output_dir) == paths.qualified(spark, sf_dir):
-        raise ValueError("The cleaned documents would replace the raw ones")
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{output_dir}/{name}.parquet")
+        return queries.read_table(spark, output_dir, name)
+
     *cleaning, (_, pack) = STAGES
     with releasing_intermediates(spark):
-        docs = replace_table(_result_of(cleaning, spark, sf_dir), f"{output_dir}/documents.parquet")
+        docs = kept(_result_of(cleaning, spark, sf_dir), "documents")
     with releasing_intermediates(spark):
-        placed = replace_table(pack(spark, docs, sf_dir), f"{output_dir}/placements.parquet")
+        placed = kept(pack(spark, docs, sf_dir), "placements")
     encoder = tokens.LibraryEncoder(tokens.Vocabulary())
     pieces = packing.cut_documents(docs, encoder, SEQUENCE_TOKENS, END_ID)
-    replace_table(packing.assemble(placed, pieces), f"{output_dir}/sequences.parquet")
+    kept(packing.assemble(placed, pieces), "sequences")
     return placed
 
 
