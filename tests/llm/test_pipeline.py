@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from skyledger.session import materialized
@@ -46,9 +47,11 @@ def test_each_stage_takes_effect(spark, tmp_path, output, tokenizer, library_ids
     assert sum(map(len, sequences.values())) == 4 * sum(map(len, found.values()))
 
 
-def test_the_raw_documents_cannot_be_overwritten(spark, tmp_path):
-    with pytest.raises(ValueError, match="replace the raw"):
-        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/")
+def test_the_raw_documents_cannot_be_overwritten(spark, tmp_path, monkeypatch):
+    pq.write_table(pa.table({"doc_id": [1], "text": ["raw"]}), tmp_path / "documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path))
 
 
 @pytest.mark.parametrize(
