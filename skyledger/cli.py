@@ -58,7 +58,7 @@ _COMMANDS = {
     "plans.hosts": "host_warning_episodes",
     "plans.markets": """
         contract_prices contract_catalog current_day_contracts hourly_price_surface
-        implied_temperature_fit implied_vs_realized_volatility""",
+        implied_temperature_fit implied_vs_realized_volatility market_sync_audit""",
     "plans.sensors": """
         sensor_trend_summary normalize_sensor_units sensor_minutes snapshot_peaks
         compare_daily_highs sensor_outages catalog_lake_files sensor_trend_answers""",
@@ -73,7 +73,8 @@ _COMMANDS = {
     "plans.weather": """
         clean_observations intraday_progression hourly_rise_model recent_rise_shift
         blended_rise_model daily_temperature_range observation_feed_quality taf_in_force
-        rise_model_backtest approx_rise_quartiles cloud_clearing_effect taf_verification""",
+        rise_model_backtest approx_rise_quartiles cloud_clearing_effect taf_verification
+        rise_histogram_changes""",
     "streaming.bulletins": "bulletin_ingest",
     "streaming.flights": "flight_status_upsert",
     "streaming.hosts": "host_health_heartbeat stream_missed_heartbeats",

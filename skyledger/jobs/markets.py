@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import near_days, utc_month
+from skyledger.functions.times import near_days
 from skyledger.operators import candles, events
 from skyledger.plans.markets import station_contracts
 from skyledger.schemas import CONTRACT_FIELDS, TABLES
@@ -62,27 +61,23 @@ def market_event_sync(
         fetched = fetched.where(F.col("fetched_at") <= now)
     replace_table(events.undated_fetches(fetched), f"{output_dir}/errors/undated_events")
 
-    def documents_of(fetches: DataFrame, fields: Iterable[str]) -> DataFrame:
-        dated = events.dated_fetches(fetches, fields)
+    def documents_of(fetches: DataFrame) -> DataFrame:
+        dated = events.dated_fetches(fetches, CONTRACT_FIELDS)
         return events.documents(events.fill_from_history(dated, history))
 
     def only(wanted: DataFrame) -> DataFrame:
-        return since_earliest(fetched, wanted, "fetched_at").join(wanted, events.FETCH)
+        recent = since_earliest(fetched, wanted, "fetched_at") if ledger.is_loaded() else fetched
+        return recent.join(wanted, events.FETCH)
 
-    schema = documents_of(fetched, CONTRACT_FIELDS).withColumn("times_written", F.lit(0)).schema
+    schema = documents_of(fetched).withColumn("times_written", F.lit(0)).schema
     store = DayTable(spark, f"{output_dir}/events", schema, "event_date", order=["series_ticker"])
     ledger = DayTable(spark, f"{output_dir}/applied_fetches", events.LEDGER_SCHEMA, "fetch_month")
     applied, pending = ledger.read(), fetched
     if ledger.is_loaded():
         pending = only(materialized(events.unapplied_fetches(fetched, history, applied), "pending"))
-    entries = (
-        documents_of(pending, events.SETTLEMENT_FIELDS)
-        .withColumn("fetch_month", utc_month("fetched_at"))
-        .select(ledger.schema.names)
-    )
-    entries = materialized(entries, "ledger-entries")
+    entries = materialized(events.ledger_entries(pending, history), "ledger-entries")
     changes = materialized(events.sync_changes(entries, applied, store.read()), "event-changes")
-    rewritten = documents_of(only(changes.select(*events.FETCH, "times_written")), CONTRACT_FIELDS)
+    rewritten = documents_of(only(changes.select(*events.FETCH, "times_written")))
     store.upsert(rewritten, keys=["series_ticker"], withdrawn=changes.where("fetch_id IS NULL"))
     ledger.upsert(entries, keys=events.FETCH)
     return events.with_frontier(store.read()).select(

@@ -20,7 +20,7 @@ from skyledger.operators import (
 )
 from skyledger.operators.observations import LOOKUP_FOLDER
 from skyledger.plans.markets import current_day_contracts
-from skyledger.plans.weather import airport_forecasts
+from skyledger.plans.weather import airport_forecasts, blended_rise_model
 from skyledger.schemas import TABLES
 from skyledger.session import materialized, run_folder
 from skyledger.sources.rise_store import ALWAYS_KNOWN, RiseStore
@@ -38,15 +38,17 @@ def market_weather_lookup(
 
     The lookup is stored with one partition per event date, ordered by contract, hour and bucket.
     A run replaces, and returns, only its own stations and dates. ``now`` defaults to the newest
-    market fetch. Rises are kept as a histogram per station-day, so a later run reads only new
-    observation files and recounts only the days that they touch.
+    market fetch. Given an output folder, it also keeps a histogram of rises per station-day there,
+    so that a later run reads only new observation files and recounts only the days they touch.
     """
-    output_dir = output_dir or run_folder(spark, "market-weather-lookup")
-    rises = RiseStore(spark, f"{output_dir}/rises/current")
-    rises.catch_up_with_observations(Inputs(spark, data_dir))
-    model = rise_history.current_model(rises.changes())
+    if output_dir:
+        rises = RiseStore(spark, f"{output_dir}/rises/current")
+        rises.catch_up_with_observations(Inputs(spark, data_dir))
+        model = rise_history.current_model(rises.changes())
+    else:
+        model = blended_rise_model(spark, data_dir)
     lookup = rise.market_lookup(current_day_contracts(spark, data_dir, now), model)
-    return _publish(lookup, output_dir)
+    return _publish(lookup, output_dir or run_folder(spark, "market-weather-lookup"))
 
 
 def polls_to_market_lookup(

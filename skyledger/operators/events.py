@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.arrays import first_where, length, once
 from skyledger.functions.numbers import dollars_to_cents, round_half_even
 from skyledger.functions.text import extract, null_if_empty
-from skyledger.functions.times import MONTH_CODES, calendar_date, local_date
+from skyledger.functions.times import MONTH_CODES, calendar_date, local_date, utc_month
 from skyledger.operators.ordering import first_per_key, latest_per_key, so_far
 from skyledger.schemas import EVENT_FIELDS
 
@@ -248,6 +248,13 @@ def with_frontier(stored: DataFrame, finalized: str = "all_markets_finalized") -
     return stored.withColumn("in_frontier", ~F.bool_or(finalized).over(newest_first))
 
 
+def ledger_entries(fetched: DataFrame, history: DataFrame) -> DataFrame:
+    """What the ledger keeps of each dated fetch."""
+    settled = with_settlement(fill_from_history(dated_fetches(fetched, SETTLEMENT_FIELDS), history))
+    facts = ["market_source", "market_count", "all_markets_finalized"]
+    return settled.select(*EVENT, *FETCH, *facts, utc_month("fetched_at").alias("fetch_month"))
+
+
 def unapplied_fetches(fetched: DataFrame, history: DataFrame, ledger: DataFrame) -> DataFrame:
     """The id and time of the dated fetches that the ``ledger`` lacks, however old they are.
 
@@ -265,34 +272,51 @@ def unapplied_fetches(fetched: DataFrame, history: DataFrame, ledger: DataFrame)
     )
 
 
-def replay_runs(ledger: DataFrame) -> DataFrame:
-    """The entries that daily runs leave stored if they go in order, with ``times_written``.
+def fetch_outcomes(ledger: DataFrame) -> DataFrame:
+    """Add the ``outcome`` that each entry has if the daily runs go in order.
 
     A run stores a date that is newer than all stored ones, and refreshes the stored dates after
-    the newest finalized one. Any number of runs is replayed at once, because per date:
+    the newest finalized one. Any number of runs is replayed at once, because a fetch is
 
-    * it is stored only if no later date appeared in an earlier run;
-    * it is refreshed up to the first run in which it or a later stored date is finalized.
+    * ``retried`` if its run fetched that date again;
+    * ``too_late`` if a later date appeared in an earlier run than its date did;
+    * ``settled`` after the first run in which its date or a later stored one is finalized;
+    * and otherwise ``stored``, if it is its date's first, or ``refreshed``.
 
     Windows hold one row per date.
     """
-    offers = latest_per_key(ledger, [*EVENT, "fetched_at"], ["fetch_id"])
+    offers = ledger.groupBy(*EVENT, "fetched_at").agg(
+        F.max("fetch_id").alias("last_try"),
+        F.max_by("all_markets_finalized", "fetch_id").alias("is_final"),
+    )
     this_and_later = so_far(Window.partitionBy("series_ticker").orderBy(F.desc("event_date")))
-    finalized_at = F.when(F.col("all_markets_finalized"), F.col("fetched_at"))
-    open_until = (
+    is_stored = F.col("first_at") == F.min("first_at").over(this_and_later)
+    dates = (
         offers.groupBy(*EVENT)
-        .agg(F.min("fetched_at").alias("first_at"), F.min(finalized_at).alias("finalized_at"))
-        .withColumn("is_stored", F.col("first_at") == F.min("first_at").over(this_and_later))
-        .where("is_stored")
-        .select(*EVENT, F.min("finalized_at").over(this_and_later).alias("closed_at"))
+        .agg(
+            F.min("fetched_at").alias("first_at"),
+            F.min(F.when(F.col("is_final"), F.col("fetched_at"))).alias("final_at"),
+        )
+        .withColumn("is_stored", is_stored)
+        .withColumn("closed_at", F.expr("min(if(is_stored, final_at, NULL))").over(this_and_later))
+    )
+    outcome = F.expr(
+        """CASE WHEN fetch_id != last_try THEN 'retried' WHEN NOT is_stored THEN 'too_late'
+                WHEN fetched_at > closed_at THEN 'settled' WHEN fetched_at = first_at THEN 'stored'
+                ELSE 'refreshed' END"""
     )
-    kept = [*FETCH, "market_count"]
+    judged = ledger.join(offers, [*EVENT, "fetched_at"]).join(dates, EVENT)
+    return judged.select(*ledger.columns, outcome.alias("outcome"))
+
+
+def replay_runs(ledger: DataFrame) -> DataFrame:
+    """The entries that daily runs leave stored if they go in order, with ``times_written``."""
     return (
-        offers.join(open_until, EVENT)
-        .where("closed_at IS NULL OR fetched_at <= closed_at")
+        fetch_outcomes(ledger)
+        .where("outcome IN ('stored', 'refreshed')")
         .groupBy(*EVENT)
         .agg(
-            *[F.max_by(name, "fetched_at").alias(name) for name in kept],
+            *[F.max_by(name, "fetched_at").alias(name) for name in [*FETCH, "market_count"]],
             F.count("*").cast("int").alias("times_written"),
         )
     )

@@ -26,13 +26,19 @@ CHANGE_SCHEMA = """
     times bigint, polled bigint"""
 RUN = ["station_id", "step"]
 
+_POLL_COLUMNS = {"polled_at": "timestamp", "poll_id": "bigint", "record_id": "string"}
 # Of the reports of one instant the greatest counts, so a polled one beats all that were not.
-_PRECEDENCE = ["polled_at", "poll_id", "record_id", "file_path", "rec_no", "temp_c"]
+_PRECEDENCE = [*_POLL_COLUMNS, "file_path", "rec_no", "temp_c"]
 _BAR = [*rise.MODEL_CELL, "rise"]
 
 
 def contenders(reports: DataFrame) -> DataFrame:
-    """The one report per station, instant and step that can ever count."""
+    """Of staged reports with a ``step``, the one per station, instant and step that can count.
+
+    Those that were not polled need not have a poll's columns.
+    """
+    absent = {name: kind for name, kind in _POLL_COLUMNS.items() if name not in reports.columns}
+    reports = reports.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
     return latest_per_key(reports, ["station_id", "obs_ts", "step"], _PRECEDENCE)
 
 

@@ -28,15 +28,16 @@ def next_publication(instant: Column | str) -> Column:
     return divide_up(F.unix_micros(instant), _PERIOD_MICROS)
 
 
-def _time_of(publication: Column) -> Column:
-    return F.timestamp_micros(publication * _PERIOD_MICROS)
+def publication_time(number: Column) -> Column:
+    """The instant of a publication."""
+    return F.timestamp_micros(number * _PERIOD_MICROS)
 
 
 def publications(stations: DataFrame, numbers: list[int]) -> DataFrame:
     """Per station and ``step``, a publication's number: its time, and the local date it is for."""
     return (
         stations.withColumn("step", F.explode(F.lit(numbers).cast("array<bigint>")))
-        .withColumn("lookup_at", _time_of(F.col("step")))
+        .withColumn("lookup_at", publication_time(F.col("step")))
         .withColumn("event_date", times.local_date("lookup_at", F.col("tz")))
         .select(*PUBLICATION, "step")
     )
@@ -49,7 +50,7 @@ def sightings(briefs: DataFrame, stations: DataFrame) -> DataFrame:
     """
     zone, day = F.col("tz"), F.col("event_date")
     last_of_day = next_publication(times.day_start(F.date_add(day, 1), zone)) - 1
-    latest = _time_of(F.least(last_publication("landed_at"), last_of_day))
+    latest = publication_time(F.least(last_publication("landed_at"), last_of_day))
     return (
         briefs.where("high_f IS NOT NULL")
         .selectExpr(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import candles, events, implied
 from skyledger.plans.texts import official_reports
+from skyledger.session import materialized
 from skyledger.sources.tables import Inputs, current_time
 
 
@@ -47,6 +48,13 @@ def contract_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def market_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the daily event sync makes of each dated fetch, and why it passes some over."""
+    fetched, history = Inputs(spark, data_dir).tables("market_events", "market_history")
+    entries = events.ledger_entries(fetched, history).drop("fetch_month")
+    return events.fetch_outcomes(materialized(entries, "ledger-entries"))
+
+
 def current_day_contracts(
     spark: SparkSession, data_dir: str, now: datetime | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import observations, polls, rise, tafs
+from skyledger.operators import observations, polls, rise, rise_history, signals, tafs
 from skyledger.session import materialized
 from skyledger.sources.tables import Inputs, spread
 
@@ -101,6 +101,24 @@ def blended_rise_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return rise.blended_model(_hour_summaries(spark, data_dir))
 
 
+def rise_histogram_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples that each six-hourly publication adds to the rise model, and those it retracts.
+
+    Retractions show how much of a published model rested on unfinished days and wrong reports.
+    """
+    staged = observations.stage(*_sources(spark, data_dir))
+    reports = staged.withColumn("step", signals.next_publication("landed_at"))
+    changes = rise_history.day_changes(rise_history.contenders(reports))
+    return changes.select(
+        *observations.STATION_DAY,
+        signals.publication_time(changes["step"]).alias("lookup_at"),
+        "hour_local",
+        "bucket_id",
+        (changes["rise"] / 100).alias("remaining_delta_f"),
+        changes["times"].alias("samples"),
+    )
+
+
 def approx_rise_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched rise quartiles by hour and bucket, per station and for all stations together."""
     return rise.sketched_model(rise_samples(spark, data_dir))

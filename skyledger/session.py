@@ -42,7 +42,7 @@ def build_session(
 
 def resolve_path(spark: SparkSession, path: str):
     """The Hadoop file system that ``path`` belongs to, and ``path`` in the form it takes."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 

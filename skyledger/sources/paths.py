@@ -46,7 +46,7 @@ def streamable(spark: SparkSession, path: str) -> str:
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
-    """Give the finished file ``draft`` the name ``path``, in place of any earlier version."""
+    """Give a finished file or folder the name ``path``, in place of any file of that name."""
     (file_system, source), (_, target) = resolve_path(spark, draft), resolve_path(spark, path)
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)

@@ -11,7 +11,7 @@ from skyledger.operators import observations, rise_history
 from skyledger.operators.observations import STATION_DAY
 from skyledger.session import materialized, releasing_intermediates
 from skyledger.sources.arrivals import changes_since_last_run
-from skyledger.sources.stores import DayTable, no_rows
+from skyledger.sources.stores import DayTable
 from skyledger.sources.tables import Inputs
 
 # The step of a report that every run knows.
@@ -44,9 +44,9 @@ class RiseStore:
             with changes_since_last_run(files, self._ledger) as found:
                 upheavals = found.gone.union(found.new.where("file_path LIKE 'stations.parquet%'"))
                 if found.is_first_run or not upheavals.isEmpty():
-                    self._store(reports_in(found.listed), is_everything=True)
+                    self._start_over(reports_in(found.listed))
                 elif not found.new.isEmpty():
-                    self._store(reports_in(found.new), is_everything=False)
+                    self._add(reports_in(found.new))
 
     def catch_up_with_observations(self, inputs: Inputs, step: Column | None = None) -> None:
         """:meth:`catch_up` with a folder's observations, each known from ``step`` on, or always."""
@@ -58,14 +58,16 @@ class RiseStore:
 
         self.catch_up(inputs.files_of("observations", "stations"), reports_in)
 
-    def _store(self, arrived: DataFrame, is_everything: bool) -> None:
-        blank = no_rows(self._spark, self._reports.schema)
-        reports = blank.unionByName(arrived, allowMissingColumns=True).select(blank.columns)
-        if not is_everything:
-            new = materialized(reports, "new-reports")
-            known = self._reports.on_days_of(new).join(new, STATION_DAY, "left_semi")
-            reports = new.unionByName(known)
-        reports = materialized(rise_history.contenders(reports), "touched-days")
-        changes = rise_history.day_changes(reports)
-        for table, rows in [(self._reports, reports), (self._changes, changes)]:
-            table.upsert(rows, ["station_id"], withdrawn=table.read() if is_everything else None)
+    def _start_over(self, arrived: DataFrame) -> None:
+        self._reports.replace(rise_history.contenders(arrived))
+        self._changes.replace(rise_history.day_changes(self._reports.read()))
+
+    def _add(self, arrived: DataFrame) -> None:
+        columns = self._reports.schema.names
+        new = materialized(rise_history.contenders(arrived).select(columns), "new-reports")
+
+        def touched() -> DataFrame:
+            return self._reports.on_days_of(new).join(new, STATION_DAY, "left_semi")
+
+        self._reports.upsert(rise_history.contenders(new.unionByName(touched())), ["station_id"])
+        self._changes.upsert(rise_history.day_changes(touched()), ["station_id"])

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.session import cached
 from skyledger.sources import paths
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -48,11 +47,6 @@ def since_earliest(rows: DataFrame, wanted: DataFrame, instant: str) -> DataFram
     return rows.where(is_recent | F.isnull(instant))
 
 
-def _overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
-
-
 class _Store:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         if paths.literal(path) != path:
@@ -161,7 +155,8 @@ class DayTable(_PartitionedStore):
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their days, and leave all other days alone."""
-        _overwrite_partitions(self._arranged(rows), self.path, self.day)
+        writer = self._arranged(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.day)
         if not self.is_loaded():
             paths.write_marker(self.spark, f"{self.path}/_LOADED")
 
@@ -184,11 +179,15 @@ class DayTable(_PartitionedStore):
             touched = self._folders_of(replaced)
             if not touched:
                 return
-            kept = self._scan_folders(touched, self.schema).join(replaced, keys, "left_anti")
-            kept.write.parquet(f"{staged}/kept")
+            stored = self._scan_folders(touched, self.schema)
+            stored.join(replaced.distinct(), keys, "left_anti").write.parquet(f"{staged}/kept")
             filled = touched if withdrawn is None else self._folders_of(self._staged_rows(staged))
             self._commit(staged, emptied=sorted(set(touched) - set(filled)))
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the whole table, in one change."""
+        self.upsert(rows, keys=[], withdrawn=self.read())
+
     def insert_if_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of ``rows`` whose day and ``keys`` are not stored yet: the first write wins."""
         if not self.is_loaded():
@@ -234,10 +233,7 @@ class BatchLog(_PartitionedStore):
             parents = ["/".join(f"span_{size}={batch_id // size}" for size in _SPANS)]
             rows.write.mode("overwrite").parquet(f"{self.path}/{parents[0]}/batch_id={batch_id}")
         else:
-            with cached(rows):
-                parents = self._folders_of(rows)
-                numbered = rows.hint("rebalance", self.day).withColumn("batch_id", F.lit(batch_id))
-                _overwrite_partitions(numbered, self.path, self.day, "batch_id")
+            parents = self._append_by_day(rows, batch_id)
         folders = [f"{parent}/batch_id={batch_id}" for parent in parents]
         paths.write_marker(self.spark, self._index_entry(batch_id), json.dumps(folders))
 
@@ -272,6 +268,20 @@ class BatchLog(_PartitionedStore):
                     rows.hint("rebalance").write.parquet(f"{staged}/merged")
                     self._commit(f"{staged}/merged", closed=closed[0], last=last)
 
+    def _append_by_day(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """Writing aside first shows which days a batch has, with no second pass over its rows."""
+        with paths.scratch_folder(self.spark, within=self.path) as staged:
+            rows.hint("rebalance", self.day).write.parquet(f"{staged}/new", partitionBy=self.day)
+            written = paths.children(self.spark, f"{staged}/new")
+            days = sorted(name for name in written if name.startswith(f"{self.day}="))
+            for day in days:
+                source, target = f"{staged}/new/{day}", f"{self.path}/{day}/batch_id={batch_id}"
+                if paths.exists(self.spark, target):
+                    replace_table(self.spark.read.parquet(source), target)
+                else:
+                    paths.publish(self.spark, source, target)
+        return days
+
     def _publish(self, staged: str, closed: str, last: str) -> None:
         """Replace all that lies in the folder ``closed`` by its one subfolder ``last``."""
         below = dict(name.split("=") for name in last.removeprefix(f"{closed}/").split("/"))

@@ -3,13 +3,14 @@
 import math
 from statistics import NormalDist
 
+import pandas as pd
 import pytest
 
-from skyledger.operators.implied import implied_temperatures
+from skyledger.operators.implied import implied_temperatures, volatility_ratios
 from skyledger.plans.flights import approx_departure_profile
-from skyledger.plans.markets import implied_temperature_fit
+from skyledger.plans.markets import implied_temperature_fit, implied_vs_realized_volatility
 from skyledger.plans.weather import approx_rise_quartiles
-from tests.support import defined, utc
+from tests.support import STATIONS, WEST, defined, rows, utc
 
 
 def assert_near_quantile(estimate, sample, level, slack):
@@ -123,3 +124,35 @@ def test_every_implied_fit_is_a_maximum(spark, sample_tables):
     assert len(fits) == sum(len(ladder) >= 3 for ladder in ladders.values())
     for fit in fits:
         assert_is_the_best_fit(fit, ladders[fit.station_id, fit.hour_ts.timestamp()])
+
+
+def test_volatilities_equal_a_loop_over_fits_and_final_reports(spark, sample_tables):
+    reports = defined("climate_report_backfill", sample_tables).to_pandas()
+    final = reports[reports.is_finalized].dropna(subset="max_temp_f")
+    highs = final.set_index(["station_id", "summary_date"]).max_temp_f.to_dict()
+    zones = pd.read_parquet(sample_tables / "stations.parquet").set_index("station_id").tz
+    hours = {}
+    for fit in implied_temperature_fit(spark, sample_tables).toArrow().to_pandas().itertuples():
+        if (high := highs.get((fit.station_id, fit.event_date))) is not None:
+            key = (fit.station_id, fit.hour_ts.tz_convert(zones[fit.station_id]).hour)
+            entry = (fit.event_date, fit.implied_sd_f, high - fit.implied_mean_f)
+            hours.setdefault(key, []).append(entry)
+    result = implied_vs_realized_volatility(spark, sample_tables).collect()
+    assert {row[:2] for row in result} == set(hours) and len(result) == len(hours) > 100
+    for row in result:
+        days, *series = zip(*hours[row[:2]])
+        implied, realized = (math.hypot(*values) / math.sqrt(len(days)) for values in series)
+        expected = (len(days), len(set(days)), implied, realized, realized / implied)
+        assert row[2:] == pytest.approx(expected)
+
+
+def test_both_autumn_hours_count_and_a_preliminary_high_does_not(spark):
+    fits = spark.sql(f"""
+        SELECT '{WEST}' AS station_id, timestamp(at) AS hour_ts, date(left(at, 10)) AS event_date, *
+        FROM VALUES ('2026-11-01 08:00:00Z', 61D, 1D), ('2026-11-01 09:00:00Z', 53D, 1D),
+                    ('2026-11-02 09:00:00Z', 0D, 9D) AS t (at, implied_mean_f, implied_sd_f)""")
+    reports = spark.sql(f"""
+        VALUES ('{WEST}', DATE '2026-11-01', true, 60D), ('{WEST}', DATE '2026-11-02', false, 60D)
+        AS t (station_id, summary_date, is_finalized, max_temp_f)""")
+    ratios = volatility_ratios(fits, reports, spark.createDataFrame(STATIONS))
+    assert rows(ratios, *ratios.columns) == [(WEST, 1, 2, 1, 1, 5, 5)]

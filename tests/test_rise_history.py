@@ -35,8 +35,7 @@ from tests.support import (
 def changes_by_rec_no(spark, data):
     """The changes of observations whose ``rec_no`` stands for their step."""
     staged = observations.stage(*Inputs(spark, data).tables("observations", "stations"))
-    unpolled = {name: F.lit(None) for name in ("polled_at", "poll_id", "record_id")}
-    reports = staged.withColumns({"step": F.col("rec_no").cast("bigint"), **unpolled})
+    reports = staged.withColumn("step", F.col("rec_no").cast("bigint"))
     return rise_history.day_changes(rise_history.contenders(reports))
 
 
@@ -91,6 +90,11 @@ def test_each_runs_model_equals_one_built_from_scratch(spark, data):
     assert rows(models, "step", *columns) == sorted(expected)
 
 
+def test_the_lookup_from_stored_histograms_equals_its_definition(spark, sample_tables, output):
+    lookup = market_weather_lookup(spark, sample_tables, output)
+    assert_as_defined(lookup, "market_weather_lookup", sample_tables)
+
+
 def test_a_later_lookup_reads_only_new_files_and_recounts_only_their_days(spark, data, output):
     add_mornings(data, [5] * 10)
     data.add("market_events", fetch(1, "2026-03-20 15:00", "26MAR20", contract("A", cap=60)))
