@@ -23,7 +23,7 @@ from skyledger.plans.markets import current_day_contracts
 from skyledger.plans.weather import airport_forecasts, blended_rise_model
 from skyledger.schemas import TABLES
 from skyledger.session import materialized, run_folder
-from skyledger.sources.rise_store import ALWAYS_KNOWN, RiseStore
+from skyledger.sources.observed import ALWAYS_KNOWN, RiseStore
 from skyledger.sources.stores import DayTable, Table, replace_table
 from skyledger.sources.tables import Inputs
 from skyledger.streaming.weather import metar_incremental_ingest

@@ -7,15 +7,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import local_date, near_days
+from skyledger.functions.times import local_date
 from skyledger.operators import alerts, observations, sensor_runs, sensors, snapshots
 from skyledger.operators.sensor_runs import DAY_RUN
 from skyledger.operators.snapshots import STATION_DAY
 from skyledger.session import materialized
 from skyledger.sources.objects import write_objects
 from skyledger.sources.sensor_lake import SensorLake
-from skyledger.sources.stores import days_in
 from skyledger.sources.tables import Inputs, current_time
+from skyledger.streaming import standing
 from skyledger.streaming.runner import StreamJob
 from skyledger.streaming.sensors import ALERT_SCHEMA, BY_WHOLE_FILE
 
@@ -95,7 +95,8 @@ class _SensorFeed:
         brought = self._versions.read(batch_id).select(*DAY_RUN).distinct()
         runs = brought.join(self.runs.before(batch_id, brought), DAY_RUN, "left_anti")
         peaks = materialized(sensor_runs.run_peaks(runs, versions, stored), "run-peaks")
-        files, official = sensor_runs.as_snapshots(peaks), self._official_degrees(peaks)
+        reported = standing.temperatures(self._job, peaks.selectExpr("day AS local_date"))
+        files, official = sensor_runs.as_snapshots(peaks), observations.first_sightings(reported)
         earlier = self._alerts.before(batch_id, peaks)
         self._alerts.append(alerts.spike_alerts(files, official, earlier), batch_id)
         alert = [*STATION_DAY, "alerted_at"]
@@ -103,11 +104,6 @@ class _SensorFeed:
         compared = alerts.with_official_high(files, official)
         self.runs.append(compared.join(raised, alert, "left"), batch_id)
 
-    def _official_degrees(self, days: DataFrame) -> DataFrame:
-        on_these_days = near_days("obs_time", days_in(days, "day"))
-        reports = self._job.static.table("observations").where(on_these_days)
-        return observations.first_sightings(observations.stage(reports, self._job.stations()))
-
     def _write_versions(self, versions: DataFrame, newest: DataFrame, now: Column) -> DataFrame:
         minutes = sensors.latest_revisions(versions.withColumnRenamed("day", "local_date"))
         merged = snapshots.merge_days(minutes, newest)

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import rise_history, signals
 from skyledger.operators.signals import PUBLICATION
-from skyledger.plans.forecasts import accepted_replies
 from skyledger.session import materialized, run_folder
-from skyledger.sources.arrivals import derived_table
-from skyledger.sources.rise_store import RiseStore
+from skyledger.sources.observed import RiseStore
 from skyledger.sources.stores import DayTable
 from skyledger.sources.tables import Inputs, current_time
+from skyledger.streaming import standing
 from skyledger.streaming.runner import StreamJob
-from skyledger.streaming.weather import BY_LANDING, Briefing, stored_catalog
+from skyledger.streaming.weather import BY_LANDING, Briefing
 
 LOOKUP_SCHEMA = """
     station_id string, event_date date, lookup_at timestamp, hour_local int, bucket_id int,
@@ -89,23 +88,13 @@ def live_market_signals(
     def handle(batch: DataFrame, batch_id: int) -> None:
         briefing.brief(batch, batch_id)
         seen = materialized(signals.sightings(briefing.log.read(batch_id), job.stations()), "seen")
-        known = [lookups.published(seen), stored_catalog(job), _fair_values(job), _bars(job, seen)]
-        raised.append(signals.market_signals(seen, *known), batch_id)
+        known = [lookups.published(seen), standing.catalog(job), standing.fair_values(job)]
+        raised.append(signals.market_signals(seen, *known, _bars(job, seen)), batch_id)
 
     job.for_each_batch(job.arriving.table("observations"), handle)
     return raised.read()
 
 
-def _fair_values(job: StreamJob) -> DataFrame:
-    """The accepted forecasts, which the job keeps and checks again when their inputs change."""
-    tables = ["forecast_replies", "market_events", "market_history", "stations"]
-    return derived_table(
-        job.static.files_of(*tables, areas=["bulletin"]),
-        f"{job.root}/fair_values",
-        lambda: signals.fair_values(accepted_replies(job.spark, job.static.data_dir)),
-    )
-
-
 def _bars(job: StreamJob, seen: DataFrame) -> DataFrame:
     """The bars that can be current for a batch. Literal bounds let the scan skip all others."""
     landed = F.unix_seconds("landed_at")

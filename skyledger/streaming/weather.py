@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.times import near_days
-from skyledger.operators import observations, outlooks, polls, rise_history, weather_files
-from skyledger.plans.markets import station_contracts
+from skyledger.operators import observations, outlooks, polls, weather_files
 from skyledger.schemas import TABLES
 from skyledger.session import cached
-from skyledger.sources.arrivals import derived_table
 from skyledger.sources.objects import write_objects
-from skyledger.sources.rise_store import RiseStore
-from skyledger.sources.stores import DayTable, days_in
+from skyledger.sources.stores import DayTable
 from skyledger.sources.tables import spread
+from skyledger.streaming import standing
 from skyledger.streaming.backlog import ArrivalOrder
 from skyledger.streaming.runner import StreamJob
 
@@ -103,26 +98,6 @@ class Briefing:
         self.log.append(observations.briefs(arrivals, earlier), batch_id)
 
 
-def stored_catalog(job: StreamJob) -> DataFrame:
-    """The contract catalog, which the job keeps and rebuilds only when its inputs change."""
-    inputs = job.static
-    files = inputs.files_of("market_events", "market_history", "stations")
-    build = partial(station_contracts, job.spark, inputs.data_dir)
-    return derived_table(files, f"{job.root}/catalog", build)
-
-
-def _stored_model(job: StreamJob) -> DataFrame:
-    """The blended model, which the job keeps and brings up to date when observations arrive."""
-
-    def build() -> DataFrame:
-        rises = RiseStore(job.spark, f"{job.root}/rises")
-        rises.catch_up_with_observations(job.static)
-        return rise_history.current_model(rises.changes())
-
-    files = job.static.files_of("observations", "stations")
-    return derived_table(files, f"{job.root}/model", build)
-
-
 def metar_incremental_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -240,10 +215,8 @@ def live_contract_outlook(
             previous = reports_and_known_highs(ingest.accepted.read(batch_id - 1))
             polled_highs.upsert(outlooks.day_highs(*previous), ["station_id"])
         reports, known = reports_and_known_highs(ingest.accept(batch, batch_id))
-        on_these_days = near_days("obs_time", days_in(reports, "local_date"))
-        stored = job.static.table("observations").where(on_these_days)
-        highs = outlooks.day_highs(observations.stage(stored, job.stations()), known)
-        model, catalog = _stored_model(job), stored_catalog(job)
+        highs = outlooks.day_highs(standing.temperatures(job, reports), known)
+        model, catalog = standing.rise_model(job), standing.catalog(job)
         published.append(outlooks.outlooks(reports, highs, model, catalog), batch_id)
 
     job.for_each_batch(ingest.arriving, handle)
