@@ -133,9 +133,10 @@ def _sweep(
 ) -> Iterator[Run]:
     """The runs with a period up to ``reach`` and ``context`` or more matches, each as it ends.
 
-    While all diagonals go on, only occurrences nearer than the shortest of them are followed. A run
-    of a longer period cannot lie wholly on a shorter diagonal (Fine and Wilf, 1965), so it is still
-    there to be opened when that one ends.
+    A run cannot have a shorter period for two of its own (Fine and Wilf, 1965). So while all
+    diagonals go on, only occurrences nearer than the shortest are followed. Nor, if a run needs
+    three repeats, are the crowded ones of a context that is itself a loop. A run that waits for
+    either reason is still there to be opened at a later word.
     """
     reach = min(reach, len(words) // rule.min_repeats)
     has_occurred = np.append(lags > 0, False)
@@ -143,6 +144,7 @@ def _sweep(
     # The end of the text is a word that matches no other.
     words, lags = [*words, -1], [*lags.tolist(), 0]
     diagonals: dict[int, int] = {}
+    in_loop = False
     for place in places.tolist():
         word, going_on = words[place], {}
         for lag, matches in diagonals.items():
@@ -150,16 +152,19 @@ def _sweep(
                 going_on[lag] = matches + 1
             elif matches >= rule.matches_needed(lag):
                 yield Run(place - matches - lag, matches + lag, lag)
-        furthest = min(going_on) - 1 if 0 < len(going_on) == len(diagonals) else reach
-        diagonals, lag = going_on, 0
-        while lags[place - lag] and (lag := lag + lags[place - lag]) <= furthest:
-            if not _is_covered(lag, diagonals):
+        is_steady = not in_loop and 0 < len(going_on) == len(diagonals)
+        furthest = min(going_on) - 1 if is_steady else reach
+        diagonals, lag, in_loop = going_on, 0, False
+        while not in_loop and (gap := lags[place - lag]) and (lag := lag + gap) <= furthest:
+            if lag not in diagonals and not _is_multiple(lag, diagonals):
                 if (matches := _matches_up_to(words, place, lag)) >= context:
                     diagonals[lag] = matches
+            if 2 * gap <= context and rule.min_repeats > 2:
+                in_loop = gap in diagonals or gap + _matches_up_to(words, place, gap) >= context
 
 
-def _is_covered(lag: int, diagonals: dict[int, int]) -> bool:
-    """Whether ``lag`` is open already, or merely several periods of a diagonal that is."""
+def _is_multiple(lag: int, diagonals: dict[int, int]) -> bool:
+    """Whether ``lag`` merely spans several periods of an open diagonal."""
     return any(lag % known == 0 and lag <= known + matches for known, matches in diagonals.items())
 
 

@@ -101,6 +101,30 @@ def test_colliding_hashes_change_no_run(monkeypatch):
     assert found(texts) == list(map(by_brute_force, texts))
 
 
+@pytest.mark.parametrize("rule", [DEFAULT_RULE, RunRule(6, 2)])
+def test_long_periods_made_of_short_loops(rule):
+    def table(draw):
+        widths = [draw.randint(1, 40) for _ in range(draw.randint(1, 4))]
+        row = [word for width in widths for word in draw.choice(["0", "01", "012"]) * width + "|"]
+        words = row * 5
+        return " ".join(words[draw.randrange(len(row)) : -draw.randint(1, 2 * len(row))])
+
+    texts = [table(random.Random(seed)) for seed in range(300)]
+    assert found(texts, rule) == [by_brute_force(text, rule) for text in texts]
+
+
+@pytest.mark.parametrize("width", [100, 2000])
+def test_rows_of_zeros_open_few_diagonals(monkeypatch, width):
+    def count_and_match(*arguments, match=periodic_runs._matches_up_to):
+        opened.append(1)
+        return match(*arguments)
+
+    opened = []
+    monkeypatch.setattr(periodic_runs, "_matches_up_to", count_and_match)
+    ((runs, _),) = found([" ".join(f"row{n}" + " 0" * width for n in range(50))])
+    assert runs == [(n * (width + 1) + 1, width, 1) for n in range(50)] and len(opened) < 500
+
+
 def test_very_long_texts_and_periods():
     passage = prose(1, 40_000)
     texts = ["spam " * 300_000, f"{passage} " * 3]
