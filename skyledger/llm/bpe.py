@@ -28,7 +28,8 @@ _LONGEST_IN_BULK = 64
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``docs`` with ``text`` replaced by packed ``ids``, the same as ``tokenizers`` gives.
 
-    Each row is encoded on its own, and a null text has no ids. An earlier ``ids`` is replaced.
+    Each row is encoded on its own and whole, however long, and a null text has no ids. An earlier
+    ``ids`` is replaced.
     """
     return tokens.encode(docs, SpeculativeEncoder(vocabulary))
 

@@ -93,8 +93,10 @@ def test_the_report_equals_the_library(spark, small_tables, tokenizer, library_i
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
-def test_odd_rows_make_the_round_trip(spark, vocabulary, rows):
-    decoded = bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary)
+def test_odd_rows_make_the_round_trip(spark, vocabulary, library_ids, rows):
+    encoded = bpe.encode(documents(spark, rows), vocabulary)
+    assert bag(encoded.select("doc_id", "ids")) == bag((n, packed(library_ids(t))) for n, t in rows)
+    decoded = bpe.decode(encoded, vocabulary)
     assert bag(decoded.select("doc_id", "text", "score")) == bag(
         (n, t or "", "extra") for n, t in rows
     )
