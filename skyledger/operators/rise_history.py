@@ -46,28 +46,32 @@ def day_changes(reports: DataFrame) -> DataFrame:
     """The changes of some station-days, from all their :func:`contenders`.
 
     A change says how many more ``times`` a rise occurs from ``step`` on, and how many more of those
-    samples were ``polled``.
+    samples were ``polled``. An instant is counted once per step of its day, however often it is
+    reported, and everything after the first shuffle stays within the day.
     """
-    steps = F.sort_array(F.collect_set("step").over(Window.partitionBy(*STATION_DAY)))
-    seen = (
-        reports.withColumn("steps", steps)
-        .withColumnRenamed("step", "known_from")
-        .select("*", F.posexplode("steps").alias("step_no", "step"))
-        .where("step >= known_from")
-        .withColumn("next_step", F.get("steps", F.col("step_no") + 1))
+    day, instant = Window.partitionBy(*STATION_DAY), [*STATION_DAY, "obs_ts"]
+    until_now = so_far(Window.partitionBy(*instant).orderBy("run_no"))
+    standing = (
+        reports.withColumn("run_no", F.dense_rank().over(day.orderBy("step")) - 1)
+        .withColumn("run_count", F.max("run_no").over(day) + 1)
+        .withColumn("best", F.max(F.struct(*_PRECEDENCE)).over(until_now))
+        .select(*instant, "obs_local", "step", "run_no", "run_count", "best.temp_c", "best.poll_id")
     )
-    counting = latest_per_key(seen, [*STATION_DAY, "step", "obs_ts"], _PRECEDENCE)
-    signed = F.expr("stack(2, step, 1L, next_step, -1L) AS (step, sign)")
+    signed = F.expr("stack(2, run_no, 1L, run_no + 1, -1L) AS (run_no, sign)")
     return (
-        rise.progression(counting, versions=["step"])
-        .select(*_BAR, "local_date", "poll_id", signed)
-        .where("step IS NOT NULL")
-        .groupBy(*_BAR, "local_date", "step")
+        rise.progression(in_each_run(standing, instant), versions=["run_no"])
+        .select(*_BAR, "local_date", "step", "run_count", "poll_id", signed)
+        .where("run_no < run_count")
+        .groupBy(*_BAR, "local_date", "run_no")
         .agg(
+            F.max("step").alias("step"),
             F.sum("sign").alias("times"),
             F.sum(F.expr("if(poll_id IS NULL, 0, sign)")).alias("polled"),
         )
+        # A state of the day dates from the newest report in it.
+        .withColumn("step", F.max("step").over(Window.partitionBy(*STATION_DAY, "run_no")))
         .where("times != 0 OR polled != 0")
+        .drop("run_no")
     )
 
 

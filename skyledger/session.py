@@ -85,12 +85,15 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def intermediate_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder for files that tasks write. It lasts as long as a :func:`materialized` table."""
+    """A new folder for files that tasks write. It lasts as long as a :func:`materialized` table.
+
+    It is named by where it really is, since tasks do not know Hadoop's mount tables.
+    """
     path = run_folder(spark, purpose)
     file_system, hadoop_path = resolve_path(spark, path)
     file_system.mkdirs(hadoop_path)
     _release_later(_block_tables.get(), spark, path)
-    return file_system.makeQualified(hadoop_path).toString()
+    return file_system.resolvePath(hadoop_path).toString()
 
 
 @contextmanager

@@ -88,3 +88,7 @@ def test_a_published_lookup_is_read_as_it_is_and_no_model_rebuilt(spark, desk, o
     desk.add("observations", observation("2026-03-23 15:00", 11.0))
     assert values(live_market_signals(spark, desk, output), "expected_high_f") == [61] * 3
     assert all(built) and model_files() == built
+
+
+def test_without_any_arrival_there_is_no_time_to_publish_for(spark, data):
+    assert publish_rise_lookup(spark, data).isEmpty()
