@@ -51,8 +51,9 @@ def market_event_sync(
 
     The store keeps a ledger of the fetches that it has applied. A call applies all others, up to
     ``now`` if given, so the first is a backfill and each later one a daily run. However fetches are
-    split or delayed, the documents end up as after one run over them all. The ledger is written
-    last, so a run that stops is redone. Fetches whose date cannot be read are reported.
+    split or delayed, the documents end up as after one run over them all, provided that those to
+    be restored are still in the input. The ledger is written last, so a run that stops is redone.
+    Fetches whose date cannot be read are reported.
     """
     output_dir = output_dir or run_folder(spark, "market-events")
     inputs = Inputs(spark, data_dir, quarantine=f"{output_dir}/quarantine")

@@ -40,6 +40,7 @@ def sensor_feed_to_alerts(
     Returns a row per station, day and run, the files of one instant. A batch writes one new CSV
     version per day that it touches, to ``raw/sensor/`` in the job's folder. A day that is over at
     ``now``, by default the newest arrival, gets its ``final.csv``, and again after late readings.
+    Stored days that no reading touches are left to ``finalize_sensor_days``.
     """
     job = StreamJob(spark, "sensor_feed", data_dir, output_dir, every, BY_WHOLE_FILE)
     feed = _SensorFeed(job, now)
