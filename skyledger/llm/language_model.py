@@ -39,7 +39,6 @@ from skyledger.llm.batches import (
     text_chunks,
     whole_text,
 )
-from skyledger.llm.shards import serve
 from skyledger.session import intermediate_folder, materialized, releasing_intermediates
 from skyledger.sources.objects import open_root, whole_file
 
@@ -106,11 +105,11 @@ def score(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = 256
     finish = partial(_score_texts, totals, broadcast(spark, last))
     if not earlier:
         return replace_column(texts, "text", finish, _SCORES)
-    block_schema = f"block string, rows array<{texts.schema.simpleString()}>"
-    blocks = materialized(texts.mapInArrow(_form_blocks, block_schema), "text-blocks")
+    blocks = _stored_blocks(texts)
     answers = _probe_in_passes(blocks, totals, earlier)
+    by_block = answers.groupBy("block").cogroup(blocks.groupBy("block"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SCORES)])
-    return serve(answers, blocks, "block", partial(_score_block, finish), schema)
+    return by_block.applyInArrow(lambda found, block: _score_block(finish, found, block), schema)
 
 
 @dataclass
@@ -290,6 +289,14 @@ def _probe_in_passes(blocks: DataFrame, totals: Totals, passes: Sequence[_Pass])
     return spark.read.schema(_ANSWERS).parquet(answers)
 
 
+def _stored_blocks(texts: DataFrame) -> DataFrame:
+    """The texts in named blocks, stored so that every later scan finds the same ones."""
+    schema = f"block string, rows array<{texts.schema.simpleString()}>"
+    folder = intermediate_folder(texts.sparkSession, "text-blocks")
+    texts.mapInArrow(_form_blocks, schema).write.parquet(folder, "append", compression="zstd")
+    return texts.sparkSession.read.schema(schema).parquet(folder)
+
+
 def _form_blocks(batches: Batches) -> Batches:
     for batch in batches:
         for chunk in text_chunks(batch["text"]):
@@ -318,11 +325,11 @@ def _answer(one: Broadcast, batches: Batches) -> Batches:
             yield asked.append_column("levels", levels).append_column("exact", exact)
 
 
-def _score_block(finish: Callable, answers: pa.RecordBatch, block: pa.RecordBatch) -> Batches:
-    rows = block["rows"].flatten()
+def _score_block(finish: Callable, answers: pa.Table, block: pa.Table) -> pa.Table:
+    rows = block["rows"][0].values
     lookups = [
         (np.frombuffer(answer["levels"], np.uint8), np.frombuffer(answer["exact"], np.int64))
         for answer in answers.sort_by("first_shard").to_pylist()
     ]
     columns = [rows.field("doc_id"), *finish(rows.field("text"), lookups)]
-    yield pa.record_batch(columns, names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+    return pa.table(columns, names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
