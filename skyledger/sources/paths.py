@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -18,6 +18,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """Those of ``names`` that are there within ``folder``, which is not listed for that."""
+    file_system, as_path = resolve_path(spark, folder)[0], _path_class(spark)
+    return [name for name in names if file_system.exists(as_path(f"{folder}/{name}"))]
+
+
+def move_within(spark: SparkSession, folder: str, moves: Mapping[str, str]) -> None:
+    """Rename files or folders within ``folder`` to names that are still free."""
+    file_system, as_path = resolve_path(spark, folder)[0], _path_class(spark)
+    for name, new_name in moves.items():
+        target = as_path(f"{folder}/{new_name}")
+        file_system.mkdirs(target.getParent())
+        if not file_system.rename(as_path(f"{folder}/{name}"), target):
+            raise OSError(f"Cannot rename {name} to {new_name} in {folder}")
+
+
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders directly in ``folder``."""
     file_system, hadoop_path = resolve_path(spark, folder)
@@ -46,7 +66,7 @@ def streamable(spark: SparkSession, path: str) -> str:
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
-    """Give a finished file or folder the name ``path``, in place of any file of that name."""
+    """Give the finished file ``draft`` the name ``path``, in place of any earlier version."""
     (file_system, source), (_, target) = resolve_path(spark, draft), resolve_path(spark, path)
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)

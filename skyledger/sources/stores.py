@@ -116,8 +116,7 @@ class _PartitionedStore(_Store):
 
     def _scan_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """No other folder is listed, so the cost does not grow with the table."""
-        wanted = [f"{self.path}/{folder}" for folder in folders]
-        present = [folder for folder in wanted if paths.exists(self.spark, folder)]
+        present = [f"{self.path}/{name}" for name in paths.existing(self.spark, self.path, folders)]
         if not present:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)
@@ -274,12 +273,12 @@ class BatchLog(_PartitionedStore):
             rows.hint("rebalance", self.day).write.parquet(f"{staged}/new", partitionBy=self.day)
             written = paths.children(self.spark, f"{staged}/new")
             days = sorted(name for name in written if name.startswith(f"{self.day}="))
-            for day in days:
-                source, target = f"{staged}/new/{day}", f"{self.path}/{day}/batch_id={batch_id}"
-                if paths.exists(self.spark, target):
-                    replace_table(self.spark.read.parquet(source), target)
-                else:
-                    paths.publish(self.spark, source, target)
+            source = f"{staged}/new".removeprefix(f"{self.path}/")
+            sources = {f"{day}/batch_id={batch_id}": f"{source}/{day}" for day in days}
+            for replayed in paths.existing(self.spark, self.path, sources):
+                again = self.spark.read.parquet(f"{self.path}/{sources.pop(replayed)}")
+                replace_table(again, f"{self.path}/{replayed}")
+            paths.move_within(self.spark, self.path, {old: new for new, old in sources.items()})
         return days
 
     def _publish(self, staged: str, closed: str, last: str) -> None:
