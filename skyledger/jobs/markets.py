@@ -11,9 +11,10 @@ from skyledger.functions.times import near_days
 from skyledger.operators import candles, events
 from skyledger.plans.markets import station_contracts
 from skyledger.schemas import CONTRACT_FIELDS, TABLES
-from skyledger.session import materialized, run_folder
+from skyledger.session import materialized, releasing_intermediates, run_folder
 from skyledger.sources.arrivals import changes_since_last_run
-from skyledger.sources.stores import DayTable, days_in, replace_table, since_earliest
+from skyledger.sources.event_store import EventStore
+from skyledger.sources.stores import DayTable, days_in, replace_table
 from skyledger.sources.tables import Inputs
 
 MANIFEST_SCHEMA = """
@@ -21,6 +22,8 @@ MANIFEST_SCHEMA = """
     day_end_ts bigint, bar_count bigint, first_bar_ts bigint, last_bar_ts bigint, volume bigint,
     series_ticker string, event_finalized boolean"""
 
+_EVENT_TABLES = ("market_events", "market_history")
+
 
 def event_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the nested document of every dated fetch, and return a summary of each."""
@@ -49,39 +52,23 @@ def market_event_sync(
 ) -> DataFrame:
     """Keep one document per series and date, refreshing recent dates until they are finalized.
 
-    The store keeps a ledger of the fetches that it has applied. A call applies all others, up to
-    ``now`` if given, so the first is a backfill and each later one a daily run. However fetches are
-    split or delayed, the documents end up as after one run over them all, provided that those to
-    be restored are still in the input. The ledger is written last, so a run that stops is redone.
-    Fetches whose date cannot be read are reported.
+    A call reads the input files that the store has not taken in, and applies their fetches up to
+    ``now`` if given. So the first call is a backfill, each later one a daily run, and files may
+    expire once they are read. However fetches are split, repeated or delayed, the documents end up
+    as after one run over them all. Files are recorded last, so a run that stops is redone. Fetches
+    whose date cannot be read are reported, and a broken file is tried again in every run.
     """
     output_dir = output_dir or run_folder(spark, "market-events")
     inputs = Inputs(spark, data_dir, quarantine=f"{output_dir}/quarantine")
-    fetched, history = inputs.tables("market_events", "market_history")
-    if now:
-        fetched = fetched.where(F.col("fetched_at") <= now)
-    replace_table(events.undated_fetches(fetched), f"{output_dir}/errors/undated_events")
-
-    def documents_of(fetches: DataFrame) -> DataFrame:
-        dated = events.dated_fetches(fetches, CONTRACT_FIELDS)
-        return events.documents(events.fill_from_history(dated, history))
-
-    def only(wanted: DataFrame) -> DataFrame:
-        recent = since_earliest(fetched, wanted, "fetched_at") if ledger.is_loaded() else fetched
-        return recent.join(wanted, events.FETCH)
-
-    schema = documents_of(fetched).withColumn("times_written", F.lit(0)).schema
-    store = DayTable(spark, f"{output_dir}/events", schema, "event_date", order=["series_ticker"])
-    ledger = DayTable(spark, f"{output_dir}/applied_fetches", events.LEDGER_SCHEMA, "fetch_month")
-    applied, pending = ledger.read(), fetched
-    if ledger.is_loaded():
-        pending = only(materialized(events.unapplied_fetches(fetched, history, applied), "pending"))
-    entries = materialized(events.ledger_entries(pending, history), "ledger-entries")
-    changes = materialized(events.sync_changes(entries, applied, store.read()), "event-changes")
-    rewritten = documents_of(only(changes.select(*events.FETCH, "times_written")))
-    store.upsert(rewritten, keys=["series_ticker"], withdrawn=changes.where("fetch_id IS NULL"))
-    ledger.upsert(entries, keys=events.FETCH)
-    return events.with_frontier(store.read()).select(
+    store = EventStore(spark, output_dir, inputs.table("market_history"))
+    listing, ledger = inputs.files_of(*_EVENT_TABLES), f"{output_dir}/fetch_files"
+    with releasing_intermediates(spark), changes_since_last_run(listing, ledger) as files:
+        if not files.is_first_run:
+            retried = files.listed.join(inputs.quarantined("market_events"), "file_path", "semi")
+            unread = files.new.unionByName(retried).distinct()
+            inputs = inputs.limited_to(materialized(unread, "unread-files"))
+        store.sync(*inputs.tables(*_EVENT_TABLES), now)
+    return events.with_frontier(store.documents()).select(
         *events.EVENT,
         "fetch_id",
         "event_ticker",

@@ -44,9 +44,11 @@ CATALOG_FIELDS = ["status", "result", *STRIKE_FIELDS]
 # What the ledger keeps of a fetch: enough to replay the daily runs without its contracts.
 LEDGER_SCHEMA = """
     series_ticker string, event_date date, fetch_id bigint, fetched_at timestamp,
-    market_source string, market_count int, all_markets_finalized boolean, fetch_month date"""
+    market_source string, market_count int, all_markets_finalized boolean, event_ticker string,
+    is_applied boolean, fetch_month date"""
 FETCH = ["fetch_id", "fetched_at"]
 
+_IS_WRITTEN = "outcome IN ('stored', 'refreshed')"
 _DATE_SUFFIX = r"-(\d\d)([A-Z]{3})(\d\d)"
 
 
@@ -248,27 +250,26 @@ def with_frontier(stored: DataFrame, finalized: str = "all_markets_finalized") -
     return stored.withColumn("in_frontier", ~F.bool_or(finalized).over(newest_first))
 
 
-def ledger_entries(fetched: DataFrame, history: DataFrame) -> DataFrame:
-    """What the ledger keeps of each dated fetch."""
+def ledger_entries(
+    fetched: DataFrame, history: DataFrame, carried: Iterable[str] = ()
+) -> DataFrame:
+    """What decides the outcome of each dated fetch, and its ``carried`` columns."""
     settled = with_settlement(fill_from_history(dated_fetches(fetched, SETTLEMENT_FIELDS), history))
-    facts = ["market_source", "market_count", "all_markets_finalized"]
+    facts = ["market_source", "market_count", "all_markets_finalized", *carried]
     return settled.select(*EVENT, *FETCH, *facts, utc_month("fetched_at").alias("fetch_month"))
 
 
-def unapplied_fetches(fetched: DataFrame, history: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The id and time of the dated fetches that the ``ledger`` lacks, however old they are.
+def due_again(ledger: DataFrame, archived: DataFrame, is_due: Column) -> DataFrame:
+    """The fetches whose entries must be made anew, and whether each ``is_applied`` from now on.
 
-    A fetch that came without contracts is due again once the archive holds more of them.
+    They have waited and are now due, or came without contracts and have newly ``archived`` ones.
     """
-    archived = history.groupBy("event_ticker").agg(F.count("*").alias("archived_count"))
-    is_stale = "market_source IN ('history', 'none') AND archived_count > market_count"
+    grown = archived.select("event_ticker", F.lit(True).alias("has_grown")).distinct()
+    is_stale = F.col("has_grown") & F.col("market_source").isin("history", "none")
     return (
-        fetched.select(*FETCH, "event_ticker")
-        .where(ticker_date("event_ticker").isNotNull())
-        .join(ledger, FETCH, "left")
-        .join(archived, "event_ticker", "left")
-        .where(f"market_source IS NULL OR {is_stale}")
-        .select(*FETCH)
+        ledger.join(grown, "event_ticker", "left")
+        .where(is_stale | (is_due & ~F.col("is_applied")))
+        .select(*FETCH, (is_due | F.col("is_applied")).alias("is_applied"))
     )
 
 
@@ -313,7 +314,7 @@ def replay_runs(ledger: DataFrame) -> DataFrame:
     """The entries that daily runs leave stored if they go in order, with ``times_written``."""
     return (
         fetch_outcomes(ledger)
-        .where("outcome IN ('stored', 'refreshed')")
+        .where(_IS_WRITTEN)
         .groupBy(*EVENT)
         .agg(
             *[F.max_by(name, "fetched_at").alias(name) for name in [*FETCH, "market_count"]],
@@ -334,3 +335,50 @@ def sync_changes(entries: DataFrame, ledger: DataFrame, stored: DataFrame) -> Da
     version = F.struct(*wanted.drop(*EVENT).columns)
     held = stored.join(touched, "series_ticker", "left_semi").select(*EVENT, version.alias("held"))
     return wanted.join(held, EVENT, "full").where(~version.eqNullSafe(F.col("held"))).drop("held")
+
+
+def versions(fetches: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each document that the daily runs write, how long it stands, and what it changes.
+
+    Against the version before, contracts are counted by ticker as ``added``, ``removed``,
+    ``repriced``, or ``restated`` in status or result. The last version has no ``valid_to``.
+    """
+
+    def tickers(side: str) -> Column:
+        return F.array_compact(f"{side}.ticker")
+
+    def changed_in(fields: list[str]) -> Column:
+        now, before = (
+            F.arrays_zip(*[F.col(f"{side}.{name}").alias(name) for name in ["ticker", *fields]])
+            for side in ("markets", "earlier")
+        )
+        return F.size(F.array_intersect(F.array_except(now, before)["ticker"], tickers("earlier")))
+
+    # Only ids pass through the window, which holds a row per run that rewrote the event.
+    in_order = Window.partitionBy(*EVENT).orderBy("fetched_at")
+    written = fetch_outcomes(ledger).where(_IS_WRITTEN)
+    spans = written.select(
+        *EVENT,
+        F.row_number().over(in_order).alias("version_no"),
+        "fetch_id",
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_order).alias("valid_to"),
+    )
+    # A first version points to itself, since a null would put them all into one task of the join.
+    earlier_id = F.coalesce(
+        F.lag("fetch_id").over(Window.partitionBy(*EVENT).orderBy("valid_from")), "fetch_id"
+    )
+    contracts = fetches.select("fetch_id", "markets")
+    return (
+        spans.withColumn("earlier_id", earlier_id)
+        .join(contracts, "fetch_id")
+        .join(contracts.toDF("earlier_id", "earlier"), "earlier_id")
+        .withColumn("earlier", F.expr("if(version_no > 1, earlier, array())"))
+        .select(
+            *spans.columns,
+            F.size(F.array_except(tickers("markets"), tickers("earlier"))).alias("added"),
+            F.size(F.array_except(tickers("earlier"), tickers("markets"))).alias("removed"),
+            changed_in(PRICE_FIELDS).alias("repriced"),
+            changed_in(["status", "result"]).alias("restated"),
+        )
+    )

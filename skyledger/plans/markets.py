@@ -55,6 +55,14 @@ def market_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.fetch_outcomes(materialized(entries, "ledger-entries"))
 
 
+def event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that the daily event sync writes: when it stood, and what it changed."""
+    fetched, history = Inputs(spark, data_dir).tables("market_events", "market_history")
+    entries = materialized(events.ledger_entries(fetched, history), "ledger-entries")
+    fetches = events.dated_fetches(fetched, ["status", "result", *events.PRICE_FIELDS])
+    return events.versions(events.fill_from_history(fetches, history), entries)
+
+
 def current_day_contracts(
     spark: SparkSession, data_dir: str, now: datetime | None = None
 ) -> DataFrame:

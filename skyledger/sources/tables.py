@@ -22,7 +22,7 @@ from skyledger.functions.text import message
 from skyledger.operators import weather_files
 from skyledger.schemas import DEPARTURE_PAGE, TABLES
 from skyledger.sources import archives, hadoop_objects, layout, objects, paths
-from skyledger.sources.stores import no_rows, replace_table
+from skyledger.sources.stores import Table, no_rows, replace_table
 
 # The area under ``raw/`` that stands in for each table.
 _LANDED_AREAS = {
@@ -104,6 +104,10 @@ class Inputs:
         limited._only_files = files.where(F.col("folder") == self.data_dir).drop("folder")
         return limited
 
+    def quarantined(self, name: str) -> DataFrame:
+        """The ``file_path`` of each landed file that the last read of a table left out."""
+        return Table(self.spark, f"{self.quarantine}/{name}", "file_path string").read()
+
     def lake(
         self, *areas: str, may_be_absent: bool = False, chosen: DataFrame | None = None
     ) -> DataFrame:

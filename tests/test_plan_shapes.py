@@ -100,9 +100,11 @@ def test_later_daily_runs_skip_old_fetches_and_pages(spark, data, output, writte
         written_plans.clear()
         for job in ("market_event_sync", "climate_report_daily_sync"):
             available_queries()[job](spark, data, output)
-    for table, column in [("market_events", "status"), ("scraped_pages", "html")]:
-        for pushed in filters_of_scans(written_plans, table, column):
-            assert "GreaterThanOrEqual(fetched_at,2026-03-24" in pushed
+    fetch_scan = r"(market_events\.parquet.*)\]\n(?:.+\n)*?ReadSchema: .*fetch_id"
+    scanned = re.findall(fetch_scan, "\n".join(written_plans))
+    assert scanned == ["market_events.parquet/part-1.parquet"]
+    for pushed in filters_of_scans(written_plans, "scraped_pages", "html"):
+        assert "GreaterThanOrEqual(fetched_at,2026-03-24" in pushed
 
 
 def test_a_series_that_never_settles_does_not_pin_the_candle_scan(spark, data, written_plans):
