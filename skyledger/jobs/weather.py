@@ -42,15 +42,29 @@ def market_weather_lookup(
     so that a later run reads only new observation files and recounts only the days they touch.
     """
     if output_dir:
-        rises = RiseStore(spark, f"{output_dir}/rises/current")
-        rises.catch_up_with_observations(Inputs(spark, data_dir))
-        model = rise_history.current_model(rises.changes())
+        model = _current_rises(spark, data_dir, output_dir).current_model()
     else:
         model = blended_rise_model(spark, data_dir)
     lookup = rise.market_lookup(current_day_contracts(spark, data_dir, now), model)
     return _publish(lookup, output_dir or run_folder(spark, "market-weather-lookup"))
 
 
+def rise_exceedance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The chance that the high still rises by at least so many whole °F, by hour and bucket.
+
+    This is the tail that the lookup's quartiles leave out, and on which outer brackets depend. It
+    shares the histograms that :func:`market_weather_lookup` keeps in the same output folder.
+    """
+    rises = _current_rises(spark, data_dir, output_dir or run_folder(spark, "rise-exceedance"))
+    return rise_history.exceedance(rises.totals())
+
+
+def _current_rises(spark: SparkSession, data_dir: str, output_dir: str) -> RiseStore:
+    rises = RiseStore(spark, f"{output_dir}/rises/current")
+    rises.catch_up_with_observations(Inputs(spark, data_dir))
+    return rises
+
+
 def polls_to_market_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date | None = None
 ) -> DataFrame:
@@ -80,7 +94,7 @@ def polls_to_market_lookup(
     given = inputs.files_of("observations", "stations", areas=["metar"])
     rises = RiseStore(spark, f"{output_dir}/rises/by_poll_date")
     rises.catch_up(given.union(lake.files_of(areas=["metar"])).distinct(), reports_in)
-    models = rise_history.models_at(rises.changes(), runs).drop("temp_bucket", "bucket_avg")
+    models = rises.models_at(runs).drop("temp_bucket", "bucket_avg")
     fetches = events.latest_fetches(events.dated_fetches(fetched).join(runs, events.EVENT))
     contracts = events.contract_rows(events.fill_from_history(fetches, history)).select(
         *rise_history.RUN, "event_date", "contract_pos", "market_ticker"

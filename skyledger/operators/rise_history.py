@@ -5,6 +5,9 @@ on, and may change every rise of its own day but of no other. So each station-da
 per step that touches it, as a histogram. Only the *changes* to that histogram are kept: counts that
 are added, and negative ones that retract what a correction or a higher maximum has made untrue.
 Histograms merge by addition, and the model at a step summarises the sum of the changes up to it.
+
+To a run, most days are *closed*: too old to count as recent, and with no change after its step. It
+needs only their sum, which is the *total* of all changes less those of the few *open* days.
 """
 
 from __future__ import annotations
@@ -24,6 +27,10 @@ REPORT_SCHEMA = """
 CHANGE_SCHEMA = """
     station_id string, local_date date, step bigint, hour_local int, bucket_id int, rise bigint,
     times bigint, polled bigint"""
+TOTAL_SCHEMA = """
+    station_id string, hour_local int, bucket_id int, rise bigint, times bigint, polled bigint"""
+SPAN_SCHEMA = """
+    station_id string, local_date date, first_step bigint, last_step bigint, local_month date"""
 RUN = ["station_id", "step"]
 
 _POLL_COLUMNS = {"polled_at": "timestamp", "poll_id": "bigint", "record_id": "string"}
@@ -75,6 +82,57 @@ def day_changes(reports: DataFrame) -> DataFrame:
     )
 
 
+def total(added: DataFrame, retracted: DataFrame | None = None) -> DataFrame:
+    """The sum of some changes or totals, less the ``retracted`` ones, without empty bars."""
+    signed = added.select(*_BAR, "times", "polled")
+    if retracted is not None:
+        signed = signed.union(retracted.selectExpr(*_BAR, "-times", "-polled"))
+    summed = signed.groupBy(*_BAR).agg(*[F.sum(name).alias(name) for name in ("times", "polled")])
+    return summed.where("times != 0 OR polled != 0")
+
+
+def day_spans(changes: DataFrame) -> DataFrame:
+    """The first and the last step at which each station-day changes."""
+    return (
+        changes.groupBy(*STATION_DAY)
+        .agg(F.min("step").alias("first_step"), F.max("step").alias("last_step"))
+        .withColumn("local_month", F.trunc("local_date", "month"))
+    )
+
+
+def open_days(spans: DataFrame, runs: DataFrame) -> DataFrame:
+    """Of the :func:`day_spans` of the stations with ``runs``, those open to any of the runs.
+
+    Each comes with its station's first run as ``step``, and the ``last_old_date`` as of then.
+    """
+    starts = runs.groupBy("station_id").agg(F.min("step").alias("step"))
+    known_date = F.expr("if(first_step <= step, local_date, NULL)")
+    newest = F.max(known_date).over(Window.partitionBy("station_id"))
+    return (
+        spans.join(starts, "station_id")
+        .withColumn("last_old_date", F.date_sub(newest, rise.DEFAULTS.recent_days + 1))
+        .where("last_step > step OR local_date > last_old_date")
+        .select(*STATION_DAY, "step", "last_old_date")
+    )
+
+
+def with_closed_days(changes: DataFrame, days: DataFrame, totals: DataFrame) -> DataFrame:
+    """The ``changes`` of the :func:`open_days`, and the rest of the ``totals`` as one old day."""
+    stand_ins = days.select(*RUN, F.col("last_old_date").alias("local_date")).distinct()
+    return changes.unionByName(total(totals, changes).join(stand_ins, "station_id"))
+
+
+def exceedance(totals: DataFrame) -> DataFrame:
+    """Per model cell and whole degree of rise that has occurred, how often it was reached."""
+    cell = Window.partitionBy(*rise.MODEL_CELL)
+    return (
+        totals.groupBy(*rise.MODEL_CELL, F.expr("rise DIV 100").alias("rise_f"))
+        .agg(F.sum("times").alias("samples"))
+        .withColumn("at_least", F.sum("samples").over(so_far(cell.orderBy(F.desc("rise_f")))))
+        .withColumn("chance", F.col("at_least") / F.sum("samples").over(cell))
+    )
+
+
 def current_model(changes: DataFrame) -> DataFrame:
     """The blended model of a history whose reports all have the same step."""
     newest = changes.groupBy("station_id").agg(F.max("local_date").alias("newest_date"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from skyledger.operators import observations, rise_history
 from skyledger.operators.observations import STATION_DAY
 from skyledger.session import materialized, releasing_intermediates
+from skyledger.sources import paths
 from skyledger.sources.arrivals import changes_since_last_run
-from skyledger.sources.stores import DayTable
+from skyledger.sources.stores import DayTable, Table
 from skyledger.sources.tables import Inputs
 
 # The step of a report that every run knows.
@@ -86,21 +87,61 @@ class TemperatureStore(_ObservedDays):
 
 
 class RiseStore(_ObservedDays):
-    """The reports that can count for the rise model, and the changes to each day's histogram."""
+    """The reports that can count for the rise model, and the changes to each day's histogram.
+
+    It also keeps the total of all changes, and an index of the steps that each day spans. A model
+    is made from that total and the days that are still open, so it lists and reads no other.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, rise_history.REPORT_SCHEMA)
         self._changes = self._table("histograms", rise_history.CHANGE_SCHEMA)
-
-    def changes(self) -> DataFrame:
-        """The stored histograms, for :mod:`rise_history` to make models of."""
-        return self._changes.read()
+        self._totals = Table(spark, f"{folder}/totals", rise_history.TOTAL_SCHEMA)
+        self._spans = DayTable(spark, f"{folder}/days", rise_history.SPAN_SCHEMA, "local_month")
+        # Holds a note only while total and index agree with the histograms.
+        self._summed_marker = f"{folder}/_SUMMED"
+
+    def totals(self) -> DataFrame:
+        """Each model cell's histogram over all days. After a stopped run it is added up anew."""
+        if not paths.read_marker(self._spark, self._summed_marker):
+            changes = self._changes.read()
+            self._totals.replace(rise_history.total(changes))
+            self._spans.replace(rise_history.day_spans(changes))
+            self._mark_summed(True)
+        return self._totals.read()
+
+    def current_model(self) -> DataFrame:
+        """The blended model of a store whose reports are all known always."""
+        totals = self.totals()
+        runs = totals.select("station_id", F.lit(ALWAYS_KNOWN).alias("step"))
+        return rise_history.current_model(self._changes_for(runs, totals))
+
+    def models_at(self, runs: DataFrame) -> DataFrame:
+        """The blended model of each run: a station and a step."""
+        return rise_history.models_at(self._changes_for(runs, self.totals()), runs)
+
+    def _changes_for(self, runs: DataFrame, totals: DataFrame) -> DataFrame:
+        days = materialized(rise_history.open_days(self._spans.read(), runs), "open-days")
+        return rise_history.with_closed_days(self._changes_of(days), days, totals)
+
+    def _changes_of(self, days: DataFrame) -> DataFrame:
+        return self._changes.on_days_of(days).join(days, STATION_DAY, "left_semi")
 
     def _reduced(self, reports: DataFrame) -> DataFrame:
         return rise_history.contenders(reports)
 
     def _derive(self, touched: DataFrame | None) -> None:
         if touched is None:
+            self._mark_summed(False)
             self._changes.replace(rise_history.day_changes(self._reports.read()))
-        else:
-            self._changes.upsert(rise_history.day_changes(self._of(touched)), ["station_id"])
+            return
+        others = materialized(rise_history.total(self.totals(), self._changes_of(touched)), "total")
+        self._mark_summed(False)
+        self._changes.upsert(rise_history.day_changes(self._of(touched)), ["station_id"])
+        recounted = self._changes_of(touched)
+        self._totals.replace(rise_history.total(others.union(recounted.select(others.columns))))
+        self._spans.upsert(rise_history.day_spans(recounted), STATION_DAY)
+        self._mark_summed(True)
+
+    def _mark_summed(self, is_summed: bool) -> None:
+        paths.write_marker(self._spark, self._summed_marker, "summed" if is_summed else "")

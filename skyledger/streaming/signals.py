@@ -53,7 +53,7 @@ class _Lookups:
         rises.catch_up_with_observations(self._inputs, signals.next_publication("landed_at"))
         due = signals.publications(self._inputs.table("stations"), numbers)
         due = materialized(due.join(self._table.on_days_of(due), PUBLICATION, "left_anti"), "due")
-        models = rise_history.models_at(rises.changes(), due)
+        models = rises.models_at(due)
         self._table.upsert(due.join(models, rise_history.RUN, "left"), ["station_id", "lookup_at"])
 
 

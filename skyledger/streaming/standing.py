@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from skyledger.operators import rise_history, signals
+from skyledger.operators import signals
 from skyledger.plans.forecasts import accepted_replies
 from skyledger.plans.markets import station_contracts
 from skyledger.sources.arrivals import derived_table
@@ -41,7 +41,7 @@ def rise_model(job: StreamJob) -> DataFrame:
     def build() -> DataFrame:
         rises = RiseStore(job.spark, f"{job.root}/rises")
         rises.catch_up_with_observations(job.static)
-        return rise_history.current_model(rises.changes())
+        return rises.current_model()
 
     files = job.static.files_of("observations", "stations")
     return derived_table(files, f"{job.root}/model", build)
