@@ -45,7 +45,8 @@ _COMMANDS = {
         sensor_snapshot_ingest finalize_sensor_days scan_sensor_snapshots latest_listed_files
         unpack_sensor_archives""",
     "jobs.weather": """
-        market_weather_lookup scan_observation_files polls_to_market_lookup taf_periods""",
+        market_weather_lookup scan_observation_files polls_to_market_lookup taf_periods
+        rise_exceedance""",
     "learning.flights": "learned_departure_delay",
     "learning.markets": "learned_contract_win learned_price_calibration",
     "learning.weather": "learned_remaining_rise learned_bulletin_warming learned_day_regimes",
@@ -58,7 +59,7 @@ _COMMANDS = {
     "plans.hosts": "host_warning_episodes",
     "plans.markets": """
         contract_prices contract_catalog current_day_contracts hourly_price_surface
-        implied_temperature_fit implied_vs_realized_volatility market_sync_audit""",
+        implied_temperature_fit implied_vs_realized_volatility market_sync_audit event_versions""",
     "plans.sensors": """
         sensor_trend_summary normalize_sensor_units sensor_minutes snapshot_peaks
         compare_daily_highs sensor_outages catalog_lake_files sensor_trend_answers""",
