@@ -75,6 +75,7 @@ def train(docs: DataFrame, order: int = 2, text_bytes_per_shard: int = 24 << 20)
     """Count all n-grams up to ``order`` in all rows, repeated ones included.
 
     Tasks add up their own counts first, so a frequent key reaches its shard only once per flush.
+    Each shard is then built by a task of its own.
     """
     texts = docs.select(whole_text().alias("text"))
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -83,7 +84,7 @@ def train(docs: DataFrame, order: int = 2, text_bytes_per_shard: int = 24 << 20)
         partial(_count_grams, order, shard_count), "shard int, keys binary, counts binary"
     )
     every_shard = docs.sparkSession.range(shard_count).selectExpr("int(id)", "X''", "X''")
-    by_shard = counted.union(every_shard).repartition(shard_count, "shard").groupBy("shard")
+    by_shard = counted.union(every_shard).repartitionById(shard_count, "shard").groupBy("shard")
     shards = materialized(by_shard.applyInArrow(_build_shard, _SHARD), "language-model")
     tokens, key_bytes = shards.agg(F.sum("tokens"), F.sum(F.length("words"))).first()
     return LanguageModel(Totals(order, shard_count, tokens, key_bytes // 8), shards)

@@ -88,6 +88,12 @@ def test_a_model_that_is_broadcast_in_many_passes_gives_the_same_scores(shufflin
     assert model.totals.tokens == sum(size for _, size in sizes)
 
 
+def test_no_task_builds_two_shards(spark):
+    docs = documents(spark, [(seed, prose(seed, 200)) for seed in range(20)])
+    model = language_model.train(docs, text_bytes_per_shard=2000)
+    assert len(model.shards.inputFiles()) == model.shards.count() == model.totals.shard_count > 5
+
+
 def test_empty_tables(spark):
     model = language_model.train(documents(spark, []))
     assert language_model.score(documents(spark, []), model).count() == 0
