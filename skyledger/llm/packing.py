@@ -70,15 +70,19 @@ def cut_documents(
 def pack_documents(
     docs: DataFrame, encoder: tokens.WordEncoder, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:
-    """The place of each piece of :func:`cut_documents`, with ``ids_crc32`` in place of its ids."""
+    """The place of each piece of :func:`cut_documents`, with two digests in place of its ids."""
     pieces = cut_documents(docs, encoder, capacity, end_id)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    return pack(_with_digests(pieces).drop("ids"), capacity)
 
 
 def assemble(placed: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Per ``sequence_id``, its ``ids``: the ``pieces`` laid out as :func:`pack_documents` says."""
-    key = F.struct("doc_id", "piece", "ids_crc32").alias("key")
-    contents = pieces.withColumn("ids_crc32", F.crc32("ids")).select(key, "ids").distinct()
+    """Per ``sequence_id``, its ``ids``: the ``pieces`` laid out as :func:`pack_documents` says.
+
+    Ids are shuffled twice, to their places and then to their sequences. Rows with null or repeated
+    ids each get their own tokens.
+    """
+    key = F.struct("doc_id", "piece", "ids_crc32", "ids_hash").alias("key")
+    contents = _with_digests(pieces).select(key, "ids").dropDuplicates(["key"])
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     return (
         placed.select(key, "sequence_id", "offset")
@@ -88,6 +92,11 @@ def assemble(placed: DataFrame, pieces: DataFrame) -> DataFrame:
     )
 
 
+def _with_digests(pieces: DataFrame) -> DataFrame:
+    """The checksum alone would confuse two of about 80,000 rows that lack or share an id."""
+    return pieces.withColumns({"ids_crc32": F.crc32("ids"), "ids_hash": F.xxhash64("ids")})
+
+
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows whose ``length`` lies between 1 and ``capacity``.
 

@@ -1,4 +1,6 @@
 import bisect
+import random
+import re
 import zlib
 from collections import defaultdict
 
@@ -76,6 +78,38 @@ def test_odd_rows_are_packed_and_assembled(spark, vocabulary, library_ids):
         ) == row.ids_crc32
 
 
+def texts_with_one_checksum(library_ids):
+    """Two made-up texts of eight letters whose ids differ but have the same CRC-32."""
+    words = {f" {letter}": packed(library_ids(f" {letter}")) for letter in "abcdefghijklmnop"}
+    draw, seen = random.Random(0), {}
+    while True:
+        some = draw.choices(list(words), k=8)
+        text = "".join(some)
+        if (other := seen.setdefault(zlib.crc32(b"".join(map(words.get, some))), text)) != text:
+            return other, text
+
+
+def test_rows_without_ids_keep_their_own_tokens_when_checksums_collide(
+    spark, vocabulary, library_ids
+):
+    first, second = texts_with_one_checksum(library_ids)
+    texts = [first, second, first]
+    docs, encoder = documents(spark, [(None, text) for text in texts]), LibraryEncoder(vocabulary)
+    placed = packing.pack_documents(docs, encoder, capacity=9)
+    assert placed.select("ids_crc32").distinct().count() == 1
+    sequences = packing.assemble(placed, packing.cut_documents(docs, encoder, capacity=9))
+    expected = sorted(packed([*library_ids(text), 0]) for text in texts)
+    assert sorted(bytes(row.ids) for row in sequences.collect()) == expected
+
+
+def test_assembling_shuffles_the_ids_twice(shuffling_spark, vocabulary, capsys):
+    docs, encoder = documents(shuffling_spark, [(1, "a b"), (2, "c")]), LibraryEncoder(vocabulary)
+    placed = packing.pack_documents(docs, encoder)
+    packing.assemble(placed, packing.cut_documents(docs, encoder)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("ids#" in columns or "buf#" in columns for columns in shuffled) == 2
+
+
 def test_nothing_packs_into_nothing(spark, vocabulary):
     assert packing.pack_documents(documents(spark, []), LibraryEncoder(vocabulary)).count() == 0
 
