@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.times import utc_month
 from skyledger.operators import climate
-from skyledger.session import materialized, run_folder
+from skyledger.session import materialized, releasing_intermediates, run_folder
+from skyledger.sources.arrivals import FileChanges, changes_since_last_run
 from skyledger.sources.stores import DayTable, since_earliest
 from skyledger.sources.tables import Inputs, spread
 
@@ -28,33 +29,53 @@ def sync_climate_reports(
 
     ``backfill`` takes the best version of every date and returns the stored table. ``daily`` takes
     each fetch's best version of the day before, and returns the outcome of each fetch; it reads
-    only the pages of fetches that have none yet. Of the pages that it reads, either mode reports
-    the unreadable ones, and fetches without any readable page as failed. Earlier reports stay.
+    only the pages of fetches that a new input file adds to, however late that lands. Of the pages
+    that it reads, either mode reports the unreadable ones, and fetches without any readable page as
+    failed. Earlier reports stay. Files are recorded last, so a run that stops is redone.
     """
     if mode not in _PICK_BY_MODE:
         raise ValueError(f"Unknown mode {mode!r}; expected one of {sorted(_PICK_BY_MODE)}")
     output_dir = output_dir or run_folder(spark, "climate-reports")
     inputs = Inputs(spark, data_dir)
-    scraped, stations = inputs.pages("CLI"), inputs.table("stations")
-    runs = DayTable(spark, f"{output_dir}/climate_runs", RUN_SCHEMA, day="target_date")
-    if mode == "daily" and runs.is_loaded():
-        pending = materialized(climate.pending_runs(scraped, stations, runs.read()), "pending-runs")
-        scraped = since_earliest(scraped, pending, "fetched_at")
-        scraped = scraped.join(pending, ["source_key", "fetched_at"], "left_semi")
-    pages = materialized(climate.read_pages(spread(scraped, "page_id"), stations), "climate-pages")
-    _report_errors(pages, output_dir)
-
     store = DayTable(spark, f"{output_dir}/climate_reports", REPORT_SCHEMA, day="summary_date")
-    picks = _PICK_BY_MODE[mode](pages.where("is_readable"))
-    store.insert_if_absent(climate.with_extremes(picks), keys=["station_id"])
+
+    def take_in(scraped: DataFrame) -> DataFrame:
+        parsed = climate.read_pages(spread(scraped, "page_id"), inputs.table("stations"))
+        pages = materialized(parsed, "climate-pages")
+        _report_errors(pages, output_dir)
+        picks = _PICK_BY_MODE[mode](pages.where("is_readable"))
+        store.insert_if_absent(climate.with_extremes(picks), keys=["station_id"])
+        return pages
+
     if mode == "backfill":
+        take_in(inputs.pages("CLI"))
         return store.read().drop("fetched_at", "report_text")
-    targets = pages.select(climate.yesterday().alias("summary_date"))
-    outcomes = climate.daily_outcomes(pages, store.on_days_of(targets))
-    runs.upsert(outcomes, keys=["station_id", "fetched_at"])
+
+    runs = DayTable(spark, f"{output_dir}/climate_runs", RUN_SCHEMA, day="target_date")
+    listing, ledger = inputs.files_of("scraped_pages", "stations"), f"{output_dir}/climate_files"
+    with releasing_intermediates(spark), changes_since_last_run(listing, ledger) as files:
+        pages = take_in(_pending_pages(inputs, files, runs))
+        targets = pages.select(climate.yesterday().alias("summary_date"))
+        outcomes = climate.daily_outcomes(pages, store.on_days_of(targets))
+        runs.upsert(outcomes, keys=["station_id", "fetched_at"])
     return runs.read().drop("pages")
 
 
+def _pending_pages(inputs: Inputs, files: FileChanges, runs: DayTable) -> DataFrame:
+    """All pages of the fetches that have no outcome yet, or have gained pages since.
+
+    None is older than the oldest page of a new file, unless the list of stations has changed.
+    """
+    scraped, stations = inputs.pages("CLI"), inputs.table("stations")
+    if not runs.is_loaded():
+        return scraped
+    if not files.has_new("stations"):
+        scraped = since_earliest(scraped, inputs.limited_to(files.new).pages("CLI"), "fetched_at")
+    pending = materialized(climate.pending_runs(scraped, stations, runs.read()), "pending-runs")
+    recent = since_earliest(scraped, pending, "fetched_at")
+    return recent.join(pending, ["source_key", "fetched_at"], "left_semi")
+
+
 def _report_errors(pages: DataFrame, output_dir: str) -> None:
     """Replace the reports of the fetches that ``pages`` are from, and keep those of all others."""
     spark, dated = pages.sparkSession, {"fetch_month": utc_month("fetched_at")}

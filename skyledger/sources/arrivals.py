@@ -26,6 +26,10 @@ class FileChanges(NamedTuple):
     gone: DataFrame
     is_first_run: bool
 
+    def has_new(self, table: str) -> bool:
+        """Whether a file of the packed ``table`` is new or has changed."""
+        return not self.new.where(F.col("file_path").startswith(f"{table}.parquet")).isEmpty()
+
 
 @contextmanager
 def changes_since_last_run(files: DataFrame, ledger_path: str) -> Iterator[FileChanges]:

@@ -41,8 +41,11 @@ def since_earliest(rows: DataFrame, wanted: DataFrame, instant: str) -> DataFram
     """Prune ``rows`` to the earliest ``instant`` of the ``wanted`` ones, and those without any.
 
     Finding that instant reads few columns. As a literal, it lets a wide scan skip all older data.
+    If no row is wanted, no file is opened.
     """
-    (earliest,) = wanted.agg(F.unix_micros(F.min(instant))).first()
+    count, earliest = wanted.agg(F.count("*"), F.unix_micros(F.min(instant))).first()
+    if not count:
+        return rows.limit(0)
     is_recent = F.col(instant) >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
     return rows.where(is_recent | F.isnull(instant))
 
