@@ -33,6 +33,7 @@ _OPTIONS = {
     "stored_after": (iso_time, "only bulletins stored or answered after this time"),
     "published_after": (iso_time, "only days with sensor files published after this time"),
     "first_predicted": (date.fromisoformat, "train on the days before this one"),
+    "resume": (bool, "take only the input files that earlier runs with this option have not"),
 }
 
 # The commands, by the module that defines them.
@@ -115,7 +116,7 @@ def build_parser(queries: Queries | None = None) -> argparse.ArgumentParser:
                 parse, meaning = _OPTIONS[parameter]
                 command.add_argument(
                     f"--{parameter.replace('_', '-')}",
-                    type=parse,
+                    **({"action": "store_true"} if parse is bool else {"type": parse}),
                     help=meaning,
                     required=parameter in ("data_dir", "output_dir"),
                     default=argparse.SUPPRESS,

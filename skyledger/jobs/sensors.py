@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import near_days
 from skyledger.operators import sensors, snapshots
 from skyledger.operators.observations import STATION_DAY
-from skyledger.session import cached, materialized, run_folder
+from skyledger.session import intermediate_folder, cached, materialized, run_folder
 from skyledger.sources import paths
+from skyledger.sources.arrivals import changes_since_last_run
 from skyledger.sources.objects import write_objects
 from skyledger.sources.sensor_lake import SensorLake
 from skyledger.sources.stores import DayTable, days_in, replace_table, since_earliest
@@ -24,19 +25,24 @@ def _written_before(spark: SparkSession, output_dir: str) -> list[Inputs]:
     return [Inputs(spark, output_dir, landed_only=True)] if has_files else []
 
 
+def _whole_files(readings: DataFrame, some: DataFrame) -> DataFrame:
+    """All ``readings`` of the sensor files that ``some`` of them are from."""
+    files = materialized(some.select("source_file", "published_at").distinct(), "touching-files")
+    return since_earliest(readings, files, "published_at").join(files, "source_file", "left_semi")
+
+
 def _records_of_touched_days(
-    readings: DataFrame, stations: DataFrame, published_after: datetime
+    readings: DataFrame, stations: DataFrame, news: DataFrame
 ) -> DataFrame:
-    """All records, whenever published, of the station-days for which a newer file has any.
+    """All records, whenever published, of the station-days for which ``news`` has any reading.
 
     Files are taken whole, because units are guessed from all of a file's values.
     """
-    news = sensors.minute_records(readings.where(F.col("published_at") > published_after), stations)
-    touched = materialized(news.select(*STATION_DAY).distinct(), "touched-days")
+    days = sensors.minute_records(news, stations).select(*STATION_DAY).distinct()
+    touched = materialized(days, "touched-days")
     nearby = readings.where(near_days("observation_time", days_in(touched, "local_date")))
-    files = materialized(nearby.select("source_file", "published_at").distinct(), "touching-files")
-    whole = since_earliest(readings, files, "published_at").join(files, "source_file", "left_semi")
-    return sensors.minute_records(whole, stations).join(touched, STATION_DAY, "left_semi")
+    records = sensors.minute_records(_whole_files(readings, nearby), stations)
+    return records.join(touched, STATION_DAY, "left_semi")
 
 
 def sensor_snapshot_ingest(
@@ -45,21 +51,46 @@ def sensor_snapshot_ingest(
     output_dir: str | None = None,
     now: datetime | None = None,
     published_after: datetime | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Merge new sensor readings into each station's stored day, and write it as a new snapshot.
 
     Earlier snapshots and other days are left as they are, so a rerun after a stop loses nothing.
     Snapshots are named by ``now``, which defaults to the newest file's arrival.
     ``published_after`` limits the run to the station-days that later files touch; each of those is
-    still merged from all its readings, and no other day's folder is listed.
+    still merged from all its readings, and no other day's folder is listed. ``resume`` does the
+    same for the input files that no such run has taken in, so it also finds one that lands late.
     """
+    if resume and published_after:
+        raise ValueError("A run that resumes must take every new file, whenever it was published")
     output_dir = output_dir or run_folder(spark, "sensor-snapshots")
     inputs = Inputs(spark, data_dir, quarantine=f"{output_dir}/quarantine")
-    readings, stations = inputs.tables("sensor_readings", "stations")
-    if published_after:
-        records = _records_of_touched_days(readings, stations, published_after)
-    else:
+    readings = inputs.table("sensor_readings")
+    news = readings.where(F.col("published_at") > published_after) if published_after else None
+    if not resume:
+        return _write_snapshots(inputs, readings, news, output_dir, now)
+    listing = inputs.files_of("sensor_readings", "stations")
+    with changes_since_last_run(listing, f"{output_dir}/reading_files") as files:
+        if not files.has_new("stations"):
+            # This partial read must not replace the quarantine of the whole one above.
+            aside = Inputs(spark, data_dir, quarantine=intermediate_folder(spark, "quarantine"))
+            news = _whole_files(readings, aside.limited_to(files.new).table("sensor_readings"))
+        return _write_snapshots(inputs, readings, news, output_dir, now)
+
+
+def _write_snapshots(
+    inputs: Inputs,
+    readings: DataFrame,
+    news: DataFrame | None,
+    output_dir: str,
+    now: datetime | None,
+) -> DataFrame:
+    """Merge, write and return the station-days that ``news`` touches, or else all of them."""
+    spark, stations = inputs.spark, inputs.table("stations")
+    if news is None:
         records = sensors.minute_records(readings, stations)
+    else:
+        records = _records_of_touched_days(readings, stations, news)
     minutes = materialized(sensors.latest_revisions(records), "sensor-minutes")
     lake = SensorLake(inputs, *_written_before(spark, output_dir))
     touched = minutes.selectExpr("station_id", "local_date AS day").distinct()

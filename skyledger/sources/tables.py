@@ -147,9 +147,12 @@ class Inputs:
 
     def sensor_archives(self) -> DataFrame:
         """The records in ``raw/sensor_archives/<feed>/*.gz``, and a row per unreadable archive."""
-        root = f"{self.data_dir}/raw/sensor_archives"
+        area, names = "raw/sensor_archives", [""]
+        if self._only_files is not None:
+            chosen = self._listing(f"{area}/").collect()
+            names = [row.file_path.removeprefix(f"{area}/") for row in chosen]
         return archives.decode_archives(
-            hadoop_objects.read_files(self.spark, root, [""], self._reader())
+            hadoop_objects.read_files(self.spark, f"{self.data_dir}/{area}", names, self._reader())
             .drop("body_bytes")
             .where("endswith(file_path, '.gz')")
             .withColumnsRenamed({"file_path": "source_file", "modified_at": "published_at"})

@@ -33,6 +33,12 @@ def test_a_query_has_only_its_own_options(capsys):
     assert "--every" in capsys.readouterr().err
 
 
+def test_a_switch_takes_no_value():
+    command = ["sensor_snapshot_ingest", "--data-dir", "x", "--output-dir", "y"]
+    assert cli.build_parser().parse_args([*command, "--resume"]).resume is True
+    assert "resume" not in cli.build_parser().parse_args(command)
+
+
 def test_help_describes_every_query():
     text = cli.build_parser().format_help()
     assert all(name in text for name in cli.available_queries())

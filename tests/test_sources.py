@@ -252,6 +252,20 @@ def test_a_new_lake_goes_from_archives_to_a_final_file(spark, landing):
     assert final.read_text() == "valid,temp_f\n3/23/2026 12:00,68\n"
 
 
+def test_resuming_renews_the_days_of_new_archives_and_keeps_the_quarantine(spark, landing, output):
+    def days_after(*days):
+        for day in days:
+            content = archive([(WEST, epoch(f"2026-03-{day} 19:00"), 40)])
+            land(landing, f"raw/sensor_archives/feed/{day}.gz", content)
+        merged = sensor_snapshot_ingest(spark, landing, output, resume=True)
+        return values(merged, "day(local_date)")
+
+    # Corrupted on purpose.
+    land(landing, "raw/sensor_archives/feed/text.gz", gzip.compress(b"<html>"))
+    assert [days_after(23), days_after(10), days_after()] == [[23], [10], []]
+    assert spark.read.parquet(f"{output}/quarantine/sensor_readings").count() == 1
+
+
 def test_an_upsert_that_stops_while_replacing_a_day_is_completed_on_opening(
     spark, output, monkeypatch
 ):
