@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import events, sections
 from skyledger.operators.ordering import join_latest
+from skyledger.operators.sizing import never_broadcast
 
 CANDIDATE_DAYS = 3
 
@@ -57,7 +58,8 @@ def candidate_events(bulletins: DataFrame, fetched: DataFrame, history: DataFram
     priced = events.fill_from_history(fetches, history).select(
         "fetch_id", "event_ticker", F.transform("markets", _priced).alias("contracts")
     )
-    return known.select("bulletin_path", "event_date", "match.fetch_id").join(priced, "fetch_id")
+    chosen = known.select("bulletin_path", "event_date", "match.fetch_id")
+    return chosen.join(never_broadcast(priced), "fetch_id")
 
 
 def brief(bulletins: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def brief(bulletins: DataFrame, candidates: DataFrame) -> DataFrame:
     )
     return (
         sections.with_sections(bulletins, sections.SHORT_TERM, sections.AVIATION)
-        .join(gathered, "bulletin_path", "left")
+        .join(never_broadcast(gathered), "bulletin_path", "left")
         .withColumn("reject_reason", reason)
     )
 

@@ -20,6 +20,7 @@ from skyledger.functions.numbers import dollars_to_cents, round_half_even
 from skyledger.functions.text import extract, null_if_empty
 from skyledger.functions.times import MONTH_CODES, calendar_date, local_date, utc_month
 from skyledger.operators.ordering import first_per_key, latest_per_key, so_far
+from skyledger.operators.sizing import never_broadcast
 from skyledger.schemas import EVENT_FIELDS
 
 EVENT = ["series_ticker", "event_date"]
@@ -115,14 +116,15 @@ def fill_from_history(fetches: DataFrame, history: DataFrame) -> DataFrame:
     Only the archive's rows for those events are gathered.
     """
     names = fetches.schema["markets"].dataType.elementType.names
+    bare = fetches.where("market_source IS NULL")
     archived = (
-        history.join(fetches.where("market_source IS NULL"), "event_ticker", "left_semi")
+        history.join(never_broadcast(bare), "event_ticker", "left_semi")
         .groupBy("event_ticker")
         .agg(F.sort_array(F.collect_list(F.struct(*names))).alias("archived"))
     )
     fallback = F.when(F.col("archived").isNotNull(), "history").otherwise("none")
     return (
-        fetches.join(archived, "event_ticker", "left")
+        fetches.join(never_broadcast(archived), "event_ticker", "left")
         .withColumns(
             {
                 "market_source": F.coalesce("market_source", fallback),

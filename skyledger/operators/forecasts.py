@@ -10,6 +10,7 @@ from skyledger.functions.arrays import total
 from skyledger.functions.text import message
 from skyledger.operators import sections
 from skyledger.operators.ordering import even_slices, latest_per_key, with_previous, with_running
+from skyledger.operators.sizing import never_broadcast
 from skyledger.session import materialized
 
 RECOMMENDATION = ["bulletin_path", "target_event_date"]
@@ -55,7 +56,7 @@ def audit_records(recommended: DataFrame, briefed: DataFrame, run_time: Column)
         times.wall_clock("issued_at", F.col("tz")).alias("issued_local"),
     )
     return (
-        recommended.join(texts, "bulletin_path")
+        recommended.join(never_broadcast(texts), "bulletin_path")
         .withColumns(
             {
                 "event_ticker": F.col("target.event_ticker"),

@@ -189,22 +189,23 @@ def join_latest(
 ) -> DataFrame:
     """Like :func:`join_recent`, but the match may be of any age.
 
-    A row without a match on its own day takes the closing row of the last day that has one.
+    A row without a match on its own day takes the closing row of the last day that has one. That row
+    is copied into the day, by a window that holds one row per day of the key.
     """
     versions = _as_versions(history, keys, columns).withColumn("_slice", time_slice("_time", DAY))
-    day_closings = (
-        versions.groupBy(*keys, "_slice")
+    earlier_days = earlier(Window.partitionBy(*keys).orderBy("_slice"))
+    carried_in = (
+        rows.select(*keys, time_slice(at, DAY).alias("_slice"))
+        .unionByName(versions, allowMissingColumns=True)
+        .dropna(subset=list(keys))
+        .groupBy(*keys, "_slice")
         .agg(F.max("_version").alias("_version"))
-        .groupBy(*keys)
-        .agg(F.collect_list("_version").alias("_closings"))
-    )
-    last_closing = F.array_max(F.filter("_closings", lambda row: row[columns[0]] <= F.col(at)))
-    return (
-        _match_in_slices(rows, versions, keys, at, DAY)
-        .join(day_closings, list(keys), "left")
-        .withColumn("match", F.coalesce("_version", last_closing))
-        .drop("_slice", "_version", "_closings")
+        .withColumn("_version", F.max("_version").over(earlier_days))
+        .where("_version IS NOT NULL")
+        .withColumn("_time", F.col("_version")[columns[0]])
     )
+    matched = _match_in_slices(rows, versions.unionByName(carried_in), keys, at, DAY)
+    return matched.withColumn("match", F.col("_version")).drop("_slice", "_version")
 
 
 def run_numbers(changes: DataFrame, runs: DataFrame, keys: Sequence[str], at: str) -> DataFrame:

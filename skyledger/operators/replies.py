@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import documents
 from skyledger.functions.arrays import first_where, last_element, once, total
 from skyledger.functions.text import strip
+from skyledger.operators.sizing import never_broadcast
 
 # The members that a reply must have, and those of each entry of its ``markets``.
 REPLY_KEYS = [
@@ -117,7 +118,7 @@ def check_replies(replies: DataFrame, briefed: DataFrame) -> DataFrame:
     )
     return (
         parse_replies(replies)
-        .join(inputs, "bulletin_path", "left")
+        .join(never_broadcast(inputs), "bulletin_path", "left")
         .withColumn("target", once(target))
         .withColumn("reject_reason", once(_reject_reason()))
         .withColumn("warnings", F.when(F.col("reject_reason").isNull(), _warnings()))
