@@ -71,3 +71,7 @@ def test_the_latest_row_is_carried_over_days_without_a_join(spark, capsys):
 
 def test_audit_records_broadcast_only_stations(broadcast_by):
     assert broadcast_by("bulletin_recommendations") <= STATION_COLUMNS
+
+
+def test_model_inputs_broadcast_only_stations(broadcast_by):
+    assert broadcast_by("forecast_inputs") <= STATION_COLUMNS
