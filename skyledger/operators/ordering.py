@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skyledger.functions.times import DAY, seconds, time_slice
+from skyledger.operators.sizing import never_broadcast
 
 Order = Sequence[Column | str]
 Aggregate = Callable[[Column | str], Column]
@@ -123,7 +124,7 @@ def with_running(
     combine = {F.max: F.greatest, F.min: F.least, F.sum: lambda a, b: F.coalesce(a + b, a, b)}
     return (
         sliced.withColumns({name: fn(value).over(in_slice) for name, (fn, value) in totals.items()})
-        .join(carried_in, [*keys, "_slice"], "left")
+        .join(never_broadcast(carried_in), [*keys, "_slice"], "left")
         .withColumns(
             {
                 name: combine[fn](F.col(name), F.col("_carried")[name])

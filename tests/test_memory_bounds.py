@@ -75,3 +75,7 @@ def test_audit_records_broadcast_only_stations(broadcast_by):
 
 def test_model_inputs_broadcast_only_stations(broadcast_by):
     assert broadcast_by("forecast_inputs") <= STATION_COLUMNS
+
+
+def test_revisions_broadcast_only_stations(broadcast_by):
+    assert broadcast_by("forecast_revisions") <= STATION_COLUMNS
