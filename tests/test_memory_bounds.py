@@ -79,3 +79,7 @@ def test_model_inputs_broadcast_only_stations(broadcast_by):
 
 def test_revisions_broadcast_only_stations(broadcast_by):
     assert broadcast_by("forecast_revisions") <= STATION_COLUMNS
+
+
+def test_reply_checks_broadcast_only_stations(broadcast_by):
+    assert broadcast_by("validate_forecasts") <= STATION_COLUMNS
