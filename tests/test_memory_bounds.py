@@ -83,3 +83,7 @@ def test_revisions_broadcast_only_stations(broadcast_by):
 
 def test_reply_checks_broadcast_only_stations(broadcast_by):
     assert broadcast_by("validate_forecasts") <= STATION_COLUMNS
+
+
+def test_candidate_contracts_broadcast_only_stations(broadcast_by):
+    assert broadcast_by("candidate_markets") <= STATION_COLUMNS
