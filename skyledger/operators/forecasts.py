@@ -132,10 +132,10 @@ def skill_scores(recommended: DataFrame, reports: DataFrame, catalog: DataFrame)
 
     return (
         recommended.select(*forecast, F.inline("markets"))
-        .join(catalog.select("market_ticker", "won"), "market_ticker", "left")
+        .join(never_broadcast(catalog.select("market_ticker", "won")), "market_ticker", "left")
         .groupBy(*forecast)
         .agg(brier("yes_fair_value_cents").alias("model"), brier("mid_cents").alias("market"))
-        .join(official, ["station_id", "target_event_date"], "left")
+        .join(never_broadcast(official), ["station_id", "target_event_date"], "left")
         .groupBy("model_name", F.datediff("target_event_date", "issue_date").alias("lead_days"))
         .agg(
             F.count("*").alias("forecasts"),

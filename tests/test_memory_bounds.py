@@ -12,6 +12,7 @@ from skyledger.cli import available_queries
 from skyledger.operators import ordering
 from tests.support import (
     STATIONS,
+    climate_page,
     contract,
     fetch,
     lake_file,
@@ -87,3 +88,8 @@ def test_reply_checks_broadcast_only_stations(broadcast_by):
 
 def test_candidate_contracts_broadcast_only_stations(broadcast_by):
     assert broadcast_by("candidate_markets") <= STATION_COLUMNS
+
+
+def test_skill_scores_broadcast_only_stations(broadcast_by, desk):
+    desk.add("scraped_pages", climate_page(1, 23, 61))
+    assert broadcast_by("forecast_skill_scores") <= STATION_COLUMNS
