@@ -93,3 +93,7 @@ def test_candidate_contracts_broadcast_only_stations(broadcast_by):
 def test_skill_scores_broadcast_only_stations(broadcast_by, desk):
     desk.add("scraped_pages", climate_page(1, 23, 61))
     assert broadcast_by("forecast_skill_scores") <= STATION_COLUMNS
+
+
+def test_priced_forecasts_broadcast_only_stations(broadcast_by):
+    assert broadcast_by("price_forecasts") <= STATION_COLUMNS
