@@ -10,6 +10,7 @@ from skyledger.functions.numbers import divide_down, divide_up
 from skyledger.operators import rise
 from skyledger.operators.events import covers
 from skyledger.operators.ordering import join_latest, join_recent
+from skyledger.operators.sizing import never_broadcast
 
 PUBLICATION = ["station_id", "event_date", "lookup_at"]
 QUOTE_SECONDS = times.HOUR
@@ -97,9 +98,9 @@ def market_signals(
     )
     usual_rise = divide_down(F.rint(F.col("median") * 100).cast("bigint") + 50, 100)
     rated = (
-        seen.join(lookups, [*PUBLICATION, "hour_local", "bucket_id"], "left")
+        seen.join(never_broadcast(lookups), [*PUBLICATION, "hour_local", "bucket_id"], "left")
         .select(*seen.columns, (F.col("day_high_f") + usual_rise).try_cast("int").name("expected"))
-        .join(brackets, ["station_id", "event_date"])
+        .join(never_broadcast(brackets), ["station_id", "event_date"])
     )
     forecast = ["replied_at", "reply_id", "fair_cents"]
     rated = join_latest(rated, fair, ["market_ticker"], "landed_at", forecast)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import rise_history, signals
 from skyledger.operators.signals import PUBLICATION
+from skyledger.operators.sizing import never_broadcast
 from skyledger.session import materialized, run_folder
 from skyledger.sources.observed import RiseStore
 from skyledger.sources.stores import DayTable
@@ -42,18 +43,24 @@ class _Lookups:
 
     def published(self, wanted: DataFrame) -> DataFrame:
         """The rows of the ``wanted`` publications. Any that are overdue are made first."""
-        wanted = wanted.select(*PUBLICATION).dropna()
-        missing = wanted.join(self._table.on_days_of(wanted), PUBLICATION, "left_anti")
+        wanted = wanted.select(*PUBLICATION).dropna().distinct()
+        missing = self._unpublished(wanted)
         if overdue := missing.select(signals.last_publication("lookup_at")).distinct().collect():
             self._publish([number for (number,) in overdue])
-        return self._table.on_days_of(wanted).join(wanted, PUBLICATION, "left_semi")
+        return self._on_days_of(wanted).join(wanted, PUBLICATION, "left_semi")
+
+    def _unpublished(self, wanted: DataFrame) -> DataFrame:
+        return wanted.join(self._on_days_of(wanted), PUBLICATION, "left_anti")
+
+    def _on_days_of(self, wanted: DataFrame) -> DataFrame:
+        return never_broadcast(self._table.on_days_of(wanted))
 
     def _publish(self, numbers: list[int]) -> None:
         rises = RiseStore(self._inputs.spark, f"{self._folder}/rises")
         rises.catch_up_with_observations(self._inputs, signals.next_publication("landed_at"))
         due = signals.publications(self._inputs.table("stations"), numbers)
-        due = materialized(due.join(self._table.on_days_of(due), PUBLICATION, "left_anti"), "due")
-        models = rises.models_at(due)
+        due = materialized(self._unpublished(due), "due")
+        models = never_broadcast(rises.models_at(due))
         self._table.upsert(due.join(models, rise_history.RUN, "left"), ["station_id", "lookup_at"])
 
 

@@ -16,6 +16,7 @@ from tests.support import (
     contract,
     fetch,
     lake_file,
+    observation,
     rows,
     utc,
 )
@@ -97,3 +98,9 @@ def test_skill_scores_broadcast_only_stations(broadcast_by, desk):
 
 def test_priced_forecasts_broadcast_only_stations(broadcast_by):
     assert broadcast_by("price_forecasts") <= STATION_COLUMNS
+
+
+def test_signals_broadcast_no_contracts_forecasts_or_lookups(broadcast_by, desk):
+    desk.add("observations", observation("2026-03-23 17:00", 10.0))
+    growing = {"market_ticker", "event_ticker", "bulletin_path", "file_path", "median"}
+    assert not broadcast_by("live_market_signals") & growing
