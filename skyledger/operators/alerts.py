@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import message
 from skyledger.operators.ordering import earlier, first_per_key
+from skyledger.operators.sizing import never_broadcast
 from skyledger.operators.snapshots import STATION_DAY
 
 _ALERT = """Sensor alert (%s) for %s on %s
@@ -26,7 +27,7 @@ def with_official_high(peaks: DataFrame, sightings: DataFrame) -> DataFrame:
     known = F.filter("ladder", lambda step: step["landed_at"] <= F.col("alerted_at"))
     return (
         peaks.withColumnsRenamed({"modified_at": "alerted_at", "high_f": "sensor_high_f"})
-        .join(ladders, STATION_DAY, "left")
+        .join(never_broadcast(ladders), STATION_DAY, "left")
         .withColumn("official_high_f", F.array_max(known["degrees_f"]))
         .drop("ladder")
     )

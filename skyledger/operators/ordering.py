@@ -228,11 +228,17 @@ def run_numbers(changes: DataFrame, runs: DataFrame, keys: Sequence[str], at: st
     )
 
 
+def with_last_run(states: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``last_run`` in which each state stands, before its key's next or ``run_count``."""
+    changes_at = F.lead("run_no").over(Window.partitionBy(*keys).orderBy("run_no"))
+    return states.withColumn("last_run", F.coalesce(changes_at, "run_count") - 1)
+
+
+def through_last_run(spans: DataFrame) -> DataFrame:
+    """Repeat each row for every ``run_no`` from its own to its ``last_run``."""
+    return spans.withColumn("run_no", F.explode(F.sequence("run_no", "last_run"))).drop("last_run")
+
+
 def in_each_run(states: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeat each key's state for every ``run_no`` up to its next state or its ``run_count``."""
-    changes_at = F.lead("run_no").over(Window.partitionBy(*keys).orderBy("run_no"))
-    return (
-        states.withColumn("_last", F.coalesce(changes_at, "run_count") - 1)
-        .withColumn("run_no", F.explode(F.sequence("run_no", "_last")))
-        .drop("_last")
-    )
+    return through_last_run(with_last_run(states, keys))

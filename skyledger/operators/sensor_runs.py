@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import times
 from skyledger.operators import sensors, snapshots
-from skyledger.operators.ordering import in_each_run, latest_per_key, run_numbers, so_far
+from skyledger.operators.ordering import (
+    latest_per_key,
+    run_numbers,
+    so_far,
+    through_last_run,
+    with_last_run,
+)
 from skyledger.operators.sensors import REVISION_ORDER, STATION_MINUTE
+from skyledger.operators.sizing import never_broadcast, task_count
 from skyledger.operators.snapshots import STATION_DAY
 
 DAY_RUN = [*STATION_DAY, "run_at"]
@@ -33,25 +40,32 @@ def run_peaks(runs: DataFrame, versions: DataFrame, stored: DataFrame) -> DataFr
 
     A day consists of its ``stored`` lines, overlaid by the ``versions`` through that run. So a
     revision can lower a high. Windows hold one minute, and a minute is counted once per run,
-    however many feeds relay it.
+    however many feeds relay it. Minutes that show the same temperature in the same runs are added
+    up before they are repeated for those runs.
     """
     revision = F.struct(*REVISION_ORDER, "line_pos", "temp_f").alias("revision")
     lines = stored.withColumn("run_at", F.timestamp_micros(F.lit(_BEFORE_ALL_RUNS)))
     offers = versions.unionByName(lines, allowMissingColumns=True)
     numbers = run_numbers(offers, runs, STATION_DAY, "run_at")
-    minute = [*STATION_DAY, "minute_ts"]
+    minute, degree = [*STATION_DAY, "minute_ts"], [*STATION_DAY, "temp_f"]
+    tasks = task_count(offers)
     until_now = so_far(Window.partitionBy(*minute).orderBy("run_no"))
     standing = (
-        offers.join(numbers, DAY_RUN)
+        offers.join(never_broadcast(numbers), DAY_RUN)
+        .repartition(tasks, *minute)
         .groupBy(*minute, "run_no", "run_count")
         .agg(F.max(revision).alias("revision"))
         .withColumn("temp_f", F.max("revision").over(until_now)["temp_f"])
     )
     peak = F.when(F.col("temp_f").isNotNull(), F.struct("temp_f", "minutes", "last_ts"))
     return (
-        in_each_run(standing, minute)
-        .groupBy(*STATION_DAY, "run_no", "temp_f")
-        .agg(F.count("*").cast("int").alias("minutes"), F.max("minute_ts").alias("last_ts"))
+        with_last_run(standing, minute)
+        .repartition(tasks, *degree)
+        .groupBy(*degree, "run_no", "last_run")
+        .agg(F.count("*").alias("minutes"), F.max("minute_ts").alias("last_ts"))
+        .transform(through_last_run)
+        .groupBy(*degree, "run_no")
+        .agg(F.sum("minutes").cast("int").alias("minutes"), F.max("last_ts").alias("last_ts"))
         .groupBy(*STATION_DAY, "run_no")
         .agg(F.sum("minutes").cast("int").alias("row_count"), F.max(peak).alias("peak"))
         .join(numbers.where("is_run"), [*STATION_DAY, "run_no"])

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+TASK_ROWS_SETTING = "spark.skyledger.rowsPerTask"
+_ROWS_PER_TASK = 200_000
+
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Have the next join with ``rows`` shuffle and sort both sides, which can spill to disk.
@@ -13,3 +16,14 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     expects.
     """
     return rows.hint("merge")
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many partitions give each task a bounded share of ``rows``, which are counted for this.
+
+    Spark sizes a task by the compressed bytes that it reads. That is too much for a stage that
+    multiplies its rows or sorts them several times.
+    """
+    spark = rows.sparkSession
+    share = int(spark.conf.get(TASK_ROWS_SETTING, str(_ROWS_PER_TASK)))
+    return max(spark.sparkContext.defaultParallelism, rows.count() // share + 1)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import local_date
 from skyledger.operators import alerts, observations, sensor_runs, sensors, snapshots
 from skyledger.operators.sensor_runs import DAY_RUN
+from skyledger.operators.sizing import never_broadcast, task_count
 from skyledger.operators.snapshots import STATION_DAY
 from skyledger.session import materialized
 from skyledger.sources.objects import write_objects
@@ -103,9 +104,10 @@ class _SensorFeed:
         alert = [*STATION_DAY, "alerted_at"]
         raised = self._alerts.read(batch_id).select(*alert, "reason", "message")
         compared = alerts.with_official_high(files, official)
-        self.runs.append(compared.join(raised, alert, "left"), batch_id)
+        self.runs.append(compared.join(never_broadcast(raised), alert, "left"), batch_id)
 
     def _write_versions(self, versions: DataFrame, newest: DataFrame, now: Column) -> DataFrame:
+        versions = versions.repartition(task_count(versions), *sensors.STATION_MINUTE)
         minutes = sensors.latest_revisions(versions.withColumnRenamed("day", "local_date"))
         merged = snapshots.merge_days(minutes, newest)
         files = materialized(snapshots.render_snapshots(merged, self._job.stations(), now), "days")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from skyledger.cli import available_queries
-from skyledger.operators import ordering
+from skyledger.operators import ordering, sensor_runs
 from tests.support import (
     STATIONS,
     climate_page,
@@ -17,6 +17,7 @@ from tests.support import (
     fetch,
     lake_file,
     observation,
+    reading,
     rows,
     utc,
 )
@@ -104,3 +105,46 @@ def test_signals_broadcast_no_contracts_forecasts_or_lookups(broadcast_by, desk)
     desk.add("observations", observation("2026-03-23 17:00", 10.0))
     growing = {"market_ticker", "event_ticker", "bulletin_path", "file_path", "median"}
     assert not broadcast_by("live_market_signals") & growing
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """A session that allows a task ten rows."""
+    session = spark.newSession()
+    session.conf.set("spark.skyledger.rowsPerTask", "10")
+    return session
+
+
+def fixed_task_counts(result, capsys):
+    """The number of tasks after each shuffle whose partitions Spark may not merge."""
+    result.explain()
+    return list(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)))
+
+
+def test_sensor_days_get_more_tasks_as_minutes_grow(small_tasks, capsys):
+    tasks = small_tasks.sparkContext.defaultParallelism + 2
+    minutes = 10 * tasks
+    # The first run brings every minute at 70 degrees, and the second lowers the last of them.
+    versions = small_tasks.range(minutes + 1).selectExpr(
+        "'QWEST' AS station_id",
+        "DATE '1970-01-01' AS day",
+        f"timestamp_seconds(60 * least(id, {minutes - 1})) AS minute_ts",
+        f"timestamp_seconds(id DIV {minutes}) AS run_at",
+        "run_at AS published_at",
+        "'feed' AS source_file",
+        "0 AS rec_no",
+        f"if(id < {minutes}, 70, 60) AS temp_f",
+    )
+    stored = versions.selectExpr("station_id", "day", "minute_ts", "temp_f", "0 AS line_pos")
+    peaks = sensor_runs.run_peaks(versions, versions, stored.limit(0))
+    assert fixed_task_counts(peaks, capsys) == [tasks + 1] * 2
+    assert rows(peaks, "row_count", "high_f", "occurrences", "unix_seconds(latest_high_ts)") == [
+        (minutes, 70, minutes - 1, 60 * (minutes - 2)),
+        (minutes, 70, minutes, 60 * (minutes - 1)),
+    ]
+
+
+def test_the_sensor_feed_broadcasts_no_alerts_or_official_highs(broadcast_by, desk):
+    desk.add("observations", observation("2026-03-23 18:00", 15.0))
+    desk.add("sensor_readings", reading("f1", 0, "2026-03-23 19:00", 20.0))
+    assert not broadcast_by("sensor_feed_to_alerts") & {"message", "ladder", "run_count"}
