@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import rise
 from skyledger.operators.observations import STATION_DAY
 from skyledger.operators.ordering import in_each_run, latest_per_key, run_numbers, so_far
+from skyledger.operators.sizing import never_broadcast, task_count
 from skyledger.session import materialized
 
 REPORT_SCHEMA = """
@@ -54,12 +55,14 @@ def day_changes(reports: DataFrame) -> DataFrame:
 
     A change says how many more ``times`` a rise occurs from ``step`` on, and how many more of those
     samples were ``polled``. An instant is counted once per step of its day, however often it is
-    reported, and everything after the first shuffle stays within the day.
+    reported, and everything after the first shuffle stays within the day. That stage sorts its rows
+    many times over, so its tasks are sized by the number of reports.
     """
     day, instant = Window.partitionBy(*STATION_DAY), [*STATION_DAY, "obs_ts"]
     until_now = so_far(Window.partitionBy(*instant).orderBy("run_no"))
     standing = (
-        reports.withColumn("run_no", F.dense_rank().over(day.orderBy("step")) - 1)
+        reports.repartition(task_count(reports), *STATION_DAY)
+        .withColumn("run_no", F.dense_rank().over(day.orderBy("step")) - 1)
         .withColumn("run_count", F.max("run_no").over(day) + 1)
         .withColumn("best", F.max(F.struct(*_PRECEDENCE)).over(until_now))
         .select(*instant, "obs_local", "step", "run_no", "run_count", "best.temp_c", "best.poll_id")
@@ -150,8 +153,8 @@ def models_at(changes: DataFrame, runs: DataFrame) -> DataFrame:
     totals = ["times", "polled", "recent_times"]
     until_now = so_far(Window.partitionBy(*_BAR).orderBy("run_no"))
     bars = (
-        _with_recent_times(relevant.join(numbers, RUN))
-        .repartition(*rise.STATION_HOUR)
+        _with_recent_times(relevant.join(never_broadcast(numbers), RUN))
+        .repartition(task_count(relevant), *rise.STATION_HOUR)
         .groupBy(*_BAR, "run_no", "run_count")
         .agg(*[F.sum(name).alias(name) for name in totals])
         .withColumns({name: F.sum(name).over(until_now) for name in totals})

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from skyledger.cli import available_queries
-from skyledger.operators import ordering, sensor_runs
+from skyledger.operators import ordering, rise_history, sensor_runs
 from tests.support import (
     STATIONS,
     climate_page,
@@ -148,3 +148,26 @@ def test_the_sensor_feed_broadcasts_no_alerts_or_official_highs(broadcast_by, de
     desk.add("observations", observation("2026-03-23 18:00", 15.0))
     desk.add("sensor_readings", reading("f1", 0, "2026-03-23 19:00", 20.0))
     assert not broadcast_by("sensor_feed_to_alerts") & {"message", "ladder", "run_count"}
+
+
+def test_rise_histograms_get_more_tasks_as_reports_grow(small_tasks, capsys):
+    tasks = small_tasks.sparkContext.defaultParallelism + 2
+    reports = small_tasks.range(10 * tasks).selectExpr(
+        "string(id) AS station_id",
+        "DATE '2026-03-23' AS local_date",
+        "0L AS step",
+        "TIMESTAMP '2026-03-23 15:00:00Z' AS obs_ts",
+        "TIMESTAMP_NTZ '2026-03-23 08:00:00' AS obs_local",
+        "'obs' AS file_path",
+        "0 AS rec_no",
+        "10D AS temp_c",
+    )
+    changes = rise_history.day_changes(rise_history.contenders(reports))
+    assert fixed_task_counts(changes, capsys) == [tasks + 1]
+    assert rows(changes, "hour_local", "rise", "times") == [(8, 0, 1)] * (10 * tasks)
+    assert fixed_task_counts(rise_history.models_at(changes, reports), capsys) == [tasks + 1]
+
+
+def test_a_publication_broadcasts_neither_histograms_nor_their_run_numbers(broadcast_by, desk):
+    desk.add("observations", observation("2026-03-23 18:00", 15.0))
+    assert not broadcast_by("publish_rise_lookup") & {"rise", "times", "run_count"}
