@@ -131,10 +131,14 @@ def bulletin_files(lake: DataFrame) -> DataFrame:
 
 
 def timed_bulletins(files: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add ``issued_at``, the local ``issue_date``, ``reject_reason`` and the station's columns."""
+    """Add ``issued_at``, the local ``issue_date``, ``reject_reason`` and the station's columns.
+
+    A filter on ``issue_date`` must not reach the join. It would make that an inner one, in which
+    Spark may broadcast the bulletins, and it takes any number of landed files for a few bytes.
+    """
     return (
         with_issue_time(files, "body")
         .withColumnRenamed("time_error", "reject_reason")
         .join(stations, "station_id", "left")
-        .withColumn("issue_date", times.local_date("issued_at", F.col("tz")))
+        .withColumn("issue_date", once(times.local_date("issued_at", F.col("tz"))))
     )

@@ -3,6 +3,7 @@
 These tables are so small that Spark broadcasts each one that it is allowed to.
 """
 
+import os
 import re
 
 import pytest
@@ -14,8 +15,10 @@ from tests.support import (
     STATIONS,
     climate_page,
     contract,
+    epoch,
     fetch,
     lake_file,
+    land,
     observation,
     reading,
     rows,
@@ -37,6 +40,21 @@ def desk(data):
     return data
 
 
+@pytest.fixture(params=["landed", "packed"])
+def underestimated(request, desk, tmp_path):
+    """The desk as a folder in which Spark takes the bulletins for smaller than the stations."""
+    if request.param == "packed":
+        names = ["station_id", "alias", "series_ticker"]
+        desk.add("stations", *[STATIONS[0] | dict.fromkeys(names, f"Q{n}") for n in range(2000)])
+        return desk
+    folder = tmp_path / "landed"
+    file = land(folder, FIRST, BULLETIN.format(clock="900 AM"))
+    os.utime(file, (epoch("2026-03-23 16:05"),) * 2)
+    for name in ("stations", "market_events", "market_history", "forecast_replies"):
+        (folder / f"{name}.parquet").symlink_to(desk.path / f"{name}.parquet")
+    return folder
+
+
 @pytest.fixture
 def broadcast_by(spark, desk, output, monkeypatch, capsys):
     """Runs a query, and gives the columns that it plans to broadcast for any table it writes."""
@@ -46,8 +64,8 @@ def broadcast_by(spark, desk, output, monkeypatch, capsys):
         writer._df.explain("formatted")
         write(writer, *arguments, **options)
 
-    def run(name):
-        available_queries()[name](spark, desk).write.parquet(output)
+    def run(name, data_dir=desk):
+        available_queries()[name](spark, data_dir).write.parquet(output)
         assert not spark.read.parquet(output).isEmpty()
         inputs = re.findall(r"\) BroadcastExchange\nInput.*", capsys.readouterr().out)
         columns = set(re.findall(r"(\w+)#\d+", "".join(inputs)))
@@ -92,6 +110,10 @@ def test_candidate_contracts_broadcast_only_stations(broadcast_by):
     assert broadcast_by("candidate_markets") <= STATION_COLUMNS
 
 
+def test_candidate_contracts_broadcast_no_underestimated_bulletins(broadcast_by, underestimated):
+    assert broadcast_by("candidate_markets", underestimated) <= STATION_COLUMNS
+
+
 def test_skill_scores_broadcast_only_stations(broadcast_by, desk):
     desk.add("scraped_pages", climate_page(1, 23, 61))
     assert broadcast_by("forecast_skill_scores") <= STATION_COLUMNS
