@@ -98,6 +98,10 @@ def test_model_inputs_broadcast_only_stations(broadcast_by):
     assert broadcast_by("forecast_inputs") <= STATION_COLUMNS
 
 
+def test_model_inputs_broadcast_no_underestimated_bulletins(broadcast_by, underestimated):
+    assert broadcast_by("forecast_inputs", underestimated) <= STATION_COLUMNS
+
+
 def test_revisions_broadcast_only_stations(broadcast_by):
     assert broadcast_by("forecast_revisions") <= STATION_COLUMNS
 
