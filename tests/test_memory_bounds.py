@@ -110,6 +110,10 @@ def test_reply_checks_broadcast_only_stations(broadcast_by):
     assert broadcast_by("validate_forecasts") <= STATION_COLUMNS
 
 
+def test_reply_checks_broadcast_no_underestimated_bulletins(broadcast_by, underestimated):
+    assert broadcast_by("validate_forecasts", underestimated) <= STATION_COLUMNS
+
+
 def test_candidate_contracts_broadcast_only_stations(broadcast_by):
     assert broadcast_by("candidate_markets") <= STATION_COLUMNS
 
