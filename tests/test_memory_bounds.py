@@ -131,6 +131,10 @@ def test_priced_forecasts_broadcast_only_stations(broadcast_by):
     assert broadcast_by("price_forecasts") <= STATION_COLUMNS
 
 
+def test_priced_forecasts_broadcast_no_underestimated_bulletins(broadcast_by, underestimated):
+    assert broadcast_by("price_forecasts", underestimated) <= STATION_COLUMNS
+
+
 def test_signals_broadcast_no_contracts_forecasts_or_lookups(broadcast_by, desk):
     desk.add("observations", observation("2026-03-23 17:00", 10.0))
     growing = {"market_ticker", "event_ticker", "bulletin_path", "file_path", "median"}
