@@ -63,7 +63,7 @@ def candidate_events(bulletins: DataFrame, fetched: DataFrame, history: DataFram
 
 
 def brief(bulletins: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each timed bulletin with its two sections and ``candidates``, or a ``reject_reason``."""
+    """Give timed bulletins with their two sections ``candidates``, or a ``reject_reason``."""
     event = F.struct("event_date", "event_ticker", "fetch_id", "contracts")
     gathered = candidates.groupBy("bulletin_path").agg(
         F.sort_array(F.collect_list(event)).alias("candidates")
@@ -75,11 +75,8 @@ def brief(bulletins: DataFrame, candidates: DataFrame) -> DataFrame:
         .when(F.col("aviation_text") == "", "no_aviation")
         .when(F.col("candidates").isNull(), "no_market")
     )
-    return (
-        sections.with_sections(bulletins, sections.SHORT_TERM, sections.AVIATION)
-        .join(never_broadcast(gathered), "bulletin_path", "left")
-        .withColumn("reject_reason", reason)
-    )
+    briefed = bulletins.join(never_broadcast(gathered), "bulletin_path", "left")
+    return briefed.withColumn("reject_reason", reason)
 
 
 def _fill(template: str) -> Column:

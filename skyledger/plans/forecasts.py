@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import briefings, forecasts, replies
+from skyledger.operators import briefings, forecasts, replies, sections
 from skyledger.plans.markets import station_contracts
 from skyledger.plans.texts import official_reports, stored_bulletins
+from skyledger.session import materialized
 from skyledger.sources.tables import Inputs, spread
 
 
@@ -22,7 +23,8 @@ def briefed_bulletins(
 ) -> DataFrame:
     """Stored bulletins with their sections and candidate events.
 
-    ``stored_after`` keeps those that were stored, or got a reply, after that time.
+    ``stored_after`` keeps those that were stored, or got a reply, after that time. Three steps
+    read the bulletins, so their texts are decoded once and the parts needed are written down.
     """
     bulletins = stored_bulletins(spark, data_dir)
     if stored_after:
@@ -30,6 +32,8 @@ def briefed_bulletins(
         newly_answered = answers.where(replies.came_after(stored_after)).select("bulletin_path")
         answered = F.col("bulletin_path").isin(newly_answered.dropna())
         bulletins = bulletins.where((F.col("stored_at") > stored_after) | answered)
+    bulletins = sections.with_sections(bulletins, sections.SHORT_TERM, sections.AVIATION)
+    bulletins = materialized(bulletins, "bulletin-sections")
     return briefings.brief(bulletins, _candidates(Inputs(spark, data_dir), bulletins))
 
 

@@ -76,6 +76,23 @@ def broadcast_by(spark, desk, output, monkeypatch, capsys):
     return run
 
 
+@pytest.fixture
+def plans_of(spark, desk, output, monkeypatch, capsys):
+    """Runs a query, and gives the plans of all tables that it writes, its result included."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    def run(name):
+        available_queries()[name](spark, desk).write.parquet(output)
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return run
+
+
 def test_the_latest_row_is_carried_over_days_without_a_join(spark, capsys):
     schema, late = "key string, at timestamp, id int", utc("2026-03-09 12:00")
     history = [(key, utc("2026-03-01"), n) for key in ("a", None) for n in (1, 2)]
@@ -114,6 +131,11 @@ def test_reply_checks_broadcast_no_underestimated_bulletins(broadcast_by, undere
     assert broadcast_by("validate_forecasts", underestimated) <= STATION_COLUMNS
 
 
+def test_reply_checks_decode_the_bulletin_texts_once(spark, plans_of, output):
+    assert len(re.findall(r"ReadSchema: .*\bbody:", plans_of("validate_forecasts"))) == 1
+    assert rows(spark.read.parquet(output), "reply_id", "reject_reason") == [(1, None)]
+
+
 def test_candidate_contracts_broadcast_only_stations(broadcast_by):
     assert broadcast_by("candidate_markets") <= STATION_COLUMNS
 
