@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import events, sections
 from skyledger.operators.ordering import join_latest
-from skyledger.operators.sizing import never_broadcast
+from skyledger.operators.sizing import never_broadcast, task_count
 
 CANDIDATE_DAYS = 3
+# For sizing tasks: a briefed bulletin holds about ten contracts for each candidate day.
+ROWS_PER_BRIEFING = 10 * CANDIDATE_DAYS
 
 # A template may use any column of the input row in braces.
 INPUT_TEMPLATE = """Forecast the daily high at {station_id} ({city}) from the discussion below.
@@ -63,10 +65,16 @@ def candidate_events(bulletins: DataFrame, fetched: DataFrame, history: DataFram
 
 
 def brief(bulletins: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Give timed bulletins with their two sections ``candidates``, or a ``reject_reason``."""
+    """Give timed bulletins with their two sections ``candidates``, or a ``reject_reason``.
+
+    Each task takes a bounded number of bulletins, with all their contracts.
+    """
+    tasks = task_count(bulletins, ROWS_PER_BRIEFING)
     event = F.struct("event_date", "event_ticker", "fetch_id", "contracts")
-    gathered = candidates.groupBy("bulletin_path").agg(
-        F.sort_array(F.collect_list(event)).alias("candidates")
+    gathered = (
+        candidates.repartition(tasks, "bulletin_path")
+        .groupBy("bulletin_path")
+        .agg(F.sort_array(F.collect_list(event)).alias("candidates"))
     )
     reason = (
         F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))

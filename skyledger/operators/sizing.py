@@ -18,12 +18,13 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame, weight: int = 1) -> int:
     """How many partitions give each task a bounded share of ``rows``, which are counted for this.
 
     Spark sizes a task by the compressed bytes that it reads. That is too much for a stage that
-    multiplies its rows or sorts them several times.
+    multiplies its rows or sorts them several times. A row that holds many others counts ``weight``
+    times.
     """
     spark = rows.sparkSession
     share = int(spark.conf.get(TASK_ROWS_SETTING, str(_ROWS_PER_TASK)))
-    return max(spark.sparkContext.defaultParallelism, rows.count() // share + 1)
+    return max(spark.sparkContext.defaultParallelism, rows.count() * weight // share + 1)

@@ -177,6 +177,16 @@ def fixed_task_counts(result, capsys):
     return list(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)))
 
 
+def test_model_inputs_get_more_tasks_as_bulletins_grow(small_tasks, desk):
+    bulletins = small_tasks.sparkContext.defaultParallelism + 2
+    text = BULLETIN.format(clock="900 AM")
+    others = [lake_file(f"{FIRST}.{n}.txt", text, "2026-03-23 16:05") for n in range(1, bulletins)]
+    desk.add("lake_files", *others)
+    inputs = available_queries()["forecast_inputs"](small_tasks, desk)
+    assert inputs.rdd.getNumPartitions() == 3 * bulletins + 1
+    assert rows(inputs, "reject_reason", "contract_count") == [(None, 2)] * bulletins
+
+
 def test_sensor_days_get_more_tasks_as_minutes_grow(small_tasks, capsys):
     tasks = small_tasks.sparkContext.defaultParallelism + 2
     minutes = 10 * tasks
