@@ -64,12 +64,13 @@ def candidate_events(bulletins: DataFrame, fetched: DataFrame, history: DataFram
     return chosen.join(never_broadcast(priced), "fetch_id")
 
 
-def brief(bulletins: DataFrame, candidates: DataFrame) -> DataFrame:
+def brief(bulletins: DataFrame, candidates: DataFrame, min_tasks: int = 1) -> DataFrame:
     """Give timed bulletins with their two sections ``candidates``, or a ``reject_reason``.
 
-    Each task takes a bounded number of bulletins, with all their contracts.
+    Each of at least ``min_tasks`` tasks takes a bounded number of bulletins, with all their
+    contracts. The sections are judged before the join, and so are shuffled only if they are used.
     """
-    tasks = task_count(bulletins, ROWS_PER_BRIEFING)
+    tasks = max(min_tasks, task_count(bulletins, ROWS_PER_BRIEFING))
     event = F.struct("event_date", "event_ticker", "fetch_id", "contracts")
     gathered = (
         candidates.repartition(tasks, "bulletin_path")
@@ -81,10 +82,13 @@ def brief(bulletins: DataFrame, candidates: DataFrame) -> DataFrame:
         .when(F.col("tz").isNull(), "unknown_station")
         .when(F.col("short_term_text") == "", "no_short_term")
         .when(F.col("aviation_text") == "", "no_aviation")
-        .when(F.col("candidates").isNull(), "no_market")
     )
-    briefed = bulletins.join(never_broadcast(gathered), "bulletin_path", "left")
-    return briefed.withColumn("reject_reason", reason)
+    no_market = F.when(F.col("candidates").isNull(), "no_market")
+    return (
+        bulletins.withColumn("reject_reason", reason)
+        .join(never_broadcast(gathered), "bulletin_path", "left")
+        .withColumn("reject_reason", F.coalesce("reject_reason", no_market))
+    )
 
 
 def _fill(template: str) -> Column:

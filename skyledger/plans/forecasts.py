@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import briefings, forecasts, replies, sections
+from skyledger.operators.sizing import task_count
 from skyledger.plans.markets import station_contracts
 from skyledger.plans.texts import official_reports, stored_bulletins
 from skyledger.session import materialized
@@ -19,7 +20,7 @@ def _candidates(inputs: Inputs, bulletins: DataFrame) -> DataFrame:
 
 
 def briefed_bulletins(
-    spark: SparkSession, data_dir: str, stored_after: datetime | None = None
+    spark: SparkSession, data_dir: str, stored_after: datetime | None = None, min_tasks: int = 1
 ) -> DataFrame:
     """Stored bulletins with their sections and candidate events.
 
@@ -34,7 +35,7 @@ def briefed_bulletins(
         bulletins = bulletins.where((F.col("stored_at") > stored_after) | answered)
     bulletins = sections.with_sections(bulletins, sections.SHORT_TERM, sections.AVIATION)
     bulletins = materialized(bulletins, "bulletin-sections")
-    return briefings.brief(bulletins, _candidates(Inputs(spark, data_dir), bulletins))
+    return briefings.brief(bulletins, _candidates(Inputs(spark, data_dir), bulletins), min_tasks)
 
 
 def model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +43,19 @@ def model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(Inputs(spark, data_dir).table("forecast_replies"), "reply_id")
 
 
+def checked_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reply with its verdict.
+
+    A reply is checked in the task that briefs its bulletin, so more replies need more such tasks.
+    """
+    answers = model_replies(spark, data_dir)
+    tasks = task_count(answers, briefings.ROWS_PER_BRIEFING)
+    return replies.check_replies(answers, briefed_bulletins(spark, data_dir, min_tasks=tasks))
+
+
 def accepted_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replies that pass validation, each with its priced ``markets``."""
-    answers = model_replies(spark, data_dir)
-    checked = replies.check_replies(answers, briefed_bulletins(spark, data_dir))
-    return replies.priced_replies(checked)
+    return replies.priced_replies(checked_replies(spark, data_dir))
 
 
 def _recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

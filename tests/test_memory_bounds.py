@@ -157,6 +157,13 @@ def test_priced_forecasts_broadcast_no_underestimated_bulletins(broadcast_by, un
     assert broadcast_by("price_forecasts", underestimated) <= STATION_COLUMNS
 
 
+def test_priced_forecasts_shuffle_no_section_texts(plans_of):
+    pricing = plans_of("price_forecasts").rpartition("== Physical Plan ==")[2]
+    shuffled = "".join(re.findall(r"\) Exchange\nInput.*", pricing))
+    assert "contracts#" in shuffled
+    assert not re.findall("body|short_term_text|aviation_text", shuffled)
+
+
 def test_signals_broadcast_no_contracts_forecasts_or_lookups(broadcast_by, desk):
     desk.add("observations", observation("2026-03-23 17:00", 10.0))
     growing = {"market_ticker", "event_ticker", "bulletin_path", "file_path", "median"}
@@ -187,6 +194,16 @@ def test_model_inputs_get_more_tasks_as_bulletins_grow(small_tasks, desk):
     assert rows(inputs, "reject_reason", "contract_count") == [(None, 2)] * bulletins
 
 
+def test_priced_forecasts_get_more_tasks_as_replies_grow(small_tasks, desk):
+    replies = small_tasks.sparkContext.defaultParallelism + 2
+    desk.add("forecast_replies", *[reply(n + 1, answer()) for n in range(1, replies)])
+    priced = available_queries()["price_forecasts"](small_tasks, desk)
+    assert priced.rdd.getNumPartitions() == 3 * replies + 1
+    assert rows(priced, "reply_id", "yes_fair_value_cents") == [
+        (n + 1, cents) for n in range(replies) for cents in (31, 69)
+    ]
+
+
 def test_sensor_days_get_more_tasks_as_minutes_grow(small_tasks, capsys):
     tasks = small_tasks.sparkContext.defaultParallelism + 2
     minutes = 10 * tasks
